@@ -1,6 +1,7 @@
 """Collection settings, and the catalog that applies them to rows of many collections at once."""
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.functions.distance import COSINE, L2, METRICS
@@ -21,6 +22,11 @@ INDEX_TYPES = (FLAT, HNSW)
 # A catalog is held in memory and broadcast, so its size is checked.
 MAX_COLLECTIONS = 100_000
 
+# Values for up to this many collections are looked up in a constant map, which saves the job that a join needs.
+_MAX_INLINED = 128
+
+_SETTING_TYPES = {"dim": "int", "index_type": "string", "metric": "string", "folder": "string"}
+
 
 @dataclass(frozen=True)
 class CollectionSpec:
@@ -98,7 +104,7 @@ class Catalog(Mapping[str, CollectionSpec]):
 
     @cached_property
     def frame(self) -> DataFrame:
-        """One row per collection: its name, settings and folder."""
+        """One row per collection: its name and settings."""
         specs = self.values()
         columns = {
             "collection_name": pa.array([spec.name for spec in specs], pa.string()),
@@ -106,32 +112,47 @@ class Catalog(Mapping[str, CollectionSpec]):
             "index_type": pa.array([spec.index_type for spec in specs], pa.string()),
             "metric": pa.array([spec.metric for spec in specs], pa.string()),
             "params": pa.array([spec.params for spec in specs], pa.map_(pa.string(), pa.string())),
-            "folder": pa.array([spec.folder for spec in specs], pa.string()),
         }
         return self.spark.createDataFrame(pa.table(columns))
 
     def attach(self, rows: DataFrame, *settings: str, keep_unlisted: bool = False) -> DataFrame:
         """Add the named settings to each row. Rows of other collections are dropped, or kept with nulls."""
-        wanted = F.broadcast(self.frame.select("collection_name", *settings))
-        return rows.drop(*settings).join(wanted, "collection_name", "left" if keep_unlisted else "inner")
+        if not keep_unlisted:
+            rows = rows.where(in_collections(self))
+        for setting in settings:
+            values = {name: getattr(spec, setting) for name, spec in self.items()}
+            rows = with_collection_value(rows, setting, _SETTING_TYPES[setting], values)
+        return rows
 
     def listed(self, records: DataFrame) -> DataFrame:
         """The records of these collections, with every vector that is not valid made absent."""
-        vector = F.when(is_valid(F.col("vector"), F.col("dim")), F.col("vector"))
-        return self.attach(records, "dim").withColumn("vector", vector).drop("dim")
+        return self.attach(records, "dim").withColumn("vector", F.when(is_valid(), F.col("vector"))).drop("dim")
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """The rows of these collections that have a valid vector."""
-        return self.attach(rows, "dim").where(is_valid(F.col("vector"), F.col("dim"))).drop("dim")
+        return self.attach(rows, "dim").where(is_valid()).drop("dim")
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows of these collections whose vector can be searched or searched with, and their ``metric``."""
-        usable = is_usable(F.col("vector"), F.col("dim"), F.col("metric"))
-        return self.attach(rows, "dim", "metric").where(usable).drop("dim")
+        return self.attach(rows, "dim", "metric").where(is_usable()).drop("dim")
+
+
+def in_collections(names: Iterable[str]) -> Column:
+    """Whether ``collection_name`` is one of the names, as a filter that reaches the scan."""
+    return is_among("collection_name", names)
+
+
+def is_among(column: str, values: Iterable[str | int]) -> Column:
+    """``isin`` as one expression, instead of one call into the JVM per value. Texts need no quoting as hex."""
+    literals = ", ".join(f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values)
+    return F.expr(f"{column} in ({literals})" if literals else "false")
 
 
-def per_collection(spark: SparkSession, **columns: Mapping[str, float]) -> DataFrame:
-    """A frame to broadcast with one row per collection, from a ``{name: number}`` mapping for each column."""
-    names = list(next(iter(columns.values())))
-    numbers = {column: pa.array([values[name] for name in names], pa.float64()) for column, values in columns.items()}
-    return F.broadcast(spark.createDataFrame(pa.table({"collection_name": pa.array(names, pa.string()), **numbers})))
+def with_collection_value(rows: DataFrame, column: str, data_type: str, values: Mapping[str, object]) -> DataFrame:
+    """Add a column from a ``{collection name: value}`` mapping; it is null for other collections."""
+    if len(values) <= _MAX_INLINED:
+        constants = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
+        return rows.withColumn(column, F.try_element_at(constants, "collection_name"))
+    table = rows.sparkSession.createDataFrame(pa.table({"collection_name": list(values), column: list(values.values())}))
+    joined = rows.drop(column).join(F.broadcast(table), "collection_name", "left")
+    return joined.withColumn(column, F.col(column).cast(data_type)).select(*dict.fromkeys([*rows.columns, column]))

@@ -57,7 +57,7 @@ class Collection:
         """The records that a search can find, with their ``distance`` from the query."""
         probe = F.lit(np.array(self.spec.checked_query(query), np.float32))
         records = self.records if where is None else self.records.where(where)
-        usable = records.where(is_usable(F.col("vector"), self.spec.dim, F.lit(self.spec.metric)))
+        usable = records.where(is_usable(self.spec.dim, self.spec.metric))
         return usable.withColumn("distance", distance(self.spec.metric, F.col("vector"), probe))
 
     def scan(

@@ -2,47 +2,47 @@
 
 A vector is *valid* if it has exactly its collection's number of elements, all finite. A valid vector is
 *usable* for search unless the metric is COSINE and it is all zero, since it then has no direction.
-The checks use no lambdas, so they stay inside generated code.
-"""
 
-import math
+The checks look at the column ``vector`` and, unless given the settings, at the ``dim`` and ``metric`` that
+``Catalog.attach`` adds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vicinage.functions.distance import COSINE, dot
 
+# Three generated loops beat one interpreted lambda. They give null rather than false if an element is null.
+_FINITE = """((array_contains(vector, float('nan')) or array_contains(vector, float('inf'))
+    or array_contains(vector, float('-inf'))) <=> false)"""
+_ZERO = "(not exists(vector, element -> element != 0))"
 
-def is_finite(vector: Column) -> Column:
-    """True if no element is null, NaN or infinite; false for a null vector."""
-
-    def holds(value: float) -> Column:
-        return F.array_contains(vector, F.lit(value).cast("float"))
 
-    # array_contains gives null rather than false when the array has a null element.
-    return (holds(math.nan) | holds(math.inf) | holds(-math.inf)).eqNullSafe(False)
+def is_zero() -> Column:
+    return F.expr(_ZERO)
 
 
-def is_zero(vector: Column) -> Column:
-    return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
+def is_valid(dim: int | None = None) -> Column:
+    return F.expr(f"size(vector) = {dim or 'dim'} and {_FINITE}")
 
 
-def is_valid(vector: Column, dim: Column | int) -> Column:
-    return (F.size(vector) == dim) & is_finite(vector)
+def is_usable(dim: int | None = None, metric: str | None = None) -> Column:
+    is_cosine = metric == COSINE if metric else f"metric = '{COSINE}'"
+    return F.expr(f"size(vector) = {dim or 'dim'} and {_FINITE} and not ({is_cosine} and {_ZERO})")
 
 
-def is_usable(vector: Column, dim: Column | int, metric: Column) -> Column:
-    return is_valid(vector, dim) & ~((metric == COSINE) & is_zero(vector))
+def vector_problem(for_search: bool = False) -> Column:
+    """Why the vector is not valid (``for_search``: not usable), or null if it is."""
+    no_direction = f"when metric = '{COSINE}' and {_ZERO} then 'zero_cosine'" if for_search else ""
+    return F.expr(
+        f"""case when vector is null then 'no_vector' when size(vector) != dim then 'wrong_dim'
+        when not {_FINITE} then 'not_finite' {no_direction} end"""
+    )
 
 
-def vector_problem(vector: Column, dim: Column | int, metric: Column | None = None) -> Column:
-    """Why a vector is not valid (given a metric: not usable), or null if it is."""
-    problem = (
-        F.when(vector.isNull(), "no_vector")
-        .when(F.size(vector) != dim, "wrong_dim")
-        .when(~is_finite(vector), "not_finite")
-    )
-    return problem if metric is None else problem.when((metric == COSINE) & is_zero(vector), "zero_cosine")
+def fingerprint() -> dict[str, Column]:
+    """Two independent hashes of the vector, 128 bits in all, by which copies are found without comparing arrays."""
+    return {"_print_a": F.expr("xxhash64(1, vector)"), "_print_b": F.expr("xxhash64(2, vector)")}
 
 
 def unit_length(vector: Column) -> Column:

@@ -58,8 +58,7 @@ def merge_collection(namespace: Namespace, source: str, target: str) -> DataFram
 def copy_as_inner_product(target: Namespace, catalog: Catalog, records: DataFrame) -> None:
     """Copy the COSINE collections as IP collections of unit-length vectors, which rank alike at less cost."""
     cosine = catalog.where(lambda spec: spec.metric == COSINE)
-    vector = F.col("vector")
-    scaled = cosine.listed(records).withColumn("vector", F.when(~is_zero(vector), unit_length(vector)))
+    scaled = cosine.listed(records).withColumn("vector", F.when(~is_zero(), unit_length(F.col("vector"))))
     with target.atomic():
         set_up(target, Catalog(target.spark, (replace(spec, metric=IP) for spec in cosine.values())))
         target.replace_records(scaled, cosine)

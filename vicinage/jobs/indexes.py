@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vicinage.catalog import HNSW, Catalog
 from vicinage.functions.vectors import is_usable
@@ -31,8 +30,7 @@ def save_index(namespace: Namespace, catalog: Catalog, records: DataFrame, index
 
     A collection without usable vectors gets one empty cell, so that vectors written later have a place.
     """
-    searchable = is_usable(F.col("vector"), F.col("dim"), F.col("metric"))
-    others = catalog.attach(records, "dim", "metric").where(~searchable)
+    others = catalog.listed(catalog.attach(records, "dim", "metric").where(~is_usable()))
     spare_cells = catalog.frame.join(index.cells, "collection_name", "left_anti").selectExpr(
         "collection_name",
         "0 as cell",
@@ -62,7 +60,8 @@ def build_indexes(
     Later writes keep an index current; rebuild it when its collection has grown or drifted a lot.
     """
     catalog = approximate_collections(namespace.catalog) if names is None else namespace.catalog.only(names)
-    records = unindexed_records(namespace, catalog) if records is None else catalog.listed(records)
+    if records is None:
+        records = unindexed_records(namespace, catalog)
 
     def by_parameter(name: str, vectors: int, distinct: int) -> int:
         return root_of_vectors(name, vectors, distinct) * catalog[name].whole_param(CELL_PERCENT_PARAM, 100) // 100

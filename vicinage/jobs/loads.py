@@ -7,12 +7,12 @@ collection target the same keys, and the highest ``load_id`` wins.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog
+from vicinage.catalog import Catalog, with_collection_value
 from vicinage.functions.vectors import is_close
 from vicinage.jobs.collections import set_up
 from vicinage.jobs.writes import quarantine, upsert
 from vicinage.operators.ordering import number_rows
-from vicinage.operators.skew import salted_join
+from vicinage.operators.skew import restrict, salted_join
 from vicinage.operators.upserts import RECORD, as_patches, vector_patches
 from vicinage.operators.validation import accepted, check_vectors
 from vicinage.sources.namespace import Namespace
@@ -20,7 +20,8 @@ from vicinage.sources.namespace import Namespace
 LOAD = ["load_id", "collection_name"]
 LEDGER, REJECTED_ROWS, REJECTED_RECORDS, KEY_MAPPING = "ledger", "rejected_rows", "rejected_records", "key_mapping"
 
-_LEDGER_SCHEMA = "load_id bigint, collection_name string, added bigint, overwritten bigint, rejected bigint, data_count bigint"
+_LEDGER_SCHEMA = """load_id bigint, collection_name string, added bigint, overwritten bigint, rejected bigint,
+    data_count bigint, collection_id string"""
 _TOLERANCE = 1e-6
 
 
@@ -55,13 +56,19 @@ def load_matrices(namespace: Namespace, rows: DataFrame) -> DataFrame:
     with namespace.atomic():
         quarantine(namespace, REJECTED_ROWS, checked, rows, *LOAD, "pos")
         merged = upsert(namespace, vector_patches(accepted(checked), "load_id"))
-        namespace.save_report(LEDGER, _ledger(checked, merged, before, namespace.catalog), append=True)
+        lines = _ledger(checked, merged, before, namespace.catalog)
+        lines = with_collection_value(lines, "collection_id", "string", namespace.collection_ids)
+        namespace.save_report(LEDGER, lines, append=True)
     return merged
 
 
 def ledger(namespace: Namespace) -> DataFrame:
-    """Per finished load: records ``added`` and ``overwritten``, ``rejected`` rows, and the ``data_count`` after it."""
-    return namespace.report(LEDGER, _LEDGER_SCHEMA)
+    """Per finished load: records ``added`` and ``overwritten``, ``rejected`` rows, and the ``data_count`` after it.
+
+    A load no longer counts as finished once its collection has been dropped or created anew.
+    """
+    lines = with_collection_value(namespace.report(LEDGER, _LEDGER_SCHEMA), "_id", "string", namespace.collection_ids)
+    return lines.where("collection_id <=> _id").drop("collection_id", "_id").distinct()
 
 
 def resume_loads(namespace: Namespace, rows: DataFrame, up_to: int | None = None, loads_per_step: int = 100) -> None:
@@ -72,10 +79,10 @@ def resume_loads(namespace: Namespace, rows: DataFrame, up_to: int | None = None
     if up_to is not None:
         rows = rows.where(F.col("load_id") <= up_to)
     while True:
-        pending = rows.select("load_id").distinct().join(ledger(namespace), "load_id", "left_anti")
-        step = [row.load_id for row in pending.orderBy("load_id").take(loads_per_step)]
+        pending = restrict(rows, ledger(namespace).select(*LOAD), "left_anti")
+        step = [row.load_id for row in pending.select("load_id").distinct().orderBy("load_id").take(loads_per_step)]
         if step:
-            load_matrices(namespace, rows.where(F.col("load_id").isin(step)))
+            load_matrices(namespace, pending.where(F.col("load_id").between(step[0], step[-1])))
         if len(step) < loads_per_step:
             return
 

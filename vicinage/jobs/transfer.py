@@ -19,7 +19,7 @@ _COLLECTIONS = """collection_name string, dim int, index_type string, metric str
 
 def _counted(catalog: Catalog, records: DataFrame) -> DataFrame:
     counts = records.groupBy("collection_name").agg(F.expr("count(*) as data_count"), F.expr("count(vector) as vector_count"))
-    return catalog.frame.drop("folder").join(counts, "collection_name", "left").fillna(0, ["data_count", "vector_count"])
+    return catalog.frame.join(counts, "collection_name", "left").fillna(0, ["data_count", "vector_count"])
 
 
 def export_keys(catalog: Catalog, records: DataFrame, path: str) -> DataFrame:

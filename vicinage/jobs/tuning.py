@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog
+from vicinage.catalog import Catalog, in_collections
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, approximate_collections, save_index, unindexed_records
 from vicinage.operators.approximate import DEFAULT_EF_SEARCH, EF_SEARCH_PARAM, choose_cells, search_cells
 from vicinage.operators.cells import CELL, Partition, root_of_vectors, settled_partition
@@ -49,7 +49,7 @@ def measure_recall(namespace: Namespace, requests: DataFrame, efforts: Sequence[
     )
     with namespace.atomic():
         recalls = namespace.save_report(RECALLS, recalls)
-        work = probes.groupBy("collection_name", *trial).agg(F.expr("sum(record_count) as scored"))
+        work = probes.frame.groupBy("collection_name", *trial).agg(F.expr("sum(record_count) as scored"))
         summary = work.join(recalls, trial).groupBy("collection_name", "ef_search").agg(
             F.expr("count(*) as request_count"), F.expr("avg(recall) as recall"), F.expr("avg(scored) as records_scored")
         )
@@ -82,7 +82,7 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
         F.expr("count(*) as cells"), F.expr(f"least(sum(record_count), {k}) as wanted")
     )
     per_request = (
-        probes.join(in_cell, [*REQUEST, *CELL], "left")
+        probes.frame.join(in_cell, [*REQUEST, *CELL], "left")
         .groupBy("collection_name", "ef_search", *REQUEST)
         .agg(F.expr("coalesce(sum(found), 0) as found"), F.expr("sum(record_count) as scored"))
         .join(F.broadcast(sizes), "collection_name")
@@ -105,7 +105,7 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
 
     Work is the number of distances per request, to centres and records. A setting qualifies if its recall, less
     one standard error, reaches the target on three quarters of the requests; the other quarter is held out to
-    check it. The chosen indexes and parameters are saved. Returns one row per collection, whose ``verdict`` is
+    check it. The chosen indexes and parameters are saved. Returns one row per collection, whose ``outcome`` is
     tuned, target_missed (the best recall is used) or too_few_requests (the defaults are used).
     """
     catalog = approximate_collections(namespace.catalog)
@@ -119,13 +119,13 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
     truth = checkpoint(nearest(requests, points, [*REQUEST, "collection_name"], k).select(*REQUEST, *RECORD))
     with namespace.atomic():
         trials = namespace.save_report(TRIALS, _run_trials(requests, truth, layouts, catalog, k))
-        verdict = f"""case when tuning_requests < {_LEAST_REQUESTS} then 'too_few_requests'
+        outcome = f"""case when tuning_requests < {_LEAST_REQUESTS} then 'too_few_requests'
             when recall - recall_error >= {target_recall} then 'tuned' else 'target_missed' end"""
-        shortfall = f"""case verdict when 'tuned' then 0 when 'target_missed' then 2 - recall
+        shortfall = f"""case outcome when 'tuned' then 0 when 'target_missed' then 2 - recall
             else int(cell_percent != 100 or ef_search != {DEFAULT_EF_SEARCH}) end"""
         order = [F.expr(shortfall), "distances_per_request", "ef_search", "cell_percent"]
-        best = top_per_group(trials.withColumn("verdict", F.expr(verdict)), ["collection_name"], order, 1)
-        defaults = {"verdict": "too_few_requests", "cell_percent": 100, "ef_search": DEFAULT_EF_SEARCH}
+        best = top_per_group(trials.withColumn("outcome", F.expr(outcome)), ["collection_name"], order, 1)
+        defaults = {"outcome": "too_few_requests", "cell_percent": 100, "ef_search": DEFAULT_EF_SEARCH}
         no_requests = {"tuning_requests": 0, "held_out_requests": 0}
         choices = catalog.frame.select("collection_name").join(best, "collection_name", "left").fillna(defaults | no_requests)
         figures = ["recall", "held_out_recall", "distances_per_request"]
@@ -134,7 +134,7 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
         chosen = choices.select("collection_name", "cell_percent", "ef_search").collect()
         for name, percent, effort in chosen:
             namespace.set_params(name, {CELL_PERCENT_PARAM: percent, EF_SEARCH_PARAM: effort})
-        is_chosen = F.col("collection_name").isin([f"{percent}/{name}" for name, percent, _ in chosen])
+        is_chosen = in_collections(f"{percent}/{name}" for name, percent, _ in chosen)
         members, cells = (_out_of_layout(frame.where(is_chosen)).drop("cell_percent") for frame in layouts)
         members = records.join(members.select(*RECORD, "cell", "centre_distance"), RECORD)
         save_index(namespace, catalog, records, Partition(members, cells))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinage.operators.blocks import prepare
 from vicinage.operators.cells import CELL, assign_cells, tally_cells
 from vicinage.operators.scans import check_scans, run_scans
-from vicinage.operators.skew import restrict
+from vicinage.operators.skew import restrict, total_bytes
 from vicinage.operators.upserts import RECORD, apply_patches, attribute_patches, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_lines, check_writes, rejected
-from vicinage.session import checkpoint
+from vicinage.session import checkpoint, observed_checkpoint
 from vicinage.sources.namespace import Namespace
 
 REJECTED_WRITES, REJECTED_LINES = "rejected_writes", "rejected_lines"
@@ -28,7 +29,7 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
     """Save records in the cells of their new vectors, and correct the cells' tallies. The centres stay."""
     indexed = namespace.indexed
     cells = namespace.cells(indexed)
-    placed = assign_cells(indexed.usable(merged.select(*RECORD, "vector")), cells)
+    placed = assign_cells(indexed.usable(merged.select(*RECORD, "vector")), prepare(cells.select(*CELL, "centre")))
     placed = checkpoint(placed.select(*RECORD, "cell", "centre_distance"))
     namespace.put_records(merged.join(placed, RECORD, "left"))
 
@@ -53,9 +54,9 @@ def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
     if namespace.is_empty():
         stored = namespace.records()
     else:
-        patches = checkpoint(patches)
-        touched = [row.collection_name for row in patches.select("collection_name").distinct().collect()]
-        stored = restrict(namespace.records(touched), patches.select(*RECORD))
+        size, touched = total_bytes(patches.select(*RECORD)), F.collect_set("collection_name")
+        patches, totals = observed_checkpoint(patches, size=size, touched=touched)
+        stored = restrict(namespace.records(totals["touched"]), patches.select(*RECORD), size=totals["size"])
     merged = checkpoint(apply_patches(stored, patches))
     with namespace.atomic():
         if namespace.indexed:

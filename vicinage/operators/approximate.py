@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog, per_collection
-from vicinage.operators.blocks import gather_if_small, join_blocks
+from vicinage.catalog import Catalog, with_collection_value
+from vicinage.operators.blocks import Prepared, join_blocks, prepare
 from vicinage.operators.cells import CELL, Partition, tally_cells
 from vicinage.operators.neighbours import HIT_VALUES, POINT, rank_hits
 from vicinage.operators.routing import route_by_budget, route_by_radius, routing_table
 from vicinage.operators.scoring import match_nearest, match_within
-from vicinage.operators.skew import row_bytes
-from vicinage.session import checkpoint
 
 DEFAULT_EF_SEARCH = 100
 # The collection parameter that replaces the default; index tuning sets it.
@@ -30,31 +28,28 @@ _RECORDS_PER_HIT = 6
 _RADIUS_REACH = 0.7
 
 
-def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Sequence[str]) -> DataFrame:
+def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Prepared:
     """The probes of queries that have ``topk`` and ``ef_search``. A null or non-positive effort means the default.
 
     The cells always hold ``topk`` records if the collection does, and more effort only adds cells.
     """
-    efforts = per_collection(
-        queries.sparkSession,
-        _default={name: spec.whole_param(EF_SEARCH_PARAM, DEFAULT_EF_SEARCH) for name, spec in catalog.items()},
-        _m={name: min(max(spec.whole_param("M", _DEFAULT_M), _LEAST_M), _GREATEST_M) for name, spec in catalog.items()},
-    )
-    effort = "if(ef_search > 0, ef_search, _default)"
-    budgets = queries.where("topk > 0").join(efforts, "collection_name").selectExpr(
+    defaults = {name: spec.whole_param(EF_SEARCH_PARAM, DEFAULT_EF_SEARCH) for name, spec in catalog.items()}
+    factors = {name: spec.whole_param("M", _DEFAULT_M) for name, spec in catalog.items()}
+    queries = with_collection_value(catalog.attach(queries.where("topk > 0")), "_default", "int", defaults)
+    effort, factor = "bigint(if(ef_search > 0, ef_search, _default))", f"least(greatest(_m, {_LEAST_M}), {_GREATEST_M})"
+    budgets = with_collection_value(queries, "_m", "int", factors).selectExpr(
         *dict.fromkeys([*ids, *POINT, "topk"]),
-        f"greatest(2, ceil({effort} * _m / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
-        f"greatest({_RECORDS_PER_HIT}L * topk, bigint({effort})) as min_records",
+        f"greatest(2, ceil({effort} * {factor} / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
+        f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )
-    return checkpoint(route_by_budget(budgets, routing_table(cells)))
+    return prepare(route_by_budget(budgets, routing_table(cells)), topk=F.max("topk"))
 
 
-def search_cells(probes: DataFrame, members: DataFrame, ids: Sequence[str]) -> DataFrame:
+def search_cells(probes: Prepared, members: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Each query's nearest records among its probed cells: ``ids``, ``hit_rank``, ``record_key``, ``distance``."""
-    size, max_topk = probes.agg(F.sum(row_bytes(probes)), F.max("topk")).first()
-    sides = gather_if_small(probes, size or 0), members.select(*CELL, "record_key", "vector")
-    candidates = join_blocks(*sides, CELL, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
-    return rank_hits(candidates, ids, max_topk or 0).select(*ids, "hit_rank", "record_key", "distance")
+    members = members.select(*CELL, "record_key", "vector")
+    candidates = join_blocks(probes, members, CELL, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
+    return rank_hits(candidates, ids, probes.totals["topk"]).select(*ids, "hit_rank", "record_key", "distance")
 
 
 def nearest_approx(
@@ -68,13 +63,13 @@ def nearest_approx(
     members, cells = index
     if where is not None:
         members = members.where(where)
-        cells = checkpoint(cells.select(*CELL, "centre").join(tally_cells(members), CELL))
+        cells = cells.select(*CELL, "centre").join(tally_cells(members), CELL)
     return search_cells(choose_cells(queries, cells, catalog, ids), members, ids)
 
 
 def within_approx(queries: DataFrame, index: Partition, ids: Sequence[str]) -> DataFrame:
     """Records within each query's ``max_dist``, leaving out cells that only the rim of the radius touches."""
     queries = queries.select(*dict.fromkeys([*ids, *POINT, "max_dist"]))
-    probes = checkpoint(route_by_radius(queries, routing_table(index.cells), _RADIUS_REACH))
+    probes = prepare(route_by_radius(queries, routing_table(index.cells), _RADIUS_REACH))
     members = index.members.select(*CELL, "record_key", "vector")
-    return join_blocks(gather_if_small(probes), members, CELL, match_within, ids, ["record_key"], "distance double")
+    return join_blocks(probes, members, CELL, match_within, ids, ["record_key"], "distance double")

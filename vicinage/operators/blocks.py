@@ -7,20 +7,23 @@ and the matcher, a NumPy function, returns just the pairs worth keeping. Blocks
 * both sides are hashed into tiles, with as many tiles per group as its size calls for.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vicinage import settings
-from vicinage.operators.skew import fits_broadcast, row_bytes, salted_join
-from vicinage.session import checkpoint, empty_frame
+from vicinage.catalog import is_among
+from vicinage.operators.skew import fits_broadcast, row_bytes, row_hash, salted_join, total_bytes
+from vicinage.session import checkpoint, empty_frame, observed_checkpoint
 
 # Yields (left row numbers, right row numbers, *computed columns), all of one length.
 Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[tuple]]
@@ -28,26 +31,32 @@ _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBa
 
 _MAX_BROADCAST_GROUPS = 500_000
 _MAX_FILTER_VALUES = 10_000
+_OUTPUT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
-class SmallTable:
-    """A table that was checked to fit in a broadcast."""
+class Prepared:
+    """A side of a block join that was computed once and measured."""
 
-    table: pa.Table
-    schema: StructType
+    frame: DataFrame
+    totals: dict
+    """Its ``rows``, its ``size`` in bytes, and any further aggregates that were asked for."""
+    small: pa.Table | None
+    """Its rows, if they were found to fit in a broadcast."""
 
     @property
-    def columns(self) -> list[str]:
-        return self.schema.names
+    def schema(self) -> StructType:
+        return self.frame.schema
 
 
-Side = DataFrame | SmallTable
+Side = DataFrame | Prepared
 
 
-def gather_if_small(frame: DataFrame, known_bytes: int | None = None) -> Side:
-    """Prepare the side of a block join that is likely to be small. It is measured unless its size is known."""
-    return SmallTable(frame.toArrow(), frame.schema) if fits_broadcast(frame, known_bytes) else frame
+def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column) -> Prepared:
+    """Prepare the side that is likely to be small: it is broadcast if its size allows and it has ``max_rows`` at most."""
+    kept, totals = observed_checkpoint(frame, rows=F.count("*"), size=total_bytes(frame), **aggregates)
+    is_small = totals["rows"] <= max_rows and fits_broadcast(kept, totals["size"])
+    return Prepared(kept, totals, kept.toArrow() if is_small else None)
 
 
 def join_blocks(
@@ -62,7 +71,6 @@ def join_blocks(
     """Run ``matcher`` so that each left row meets each right row with equal ``on`` exactly once.
 
     The result has the named columns of both sides, then the ``computed`` ones, given as a DDL string.
-    At most one side may be a ``SmallTable``.
     """
     fields = [left.schema[name] for name in left_columns] + [right.schema[name] for name in right_columns]
     schema = StructType(fields + (StructType.fromDDL(computed).fields if computed else [])).toNullable()
@@ -75,10 +83,13 @@ def join_blocks(
             if len(left_rows):
                 yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
 
-    if isinstance(right, SmallTable):
-        return _against_broadcast(left, right.table, list(on), match, schema)
-    if isinstance(left, SmallTable):
-        return _against_broadcast(right, left.table, list(on), lambda block, small: match(small, block), schema)
+    (left, small_left), (right, small_right) = (
+        (side.frame, side.small) if isinstance(side, Prepared) else (side, None) for side in (left, right)
+    )
+    if small_right is not None:
+        return _against_broadcast(left, small_right, list(on), match, schema)
+    if small_left is not None:
+        return _against_broadcast(right, small_left, list(on), lambda block, small: match(small, block), schema)
     return _in_tiles(left, right, list(on), match, schema)
 
 
@@ -105,6 +116,12 @@ def _merged(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
         yield pa.concat_batches(pending)
 
 
+def _match_groups(a: pa.RecordBatch, b: pa.RecordBatch, on: list[str], match: _BlockFunction) -> Iterator[pa.RecordBatch]:
+    a_groups, b_groups = _groups(a, on), _groups(b, on)
+    matched = (match(a.take(rows), b.take(b_groups[key])) for key, rows in a_groups.items() if key in b_groups)
+    return _merged(chain.from_iterable(matched), _OUTPUT_BYTES)
+
+
 def _against_broadcast(
     large: DataFrame, small: pa.Table, on: list[str], match: _BlockFunction, schema: StructType
 ) -> DataFrame:
@@ -115,20 +132,13 @@ def _against_broadcast(
         # These filters reach the scan, which then skips the collections and cells that nobody asked for.
         values = small[name].unique()
         if len(values) <= _MAX_FILTER_VALUES:
-            large = large.where(F.col(name).isin(values.to_pylist()))
+            large = large.where(is_among(name, values.to_pylist()))
     shared = spark.sparkContext.broadcast(pa.concat_batches(small.to_batches()))
     buffer_bytes = 2 * settings.TILE_BYTES.get(spark)
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small_rows = _groups(shared.value, on)
-        matched = (
-            pairs
-            for batch in _merged(batches, buffer_bytes)
-            for key, rows in _groups(batch, on).items()
-            if key in small_rows
-            for pairs in match(batch.take(rows), shared.value.take(small_rows[key]))
-        )
-        return _merged(matched, 1 << 20)
+        for batch in _merged(batches, buffer_bytes):
+            yield from _match_groups(batch, shared.value, on, match)
 
     return large.mapInArrow(match_partition, schema)
 
@@ -152,8 +162,7 @@ def _in_tiles(left: DataFrame, right: DataFrame, on: list[str], match: _BlockFun
     left_columns, right_columns = left.columns, right.columns
 
     def tagged(side: DataFrame, is_left: bool) -> DataFrame:
-        hashable = [name for name, kind in side.dtypes if not kind.startswith("map")]
-        return side.withColumns({"_is_left": F.lit(is_left), "_group": F.xxhash64(*on), "_hash": F.hash(*hashable)})
+        return side.withColumns({"_is_left": F.lit(is_left), "_group": F.xxhash64(*on), "_hash": F.expr(row_hash(side))})
 
     rows = tagged(left, True).unionByName(tagged(right, False), allowMissingColumns=True)
     counts = _block_counts(left, right, on)
@@ -168,13 +177,14 @@ def _in_tiles(left: DataFrame, right: DataFrame, on: list[str], match: _BlockFun
         sequence(pmod(_hash, _left_blocks), 1L * _left_blocks * _right_blocks - 1, _left_blocks),
         sequence(1L * _left_blocks * pmod(_hash, _right_blocks), _left_blocks * (pmod(_hash, _right_blocks) + 1L) - 1)
     ))"""
-    tiles = rows.withColumn("_tile", F.expr(tile)).drop("_group", "_hash", "_left_blocks", "_right_blocks")
+    # One number per tile lets Spark sort by radix. Should tiles of two groups get the same one, the task parts them.
+    tiles = rows.withColumn("_tile", F.expr(tile)).withColumn("_tile", F.expr("_group ^ _tile"))
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = pa.concat_batches(list(batches))
-        left_block = both.select(left_columns).filter(both["_is_left"])
-        right_block = both.select(right_columns).filter(pc.invert(both["_is_left"]))
-        if left_block.num_rows and right_block.num_rows:
-            yield from _merged(match(left_block, right_block), 1 << 20)
+        left_rows = both.select(left_columns).filter(both["_is_left"])
+        right_rows = both.select(right_columns).filter(pc.invert(both["_is_left"]))
+        return _match_groups(left_rows, right_rows, on, match)
 
-    return tiles.groupBy(*on, "_tile").applyInArrow(match_tile, schema)
+    shipped = dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns])
+    return tiles.select(*shipped).groupBy("_tile").applyInArrow(match_tile, schema)

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage import settings
-from vicinage.catalog import per_collection
+from vicinage.catalog import in_collections, with_collection_value
 from vicinage.functions.distance import COSINE, L2, l2_distance
-from vicinage.operators.blocks import SmallTable, gather_if_small, join_blocks
+from vicinage.operators.blocks import Prepared, join_blocks, prepare
 from vicinage.operators.scoring import Scorer, first_of_each, squared_lengths, to_matrix, to_vectors
-from vicinage.operators.skew import top_per_group
+from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group
 from vicinage.operators.vector_sums import mean_vectors
 from vicinage.session import checkpoint
 
@@ -29,10 +29,14 @@ CELL = ["collection_name", "cell"]
 CELL_COLUMNS = [*CELL, "centre", "record_count", "squared_error", "radius"]
 
 _SAMPLE_PER_CENTRE = 48
-_SAMPLE_PASSES = 15
+# Vectors are drawn independently, so the expected sample must be large enough never to come out empty.
+_LEAST_SAMPLE = 64
+_SAMPLE_PASSES = 10
 _MAX_FULL_PASSES = 25
 # Centres are settled once moving them to their cells' means would lower the total error by less than this share.
 _SETTLED_GAIN = 0.08
+# A cell is swollen at this many times the average size.
+_SWOLLEN = 4
 
 # (collection name, vectors, distinct vectors) -> cells wanted
 CellCount = Callable[[str, int, int], int]
@@ -65,7 +69,7 @@ def in_cell_space(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _fit_sample(sample: pa.Table) -> pa.Table:
     """Weighted k-means++ on one bounded sample. Sorting and a fixed seed make it repeatable."""
-    block = pa.concat_batches(sample.sort_by([("_draw", "ascending"), ("_copies", "ascending")]).to_batches())
+    block = pa.concat_batches(sample.sort_by("_draw").to_batches())
     points, weights = in_cell_space(block)[0], block["_copies"].to_numpy().astype(np.float64)
     origin = np.median(points, axis=0)
     random = np.random.default_rng(0)
@@ -77,9 +81,10 @@ def _fit_sample(sample: pa.Table) -> pa.Table:
         seeds.append(int(np.searchsorted(mass, (1 - random.random()) * mass[-1])))
         errors = np.minimum(errors, squared_lengths(points - points[seeds[-1]]))
 
-    centres, owners, shifted = points[seeds], None, points - origin
+    centres, owners, shifted = points[seeds], None, np.column_stack([points - origin, np.ones(len(points))])
     for _ in range(_SAMPLE_PASSES):
-        previous, owners = owners, (squared_lengths(centres - origin) / 2 - shifted @ (centres - origin).T).argmin(axis=1)
+        scorers = np.column_stack([origin - centres, squared_lengths(centres - origin) / 2])
+        previous, owners = owners, (shifted @ scorers.T).argmin(axis=1)
         if np.array_equal(previous, owners):
             break
         order = np.argsort(owners, kind="stable")
@@ -91,34 +96,31 @@ def _fit_sample(sample: pa.Table) -> pa.Table:
     return pa.Table.from_batches([labels.append_column("centre", to_vectors(centres.astype(np.float32)))])
 
 
-def _numbered(centres: DataFrame, *order: str) -> DataFrame:
+def _numbered(centres: DataFrame, *order: str) -> Prepared:
     cell = F.row_number().over(Window.partitionBy("collection_name").orderBy(*order)) - 1
-    return checkpoint(centres.select("collection_name", cell.alias("cell"), "centre"))
+    return prepare(centres.select("collection_name", cell.alias("cell"), "centre"))
 
 
-def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[str, int]) -> DataFrame:
-    """Up to ``wanted`` centres per collection, learned from a sample of its distinct vectors.
+def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[str, int], level: int = 0) -> Prepared:
+    """Up to ``wanted`` centres per collection, learned from a sample of its ``distinct`` vectors.
 
     Where they are too many for one task, coarse centres first cut the sample into regions, and each region
     learns its share. Cells are numbered by region, so that near cells end up in the same files.
     """
-    spark = points.sparkSession
-    per_task = settings.CENTRES_PER_TASK.get(spark)
-    sampled = {name: min(distinct[name], count * _SAMPLE_PER_CENTRE) for name, count in wanted.items()}
-    rates = {name: sampled[name] / distinct[name] for name in wanted}
+    per_task = settings.CENTRES_PER_TASK.get(points.sparkSession)
+    sampled = {name: min(distinct[name], max(wanted[name] * _SAMPLE_PER_CENTRE, _LEAST_SAMPLE)) for name in wanted}
     sample = (
-        points.withColumn("_draw", F.expr(f"xxhash64({max(wanted.values(), default=0) > per_task}, vector)"))
-        .join(per_collection(spark, _centres=wanted, _rate=rates), "collection_name")
+        with_collection_value(points, "_rate", "double", {name: sampled[name] / distinct[name] for name in wanted})
+        .withColumn("_draw", F.expr(f"xxhash64({level}, vector)"))
         .where("pmod(_draw, 1L << 40) < _rate * (1L << 40)")
-        .groupBy("collection_name", "metric", "vector", "_draw", "_centres")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_region", F.lit(0))
+        .groupBy("_draw", "collection_name", "metric")
+        .agg(F.expr("first(vector) as vector"), F.expr("count(*) as _copies"), F.expr("0 as _region"))
     )
+    sample = with_collection_value(sample, "_centres", "bigint", wanted)
     if any(count > per_task for count in wanted.values()):
         sample = checkpoint(sample.withColumn("record_key", F.col("_draw")))
         regions = {name: math.ceil(2 * count / per_task) if count > per_task else 1 for name, count in wanted.items()}
-        coarse = _sample_centres(sample.select("collection_name", "metric", "vector"), regions, sampled)
-        sample = checkpoint(assign_cells(sample, coarse))
+        sample = checkpoint(assign_cells(sample, _sample_centres(sample, regions, sampled, level + 1)))
         # Every region gets one centre, and the rest are shared out by size, rounding down.
         whole = Window.partitionBy("collection_name")
         share = F.col("count") / F.sum("count").over(whole)
@@ -126,16 +128,14 @@ def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[st
         quotas = sample.groupBy(*CELL, "_centres").count().select(*CELL, quota.alias("_centres"))
         sample = sample.drop("_centres").join(quotas, CELL).withColumn("_region", F.col("cell"))
         sample = top_per_group(sample, CELL, ["_draw"], 4 * per_task * _SAMPLE_PER_CENTRE)
-    fitted = sample.groupBy("collection_name", "_region").applyInArrow(
-        _fit_sample, "collection_name string, _region int, centre array<float>"
-    )
-    return _numbered(fitted, "_region", "centre")
+    schema = "collection_name string, _region int, centre array<float>"
+    return _numbered(sample.groupBy("collection_name", "_region").applyInArrow(_fit_sample, schema), "_region", "centre")
 
 
-def learn_centres(points: DataFrame, cell_count: CellCount) -> DataFrame:
+def learn_centres(points: DataFrame, cell_count: CellCount) -> Prepared:
     """``collection_name``, ``cell`` and ``centre``, the same on every run over the same vectors."""
-    distinct_vectors = F.approx_count_distinct(F.xxhash64("vector"), 0.1)
-    sizes = points.groupBy("collection_name").agg(F.count("*"), distinct_vectors).collect()
+    hashes = points.select("collection_name", F.xxhash64("vector").alias("hash"))
+    sizes = hashes.groupBy("collection_name").agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).collect()
     wanted = {name: max(1, cell_count(name, vectors, distinct)) for name, vectors, distinct in sizes}
     return _sample_centres(points, wanted, {name: distinct for name, _, distinct in sizes})
 
@@ -149,21 +149,35 @@ def _match_centre(points: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[t
         yield row[best], column[best], distance[best], 1 / lengths[row[best]]
 
 
-def assign_cells(points: DataFrame, centres: DataFrame) -> DataFrame:
+def assign_cells(points: DataFrame, centres: Prepared) -> DataFrame:
     """Add each point's nearest ``cell`` (the lowest on a tie), its ``centre_distance`` and its ``cell_scale``."""
-    side = gather_if_small(centres.select(*CELL, "centre"))
     computed = "centre_distance double, cell_scale double"
-    nearest = join_blocks(points, side, ["collection_name"], _match_centre, points.columns, ["cell"], computed)
-    if isinstance(side, SmallTable):
+    nearest = join_blocks(points, centres, ["collection_name"], _match_centre, points.columns, ["cell"], computed)
+    if centres.small is not None:
         return nearest
-    return top_per_group(nearest, ["collection_name", "record_key"], ["centre_distance", "cell"], 1).drop("_rank")
+    # Each block of centres has made an offer. The key alone would not tell a record's versions apart.
+    identity = [name for name, kind in points.dtypes if not kind.startswith(("array", "map"))]
+    return top_per_group(nearest, identity, ["centre_distance", "cell"], 1).drop("_rank")
 
 
 def rough_partition(points: DataFrame, cell_count: CellCount) -> Partition:
     """Cells from a sample and one pass over the points, for use within one job."""
     centres = learn_centres(points, cell_count)
     members = checkpoint(assign_cells(points, centres).drop("cell_scale"))
-    return Partition(members, checkpoint(centres.join(tally_cells(members), CELL)))
+    return Partition(members, centres.frame.join(tally_cells(members), CELL))
+
+
+def with_overflow_cells(partition: Partition) -> Partition:
+    """Cut each swollen cell down to about the average size; the rest gets the same centre and a negative number.
+
+    Near copies cost k-means almost nothing, so it leaves any number of them in one cell.
+    """
+    average = F.avg("record_count").over(Window.partitionBy("collection_name"))
+    cells, size = measured_checkpoint(partition.cells.withColumn("_excess", F.floor(F.col("record_count") / average)))
+    swollen = cells.where(f"_excess >= {_SWOLLEN}")
+    members = balanced_join(partition.members, swollen.select(*CELL, "_excess"), CELL, "left", size)
+    members = members.withColumn("cell", F.expr("if(pmod(xxhash64(record_key), _excess) > 0, ~cell, cell)"))
+    return Partition(members.drop("_excess"), cells.union(swollen.withColumn("cell", F.expr("~cell"))).drop("_excess"))
 
 
 def tally_cells(members: DataFrame) -> DataFrame:
@@ -185,13 +199,14 @@ def settled_partition(points: DataFrame, cell_count: CellCount = root_of_vectors
         means = mean_vectors(
             members, CELL, "cell_scale", squared_error="sum(centre_distance)", radius="sqrt(max(centre_distance))"
         )
-        cells = checkpoint(centres.join(means, CELL, "left").withColumn("mean", F.col("mean").cast("array<float>")))
+        means = means.withColumn("mean", F.col("mean").cast("array<float>"))
+        cells = checkpoint(centres.frame.join(means, CELL, "left"))
         better = F.col("mean" if len(parts) < _MAX_FULL_PASSES else "centre")
         gain = F.sum(F.col("record_count") * l2_distance(better, F.col("centre")))
         unsettled = (F.count("record_count") < F.count("*")) | (gain > _SETTLED_GAIN * F.sum("squared_error"))
-        verdicts = cells.groupBy("collection_name").agg(unsettled.alias("unsettled"))
-        names = [row.collection_name for row in verdicts.where("unsettled").collect()]
-        again = F.col("collection_name").isin(names)
+        states = cells.groupBy("collection_name").agg(unsettled.alias("unsettled"))
+        names = [row.collection_name for row in states.where("unsettled").collect()]
+        again = in_collections(names)
         parts.append(Partition(members.where(~again).drop("cell_scale"), cells.where(~again).select(*CELL_COLUMNS)))
         if not names:
             return Partition(*(reduce(DataFrame.unionByName, frames) for frames in zip(*parts)))

@@ -13,20 +13,24 @@ All three give the same, exact result unless ``Pruning.reach`` is lowered.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage import settings
-from vicinage.operators.blocks import Side, gather_if_small, join_blocks
-from vicinage.operators.cells import CELL, Partition, rough_partition
+from vicinage.catalog import in_collections
+from vicinage.functions.vectors import fingerprint
+from vicinage.operators.blocks import Matcher, Side, join_blocks, prepare
+from vicinage.operators.cells import CELL, rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table
 from vicinage.operators.scoring import match_nearest, match_within
-from vicinage.operators.skew import row_bytes, top_per_group
+from vicinage.operators.skew import top_per_group
 from vicinage.session import checkpoint
 
 COLLECTION = ["collection_name"]
@@ -46,8 +50,13 @@ class Pruning:
     def exact(cls, spark: SparkSession) -> "Pruning":
         return cls(settings.DIRECT_ROWS.get(spark), settings.JOIN_CELL_ROWS.get(spark))
 
-    def partition(self, records: DataFrame) -> Partition:
-        return rough_partition(records, lambda _name, rows, _distinct: min(rows // self.cell_rows, math.isqrt(rows)))
+    def cell_count(self, _name: str, vectors: int, _distinct: int) -> int:
+        return min(vectors // self.cell_rows, math.isqrt(vectors))
+
+    def cells(self, records: DataFrame) -> tuple[DataFrame, Side]:
+        """The records with their ``cell``, and the cells, ready for routing."""
+        members, cells = with_overflow_cells(rough_partition(records, self.cell_count))
+        return members.drop("metric", "centre_distance"), routing_table(cells)
 
 
 class Workload(NamedTuple):
@@ -55,38 +64,58 @@ class Workload(NamedTuple):
 
     direct: tuple[Side, DataFrame]
     crowded: tuple[DataFrame, DataFrame] | None
-    max_topk: int
+    max_topk: int | None
+
+
+def _larger_than(rows: DataFrame, limit: int) -> list[str]:
+    counts = rows.groupBy("collection_name").count()
+    return [row.collection_name for row in counts.where(f"count > {limit}").collect()]
 
 
 def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Workload:
-    by_collection = queries.groupBy("collection_name").agg(
-        F.expr("count(*) as queries"),
-        F.sum(row_bytes(queries)).alias("bytes"),
-        F.expr(f"max({'topk' if 'topk' in queries.columns else 0}) as topk"),
-    )
-    count, size, max_topk, busy = by_collection.selectExpr(
-        "coalesce(sum(queries), 0)",
-        "coalesce(sum(bytes), 0)",
-        "coalesce(max(topk), 0)",
-        f"collect_list(collection_name) filter (where queries > {direct_rows})",
-    ).first()
-    if count <= direct_rows:
-        return Workload((gather_if_small(queries, size), records.drop("metric")), None, max_topk)
-
-    large = records.where(F.col("collection_name").isin(busy)).groupBy("collection_name").count()
-    names = [row.collection_name for row in large.where(f"count > {direct_rows}").collect()]
-    is_crowded = F.col("collection_name").isin(names)
+    prepared = prepare(queries, direct_rows, topk=F.max("topk" if "topk" in queries.columns else F.lit(0)))
+    queries, totals, names = prepared.frame, prepared.totals, []
+    if totals["rows"] > direct_rows and (busy := _larger_than(queries, direct_rows)):
+        names = _larger_than(records.where(in_collections(busy)), direct_rows)
+    if not names:
+        return Workload((prepared, records.drop("metric")), None, totals["topk"])
+    is_crowded = in_collections(names)
     direct = queries.where(~is_crowded), records.where(~is_crowded).drop("metric")
-    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)) if names else None, max_topk)
+    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), totals["topk"])
+
+
+def _without_masses_of_copies(records: DataFrame, alike: list[str], keep: int, mass: int) -> DataFrame:
+    """Of a vector's copies only the ``keep`` lowest keys can be hits. Drop the others if they would swell a cell."""
+    copies = [*fingerprint(), "collection_name", *alike]
+    printed = records.withColumns(fingerprint())
+    if printed.groupBy(*copies).count().where(f"count > {max(keep, mass)}").isEmpty():
+        return records
+    return checkpoint(top_per_group(printed, copies, ["record_key"], keep).select(*records.columns))
 
 
 def _select(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.select(*dict.fromkeys(columns))
 
 
-def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int) -> DataFrame:
+def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int | None) -> DataFrame:
     """Rank each query's candidates by distance, then key, and keep its ``topk`` first."""
-    return top_per_group(candidates, ids, ["distance", "record_key"], max_topk, "hit_rank").where("hit_rank <= topk")
+    ranked = top_per_group(candidates, ids, ["distance", "record_key"], max_topk or 0, "hit_rank")
+    return ranked.where("hit_rank <= topk")
+
+
+def _seeded(queries: DataFrame, members: DataFrame, cells: Side, ids: Sequence[str], matcher: Matcher) -> DataFrame:
+    """Search one ``seed_cell`` per query, and add ``seed_radius``: the distance of its ``topk``-th hit there."""
+
+    def match_last_hit(probes: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
+        topk, radii = probes["topk"].to_numpy(), np.full(probes.num_rows, np.inf)
+        for row, _, distance, rank in matcher(probes, records):
+            is_last = rank == topk[row]
+            radii[row[is_last]] = distance[is_last]
+        yield np.arange(len(radii)), np.zeros(len(radii), np.int64), radii
+
+    seeds = checkpoint(route_to_seed(queries, cells))
+    radii = join_blocks(seeds, members, CELL, match_last_hit, queries.columns, ["cell"], "seed_radius double")
+    return top_per_group(radii, ids, ["seed_radius", "cell"], 1).drop("_rank").withColumnRenamed("cell", "seed_cell")
 
 
 def nearest(
@@ -96,9 +125,10 @@ def nearest(
     k: int | None = None,
     *,
     carry: Sequence[str] = (),
-    max_dist: float | None = None,
+    any_within: float | None = None,
     one_per: str | None = None,
     as_of: bool = False,
+    skip_key: str | None = None,
     pruning: Pruning | None = None,
 ) -> DataFrame:
     """Each query's nearest records: its ``ids``, ``hit_rank`` from 1, ``record_key``, ``distance`` and ``carry``.
@@ -106,38 +136,41 @@ def nearest(
     :param ids: the columns that identify a query.
     :param k: the neighbours wanted; by default each query's own ``topk``.
     :param carry: record columns to return with the hits.
-    :param max_dist: ignore records beyond this distance.
+    :param any_within: only records this close count, and any ``k`` of them will do if there are that many.
     :param one_per: a non-null record column; only the nearest record with each of its values counts.
     :param as_of: a query sees only records with ``valid_from <= as_of < valid_until`` (non-null BIGINT columns).
+    :param skip_key: one of ``ids``, which holds the key of a record that the query must not find.
     """
     pruning = pruning or Pruning.exact(queries.sparkSession)
     if k is not None:
         queries = queries.withColumn("topk", F.lit(k))
-    queries = _select(queries.where("topk > 0"), *ids, *POINT, "topk", *["as_of"] * as_of)
-    if max_dist is not None:
-        queries = queries.withColumn("max_dist", F.lit(float(max_dist)))
+    queries = _select(queries.where("topk > 0"), *ids, *POINT, "topk", *(["as_of"] if as_of else []))
+    if skip_key:
+        queries = queries.withColumn("topk", F.expr("topk + 1L"))
+    if any_within is not None:
+        queries = queries.withColumn("max_dist", F.lit(float(any_within)))
     distinguishing = ([one_per] if one_per else []) + (["valid_from", "valid_until"] if as_of else [])
     returned = list(dict.fromkeys(["record_key", *carry, *distinguishing]))
     records = _select(records, *POINT, *returned)
 
-    def score(left: Side, right: DataFrame, on: list[str], columns: list[str] = returned) -> DataFrame:
-        return join_blocks(left, right, on, partial(match_nearest, one_per=one_per), [*ids, "topk"], columns, HIT_VALUES)
-
+    matcher, asking = partial(match_nearest, one_per=one_per), list(dict.fromkeys([*ids, "topk"]))
     work = divide_work(queries, records, pruning.direct_rows)
-    candidates = score(*work.direct, COLLECTION)
+    candidates = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
     if work.crowded:
         queries, records = work.crowded
-        # Of a vector's copies only the lowest keys can be hits, so a mass of copies never fills a cell.
-        records = top_per_group(records, [*POINT, *distinguishing], ["record_key"], work.max_topk).drop("_rank")
-        members, cells = pruning.partition(checkpoint(records))
-        members, cells = members.drop("metric", "centre_distance"), routing_table(cells)
-        if max_dist is None:
-            seeded = score(checkpoint(route_to_seed(queries, cells)), members, CELL, ["cell"]).where("hit_rank = topk")
-            radii = seeded.groupBy(*ids).agg(F.expr("min(distance) max_dist"), F.expr("min_by(cell, distance) seed_cell"))
-            queries = queries.join(radii, list(ids), "left").fillna({"max_dist": math.inf, "seed_cell": -1})
-        probes = checkpoint(route_by_radius(queries, cells, pruning.reach))
-        candidates = candidates.unionByName(score(probes, members, CELL))
-
+        members, cells = pruning.cells(_without_masses_of_copies(records, distinguishing, work.max_topk, pruning.cell_rows))
+        queries = _seeded(queries, members, cells, ids, matcher)
+        if any_within is None:
+            probes = route_by_radius(queries.withColumnRenamed("seed_radius", "max_dist"), cells, pruning.reach)
+        else:
+            still_needed = F.expr("if(seed_radius <= max_dist, double('-inf'), max_dist)")
+            probes = route_by_radius(queries.withColumn("max_dist", still_needed), cells, pruning.reach)
+            probes = probes.withColumn("max_dist", F.lit(float(any_within)))
+        probes = checkpoint(probes)
+        candidates = candidates.unionByName(join_blocks(probes, members, CELL, matcher, asking, returned, HIT_VALUES))
+
+    if skip_key:
+        candidates = candidates.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
     if one_per:
         candidates = top_per_group(candidates, [*ids, one_per], ["distance", "record_key"], 1)
     return rank_hits(candidates, ids, work.max_topk).select(*ids, "hit_rank", "record_key", "distance", *carry)
@@ -147,15 +180,13 @@ def within(queries: DataFrame, records: DataFrame, ids: Sequence[str], carry: Se
     """Every record at most its query's ``max_dist`` away: ``ids``, ``record_key``, ``carry`` and ``distance``."""
     pruning = Pruning.exact(queries.sparkSession)
     returned = ["record_key", *carry]
+    queries, records = _select(queries, *ids, *POINT, "max_dist"), _select(records, *POINT, *returned)
 
-    def score(left: Side, right: DataFrame, on: list[str]) -> DataFrame:
-        return join_blocks(left, right, on, match_within, ids, returned, "distance double")
-
-    work = divide_work(_select(queries, *ids, *POINT, "max_dist"), _select(records, *POINT, *returned), pruning.direct_rows)
-    matches = score(*work.direct, COLLECTION)
+    work = divide_work(queries, records, pruning.direct_rows)
+    matches = join_blocks(*work.direct, COLLECTION, match_within, ids, returned, "distance double")
     if work.crowded:
         queries, records = work.crowded
-        members, cells = pruning.partition(records)
-        probes = checkpoint(route_by_radius(queries, routing_table(cells)))
-        matches = matches.unionByName(score(probes, members.drop("metric", "centre_distance"), CELL))
+        members, cells = pruning.cells(records)
+        probes = checkpoint(route_by_radius(queries, cells))
+        matches = matches.unionByName(join_blocks(probes, members, CELL, match_within, ids, returned, "distance double"))
     return matches

@@ -39,9 +39,8 @@ def describe(catalog: Catalog, records: DataFrame) -> DataFrame:
 
 def count_searchable(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Per collection, listed or not, its records, split by why a search cannot find them."""
-    problem = vector_problem(F.col("vector"), F.col("dim"), F.col("metric"))
     states = catalog.attach(records, "dim", "metric", keep_unlisted=True).select(
-        "collection_name", "dim", F.coalesce(problem, F.lit("searchable")).alias("state")
+        "collection_name", "dim", F.coalesce(vector_problem(for_search=True), F.lit("searchable")).alias("state")
     )
     with_empty = states.unionByName(catalog.frame.select("collection_name", "dim"), allowMissingColumns=True)
     return with_empty.groupBy("collection_name").agg(
@@ -93,7 +92,7 @@ def metric_agreement(requests: DataFrame, records: DataFrame, k: int) -> DataFra
     """
 
     def under_each_metric(rows: DataFrame) -> DataFrame:
-        rows = rows.where(~is_zero(F.col("vector"))).withColumnsRenamed({"collection_name": "home", "metric": "own"})
+        rows = rows.where(~is_zero()).withColumnsRenamed({"collection_name": "home", "metric": "own"})
         tried = rows.withColumn("metric", F.explode(F.lit(list(METRICS))))
         return tried.withColumn("collection_name", F.concat_ws("/", "metric", "home"))
 

@@ -10,11 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vicinage.operators.blocks import gather_if_small, join_blocks
+from vicinage.operators.blocks import join_blocks, prepare
 from vicinage.operators.neighbours import COLLECTION
 from vicinage.operators.scoring import to_matrix, to_vectors
 from vicinage.operators.vector_sums import mean_vectors
-from vicinage.session import checkpoint
 
 
 def reduced_dim(dim: int, shrink: int) -> int:
@@ -30,10 +29,8 @@ def _match_scatter(records: pa.RecordBatch, means: pa.RecordBatch) -> Iterator[t
 def learn_projections(records: DataFrame, shrink: int) -> DataFrame:
     """Per collection of valid vectors, its ``mean`` and its ``dim / shrink`` main orthonormal ``directions``."""
     vectors = records.select("collection_name", "vector")
-    means = checkpoint(mean_vectors(vectors, COLLECTION).select("collection_name", "mean"))
-    parts = join_blocks(
-        vectors, gather_if_small(means), COLLECTION, _match_scatter, COLLECTION, [], "axis int, vector array<double>"
-    )
+    means = prepare(mean_vectors(vectors, COLLECTION).select("collection_name", "mean"))
+    parts = join_blocks(vectors, means, COLLECTION, _match_scatter, COLLECTION, [], "axis int, vector array<double>")
 
     def decompose(rows: pa.Table) -> pa.Table:
         scatter = to_matrix(rows.sort_by("axis")["mean"].combine_chunks())
@@ -45,7 +42,7 @@ def learn_projections(records: DataFrame, shrink: int) -> DataFrame:
     directions = mean_vectors(parts, [*COLLECTION, "axis"]).groupBy("collection_name").applyInArrow(
         decompose, "collection_name string, directions array<array<double>>"
     )
-    return means.join(directions, "collection_name")
+    return means.frame.join(directions, "collection_name")
 
 
 def _match_projection(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[tuple]:
@@ -56,4 +53,4 @@ def _match_projection(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[t
 def project(rows: DataFrame, projections: DataFrame) -> DataFrame:
     """Replace the valid ``vector`` of each record, or query, by its projection."""
     kept = [name for name in rows.columns if name != "vector"]
-    return join_blocks(rows, gather_if_small(projections), COLLECTION, _match_projection, kept, [], "vector array<float>")
+    return join_blocks(rows, prepare(projections), COLLECTION, _match_projection, kept, [], "vector array<float>")

@@ -1,7 +1,7 @@
 """Decide which cells each query has to visit.
 
 Every function returns *probes*: the query's row once per chosen ``cell``, with that cell's ``record_count``.
-If the cells are too many to broadcast, each block of them is judged on its own, which can only add probes.
+If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vicinage.functions.distance import COSINE, IP
-from vicinage.operators.blocks import Matcher, Side, gather_if_small, join_blocks
-from vicinage.operators.cells import CELL, in_cell_space
+from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
+from vicinage.operators.cells import in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 17
@@ -22,8 +22,8 @@ _SCORES_PER_STEP = 1 << 17
 _IP_OVERHANG = 0.5
 
 
-def routing_table(cells: DataFrame) -> Side:
-    return gather_if_small(cells.where("record_count > 0").select(*CELL, "centre", "record_count", "radius"))
+def routing_table(cells: DataFrame) -> Prepared:
+    return prepare(cells.where("record_count > 0").drop("squared_error"))
 
 
 def _route(queries: DataFrame, cells: Side, matcher: Matcher) -> DataFrame:
@@ -61,19 +61,20 @@ def route_by_budget(queries: DataFrame, cells: Side) -> DataFrame:
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
-    counts, topk = cells["record_count"].to_numpy(), queries["topk"].to_numpy()
+    counts, topk = cells["record_count"].to_numpy() * (cells["cell"].to_numpy() >= 0), queries["topk"].to_numpy()
     for part, scores in _cell_scores(queries, cells):
-        scores[counts < topk[part, None]] = np.inf
-        row = np.flatnonzero(topk[part] <= counts.max())
-        yield row + part.start, scores[row].argmin(axis=1)
+        scores[counts < np.minimum(topk[part, None], counts.max())] = np.inf
+        yield np.arange(part.start, part.stop), scores.argmin(axis=1)
 
 
 def route_to_seed(queries: DataFrame, cells: Side) -> DataFrame:
-    """The most promising cell that holds ``topk`` records, if there is one."""
+    """The most promising cell that holds ``topk`` records, or else the largest. Never an overflow cell."""
     return _route(queries, cells, _match_seed)
 
 
-def _least_distances(metric: str, points: np.ndarray, centres: np.ndarray, radii: np.ndarray, reach: float):
+def least_distances(
+    metric: str, points: np.ndarray, centres: np.ndarray, radii: np.ndarray, reach: float = 1.0
+) -> np.ndarray:
     """For each query and cell, a distance that no record of the cell is below, allowing for rounding."""
     rounding = 8 * (points.shape[1] + 8) * np.finfo(np.float64).eps
     point_squares, centre_squares = squared_lengths(points)[:, None], squared_lengths(centres)
@@ -96,9 +97,11 @@ def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float)
     metric, max_dist = queries["metric"][0].as_py(), queries["max_dist"].to_numpy()
     points, centres, radii = in_cell_space(queries)[0], to_matrix(cells["centre"]), cells["radius"].to_numpy()
     for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
-        needed = _least_distances(metric, points[part], centres, radii, reach) <= max_dist[part, None]
+        needed = least_distances(metric, points[part], centres, radii, reach) <= max_dist[part, None]
         if "seed_cell" in queries.schema.names:
             needed |= queries["seed_cell"].to_numpy()[part, None] == cells["cell"].to_numpy()
+        if "first_turn" in queries.schema.names:
+            needed &= queries["first_turn"].to_numpy()[part, None] <= cells["turn"].to_numpy()
         row, column = np.nonzero(needed)
         yield row + part.start, column
 
@@ -106,6 +109,7 @@ def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float)
 def route_by_radius(queries: DataFrame, cells: Side, reach: float = 1.0) -> DataFrame:
     """Every cell that can hold a record within ``max_dist``, and the query's ``seed_cell`` if it has one.
 
-    A ``reach`` below 1 gives up on cells that only the outer part of the radius touches.
+    A ``reach`` below 1 gives up on cells that only the outer part of the radius touches. In a self-join, cells
+    may have a ``turn`` and queries a ``first_turn``, before which they need not look.
     """
-    return _route(queries, cells, partial(_match_radius, reach=reach)).drop("seed_cell")
+    return _route(queries, cells, partial(_match_radius, reach=reach)).drop("seed_cell", "first_turn")

@@ -39,7 +39,7 @@ def check_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     if "conditions" in scans.columns:
         checked = checked.withColumn("_conditions", with_numeric_operands(F.col("conditions")))
     if "max_dist" in scans.columns:
-        usable = is_usable(F.col("vector"), F.col("dim"), F.col("metric")) & F.expr(_HAS_LIMIT)
+        usable = is_usable() & F.expr(_HAS_LIMIT)
         reason = reason.when(F.expr("vector is not null or max_dist is not null") & ~usable, "unusable_radius")
     return checkpoint(checked.withColumn("reason", reason).drop("dim"))
 

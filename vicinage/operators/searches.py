@@ -5,11 +5,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions.attributes import attr
-from vicinage.operators.neighbours import nearest, rank_hits
+from vicinage.operators.neighbours import nearest
 from vicinage.operators.skew import restrict, top_per_group
 from vicinage.operators.upserts import RECORD
 from vicinage.session import checkpoint
@@ -73,15 +73,22 @@ def refresh_hits(
     """
     ids = [query_id, "collection_name"]
     hits = hits.join(queries.select(query_id, "topk"), query_id)
-    horizons = hits.where("hit_rank = topk").selectExpr(query_id, "struct(distance, record_key) as horizon")
-    arrivals = nearest(queries, moved, ids).join(queries.select(query_id, "topk"), query_id)
-    known = restrict(hits, changed.select(*RECORD), "left_anti").unionByName(arrivals).join(horizons, query_id, "left")
-    certain = known.where("horizon is null or struct(distance, record_key) <= horizon").drop("horizon")
-    certain = checkpoint(rank_hits(certain, [query_id], queries.agg(F.max("topk")).first()[0] or 0))
-
-    short = horizons.join(certain.where("hit_rank = topk"), query_id, "left_anti")
-    again = checkpoint(queries.join(short, query_id, "left_semi"))
-    return nearest(again, records, ids).unionByName(certain.join(again, query_id, "left_anti").drop("topk"))
+    horizons = hits.where("hit_rank = topk").selectExpr(*ids, "topk", "struct(distance, record_key) as horizon")
+    known = restrict(hits, changed.select(*RECORD), "left_anti").unionByName(nearest(queries, moved, [*ids, "topk"]))
+
+    # A query has at most twice its topk in rows here, and one more for its horizon.
+    per_query = Window.partitionBy(query_id)
+    is_short = F.col("horizon").isNotNull() & (F.count("record_key").over(per_query) < F.col("topk"))
+    rank = F.row_number().over(per_query.orderBy(F.asc_nulls_last("distance"), "record_key"))
+    certain = checkpoint(
+        known.unionByName(horizons, allowMissingColumns=True)
+        .withColumn("horizon", F.max("horizon").over(per_query))
+        .where("record_key is null or horizon is null or struct(distance, record_key) <= horizon")
+        .withColumns({"is_short": is_short, "hit_rank": rank})
+    )
+    searched = nearest(queries.join(certain.where("is_short"), query_id, "left_semi"), records, ids)
+    settled = certain.where("not is_short and record_key is not null and hit_rank <= topk")
+    return searched.unionByName(settled.select(*searched.columns))
 
 
 def rank_changes(old: DataFrame, new: DataFrame, query_id: str) -> DataFrame:

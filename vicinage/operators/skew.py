@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from vicinage import settings
+from vicinage.session import observed_checkpoint
 
 # Only this many keys are split. Each of the others holds under 1/10,000 of the rows, and is joined as usual.
 _MAX_HOT_KEYS = 10_000
@@ -37,15 +38,34 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema))
 
 
-def fits_broadcast(frame: DataFrame, known_bytes: int | None = None) -> bool:
-    """Measure a frame. Unlike the optimizer's estimates, the answer holds after filters and joins."""
-    size = frame.agg(F.sum(row_bytes(frame))).first()[0] if known_bytes is None else known_bytes
-    return (size or 0) <= settings.BROADCAST_BYTES.get(frame.sparkSession)
+def total_bytes(frame: DataFrame) -> Column:
+    return F.coalesce(F.sum(row_bytes(frame)), F.lit(0))
 
 
-def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+def measure(frame: DataFrame) -> int:
+    """A frame's size in bytes. Unlike the optimizer's estimates, this holds after filters and joins."""
+    return frame.agg(total_bytes(frame)).first()[0]
+
+
+def measured_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    kept, totals = observed_checkpoint(frame, size=total_bytes(frame))
+    return kept, totals["size"]
+
+
+def fits_broadcast(frame: DataFrame, size: int | None = None) -> bool:
+    """Whether a frame may be broadcast. It is measured unless ``size`` gives a measured upper bound."""
+    return (measure(frame) if size is None else size) <= settings.BROADCAST_BYTES.get(frame.sparkSession)
+
+
+def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi", size: int | None = None) -> DataFrame:
     """The rows whose key is among ``keys`` (with ``left_anti``: is not). Few keys leave the rows unshuffled."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), keys.columns, how)
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys, size) else keys.distinct(), keys.columns, how)
+
+
+def row_hash(frame: DataFrame) -> str:
+    """SQL for a salt that a retried task computes again the same, as a random one would not be."""
+    hashable = ", ".join(f"`{field.name}`" for field in frame.schema if not isinstance(field.dataType, MapType))
+    return f"hash({hashable})"
 
 
 def salted_join(
@@ -66,15 +86,16 @@ def salted_join(
         counted = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
         return counted.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
-    hashable = ", ".join(f"`{field.name}`" for field in many.schema if not isinstance(field.dataType, MapType))
-    left = salted(many, f"if(_salts is null, 0, pmod(hash({hashable}), _salts))")
+    left = salted(many, f"if(_salts is null, 0, pmod({row_hash(many)}, _salts))")
     right = salted(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def balanced_join(many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast ``other`` if it is small, else use ``salted_join``. The check computes ``other`` one more time."""
-    if fits_broadcast(other):
+def balanced_join(
+    many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Broadcast ``other`` if it is small (see ``fits_broadcast``), else use ``salted_join``."""
+    if fits_broadcast(other, size):
         return many.join(F.broadcast(other), list(on), how)
     return salted_join(many, other, on, how)
 
@@ -85,10 +106,11 @@ def top_per_group(
     """The first ``limit`` rows of each group with their rank from 1. No task receives a large group whole."""
 
     def ranked(frame: DataFrame, *partition: str | Column) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        # Spark sorts fastest when its first key tells the rows apart, which a collection's name does not.
+        position = F.row_number().over(Window.partitionBy("_lead", *partition).orderBy(*order))
         return frame.withColumn(rank, position).where(f"{rank} <= {limit}")
 
+    rows = rows.withColumn("_lead", F.xxhash64(*group))
     if limit > _MAP_SIDE_LIMIT:
-        hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-        rows = ranked(rows, *group, F.pmod(F.hash(*hashable), F.lit(_RANKING_SALTS)))
-    return ranked(rows, *group)
+        rows = ranked(rows, *group, F.expr(f"pmod({row_hash(rows)}, {_RANKING_SALTS})"))
+    return ranked(rows, *group).drop("_lead")

@@ -34,7 +34,7 @@ def _first_missing(**reasons: str) -> Column:
 
 
 def _text_problem() -> Column:
-    return F.when(F.col("vector").isNull(), "malformed").otherwise(vector_problem(F.col("vector"), F.col("dim")))
+    return F.when(F.col("vector").isNull(), "malformed").otherwise(vector_problem())
 
 
 def check_writes(writes: DataFrame, catalog: Catalog) -> DataFrame:
@@ -55,17 +55,14 @@ def check_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def check_vectors(rows: DataFrame, catalog: Catalog, key: str) -> DataFrame:
     """Check rows that bring a ``vector`` to be stored under the column ``key``."""
-    reason = F.coalesce(_first_missing(**{key: "no_key"}), vector_problem(F.col("vector"), F.col("dim")))
+    reason = F.coalesce(_first_missing(**{key: "no_key"}), vector_problem())
     return catalog.attach(rows, "dim", keep_unlisted=True).withColumn("reason", reason).drop("dim")
 
 
 def check_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Check nearest-neighbour requests and add their ``metric``. A ``topk`` of 0 is valid and has no hits."""
-    reason = F.coalesce(
-        _first_missing(),
-        vector_problem(F.col("vector"), F.col("dim"), F.col("metric")),
-        F.expr("if(topk >= 0, null, 'bad_topk')"),
-    )
+    bad_topk = F.expr("if(topk >= 0, null, 'bad_topk')")
+    reason = F.coalesce(_first_missing(), vector_problem(for_search=True), bad_topk)
     return catalog.attach(requests, "dim", "metric", keep_unlisted=True).withColumn("reason", reason).drop("dim")
 
 
@@ -80,5 +77,5 @@ def decode_leniently(lines: DataFrame, catalog: Catalog) -> DataFrame:
         *lines.columns,
         "vector",
         F.expr("array_size(_tokens) - array_size(vector) as skipped"),
-        is_valid(F.col("vector"), F.col("dim")).eqNullSafe(True).alias("fits"),
+        is_valid().eqNullSafe(True).alias("fits"),
     )

@@ -3,3 +3,21 @@
 A plan that saves something also takes a ``target`` location; by default it uses a new one in the shared folder.
 Beside each module, ``<module>_sql`` states the same results as brute-force DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from functools import cache
+
+
+@cache
+def all_plans() -> dict[str, Callable]:
+    """Every plan of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -25,11 +25,13 @@ FROM {LOOKUPS} LEFT JOIN vec_collections USING (collection_name) LEFT JOIN {RECO
 
 GET_FIELDS = f"SELECT lookup_id, field_pos, field_name, field_value FROM {_ASKED}"
 
-GET_FIELDS_AS_OF = f"""
-SELECT lookup_id, field_pos, field_name, coalesce({canonical_text("vector")}, written, field_value) AS field_value, seq
-FROM (
-    SELECT a.*, w.vector, w.field_value AS written, seq
-    FROM {_ASKED} a LEFT JOIN {VALID_WRITES} w ON w.collection_name = a.collection_name AND w.record_key = a.record_key
-        AND w.field_name = a.field_name AND logged_at <= requested_at
-    WHERE requested_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lookup_id, field_pos ORDER BY seq DESC) = 1)"""
+# The vectors are formatted first because DuckDB can drop the sign of a zero when it sorts.
+GET_FIELDS_AS_OF = f"""WITH written AS MATERIALIZED (
+    SELECT collection_name, record_key, field_name, seq, logged_at,
+        coalesce({canonical_text("vector")}, field_value) AS text
+    FROM {VALID_WRITES})
+SELECT lookup_id, field_pos, a.field_name, coalesce(text, field_value) AS field_value, seq
+FROM {_ASKED} a LEFT JOIN written w ON w.collection_name = a.collection_name AND w.record_key = a.record_key
+    AND w.field_name = a.field_name AND logged_at <= requested_at
+WHERE requested_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lookup_id, field_pos ORDER BY seq DESC) = 1"""

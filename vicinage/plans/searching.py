@@ -30,11 +30,10 @@ def _vector_writes(inputs: Inputs) -> DataFrame:
 
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings nearest to the first valid one, straight from the file."""
-    embeddings = Inputs(spark, data_dir)["embeddings"]
-    first = embeddings.where(is_valid(F.col("embedding"), EMBEDDINGS.dim)).orderBy("vec_id").first()
-    collection = Collection(EMBEDDINGS, embeddings.selectExpr("vec_id as record_key", "embedding as vector"))
+    embeddings = Inputs(spark, data_dir)["embeddings"].selectExpr("vec_id as record_key", "embedding as vector")
+    first = embeddings.where(is_valid(EMBEDDINGS.dim)).orderBy("record_key").first()
     # Without a valid embedding there is nothing to find, whatever the query.
-    return collection.knn(first.embedding if first else [0.0] * EMBEDDINGS.dim, NEIGHBOURS)
+    return Collection(EMBEDDINGS, embeddings).knn(first.vector if first else [0.0] * EMBEDDINGS.dim, NEIGHBOURS)
 
 
 def knn_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

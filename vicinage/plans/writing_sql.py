@@ -36,13 +36,13 @@ WRITE_READ_BACK = f"""
 SELECT collection_name, record_key, field_name, coalesce({canonical_text("vector")}, field_value) AS field_value
 FROM {LATEST_WRITES}"""
 
-WRITE_COUNT = f"""WITH judged AS (
+WRITE_COUNT = f"""WITH marked AS (
     SELECT call_id, reason, if(field_name = 'VECTOR', r.vector IS NULL, attrs[field_name] IS NULL)
         AND seq = min(seq) OVER (PARTITION BY collection_name, record_key, field_name, reason) AS adds
     FROM {CHECKED_WRITES} LEFT JOIN {RECORDS} r USING (collection_name, record_key))
 SELECT call_id, count(*) FILTER (reason IS NULL AND adds) AS added,
     count(*) FILTER (reason IS NULL AND NOT adds) AS overwritten, count(reason) AS rejected
-FROM judged GROUP BY call_id"""
+FROM marked GROUP BY call_id"""
 
 WRITE_REJECTS = f"SELECT seq, collection_name, record_key, field_name, reason FROM {CHECKED_WRITES} WHERE reason IS NOT NULL"
 

@@ -1,9 +1,10 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A namespace has a folder per collection; listing a hundred of them does not need a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,6 +55,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed_checkpoint(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint``, and small aggregates over the rows that are worked out in the same pass."""
+    columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    observed = frame.observe("totals", *columns)
+    kept = checkpoint(observed)
+    # An Observation would wait for a listener event, which a busy application may drop. The values are missing
+    # only if the optimizer found the frame to be empty.
+    totals = observed._jdf.queryExecution().observedMetrics().get("totals")
+    return kept, json.loads(totals.get().json()) if totals.isDefined() else kept.agg(*columns).first().asDict()
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that it removes joins and unions with it."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -35,5 +35,5 @@ CENTRES_PER_TASK = Setting("spark.vicinage.centresPerTask", 512)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.vicinage.hotKeyRows", 100_000)
 
-# A graph is contracted on the cluster until no collection has more links left than this.
+# A graph is shrunk on the cluster until no collection has more links left than this.
 LINKS_PER_TASK = Setting("spark.vicinage.linksPerTask", 500_000)

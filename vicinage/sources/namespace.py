@@ -98,13 +98,18 @@ class Namespace:
             self._catalog = Catalog(self.spark, specs)
         return self._catalog
 
+    @property
+    def collection_ids(self) -> dict[str, str]:
+        """By name, an id that tells each collection from earlier ones of the same name."""
+        return {name: entry["id"] for name, entry in self._collections.items()}
+
     def create(self, *specs: CollectionSpec) -> None:
         """Create empty collections. Raises if a name is in use."""
         with self.atomic():
             for spec in specs:
                 if spec.name in self._collections:
                     raise ValueError(f"collection {spec.name!r} exists")
-                self._collections[spec.name] = {"spec": asdict(spec), "records": [], "cells": []}
+                self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), "records": [], "cells": []}
 
     def drop(self, *names: str) -> int:
         """Drop collections with their records and indexes, and return how many there were.
