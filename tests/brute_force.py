@@ -50,7 +50,7 @@ class Points(NamedTuple):
         return list(zip(scores[order].tolist(), (self.keys[position] for position in order)))
 
     def in_cell_space(self) -> np.ndarray:
-        return self.matrix / np.linalg.norm(self.matrix, axis=1, keepdims=True) if self.metric == "COSINE" else self.matrix
+        return self.matrix / (np.linalg.norm(self.matrix, axis=1, keepdims=True) if self.metric == "COSINE" else 1)
 
 
 def load_points(folder: str, records: str = SEARCHABLE, where: str = "true") -> dict[str, Points]:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from vicinage.sources.inputs import SCHEMAS
 
@@ -27,13 +28,14 @@ def _same(a: object, b: object, tolerance: float) -> bool:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    keys = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
-    return list(zip(*(column.to_pylist() for column in table.sort_by([(key, "ascending") for key in keys]).columns)))
+    keys = [field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    return list(zip(*table.sort_by([(key.name, "ascending") for key in keys]).to_pydict().values()))
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-12) -> None:
-    """The same columns and rows, in any order of rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, tolerance: float = 1e-12) -> None:
+    """The same columns and rows, in any order of rows, as the SQL gives over the folder's tables."""
+    actual, expected = result.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(found, wanted, tolerance), f"found {found}, expected {wanted}"
     assert actual.num_rows == expected.num_rows

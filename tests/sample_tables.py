@@ -44,11 +44,15 @@ class _Sampler:
         return self.pick([*COLLECTIONS, *["shop-photos"] * 3, "Shop/Photos *", "tastes", "unlisted", None])
 
     def key(self) -> str | None:
-        return self.pick(["k0", "k0", f"k{self.random.integers(700)}", f"k{self.random.integers(40)}", self.pick([*ODD_KEYS, None])])
+        rare, common = f"k{self.random.integers(700)}", f"k{self.random.integers(40)}"
+        return self.pick(["k0", "k0", rare, common, self.pick([*ODD_KEYS, None])])
 
     def moment(self) -> datetime:
         return datetime(2025, 3, 8) + timedelta(minutes=30 * int(self.random.integers(150)))
 
+    def any_moment(self) -> datetime | None:
+        return self.pick([self.moment()] * 9 + [None])
+
     def vector(self, name: str | None) -> list[float]:
         centres = self.centres.get(name, self.centres["tastes"])
         vector = self.pick(centres) + 0.25 * self.random.normal(size=centres.shape[1])
@@ -65,7 +69,8 @@ class _Sampler:
     def text(self, name: str | None) -> str | None:
         good = ",".join(f"{element:.4e}" for element in self.vector(name))
         zero = ",".join("-0" for _ in good.split(","))
-        odd = [None, "", "[]", "é", f"[{good}]\n", f"[ {good}]", f"«{good}»", f"[{good},-NaN]", f"[{good}99]", f"[{zero}]"]
+        spoiled = [f"[{good}]\n", f"[ {good}]", f"«{good}»", f"[{good},-NaN]", f"[{good}99]"]
+        odd = [None, "", "[]", "é", *spoiled, f"[{zero}]"]
         return f"[{good}]" if self.random.random() < 0.75 else self.pick(odd)
 
     def attrs(self) -> dict[str, str]:
@@ -105,20 +110,22 @@ def write_sample_tables(folder: Path, seed: int = 7) -> None:
     def write(number: int, name: str | None) -> tuple:
         field = pick(["VECTOR", "VECTOR", "VECTOR", "label", "vector", "", None])
         value = sample.text(name) if field == "VECTOR" else pick(["red", "green", "", None])
-        return 3 * number, number // 3, name, sample.key(), field, value, pick([sample.moment()] * 9 + [None]), sample.moment()
+        return 3 * number, number // 3, name, sample.key(), field, value, sample.any_moment(), sample.moment()
 
     def request(number: int, name: str | None) -> tuple:
         topk, effort = pick([10, 10, 10, 1, 3, 40, 1500, 0, -1, None]), pick([None, 0, 8, 40, 100, 200, 400])
-        return number, pick([1, 1, number // 2, None]), name, topk, sample.any_vector(name), effort, pick([sample.moment()] * 9 + [None])
+        return number, pick([1, 1, number // 2, None]), name, topk, sample.any_vector(name), effort, sample.any_moment()
 
     def lookup(number: int, name: str | None) -> tuple:
         fields = pick([None, [], ["VECTOR"], ["label", "VECTOR", "label", None, "vector", ""]])
-        return number, name, sample.key(), fields, pick([sample.moment()] * 9 + [None])
+        return number, name, sample.key(), fields, sample.any_moment()
 
     def scan(number: int, name: str | None) -> tuple:
-        tests = [("price", "<", "30"), ("price", ">=", "x"), ("label", "!=", "red"), ("label", "=", ""), ("label", "~", "r"), None]
+        cheap, not_red = ("price", "<", "30"), ("label", "!=", "red")
+        tests = [cheap, ("price", ">=", "x"), not_red, ("label", "=", ""), ("label", "~", "r"), None]
         radius = sample.any_vector(name), pick([0.0, 0.05, 0.3, 1.0, 2.0, -2.0, math.inf, math.nan, None])
-        return number, name, pick(PATTERNS), *pick([radius, radius, (None, None)]), pick([None, [], [pick(tests)], tests[::2][:2]])
+        pattern, radius = pick(PATTERNS), pick([radius, radius, (None, None)])
+        return number, name, pattern, *radius, pick([None, [], [pick(tests)], [cheap, not_red]])
 
     names = {"collection_name": TEXT}
     keys = {**names, "record_key": TEXT}
@@ -139,12 +146,14 @@ def write_sample_tables(folder: Path, seed: int = 7) -> None:
     write_table(folder, "vector_lines", {"line_id": NUMBER, **keys, "vector_text": TEXT}, lines)
     targets = enumerate(["empty", "shop-photos", "unlisted", "empty", "tastes"])
     matrix = [(load, name, pos, sample.any_vector(name)) for load, name in targets for pos in range(30 - 5 * load)]
-    write_table(folder, "matrix_rows", {"load_id": NUMBER, **names, "pos": NUMBER, "vector": VECTOR}, matrix + matrix[::7])
+    columns = {"load_id": NUMBER, **names, "pos": NUMBER, "vector": VECTOR}
+    write_table(folder, "matrix_rows", columns, matrix + matrix[::7])
 
     def command(number: int, name: str | None) -> tuple:
         spec = pick([4, 4, 4, 0, None]), pick(["FLAT", "HNSW", "HNSW", "TREE"]), pick(["L2", "IP", "IP", None])
         params = pick([None, {"M": "8", "void": None}])
-        return number, pick(["CREATE", "CREATE", "DROP", "LIST", "drop"]), name, *spec, params, pick([None, "*s", "[", "*\\*"])
+        verb = pick(["CREATE", "CREATE", "DROP", "LIST", "drop"])
+        return number, verb, name, *spec, params, pick([None, "*s", "[", "*\\*"])
 
     columns = {"command_id": NUMBER, "verb": TEXT, **names, **settings, "name_pattern": TEXT}
     write_table(folder, "catalog_commands", columns, with_repeats(command, 80))
@@ -153,4 +162,5 @@ def write_sample_tables(folder: Path, seed: int = 7) -> None:
     embeddings = [(number, vector, pick([3, None])) for number, vector in enumerate(vectors)]
     write_table(folder, "embeddings", {"vec_id": NUMBER, "embedding": VECTOR, "label": INT}, embeddings)
     documents = [(number, "words", pick(["en", "", None]), "web", pick([5, None])) for number in range(10, 50)]
-    write_table(folder, "documents", {"doc_id": NUMBER, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": NUMBER}, documents)
+    columns = {"doc_id": NUMBER, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": NUMBER}
+    write_table(folder, "documents", columns, documents)

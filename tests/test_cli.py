@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from tests.comparing import assert_same_table, duckdb_over
+from tests.comparing import assert_matches_sql
 from vicinage.cli import main
 from vicinage.plans import profiling_sql, writing_sql
 
@@ -29,9 +29,9 @@ def test_create_write_back_up_restore_and_search(result_of, sample_dir, tmp_path
     main(["restore", second, backup])
     assert ("grid", "M", "24") in result_of("describe", second).collect()
 
-    on_grid = f"FROM ({writing_sql.WRITE_THEN_SEARCH}) SEMI JOIN (FROM knn_requests WHERE collection_name = 'grid') USING (request_id)"
+    on_grid = "request_id IN (SELECT request_id FROM knn_requests WHERE collection_name = 'grid')"
     hits = result_of("search", second, f"{sample_dir}/knn_requests.parquet")
-    assert_same_table(hits.toArrow(), duckdb_over(sample_dir).sql(on_grid).to_arrow_table())
+    assert_matches_sql(hits, sample_dir, f"FROM ({writing_sql.WRITE_THEN_SEARCH}) WHERE {on_grid}")
 
     vector = result_of("get", second, "grid", "k0", "--field", "VECTOR").first().field_value
     assert result_of("scan", second, "grid", "--pattern", "?0", "--radius", vector, "0").collect() == [("k0",)]
@@ -42,13 +42,13 @@ def test_create_write_back_up_restore_and_search(result_of, sample_dir, tmp_path
 
 def test_nearest_in_a_file(result_of, sample_dir):
     path = f"{sample_dir}/embeddings.parquet"
-    assert result_of("nearest", path, str([0.5] * 64), "--dim", "64", "-k", "2").collect() == [(1, "10", 16), (2, "11", 16)]
+    hits = result_of("nearest", path, str([0.5] * 64), "--dim", "64", "-k", "2")
+    assert hits.collect() == [(1, "10", 16), (2, "11", 16)]
     with pytest.raises(ValueError, match="64 elements"):
         result_of("nearest", path, "[1]", "--dim", "64")
 
 
 def test_run_a_plan(result_of, sample_dir):
-    expected = duckdb_over(sample_dir).sql(profiling_sql.RECORD_COUNT).to_arrow_table()
-    assert_same_table(result_of("run", "record_count", sample_dir).toArrow(), expected)
+    assert_matches_sql(result_of("run", "record_count", sample_dir), sample_dir, profiling_sql.RECORD_COUNT)
     with pytest.raises(SystemExit):
         main(["run", "record_count", sample_dir, "--target", "anywhere"])

@@ -62,10 +62,11 @@ def test_bad_settings_are_refused(settings):
 def test_one_record_is_read_back_in_every_way(spark, namespace):
     collection = SavedCollection.create(namespace, "one", 2)
     assert collection.set_fields(frame(spark, FIELDS, [("k1", "colour", "red"), ("k1", "VECTOR", "[1.0,2e0]")])) == 2
-    assert sorted(collection.get_records(["k1", "k9"]).collect()) == [("k1", "VECTOR", "[1,2]"), ("k1", "colour", "red")]
+    keys = ["k1", "k9"]
+    assert sorted(collection.get_records(keys).collect()) == [("k1", "VECTOR", "[1,2]"), ("k1", "colour", "red")]
     asked = collection.get_fields(["k1"], ["colour", "VECTOR", "size"]).orderBy("field_pos")
     assert [row.field_value for row in asked.collect()] == ["red", "[1,2]", None]
-    assert sorted(collection.get_vectors(["k1", "k9"]).collect()) == [("k1", "found", [1, 2]), ("k9", "no_record", None)]
+    assert sorted(collection.get_vectors(keys).collect()) == [("k1", "found", [1, 2]), ("k9", "no_record", None)]
     assert keys_of(collection.scan()) == "k1"
     assert hits_of(collection.knn([1, 2], 10, ef_search=100)) == [("k1", 0)]
 
@@ -80,8 +81,9 @@ def test_three_ways_to_write_a_vector(spark, namespace):
 
 def test_the_last_write_wins_and_only_new_fields_count(spark, namespace):
     collection = SavedCollection.create(namespace, "log", 2)
-    rows = [("k1", "a", "1", 1), ("k1", "VECTOR", "[9,9]", 5), ("k2", "c", "red", 3), ("k1", "a", "2", 4), ("k1", "VECTOR", "[1,2]", 2)]
-    writes = frame(spark, f"{FIELDS}, seq bigint", rows)
+    attributes = [("k1", "a", "1", 1), ("k2", "c", "red", 3), ("k1", "a", "2", 4)]
+    vectors = [("k1", "VECTOR", "[9,9]", 5), ("k1", "VECTOR", "[1,2]", 2)]
+    writes = frame(spark, f"{FIELDS}, seq bigint", attributes + vectors)
     assert [collection.set_fields(writes), collection.set_fields(writes)] == [3, 0]
     assert sorted(collection.records.collect()) == [("k1", [9, 9], {"a": "2"}), ("k2", None, {"c": "red"})]
     assert collection.set_fields(writes.where("seq = 1")) == 0
@@ -125,7 +127,11 @@ def test_bulk_load_and_search_with_and_without_an_index(spark, namespace):
 
 @pytest.mark.parametrize(
     ("metric", "keys", "scores"),
-    [("L2", "azcdeb", [0, 1, 2, 2, 4, 18]), ("IP", "beacdz", [-4, -3, -1, 0, 0, 0]), ("COSINE", "aebcd", [0, 0, 1 - 0.8, 1, 1])],
+    [
+        ("L2", "azcdeb", [0, 1, 2, 2, 4, 18]),
+        ("IP", "beacdz", [-4, -3, -1, 0, 0, 0]),
+        ("COSINE", "aebcd", [0, 0, 1 - 0.8, 1, 1]),
+    ],
 )
 def test_metrics_and_ties(spark, metric, keys, scores):
     collection = shop(spark, metric)
@@ -135,10 +141,11 @@ def test_metrics_and_ties(spark, metric, keys, scores):
 
 
 def test_scan_options_combine(spark):
-    options = {"pattern": ("[a-dn]", "abcdn"), "radius": (([1, 0], 2), "acdz"), "where": (numeric_attr("price") > 8, "abn")}
+    options = {"pattern": "[a-dn]", "radius": ([1, 0], 2), "where": numeric_attr("price") > 8}
+    passing = {"pattern": "abcdn", "radius": "acdz", "where": "abn"}
     for given in itertools.chain.from_iterable(itertools.combinations(options, count) for count in range(4)):
-        expected = set("abcdensz").intersection(*(options[name][1] for name in given))
-        assert keys_of(shop(spark, "L2").scan(**{name: options[name][0] for name in given})) == " ".join(sorted(expected))
+        found = shop(spark, "L2").scan(**{name: options[name] for name in given})
+        assert keys_of(found).split() == sorted(set("abcdensz").intersection(*(passing[name] for name in given)))
 
 
 def test_the_filter_comes_before_the_cut(spark):
@@ -147,7 +154,8 @@ def test_the_filter_comes_before_the_cut(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "k"), [([1], 1), ([1, 0, 0], 1), ([math.nan, 0], 1), ([None, 1], 1), ([1e39, 0], 1), ([0, 0], 1), ([1, 0], -1)]
+    ("query", "k"),
+    [([1], 1), ([1, 0, 0], 1), ([math.nan, 0], 1), ([None, 1], 1), ([1e39, 0], 1), ([0, 0], 1), ([1, 0], -1)],
 )
 def test_bad_searches_are_refused(spark, query, k):
     with pytest.raises(ValueError):

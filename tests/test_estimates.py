@@ -35,13 +35,15 @@ def test_quantiles_are_true_distances_at_about_the_right_rank(spark, sample_dir)
 
 
 def test_projection_keeps_the_most_variance_and_applies_to_queries(spark, sample_dir, tmp_path, any_limits):
-    reduced = grouped(deriving.reduce_dimension(spark, sample_dir, str(tmp_path)).orderBy("record_key"), "collection_name")
+    result = deriving.reduce_dimension(spark, sample_dir, str(tmp_path))
+    reduced = grouped(result.orderBy("record_key"), "collection_name")
     points, namespace = load_points(sample_dir, where="metric = 'L2'"), Namespace(spark, str(tmp_path))
     models = grouped(namespace.report("projections"), "collection_name")
     assert reduced.keys() == points.keys()
     for name, own in points.items():
         dim, centred = math.ceil(own.matrix.shape[1] / 4), own.matrix - own.matrix.mean(axis=0)
-        vectors, directions = np.array([row["reduced"] for row in reduced[name]]), np.array(models[name][0]["directions"])
+        vectors = np.array([row["reduced"] for row in reduced[name]])
+        directions = np.array(models[name][0]["directions"])
         assert [row["record_key"] for row in reduced[name]] == own.keys
         assert namespace.catalog[name].dim == dim
         np.testing.assert_allclose(directions @ directions.T, np.eye(dim), atol=1e-9)
@@ -50,4 +52,5 @@ def test_projection_keeps_the_most_variance_and_applies_to_queries(spark, sample
 
     query = [("shop-photos", points["shop-photos"].matrix[0].tolist())]
     queries = spark.createDataFrame(query, "collection_name string, vector array<float>")
-    assert project(queries, namespace.report("projections")).first().vector == pytest.approx(reduced["shop-photos"][0]["reduced"])
+    projected = project(queries, namespace.report("projections")).first()
+    assert projected.vector == pytest.approx(reduced["shop-photos"][0]["reduced"])

@@ -7,15 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import check_cells, check_list, distances, grouped, load_points, recall_by, select
+from tests.comparing import assert_matches_sql
 from vicinage import Namespace
 from vicinage.jobs import tuning
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, search
 from vicinage.operators import graphs
-from vicinage.operators.approximate import EF_SEARCH_PARAM
 from vicinage.operators.cells import settled_partition
+from vicinage.operators.index_search import EF_SEARCH_PARAM
 from vicinage.operators.neighbours import Pruning
 from vicinage.plans import indexing, linking, streams
-from vicinage.plans.common_sql import CURRENT_VECTORS, RADIUS_SCANS, REQUESTS, WRITTEN_VECTORS, number, usable_rows
+from vicinage.plans.common_sql import (
+    CURRENT_VECTORS,
+    RADIUS_SCANS,
+    REQUESTS,
+    WRITTEN_VECTORS,
+    number,
+    request_hits,
+    usable_rows,
+)
+from vicinage.plans.loading_sql import BULK_RELOAD
 from vicinage.sources.inputs import Inputs
 
 IS_HNSW = "index_type = 'HNSW'"
@@ -63,15 +73,18 @@ def test_flat_collections_are_exact_and_effort_buys_recall(spark, sample_dir, re
 
 
 def test_a_filter_does_not_shorten_the_lists(spark, sample_dir, requests):
-    passing = load_points(sample_dir, where=f"""{IS_HNSW} AND attrs['state'] = 'live' AND {number("attrs['price']")} < 30""")
-    assert recall_by(lambda _: "all", indexing.knn_filtered_approx(spark, sample_dir), requests, passing, 10)["all"] >= 0.9
+    on_offer = f"""attrs['state'] = 'live' AND {number("attrs['price']")} < 30"""
+    passing = load_points(sample_dir, where=f"{IS_HNSW} AND {on_offer}")
+    hits = indexing.knn_filtered_approx(spark, sample_dir)
+    assert recall_by(lambda _: "all", hits, requests, passing, 10)["all"] >= 0.9
 
 
 def test_radius_scans_find_nearly_all_matches_and_nothing_else(spark, sample_dir, points):
     found, found_count, true_count = grouped(indexing.scan_radius_approx(spark, sample_dir), "scan_id"), 0, 0
     for scan in select(sample_dir, f"FROM {RADIUS_SCANS}"):
         if scan["collection_name"] in points:
-            true = {hit for hit in points[scan["collection_name"]].ranking(scan["vector"]) if hit[0] <= scan["max_dist"]}
+            ranking = points[scan["collection_name"]].ranking(scan["vector"])
+            true = {hit for hit in ranking if hit[0] <= scan["max_dist"]}
             matches = [(row["distance"], row["record_key"]) for row in found.pop(scan["scan_id"], [])]
             assert len(true.intersection(matches)) == len(matches)
             assert len(true) < 50 or len(matches) >= 0.8 * len(true)
@@ -102,7 +115,8 @@ def test_measured_recall_is_the_true_one_and_grows_with_effort(spark, sample_dir
     by_request = grouped(rows, "request_id")
     for request in requests:
         if request["collection_name"] in points:
-            ranking, trials = points[request["collection_name"]].ranking(request["vector"]), by_request.pop(request["request_id"])
+            ranking = points[request["collection_name"]].ranking(request["vector"])
+            trials = by_request.pop(request["request_id"])
             assert sorted(trial["ef_search"] for trial in trials) == [10, 50, 100, 200]
             for trial in trials:
                 found = [hit for hit in ranking if hit[1] in trial["found_keys"]]
@@ -125,7 +139,8 @@ def test_tuned_parameters_are_saved_and_hold_on_unseen_requests(spark, sample_di
     assert choices.keys() == namespace.indexed.keys()
     for name, choice in choices.items():
         params = namespace.catalog[name].params
-        assert (params[CELL_PERCENT_PARAM], params[EF_SEARCH_PARAM]) == (str(choice.cell_percent), str(choice.ef_search))
+        assert params[CELL_PERCENT_PARAM] == str(choice.cell_percent)
+        assert params[EF_SEARCH_PARAM] == str(choice.ef_search)
         assert choice.outcome != "too_few_requests" or (choice.cell_percent, choice.ef_search) == (100, 100)
 
     shop = choices["shop-photos"]
@@ -156,6 +171,19 @@ def test_streamed_vectors_end_up_once_in_their_nearest_cell(spark, sample_dir, p
     assert {(row.collection_name, row.cell): row.record_count for row in tallies} == members
 
 
+def test_only_stale_indexes_are_rebuilt_and_all_stay_exact(spark, sample_dir, tmp_path):
+    health = {row.collection_name: row for row in indexing.index_maintain(spark, sample_dir, str(tmp_path)).collect()}
+    namespace, loaded = Namespace(spark, str(tmp_path)), usable_rows(f"({BULK_RELOAD})")
+    current = load_points(sample_dir, loaded, IS_HNSW)
+    assert health.keys() == current.keys()
+    assert all(row.record_count == len(current[name].keys) for name, row in health.items())
+    assert [name for name, row in health.items() if row.stale or row.cells_after != row.cells] == ["empty"]
+    check_cells(namespace.cells(["empty"]), {"empty": current["empty"]})
+
+    hits = search(namespace, Inputs(spark, sample_dir).requests, exact=True)
+    assert_matches_sql(hits, sample_dir, request_hits(f"(FROM {loaded} WHERE {IS_HNSW})"))
+
+
 def test_approximate_neighbour_graph(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(graphs, "APPROXIMATE", Pruning(direct_rows=100, cell_rows=32, reach=graphs.APPROXIMATE.reach))
     lists = grouped(linking.knn_graph_approx(spark, sample_dir), "collection_name", "record_key")

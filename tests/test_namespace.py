@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.comparing import assert_same_table, duckdb_over
+from tests.comparing import assert_matches_sql
 from tests.frames import frame
 from vicinage import Catalog, CollectionSpec, Namespace
 from vicinage.jobs import loads, transfer
@@ -53,10 +54,11 @@ def test_later_writes_override_and_are_compacted(namespace, monkeypatch):
 def test_a_failed_change_leaves_no_trace(namespace):
     namespace.create(A)
     put(namespace, ("a", "x", 1))
-    with pytest.raises(ZeroDivisionError), namespace.atomic():
+    with pytest.raises(InterruptedError), namespace.atomic():
         namespace.drop("a")
         namespace.create(B)
-        put(namespace, ("A", "x", 1 / 0))
+        put(namespace, ("A", "x", 2))
+        raise InterruptedError
     namespace.set_progress("job", 0)
     assert stored(namespace) == stored(reopened(namespace)) == [("a", "x", 1)]
     assert list(reopened(namespace).catalog.values()) == [A]
@@ -85,7 +87,8 @@ def test_a_drop_removes_only_files_of_that_collection_and_this_run(namespace):
 
 def test_a_large_catalog_is_joined_instead_of_inlined(spark):
     catalog = Catalog(spark, (CollectionSpec(f"c{dim}", dim) for dim in range(1, 300)))
-    rows = frame(spark, "vector array<float>, collection_name string", [([1.0, 2.0], name) for name in ("c2", "c3", "c0", None)])
+    names = ["c2", "c3", "c0", None]
+    rows = frame(spark, "vector array<float>, collection_name string", [([1.0, 2.0], name) for name in names])
     assert catalog.usable(rows).collect() == [([1, 2], "c2", "L2")]
     assert [row.dim for row in catalog.attach(rows, "dim", keep_unlisted=True).collect()] == [2, 3, None, None]
 
@@ -113,37 +116,37 @@ def test_a_backup_keeps_empty_collections_and_a_short_one_is_refused(spark, name
 
 
 def test_a_compacted_log_has_the_effect_of_the_whole_and_replays_change_nothing(spark, sample_dir, namespace, tmp_path):
-    inputs, duck = Inputs(spark, sample_dir), duckdb_over(sample_dir)
+    inputs = Inputs(spark, sample_dir)
     writing.write_log_compact(spark, sample_dir, str(tmp_path / "log"))
     set_up(namespace, inputs.catalog, inputs["vec_records"])
     compacted = Namespace(spark, str(tmp_path / "log")).report("compacted_log").drop("superseded")
     for log in (compacted, inputs["field_writes"].where("seq < 900"), inputs["field_writes"]):
         apply_writes(namespace, log)
-        assert_same_table(with_attr_pairs(namespace.records()).toArrow(), duck.sql(writing_sql.UPSERT_FIELDS).to_arrow_table())
-    rejects = duck.sql(writing_sql.WRITE_REJECTS).to_arrow_table()
-    assert_same_table(namespace.report(REJECTED_WRITES).select(*rejects.column_names).toArrow(), rejects)
+        assert_matches_sql(with_attr_pairs(namespace.records()), sample_dir, writing_sql.UPSERT_FIELDS)
+    rejects = namespace.report(REJECTED_WRITES).select("seq", "collection_name", "record_key", "field_name", "reason")
+    assert_matches_sql(rejects, sample_dir, writing_sql.WRITE_REJECTS)
 
 
 def test_loads_that_die_between_records_and_ledger_resume_as_if_unbroken(spark, sample_dir, namespace, monkeypatch):
-    inputs, duck = Inputs(spark, sample_dir), duckdb_over(sample_dir)
+    inputs = Inputs(spark, sample_dir)
     set_up(namespace, inputs.catalog, inputs["vec_records"])
     loads.resume_loads(namespace, inputs["matrix_rows"], up_to=0)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(loads, "_ledger", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "_ledger", Mock(side_effect=InterruptedError))
         loads.resume_loads(namespace, inputs["matrix_rows"])
     for _ in range(2):
         loads.resume_loads(reopened(namespace), inputs["matrix_rows"], loads_per_step=3)
 
     finished = reopened(namespace)
-    assert_same_table(loads.ledger(finished).toArrow(), duck.sql(loading_sql.BULK_LOAD_RESUME).to_arrow_table())
-    records = duck.sql(loading_sql.BULK_RELOAD).to_arrow_table().drop_columns("outcome")
-    assert_same_table(with_attr_pairs(finished.records()).toArrow(), records)
+    assert_matches_sql(loads.ledger(finished), sample_dir, loading_sql.BULK_LOAD_RESUME)
+    reloaded = f"SELECT * EXCLUDE outcome FROM ({loading_sql.BULK_RELOAD})"
+    assert_matches_sql(with_attr_pairs(finished.records()), sample_dir, reloaded)
 
 
 def test_a_load_can_be_run_again_on_the_same_target(spark, sample_dir, tmp_path):
     loading.bulk_load(spark, sample_dir, str(tmp_path))
     tallies = loading.bulk_load_verify(spark, sample_dir, str(tmp_path))
-    assert_same_table(tallies.toArrow(), duckdb_over(sample_dir).sql(loading_sql.BULK_LOAD_VERIFY).to_arrow_table())
+    assert_matches_sql(tallies, sample_dir, loading_sql.BULK_LOAD_VERIFY)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark):

@@ -27,7 +27,9 @@ def test_a_key_prefix_reaches_the_files_and_vectors_stay_unread(spark, data_dir)
     assert "ReadSchema: struct<record_key:string>" in scan
 
 
-@pytest.mark.parametrize(("name", "unread"), [("scan_match", "vector|attrs"), ("scan_filter", "vector"), ("scan_radius", "attrs")])
+@pytest.mark.parametrize(
+    ("name", "unread"), [("scan_match", "vector|attrs"), ("scan_filter", "vector"), ("scan_radius", "attrs")]
+)
 def test_scans_read_only_what_they_test_and_shuffle_nothing(spark, data_dir, name, unread):
     plan = physical_plan(all_plans()[name](spark, data_dir))
     (scan,) = record_scans(plan)

@@ -5,7 +5,7 @@ import importlib.util
 
 import pytest
 
-from tests.comparing import assert_same_table, duckdb_over
+from tests.comparing import assert_matches_sql
 from vicinage.plans import all_plans
 
 
@@ -15,7 +15,7 @@ def sql_of(name: str) -> str | None:
 
 
 def check(spark, folder: str, name: str) -> None:
-    assert_same_table(all_plans()[name](spark, folder).toArrow(), duckdb_over(folder).sql(sql_of(name)).to_arrow_table())
+    assert_matches_sql(all_plans()[name](spark, folder), folder, sql_of(name))
 
 
 @pytest.mark.parametrize("name", [name for name in all_plans() if sql_of(name)])

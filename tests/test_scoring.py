@@ -61,8 +61,8 @@ def test_nearest(cloud, one_per_owner, as_of):
             if not as_of or since[column] <= moments[row] < since[column] + 3:
                 hits.setdefault(owners[column] if one_per_owner else column, (row, column, distance, len(hits) + 1))
         expected += list(hits.values())[: topk[row]]
-    matched = scoring.match_nearest(*blocks(metric, queries, records, asked, stored), "owner" if one_per_owner else None)
-    assert pairs_of(matched) == sorted(expected)
+    sides = blocks(metric, queries, records, asked, stored)
+    assert pairs_of(scoring.match_nearest(*sides, "owner" if one_per_owner else None)) == sorted(expected)
 
 
 def reachable(pairs: list[tuple], queries: int, records: int) -> np.ndarray:
@@ -79,11 +79,13 @@ def reachable(pairs: list[tuple], queries: int, records: int) -> np.ndarray:
 def test_radius_pairs_and_links_with_records_on_the_boundary(cloud):
     metric, queries, records, random = cloud
     scores = np.array([distances(metric, query, records) for query in queries])
-    radii = np.array([random.choice([*random.choice(row, 4), np.nextafter(row[0], -np.inf), 0, -np.inf]) for row in scores])
+    choices = ([*random.choice(row, 4), np.nextafter(row[0], -np.inf), 0, -np.inf] for row in scores)
+    radii = np.array([random.choice(values) for values in choices])
     expected = [(row, column, scores[row, column]) for row, column in zip(*np.nonzero(scores <= radii[:, None]))]
     sides = blocks(metric, queries, records, {"max_dist": radii}, {})
     assert pairs_of(scoring.match_within(*sides)) == expected
-    assert np.array_equal(reachable(pairs_of(scoring.match_links(*sides)), *scores.shape), reachable(expected, *scores.shape))
+    links = pairs_of(scoring.match_links(*sides))
+    assert np.array_equal(reachable(links, *scores.shape), reachable(expected, *scores.shape))
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)

@@ -36,7 +36,8 @@ def shuffle_joins_only(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, shuffle_joins_only, how):
     other = spark.range(30).selectExpr("id % 20 as key", "id as value")
-    joined = salted_join(skewed, other, ["key"], how, rows_per_task=30).withColumn("task", F.spark_partition_id()).collect()
+    salted = salted_join(skewed, other, ["key"], how, rows_per_task=30)
+    joined = salted.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:-1] for row in joined) == Counter(map(tuple, skewed.join(other, "key", how).collect()))
     assert len({row.task for row in joined if row.key == 0}) > 2
 
@@ -52,8 +53,8 @@ def test_only_measured_small_sides_are_broadcast(spark, skewed, shuffle_joins_on
 
 
 def test_nested_values_are_measured(spark):
-    rows = spark.range(10).selectExpr("map('a', array(struct(repeat('x', 1000))))", "array_repeat(0F, 500)", "string(null)")
-    assert 30_000 < measure(rows.toDF("a", "b", "c")) < 31_000
+    values = ["map('a', array(struct(repeat('x', 1000)))) as a", "array_repeat(0F, 500) as b", "string(null) as c"]
+    assert 30_000 < measure(spark.range(10).selectExpr(*values)) < 31_000
 
 
 @pytest.mark.parametrize("limit", [3, 1500])
@@ -68,7 +69,9 @@ def test_row_numbers_are_dense_across_ranges(skewed):
     assert sorted(ordering.number_rows(rows, ["key"], ["id"], "n").collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize(("fold", "group", "last"), [(ordering.SUM, [], 0), (ordering.MAX, ["key"], 0), (ordering.MIN, ["key"], -1)])
+@pytest.mark.parametrize(
+    ("fold", "group", "last"), [(ordering.SUM, [], 0), (ordering.MAX, ["key"], 0), (ordering.MIN, ["key"], -1)]
+)
 def test_running_totals_equal_a_plain_window(skewed, shuffle_joins_only, fold, group, last):
     value = F.expr("if(id % 7 = 0, bigint(hash(id)), null)")
     window = Window.partitionBy(*group).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, last)
@@ -90,14 +93,16 @@ def test_tiles_are_bounded_and_every_pair_meets_exactly_once(spark, skewed, tigh
 def test_an_exact_radius_search_visits_few_cells(spark):
     points = np.random.default_rng(1).random((4000, 3)).tolist()
     rows = [("c", "L2", str(key), point, 0.002) for key, point in enumerate(points)]
-    records = frame(spark, "collection_name string, metric string, record_key string, vector array<float>, max_dist double", rows)
+    columns = "collection_name string, metric string, record_key string, vector array<float>, max_dist double"
+    records = frame(spark, columns, rows)
     _, cells = Pruning(direct_rows=0, cell_rows=64).cells(records)
     assert route_by_radius(records, cells).agg(F.sum("record_count")).first()[0] < len(points) ** 2 / 15
 
 
 def test_components_of_a_long_chain_and_a_star(spark, any_limits):
     chain = [f"c{number:03d}" for number in np.random.default_rng(2).permutation(300)]
-    links = [("one", a, b) for a, b in zip(chain, chain[1:])] + [("one", "s99", f"s{number}") for number in range(10, 99)]
+    links = [("one", a, b) for a, b in zip(chain, chain[1:])]
+    links += [("one", "s99", f"s{number}") for number in range(10, 99)]
     links += [("two", "c007", "s99"), ("two", "s99", "c007"), ("two", "loop", "loop")]
     labels = connected_components(frame(spark, "collection_name string, key_a string, key_b string", links))
     sizes = labels.groupBy("collection_name", "component").agg(F.count("*"), F.countDistinct("record_key"))

@@ -50,7 +50,8 @@ def test_late_and_repeated_writes_never_undo_newer_ones(rig):
     rig.deliver(ingest.upsert_stream, field_writes=[write(5, "a", "VECTOR", "[5]"), write(4, "a", "x", "new"), broken])
     late = [write(1, "a", "VECTOR", "[0]"), write(2, "a", "x", "old"), write(3, "a", "y", "only"), broken]
     namespace = rig.deliver(ingest.upsert_stream, field_writes=late)
-    assert namespace.records().where("record_key = 'a'").select("vector", "attrs").collect() == [([5], {"x": "new", "y": "only"})]
+    record = namespace.records().where("record_key = 'a'")
+    assert record.select("vector", "attrs").collect() == [([5], {"x": "new", "y": "only"})]
     assert namespace.report("rejected_writes").select("seq", "reason").collect() == [(6, "wrong_dim")]
 
 
@@ -58,7 +59,12 @@ def test_requests_are_answered_once_despite_repeats_and_a_crash_after_saving(rig
     def dying_once_published(spark, path) -> Namespace:
         namespace = Namespace(spark, path)
         publish = namespace.folder.write_text
-        namespace.folder.write_text = lambda *file: (publish(*file), 1 / 0)
+
+        def publish_and_die(name: str, text: str) -> None:
+            publish(name, text)
+            raise InterruptedError
+
+        namespace.folder.write_text = publish_and_die
         return namespace
 
     with pytest.raises(StreamingQueryException):
@@ -77,7 +83,9 @@ def test_a_repeated_write_alerts_once(rig):
 
 def test_a_record_that_moves_away_gives_way_to_the_next_nearest(rig):
     job = partial(search.standing_search_stream, scans=rig.scans, k=2)
-    for writes, keys in [([write(2, "a", "VECTOR", "[20]")], ["b", "far"]), ([write(1, "a", "VECTOR", "[0]"), write(3, "n", "VECTOR", "[1]")], ["n", "b"])]:
+    moves_away = [write(2, "a", "VECTOR", "[20]")]
+    late_and_new = [write(1, "a", "VECTOR", "[0]"), write(3, "n", "VECTOR", "[1]")]
+    for writes, keys in [(moves_away, ["b", "far"]), (late_and_new, ["n", "b"])]:
         hits = rig.deliver(job, field_writes=writes).report("standing_hits").orderBy("hit_rank")
         assert [hit.record_key for hit in hits.collect()] == keys
 

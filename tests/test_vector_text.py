@@ -46,7 +46,8 @@ def test_very_long_text_is_read_whole(spark):
 def test_canonical_text(spark):
     vectors = [([1.0, 2.0],), (None,), ([250.0, 0.3, 4e-5, -0.0],), ([3e30, 1e-10],)]
     texts = frame(spark, "vector array<float>", vectors).coalesce(1).select(canonical_text("vector"))
-    assert [text for (text,) in texts.collect()] == ["[1,2]", None, "[250,0.3,0.00004,-0]", f"[3{'0' * 30},0.0000000001]"]
+    expected = ["[1,2]", None, "[250,0.3,0.00004,-0]", f"[3{'0' * 30},0.0000000001]"]
+    assert [text for (text,) in texts.collect()] == expected
 
 
 def test_any_float_gets_its_shortest_text_and_reads_back(spark):

@@ -10,7 +10,16 @@ from vicinage.functions.attributes import attr, numeric_attr
 from vicinage.session import get_session
 from vicinage.sources.namespace import Namespace
 
-__all__ = ["Catalog", "Collection", "CollectionSpec", "Namespace", "SavedCollection", "attr", "get_session", "numeric_attr"]
+__all__ = [
+    "Catalog",
+    "Collection",
+    "CollectionSpec",
+    "Namespace",
+    "SavedCollection",
+    "attr",
+    "get_session",
+    "numeric_attr",
+]
 
 # The few functions that run in tasks travel with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

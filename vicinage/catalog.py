@@ -153,6 +153,6 @@ def with_collection_value(rows: DataFrame, column: str, data_type: str, values:
     if len(values) <= _MAX_INLINED:
         constants = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
         return rows.withColumn(column, F.try_element_at(constants, "collection_name"))
-    table = rows.sparkSession.createDataFrame(pa.table({"collection_name": list(values), column: list(values.values())}))
-    joined = rows.drop(column).join(F.broadcast(table), "collection_name", "left")
+    table = pa.table({"collection_name": list(values), column: list(values.values())})
+    joined = rows.drop(column).join(F.broadcast(rows.sparkSession.createDataFrame(table)), "collection_name", "left")
     return joined.withColumn(column, F.col(column).cast(data_type)).select(*dict.fromkeys([*rows.columns, column]))

@@ -86,6 +86,11 @@ def _index(namespace: Namespace, args: Arguments) -> None:
     indexes.build_indexes(namespace, args.names or None)
 
 
+def _maintain(namespace: Namespace, _: Arguments) -> DataFrame:
+    """Check the indexes, and rebuild those that writes have made stale."""
+    return indexes.rebuild_stale_indexes(namespace)
+
+
 def _compact(namespace: Namespace, args: Arguments) -> None:
     """Rewrite collections as one folder each, and print the folders that are no longer used."""
     namespace.compact(args.names or None)
@@ -124,8 +129,9 @@ def _report(namespace: Namespace, args: Arguments) -> DataFrame:
 
 def _nearest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the rows of a Parquet file that are nearest to one vector."""
-    records = spark.read.schema(f"{args.key}, {args.column} array<float>").parquet(args.path).toDF("record_key", "vector")
-    return Collection(CollectionSpec("file", args.dim, metric=args.metric), records).knn(args.query, args.k)
+    rows = spark.read.schema(f"{args.key}, {args.column} array<float>").parquet(args.path)
+    spec = CollectionSpec("file", args.dim, metric=args.metric)
+    return Collection(spec, rows.toDF("record_key", "vector")).knn(args.query, args.k)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -161,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         command(handler, "namespace")("names", nargs="*")
     for handler in (_load, _upsert, _import, _export, _backup, _restore):
         command(handler, "namespace", "path")
-    command(_search, "namespace", "path")("--exact", action="store_true", help="ignore the indexes")
+    command(_search, "namespace", "path")("--exact", action="store_true", help="be exact even with an index")
     argument = command(_scan, "namespace", "name")
     argument("--pattern")
     argument("--radius", nargs=2, metavar=("VECTOR", "MAX_DIST"))
@@ -172,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_watch, "namespace", "path")
     argument("--kind", choices=_STREAMS, required=True)
     argument("--every", help="keep running, with this pause such as '1 minute'; by default stop when caught up")
+    command(_maintain, "namespace")
     command(_report, "namespace", "name")
 
     argument = command(_nearest, "path")

@@ -7,14 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.catalog import FLAT, Catalog, CollectionSpec
+from vicinage.catalog import FLAT, Catalog, CollectionSpec, is_among
 from vicinage.functions.distance import L2, distance
 from vicinage.functions.patterns import matches
 from vicinage.functions.vectors import is_usable
 from vicinage.jobs.indexes import build_indexes
 from vicinage.jobs.writes import upsert
 from vicinage.operators import lookups
-from vicinage.operators.approximate import nearest_approx
+from vicinage.operators.index_search import nearest_approx
 from vicinage.operators.neighbours import nearest
 from vicinage.operators.scoring import to_vectors
 from vicinage.operators.upserts import FIELD, RECORD, field_patches, vector_patches
@@ -97,33 +97,34 @@ class Collection:
 
     def get_records(self, keys: Keys) -> DataFrame:
         """``field_name`` and ``field_value`` of all fields of the records; the vector is the field VECTOR, as text."""
-        return lookups.get_records(self._lookups(keys), self._stored()).drop("collection_name")
+        return lookups.get_records(*self._look_up(keys)).drop("collection_name")
 
     def get_vectors(self, keys: Keys) -> DataFrame:
         """Each key's ``vector``, or null, with a ``status`` that says why."""
-        return lookups.get_vectors(self._lookups(keys), self._stored(), self._catalog).drop("collection_name")
+        return lookups.get_vectors(*self._look_up(keys), self._catalog).drop("collection_name")
 
     def get_fields(self, keys: Keys, fields: Sequence[str]) -> DataFrame:
         """The named fields of each key, null where absent; ``field_pos`` gives the order they were asked in."""
-        asked = self._lookups(keys).withColumn("field_names", F.lit(list(fields)).cast("array<string>"))
-        return lookups.get_fields(asked, self._stored()).drop("collection_name")
+        wanted, records = self._look_up(keys)
+        asked = wanted.withColumn("field_names", F.lit(list(fields)).cast("array<string>"))
+        return lookups.get_fields(asked, records).drop("collection_name")
 
     def _named(self, rows: DataFrame) -> DataFrame:
         types = {"record_key": "string", "vector": "array<float>", "field_value": "string"}
         typed = {name: F.col(name).cast(kind) for name, kind in types.items() if name in rows.columns}
         return rows.withColumns({"collection_name": F.lit(self.spec.name), **typed})
 
-    def _stored(self) -> DataFrame:
-        return self._catalog.listed(self._named(self.records))
-
     def _usable_queries(self, queries: DataFrame) -> DataFrame:
         return self._catalog.usable(self._named(queries))
 
-    def _lookups(self, keys: Keys) -> DataFrame:
+    def _look_up(self, keys: Keys) -> tuple[DataFrame, DataFrame]:
+        """The lookups, and the records to find them in. Keys given as a list also become a filter on the files."""
+        records = self.records
         if not isinstance(keys, DataFrame):
             texts = [keys] if isinstance(keys, str) else [str(key) for key in keys]
-            keys = self._catalog.spark.createDataFrame(pa.table({"record_key": pa.array(texts, pa.string())}))
-        return self._named(keys)
+            records = records.where(is_among("record_key", texts))
+            keys = records.sparkSession.createDataFrame(pa.table({"record_key": pa.array(texts, pa.string())}))
+        return self._named(keys), self._catalog.listed(self._named(records))
 
 
 class SavedCollection(Collection):
@@ -190,8 +191,9 @@ class SavedCollection(Collection):
         """The ``k`` nearest records; through the index, at the effort ``ef_search``, if there is one."""
         if self.spec.name not in self.namespace.indexed:
             return super().knn(query, k, where)
-        queries = self.namespace.spark.createDataFrame(pa.table({"query_id": [0], "vector": [self.spec.checked_query(query)]}))
-        return self.knn_join(queries, k, where, ef_search).drop("query_id").orderBy("hit_rank").limit(k)
+        queries = pa.table({"query_id": [0], "vector": [self.spec.checked_query(query)]})
+        hits = self.knn_join(self.namespace.spark.createDataFrame(queries), k, where, ef_search)
+        return hits.drop("query_id").orderBy("hit_rank").limit(k)
 
     def knn_join(self, queries: DataFrame, k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
         indexed = self.namespace.indexed
@@ -207,7 +209,8 @@ class SavedCollection(Collection):
         invalid = checked.where("reason is not null or seq is null").first()
         if invalid:
             raise ValueError(f"invalid write to {invalid.record_key!r}: {invalid.reason or 'no_seq'}")
-        conflict = checked.groupBy(*target, "seq").agg(F.expr(f"min({value}) != max({value}) as differ")).where("differ").first()
+        unordered = checked.groupBy(*target, "seq").agg(F.expr(f"min({value}) != max({value}) as differ"))
+        conflict = unordered.where("differ").first()
         if conflict:
             raise ValueError(f"conflicting writes to {conflict.record_key!r}; order them with a seq column")
         return accepted(checked)

@@ -65,14 +65,13 @@ def copy_as_inner_product(target: Namespace, catalog: Catalog, records: DataFram
 
 
 def save_centroids(target: Namespace, catalog: Catalog, records: DataFrame, attribute: str) -> None:
-    """Per collection, save one record per value of an attribute: the mean of its vectors, with their ``record_count``."""
+    """Per collection and value of an attribute, save a record with the mean vector and the ``record_count``."""
     owned = catalog.valid(records).select("collection_name", attr(attribute).alias("record_key"), "vector")
-    centroids = mean_vectors(owned.where("record_key is not null"), RECORD)
+    centroids = mean_vectors(owned.where("record_key is not null"), RECORD).selectExpr(
+        *RECORD, "mean as vector", "map('record_count', string(record_count)) as attrs"
+    )
     with target.atomic():
-        set_up(target, catalog)
-        target.replace_records(
-            centroids.selectExpr(*RECORD, "mean as vector", "map('record_count', string(record_count)) as attrs"), catalog
-        )
+        set_up(target, catalog).replace_records(centroids, catalog)
 
 
 def save_reduced(target: Namespace, catalog: Catalog, records: DataFrame, shrink: int) -> None:

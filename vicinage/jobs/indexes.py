@@ -1,25 +1,31 @@
 """Build approximate indexes, and answer requests from saved collections."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vicinage.catalog import HNSW, Catalog
 from vicinage.functions.vectors import is_usable
-from vicinage.jobs.writes import quarantine
-from vicinage.operators.approximate import nearest_approx
+from vicinage.jobs.writes import quarantining
 from vicinage.operators.cells import CellCount, Partition, root_of_vectors, settled_partition
+from vicinage.operators.index_search import nearest_approx, nearest_exact
 from vicinage.operators.neighbours import nearest
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.validation import accepted, check_requests
 from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
 
-HITS, REJECTED_REQUESTS = "hits", "rejected_requests"
+HITS, REJECTED_REQUESTS, INDEX_HEALTH = "hits", "rejected_requests", "index_health"
 
 # The collection parameter that scales its number of cells, by default the root of its size; index tuning sets it.
 CELL_PERCENT_PARAM = "index.cell_percent"
 
+# An index is stale once its records, or their mean squared distance from their centres, have grown by these factors.
+_STALE_GROWTH, _STALE_DRIFT = 2.0, 1.5
+
 
 def approximate_collections(catalog: Catalog) -> Catalog:
     return catalog.where(lambda spec: spec.index_type == HNSW)
@@ -39,9 +45,10 @@ def save_index(namespace: Namespace, catalog: Catalog, records: DataFrame, index
         "0D as squared_error",
         "0D as radius",
     )
-    with namespace.atomic():
+    as_built = {"built_count": F.col("record_count"), "built_error": F.col("squared_error")}
+    cells = index.cells.unionByName(spare_cells).withColumns(as_built)
+    with namespace.meanwhile(lambda: namespace.replace_cells(cells, catalog)):
         namespace.replace_records(index.members.unionByName(others, allowMissingColumns=True), catalog)
-        namespace.replace_cells(index.cells.unionByName(spare_cells), catalog)
 
 
 def unindexed_records(namespace: Namespace, names: Iterable[str]) -> DataFrame:
@@ -57,7 +64,7 @@ def build_indexes(
     """Build or rebuild the indexes of the named collections, by default of all HNSW collections.
 
     Given ``records`` replace the stored ones, which loads and indexes collections with a single write.
-    Later writes keep an index current; rebuild it when its collection has grown or drifted a lot.
+    Later writes keep an index correct; ``rebuild_stale_indexes`` keeps it efficient.
     """
     catalog = approximate_collections(namespace.catalog) if names is None else namespace.catalog.only(names)
     if records is None:
@@ -69,25 +76,54 @@ def build_indexes(
     save_index(namespace, catalog, records, settled_partition(catalog.usable(records), cell_count or by_parameter))
 
 
-def search(namespace: Namespace, requests: DataFrame, exact: bool = False) -> DataFrame:
-    """Hits for accepted requests: from its index if the collection has one, else, or if asked to, exactly."""
-    catalog, indexed = namespace.catalog, namespace.indexed
-    if exact or not indexed:
-        return nearest(requests, catalog.usable(namespace.records()), REQUEST)
-    hits = nearest_approx(requests, namespace.index(), indexed, REQUEST)
-    plain = catalog.where(lambda spec: spec.name not in indexed)
-    if plain:
-        hits = hits.unionByName(nearest(plain.attach(requests), plain.usable(namespace.records(plain)), REQUEST))
-    return hits
+def index_health(namespace: Namespace) -> DataFrame:
+    """Per index: its ``cells``, its records and their ``mean_error`` now and as built, and whether it is ``stale``."""
+    health = namespace.cells().groupBy("collection_name").agg(
+        F.expr("count(*) as cells"),
+        F.expr("sum(built_count) as built_count"),
+        F.expr("sum(record_count) as record_count"),
+        F.expr("try_divide(sum(built_error), sum(built_count)) as built_mean_error"),
+        F.expr("try_divide(sum(squared_error), sum(record_count)) as mean_error"),
+    )
+    stale = f"record_count > {_STALE_GROWTH} * built_count or mean_error > {_STALE_DRIFT} * built_mean_error"
+    return health.withColumn("stale", F.expr(f"({stale}) is true"))
 
 
-def admit_requests(namespace: Namespace, catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Quarantine the requests that cannot be answered, and return each of the others once."""
-    checked = checkpoint(check_requests(requests.dropDuplicates(REQUEST), catalog))
-    quarantine(namespace, REJECTED_REQUESTS, checked, requests, *REQUEST)
-    return accepted(checked)
+def rebuild_stale_indexes(namespace: Namespace) -> DataFrame:
+    """Rebuild the stale indexes. Returns ``index_health`` as it was, with ``cells_after`` and ``mean_error_after``."""
+    with namespace.atomic():
+        before = checkpoint(index_health(namespace))
+        stale = [row.collection_name for row in before.where("stale").collect()]
+        if stale:
+            build_indexes(namespace, stale)
+        after = index_health(namespace).select("collection_name", "cells", "mean_error")
+        after = after.toDF("collection_name", "cells_after", "mean_error_after")
+        return namespace.save_report(INDEX_HEALTH, before.join(after, "collection_name"))
+
+
+def search(namespace: Namespace, requests: DataFrame, exact: bool = False) -> DataFrame:
+    """Hits for accepted requests. They are exact unless the collection has an index and ``exact`` is false."""
+    indexed = namespace.indexed
+    plain = namespace.catalog.where(lambda spec: spec.name not in indexed)
+    hits = []
+    if indexed and exact:
+        hits.append(nearest_exact(requests, namespace.index(), REQUEST))
+    elif indexed:
+        hits.append(nearest_approx(requests, namespace.index(), indexed, REQUEST))
+    if plain or not indexed:
+        hits.append(nearest(plain.attach(requests), plain.usable(namespace.records(plain)), REQUEST))
+    return reduce(DataFrame.unionByName, hits)
+
+
+@contextmanager
+def admitted(namespace: Namespace, catalog: Catalog, requests: DataFrame) -> Iterator[DataFrame]:
+    """Give the block each request that can be answered, once, and quarantine the others."""
+    checked = check_requests(requests, catalog)
+    with quarantining(namespace, REJECTED_REQUESTS, checked, requests, *REQUEST):
+        yield accepted(checked).dropDuplicates(REQUEST)
 
 
 def answer_requests(namespace: Namespace, requests: DataFrame, exact: bool = False) -> DataFrame:
     """Answer a table of requests from the saved collections, and save the ``hits``."""
-    return namespace.save_report(HITS, search(namespace, admit_requests(namespace, namespace.catalog, requests), exact))
+    with admitted(namespace, namespace.catalog, requests) as valid:
+        return namespace.save_report(HITS, search(namespace, valid, exact))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vicinage.catalog import Catalog, with_collection_value
 from vicinage.functions.vectors import is_close
 from vicinage.jobs.collections import set_up
-from vicinage.jobs.writes import quarantine, upsert
+from vicinage.jobs.writes import quarantining, upsert
 from vicinage.operators.ordering import number_rows
 from vicinage.operators.skew import restrict, salted_join
 from vicinage.operators.upserts import RECORD, as_patches, vector_patches
@@ -53,8 +53,7 @@ def load_matrices(namespace: Namespace, rows: DataFrame) -> DataFrame:
     Invalid rows are quarantined, and each load gets a line in the ``ledger``.
     """
     checked, before = _check(rows, namespace.catalog), namespace.records()
-    with namespace.atomic():
-        quarantine(namespace, REJECTED_ROWS, checked, rows, *LOAD, "pos")
+    with quarantining(namespace, REJECTED_ROWS, checked, rows, *LOAD, "pos"):
         merged = upsert(namespace, vector_patches(accepted(checked), "load_id"))
         lines = _ledger(checked, merged, before, namespace.catalog)
         lines = with_collection_value(lines, "collection_id", "string", namespace.collection_ids)
@@ -116,15 +115,12 @@ def load_numbered(target: Namespace, catalog: Catalog, records: DataFrame) -> No
     numbered = number_rows(vectors, ["collection_name"], ["source_key"], "pos").selectExpr(
         "collection_name", "source_key", "string(pos) as record_key", "vector", "map() as attrs"
     )
-    with target.atomic():
-        set_up(target, catalog)
-        target.replace_records(numbered, catalog)
-        target.save_report(KEY_MAPPING, numbered.select("collection_name", "source_key", "record_key"))
+    with target.meanwhile(lambda: target.save_report(KEY_MAPPING, numbered.drop("vector", "attrs"))):
+        set_up(target, catalog).replace_records(numbered, catalog)
 
 
 def load_records(namespace: Namespace, records: DataFrame) -> None:
     """Write records, unique per key, that each bring a vector. Those without a valid one are quarantined."""
     checked = check_vectors(records, namespace.catalog, "record_key")
-    with namespace.atomic():
-        quarantine(namespace, REJECTED_RECORDS, checked, records, *RECORD)
+    with quarantining(namespace, REJECTED_RECORDS, checked, records, *RECORD):
         upsert(namespace, as_patches(accepted(checked).select(*RECORD, "vector", "attrs")))

@@ -18,7 +18,9 @@ _COLLECTIONS = """collection_name string, dim int, index_type string, metric str
 
 
 def _counted(catalog: Catalog, records: DataFrame) -> DataFrame:
-    counts = records.groupBy("collection_name").agg(F.expr("count(*) as data_count"), F.expr("count(vector) as vector_count"))
+    counts = records.groupBy("collection_name").agg(
+        F.expr("count(*) as data_count"), F.expr("count(vector) as vector_count")
+    )
     return catalog.frame.join(counts, "collection_name", "left").fillna(0, ["data_count", "vector_count"])
 
 
@@ -45,8 +47,8 @@ def read_exported_vectors(spark: SparkSession, path: str) -> DataFrame:
 def back_up(catalog: Catalog, records: DataFrame, path: str) -> None:
     """Write all ``records``, and then the ``collections`` with their counts, which marks the backup as complete."""
     records = catalog.listed(records)
-    texts = records.select(*RECORD, canonical_text("vector").alias("vector_text"), F.map_entries("attrs").alias("attrs"))
-    write_text(texts, f"{path}/records")
+    texts = records.withColumns({"vector_text": canonical_text("vector"), "attrs": F.map_entries("attrs")})
+    write_text(texts.select(*RECORD, "vector_text", "attrs"), f"{path}/records")
     write_text(_counted(catalog, records), f"{path}/collections")
 
 

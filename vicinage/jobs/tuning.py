@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from vicinage.catalog import Catalog, in_collections
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, approximate_collections, save_index, unindexed_records
-from vicinage.operators.approximate import DEFAULT_EF_SEARCH, EF_SEARCH_PARAM, choose_cells, search_cells
 from vicinage.operators.cells import CELL, Partition, root_of_vectors, settled_partition
+from vicinage.operators.index_search import DEFAULT_EF_SEARCH, EF_SEARCH_PARAM, choose_cells, search_cells
 from vicinage.operators.neighbours import nearest
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.skew import salted_join, top_per_group
@@ -51,7 +51,9 @@ def measure_recall(namespace: Namespace, requests: DataFrame, efforts: Sequence[
         recalls = namespace.save_report(RECALLS, recalls)
         work = probes.frame.groupBy("collection_name", *trial).agg(F.expr("sum(record_count) as scored"))
         summary = work.join(recalls, trial).groupBy("collection_name", "ef_search").agg(
-            F.expr("count(*) as request_count"), F.expr("avg(recall) as recall"), F.expr("avg(scored) as records_scored")
+            F.expr("count(*) as request_count"),
+            F.expr("avg(recall) as recall"),
+            F.expr("avg(scored) as records_scored"),
         )
         namespace.save_report(RECALL_SUMMARY, summary)
     return recalls
@@ -100,6 +102,24 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
     )
 
 
+def _choose(trials: DataFrame, catalog: Catalog, target_recall: float) -> DataFrame:
+    outcome = f"""case when tuning_requests < {_LEAST_REQUESTS} then 'too_few_requests'
+        when recall - recall_error >= {target_recall} then 'tuned' else 'target_missed' end"""
+    shortfall = f"""case outcome when 'tuned' then 0 when 'target_missed' then 2 - recall
+        else int(cell_percent != 100 or ef_search != {DEFAULT_EF_SEARCH}) end"""
+    order = [F.expr(shortfall), "distances_per_request", "ef_search", "cell_percent"]
+    best = top_per_group(trials.withColumn("outcome", F.expr(outcome)), ["collection_name"], order, 1)
+    without_requests = {
+        "outcome": "too_few_requests",
+        "cell_percent": 100,
+        "ef_search": DEFAULT_EF_SEARCH,
+        "tuning_requests": 0,
+        "held_out_requests": 0,
+    }
+    choices = catalog.frame.join(best, "collection_name", "left").fillna(without_requests)
+    return choices.select("collection_name", *without_requests, "recall", "held_out_recall", "distances_per_request")
+
+
 def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float, k: int) -> DataFrame:
     """Give each HNSW collection the cell count and default ``ef_search`` that reach a recall with the least work.
 
@@ -119,18 +139,7 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
     truth = checkpoint(nearest(requests, points, [*REQUEST, "collection_name"], k).select(*REQUEST, *RECORD))
     with namespace.atomic():
         trials = namespace.save_report(TRIALS, _run_trials(requests, truth, layouts, catalog, k))
-        outcome = f"""case when tuning_requests < {_LEAST_REQUESTS} then 'too_few_requests'
-            when recall - recall_error >= {target_recall} then 'tuned' else 'target_missed' end"""
-        shortfall = f"""case outcome when 'tuned' then 0 when 'target_missed' then 2 - recall
-            else int(cell_percent != 100 or ef_search != {DEFAULT_EF_SEARCH}) end"""
-        order = [F.expr(shortfall), "distances_per_request", "ef_search", "cell_percent"]
-        best = top_per_group(trials.withColumn("outcome", F.expr(outcome)), ["collection_name"], order, 1)
-        defaults = {"outcome": "too_few_requests", "cell_percent": 100, "ef_search": DEFAULT_EF_SEARCH}
-        no_requests = {"tuning_requests": 0, "held_out_requests": 0}
-        choices = catalog.frame.select("collection_name").join(best, "collection_name", "left").fillna(defaults | no_requests)
-        figures = ["recall", "held_out_recall", "distances_per_request"]
-        choices = namespace.save_report(TUNING, choices.select("collection_name", *defaults, *no_requests, *figures))
-
+        choices = namespace.save_report(TUNING, _choose(trials, catalog, target_recall))
         chosen = choices.select("collection_name", "cell_percent", "ef_search").collect()
         for name, percent, effort in chosen:
             namespace.set_params(name, {CELL_PERCENT_PARAM: percent, EF_SEARCH_PARAM: effort})

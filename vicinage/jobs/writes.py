@@ -1,5 +1,7 @@
 """Write to saved collections. Every kind of write ends in ``upsert``, which also keeps the indexes current."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,14 @@ REJECTED_WRITES, REJECTED_LINES = "rejected_writes", "rejected_lines"
 LOG_SOURCE, LINES_SOURCE = "log", "lines"
 
 
-def quarantine(namespace: Namespace, name: str, checked: DataFrame, given: DataFrame, *identity: str) -> None:
-    """Add the refused rows to a report, each once however often it is sent."""
-    rows = rejected(checked, given, *identity)
-    known = namespace.report(name, rows.schema).select(*identity)
-    namespace.save_report(name, rows.join(known, list(identity), "left_anti").select(*rows.columns), append=True)
+def quarantining(
+    namespace: Namespace, name: str, checked: DataFrame, given: DataFrame, *identity: str
+) -> AbstractContextManager:
+    """While the block runs, add the refused rows to a report, each once however often it is sent."""
+    refused = rejected(checked, given, *identity)
+    known = namespace.report(name, refused.schema).select(*identity)
+    news = refused.join(known, list(identity), "left_anti").select(*refused.columns)
+    return namespace.meanwhile(lambda: namespace.save_report(name, news, append=True))
 
 
 def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
@@ -31,19 +36,20 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
     cells = namespace.cells(indexed)
     placed = assign_cells(indexed.usable(merged.select(*RECORD, "vector")), prepare(cells.select(*CELL, "centre")))
     placed = checkpoint(placed.select(*RECORD, "cell", "centre_distance"))
-    namespace.put_records(merged.join(placed, RECORD, "left"))
 
-    left = merged.select("stored.*").where("cell is not null")
+    departed = merged.select("stored.*").where("cell is not null")
     changes = tally_cells(placed).unionByName(
-        left.selectExpr(*CELL, "-1L as record_count", "-centre_distance as squared_error", "0D as radius")
+        departed.selectExpr(*CELL, "-1L as record_count", "-centre_distance as squared_error", "0D as radius")
     )
+    # A radius never shrinks here. One that is too large costs a search some time, but never a neighbour.
     corrected = cells.unionByName(changes, allowMissingColumns=True).groupBy(*CELL).agg(
-        F.expr("first(centre, true) as centre"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("centre", "built_count", "built_error")),
         F.expr("sum(record_count) as record_count"),
         F.expr("greatest(sum(squared_error), 0D) as squared_error"),
         F.expr("max(radius) as radius"),
     )
-    namespace.replace_cells(corrected, indexed)
+    with namespace.meanwhile(lambda: namespace.replace_cells(corrected, indexed)):
+        namespace.put_records(merged.join(placed, RECORD, "left"))
 
 
 def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
@@ -58,11 +64,10 @@ def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
         patches, totals = observed_checkpoint(patches, size=size, touched=touched)
         stored = restrict(namespace.records(totals["touched"]), patches.select(*RECORD), size=totals["size"])
     merged = checkpoint(apply_patches(stored, patches))
-    with namespace.atomic():
-        if namespace.indexed:
-            _put_indexed(namespace, merged)
-        else:
-            namespace.put_records(merged)
+    if namespace.indexed:
+        _put_indexed(namespace, merged)
+    else:
+        namespace.put_records(merged)
     return merged
 
 
@@ -72,9 +77,9 @@ def apply_writes(namespace: Namespace, writes: DataFrame) -> DataFrame:
     Per field the highest ``seq`` wins, also across calls, so a log may come in any order, in parts, or twice.
     """
     checked = check_writes(writes, namespace.catalog)
-    with namespace.atomic():
-        quarantine(namespace, REJECTED_WRITES, checked, writes, "seq")
-        return upsert(namespace, field_patches(accepted(checked), LOG_SOURCE))
+    patches = field_patches(accepted(checked), LOG_SOURCE)
+    with quarantining(namespace, REJECTED_WRITES, checked, writes, "seq"):
+        return upsert(namespace, patches)
 
 
 def import_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
@@ -83,8 +88,7 @@ def import_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     Per record the highest ``line_id`` wins, also across calls.
     """
     checked = check_lines(lines, namespace.catalog)
-    with namespace.atomic():
-        quarantine(namespace, REJECTED_LINES, checked, lines, "line_id")
+    with quarantining(namespace, REJECTED_LINES, checked, lines, "line_id"):
         upsert(namespace, vector_patches(accepted(checked), "line_id", LINES_SOURCE))
     return checked
 

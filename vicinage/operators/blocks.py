@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from vicinage import settings
 from vicinage.catalog import is_among
-from vicinage.operators.skew import fits_broadcast, row_bytes, row_hash, salted_join, total_bytes
+from vicinage.operators.skew import row_bytes, row_hash, salted_join, total_bytes
 from vicinage.session import checkpoint, empty_frame, observed_checkpoint
 
 # Yields (left row numbers, right row numbers, *computed columns), all of one length.
@@ -53,44 +53,46 @@ Side = DataFrame | Prepared
 
 
 def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column) -> Prepared:
-    """Prepare the side that is likely to be small: it is broadcast if its size allows and it has ``max_rows`` at most."""
+    """Prepare a side that is likely to be small. It is broadcast if its size allows, up to ``max_rows``."""
     kept, totals = observed_checkpoint(frame, rows=F.count("*"), size=total_bytes(frame), **aggregates)
-    is_small = totals["rows"] <= max_rows and fits_broadcast(kept, totals["size"])
+    is_small = totals["rows"] <= max_rows and totals["size"] <= settings.BROADCAST_BYTES.get(frame.sparkSession)
     return Prepared(kept, totals, kept.toArrow() if is_small else None)
 
 
 def join_blocks(
     left: Side,
     right: Side,
-    on: Sequence[str],
+    on: list[str],
     matcher: Matcher,
     left_columns: Sequence[str],
     right_columns: Sequence[str],
     computed: str = "",
+    right_rows: str | None = None,
 ) -> DataFrame:
     """Run ``matcher`` so that each left row meets each right row with equal ``on`` exactly once.
 
     The result has the named columns of both sides, then the ``computed`` ones, given as a DDL string.
+    ``right_rows`` may name a left column that tells the size of its group on the right, which saves counting it.
     """
     fields = [left.schema[name] for name in left_columns] + [right.schema[name] for name in right_columns]
     schema = StructType(fields + (StructType.fromDDL(computed).fields if computed else [])).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def match(left_block: pa.RecordBatch, right_block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for left_rows, right_rows, *values in matcher(left_block, right_block):
-            columns = [left_block[name].take(left_rows) for name in left_columns]
-            columns += [right_block[name].take(right_rows) for name in right_columns]
-            if len(left_rows):
+        for from_left, from_right, *values in matcher(left_block, right_block):
+            columns = [left_block[name].take(from_left) for name in left_columns]
+            columns += [right_block[name].take(from_right) for name in right_columns]
+            if len(from_left):
                 yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
 
     (left, small_left), (right, small_right) = (
         (side.frame, side.small) if isinstance(side, Prepared) else (side, None) for side in (left, right)
     )
     if small_right is not None:
-        return _against_broadcast(left, small_right, list(on), match, schema)
+        return _against_broadcast(left, small_right, on, match, schema)
     if small_left is not None:
-        return _against_broadcast(right, small_left, list(on), lambda block, small: match(small, block), schema)
-    return _in_tiles(left, right, list(on), match, schema)
+        return _against_broadcast(right, small_left, on, lambda block, small: match(small, block), schema)
+    return _in_tiles(left, right, _block_counts(left, right, on, right_rows), on, match, schema)
 
 
 def _groups(batch: pa.RecordBatch, on: list[str]) -> dict[tuple, np.ndarray]:
@@ -116,7 +118,9 @@ def _merged(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
         yield pa.concat_batches(pending)
 
 
-def _match_groups(a: pa.RecordBatch, b: pa.RecordBatch, on: list[str], match: _BlockFunction) -> Iterator[pa.RecordBatch]:
+def _match_groups(
+    a: pa.RecordBatch, b: pa.RecordBatch, on: list[str], match: _BlockFunction
+) -> Iterator[pa.RecordBatch]:
     a_groups, b_groups = _groups(a, on), _groups(b, on)
     matched = (match(a.take(rows), b.take(b_groups[key])) for key, rows in a_groups.items() if key in b_groups)
     return _merged(chain.from_iterable(matched), _OUTPUT_BYTES)
@@ -143,29 +147,36 @@ def _against_broadcast(
     return large.mapInArrow(match_partition, schema)
 
 
-def _block_counts(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows: str | None) -> DataFrame:
     """Into how many blocks each side of each group is cut. Groups that one side lacks are left out."""
     spark = left.sparkSession
     tile_rows, tile_bytes = settings.TILE_ROWS.get(spark), settings.TILE_BYTES.get(spark)
 
     def shares(side: DataFrame, name: str) -> DataFrame:
         share = F.greatest(row_bytes(side), F.lit(tile_bytes // tile_rows))
-        return side.select(F.xxhash64(*on).alias("_group"), share.alias(name))
+        return side.withColumns({"_group": F.xxhash64(*on), name: share})
 
-    both = shares(left, "_left").unionByName(shares(right, "_right"), allowMissingColumns=True)
-    counts = [F.expr(f"cast(ceil(sum({side}) / {tile_bytes}) as int) as {side}_blocks") for side in ("_left", "_right")]
+    if right_rows:
+        both, right_bytes = shares(left, "_left"), f"max(_left * {right_rows})"
+    else:
+        both = shares(left, "_left").unionByName(shares(right, "_right"), allowMissingColumns=True)
+        right_bytes = "sum(_right)"
+    sizes = {"_left_blocks": "sum(_left)", "_right_blocks": right_bytes}
+    counts = [F.expr(f"int(ceil({size} / {tile_bytes})) as {name}") for name, size in sizes.items()]
     return both.groupBy("_group").agg(*counts).dropna()
 
 
-def _in_tiles(left: DataFrame, right: DataFrame, on: list[str], match: _BlockFunction, schema: StructType) -> DataFrame:
+def _in_tiles(
+    left: DataFrame, right: DataFrame, counts: DataFrame, on: list[str], match: _BlockFunction, schema: StructType
+) -> DataFrame:
     spark = left.sparkSession
     left_columns, right_columns = left.columns, right.columns
 
     def tagged(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.withColumns({"_is_left": F.lit(is_left), "_group": F.xxhash64(*on), "_hash": F.expr(row_hash(side))})
+        hashes = {"_group": F.xxhash64(*on), "_hash": F.expr(row_hash(side))}
+        return side.withColumns({"_is_left": F.lit(is_left), **hashes})
 
     rows = tagged(left, True).unionByName(tagged(right, False), allowMissingColumns=True)
-    counts = _block_counts(left, right, on)
     first_counts = counts.limit(_MAX_BROADCAST_GROUPS + 1).toArrow()
     if first_counts.num_rows <= _MAX_BROADCAST_GROUPS:
         rows = rows.join(F.broadcast(spark.createDataFrame(first_counts)), "_group")

@@ -129,7 +129,8 @@ def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[st
         sample = sample.drop("_centres").join(quotas, CELL).withColumn("_region", F.col("cell"))
         sample = top_per_group(sample, CELL, ["_draw"], 4 * per_task * _SAMPLE_PER_CENTRE)
     schema = "collection_name string, _region int, centre array<float>"
-    return _numbered(sample.groupBy("collection_name", "_region").applyInArrow(_fit_sample, schema), "_region", "centre")
+    centres = sample.groupBy("collection_name", "_region").applyInArrow(_fit_sample, schema)
+    return _numbered(centres, "_region", "centre")
 
 
 def learn_centres(points: DataFrame, cell_count: CellCount) -> Prepared:
@@ -177,6 +178,7 @@ def with_overflow_cells(partition: Partition) -> Partition:
     swollen = cells.where(f"_excess >= {_SWOLLEN}")
     members = balanced_join(partition.members, swollen.select(*CELL, "_excess"), CELL, "left", size)
     members = members.withColumn("cell", F.expr("if(pmod(xxhash64(record_key), _excess) > 0, ~cell, cell)"))
+    cells = cells.withColumn("record_count", F.expr(f"record_count div if(_excess >= {_SWOLLEN}, _excess, 1)"))
     return Partition(members.drop("_excess"), cells.union(swollen.withColumn("cell", F.expr("~cell"))).drop("_excess"))
 
 

@@ -4,7 +4,7 @@ After a valid CREATE a name is in use, and after a DROP it is not, whatever came
 follows from the last such command on the same name.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vicinage.catalog import INDEX_TYPES, Catalog
@@ -14,9 +14,10 @@ from vicinage.operators import ordering
 from vicinage.session import checkpoint
 
 _IS_VALID = f"collection_name != '' and dim >= 1 and index_type in {INDEX_TYPES} and metric in {METRICS}"
+_TOOK_EFFECT = "outcome in ('created', 'dropped')"
 
 
-def _by_name() -> Window:
+def _by_name() -> WindowSpec:
     return Window.partitionBy("collection_name").orderBy("command_id")
 
 
@@ -35,7 +36,7 @@ def with_outcomes(commands: DataFrame, catalog: Catalog) -> DataFrame:
 def net_effect(outcomes: DataFrame, catalog: Catalog) -> tuple[list[str], Catalog]:
     """The catalog's collections that the script drops, and those that it creates and leaves standing."""
     dropped = catalog.attach(outcomes.where("outcome = 'dropped'").select("collection_name")).distinct()
-    changes = outcomes.where("outcome in ('created', 'dropped')").withColumn("_next", F.lead("outcome").over(_by_name()))
+    changes = outcomes.where(_TOOK_EFFECT).withColumn("_next", F.lead("outcome").over(_by_name()))
     created = Catalog.from_frame(changes.where("outcome = 'created' and _next is null"))
     return [row.collection_name for row in dropped.collect()], created
 
@@ -53,14 +54,15 @@ def replies(outcomes: DataFrame, catalog: Catalog) -> DataFrame:
 def listings(outcomes: DataFrame, catalog: Catalog) -> DataFrame:
     """``command_id`` and ``collection_name`` of each name that a LIST finds in use and matching its pattern."""
     script = outcomes.select("command_id", "verb", "collection_name", "name_pattern", "outcome")
-    script = checkpoint(ordering.running(script, [], ["command_id"], ordering.SUM, F.expr("int(verb <=> 'LIST')"), "lists"))
+    is_list = F.expr("int(verb <=> 'LIST')")
+    script = checkpoint(ordering.running(script, [], ["command_id"], ordering.SUM, is_list, "lists"))
     lists = script.where("verb = 'LIST'").select(
         "lists", "command_id", translate_column(F.coalesce("name_pattern", F.lit("*"))).alias("pattern")
     )
 
     # A name is seen by the LIST commands whose numbers fall between its creation and its drop.
     at_start = catalog.frame.selectExpr("collection_name", "'created' as outcome", "0L as lists")
-    events = script.where("outcome in ('created', 'dropped')").unionByName(at_start, allowMissingColumns=True)
+    events = script.where(_TOOK_EFFECT).unionByName(at_start, allowMissingColumns=True)
     lives = events.withColumn("last", F.lead("lists", 1, lists.count()).over(_by_name()))
     seen = lives.where("outcome = 'created' and lists < last").selectExpr(
         "collection_name", "explode(sequence(lists + 1, last)) as lists"

@@ -48,15 +48,16 @@ def vector_versions(writes: DataFrame, records: DataFrame) -> DataFrame:
 
     A write holds from its arrival until the first arrival of a higher ``seq``; if that came earlier, never.
     """
-    arrivals = writes.where(IS_VECTOR_WRITE).select(*RECORD, "seq", "vector", microseconds("logged_at").alias("valid_from"))
+    arrival = microseconds("logged_at").alias("valid_from")
+    arrivals = writes.where(IS_VECTOR_WRITE).select(*RECORD, "seq", "vector", arrival)
     # A repeated row is ended at once by its twin, so it needs no step of its own.
     written = ordering.running(
         checkpoint(arrivals), RECORD, [F.desc("seq")], ordering.MIN, F.col("valid_from"), "valid_until", False
     )
     replaced = written.groupBy(*RECORD).agg(F.min("valid_from").alias("valid_until"))
     stored = records.select(*RECORD, "vector", F.lit(_ALWAYS).alias("valid_from")).join(replaced, RECORD, "left")
-    versions = stored.unionByName(written.drop("seq"))
-    return versions.withColumn("valid_until", F.coalesce("valid_until", F.lit(_FOREVER))).where("valid_from < valid_until")
+    end = F.coalesce("valid_until", F.lit(_FOREVER))
+    return stored.unionByName(written.drop("seq")).withColumn("valid_until", end).where("valid_from < valid_until")
 
 
 def nearest_as_of(requests: DataFrame, writes: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Approximate search over saved cells: an inverted file (Jégou, Douze and Schmid, 2011).
+"""Search over saved cells: an inverted file (Jégou, Douze and Schmid, 2011).
 
-A query scores only the records of its most promising cells, and scores them exactly, so every returned distance
-is true and only the choice of neighbours is approximate. ``index`` is a ``Partition`` of records and their cells.
+An approximate query scores only the records of its most promising cells. It scores them exactly, so every returned
+distance is true and only the choice of neighbours is approximate.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vicinage import settings
 from vicinage.catalog import Catalog, with_collection_value
-from vicinage.operators.blocks import Prepared, join_blocks, prepare
+from vicinage.operators.blocks import Prepared, prepare
 from vicinage.operators.cells import CELL, Partition, tally_cells
-from vicinage.operators.neighbours import HIT_VALUES, POINT, rank_hits
-from vicinage.operators.routing import route_by_budget, route_by_radius, routing_table
+from vicinage.operators.neighbours import (
+    HIT_VALUES,
+    POINT,
+    Pruning,
+    probe_for_nearest,
+    rank_hits,
+    unique,
+    without_masses_of_copies,
+)
+from vicinage.operators.routing import route_by_budget, route_by_radius, routing_table, visit_cells
 from vicinage.operators.scoring import match_nearest, match_within
 
 DEFAULT_EF_SEARCH = 100
@@ -27,6 +36,12 @@ _RECORDS_PER_HIT = 6
 
 _RADIUS_REACH = 0.7
 
+_MEMBER = [*CELL, "record_key", "vector"]
+
+
+def _prepared(probes: DataFrame) -> Prepared:
+    return prepare(probes, topk=F.max("topk"), largest_cell=F.max("record_count"))
+
 
 def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Prepared:
     """The probes of queries that have ``topk`` and ``ef_search``. A null or non-positive effort means the default.
@@ -38,17 +53,19 @@ def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Se
     queries = with_collection_value(catalog.attach(queries.where("topk > 0")), "_default", "int", defaults)
     effort, factor = "bigint(if(ef_search > 0, ef_search, _default))", f"least(greatest(_m, {_LEAST_M}), {_GREATEST_M})"
     budgets = with_collection_value(queries, "_m", "int", factors).selectExpr(
-        *dict.fromkeys([*ids, *POINT, "topk"]),
+        *unique(*ids, *POINT, "topk"),
         f"greatest(2, ceil({effort} * {factor} / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
         f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )
-    return prepare(route_by_budget(budgets, routing_table(cells)), topk=F.max("topk"))
+    return _prepared(route_by_budget(budgets, routing_table(cells)))
 
 
 def search_cells(probes: Prepared, members: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Each query's nearest records among its probed cells: ``ids``, ``hit_rank``, ``record_key``, ``distance``."""
-    members = members.select(*CELL, "record_key", "vector")
-    candidates = join_blocks(probes, members, CELL, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
+    members, many = members.select(_MEMBER), settings.DIRECT_ROWS.get(members.sparkSession)
+    if probes.small is None and probes.totals["largest_cell"] > many:
+        members = without_masses_of_copies(members, [], probes.totals["topk"], many)
+    candidates = visit_cells(probes, members, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
     return rank_hits(candidates, ids, probes.totals["topk"]).select(*ids, "hit_rank", "record_key", "distance")
 
 
@@ -67,9 +84,16 @@ def nearest_approx(
     return search_cells(choose_cells(queries, cells, catalog, ids), members, ids)
 
 
+def nearest_exact(queries: DataFrame, index: Partition, ids: Sequence[str]) -> DataFrame:
+    """Each query's ``topk`` nearest records, exactly, reading only the cells that can hold one of them."""
+    members, pruning = index.members.select(_MEMBER), Pruning.exact(queries.sparkSession)
+    queries = queries.where("topk > 0").select(unique(*ids, *POINT, "topk"))
+    probes = probe_for_nearest(queries, members, routing_table(index.cells), ids, pruning)
+    return search_cells(_prepared(probes), members, ids)
+
+
 def within_approx(queries: DataFrame, index: Partition, ids: Sequence[str]) -> DataFrame:
     """Records within each query's ``max_dist``, leaving out cells that only the rim of the radius touches."""
-    queries = queries.select(*dict.fromkeys([*ids, *POINT, "max_dist"]))
+    queries = queries.select(unique(*ids, *POINT, "max_dist"))
     probes = prepare(route_by_radius(queries, routing_table(index.cells), _RADIUS_REACH))
-    members = index.members.select(*CELL, "record_key", "vector")
-    return join_blocks(probes, members, CELL, match_within, ids, ["record_key"], "distance double")
+    return visit_cells(probes, index.members.select(_MEMBER), match_within, ids, ["record_key"], "distance double")

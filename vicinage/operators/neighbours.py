@@ -27,8 +27,8 @@ from vicinage import settings
 from vicinage.catalog import in_collections
 from vicinage.functions.vectors import fingerprint
 from vicinage.operators.blocks import Matcher, Side, join_blocks, prepare
-from vicinage.operators.cells import CELL, rough_partition, with_overflow_cells
-from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table
+from vicinage.operators.cells import rough_partition, with_overflow_cells
+from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
 from vicinage.operators.scoring import match_nearest, match_within
 from vicinage.operators.skew import top_per_group
 from vicinage.session import checkpoint
@@ -36,6 +36,7 @@ from vicinage.session import checkpoint
 COLLECTION = ["collection_name"]
 POINT = ["collection_name", "metric", "vector"]
 HIT_VALUES = "distance double, hit_rank int"
+NEAREST_FIRST = ["distance", "record_key"]
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,7 @@ def _larger_than(rows: DataFrame, limit: int) -> list[str]:
 
 
 def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Workload:
+    """A collection is crowded if both its queries and its records number more than ``direct_rows``."""
     prepared = prepare(queries, direct_rows, topk=F.max("topk" if "topk" in queries.columns else F.lit(0)))
     queries, totals, names = prepared.frame, prepared.totals, []
     if totals["rows"] > direct_rows and (busy := _larger_than(queries, direct_rows)):
@@ -84,8 +86,12 @@ def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Wor
     return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), totals["topk"])
 
 
-def _without_masses_of_copies(records: DataFrame, alike: list[str], keep: int, mass: int) -> DataFrame:
-    """Of a vector's copies only the ``keep`` lowest keys can be hits. Drop the others if they would swell a cell."""
+def unique(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))
+
+
+def without_masses_of_copies(records: DataFrame, alike: Sequence[str], keep: int, mass: int) -> DataFrame:
+    """Of a vector's copies only the ``keep`` lowest keys can be hits. Leave the others out if they form a ``mass``."""
     copies = [*fingerprint(), "collection_name", *alike]
     printed = records.withColumns(fingerprint())
     if printed.groupBy(*copies).count().where(f"count > {max(keep, mass)}").isEmpty():
@@ -93,29 +99,40 @@ def _without_masses_of_copies(records: DataFrame, alike: list[str], keep: int, m
     return checkpoint(top_per_group(printed, copies, ["record_key"], keep).select(*records.columns))
 
 
-def _select(frame: DataFrame, *columns: str) -> DataFrame:
-    return frame.select(*dict.fromkeys(columns))
-
-
 def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int | None) -> DataFrame:
     """Rank each query's candidates by distance, then key, and keep its ``topk`` first."""
-    ranked = top_per_group(candidates, ids, ["distance", "record_key"], max_topk or 0, "hit_rank")
-    return ranked.where("hit_rank <= topk")
+    return top_per_group(candidates, ids, NEAREST_FIRST, max_topk or 0, "hit_rank").where("hit_rank <= topk")
 
 
-def _seeded(queries: DataFrame, members: DataFrame, cells: Side, ids: Sequence[str], matcher: Matcher) -> DataFrame:
-    """Search one ``seed_cell`` per query, and add ``seed_radius``: the distance of its ``topk``-th hit there."""
+def probe_for_nearest(
+    queries: DataFrame,
+    members: DataFrame,
+    cells: Side,
+    ids: Sequence[str],
+    pruning: Pruning,
+    matcher: Matcher = match_nearest,
+) -> DataFrame:
+    """Search one seed cell per query, then route it to every cell that can beat its ``topk``-th hit there.
+
+    A query that comes with a ``max_dist`` is content with any ``topk`` records within it.
+    """
 
-    def match_last_hit(probes: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
-        topk, radii = probes["topk"].to_numpy(), np.full(probes.num_rows, np.inf)
-        for row, _, distance, rank in matcher(probes, records):
+    def match_last_hit(seeds: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
+        topk, radii = seeds["topk"].to_numpy(), np.full(seeds.num_rows, np.inf)
+        for row, _, distance, rank in matcher(seeds, records):
             is_last = rank == topk[row]
             radii[row[is_last]] = distance[is_last]
         yield np.arange(len(radii)), np.zeros(len(radii), np.int64), radii
 
-    seeds = checkpoint(route_to_seed(queries, cells))
-    radii = join_blocks(seeds, members, CELL, match_last_hit, queries.columns, ["cell"], "seed_radius double")
-    return top_per_group(radii, ids, ["seed_radius", "cell"], 1).drop("_rank").withColumnRenamed("cell", "seed_cell")
+    seeds = prepare(route_to_seed(queries, cells), pruning.direct_rows)
+    radii = visit_cells(seeds, members, match_last_hit, queries.columns, ["cell"], "last_hit double")
+    radius = "if(last_hit <= max_dist, double('-inf'), max_dist)" if "max_dist" in queries.columns else "last_hit"
+    seeded = top_per_group(radii, ids, ["last_hit", "cell"], 1).selectExpr(
+        *queries.columns, "cell as seed_cell", f"{radius} as radius"
+    )
+    if "max_dist" not in queries.columns:
+        seeded = seeded.withColumn("max_dist", F.col("radius"))
+    return route_by_radius(seeded, cells, pruning.reach, "radius").drop("radius")
 
 
 def nearest(
@@ -142,51 +159,43 @@ def nearest(
     :param skip_key: one of ``ids``, which holds the key of a record that the query must not find.
     """
     pruning = pruning or Pruning.exact(queries.sparkSession)
+    asking, matcher = unique(*ids, "topk"), partial(match_nearest, one_per=one_per)
+    deciding = ([one_per] if one_per else []) + (["valid_from", "valid_until"] if as_of else [])
+    returned = unique("record_key", *carry, *deciding)
+
     if k is not None:
         queries = queries.withColumn("topk", F.lit(k))
-    queries = _select(queries.where("topk > 0"), *ids, *POINT, "topk", *(["as_of"] if as_of else []))
+    queries = queries.where("topk > 0").select(unique(*asking, *POINT) + (["as_of"] if as_of else []))
     if skip_key:
         queries = queries.withColumn("topk", F.expr("topk + 1L"))
     if any_within is not None:
         queries = queries.withColumn("max_dist", F.lit(float(any_within)))
-    distinguishing = ([one_per] if one_per else []) + (["valid_from", "valid_until"] if as_of else [])
-    returned = list(dict.fromkeys(["record_key", *carry, *distinguishing]))
-    records = _select(records, *POINT, *returned)
 
-    matcher, asking = partial(match_nearest, one_per=one_per), list(dict.fromkeys([*ids, "topk"]))
-    work = divide_work(queries, records, pruning.direct_rows)
+    work = divide_work(queries, records.select(unique(*POINT, *returned)), pruning.direct_rows)
     candidates = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
     if work.crowded:
         queries, records = work.crowded
-        members, cells = pruning.cells(_without_masses_of_copies(records, distinguishing, work.max_topk, pruning.cell_rows))
-        queries = _seeded(queries, members, cells, ids, matcher)
-        if any_within is None:
-            probes = route_by_radius(queries.withColumnRenamed("seed_radius", "max_dist"), cells, pruning.reach)
-        else:
-            still_needed = F.expr("if(seed_radius <= max_dist, double('-inf'), max_dist)")
-            probes = route_by_radius(queries.withColumn("max_dist", still_needed), cells, pruning.reach)
-            probes = probes.withColumn("max_dist", F.lit(float(any_within)))
-        probes = checkpoint(probes)
-        candidates = candidates.unionByName(join_blocks(probes, members, CELL, matcher, asking, returned, HIT_VALUES))
+        members, cells = pruning.cells(without_masses_of_copies(records, deciding, work.max_topk, pruning.cell_rows))
+        probes = checkpoint(probe_for_nearest(queries, members, cells, ids, pruning, matcher))
+        candidates = candidates.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
 
     if skip_key:
         candidates = candidates.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
     if one_per:
-        candidates = top_per_group(candidates, [*ids, one_per], ["distance", "record_key"], 1)
+        candidates = top_per_group(candidates, [*ids, one_per], NEAREST_FIRST, 1, "hit_rank")
     return rank_hits(candidates, ids, work.max_topk).select(*ids, "hit_rank", "record_key", "distance", *carry)
 
 
 def within(queries: DataFrame, records: DataFrame, ids: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Every record at most its query's ``max_dist`` away: ``ids``, ``record_key``, ``carry`` and ``distance``."""
     pruning = Pruning.exact(queries.sparkSession)
-    returned = ["record_key", *carry]
-    queries, records = _select(queries, *ids, *POINT, "max_dist"), _select(records, *POINT, *returned)
+    matching = match_within, ids, ["record_key", *carry], "distance double"
+    queries, records = queries.select(unique(*ids, *POINT, "max_dist")), records.select(*POINT, "record_key", *carry)
 
     work = divide_work(queries, records, pruning.direct_rows)
-    matches = join_blocks(*work.direct, COLLECTION, match_within, ids, returned, "distance double")
+    matches = join_blocks(*work.direct, COLLECTION, *matching)
     if work.crowded:
         queries, records = work.crowded
         members, cells = pruning.cells(records)
-        probes = checkpoint(route_by_radius(queries, cells))
-        matches = matches.unionByName(join_blocks(probes, members, CELL, match_within, ids, returned, "distance double"))
+        matches = matches.unionByName(visit_cells(checkpoint(route_by_radius(queries, cells)), members, *matching))
     return matches

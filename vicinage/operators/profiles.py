@@ -81,7 +81,8 @@ def distance_quantiles(queries: DataFrame, records: DataFrame, query_id: str, pe
 def score_against_first(records: DataFrame) -> DataFrame:
     """Each valid record's distance under all three metrics from the vector with its collection's lowest key."""
     probes = checkpoint(records.groupBy("collection_name").agg(F.expr("min_by(vector, record_key) as probe")))
-    scores = [distance(metric, F.col("vector"), F.col("probe")).alias(f"{metric.lower()}_distance") for metric in METRICS]
+    ends = F.col("vector"), F.col("probe")
+    scores = [distance(metric, *ends).alias(f"{metric.lower()}_distance") for metric in METRICS]
     return balanced_join(records.select(*RECORD, "vector"), probes, ["collection_name"]).select(*RECORD, *scores)
 
 

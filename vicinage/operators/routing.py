@@ -1,10 +1,10 @@
 """Decide which cells each query has to visit.
 
-Every function returns *probes*: the query's row once per chosen ``cell``, with that cell's ``record_count``.
+Routing returns *probes*: the query's row once per chosen ``cell``, with that cell's ``record_count``.
 If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from vicinage.functions.distance import COSINE, IP
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
-from vicinage.operators.cells import in_cell_space
+from vicinage.operators.cells import CELL, in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 17
@@ -23,13 +23,25 @@ _IP_OVERHANG = 0.5
 
 
 def routing_table(cells: DataFrame) -> Prepared:
-    return prepare(cells.where("record_count > 0").drop("squared_error"))
+    return prepare(cells.where("record_count > 0"))
 
 
 def _route(queries: DataFrame, cells: Side, matcher: Matcher) -> DataFrame:
     return join_blocks(queries, cells, ["collection_name"], matcher, queries.columns, ["cell", "record_count"])
 
 
+def visit_cells(
+    probes: Side,
+    members: DataFrame,
+    matcher: Matcher,
+    asking: Sequence[str],
+    returned: Sequence[str],
+    computed: str = "",
+) -> DataFrame:
+    """The block join of probes with the members of their cells."""
+    return join_blocks(probes, members, CELL, matcher, asking, returned, computed, right_rows="record_count")
+
+
 def _cell_scores(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
     """For runs of queries, a score per cell that is lower where near records are more likely."""
     points, centres = in_cell_space(queries)[0], to_matrix(cells["centre"])
@@ -47,7 +59,8 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
     min_cells, min_records = queries["min_cells"].to_numpy(), queries["min_records"].to_numpy()
     fewest_records = np.cumsum(np.sort(counts))
     for part, scores in _cell_scores(queries, cells):
-        most = min(len(counts), max(min_cells[part].max(), np.searchsorted(fewest_records, min_records[part].max()) + 1))
+        enough = np.searchsorted(fewest_records, min_records[part].max()) + 1
+        most = min(len(counts), max(min_cells[part].max(), enough))
         best = np.argpartition(scores, most - 1, axis=1)[:, :most]
         best = np.take_along_axis(best, np.take_along_axis(scores, best, axis=1).argsort(axis=1), axis=1)
         records_before = np.cumsum(counts[best], axis=1) - counts[best]
@@ -80,7 +93,8 @@ def least_distances(
     point_squares, centre_squares = squared_lengths(points)[:, None], squared_lengths(centres)
     dots, margin = points @ centres.T, rounding * (point_squares + centre_squares + radii**2)
     if metric == IP:
-        return -dots - reach * np.sqrt(point_squares) * radii - margin
+        # The best inner products come from the rim of a cell, so less of its radius is given up here.
+        return -dots - np.sqrt(reach * point_squares) * radii - margin
 
     # A cell's records lie within its radius, and on its own side of the plane halfway to any other centre.
     squares = point_squares + centre_squares - 2 * dots
@@ -93,8 +107,8 @@ def least_distances(
     return gap**2 / 2 - rounding if metric == COSINE else gap**2 * (1 - rounding)
 
 
-def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float) -> Iterator[tuple]:
-    metric, max_dist = queries["metric"][0].as_py(), queries["max_dist"].to_numpy()
+def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float, radius: str) -> Iterator[tuple]:
+    metric, max_dist = queries["metric"][0].as_py(), queries[radius].to_numpy()
     points, centres, radii = in_cell_space(queries)[0], to_matrix(cells["centre"]), cells["radius"].to_numpy()
     for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
         needed = least_distances(metric, points[part], centres, radii, reach) <= max_dist[part, None]
@@ -106,10 +120,10 @@ def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float)
         yield row + part.start, column
 
 
-def route_by_radius(queries: DataFrame, cells: Side, reach: float = 1.0) -> DataFrame:
-    """Every cell that can hold a record within ``max_dist``, and the query's ``seed_cell`` if it has one.
+def route_by_radius(queries: DataFrame, cells: Side, reach: float = 1.0, radius: str = "max_dist") -> DataFrame:
+    """Every cell that can hold a record within the query's ``radius``, and its ``seed_cell`` if it has one.
 
     A ``reach`` below 1 gives up on cells that only the outer part of the radius touches. In a self-join, cells
     may have a ``turn`` and queries a ``first_turn``, before which they need not look.
     """
-    return _route(queries, cells, partial(_match_radius, reach=reach)).drop("seed_cell", "first_turn")
+    return _route(queries, cells, partial(_match_radius, reach=reach, radius=radius)).drop("seed_cell", "first_turn")

@@ -48,7 +48,8 @@ def _passing(records: DataFrame, scans: DataFrame, on: Sequence[str]) -> DataFra
     """The records once per scan whose pattern and conditions they pass."""
     tests: dict[str, Column] = {}
     if "_pattern" in scans.columns:
-        tests["_pattern"] = F.col("_pattern.regex").isNull() | matches_translated(F.col("record_key"), F.col("_pattern"))
+        pattern = F.col("_pattern")
+        tests["_pattern"] = pattern["regex"].isNull() | matches_translated(F.col("record_key"), pattern)
     if "_conditions" in scans.columns:
         tests["_conditions"] = passes_conditions(F.col("_conditions"))
     paired = balanced_join(records, scans.select(*SCAN, *tests), on)
@@ -67,7 +68,7 @@ def run_scans(checked: DataFrame, records: DataFrame, catalog: Catalog, with_att
         anywhere = _passing(records.select(*RECORD, *attrs), scans.where("max_dist is null"), ["collection_name"])
         near = within(scans.where("max_dist is not null"), catalog.usable(records), SCAN, attrs)
         selected = anywhere.unionByName(_passing(near.drop("distance"), scans, SCAN))
-    return selected.select(*SCAN, "record_key", *attrs * with_attrs)
+    return selected.select(*SCAN, "record_key", *(attrs if with_attrs else []))
 
 
 def facets(selected: DataFrame, by: str, measure: str) -> DataFrame:
@@ -85,5 +86,5 @@ def nearest_passing(scans: DataFrame, records: DataFrame, catalog: Catalog, k: i
     scans = catalog.usable(accepted(check_scans(scans.drop("max_dist"), catalog)))
     candidates = _passing(catalog.usable(records), scans, ["collection_name"])
     # Each scan searches a collection of its own: the records that it lets through.
-    own = F.col("scan_id").cast("string")
-    return nearest(scans.withColumn("collection_name", own), candidates.withColumn("collection_name", own), ["scan_id"], k)
+    own = {"collection_name": F.col("scan_id").cast("string")}
+    return nearest(scans.withColumns(own), candidates.withColumns(own), ["scan_id"], k)

@@ -5,7 +5,7 @@ margin, and only rules pairs out. The few that pass are scored again term by ter
 therefore the same as scoring every pair exactly, whichever rows share a block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +108,7 @@ class Scorer:
         return distances
 
     def shortlists(
-        self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hidden=None
+        self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hidden: Callable | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pairs and their distances, among which are each query's ``topk`` nearest within ``max_dist``.
 
@@ -221,12 +221,12 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
         since, until = (records[name].to_numpy()[columns] for name in ("valid_from", "valid_until"))
         return (moment < since) | (moment >= until)
 
-    scorer = Scorer.of(queries, records)
+    scorer, keys = Scorer.of(queries, records), records["record_key"]
     for row, column, distance in scorer.shortlists(topk, max_dist, groups, hidden if has_time else None):
         if one_per:
-            pairs, places = first_of_each(row * len(kept) + groups[column], distance, records["record_key"].take(column))
+            pairs, places = first_of_each(row * len(kept) + groups[column], distance, keys.take(column))
             row, column, distance = (values[pairs[places == 0]] for values in (row, column, distance))
-        pairs, places = first_of_each(row, distance, records["record_key"].take(column))
+        pairs, places = first_of_each(row, distance, keys.take(column))
         wanted = places < topk[row[pairs]]
         pairs = pairs[wanted]
         yield row[pairs], kept[column[pairs]], distance[pairs], places[wanted].astype(np.int32) + 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions.attributes import attr
-from vicinage.operators.neighbours import nearest
+from vicinage.operators.neighbours import NEAREST_FIRST, nearest
 from vicinage.operators.skew import restrict, top_per_group
 from vicinage.operators.upserts import RECORD
 from vicinage.session import checkpoint
@@ -43,7 +43,7 @@ def nearest_to_any(requests: DataFrame, records: DataFrame, group: Sequence[str]
     """
     hits = nearest(requests, records, [*REQUEST, *group], k)
     best = hits.groupBy(*group, "record_key").agg(F.expr("min(struct(distance, request_id)) as best"))
-    ranked = top_per_group(best.select(*group, "record_key", "best.*"), group, ["distance", "record_key"], k, "hit_rank")
+    ranked = top_per_group(best.select(*group, "record_key", "best.*"), group, NEAREST_FIRST, k, "hit_rank")
     return ranked.select(*group, "hit_rank", "record_key", "distance", "request_id")
 
 

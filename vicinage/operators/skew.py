@@ -53,8 +53,9 @@ def measured_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def fits_broadcast(frame: DataFrame, size: int | None = None) -> bool:
-    """Whether a frame may be broadcast. It is measured unless ``size`` gives a measured upper bound."""
-    return (measure(frame) if size is None else size) <= settings.BROADCAST_BYTES.get(frame.sparkSession)
+    """Whether a frame may be broadcast. It is measured unless ``size``, a measured upper bound, settles that."""
+    limit = settings.BROADCAST_BYTES.get(frame.sparkSession)
+    return (size is not None and size <= limit) or measure(frame) <= limit
 
 
 def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi", size: int | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy("_lead", *partition).orderBy(*order))
         return frame.withColumn(rank, position).where(f"{rank} <= {limit}")
 
-    rows = rows.withColumn("_lead", F.xxhash64(*group))
+    rows = rows.drop(rank).withColumn("_lead", F.xxhash64(*group))
     if limit > _MAP_SIDE_LIMIT:
         rows = ranked(rows, *group, F.expr(f"pmod({row_hash(rows)}, {_RANKING_SALTS})"))
     return ranked(rows, *group).drop("_lead")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.vector_text import VECTOR_FIELD, canonical_text
-from vicinage.operators.skew import restrict
+from vicinage.operators.skew import measured_checkpoint, restrict
 from vicinage.operators.validation import IS_VECTOR_WRITE, accepted
 
 RECORD = ["collection_name", "record_key"]
@@ -43,7 +43,7 @@ def field_patches(writes: DataFrame, source: str | None = None) -> DataFrame:
     """Patches from accepted field writes. Without a ``source``, ``seq`` orders this batch only."""
     fields = latest_writes(writes).groupBy(*RECORD).agg(
         F.expr("first(vector, true) as vector"),
-        F.expr("map_from_entries(collect_list(struct(field_name, field_value)) filter (where vector is null)) as attrs"),
+        F.expr("map_from_entries(collect_list(if(vector is null, struct(field_name, field_value), null))) as attrs"),
         F.expr("map_from_entries(collect_list(struct(field_name, seq))) as field_seqs"),
     )
     return _numbered_patches(fields, source)
@@ -100,24 +100,27 @@ def compact_log(writes: DataFrame) -> DataFrame:
 
 def count_replies(checked: DataFrame, records: DataFrame) -> DataFrame:
     """Per ``call_id`` of checked writes: the fields it ``added``, those ``overwritten``, and ``rejected`` writes."""
-    writes = checked.selectExpr("seq", "call_id", *FIELD, "reason").distinct()
+    writes, size = measured_checkpoint(checked.select("seq", "call_id", *FIELD, "reason").distinct())
     firsts = accepted(writes).groupBy(*FIELD).agg(F.expr("min_by(call_id, seq) as call_id"))
     names = f"if(vector is null, map_keys(attrs), array_append(map_keys(attrs), '{VECTOR_FIELD}')) as stored_fields"
-    stored = restrict(records, checked.select(*RECORD)).selectExpr(*RECORD, names)
+    stored = restrict(records, writes.select(*RECORD), size=size).selectExpr(*RECORD, names)
     new_fields = firsts.join(stored, RECORD, "left").where("array_contains(stored_fields, field_name) is not true")
     tallies = writes.selectExpr("call_id", "0 as added", "int(reason is null) as valid", "1 as sent").unionByName(
         new_fields.selectExpr("call_id", "1 as added", "0 as valid", "0 as sent")
     )
     return tallies.groupBy("call_id").agg(
-        F.expr("sum(added) as added"), F.expr("sum(valid - added) as overwritten"), F.expr("sum(sent - valid) as rejected")
+        F.expr("sum(added) as added"),
+        F.expr("sum(valid - added) as overwritten"),
+        F.expr("sum(sent - valid) as rejected"),
     )
 
 
 def net_changes(writes: DataFrame, records: DataFrame) -> DataFrame:
     """The fields that accepted writes leave different, with ``seq``, ``old_value`` and ``new_value``."""
-    stored = restrict(records, writes.select(*RECORD)).select(*RECORD, "attrs", F.col("vector").alias("old_vector"))
+    latest, size = measured_checkpoint(latest_writes(writes))
+    stored = restrict(records, latest.select(*RECORD), size=size).selectExpr(*RECORD, "attrs", "vector as old_vector")
     old_text = canonical_text(F.expr(f"if({IS_VECTOR_WRITE}, old_vector, null)"))
-    values = latest_writes(writes).join(stored, RECORD, "left").select(
+    values = latest.join(stored, RECORD, "left").select(
         *FIELD,
         "seq",
         F.coalesce(old_text, F.expr("attrs[field_name]")).alias("old_value"),

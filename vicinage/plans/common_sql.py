@@ -127,7 +127,8 @@ CHECKED_WRITES = f"""(SELECT w.*, CASE WHEN dim IS NULL THEN 'no_collection' WHE
         FROM (SELECT DISTINCT * FROM field_writes)) w
     LEFT JOIN vec_collections USING (collection_name))"""
 VALID_WRITES = f"(FROM {CHECKED_WRITES} WHERE reason IS NULL)"
-LATEST_WRITES = f"(FROM {VALID_WRITES} QUALIFY seq = max(seq) OVER (PARTITION BY collection_name, record_key, field_name))"
+LATEST_WRITES = f"""(FROM {VALID_WRITES}
+    QUALIFY seq = max(seq) OVER (PARTITION BY collection_name, record_key, field_name))"""
 WRITTEN_VECTORS = f"(SELECT collection_name, record_key, vector FROM {LATEST_WRITES} WHERE field_name = 'VECTOR')"
 CURRENT_VECTORS = f"""(SELECT collection_name, record_key, coalesce(w.vector, r.vector) AS vector
     FROM {RECORDS} r FULL JOIN {WRITTEN_VECTORS} w USING (collection_name, record_key))"""

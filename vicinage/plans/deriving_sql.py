@@ -11,7 +11,8 @@ WHERE (SELECT dim FROM vec_collections WHERE collection_name = 'outlet-photos')
     = (SELECT dim FROM vec_collections WHERE collection_name = 'shop-photos')"""
 
 MIGRATE_METRIC = f"""
-SELECT collection_name, record_key, if(norm > 0, list_transform(vector, lambda x: (x::DOUBLE / norm)::FLOAT), NULL) AS vector,
+SELECT collection_name, record_key,
+    if(norm > 0, list_transform(vector, lambda x: (x::DOUBLE / norm)::FLOAT), NULL) AS vector,
     {pairs("attrs")} AS attr_pairs
 FROM (SELECT *, sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) AS norm FROM {RECORDS})
 JOIN vec_collections USING (collection_name) WHERE metric = 'COSINE'"""
@@ -20,6 +21,7 @@ OWNER_CENTROIDS = f"""WITH elements AS (
     SELECT collection_name, attrs['owner'] AS owner_name, unnest(vector) AS x, generate_subscripts(vector, 1) AS axis
     FROM {RECORDS} WHERE attrs['owner'] IS NOT NULL
 ), means AS (
-    SELECT collection_name, owner_name, axis, count(*) AS n, sum(x::DOUBLE) / count(*) AS mean FROM elements GROUP BY ALL)
+    SELECT collection_name, owner_name, axis, count(*) AS n, sum(x::DOUBLE) / count(*) AS mean
+    FROM elements GROUP BY ALL)
 SELECT collection_name, owner_name, max(n) AS record_count, list(mean::FLOAT ORDER BY axis) AS vector
 FROM means GROUP BY ALL"""

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from vicinage.functions.attributes import attr, numeric_attr
 from vicinage.jobs.collections import set_up
-from vicinage.jobs.indexes import HITS, answer_requests, approximate_collections, build_indexes, search
+from vicinage.jobs.indexes import (
+    HITS,
+    answer_requests,
+    approximate_collections,
+    build_indexes,
+    rebuild_stale_indexes,
+    search,
+)
+from vicinage.jobs.loads import load_matrices
 from vicinage.jobs.tuning import measure_recall, tune_indexes
 from vicinage.jobs.writes import apply_writes
-from vicinage.operators.approximate import DEFAULT_EF_SEARCH, nearest_approx, within_approx
 from vicinage.operators.cells import CellCount
+from vicinage.operators.index_search import DEFAULT_EF_SEARCH, nearest_approx, within_approx
 from vicinage.operators.scans import radius_scans
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.validation import IS_VECTOR_WRITE
@@ -34,7 +42,8 @@ def _standard_requests(inputs: Inputs) -> DataFrame:
 
 def index_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Index each HNSW collection, and return its cells: centre, record count and squared error."""
-    return indexed_namespace(Inputs(spark, data_dir), target).cells().where("record_count > 0").drop("radius")
+    cells = indexed_namespace(Inputs(spark, data_dir), target).cells().where("record_count > 0")
+    return cells.select("collection_name", "cell", "centre", "record_count", "squared_error")
 
 
 def knn_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -76,6 +85,20 @@ def index_refresh_search(spark: SparkSession, data_dir: str, target: str | None
     return search(namespace, _standard_requests(inputs))
 
 
+def knn_exact_indexed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Answer the requests on HNSW collections exactly, using the index to skip cells that cannot hold a hit."""
+    inputs = Inputs(spark, data_dir)
+    return search(indexed_namespace(inputs, target), inputs.requests, exact=True)
+
+
+def index_maintain(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bulk-load into indexed collections, rebuild the indexes that this made stale, and report on all of them."""
+    inputs = Inputs(spark, data_dir)
+    namespace = indexed_namespace(inputs, target)
+    load_matrices(namespace, namespace.catalog.attach(inputs["matrix_rows"]))
+    return rebuild_stale_indexes(namespace)
+
+
 def recall_by_budget(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each request's recall against exact search at an ``ef_search`` of 10, 50, 100 and 200."""
     inputs = Inputs(spark, data_dir)

@@ -24,7 +24,8 @@ _NEAR_COPIES = f"""(SELECT collection_name, record_key, hit_key, hit_rank, dista
     FROM {_others(_TRUE_DISTANCE_POINTS)} WHERE distance <= 0.005)"""
 
 KNN_GRAPH = f"""
-SELECT collection_name, record_key, hit_rank, hit_key AS neighbour_key, distance FROM {_others(_POINTS)} WHERE hit_rank <= 10"""
+SELECT collection_name, record_key, hit_rank, hit_key AS neighbour_key, distance
+FROM {_others(_POINTS)} WHERE hit_rank <= 10"""
 
 MUTUAL_NEAREST = f"""
 SELECT o.record_key AS outlet_key, s.record_key AS shop_key, {distance("metric", "o.vector", "s.vector")} AS distance
@@ -56,7 +57,8 @@ LABEL_SPREAD = f"""WITH RECURSIVE links AS MATERIALIZED (
     UNION ALL
     SELECT collection_name, record_key, first(label ORDER BY votes DESC, nearest), max(latest) + 1
     FROM (
-        SELECT l.collection_name, l.record_key, label, count(*) AS votes, min(hit_rank) AS nearest, max(label_round) AS latest
+        SELECT l.collection_name, l.record_key, label, count(*) AS votes, min(hit_rank) AS nearest,
+            max(label_round) AS latest
         FROM (FROM links ANTI JOIN recurring.labelled USING (collection_name, record_key)) l
         JOIN recurring.labelled v ON v.collection_name = l.collection_name AND v.record_key = hit_key GROUP BY ALL)
     GROUP BY collection_name, record_key)
@@ -64,10 +66,13 @@ SELECT collection_name, record_key, labelled.label, label_round
 FROM {_POINTS} LEFT JOIN labelled USING (collection_name, record_key)"""
 
 RADIUS_SELF_JOIN = f"""
-SELECT collection_name, record_key AS key_a, hit_key AS key_b, distance FROM {_NEAR_COPIES} WHERE record_key < hit_key"""
+SELECT collection_name, record_key AS key_a, hit_key AS key_b, distance
+FROM {_NEAR_COPIES} WHERE record_key < hit_key"""
 
-RADIUS_COMPONENTS = f"""WITH RECURSIVE links AS MATERIALIZED {_NEAR_COPIES}, {_lowest_reached(_TRUE_DISTANCE_POINTS, "links")}
-SELECT collection_name, record_key, root AS family_key, count(*) OVER (PARTITION BY collection_name, root) AS family_size
+RADIUS_COMPONENTS = f"""WITH RECURSIVE links AS MATERIALIZED {_NEAR_COPIES},
+{_lowest_reached(_TRUE_DISTANCE_POINTS, "links")}
+SELECT collection_name, record_key, root AS family_key,
+    count(*) OVER (PARTITION BY collection_name, root) AS family_size
 FROM lowest"""
 
 DENSITY_CLUSTERS = f"""WITH RECURSIVE near AS MATERIALIZED {_NEAR_COPIES},
@@ -87,5 +92,6 @@ KNN_GRAPH_CLUSTERS = f"""WITH RECURSIVE lists AS MATERIALIZED ({KNN_GRAPH}), lin
     SELECT collection_name, record_key, neighbour_key AS hit_key FROM lists
     INTERSECT SELECT collection_name, neighbour_key, record_key FROM lists
 ), {_lowest_reached(_POINTS, "links")}
-SELECT collection_name, record_key, root AS cluster_key, count(*) OVER (PARTITION BY collection_name, root) AS cluster_size
+SELECT collection_name, record_key, root AS cluster_key,
+    count(*) OVER (PARTITION BY collection_name, root) AS cluster_size
 FROM lowest"""

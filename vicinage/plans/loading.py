@@ -37,7 +37,8 @@ def bulk_load_search(spark: SparkSession, data_dir: str, target: str | None = No
     """Load the matrices, then save and return each request's ten nearest rows."""
     inputs = Inputs(spark, data_dir)
     namespace = _freshly_loaded(inputs, target)
-    return namespace.save_report(HITS, search(namespace, inputs.requests.withColumn("topk", F.lit(NEIGHBOURS)), exact=True))
+    requests = inputs.requests.withColumn("topk", F.lit(NEIGHBOURS))
+    return namespace.save_report(HITS, search(namespace, requests, exact=True))
 
 
 def bulk_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def bulk_load_resume(spark: SparkSession, data_dir: str, target: str | None = No
     inputs = Inputs(spark, data_dir)
     rows = inputs["matrix_rows"]
     stopped = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
-    loads.resume_loads(stopped, rows, up_to=rows.select("load_id").distinct().agg(F.percentile_approx("load_id", 0.5)).first()[0])
+    halfway = rows.select("load_id").distinct().agg(F.percentile_approx("load_id", 0.5)).first()[0]
+    loads.resume_loads(stopped, rows, up_to=halfway)
     restarted = Namespace(spark, stopped.folder.path)
     loads.resume_loads(restarted, rows)
     return loads.ledger(restarted)

@@ -32,7 +32,8 @@ _TRIALS = f"""(SELECT request_id, collection_name, vector, q.metric AS own, unne
     FROM {REQUESTS} q WHERE {non_zero("vector")})"""
 _NON_ZERO_RECORDS = f"(FROM {SEARCHABLE} WHERE {non_zero('vector')})"
 
-METRIC_AGREEMENT = f"""WITH hits AS (FROM {ranked(_TRIALS, _NON_ZERO_RECORDS, "request_id, metric")} WHERE hit_rank <= 10)
+METRIC_AGREEMENT = f"""WITH hits AS (
+    FROM {ranked(_TRIALS, _NON_ZERO_RECORDS, "request_id, metric")} WHERE hit_rank <= 10)
 SELECT t.collection_name, t.metric AS tried_metric, count(DISTINCT request_id) AS request_count,
     count(o.hit_rank) AS shared_hits, count(o.hit_rank) / count(*) AS agreement
 FROM hits t LEFT JOIN (FROM hits WHERE metric = own) o USING (request_id, hit_key) GROUP BY ALL"""

@@ -8,7 +8,8 @@ _FIELDS = f"""(
     SELECT collection_name, record_key, unnest(map_keys(attrs)) AS field_name, unnest(map_values(attrs)) AS field_value
     FROM {_LOOKED_UP}
     UNION ALL
-    SELECT collection_name, record_key, 'VECTOR', {canonical_text("vector")} FROM {_LOOKED_UP} WHERE vector IS NOT NULL)"""
+    SELECT collection_name, record_key, 'VECTOR', {canonical_text("vector")}
+    FROM {_LOOKED_UP} WHERE vector IS NOT NULL)"""
 
 _ASKED = f"""(FROM (
     SELECT lookup_id, collection_name, record_key, requested_at,
@@ -16,12 +17,14 @@ _ASKED = f"""(FROM (
     FROM {LOOKUPS} JOIN vec_collections USING (collection_name))
     LEFT JOIN {_FIELDS} USING (collection_name, record_key, field_name))"""
 
-GET_RECORDS = f"SELECT lookup_id, field_name, field_value FROM {LOOKUPS} JOIN {_FIELDS} USING (collection_name, record_key)"
+GET_RECORDS = f"""
+SELECT lookup_id, field_name, field_value FROM {LOOKUPS} JOIN {_FIELDS} USING (collection_name, record_key)"""
 
 GET_VECTORS = f"""
 SELECT lookup_id, CASE WHEN dim IS NULL THEN 'no_collection' WHEN attrs IS NULL THEN 'no_record'
     WHEN vector IS NULL THEN 'no_vector' ELSE 'found' END AS status, vector
-FROM {LOOKUPS} LEFT JOIN vec_collections USING (collection_name) LEFT JOIN {RECORDS} USING (collection_name, record_key)"""
+FROM {LOOKUPS} LEFT JOIN vec_collections USING (collection_name)
+LEFT JOIN {RECORDS} USING (collection_name, record_key)"""
 
 GET_FIELDS = f"SELECT lookup_id, field_pos, field_name, field_value FROM {_ASKED}"
 

@@ -1,6 +1,15 @@
 """The results of the scan plans, in DuckDB SQL."""
 
-from vicinage.plans.common_sql import RADIUS_SCANS, RECORDS, SCAN_SELECTIONS, SCANS, SEARCHABLE, conditions_hold, number, ranked
+from vicinage.plans.common_sql import (
+    RADIUS_SCANS,
+    RECORDS,
+    SCAN_SELECTIONS,
+    SCANS,
+    SEARCHABLE,
+    conditions_hold,
+    number,
+    ranked,
+)
 
 SCAN_KEYS = f"SELECT collection_name, record_key FROM {RECORDS}"
 

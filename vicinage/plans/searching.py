@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vicinage.collection import Collection
 from vicinage.functions.distance import IP
 from vicinage.functions.vectors import is_valid
-from vicinage.jobs.indexes import HITS, admit_requests
+from vicinage.jobs.indexes import HITS, admitted
 from vicinage.operators import searches
 from vicinage.operators.graphs import more_like_this
 from vicinage.operators.history import nearest_as_of
@@ -39,8 +39,8 @@ def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer every request exactly, with its own ``topk``; save the hits and quarantine invalid requests."""
     inputs, output = Inputs(spark, data_dir), open_namespace(spark, target)
-    requests = admit_requests(output, inputs.catalog, inputs["knn_requests"])
-    return output.save_report(HITS, nearest(requests, inputs.searchable, REQUEST))
+    with admitted(output, inputs.catalog, inputs["knn_requests"]) as requests:
+        return output.save_report(HITS, nearest(requests, inputs.searchable, REQUEST))
 
 
 def knn_with_fields(spark: SparkSession, data_dir: str) -> DataFrame:

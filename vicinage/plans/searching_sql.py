@@ -28,7 +28,8 @@ QUALIFY hit_rank <= 10"""
 KNN_JOIN = request_hits(SEARCHABLE)
 
 KNN_WITH_FIELDS = f"""
-SELECT request_id, hit_rank, record_key, distance, attrs['label'] AS label, attrs['title'] AS title, attrs['price'] AS price
+SELECT request_id, hit_rank, record_key, distance,
+    attrs['label'] AS label, attrs['title'] AS title, attrs['price'] AS price
 FROM {_WITH_ATTRS} WHERE hit_rank <= topk"""
 
 _PASSES = f"(key_pattern IS NULL OR regexp_full_match(record_key, regex)) AND {conditions_hold('conditions', 'attrs')}"
@@ -81,4 +82,5 @@ SELECT request_id, record_key, o.hit_rank AS old_rank, n.hit_rank AS new_rank
 FROM ({KNN_JOIN}) o FULL JOIN ({request_hits(usable_rows(CURRENT_VECTORS))}) n USING (request_id, record_key)
 WHERE o.hit_rank IS DISTINCT FROM n.hit_rank"""
 
-RADIUS_JOIN = f"SELECT request_id, hit_key AS record_key, distance FROM {_ALL_PAIRS} WHERE metric <> 'IP' AND distance <= 0.05"
+RADIUS_JOIN = f"""
+SELECT request_id, hit_key AS record_key, distance FROM {_ALL_PAIRS} WHERE metric <> 'IP' AND distance <= 0.05"""

@@ -36,7 +36,8 @@ def stream_import_text(spark: SparkSession, data_dir: str, target: str | None =
     """Load text files into empty collections as they arrive; return each record with the line that set it."""
     inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), inputs.catalog)
-    return imported_vectors(replay(namespace, import_stream, Feed(inputs["vector_lines"], out_of_order("line_id"), "json")))
+    lines = Feed(inputs["vector_lines"], out_of_order("line_id"), "json")
+    return imported_vectors(replay(namespace, import_stream, lines))
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

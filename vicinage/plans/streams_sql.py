@@ -41,13 +41,15 @@ _REQUESTS_BY_PERIOD = f"""(
 
 STREAM_LIVE_SEARCH = request_hits_as_of(_REQUESTS_BY_PERIOD, "period_end")
 
-STREAM_RECORD_COUNT = f"""WITH writes AS (SELECT collection_name, record_key, logged_at::DATE AS log_day FROM {VALID_WRITES}),
-births AS (
+STREAM_RECORD_COUNT = f"""WITH writes AS (
+    SELECT collection_name, record_key, logged_at::DATE AS log_day FROM {VALID_WRITES}
+), births AS (
     SELECT collection_name, record_key, min(log_day) AS log_day
     FROM writes ANTI JOIN vec_records USING (collection_name, record_key) GROUP BY ALL
 ), daily AS (
     SELECT collection_name, log_day, count(record_key) AS new_records
-    FROM (SELECT DISTINCT collection_name, log_day FROM writes) LEFT JOIN births USING (collection_name, log_day) GROUP BY ALL)
+    FROM (SELECT DISTINCT collection_name, log_day FROM writes)
+    LEFT JOIN births USING (collection_name, log_day) GROUP BY ALL)
 SELECT *, ((SELECT count(*) FROM vec_records r WHERE r.collection_name = daily.collection_name)
     + sum(new_records) OVER (PARTITION BY collection_name ORDER BY log_day))::BIGINT AS data_count
 FROM daily"""

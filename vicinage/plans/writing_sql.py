@@ -44,7 +44,8 @@ SELECT call_id, count(*) FILTER (reason IS NULL AND adds) AS added,
     count(*) FILTER (reason IS NULL AND NOT adds) AS overwritten, count(reason) AS rejected
 FROM marked GROUP BY call_id"""
 
-WRITE_REJECTS = f"SELECT seq, collection_name, record_key, field_name, reason FROM {CHECKED_WRITES} WHERE reason IS NOT NULL"
+WRITE_REJECTS = f"""
+SELECT seq, collection_name, record_key, field_name, reason FROM {CHECKED_WRITES} WHERE reason IS NOT NULL"""
 
 WRITE_LOG_COMPACT = f"""
 SELECT collection_name, record_key, field_name, max(seq) AS seq, arg_max(field_value, seq) AS field_value,

@@ -6,6 +6,8 @@ folders, and a change takes effect when the next numbered manifest appears. A jo
 
 import copy
 import json
+import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +21,7 @@ class Manifest:
         empty = {"version": 0, "writes": 0, "collections": {}, "reports": {}, "progress": {}}
         self.state: dict = json.loads(folder.read_text(f"_manifest/{versions[-1]}")) if versions else empty
         self.changing = False
+        self._numbering = threading.Lock()
 
     @contextmanager
     def change(self) -> Iterator[None]:
@@ -26,15 +29,23 @@ class Manifest:
 
         Raises ``FileExistsError`` if another writer has published since this manifest was read.
         """
-        before, outermost = copy.deepcopy(self.state), not self.changing
-        self.changing = True
+        if self.changing:
+            yield
+            return
+        before, self.changing = copy.deepcopy(self.state), True
         try:
             yield
-            if outermost and self.state != before:
-                self.state["version"] += 1
-                self._folder.write_text(f"_manifest/{self.state['version']:010d}.json", json.dumps(self.state, indent=1))
+            if self.state != before:
+                version = self.state["version"] = before["version"] + 1
+                self._folder.write_text(f"_manifest/{version:010d}.json", json.dumps(self.state, indent=1))
         except BaseException:
             self.state = before
             raise
         finally:
-            self.changing = not outermost
+            self.changing = False
+
+    def next_write(self) -> tuple[int, str]:
+        """A number above that of every earlier write, and a folder name that not even a failed one has used."""
+        with self._numbering:
+            number = self.state["writes"] = self.state["writes"] + 1
+        return number, f"{number:06d}-{uuid.uuid4().hex[:8]}"

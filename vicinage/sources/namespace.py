@@ -12,10 +12,12 @@ It expects one writer at a time. Readers are not disturbed by writes: a frame ke
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,11 +50,13 @@ _COLUMNS = {
         "record_count": "bigint",
         "squared_error": "double",
         "radius": "double",
+        "built_count": "bigint",
+        "built_error": "double",
     },
 }
 # Sorted files let Parquet skip to a cell or, without an index, to a key prefix.
 _SORT_ORDER = {"records": ["cell", "record_key"], "cells": ["cell"]}
-_CELLS_PER_RUN = 64
+_CELLS_PER_RUN = 16
 
 # A collection with more writes than this is rewritten as one.
 _MAX_WRITES = 16
@@ -60,7 +64,7 @@ _MAX_WRITES = 16
 
 def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWriter:
     """A writer with one folder per collection. Rebalancing splits large collections and avoids tiny files."""
-    # Runs of cells are kept together, so that a cell is found in one file rather than a slice of every file.
+    # Runs of cells are kept together, so that a cell is found in a few files rather than spread over all.
     run = F.expr(f"cell div {_CELLS_PER_RUN}") if "cell" in rows.columns else F.lit(0)
     spread = catalog.attach(rows, "folder").withColumn("_run", run).hint("rebalance", "folder", "_run").drop("_run")
     return spread.sortWithinPartitions("folder", *order).write.partitionBy("folder")
@@ -89,6 +93,14 @@ class Namespace:
         if not self._manifest.changing:
             self._remove_dropped()
 
+    @contextmanager
+    def meanwhile(self, step: Callable[[], object]) -> Iterator[None]:
+        """Run a step that writes some other table while the block runs. Both take effect together."""
+        with self.atomic(), ThreadPoolExecutor(1) as pool:
+            running = pool.submit(inheritable_thread_target(self.spark)(step))
+            yield
+            running.result()
+
     # Collections
 
     @property
@@ -109,7 +121,8 @@ class Namespace:
             for spec in specs:
                 if spec.name in self._collections:
                     raise ValueError(f"collection {spec.name!r} exists")
-                self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), "records": [], "cells": []}
+                tables = {table: [] for table in _COLUMNS}
+                self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), **tables}
 
     def drop(self, *names: str) -> int:
         """Drop collections with their records and indexes, and return how many there were.
@@ -183,7 +196,8 @@ class Namespace:
         return Partition(self.records(chosen).where("cell is not null"), self.cells(chosen))
 
     def cells(self, names: Iterable[str] | None = None) -> DataFrame:
-        return self._read("cells", [folder for name in self._chosen(names) for folder in self._collections[name]["cells"]])
+        folders = [folder for name in self._chosen(names) for folder in self._collections[name]["cells"]]
+        return self._read("cells", folders)
 
     def replace_cells(self, cells: DataFrame, names: Iterable[str]) -> None:
         self._replace("cells", cells, self._chosen(names))
@@ -201,7 +215,7 @@ class Namespace:
     def save_report(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
         """Save a result, in place of or in addition to what is saved under its name, and read it back."""
         with self.atomic():
-            folder = f"reports/{name}/{self._next_write()}"
+            folder = f"reports/{name}/{self._manifest.next_write()[1]}"
             rows.write.parquet(self.folder / folder)
             reports = self._manifest.state["reports"]
             kept = reports[name]["folders"] if append and name in reports else []
@@ -222,8 +236,9 @@ class Namespace:
         """Data folders that are no longer part of the namespace, for your retention job to expire."""
         found = [*_COLUMNS, "reports"]
         for _ in range(2):
-            found = [f"{parent}/{name}" for parent in found for name in self.folder.names_in(parent) if name != "_SUCCESS"]
-        return [self.folder / folder for folder in sorted(set(found) - self._current_folders())]
+            found = [f"{parent}/{name}" for parent in found for name in self.folder.names_in(parent)]
+        unused = set(found) - self._current_folders()
+        return [self.folder / folder for folder in sorted(unused) if not folder.endswith("_SUCCESS")]
 
     def _current_folders(self) -> set[str]:
         lists = [entry[table] for entry in self._collections.values() for table in _COLUMNS]
@@ -239,10 +254,6 @@ class Namespace:
     def _chosen(self, names: Iterable[str] | None) -> Catalog:
         return self.catalog if names is None else self.catalog.only(names)
 
-    def _next_write(self) -> str:
-        self._manifest.state["writes"] += 1
-        return f"{self._manifest.state['writes']:06d}-{uuid.uuid4().hex[:8]}"
-
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS[table].items())
         if not folders:
@@ -251,12 +262,14 @@ class Namespace:
 
     def _write(self, table: str, rows: DataFrame, catalog: Catalog) -> dict[str, str]:
         """Write rows to new folders, and return the folder of each collection that had any."""
-        write = f"{table}/{self._next_write()}"
-        values = {name: name for name in rows.columns} | {"write_number": self._manifest.state["writes"]}
-        rows = rows.selectExpr(*(f"cast({values.get(name, 'null')} as {kind}) {name}" for name, kind in _COLUMNS[table].items()))
-        by_collection(rows, catalog, *_SORT_ORDER[table]).parquet(self.folder / write)
-        written = set(self.folder.names_in(write))
-        folders = {name: f"{write}/folder={spec.folder}" for name, spec in catalog.items() if f"folder={spec.folder}" in written}
+        number, write = self._manifest.next_write()
+        values = {name: name for name in rows.columns} | {"write_number": number}
+        columns = [f"cast({values.get(name, 'null')} as {kind}) as {name}" for name, kind in _COLUMNS[table].items()]
+        by_collection(rows.selectExpr(*columns), catalog, *_SORT_ORDER[table]).parquet(self.folder / f"{table}/{write}")
+
+        owners = {f"folder={spec.folder}": name for name, spec in catalog.items()}
+        written = owners.keys() & self.folder.names_in(f"{table}/{write}")
+        folders = {owners[folder]: f"{table}/{write}/{folder}" for folder in written}
         for name, folder in folders.items():
             self._made[name].append(folder)
         return folders

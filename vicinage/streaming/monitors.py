@@ -30,7 +30,8 @@ def write_rate_stream(namespace: Namespace, writes: DataFrame) -> DataStreamWrit
     facts = check_writes(timed, namespace.catalog).where("reason is distinct from 'no_collection'").selectExpr(
         "seq",
         "collection_name",
-        "make_timestamp_ntz(year(written_at), month(written_at), day(written_at), hour(written_at), 0, 0) as hour_start",
+        # date_trunc would pass through the session's time zone, in which some hours do not exist.
+        "cast(date(written_at) as timestamp_ntz) + make_dt_interval(0, hour(written_at)) as hour_start",
         f"reason is null and {IS_VECTOR_WRITE} as is_vector",
         "reason is not null as is_rejected",
         "logged_at > written_at + interval 1 hour as is_late",
@@ -68,7 +69,8 @@ def record_count_stream(namespace: Namespace, writes: DataFrame, stored: DataFra
         moved = seen.join(known, RECORD, "left").where("earlier_guess is null or log_day < earlier_guess")
         moved = namespace.save_report(_FIRST_DAYS, moved, append=True)
 
-        changes = moved.selectExpr("collection_name", "stack(2, log_day, 1L, earlier_guess, -1L) as (log_day, new_records)")
+        corrections = "stack(2, log_day, 1L, earlier_guess, -1L) as (log_day, new_records)"
+        changes = moved.selectExpr("collection_name", corrections)
         daily = (
             namespace.report(RECORD_COUNTS, RECORD_COUNTS_SCHEMA)
             .drop("data_count")

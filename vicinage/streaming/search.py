@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vicinage.jobs.indexes import HITS, admit_requests, search
+from vicinage.jobs.indexes import HITS, admitted, search
 from vicinage.jobs.writes import apply_writes
 from vicinage.operators.neighbours import nearest, within
 from vicinage.operators.scans import SCAN, radius_scans
@@ -22,14 +22,14 @@ ALERTS, STANDING_HITS, LIVE_HITS = "alerts", "standing_hits", "live_hits"
 HITS_SCHEMA = "request_id bigint, hit_rank int, record_key string, distance double"
 LIVE_HITS_SCHEMA = f"{HITS_SCHEMA}, batch_id bigint"
 ALERTS_SCHEMA = "scan_id bigint, seq bigint, record_key string, distance double"
-STANDING_HITS_SCHEMA = "scan_id bigint, collection_name string, hit_rank int, record_key string, distance double"
 
 
 def answer_stream(namespace: Namespace, requests: DataFrame) -> DataStreamWriter:
     """Append each request's hits to the report ``hits`` once, and quarantine invalid requests."""
 
     def answer(batch: DataFrame, _: int) -> None:
-        namespace.save_report(HITS, search(namespace, admit_requests(namespace, namespace.catalog, batch)), append=True)
+        with admitted(namespace, namespace.catalog, batch) as valid:
+            namespace.save_report(HITS, search(namespace, valid), append=True)
 
     return into_namespace(requests.dropDuplicates(REQUEST), namespace, "answers", answer)
 
@@ -55,8 +55,9 @@ def standing_search_stream(namespace: Namespace, writes: DataFrame, scans: DataF
 
     def refresh(batch: DataFrame, _: int) -> None:
         changed = apply_writes(namespace, batch).where("vector is distinct from stored.vector")
-        hits, records = namespace.report(STANDING_HITS), catalog.usable(namespace.records())
-        namespace.save_report(STANDING_HITS, refresh_hits(queries, hits, changed, catalog.usable(changed), records, "scan_id"))
+        moved, records = catalog.usable(changed), catalog.usable(namespace.records())
+        hits = refresh_hits(queries, namespace.report(STANDING_HITS), changed, moved, records, "scan_id")
+        namespace.save_report(STANDING_HITS, hits)
 
     return into_namespace(writes, namespace, "standing", refresh)
 
@@ -73,8 +74,8 @@ def live_search_stream(namespace: Namespace, writes: DataFrame, requests: DataFr
 
     def apply_and_answer(batch: DataFrame, batch_id: int) -> None:
         apply_writes(namespace, batch.where("write is not null").select("write.*"))
-        asked = admit_requests(namespace, namespace.catalog, batch.where("request is not null").select("request.*"))
-        hits = search(namespace, asked).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        namespace.save_report(LIVE_HITS, hits, append=True)
+        with admitted(namespace, namespace.catalog, batch.where("request is not null").select("request.*")) as valid:
+            hits = search(namespace, valid).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            namespace.save_report(LIVE_HITS, hits, append=True)
 
     return into_namespace(both, namespace, "live", apply_and_answer)

@@ -27,4 +27,5 @@ def into_namespace(
                 handle(rows, batch_id)
                 namespace.set_progress(job, batch_id)
 
-    return stream.writeStream.foreachBatch(handle_once).option("checkpointLocation", namespace.folder / f"_streams/{job}")
+    writer = stream.writeStream.foreachBatch(handle_once)
+    return writer.option("checkpointLocation", namespace.folder / f"_streams/{job}")
