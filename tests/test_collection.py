@@ -125,6 +125,12 @@ def test_bulk_load_and_search_with_and_without_an_index(spark, namespace):
     assert hits_of(collection.knn(query, 1, ef_search=1)) == [("twin", 0)]
 
 
+def test_bulk_load_numbers_rows_that_have_no_position(spark, namespace):
+    collection = SavedCollection.create(namespace, "numbered", 1)
+    assert collection.bulk_load(spark.range(30, 0, -10).selectExpr("id", "array(id) as vector"), order_by=["id"]) == 3
+    assert sorted(collection.records.drop("attrs").collect()) == [("0", [10]), ("1", [20]), ("2", [30])]
+
+
 @pytest.mark.parametrize(
     ("metric", "keys", "scores"),
     [

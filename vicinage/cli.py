@@ -19,6 +19,7 @@ from vicinage.sources.text_files import read_text
 from vicinage.streaming.ingest import import_stream, upsert_stream
 from vicinage.streaming.replay import watch_folder
 from vicinage.streaming.search import answer_stream
+from vicinage.streaming.sink import start
 
 # What ``watch`` can follow: the job, the table that its files hold, and their format.
 _STREAMS = {
@@ -119,7 +120,7 @@ def _watch(namespace: Namespace, args: Arguments) -> None:
     job, table, file_format = _STREAMS[args.kind]
     writer = job(namespace, watch_folder(namespace.spark, SCHEMAS[table], args.path, file_format))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    start(namespace.spark, writer.trigger(**trigger)).awaitTermination()
 
 
 def _report(namespace: Namespace, args: Arguments) -> DataFrame:

@@ -16,6 +16,7 @@ from vicinage.jobs.writes import upsert
 from vicinage.operators import lookups
 from vicinage.operators.index_search import nearest_approx
 from vicinage.operators.neighbours import nearest
+from vicinage.operators.ordering import number_rows
 from vicinage.operators.scoring import to_vectors
 from vicinage.operators.upserts import FIELD, RECORD, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_vectors, check_writes
@@ -174,11 +175,16 @@ class SavedCollection(Collection):
         checked = check_writes(self._named(rows), self._catalog)
         return self._write(field_patches(self._all_valid(checked, FIELD, "field_value")))
 
-    def bulk_load(self, matrix: DataFrame | np.ndarray) -> int:
-        """Store each row of a matrix under its row number: a frame of ``pos`` and ``vector``, or a NumPy array."""
+    def bulk_load(self, matrix: DataFrame | np.ndarray, order_by: Sequence[str] = ()) -> int:
+        """Store each row of a matrix under its row number, from 0.
+
+        The matrix is a NumPy array, or a frame with a ``vector`` and either its ``pos`` or columns to ``order_by``.
+        """
         if isinstance(matrix, np.ndarray):
             rows = pa.table({"pos": np.arange(len(matrix)), "vector": to_vectors(matrix.astype(np.float32))})
             matrix = self.namespace.spark.createDataFrame(rows)
+        elif order_by:
+            matrix = number_rows(self._named(matrix), ["collection_name"], order_by, "pos")
         return self.set_vectors(matrix.selectExpr("pos as record_key", "vector"))
 
     def build_index(self) -> None:

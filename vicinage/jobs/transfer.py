@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vicinage.catalog import Catalog
 from vicinage.functions.vector_text import canonical_text, parse_strict
+from vicinage.functions.vectors import is_valid
 from vicinage.jobs.collections import set_up
 from vicinage.operators.upserts import RECORD
 from vicinage.sources.namespace import Namespace, by_collection
@@ -33,11 +34,11 @@ def export_keys(catalog: Catalog, records: DataFrame, path: str) -> DataFrame:
 
 def export_vectors(catalog: Catalog, records: DataFrame, path: str) -> None:
     """Write ``vectors``, key and canonical text in a folder per collection, and a ``summary`` of records left out."""
-    records = catalog.listed(records)
-    texts = records.where("vector is not null").select(*RECORD, canonical_text("vector").alias("vector_text"))
+    texts = catalog.valid(records).select(*RECORD, canonical_text("vector").alias("vector_text"))
     by_collection(texts, catalog).options(**TEXT_OPTIONS).json(f"{path}/vectors")
-    summary = ["collection_name", "vector_count as exported", "data_count - vector_count as left_out"]
-    write_text(_counted(catalog, records).selectExpr(*summary), f"{path}/summary")
+    marked = catalog.attach(records, "dim", keep_unlisted=True).withColumn("valid", is_valid())
+    tallies = F.expr("count_if(valid) as exported"), F.expr("count_if(valid is not true) as left_out")
+    write_text(marked.groupBy("collection_name").agg(*tallies), f"{path}/summary")
 
 
 def read_exported_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from vicinage.catalog import Catalog, in_collections
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, approximate_collections, save_index, unindexed_records
 from vicinage.operators.cells import CELL, Partition, root_of_vectors, settled_partition
-from vicinage.operators.index_search import DEFAULT_EF_SEARCH, EF_SEARCH_PARAM, choose_cells, search_cells
+from vicinage.operators.index_search import (
+    DEFAULT_EF_SEARCH,
+    EF_SEARCH_PARAM,
+    choose_cells,
+    search_cells,
+    with_budgets,
+)
 from vicinage.operators.neighbours import nearest
+from vicinage.operators.routing import route_by_budget, routing_table
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.skew import salted_join, top_per_group
 from vicinage.operators.upserts import RECORD
@@ -76,15 +83,18 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
     A true neighbour is found exactly if its cell is probed, so the trials need to score no record at all.
     """
     specs = (replace(spec, name=f"{percent}/{spec.name}") for spec in catalog.values() for percent in _CELL_PERCENTS)
-    queries = _at_efforts(_in_each_layout(requests), _EFFORTS, k)
-    probes = choose_cells(queries, layouts.cells, Catalog(catalog.spark, specs), [*REQUEST, "ef_search"])
+    # Each request turns into dozens of trials, so even a table too small to be split is spread over all cores.
+    spread = requests.repartition(catalog.spark.sparkContext.defaultParallelism, *REQUEST)
+    trials = _at_efforts(_in_each_layout(spread), _EFFORTS, k)
+    budgets = with_budgets(trials, Catalog(catalog.spark, specs), [*REQUEST, "ef_search"])
+    probes = route_by_budget(budgets, routing_table(layouts.cells), leave_out=["vector", "metric"])
     homes = salted_join(_in_each_layout(truth), layouts.members.select(*RECORD, "cell"), RECORD)
     in_cell = homes.groupBy(*REQUEST, *CELL).agg(F.expr("count(*) as found"))
     sizes = layouts.cells.groupBy("collection_name").agg(
         F.expr("count(*) as cells"), F.expr(f"least(sum(record_count), {k}) as wanted")
     )
     per_request = (
-        probes.frame.join(in_cell, [*REQUEST, *CELL], "left")
+        probes.join(in_cell, [*REQUEST, *CELL], "left")
         .groupBy("collection_name", "ef_search", *REQUEST)
         .agg(F.expr("coalesce(sum(found), 0) as found"), F.expr("sum(record_count) as scored"))
         .join(F.broadcast(sizes), "collection_name")

@@ -43,21 +43,22 @@ def _prepared(probes: DataFrame) -> Prepared:
     return prepare(probes, topk=F.max("topk"), largest_cell=F.max("record_count"))
 
 
-def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Prepared:
-    """The probes of queries that have ``topk`` and ``ef_search``. A null or non-positive effort means the default.
-
-    The cells always hold ``topk`` records if the collection does, and more effort only adds cells.
-    """
+def with_budgets(queries: DataFrame, catalog: Catalog, ids: Sequence[str]) -> DataFrame:
+    """Turn ``topk`` and ``ef_search`` into a routing budget. A null or non-positive effort means the default."""
     defaults = {name: spec.whole_param(EF_SEARCH_PARAM, DEFAULT_EF_SEARCH) for name, spec in catalog.items()}
     factors = {name: spec.whole_param("M", _DEFAULT_M) for name, spec in catalog.items()}
     queries = with_collection_value(catalog.attach(queries.where("topk > 0")), "_default", "int", defaults)
     effort, factor = "bigint(if(ef_search > 0, ef_search, _default))", f"least(greatest(_m, {_LEAST_M}), {_GREATEST_M})"
-    budgets = with_collection_value(queries, "_m", "int", factors).selectExpr(
+    return with_collection_value(queries, "_m", "int", factors).selectExpr(
         *unique(*ids, *POINT, "topk"),
         f"greatest(2, ceil({effort} * {factor} / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
         f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )
-    return _prepared(route_by_budget(budgets, routing_table(cells)))
+
+
+def choose_cells(queries: DataFrame, cells: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Prepared:
+    """The queries' probes. They hold ``topk`` records if the collection does, and more effort only adds to them."""
+    return _prepared(route_by_budget(with_budgets(queries, catalog, ids), routing_table(cells)))
 
 
 def search_cells(probes: Prepared, members: DataFrame, ids: Sequence[str]) -> DataFrame:

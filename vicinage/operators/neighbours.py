@@ -20,13 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage import settings
 from vicinage.catalog import in_collections
 from vicinage.functions.vectors import fingerprint
-from vicinage.operators.blocks import Matcher, Side, join_blocks, prepare
+from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
 from vicinage.operators.cells import rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
 from vicinage.operators.scoring import match_nearest, match_within
@@ -73,9 +73,13 @@ def _larger_than(rows: DataFrame, limit: int) -> list[str]:
     return [row.collection_name for row in counts.where(f"count > {limit}").collect()]
 
 
+def _prepare_queries(queries: DataFrame, direct_rows: int, **aggregates: Column) -> Prepared:
+    return prepare(queries, min(direct_rows, settings.BROADCAST_QUERIES.get(queries.sparkSession)), **aggregates)
+
+
 def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Workload:
     """A collection is crowded if both its queries and its records number more than ``direct_rows``."""
-    prepared = prepare(queries, direct_rows, topk=F.max("topk" if "topk" in queries.columns else F.lit(0)))
+    prepared = _prepare_queries(queries, direct_rows, topk=F.max("topk" if "topk" in queries.columns else F.lit(0)))
     queries, totals, names = prepared.frame, prepared.totals, []
     if totals["rows"] > direct_rows and (busy := _larger_than(queries, direct_rows)):
         names = _larger_than(records.where(in_collections(busy)), direct_rows)
@@ -124,7 +128,7 @@ def probe_for_nearest(
             radii[row[is_last]] = distance[is_last]
         yield np.arange(len(radii)), np.zeros(len(radii), np.int64), radii
 
-    seeds = prepare(route_to_seed(queries, cells), pruning.direct_rows)
+    seeds = _prepare_queries(route_to_seed(queries, cells), pruning.direct_rows)
     radii = visit_cells(seeds, members, match_last_hit, queries.columns, ["cell"], "last_hit double")
     radius = "if(last_hit <= max_dist, double('-inf'), max_dist)" if "max_dist" in queries.columns else "last_hit"
     seeded = top_per_group(radii, ids, ["last_hit", "cell"], 1).selectExpr(

@@ -26,8 +26,9 @@ def routing_table(cells: DataFrame) -> Prepared:
     return prepare(cells.where("record_count > 0"))
 
 
-def _route(queries: DataFrame, cells: Side, matcher: Matcher) -> DataFrame:
-    return join_blocks(queries, cells, ["collection_name"], matcher, queries.columns, ["cell", "record_count"])
+def _route(queries: DataFrame, cells: Side, matcher: Matcher, leave_out: Sequence[str] = ()) -> DataFrame:
+    kept = [name for name in queries.columns if name not in leave_out]
+    return join_blocks(queries, cells, ["collection_name"], matcher, kept, ["cell", "record_count"])
 
 
 def visit_cells(
@@ -68,9 +69,9 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
         yield row + part.start, best[row, place]
 
 
-def route_by_budget(queries: DataFrame, cells: Side) -> DataFrame:
+def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] = ()) -> DataFrame:
     """The most promising cells, until they number ``min_cells`` and hold ``min_records`` records."""
-    return _route(queries, cells, _match_budget).drop("min_cells", "min_records")
+    return _route(queries, cells, _match_budget, ["min_cells", "min_records", *leave_out])
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
@@ -126,4 +127,4 @@ def route_by_radius(queries: DataFrame, cells: Side, reach: float = 1.0, radius:
     A ``reach`` below 1 gives up on cells that only the outer part of the radius touches. In a self-join, cells
     may have a ``turn`` and queries a ``first_turn``, before which they need not look.
     """
-    return _route(queries, cells, partial(_match_radius, reach=reach, radius=radius)).drop("seed_cell", "first_turn")
+    return _route(queries, cells, partial(_match_radius, reach=reach, radius=radius), ["seed_cell", "first_turn"])

@@ -108,12 +108,12 @@ class Scorer:
         return distances
 
     def shortlists(
-        self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hidden: Callable | None = None
+        self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hide: Callable | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pairs and their distances, among which are each query's ``topk`` nearest within ``max_dist``.
 
         With ``groups``, sorted ascending, only the nearest record of a group counts towards ``topk``.
-        ``hidden(rows, columns)`` masks the records that a query must not see.
+        ``hide(scores, rows, columns)`` sets the scores of records that a query must not see to infinity.
         """
         by_topk = np.argsort(topk, kind="stable")
         for part in steps(len(topk), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))):
@@ -122,8 +122,8 @@ class Scorer:
             for columns in steps(len(self.records), _RECORD_STEP):
                 screen = self._screen
                 lower = screen.lower(rows, columns)
-                if hidden:
-                    lower[hidden(rows, columns)] = np.inf
+                if hide:
+                    hide(lower, rows, columns)
 
                 # Each strip of records has one no farther than its ceiling, so the k-th ceiling is far enough.
                 width = lower.shape[1]
@@ -189,13 +189,25 @@ def _codes(*columns: pa.Array) -> np.ndarray:
     return codes
 
 
-def _without_surplus_copies(records: pa.RecordBatch, alike: list[str], keep: int) -> np.ndarray:
-    """The rows left when only the ``keep`` lowest keys of each set of copies stay; the others lose every tie."""
+def _places_among_copies(records: pa.RecordBatch, alike: list[str]) -> np.ndarray:
+    """For each record, how many copies of it have a lower key, and so win every tie against it."""
     copies = _codes(*(records[name] for name in alike))
-    if np.bincount(copies).max() <= keep:
-        return np.arange(len(copies))
-    rows, places = first_of_each(copies, records["record_key"])
-    return np.sort(rows[places < keep])
+    repeated = np.flatnonzero(np.bincount(copies)[copies] > 1)
+    rows, places_of_rows = first_of_each(copies[repeated], records["record_key"].take(repeated))
+    places = np.zeros(len(copies), np.int64)
+    places[repeated[rows]] = places_of_rows
+    return places
+
+
+def _contenders(records: pa.RecordBatch, alike: list[str], one_per: str | None, topk: int) -> tuple[np.ndarray, ...]:
+    """The rows that can be among anyone's ``topk`` despite their copies, by ``one_per``, and their places."""
+    rows = np.arange(records.num_rows)
+    if one_per:
+        rows = rows[_places_among_copies(records, [*alike, one_per]) == 0]
+        rows = rows[np.argsort(_codes(records[one_per])[rows], kind="stable")]
+        records = records.take(rows)
+    places = _places_among_copies(records, alike)
+    return rows[places < topk], places[places < topk]
 
 
 def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str | None = None) -> Iterator[tuple]:
@@ -204,25 +216,18 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
     has_radius, has_time = "max_dist" in queries.schema.names, "as_of" in queries.schema.names
     max_dist = queries["max_dist"].to_numpy() if has_radius else np.full(len(topk), np.inf)
     alike = ["vector", "valid_from", "valid_until"] if has_time else ["vector"]
-
-    kept, groups = np.arange(records.num_rows), None
-    if one_per:
-        kept = _without_surplus_copies(records, [*alike, one_per], 1)
-        kept = kept[np.argsort(_codes(records[one_per])[kept], kind="stable")]
-        records = records.take(kept)
-    distinct_enough = _without_surplus_copies(records, alike, int(topk.max()))
-    if len(distinct_enough) < len(kept):
-        kept, records = kept[distinct_enough], records.take(distinct_enough)
-    if one_per:
-        groups = _codes(records[one_per])
-
-    def hidden(rows: np.ndarray, columns: slice) -> np.ndarray:
-        moment = queries["as_of"].to_numpy()[rows, None]
-        since, until = (records[name].to_numpy()[columns] for name in ("valid_from", "valid_until"))
-        return (moment < since) | (moment >= until)
-
-    scorer, keys = Scorer.of(queries, records), records["record_key"]
-    for row, column, distance in scorer.shortlists(topk, max_dist, groups, hidden if has_time else None):
+    kept, places_among_copies = _contenders(records, alike, one_per, topk.max())
+    records = records.take(kept)
+    keys, groups = records["record_key"], _codes(records[one_per]) if one_per else None
+
+    def hide(scores: np.ndarray, rows: np.ndarray, columns: slice) -> None:
+        scores[:, places_among_copies[columns] >= topk[rows].max()] = np.inf
+        if has_time:
+            moment = queries["as_of"].to_numpy()[rows, None]
+            since, until = (records[name].to_numpy()[columns] for name in ("valid_from", "valid_until"))
+            scores[(moment < since) | (moment >= until)] = np.inf
+
+    for row, column, distance in Scorer.of(queries, records).shortlists(topk, max_dist, groups, hide):
         if one_per:
             pairs, places = first_of_each(row * len(kept) + groups[column], distance, keys.take(column))
             row, column, distance = (values[pairs[places == 0]] for values in (row, column, distance))

@@ -20,13 +20,16 @@ class Setting:
 # The largest table that is sent to every executor. Anything larger is shuffled.
 BROADCAST_BYTES = Setting("spark.vicinage.broadcastBytes", 32 << 20)
 
+# The most queries that are broadcast. Each task then scores all of them against all of its records.
+BROADCAST_QUERIES = Setting("spark.vicinage.broadcastQueries", 32_768)
+
 # The rows and bytes of either side that one tile of a block join aims to hold.
 TILE_ROWS = Setting("spark.vicinage.tileRows", 16_384)
 TILE_BYTES = Setting("spark.vicinage.tileBytes", 32 << 20)
 
 # A collection is searched directly while its queries or its records number at most this many, which keeps
 # the work linear in the other side. Beyond it the search goes through cells of about JOIN_CELL_ROWS records.
-DIRECT_ROWS = Setting("spark.vicinage.directRows", 32_768)
+DIRECT_ROWS = Setting("spark.vicinage.directRows", 65_536)
 JOIN_CELL_ROWS = Setting("spark.vicinage.joinCellRows", 2_048)
 
 # The most centres that are learned in one step. More are learned region by region.

@@ -16,6 +16,7 @@ from vicinage.session import new_folder
 from vicinage.sources.files import Folder
 from vicinage.sources.namespace import Namespace
 from vicinage.sources.text_files import TEXT_OPTIONS
+from vicinage.streaming.sink import start
 
 DELIVERIES = 3
 
@@ -51,5 +52,5 @@ def replay(namespace: Namespace, job: Callable[..., DataStreamWriter], *feeds: F
         for number in range(len(feeds)):
             if folder.exists(f"held/{number}/delivery={delivery}"):
                 folder.move(f"held/{number}/delivery={delivery}", f"inbox/{number}/{delivery}")
-        job(Namespace(spark, path), *streams).trigger(availableNow=True).start().awaitTermination()
+        start(spark, job(Namespace(spark, path), *streams).trigger(availableNow=True)).awaitTermination()
     return Namespace(spark, path)

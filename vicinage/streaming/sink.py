@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vicinage.session import checkpoint, empty_frame
 from vicinage.sources.namespace import Namespace
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def into_namespace(
     stream: DataFrame, namespace: Namespace, job: str, handle: Callable[[DataFrame, int], None]
@@ -29,3 +31,17 @@ def into_namespace(
 
     writer = stream.writeStream.foreachBatch(handle_once)
     return writer.option("checkpointLocation", namespace.folder / f"_streams/{job}")
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with at most one state partition per core.
+
+    A stream copies the session's settings as it starts. Adaptive execution never merges its state partitions, and
+    each costs a file per batch, so the many partitions that suit batch jobs would slow it down.
+    """
+    for_batches = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(for_batches), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, for_batches)
