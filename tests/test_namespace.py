@@ -38,16 +38,17 @@ def files_of(namespace: Namespace, spec: CollectionSpec) -> list[Path]:
     return list(Path(urlparse(namespace.folder.path).path).glob(f"*/*/folder={spec.folder}/*.parquet"))
 
 
-def test_later_writes_override_and_are_compacted(namespace, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "folders_let_go"), [(0.1, 4), (100, 3)])
+def test_later_writes_override_and_are_merged(namespace, monkeypatch, rewrite_share, folders_let_go):
     monkeypatch.setattr("vicinage.sources.namespace._MAX_WRITES", 3)
+    monkeypatch.setattr("vicinage.sources.namespace._REWRITE_SHARE", rewrite_share)
     namespace.create(A, B)
     put(namespace, ("a", "x", 0), ("a", "y", 0), ("A", "x", 0), ("unlisted", "x", 0))
     at_first = namespace.records()
-    for value in (1, 2, 3):
-        assert not namespace.unused_folders()
+    for value in (1, 2, 3, 4):
         put(namespace, ("a", "x", value))
         assert stored(reopened(namespace)) == [("A", "x", 0), ("a", "x", value), ("a", "y", 0)]
-    assert len(namespace.unused_folders()) == 4
+        assert len(namespace.unused_folders()) == (folders_let_go if value >= 3 else 0)
     assert at_first.where("vector[0] = 0").count() == 3
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -18,9 +19,17 @@ def check(spark, folder: str, name: str) -> None:
     assert_matches_sql(all_plans()[name](spark, folder), folder, sql_of(name))
 
 
+@pytest.fixture(scope="module")
+def odd_row_checks(request, spark, sample_dir) -> dict[str, Future]:
+    """Runs the selected checks side by side, since on so few rows each keeps only one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_on_odd_rows"]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, sample_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in all_plans() if sql_of(name)])
-def test_on_odd_rows(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+def test_on_odd_rows(odd_row_checks, name):
+    odd_row_checks[name].result()
 
 
 @pytest.mark.parametrize(

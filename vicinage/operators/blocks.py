@@ -7,6 +7,7 @@ and the matcher, a NumPy function, returns just the pairs worth keeping. Blocks
 * both sides are hashed into tiles, with as many tiles per group as its size calls for.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from vicinage.catalog import is_among
 from vicinage.operators.skew import row_bytes, row_hash, salted_join, total_bytes
 from vicinage.session import checkpoint, empty_frame, observed_checkpoint
 
+_log = logging.getLogger(__name__)
+
 # Yields (left row numbers, right row numbers, *computed columns), all of one length.
 Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[tuple]]
 _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
@@ -56,6 +59,7 @@ def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column)
     """Prepare a side that is likely to be small. It is broadcast if its size allows, up to ``max_rows``."""
     kept, totals = observed_checkpoint(frame, rows=F.count("*"), size=total_bytes(frame), **aggregates)
     is_small = totals["rows"] <= max_rows and totals["size"] <= settings.BROADCAST_BYTES.get(frame.sparkSession)
+    _log.debug("%s rows, %s bytes: %s", totals["rows"], totals["size"], "broadcast" if is_small else "shuffle")
     return Prepared(kept, totals, kept.toArrow() if is_small else None)
 
 
@@ -104,6 +108,12 @@ def _groups(batch: pa.RecordBatch, on: list[str]) -> dict[tuple, np.ndarray]:
     return dict(zip(keys, np.split(order, starts[1:])))
 
 
+def _rows(batch: pa.RecordBatch, ascending: np.ndarray) -> pa.RecordBatch:
+    """Sorted files give unbroken runs of rows, which need no copy."""
+    first, count = ascending[0], len(ascending)
+    return batch.slice(first, count) if ascending[-1] - first == count - 1 else batch.take(ascending)
+
+
 def _merged(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in fewer, larger batches."""
     pending, size = [], 0
@@ -122,7 +132,7 @@ def _match_groups(
     a: pa.RecordBatch, b: pa.RecordBatch, on: list[str], match: _BlockFunction
 ) -> Iterator[pa.RecordBatch]:
     a_groups, b_groups = _groups(a, on), _groups(b, on)
-    matched = (match(a.take(rows), b.take(b_groups[key])) for key, rows in a_groups.items() if key in b_groups)
+    matched = (match(_rows(a, rows), _rows(b, b_groups[key])) for key, rows in a_groups.items() if key in b_groups)
     return _merged(chain.from_iterable(matched), _OUTPUT_BYTES)
 
 
@@ -138,7 +148,7 @@ def _against_broadcast(
         if len(values) <= _MAX_FILTER_VALUES:
             large = large.where(is_among(name, values.to_pylist()))
     shared = spark.sparkContext.broadcast(pa.concat_batches(small.to_batches()))
-    buffer_bytes = 2 * settings.TILE_BYTES.get(spark)
+    buffer_bytes = settings.TILE_BYTES.get(spark)
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _merged(batches, buffer_bytes):

@@ -6,6 +6,7 @@ They are always measured by Euclidean distance; under COSINE the vectors are sca
 All collections are learned together, which is why this does not use one MLlib model for each.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -25,6 +26,8 @@ from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_
 from vicinage.operators.vector_sums import mean_vectors
 from vicinage.session import checkpoint
 
+_log = logging.getLogger(__name__)
+
 CELL = ["collection_name", "cell"]
 CELL_COLUMNS = [*CELL, "centre", "record_count", "squared_error", "radius"]
 
@@ -212,5 +215,6 @@ def settled_partition(points: DataFrame, cell_count: CellCount = root_of_vectors
         parts.append(Partition(members.where(~again).drop("cell_scale"), cells.where(~again).select(*CELL_COLUMNS)))
         if not names:
             return Partition(*(reduce(DataFrame.unionByName, frames) for frames in zip(*parts)))
+        _log.info("centres not settled after %d passes: %s", len(parts), names)
         points = members.where(again).select(*points.columns)
         centres = _numbered(cells.where(again).where("record_count > 0").withColumn("centre", better), "cell")

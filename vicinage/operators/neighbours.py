@@ -12,6 +12,7 @@ Both sides have ``collection_name``, ``metric`` and a usable ``vector`` (see ``C
 All three give the same, exact result unless ``Pruning.reach`` is lowered.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -33,11 +34,15 @@ from vicinage.operators.scoring import match_nearest, match_within
 from vicinage.operators.skew import top_per_group
 from vicinage.session import checkpoint
 
+_log = logging.getLogger(__name__)
+
 COLLECTION = ["collection_name"]
 POINT = ["collection_name", "metric", "vector"]
 HIT_VALUES = "distance double, hit_rank int"
 NEAREST_FIRST = ["distance", "record_key"]
 
+_CORES_PER_MERGE = 32
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -85,6 +90,7 @@ def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Wor
         names = _larger_than(records.where(in_collections(busy)), direct_rows)
     if not names:
         return Workload((prepared, records.drop("metric")), None, totals["topk"])
+    _log.info("searching through cells: %s", names)
     is_crowded = in_collections(names)
     direct = queries.where(~is_crowded), records.where(~is_crowded).drop("metric")
     return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), totals["topk"])
@@ -104,8 +110,12 @@ def without_masses_of_copies(records: DataFrame, alike: Sequence[str], keep: int
 
 
 def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int | None) -> DataFrame:
-    """Rank each query's candidates by distance, then key, and keep its ``topk`` first."""
-    return top_per_group(candidates, ids, NEAREST_FIRST, max_topk or 0, "hit_rank").where("hit_rank <= topk")
+    """Rank each query's candidates by distance, then key, and keep its ``topk`` first.
+
+    Every block has already cut its list, so one task keeps up with what dozens of cores find for a query.
+    """
+    salts = candidates.sparkSession.sparkContext.defaultParallelism // _CORES_PER_MERGE
+    return top_per_group(candidates, ids, NEAREST_FIRST, max_topk or 0, "hit_rank", salts).where("hit_rank <= topk")
 
 
 def probe_for_nearest(

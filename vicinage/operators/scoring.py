@@ -45,27 +45,36 @@ def _sum_in_order(terms: np.ndarray) -> np.ndarray:
 
 
 class _Screen:
-    """Bounds on distances: ``lower <= distance <= lower + query_margin + record_margin``."""
+    """Bounds on distances: ``lower <= distance <= lower + query_margin + record_margin``.
+
+    A squared distance is ``|q|² + |v|² - 2 q·v``, and a cosine distance is half that of the unit vectors. Two extra
+    columns bring the squared lengths, less the greatest possible rounding error, into the one matrix product.
+    """
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray, dtype: type):
-        terms = queries.shape[1] + 8
-        floor = terms * float(np.finfo(dtype).tiny)
-        if metric == COSINE:
-            queries, records = unit_rows(queries) * np.sqrt(0.5), unit_rows(records) * np.sqrt(0.5)
-            floor += terms * 4 * float(np.finfo(np.float64).eps)
-        if metric != IP:
-            # The error grows with the vectors' lengths, so measure them from the middle of the data.
-            origin = np.sort(records[:31], axis=0)[min(len(records), 31) // 2]
-            queries, records = queries - origin, records - origin
-        query_squares, record_squares = squared_lengths(queries), squared_lengths(records)
-        error = terms * float(np.finfo(dtype).eps)
-        query_error, record_error = error * query_squares + floor, error * record_squares
-        self.query_margin, self.record_margin = 2 * query_error, 2 * record_error
-        self.largest = float(np.finfo(dtype).max)
-        factor, lengths = (-1.0, 0.0) if metric == IP else (-2.0, 1.0)
-        left = [factor * queries, lengths * query_squares - query_error, np.ones(len(queries))]
-        right = [records, np.ones(len(records)), lengths * record_squares - record_error]
-        self._left, self._right = np.column_stack(left).astype(dtype), np.column_stack(right).astype(dtype)
+        dim, precision = queries.shape[1], np.finfo(dtype)
+        relative = (dim + 8) * float(precision.eps)
+        absolute = (dim + 8) * (4 * float(np.finfo(np.float64).eps) if metric == COSINE else float(precision.tiny))
+
+        def scaled(matrix: np.ndarray) -> np.ndarray:
+            return unit_rows(matrix) * np.sqrt(0.5) if metric == COSINE else matrix
+
+        # The error grows with the vectors' lengths, so where possible they are measured from the middle of the data.
+        origin = 0.0 if metric == IP else np.sort(scaled(records[:31]), axis=0)[min(len(records), 31) // 2]
+
+        def extended(matrix: np.ndarray, factor: float, length_column: int) -> tuple[np.ndarray, np.ndarray]:
+            columns, errors = np.ones((len(matrix), dim + 2), dtype), np.empty(len(matrix))
+            for part in steps(len(matrix), _RECORD_STEP):
+                vectors = scaled(matrix[part]) - origin
+                squares = squared_lengths(vectors)
+                errors[part] = relative * squares + absolute
+                columns[part, :dim] = factor * vectors
+                columns[part, length_column] = (0.0 if metric == IP else squares) - errors[part]
+            return columns, 2 * errors
+
+        self._left, self.query_margin = extended(queries, -1.0 if metric == IP else -2.0, dim)
+        self._right, self.record_margin = extended(records, 1.0, dim + 1)
+        self.largest = float(precision.max)
 
     def lower(self, rows: np.ndarray | slice, columns: slice) -> np.ndarray:
         return self._left[rows] @ self._right[columns].T
@@ -81,7 +90,8 @@ class Scorer:
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
         self.metric, self.queries, self.records = metric, queries, records
         # Floats are twice as fast as doubles, unless their squares overflow or they let too many pairs pass.
-        self._dtype = np.float32 if max(np.abs(queries).max(), np.abs(records).max()) < 1e15 else np.float64
+        largest = max(queries.max(), -queries.min(), records.max(), -records.min())
+        self._dtype = np.float32 if largest < 1e15 else np.float64
         self._screen = _Screen(metric, queries, records, self._dtype)
 
     @classmethod
@@ -217,7 +227,8 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
     max_dist = queries["max_dist"].to_numpy() if has_radius else np.full(len(topk), np.inf)
     alike = ["vector", "valid_from", "valid_until"] if has_time else ["vector"]
     kept, places_among_copies = _contenders(records, alike, one_per, topk.max())
-    records = records.take(kept)
+    if one_per or len(kept) < records.num_rows:
+        records = records.take(kept)
     keys, groups = records["record_key"], _codes(records[one_per]) if one_per else None
 
     def hide(scores: np.ndarray, rows: np.ndarray, columns: slice) -> None:

@@ -14,7 +14,6 @@ _MAX_HOT_KEYS = 10_000
 
 # Up to this limit Spark cuts each group before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 _MAP_SIDE_LIMIT = 1_000
-_RANKING_SALTS = 1_024
 
 
 def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
@@ -102,9 +101,17 @@ def balanced_join(
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], limit: int, rank: str = "_rank"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    limit: int,
+    rank: str = "_rank",
+    salts: int = 1_024,
 ) -> DataFrame:
-    """The first ``limit`` rows of each group with their rank from 1. No task receives a large group whole."""
+    """The first ``limit`` rows of each group with their rank from 1. No task receives a large group whole.
+
+    Spark applies a small limit before the shuffle. For a larger one, each group is first cut in ``salts`` parts.
+    """
 
     def ranked(frame: DataFrame, *partition: str | Column) -> DataFrame:
         # Spark sorts fastest when its first key tells the rows apart, which a collection's name does not.
@@ -112,6 +119,6 @@ def top_per_group(
         return frame.withColumn(rank, position).where(f"{rank} <= {limit}")
 
     rows = rows.drop(rank).withColumn("_lead", F.xxhash64(*group))
-    if limit > _MAP_SIDE_LIMIT:
-        rows = ranked(rows, *group, F.expr(f"pmod({row_hash(rows)}, {_RANKING_SALTS})"))
+    if limit > _MAP_SIDE_LIMIT and salts > 1:
+        rows = ranked(rows, *group, F.expr(f"pmod({row_hash(rows)}, {salts})"))
     return ranked(rows, *group).drop("_lead")

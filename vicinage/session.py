@@ -15,7 +15,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A namespace has a folder per collection; listing a hundred of them does not need a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Streams and k-means repeat more generated code than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -29,6 +29,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._as_path(self / name))]
 
+    def size_of(self, name: str) -> int:
+        return self._system.getContentSummary(self._as_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._as_path(self / name))
         try:

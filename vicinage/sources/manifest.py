@@ -6,6 +6,7 @@ folders, and a change takes effect when the next numbered manifest appears. A jo
 
 import copy
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from contextlib import contextmanager
 
 from vicinage.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class Manifest:
     def __init__(self, folder: Folder):
@@ -38,6 +41,7 @@ class Manifest:
             if self.state != before:
                 version = self.state["version"] = before["version"] + 1
                 self._folder.write_text(f"_manifest/{version:010d}.json", json.dumps(self.state, indent=1))
+                _log.info("published version %d of %s", version, self._folder.path)
         except BaseException:
             self.state = before
             raise

@@ -58,8 +58,9 @@ _COLUMNS = {
 _SORT_ORDER = {"records": ["cell", "record_key"], "cells": ["cell"]}
 _CELLS_PER_RUN = 16
 
-# A collection with more writes than this is rewritten as one.
-_MAX_WRITES = 16
+# Beyond this many writes, a collection's later ones are merged with each other. The first, which may be huge, is
+# only rewritten along with them once they amount to this share of it.
+_MAX_WRITES, _REWRITE_SHARE = 16, 0.1
 
 
 def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWriter:
@@ -70,6 +71,10 @@ def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWr
     return spread.sortWithinPartitions("folder", *order).write.partitionBy("folder")
 
 
+def _newest(records: DataFrame) -> DataFrame:
+    return top_per_group(records, RECORD, [F.desc("write_number")], 1).drop("_rank")
+
+
 class Namespace:
     """Opens the namespace at a path, which need not exist yet."""
 
@@ -161,7 +166,7 @@ class Namespace:
         updates = self._read("records", later)
         untouched = first.join(updates.select(*RECORD), RECORD, "left_anti")
         if any(len(writes) > 2 for writes in folders):
-            updates = top_per_group(updates, RECORD, [F.desc("write_number")], 1).drop("_rank")
+            updates = _newest(updates)
         return untouched.unionByName(updates)
 
     def is_empty(self) -> bool:
@@ -172,9 +177,7 @@ class Namespace:
         with self.atomic():
             for name, folder in self._write("records", records, self.catalog).items():
                 self._collections[name]["records"].append(folder)
-            scattered = [name for name, entry in self._collections.items() if len(entry["records"]) > _MAX_WRITES]
-            if scattered:
-                self.compact(scattered)
+            self._merge_scattered()
 
     def replace_records(self, records: DataFrame, names: Iterable[str] | None = None) -> None:
         """Make these the only records of the named collections, or of all."""
@@ -240,6 +243,22 @@ class Namespace:
         unused = set(found) - self._current_folders()
         return [self.folder / folder for folder in sorted(unused) if not folder.endswith("_SUCCESS")]
 
+    def _merge_scattered(self) -> None:
+        outgrown, bases, updates = [], {}, []
+        for name, entry in self._collections.items():
+            if len(entry["records"]) > _MAX_WRITES:
+                first, *later = entry["records"]
+                if sum(map(self.folder.size_of, later)) >= _REWRITE_SHARE * self.folder.size_of(first):
+                    outgrown.append(name)
+                else:
+                    bases[name] = first
+                    updates += later
+        if outgrown:
+            self.compact(outgrown)
+        if bases:
+            for name, folder in self._write("records", _newest(self._read("records", updates)), self.catalog).items():
+                self._collections[name]["records"] = [bases[name], folder]
+
     def _current_folders(self) -> set[str]:
         lists = [entry[table] for entry in self._collections.values() for table in _COLUMNS]
         lists += [report["folders"] for report in self._manifest.state["reports"].values()]

@@ -1,5 +1,6 @@
 """Apply each micro-batch to a namespace exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from vicinage.session import checkpoint, empty_frame
 from vicinage.sources.namespace import Namespace
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 def into_namespace(
@@ -39,9 +41,10 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     A stream copies the session's settings as it starts. Adaptive execution never merges its state partitions, and
     each costs a file per batch, so the many partitions that suit batch jobs would slow it down.
     """
-    for_batches = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(for_batches), spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, for_batches)
+    with _STARTING:
+        for_batches = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(for_batches), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, for_batches)
