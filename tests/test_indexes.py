@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import check_cells, check_list, distances, grouped, load_points, recall_by, select
 from tests.comparing import assert_matches_sql
+from tests.frames import frame
 from vicinage import Namespace
 from vicinage.jobs import tuning
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, search
@@ -26,7 +28,7 @@ from vicinage.plans.common_sql import (
     usable_rows,
 )
 from vicinage.plans.loading_sql import BULK_RELOAD
-from vicinage.sources.inputs import Inputs
+from vicinage.sources.inputs import SCHEMAS, Inputs
 
 IS_HNSW = "index_type = 'HNSW'"
 
@@ -61,6 +63,21 @@ def test_recall_under_each_metric(spark, sample_dir, points, requests, any_limit
     assert min(recalls.values()) >= 0.9
 
 
+def test_recall_holds_for_vectors_without_any_clusters(spark, tmp_path):
+    random, metrics = np.random.default_rng(3), ["L2", "IP", "COSINE"]
+    vectors = iter(random.normal(size=(20_000, 48)).astype(np.float32).tolist())
+    tables = {
+        "vec_collections": [(metric, 48, "HNSW", metric, {}) for metric in metrics],
+        "vec_records": [(metric, str(key), next(vectors), {}) for metric in metrics for key in range(6_000)],
+        "knn_requests": [(number, None, metrics[number % 3], 10, next(vectors)) for number in range(150)],
+    }
+    for table, rows in tables.items():
+        pq.write_table(frame(spark, SCHEMAS[table], rows).toArrow(), tmp_path / f"{table}.parquet")
+    folder = str(tmp_path)
+    hits, requests = indexing.knn_approx(spark, folder), select(folder, f"FROM {REQUESTS}")
+    assert min(recall_by(lambda request: request["metric"], hits, requests, load_points(folder), 10).values()) >= 0.9
+
+
 def test_flat_collections_are_exact_and_effort_buys_recall(spark, sample_dir, requests):
     def promised_recall(request: dict) -> float:
         effort = request["ef_search"] if (request["ef_search"] or 0) > 0 else 100

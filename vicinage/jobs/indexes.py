@@ -41,6 +41,7 @@ def save_index(namespace: Namespace, catalog: Catalog, records: DataFrame, index
         "collection_name",
         "0 as cell",
         "array_repeat(0F, dim) as centre",
+        "1 as spread",
         "0L as record_count",
         "0D as squared_error",
         "0D as radius",

@@ -43,7 +43,7 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
     )
     # A radius never shrinks here. One that is too large costs a search some time, but never a neighbour.
     corrected = cells.unionByName(changes, allowMissingColumns=True).groupBy(*CELL).agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in ("centre", "built_count", "built_error")),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("centre", "spread", "built_count", "built_error")),
         F.expr("sum(record_count) as record_count"),
         F.expr("greatest(sum(squared_error), 0D) as squared_error"),
         F.expr("max(radius) as radius"),

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from vicinage import settings
 from vicinage.catalog import in_collections, with_collection_value
-from vicinage.functions.distance import COSINE, L2, l2_distance
+from vicinage.functions.distance import L2, l2_distance
 from vicinage.operators.blocks import Prepared, join_blocks, prepare
-from vicinage.operators.scoring import Scorer, first_of_each, squared_lengths, to_matrix, to_vectors
+from vicinage.operators.sample_fit import FITTED_SCHEMA, fit_sample, in_cell_space
+from vicinage.operators.scoring import Scorer, first_of_each, to_matrix
 from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group
 from vicinage.operators.vector_sums import mean_vectors
 from vicinage.session import checkpoint
@@ -29,12 +30,11 @@ from vicinage.session import checkpoint
 _log = logging.getLogger(__name__)
 
 CELL = ["collection_name", "cell"]
-CELL_COLUMNS = [*CELL, "centre", "record_count", "squared_error", "radius"]
+CELL_COLUMNS = [*CELL, "centre", "spread", "record_count", "squared_error", "radius"]
 
 _SAMPLE_PER_CENTRE = 48
 # Vectors are drawn independently, so the expected sample must be large enough never to come out empty.
 _LEAST_SAMPLE = 64
-_SAMPLE_PASSES = 10
 _MAX_FULL_PASSES = 25
 # Centres are settled once moving them to their cells' means would lower the total error by less than this share.
 _SETTLED_GAIN = 0.08
@@ -49,7 +49,7 @@ class Partition(NamedTuple):
     members: DataFrame
     """The points, with their ``cell`` and their squared ``centre_distance``."""
     cells: DataFrame
-    """One row per cell: its ``centre``, ``record_count``, ``squared_error`` and ``radius``."""
+    """One row per cell: its ``centre``, ``spread``, ``record_count``, ``squared_error`` and ``radius``."""
 
 
 def root_of_vectors(_name: str, vectors: int, _distinct: int) -> int:
@@ -61,47 +61,9 @@ def root_of_distinct_vectors(name: str, vectors: int, distinct: int) -> int:
     return root_of_vectors(name, min(vectors, distinct), distinct)
 
 
-def in_cell_space(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A block's vectors as the cells see them, and the lengths that they were divided by."""
-    matrix = to_matrix(points["vector"])
-    if points["metric"][0].as_py() != COSINE:
-        return matrix, np.ones(len(matrix))
-    lengths = np.sqrt(squared_lengths(matrix))
-    return matrix / lengths[:, None], lengths
-
-
-def _fit_sample(sample: pa.Table) -> pa.Table:
-    """Weighted k-means++ on one bounded sample. Sorting and a fixed seed make it repeatable."""
-    block = pa.concat_batches(sample.sort_by("_draw").to_batches())
-    points, weights = in_cell_space(block)[0], block["_copies"].to_numpy().astype(np.float64)
-    origin = np.median(points, axis=0)
-    random = np.random.default_rng(0)
-
-    seeds = [int(weights.argmax())]
-    errors = squared_lengths(points - points[seeds[0]])
-    while len(seeds) < block["_centres"][0].as_py() and errors.any():
-        mass = np.cumsum(errors * weights)
-        seeds.append(int(np.searchsorted(mass, (1 - random.random()) * mass[-1])))
-        errors = np.minimum(errors, squared_lengths(points - points[seeds[-1]]))
-
-    centres, owners, shifted = points[seeds], None, np.column_stack([points - origin, np.ones(len(points))])
-    for _ in range(_SAMPLE_PASSES):
-        scorers = np.column_stack([origin - centres, squared_lengths(centres - origin) / 2])
-        previous, owners = owners, (shifted @ scorers.T).argmin(axis=1)
-        if np.array_equal(previous, owners):
-            break
-        order = np.argsort(owners, kind="stable")
-        starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
-        sums = np.add.reduceat(points[order] * weights[order, None], starts)
-        centres = sums / np.add.reduceat(weights[order], starts)[:, None]
-
-    labels = block.select(["collection_name", "_region"]).take(np.zeros(len(centres), np.int64))
-    return pa.Table.from_batches([labels.append_column("centre", to_vectors(centres.astype(np.float32)))])
-
-
 def _numbered(centres: DataFrame, *order: str) -> Prepared:
     cell = F.row_number().over(Window.partitionBy("collection_name").orderBy(*order)) - 1
-    return prepare(centres.select("collection_name", cell.alias("cell"), "centre"))
+    return prepare(centres.select("collection_name", cell.alias("cell"), "centre", "spread"))
 
 
 def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[str, int], level: int = 0) -> Prepared:
@@ -116,7 +78,7 @@ def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[st
         with_collection_value(points, "_rate", "double", {name: sampled[name] / distinct[name] for name in wanted})
         .withColumn("_draw", F.expr(f"xxhash64({level}, vector)"))
         .where("pmod(_draw, 1L << 40) < _rate * (1L << 40)")
-        .groupBy("_draw", "collection_name", "metric")
+        .groupBy("_draw", "collection_name", "metric", "_rate")
         .agg(F.expr("first(vector) as vector"), F.expr("count(*) as _copies"), F.expr("0 as _region"))
     )
     sample = with_collection_value(sample, "_centres", "bigint", wanted)
@@ -131,8 +93,7 @@ def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[st
         quotas = sample.groupBy(*CELL, "_centres").count().select(*CELL, quota.alias("_centres"))
         sample = sample.drop("_centres").join(quotas, CELL).withColumn("_region", F.col("cell"))
         sample = top_per_group(sample, CELL, ["_draw"], 4 * per_task * _SAMPLE_PER_CENTRE)
-    schema = "collection_name string, _region int, centre array<float>"
-    centres = sample.groupBy("collection_name", "_region").applyInArrow(_fit_sample, schema)
+    centres = sample.groupBy("collection_name", "_region").applyInArrow(fit_sample, FITTED_SCHEMA)
     return _numbered(centres, "_region", "centre")
 
 

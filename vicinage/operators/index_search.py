@@ -30,6 +30,7 @@ DEFAULT_EF_SEARCH = 100
 EF_SEARCH_PARAM = "index.ef_search"
 
 # At the default M a query visits one cell per ten units of ef_search. M scales that, within these limits.
+# Where neighbours were found to spread over more cells, the default effort visits all of those.
 _DEFAULT_M, _LEAST_M, _GREATEST_M = 16, 12, 64
 _EFFORT_PER_CELL = 10
 _RECORDS_PER_HIT = 6
@@ -52,6 +53,7 @@ def with_budgets(queries: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Da
     return with_collection_value(queries, "_m", "int", factors).selectExpr(
         *unique(*ids, *POINT, "topk"),
         f"greatest(2, ceil({effort} * {factor} / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
+        f"sqrt({effort} / {DEFAULT_EF_SEARCH}) as spreads",
         f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )
 
@@ -81,7 +83,7 @@ def nearest_approx(
     members, cells = index
     if where is not None:
         members = members.where(where)
-        cells = cells.select(*CELL, "centre").join(tally_cells(members), CELL)
+        cells = cells.select(*CELL, "centre", "spread").join(tally_cells(members), CELL)
     return search_cells(choose_cells(queries, cells, catalog, ids), members, ids)
 
 

@@ -4,7 +4,7 @@ Routing returns *probes*: the query's row once per chosen ``cell``, with that ce
 If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 
 from vicinage.functions.distance import COSINE, IP
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
-from vicinage.operators.cells import CELL, in_cell_space
+from vicinage.operators.cells import CELL
+from vicinage.operators.sample_fit import cell_scores, in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 17
 
-# Under IP the best record of a cell lies beyond its centre, by roughly this share of the cell's radius.
-_IP_OVERHANG = 0.5
-
 
 def routing_table(cells: DataFrame) -> Prepared:
     return prepare(cells.where("record_count > 0"))
@@ -43,23 +41,20 @@ def visit_cells(
     return join_blocks(probes, members, CELL, matcher, asking, returned, computed, right_rows="record_count")
 
 
-def _cell_scores(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
-    """For runs of queries, a score per cell that is lower where near records are more likely."""
-    points, centres = in_cell_space(queries)[0], to_matrix(cells["centre"])
+def _in_steps(score: Callable, queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+    """``score(metric, points, centres, radii)`` for one run of queries after another."""
+    metric, points = queries["metric"][0].as_py(), in_cell_space(queries)[0]
+    centres, radii = to_matrix(cells["centre"]), cells["radius"].to_numpy()
     for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
-        dots = points[part] @ centres.T
-        if queries["metric"][0].as_py() == IP:
-            lengths = np.sqrt(squared_lengths(points[part]))
-            yield part, -dots - _IP_OVERHANG * np.outer(lengths, cells["radius"].to_numpy())
-        else:
-            yield part, squared_lengths(centres) / 2 - dots
+        yield part, score(metric, points[part], centres, radii)
 
 
 def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
     counts = cells["record_count"].to_numpy()
-    min_cells, min_records = queries["min_cells"].to_numpy(), queries["min_records"].to_numpy()
+    by_spread = np.ceil(queries["spreads"].to_numpy() * cells["spread"].to_numpy().mean()).astype(np.int64)
+    min_cells, min_records = np.maximum(queries["min_cells"].to_numpy(), by_spread), queries["min_records"].to_numpy()
     fewest_records = np.cumsum(np.sort(counts))
-    for part, scores in _cell_scores(queries, cells):
+    for part, scores in _in_steps(cell_scores, queries, cells):
         enough = np.searchsorted(fewest_records, min_records[part].max()) + 1
         most = min(len(counts), max(min_cells[part].max(), enough))
         best = np.argpartition(scores, most - 1, axis=1)[:, :most]
@@ -70,13 +65,13 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
 
 
 def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] = ()) -> DataFrame:
-    """The most promising cells, until they number ``min_cells`` and hold ``min_records`` records."""
-    return _route(queries, cells, _match_budget, ["min_cells", "min_records", *leave_out])
+    """The most promising cells: ``min_cells``, ``spreads`` times their ``spread``, and enough for ``min_records``."""
+    return _route(queries, cells, _match_budget, ["min_cells", "spreads", "min_records", *leave_out])
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
     counts, topk = cells["record_count"].to_numpy() * (cells["cell"].to_numpy() >= 0), queries["topk"].to_numpy()
-    for part, scores in _cell_scores(queries, cells):
+    for part, scores in _in_steps(cell_scores, queries, cells):
         scores[counts < np.minimum(topk[part, None], counts.max())] = np.inf
         yield np.arange(part.start, part.stop), scores.argmin(axis=1)
 
@@ -109,10 +104,8 @@ def least_distances(
 
 
 def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float, radius: str) -> Iterator[tuple]:
-    metric, max_dist = queries["metric"][0].as_py(), queries[radius].to_numpy()
-    points, centres, radii = in_cell_space(queries)[0], to_matrix(cells["centre"]), cells["radius"].to_numpy()
-    for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
-        needed = least_distances(metric, points[part], centres, radii, reach) <= max_dist[part, None]
+    for part, least in _in_steps(partial(least_distances, reach=reach), queries, cells):
+        needed = least <= queries[radius].to_numpy()[part, None]
         if "seed_cell" in queries.schema.names:
             needed |= queries["seed_cell"].to_numpy()[part, None] == cells["cell"].to_numpy()
         if "first_turn" in queries.schema.names:

@@ -1,0 +1,86 @@
+"""The step of learning cells that runs inside one task, on a bounded sample of one collection or region."""
+
+import numpy as np
+import pyarrow as pa
+
+from vicinage.functions.distance import COSINE, IP
+from vicinage.operators.scoring import squared_lengths, to_matrix, to_vectors
+
+FITTED_SCHEMA = "collection_name string, _region int, centre array<float>, spread int"
+
+_PASSES = 10
+
+# Under IP the best record of a cell lies beyond its centre, by roughly this share of the cell's radius.
+_IP_OVERHANG = 0.5
+
+# ``spread`` is how many of a vector's most promising cells hold this share of its ten nearest neighbours.
+_SPREAD_SHARE, _SPREAD_NEIGHBOURS, _SPREAD_QUERIES = 0.975, 10, 128
+
+
+def in_cell_space(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A block's vectors as the cells see them, and the lengths that they were divided by."""
+    matrix = to_matrix(points["vector"])
+    if points["metric"][0].as_py() != COSINE:
+        return matrix, np.ones(len(matrix))
+    lengths = np.sqrt(squared_lengths(matrix))
+    return matrix / lengths[:, None], lengths
+
+
+def cell_scores(metric: str, points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each point, a score per cell that is lower where its neighbours are more likely."""
+    if metric == IP:
+        return -points @ centres.T - _IP_OVERHANG * np.outer(np.sqrt(squared_lengths(points)), radii)
+    return squared_lengths(centres) / 2 - points @ centres.T
+
+
+def _seeds(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007). It stops early if the distinct points run out."""
+    random, chosen = np.random.default_rng(0), [int(weights.argmax())]
+    errors = squared_lengths(points - points[chosen[0]])
+    while len(chosen) < count and errors.any():
+        mass = np.cumsum(errors * weights)
+        chosen.append(int(np.searchsorted(mass, (1 - random.random()) * mass[-1])))
+        errors = np.minimum(errors, squared_lengths(points - points[chosen[-1]]))
+    return points[chosen]
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres, none of them without points, and each point's cell."""
+    centres, homes, origin = _seeds(points, weights, count), None, np.median(points, axis=0)
+    shifted = np.column_stack([points - origin, np.ones(len(points))])
+    for _ in range(_PASSES):
+        scores = shifted @ np.column_stack([origin - centres, squared_lengths(centres - origin) / 2]).T
+        previous, homes = homes, np.unique(scores.argmin(axis=1), return_inverse=True)[1]
+        order = np.argsort(homes, kind="stable")
+        starts = np.flatnonzero(np.diff(homes[order], prepend=-1))
+        sums = np.add.reduceat(points[order] * weights[order, None], starts)
+        centres = sums / np.add.reduceat(weights[order], starts)[:, None]
+        if np.array_equal(previous, homes):
+            break
+    return centres, homes
+
+
+def _spread(metric: str, points: np.ndarray, centres: np.ndarray, homes: np.ndarray, sample_rate: float) -> int:
+    """A few cells for clustered vectors, and most of them for vectors that fill many dimensions evenly."""
+    queries, radii = points[:_SPREAD_QUERIES], np.zeros(len(centres))
+    np.maximum.at(radii, homes, np.sqrt(squared_lengths(points - centres[homes])))
+    places = cell_scores(metric, queries, centres, radii).argsort(axis=1).argsort(axis=1)
+
+    scores = cell_scores(metric, queries, points, np.zeros(len(points)))
+    np.fill_diagonal(scores, np.inf)
+    count = min(len(points), 1 + int((_SPREAD_NEIGHBOURS - 1) * sample_rate))
+    neighbours = np.argpartition(scores, count - 1, axis=1)[:, :count]
+    return 1 + int(np.quantile(np.take_along_axis(places, homes[neighbours], axis=1), _SPREAD_SHARE))
+
+
+def fit_sample(sample: pa.Table) -> pa.Table:
+    """Up to ``_centres`` centres, with their ``spread``. Sorting the sample and a fixed seed make this repeatable."""
+    block = pa.concat_batches(sample.sort_by("_draw").to_batches())
+    (first,) = block.select(["metric", "_centres", "_rate"])[:1].to_pylist()
+    points = in_cell_space(block)[0]
+    centres, homes = _k_means(points, block["_copies"].to_numpy(), first["_centres"])
+    spread = _spread(first["metric"], points, centres, homes, first["_rate"])
+
+    fitted = sample.select(["collection_name", "_region"]).take(np.zeros(len(centres), np.int64))
+    fitted = fitted.append_column("centre", to_vectors(centres.astype(np.float32)))
+    return fitted.append_column("spread", pa.array([spread] * len(centres), pa.int32()))

@@ -47,6 +47,7 @@ _COLUMNS = {
         "collection_name": "string",
         "cell": "int",
         "centre": "array<float>",
+        "spread": "int",
         "record_count": "bigint",
         "squared_error": "double",
         "radius": "double",
