@@ -88,6 +88,12 @@ def test_radius_pairs_and_links_with_records_on_the_boundary(cloud):
     assert np.array_equal(reachable(links, *scores.shape), reachable(expected, *scores.shape))
 
 
+def test_a_clump_gives_far_fewer_links_than_pairs():
+    clump = np.random.default_rng(0).normal(scale=0.01, size=(400, 4)).astype(np.float32)
+    sides = blocks("L2", clump, clump[:50], {"max_dist": np.ones(len(clump))}, {})
+    assert len(pairs_of(scoring.match_links(*sides))) < 1.5 * len(clump)
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(clouds())
 def test_no_record_is_nearer_than_its_cells_bound(cloud):

@@ -19,7 +19,7 @@ from vicinage.functions.vectors import is_usable, is_valid
 FLAT, HNSW = "FLAT", "HNSW"
 INDEX_TYPES = (FLAT, HNSW)
 
-# A catalog is held in memory and broadcast, so its size is checked.
+# This bounds the catalog, and with it every frame of one row per collection that is collected or broadcast.
 MAX_COLLECTIONS = 100_000
 
 # Values for up to this many collections are looked up in a constant map, which saves the job that a join needs.

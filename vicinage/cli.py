@@ -130,9 +130,8 @@ def _report(namespace: Namespace, args: Arguments) -> DataFrame:
 
 def _nearest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the rows of a Parquet file that are nearest to one vector."""
-    rows = spark.read.schema(f"{args.key}, {args.column} array<float>").parquet(args.path)
     spec = CollectionSpec("file", args.dim, metric=args.metric)
-    return Collection(spec, rows.toDF("record_key", "vector")).knn(args.query, args.k)
+    return Collection.from_parquet(spark, args.path, spec, args.key, args.column).knn(args.query, args.k)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:

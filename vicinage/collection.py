@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.catalog import FLAT, Catalog, CollectionSpec, is_among
@@ -46,6 +46,12 @@ class Collection:
             records = records.withColumn("attrs", F.expr("cast(map() as map<string, string>)"))
         self._records = records
 
+    @staticmethod
+    def from_parquet(spark: SparkSession, path: str, spec: CollectionSpec, key: str, vector: str) -> "Collection":
+        """A file's rows as a collection, given its ``key`` column with its type, and its ``vector`` column."""
+        rows = spark.read.schema(f"{key}, {vector} array<float>").parquet(path)
+        return Collection(spec, rows.toDF("record_key", "vector"))
+
     @property
     def records(self) -> DataFrame:
         return self._records.select(F.col("record_key").cast("string"), F.col("vector").cast("array<float>"), "attrs")

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from vicinage.functions.distance import COSINE, IP
-from vicinage.operators.scoring import squared_lengths, to_matrix, to_vectors
+from vicinage.operators.scoring import run_starts, squared_lengths, to_matrix, to_vectors
 
 FITTED_SCHEMA = "collection_name string, _region int, centre array<float>, spread int"
 
@@ -52,7 +52,7 @@ def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.nd
         scores = shifted @ np.column_stack([origin - centres, squared_lengths(centres - origin) / 2]).T
         previous, homes = homes, np.unique(scores.argmin(axis=1), return_inverse=True)[1]
         order = np.argsort(homes, kind="stable")
-        starts = np.flatnonzero(np.diff(homes[order], prepend=-1))
+        starts = run_starts(homes[order])
         sums = np.add.reduceat(points[order] * weights[order, None], starts)
         centres = sums / np.add.reduceat(weights[order], starts)[:, None]
         if np.array_equal(previous, homes):

@@ -5,7 +5,8 @@ a ``key_pattern``; a radius, ``vector`` with ``max_dist``; and ``conditions`` on
 if it is null or its columns are left out, and record columns that no option needs are not read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from vicinage.catalog import Catalog
 from vicinage.functions.attributes import attr, numeric_attr, passes_conditions, with_numeric_operands
 from vicinage.functions.patterns import matches_translated, translate_column
 from vicinage.functions.vectors import is_usable
-from vicinage.operators.neighbours import nearest, within
-from vicinage.operators.skew import balanced_join
+from vicinage.operators.neighbours import COLLECTION, nearest, within
+from vicinage.operators.skew import balanced_join, measure
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import accepted
 from vicinage.session import checkpoint
@@ -44,30 +45,33 @@ def check_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     return checkpoint(checked.withColumn("reason", reason).drop("dim"))
 
 
-def _passing(records: DataFrame, scans: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The records once per scan whose pattern and conditions they pass."""
+def _filter_of(scans: DataFrame) -> Callable[..., DataFrame]:
+    """A function that gives records once per scan whose pattern and conditions they pass."""
     tests: dict[str, Column] = {}
     if "_pattern" in scans.columns:
         pattern = F.col("_pattern")
         tests["_pattern"] = pattern["regex"].isNull() | matches_translated(F.col("record_key"), pattern)
     if "_conditions" in scans.columns:
         tests["_conditions"] = passes_conditions(F.col("_conditions"))
-    paired = balanced_join(records, scans.select(*SCAN, *tests), on)
-    for test in tests.values():
-        paired = paired.where(test)
-    return paired.drop(*tests)
+    size = measure(scans.select(*SCAN, *tests))
+
+    def passing(records: DataFrame, on: list[str], which_scans: str = "true") -> DataFrame:
+        paired = balanced_join(records, scans.where(which_scans).select(*SCAN, *tests), on, size=size)
+        return reduce(DataFrame.where, tests.values(), paired).drop(*tests)
+
+    return passing
 
 
 def run_scans(checked: DataFrame, records: DataFrame, catalog: Catalog, with_attrs: bool = False) -> DataFrame:
     """``scan_id``, ``collection_name`` and ``record_key`` (and ``attrs``) of what each checked scan selects."""
     scans = accepted(checked)
-    attrs = ["attrs"] if with_attrs or "_conditions" in scans.columns else []
+    passing, attrs = _filter_of(scans), ["attrs"] if with_attrs or "_conditions" in scans.columns else []
     if "max_dist" not in scans.columns:
-        selected = _passing(records.select(*RECORD, *attrs), scans, ["collection_name"])
+        selected = passing(records.select(*RECORD, *attrs), COLLECTION)
     else:
-        anywhere = _passing(records.select(*RECORD, *attrs), scans.where("max_dist is null"), ["collection_name"])
+        anywhere = passing(records.select(*RECORD, *attrs), COLLECTION, "max_dist is null")
         near = within(scans.where("max_dist is not null"), catalog.usable(records), SCAN, attrs)
-        selected = anywhere.unionByName(_passing(near.drop("distance"), scans, SCAN))
+        selected = anywhere.unionByName(passing(near.drop("distance"), SCAN))
     return selected.select(*SCAN, "record_key", *(attrs if with_attrs else []))
 
 
@@ -84,7 +88,7 @@ def facets(selected: DataFrame, by: str, measure: str) -> DataFrame:
 def nearest_passing(scans: DataFrame, records: DataFrame, catalog: Catalog, k: int) -> DataFrame:
     """The ``k`` records nearest to each scan's vector among those that pass its pattern and conditions."""
     scans = catalog.usable(accepted(check_scans(scans.drop("max_dist"), catalog)))
-    candidates = _passing(catalog.usable(records), scans, ["collection_name"])
+    candidates = _filter_of(scans)(catalog.usable(records), COLLECTION)
     # Each scan searches a collection of its own: the records that it lets through.
     own = {"collection_name": F.col("scan_id").cast("string")}
     return nearest(scans.withColumns(own), candidates.withColumns(own), ["scan_id"], k)

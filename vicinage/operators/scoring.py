@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 from vicinage.functions.distance import COSINE, IP, L2
 
-# The queries and records in one matrix product, chosen so that the scores stay in the processor's cache.
-_QUERY_STEP, _RECORD_STEP = 128, 4_096
+# The queries and records in one matrix product, which keeps its scores to a few megabytes.
+_QUERY_STEP, _RECORD_STEP = 128, 8_192
 _ELEMENTS_PER_STEP = 1 << 16
 
 
@@ -40,6 +40,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(squared_lengths(matrix))[:, None]
 
 
+def run_starts(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative numbers begins."""
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
+
+
+def _true_places(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero``, which is several times slower on a sparse matrix."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def _sum_in_order(terms: np.ndarray) -> np.ndarray:
     return np.add.accumulate(terms, axis=1, out=terms)[:, -1]
 
@@ -74,14 +84,19 @@ class _Screen:
 
         self._left, self.query_margin = extended(queries, -1.0 if metric == IP else -2.0, dim)
         self._right, self.record_margin = extended(records, 1.0, dim + 1)
-        self.largest = float(precision.max)
+        self._reused, self._largest = np.empty(_QUERY_STEP * _RECORD_STEP, dtype), float(precision.max)
 
-    def lower(self, rows: np.ndarray | slice, columns: slice) -> np.ndarray:
-        return self._left[rows] @ self._right[columns].T
+    def within_reach(self, rows: np.ndarray, columns: slice, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the queries may have one of the records within their limit, and those queries' lower bounds."""
+        right = self._right[columns]
+        lower = np.matmul(self._left[rows], right.T, out=self._reused[: len(rows) * len(right)].reshape(len(rows), -1))
+        live = np.flatnonzero(lower.min(axis=1) <= limits)
+        # Copying out the live rows pays only if that spares the later steps a good share of the others.
+        return (live, lower[live]) if len(live) < 0.7 * len(rows) else (np.arange(len(rows)), lower)
 
     def at_most(self, lower: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Which finite bounds are within their query's limit."""
-        return lower <= np.clip(limits, -self.largest, self.largest).astype(lower.dtype)[:, None]
+        return lower <= np.clip(limits, -self._largest, self._largest).astype(lower.dtype)[:, None]
 
 
 class Scorer:
@@ -125,64 +140,75 @@ class Scorer:
         With ``groups``, sorted ascending, only the nearest record of a group counts towards ``topk``.
         ``hide(scores, rows, columns)`` sets the scores of records that a query must not see to infinity.
         """
-        by_topk = np.argsort(topk, kind="stable")
-        for part in steps(len(topk), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))):
-            rows = by_topk[part]
-            wanted, limits, found = topk[rows], max_dist[rows], []
+        for rows in self._runs(np.argsort(topk, kind="stable")):
+            limits, found = max_dist[rows], []
             for columns in steps(len(self.records), _RECORD_STEP):
-                screen = self._screen
-                lower = screen.lower(rows, columns)
+                live, lower = self._screen.within_reach(rows, columns, limits)
+                if not len(live):
+                    continue
                 if hide:
-                    hide(lower, rows, columns)
-
-                # Each strip of records has one no farther than its ceiling, so the k-th ceiling is far enough.
-                width = lower.shape[1]
-                if groups is None:
-                    starts = np.arange(0, width, max(1, width // (4 * int(wanted[-1]) - 3)))
-                else:
-                    starts = np.flatnonzero(np.diff(groups[columns], prepend=-1))
-                ceilings = np.minimum.reduceat(lower, starts, axis=1) + screen.query_margin[rows, None]
-                ceilings += np.maximum.reduceat(screen.record_margin[columns], starts)
-                if groups is not None:
-                    lower[lower > np.repeat(ceilings, np.diff(starts, append=width), axis=1)] = np.inf
-                ceilings.sort(axis=1)
-                far_enough = ceilings[np.arange(len(rows)), np.minimum(wanted, len(starts)) - 1]
-                limits = np.where(wanted <= len(starts), np.minimum(limits, far_enough), limits)
-
-                passed = np.flatnonzero(screen.at_most(lower, limits))
-                found.append((passed // width, passed % width + columns.start, lower.ravel()[passed]))
-                if len(passed) > 8 * wanted.sum() + _RECORD_STEP:
+                    hide(lower, rows[live], columns)
+                wanted = topk[rows[live]]
+                limits[live] = np.minimum(limits[live], self._far_enough(lower, rows[live], columns, wanted, groups))
+                row, column = _true_places(self._screen.at_most(lower, limits[live]))
+                found.append((live[row], column + columns.start, lower[row, column]))
+                if len(row) > 8 * wanted.sum() + _RECORD_STEP:
                     self._sharpen()
-            row, column, lower = map(np.concatenate, zip(*found))
-            still_in = lower <= limits[row]
-            row, column = rows[row[still_in]], column[still_in]
-            distance = self.exact(row, column)
-            near = distance <= max_dist[row]
-            yield row[near], column[near], distance[near]
-
-    def masks(self, max_dist: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Exactly which pairs are within ``max_dist``, as (first row, first column, boolean matrix)."""
-        for rows in steps(len(self.queries), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))):
+            if found:
+                row, column, lower = map(np.concatenate, zip(*found))
+                still_in = lower <= limits[row]
+                row, column = rows[row[still_in]], column[still_in]
+                distance = self.exact(row, column)
+                near = distance <= max_dist[row]
+                yield row[near], column[near], distance[near]
+
+    def _far_enough(
+        self, lower: np.ndarray, rows: np.ndarray, columns: slice, wanted: np.ndarray, groups: np.ndarray | None
+    ) -> np.ndarray:
+        """For each query, a distance within which it has its ``wanted`` number of hits, found without sorting them.
+
+        The records are cut into strips, or by group. Each strip has a record no farther than its ceiling, so the
+        k-th lowest ceiling is far enough. Records that cannot be their group's nearest are struck from ``lower``.
+        """
+        width = lower.shape[1]
+        if groups is None:
+            starts = np.arange(0, width, max(1, width // (4 * int(wanted.max()) - 3)))
+        else:
+            starts = run_starts(groups[columns])
+        ceilings = np.minimum.reduceat(lower, starts, axis=1) + self._screen.query_margin[rows, None]
+        ceilings += np.maximum.reduceat(self._screen.record_margin[columns], starts)
+        if groups is not None:
+            lower[lower > np.repeat(ceilings, np.diff(starts, append=width), axis=1)] = np.inf
+        ceilings.sort(axis=1)
+        kth = ceilings[np.arange(len(rows)), np.minimum(wanted, len(starts)) - 1]
+        return np.where(wanted <= len(starts), kth, np.inf)
+
+    def masks(self, max_dist: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Exactly which pairs are within ``max_dist``, as (query rows, first record, boolean matrix)."""
+        for run in self._runs(np.arange(len(self.queries))):
             for columns in steps(len(self.records), _RECORD_STEP):
-                screen, limits = self._screen, max_dist[rows]
-                lower = screen.lower(rows, columns)
-                near = screen.at_most(lower, limits)
-                if not near.any():
+                screen = self._screen
+                live, lower = screen.within_reach(run, columns, max_dist[run])
+                if not len(live):
                     continue
+                rows, limits = run[live], max_dist[run[live]]
+                near = screen.at_most(lower, limits)
                 margins = screen.query_margin[rows] + screen.record_margin[columns].max()
-                unsure = np.flatnonzero(near & ~screen.at_most(lower, limits - 2 * margins))
-                row, column = np.divmod(unsure, near.shape[1])
-                near[row, column] = self.exact(row + rows.start, column + columns.start) <= limits[row]
-                if len(unsure) > _RECORD_STEP:
+                row, column = _true_places(near & ~screen.at_most(lower, limits - 2 * margins))
+                near[row, column] = self.exact(rows[row], column + columns.start) <= limits[row]
+                if len(row) > _RECORD_STEP:
                     self._sharpen()
-                yield rows.start, columns.start, near
+                yield rows, columns.start, near
+
+    def _runs(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (rows[part] for part in steps(len(rows), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))))
 
 
 def first_of_each(groups: np.ndarray, *order: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers sorted by group and ``order``, and each one's place in its group, from 0."""
     columns = pa.table({str(place): column for place, column in enumerate([groups, *order])})
     rows = pc.sort_indices(columns, [(name, "ascending") for name in columns.column_names]).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff(groups[rows], prepend=-1))
+    starts = run_starts(groups[rows])
     return rows, np.arange(len(rows)) - np.repeat(starts, np.diff(starts, append=len(rows)))
 
 
@@ -251,25 +277,30 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
 def match_within(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
     """All pairs within their query's ``max_dist``; computes their distance."""
     scorer = Scorer.of(queries, records)
-    for first_row, first_column, near in scorer.masks(queries["max_dist"].to_numpy()):
-        row, column = np.divmod(np.flatnonzero(near), near.shape[1])
-        row, column = row + first_row, column + first_column
+    for rows, first_column, near in scorer.masks(queries["max_dist"].to_numpy()):
+        row, column = _true_places(near)
+        row, column = rows[row], column + first_column
         yield row, column, scorer.exact(row, column)
 
 
 def match_links(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
     """Enough of the pairs within ``max_dist`` to connect whatever all of them connect.
 
-    Each query keeps its first match. Queries with the same first match are thereby connected, so for every other
-    record one of them suffices. A dense clump then gives about as many pairs as rows, not their square.
+    Each query keeps its first match, its anchor. Queries with the same anchor are thereby connected, and so are all
+    the records that they match. Between two such sets one pair suffices, so a dense clump gives about as many pairs
+    as it has rows, not their square.
     """
-    scorer = Scorer.of(queries, records)
-    for first_row, first_column, near in scorer.masks(queries["max_dist"].to_numpy()):
-        rows = np.flatnonzero(near.any(axis=1))
-        anchors = near[rows].argmax(axis=1)
-        by_anchor = np.argsort(anchors, kind="stable")
-        starts = np.flatnonzero(np.diff(anchors[by_anchor], prepend=-1))
-        reached = np.bitwise_or.reduceat(np.packbits(near[rows[by_anchor]], axis=1), starts, axis=0)
-        group, column = np.divmod(np.flatnonzero(np.unpackbits(reached, axis=1).view(bool)), 8 * reached.shape[1])
-        linked = np.concatenate([rows, rows[by_anchor[starts]][group]]), np.concatenate([anchors, column])
-        yield linked[0] + first_row, linked[1] + first_column
+    connected_with = np.arange(records.num_rows)
+    for rows, first_column, near in Scorer.of(queries, records).masks(queries["max_dist"].to_numpy()):
+        anchors = near.argmax(axis=1) + first_column
+        linked = np.flatnonzero(near.any(axis=1))
+        linked = linked[np.argsort(anchors[linked], kind="stable")]
+        yield rows[linked], anchors[linked]
+
+        starts = run_starts(anchors[linked])
+        reached = np.bitwise_or.reduceat(np.packbits(near[linked], axis=1), starts, axis=0)
+        group, column = _true_places(np.unpackbits(reached, axis=1).view(bool))
+        speaker, column = linked[starts[group]], column + first_column
+        needed = np.unique(group * records.num_rows + connected_with[column], return_index=True)[1]
+        yield rows[speaker[needed]], column[needed]
+        np.minimum.at(connected_with, column, anchors[speaker])

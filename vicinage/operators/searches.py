@@ -67,28 +67,31 @@ def refresh_hits(
     """Bring hits up to date after writes, so that they equal a fresh search for each query's ``topk``.
 
     ``changed`` has the keys of the written records, ``moved`` those of them that have a usable vector now, and
-    ``records`` all usable records. An unchanged record that was no hit lies beyond the old last hit. So up to
-    that point the old hits and the moved records are all there is, and only queries that find too few there
-    search their whole collection again.
+    ``records`` all usable records.
+
+    A query's *horizon* is its old last hit, or infinity if its list was not full. An unchanged record that was no
+    hit lies beyond it, so up to there the old hits and the moved records are all there is. Only queries that find
+    too few there, or that had no hits at all, search their whole collection again.
     """
     ids = [query_id, "collection_name"]
     hits = hits.join(queries.select(query_id, "topk"), query_id)
-    horizons = hits.where("hit_rank = topk").selectExpr(*ids, "topk", "struct(distance, record_key) as horizon")
+    horizon = "if(hit_rank = topk, struct(distance, record_key), struct(double('inf') as distance, record_key))"
+    horizons = hits.where("hit_rank in (1, topk)").selectExpr(*ids, "topk", f"{horizon} as horizon")
     known = restrict(hits, changed.select(*RECORD), "left_anti").unionByName(nearest(queries, moved, [*ids, "topk"]))
 
-    # A query has at most twice its topk in rows here, and one more for its horizon.
+    # A query has at most twice its topk in rows here, and two for its horizon.
     per_query = Window.partitionBy(query_id)
-    is_short = F.col("horizon").isNotNull() & (F.count("record_key").over(per_query) < F.col("topk"))
+    is_settled = F.expr("horizon.distance = double('inf')") | (F.count("record_key").over(per_query) >= F.col("topk"))
     rank = F.row_number().over(per_query.orderBy(F.asc_nulls_last("distance"), "record_key"))
-    certain = checkpoint(
+    settled = checkpoint(
         known.unionByName(horizons, allowMissingColumns=True)
-        .withColumn("horizon", F.max("horizon").over(per_query))
-        .where("record_key is null or horizon is null or struct(distance, record_key) <= horizon")
-        .withColumns({"is_short": is_short, "hit_rank": rank})
+        .withColumn("horizon", F.min("horizon").over(per_query))
+        .where("record_key is null or struct(distance, record_key) <= horizon")
+        .withColumns({"is_settled": is_settled, "hit_rank": rank})
+        .where("is_settled")
     )
-    searched = nearest(queries.join(certain.where("is_short"), query_id, "left_semi"), records, ids)
-    settled = certain.where("not is_short and record_key is not null and hit_rank <= topk")
-    return searched.unionByName(settled.select(*searched.columns))
+    searched = nearest(queries.join(settled, query_id, "left_anti"), records, ids)
+    return searched.unionByName(settled.where("record_key is not null and hit_rank <= topk").select(searched.columns))
 
 
 def rank_changes(old: DataFrame, new: DataFrame, query_id: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exact searches for given query vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,19 @@ def _vector_writes(inputs: Inputs) -> DataFrame:
     return accepted(check_writes(inputs["field_writes"].where(IS_VECTOR_WRITE), inputs.catalog))
 
 
+def nearest_embeddings(spark: SparkSession, path: str, query: Sequence[float], k: int) -> DataFrame:
+    """The ``k`` rows of an embeddings file nearest to a query. Raises for an invalid query or a negative ``k``."""
+    return Collection.from_parquet(spark, path, EMBEDDINGS, key="vec_id bigint", vector="embedding").knn(query, k)
+
+
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings nearest to the first valid one, straight from the file."""
-    embeddings = Inputs(spark, data_dir)["embeddings"].selectExpr("vec_id as record_key", "embedding as vector")
-    first = embeddings.where(is_valid(EMBEDDINGS.dim)).orderBy("record_key").first()
+    inputs = Inputs(spark, data_dir)
+    valid = inputs["embeddings"].selectExpr("vec_id", "embedding as vector").where(is_valid(EMBEDDINGS.dim))
+    first = valid.orderBy("vec_id").first()
     # Without a valid embedding there is nothing to find, whatever the query.
-    return Collection(EMBEDDINGS, embeddings).knn(first.vector if first else [0.0] * EMBEDDINGS.dim, NEIGHBOURS)
+    query = first.vector if first else [0.0] * EMBEDDINGS.dim
+    return nearest_embeddings(spark, inputs.path("embeddings"), query, NEIGHBOURS)
 
 
 def knn_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -38,8 +38,11 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def __getitem__(self, table: str) -> DataFrame:
-        return read_table(self.spark, table, f"{self.folder}/{table}.parquet")
+        return read_table(self.spark, table, self.path(table))
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -41,6 +41,8 @@ def watch_folder(spark: SparkSession, schema: StructType | str, path: str, file_
 
 def replay(namespace: Namespace, job: Callable[..., DataStreamWriter], *feeds: Feed) -> Namespace:
     """Run ``job(namespace, *streams)`` over all rows of the feeds, and return the namespace as it is then."""
+    if namespace.folder.exists("_streams"):
+        raise ValueError("a stream has run in this namespace before, and a replay would mix with its saved progress")
     spark, path = namespace.spark, namespace.folder.path
     folder, streams = Folder(spark, new_folder(spark, "replay")), []
     for number, (rows, delivery, file_format) in enumerate(feeds):
