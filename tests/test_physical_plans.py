@@ -2,10 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from tests.frames import physical_plan
-from vicinage import Collection, CollectionSpec
+from vicinage import Collection, CollectionSpec, SavedCollection
 from vicinage.plans import all_plans, scanning, searching
 from vicinage.sources.inputs import Inputs
 
@@ -42,6 +43,18 @@ def test_only_the_asked_collections_are_read(spark, data_dir):
     assert re.search(r"PushedFilters.*In\(collection_name", scan)
 
 
+def test_an_index_search_reads_only_its_cells_even_after_a_write(spark, namespace):
+    collection = SavedCollection.create(namespace, "grid", 2, "HNSW")
+    collection.bulk_load(np.indices((30, 30)).reshape(2, -1).T)
+    collection.build_index()
+    collection.bulk_load(np.ones((1, 2)))
+    plan = physical_plan(collection.knn([5, 5], 3, ef_search=20))
+    with_vectors = [scan for scan in record_scans(plan) if "vector" in scan]
+    assert len(with_vectors) == 2
+    assert all(re.search(r"PushedFilters.*In\(cell, \[\d+,\d+\]\)", scan) for scan in with_vectors)
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("name", ["knn_multi_vector", "knn_outliers", "knn_by_key"])
 def test_searches_cut_their_lists_before_the_shuffle_and_use_no_cross_join(spark, data_dir, name):
     plan = physical_plan(all_plans()[name](spark, data_dir))

@@ -12,7 +12,8 @@ from vicinage import settings
 from vicinage.operators import ordering
 from vicinage.operators.blocks import join_blocks, prepare
 from vicinage.operators.components import connected_components
-from vicinage.operators.neighbours import Pruning
+from vicinage.operators.graphs import neighbour_lists
+from vicinage.operators.neighbours import Pruning, divide_work
 from vicinage.operators.routing import route_by_radius
 from vicinage.operators.skew import balanced_join, measure, restrict, salted_join, top_per_group
 
@@ -99,6 +100,19 @@ def test_an_exact_radius_search_visits_few_cells(spark):
     assert route_by_radius(records, cells).agg(F.sum("record_count")).first()[0] < len(points) ** 2 / 15
 
 
+def test_a_mass_of_zero_vectors_under_inner_product_is_searched_once(spark, any_limits):
+    keys, values = [f"k{number:03d}" for number in range(330)], [0.0] * 300 + list(np.arange(-14.5, 15))
+    rows = [("c", "IP", key, [value]) for key, value in zip(keys, values)]
+    records = frame(spark, "collection_name string, metric string, record_key string, vector array<float>", rows)
+    assert divide_work(records.withColumn("topk", F.lit(2)), records, 1000).indifferent.count() == 300
+
+    expected = []
+    for key, value in zip(keys, values):
+        ranking = sorted((-value * other, neighbour) for neighbour, other in zip(keys, values) if neighbour != key)
+        expected += [("c", key, rank, hit[1], hit[0]) for rank, hit in enumerate(ranking[:2], start=1)]
+    assert sorted(neighbour_lists(records, records, 2).collect()) == expected
+
+
 def test_components_of_a_long_chain_and_a_star(spark, any_limits):
     chain = [f"c{number:03d}" for number in np.random.default_rng(2).permutation(300)]
     links = [("one", a, b) for a, b in zip(chain, chain[1:])]

@@ -55,7 +55,8 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
 def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
     """Merge patches into their collections, and return the patched records as ``apply_patches`` does.
 
-    Only the patched records are shuffled and written; the others stay in their files.
+    Only the patched records are written. The others stay in their files, and are not even shuffled unless the
+    patches' keys are too many to broadcast.
     """
     if namespace.is_empty():
         stored = namespace.records()

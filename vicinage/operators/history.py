@@ -12,7 +12,7 @@ from vicinage.functions.vector_text import canonical_text
 from vicinage.operators import ordering
 from vicinage.operators.lookups import get_fields
 from vicinage.operators.neighbours import nearest
-from vicinage.operators.skew import restrict
+from vicinage.operators.skew import fits_broadcast, measured_checkpoint, restrict
 from vicinage.operators.upserts import FIELD, RECORD
 from vicinage.operators.validation import IS_VECTOR_WRITE
 from vicinage.session import checkpoint
@@ -49,13 +49,17 @@ def vector_versions(writes: DataFrame, records: DataFrame) -> DataFrame:
     A write holds from its arrival until the first arrival of a higher ``seq``; if that came earlier, never.
     """
     arrival = microseconds("logged_at").alias("valid_from")
-    arrivals = writes.where(IS_VECTOR_WRITE).select(*RECORD, "seq", "vector", arrival)
+    arrivals = checkpoint(writes.where(IS_VECTOR_WRITE).select(*RECORD, "seq", "vector", arrival))
     # A repeated row is ended at once by its twin, so it needs no step of its own.
     written = ordering.running(
-        checkpoint(arrivals), RECORD, [F.desc("seq")], ordering.MIN, F.col("valid_from"), "valid_until", False
+        arrivals, RECORD, [F.desc("seq")], ordering.MIN, F.col("valid_from"), "valid_until", include_current=False
     )
-    replaced = written.groupBy(*RECORD).agg(F.min("valid_from").alias("valid_until"))
-    stored = records.select(*RECORD, "vector", F.lit(_ALWAYS).alias("valid_from")).join(replaced, RECORD, "left")
+    replaced, size = measured_checkpoint(arrivals.groupBy(*RECORD).agg(F.min("valid_from").alias("valid_until")))
+    stored = records.select(*RECORD, "vector", F.lit(_ALWAYS).alias("valid_from"))
+    if fits_broadcast(replaced, size):
+        stored = stored.join(F.broadcast(replaced), RECORD, "left")
+    else:
+        stored = checkpoint(stored.join(replaced, RECORD, "left"))
     end = F.coalesce("valid_until", F.lit(_FOREVER))
     return stored.unionByName(written.drop("seq")).withColumn("valid_until", end).where("valid_from < valid_until")
 
@@ -63,5 +67,4 @@ def vector_versions(writes: DataFrame, records: DataFrame) -> DataFrame:
 def nearest_as_of(requests: DataFrame, writes: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """Each request's ``topk`` nearest records by their vectors at its ``requested_at``, in one join for all times."""
     queries = requests.where("requested_at is not null").withColumn("as_of", microseconds("requested_at"))
-    versions = checkpoint(catalog.usable(vector_versions(writes, records)))
-    return nearest(queries, versions, ["request_id"], as_of=True)
+    return nearest(queries, catalog.usable(vector_versions(writes, records)), ["request_id"], as_of=True)

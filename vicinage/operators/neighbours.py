@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from vicinage import settings
 from vicinage.catalog import in_collections
-from vicinage.functions.vectors import fingerprint
+from vicinage.functions.distance import IP
+from vicinage.functions.vectors import fingerprint, is_zero
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
 from vicinage.operators.cells import rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
 from vicinage.operators.scoring import match_nearest, match_within
-from vicinage.operators.skew import top_per_group
+from vicinage.operators.skew import salted_join, top_per_group
 from vicinage.session import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ HIT_VALUES = "distance double, hit_rank int"
 NEAREST_FIRST = ["distance", "record_key"]
 
 _CORES_PER_MERGE = 32
+_MANY_INDIFFERENT = 256
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,12 @@ class Pruning:
 
 
 class Workload(NamedTuple):
-    """The (queries, records) to search directly, and those that need cells, if any do."""
-
     direct: tuple[Side, DataFrame]
+    """The queries and records to search directly."""
     crowded: tuple[DataFrame, DataFrame] | None
+    """Those of collections in which both sides are too many for that."""
+    indifferent: DataFrame | None
+    """Zero queries under IP, if there are many. All records tie for them, so no bound rules any out."""
     max_topk: int | None
 
 
@@ -83,17 +87,23 @@ def _prepare_queries(queries: DataFrame, direct_rows: int, **aggregates: Column)
 
 
 def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Workload:
-    """A collection is crowded if both its queries and its records number more than ``direct_rows``."""
-    prepared = _prepare_queries(queries, direct_rows, topk=F.max("topk" if "topk" in queries.columns else F.lit(0)))
-    queries, totals, names = prepared.frame, prepared.totals, []
+    topk = F.col("topk") if "topk" in queries.columns else F.lit(0)
+    is_indifferent = (topk > 0) & (F.col("metric") == IP) & is_zero()
+    side = _prepare_queries(queries, direct_rows, topk=F.max(topk), indifferent=F.count_if(is_indifferent))
+    queries, totals, indifferent, names = side.frame, side.totals, None, []
+
+    if totals["indifferent"] > min(direct_rows, _MANY_INDIFFERENT):
+        queries, indifferent = queries.where(~is_indifferent), queries.where(is_indifferent)
+        side = queries if side.small is None else prepare(queries)
     if totals["rows"] > direct_rows and (busy := _larger_than(queries, direct_rows)):
         names = _larger_than(records.where(in_collections(busy)), direct_rows)
     if not names:
-        return Workload((prepared, records.drop("metric")), None, totals["topk"])
+        return Workload((side, records.drop("metric")), None, indifferent, totals["topk"])
+
     _log.info("searching through cells: %s", names)
     is_crowded = in_collections(names)
     direct = queries.where(~is_crowded), records.where(~is_crowded).drop("metric")
-    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), totals["topk"])
+    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), indifferent, totals["topk"])
 
 
 def unique(*columns: str) -> list[str]:
@@ -174,30 +184,42 @@ def nearest(
     """
     pruning = pruning or Pruning.exact(queries.sparkSession)
     asking, matcher = unique(*ids, "topk"), partial(match_nearest, one_per=one_per)
-    deciding = ([one_per] if one_per else []) + (["valid_from", "valid_until"] if as_of else [])
+    moment, period = (["as_of"], ["valid_from", "valid_until"]) if as_of else ([], [])
+    deciding = [one_per, *period] if one_per else period
     returned = unique("record_key", *carry, *deciding)
 
     if k is not None:
         queries = queries.withColumn("topk", F.lit(k))
-    queries = queries.where("topk > 0").select(unique(*asking, *POINT) + (["as_of"] if as_of else []))
+    queries = queries.where("topk > 0").select(unique(*asking, *POINT, *moment))
     if skip_key:
         queries = queries.withColumn("topk", F.expr("topk + 1L"))
     if any_within is not None:
         queries = queries.withColumn("max_dist", F.lit(float(any_within)))
 
-    work = divide_work(queries, records.select(unique(*POINT, *returned)), pruning.direct_rows)
-    candidates = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
+    records = records.select(unique(*POINT, *returned))
+    work = divide_work(queries, records, pruning.direct_rows)
+
+    def best(candidates: DataFrame, query_ids: Sequence[str]) -> DataFrame:
+        if one_per:
+            candidates = top_per_group(candidates, [*query_ids, one_per], NEAREST_FIRST, 1, "hit_rank")
+        return rank_hits(candidates, query_ids, work.max_topk)
+
+    found = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
     if work.crowded:
-        queries, records = work.crowded
-        members, cells = pruning.cells(without_masses_of_copies(records, deciding, work.max_topk, pruning.cell_rows))
-        probes = checkpoint(probe_for_nearest(queries, members, cells, ids, pruning, matcher))
-        candidates = candidates.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
+        many_queries, many_records = work.crowded
+        many_records = without_masses_of_copies(many_records, deciding, work.max_topk, pruning.cell_rows)
+        members, cells = pruning.cells(many_records)
+        probes = checkpoint(probe_for_nearest(many_queries, members, cells, ids, pruning, matcher))
+        found = found.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
+    if work.indifferent is not None:
+        alike = ["collection_name", "topk", *moment]
+        once = prepare(work.indifferent.dropDuplicates(alike))
+        shared = best(join_blocks(once, records, COLLECTION, matcher, alike, returned, HIT_VALUES), alike)
+        found = found.unionByName(salted_join(work.indifferent, shared, alike).select(found.columns))
 
     if skip_key:
-        candidates = candidates.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
-    if one_per:
-        candidates = top_per_group(candidates, [*ids, one_per], NEAREST_FIRST, 1, "hit_rank")
-    return rank_hits(candidates, ids, work.max_topk).select(*ids, "hit_rank", "record_key", "distance", *carry)
+        found = found.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
+    return best(found, ids).select(*ids, "hit_rank", "record_key", "distance", *carry)
 
 
 def within(queries: DataFrame, records: DataFrame, ids: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

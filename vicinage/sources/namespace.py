@@ -26,7 +26,7 @@ from vicinage.catalog import Catalog, CollectionSpec
 from vicinage.functions.patterns import matches
 from vicinage.operators.cells import Partition
 from vicinage.operators.profiles import describe
-from vicinage.operators.skew import top_per_group
+from vicinage.operators.skew import restrict, top_per_group
 from vicinage.operators.upserts import RECORD
 from vicinage.session import empty_frame
 from vicinage.sources.files import Folder
@@ -68,8 +68,8 @@ def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWr
     """A writer with one folder per collection. Rebalancing splits large collections and avoids tiny files."""
     # Runs of cells are kept together, so that a cell is found in a few files rather than spread over all.
     run = F.expr(f"cell div {_CELLS_PER_RUN}") if "cell" in rows.columns else F.lit(0)
-    spread = catalog.attach(rows, "folder").withColumn("_run", run).hint("rebalance", "folder", "_run").drop("_run")
-    return spread.sortWithinPartitions("folder", *order).write.partitionBy("folder")
+    balanced = catalog.attach(rows, "folder").withColumn("_run", run).hint("rebalance", "folder", "_run").drop("_run")
+    return balanced.sortWithinPartitions("folder", *order).write.partitionBy("folder")
 
 
 def _newest(records: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ class Namespace:
         if not later:
             return first
         updates = self._read("records", later)
-        untouched = first.join(updates.select(*RECORD), RECORD, "left_anti")
+        untouched = restrict(first, updates.select(*RECORD), "left_anti")
         if any(len(writes) > 2 for writes in folders):
             updates = _newest(updates)
         return untouched.unionByName(updates)

@@ -1,6 +1,6 @@
 """Searches on streams: of requests, of writes, or of both.
 
-A repeated row is recognised however much later it returns, so one id per request or alerting write is kept in the
+A repeated row is recognised however much later it returns, so one id per request or vector write is kept in the
 state store for good. On a cluster, use the RocksDB state store for that.
 """
 
@@ -47,7 +47,10 @@ def alert_stream(namespace: Namespace, writes: DataFrame, scans: DataFrame) -> D
 
 
 def standing_search_stream(namespace: Namespace, writes: DataFrame, scans: DataFrame, k: int) -> DataStreamWriter:
-    """Apply the writes, and keep the ``k`` records nearest to each scan's vector in the report ``standing_hits``."""
+    """Apply the writes, and keep the ``k`` records nearest to each scan's vector in the report ``standing_hits``.
+
+    The hits are updated from each batch alone, so all writes to the collections must come through this job.
+    """
     catalog = namespace.catalog
     queries = catalog.usable(scans.select(*SCAN, "vector")).withColumn("topk", F.lit(k))
     if namespace.progress("standing") < 0:
