@@ -34,10 +34,11 @@ def shuffle_joins_only(spark):
         spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, shuffle_joins_only, how):
+@pytest.mark.usefixtures("shuffle_joins_only", "tight_limits")
+@pytest.mark.parametrize(("how", "multiplies"), [("inner", False), ("left", False), ("inner", True)])
+def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, how, multiplies):
     other = spark.range(30).selectExpr("id % 20 as key", "id as value")
-    salted = salted_join(skewed, other, ["key"], how, rows_per_task=30)
+    salted = salted_join(skewed, other, ["key"], how, multiplies)
     joined = salted.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:-1] for row in joined) == Counter(map(tuple, skewed.join(other, "key", how).collect()))
     assert len({row.task for row in joined if row.key == 0}) > 2

@@ -35,6 +35,8 @@ _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBa
 _MAX_BROADCAST_GROUPS = 500_000
 _MAX_FILTER_VALUES = 10_000
 _OUTPUT_BYTES = 1 << 20
+_FINEST_CUT = 8
+_TASKS_PER_CORE = 6
 
 
 @dataclass(frozen=True)
@@ -166,14 +168,20 @@ def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows:
         share = F.greatest(row_bytes(side), F.lit(tile_bytes // tile_rows))
         return side.withColumns({"_group": F.xxhash64(*on), name: share})
 
+    def blocks(size: str, name: str) -> Column:
+        return F.expr(f"int(ceil({size} / {tile_bytes})) as {name}")
+
+    left_blocks = blocks("sum(_left)", "_left_blocks")
     if right_rows:
-        both, right_bytes = shares(left, "_left"), f"max(_left * {right_rows})"
-    else:
-        both = shares(left, "_left").unionByName(shares(right, "_right"), allowMissingColumns=True)
-        right_bytes = "sum(_right)"
-    sizes = {"_left_blocks": "sum(_left)", "_right_blocks": right_bytes}
-    counts = [F.expr(f"int(ceil({size} / {tile_bytes})) as {name}") for name, size in sizes.items()]
-    return both.groupBy("_group").agg(*counts).dropna()
+        right_blocks = blocks(f"max(_left * {right_rows})", "_right_blocks")
+        return shares(left, "_left").groupBy("_group").agg(left_blocks, right_blocks)
+
+    both = shares(left, "_left").unionByName(shares(right, "_right"), allowMissingColumns=True)
+    finest = blocks(f"sum(_left) * {_FINEST_CUT}", "_finest")
+    counts = both.groupBy("_group").agg(left_blocks, blocks("sum(_right)", "_right_blocks"), finest).dropna()
+    # One group may be most of the work and still have fewer tiles than there are cores. Then it is cut finer.
+    to_fill_cores = f"least(_finest, int(ceil({spark.sparkContext.defaultParallelism} / _right_blocks)))"
+    return counts.selectExpr("_group", f"greatest(_left_blocks, {to_fill_cores}) as _left_blocks", "_right_blocks")
 
 
 def _in_tiles(
@@ -207,5 +215,10 @@ def _in_tiles(
         right_rows = both.select(right_columns).filter(pc.invert(both["_is_left"]))
         return _match_groups(left_rows, right_rows, on, match)
 
-    shipped = dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns])
-    return tiles.select(*shipped).groupBy("_tile").applyInArrow(match_tile, schema)
+    tiles = tiles.select(*dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns]))
+    # A full tile is far more work than its size suggests, so give the cores enough tasks to even out among them.
+    per_group = first_counts["_left_blocks"].to_numpy().astype(np.int64) * first_counts["_right_blocks"].to_numpy()
+    tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 2 * int(per_group[per_group > 1].sum()))
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tiles = tiles.repartition(tasks, "_tile")
+    return tiles.groupBy("_tile").applyInArrow(match_tile, schema)

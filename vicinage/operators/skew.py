@@ -1,5 +1,6 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,10 +70,17 @@ def row_hash(frame: DataFrame) -> str:
 
 
 def salted_join(
-    many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int | None = None
+    many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", multiplies: bool = False
 ) -> DataFrame:
-    """An inner or left join that splits the hot keys of ``many`` and repeats their rows of ``other``."""
-    rows_per_task = rows_per_task or settings.HOT_KEY_ROWS.get(many.sparkSession)
+    """An inner or left join that splits the hot keys of ``many`` and repeats their rows of ``other``.
+
+    Say that it ``multiplies`` if a key can be hot on both sides. Spark sizes tasks by their input, which then tells
+    nothing about the output; so keys are split far sooner, and the parts are kept from being merged again.
+    """
+    spark = many.sparkSession
+    rows_per_task = settings.HOT_KEY_ROWS.get(spark)
+    if multiplies:
+        rows_per_task = math.isqrt(rows_per_task)
     key_hash = F.xxhash64(*on)
     hot_keys = F.broadcast(
         many.groupBy(key_hash.alias("_key_hash"))
@@ -88,6 +96,9 @@ def salted_join(
 
     left = salted(many, f"if(_salts is null, 0, pmod({row_hash(many)}, _salts))")
     right = salted(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    if multiplies:
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        left, right = (side.repartition(tasks, *on, "_salt").hint("merge") for side in (left, right))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
