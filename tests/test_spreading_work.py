@@ -81,7 +81,10 @@ def test_running_totals_equal_a_plain_window(skewed, shuffle_joins_only, fold, g
     assert sorted(totals.collect()) == sorted(skewed.withColumn("total", fold.aggregate(value).over(window)).collect())
 
 
-def test_tiles_are_bounded_and_every_pair_meets_exactly_once(spark, skewed, tight_limits):
+@pytest.mark.parametrize("max_groups", [1000, 2], ids=["counts broadcast", "counts joined"])
+def test_tiles_are_bounded_and_every_pair_meets_exactly_once(spark, skewed, tight_limits, monkeypatch, max_groups):
+    monkeypatch.setattr("vicinage.operators.blocks._MAX_BROADCAST_GROUPS", max_groups)
+
     def all_pairs(left, right):
         rows, columns = np.indices((left.num_rows, right.num_rows)).reshape(2, -1)
         yield rows, columns, np.full(len(rows), max(left.num_rows, right.num_rows))

@@ -21,7 +21,7 @@ from vicinage.operators.routing import route_by_budget, routing_table
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.skew import salted_join, top_per_group
 from vicinage.operators.upserts import RECORD
-from vicinage.session import checkpoint
+from vicinage.session import checkpoint, cores
 from vicinage.sources.namespace import Namespace
 
 RECALLS, RECALL_SUMMARY, TRIALS, TUNING = "recalls", "recall_summary", "tuning_trials", "tuning"
@@ -84,7 +84,7 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
     """
     specs = (replace(spec, name=f"{percent}/{spec.name}") for spec in catalog.values() for percent in _CELL_PERCENTS)
     # Each request turns into dozens of trials, so even a table too small to be split is spread over all cores.
-    spread = requests.repartition(catalog.spark.sparkContext.defaultParallelism, *REQUEST)
+    spread = requests.repartition(cores(catalog.spark), *REQUEST)
     trials = _at_efforts(_in_each_layout(spread), _EFFORTS, k)
     budgets = with_budgets(trials, Catalog(catalog.spark, specs), [*REQUEST, "ef_search"])
     probes = route_by_budget(budgets, routing_table(layouts.cells), leave_out=["vector", "metric"])

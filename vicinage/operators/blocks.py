@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from vicinage import settings
 from vicinage.catalog import is_among
 from vicinage.operators.skew import row_bytes, row_hash, salted_join, total_bytes
-from vicinage.session import checkpoint, empty_frame, observed_checkpoint
+from vicinage.session import SHUFFLE_PARTITIONS, checkpoint, cores, empty_frame, observed_checkpoint
 
 _log = logging.getLogger(__name__)
 
@@ -180,7 +180,7 @@ def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows:
     finest = blocks(f"sum(_left) * {_FINEST_CUT}", "_finest")
     counts = both.groupBy("_group").agg(left_blocks, blocks("sum(_right)", "_right_blocks"), finest).dropna()
     # One group may be most of the work and still have fewer tiles than there are cores. Then it is cut finer.
-    to_fill_cores = f"least(_finest, int(ceil({spark.sparkContext.defaultParallelism} / _right_blocks)))"
+    to_fill_cores = f"least(_finest, int(ceil({cores(spark)} / _right_blocks)))"
     return counts.selectExpr("_group", f"greatest(_left_blocks, {to_fill_cores}) as _left_blocks", "_right_blocks")
 
 
@@ -218,7 +218,7 @@ def _in_tiles(
     tiles = tiles.select(*dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns]))
     # A full tile is far more work than its size suggests, so give the cores enough tasks to even out among them.
     per_group = first_counts["_left_blocks"].to_numpy().astype(np.int64) * first_counts["_right_blocks"].to_numpy()
-    tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 2 * int(per_group[per_group > 1].sum()))
-    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    tasks = min(_TASKS_PER_CORE * cores(spark), 2 * int(per_group[per_group > 1].sum()))
+    if tasks > int(spark.conf.get(SHUFFLE_PARTITIONS)):
         tiles = tiles.repartition(tasks, "_tile")
     return tiles.groupBy("_tile").applyInArrow(match_tile, schema)

@@ -33,7 +33,7 @@ from vicinage.operators.cells import rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
 from vicinage.operators.scoring import match_nearest, match_within
 from vicinage.operators.skew import salted_join, top_per_group
-from vicinage.session import checkpoint
+from vicinage.session import checkpoint, cores
 
 _log = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int | None) -
 
     Every block has already cut its list, so one task keeps up with what dozens of cores find for a query.
     """
-    salts = candidates.sparkSession.sparkContext.defaultParallelism // _CORES_PER_MERGE
+    salts = cores(candidates.sparkSession) // _CORES_PER_MERGE
     return top_per_group(candidates, ids, NEAREST_FIRST, max_topk or 0, "hit_rank", salts).where("hit_rank <= topk")
 
 

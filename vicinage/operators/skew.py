@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from vicinage import settings
-from vicinage.session import observed_checkpoint
+from vicinage.session import cores, observed_checkpoint
 
 # Only this many keys are split. Each of the others holds under 1/10,000 of the rows, and is joined as usual.
 _MAX_HOT_KEYS = 10_000
@@ -97,7 +97,7 @@ def salted_join(
     left = salted(many, f"if(_salts is null, 0, pmod({row_hash(many)}, _salts))")
     right = salted(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     if multiplies:
-        tasks = 4 * spark.sparkContext.defaultParallelism
+        tasks = 4 * cores(spark)
         left, right = (side.repartition(tasks, *on, "_salt").hint("merge") for side in (left, right))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 

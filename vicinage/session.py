@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +32,13 @@ def get_session(master: str | None = None, conf: dict[str, str] | None = None) -
     return builder.getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """The cores to plan for. An elastic cluster may have few right now, so there its shuffle partitions count too."""
+    now = spark.sparkContext.defaultParallelism
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(now, int(spark.conf.get(SHUFFLE_PARTITIONS))) if is_elastic else now
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

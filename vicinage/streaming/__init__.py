@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes a streaming frame and a namespace, and returns a writer to ``start()``."""
+"""Structured Streaming jobs. Each takes a streaming frame and a namespace, and returns a writer for ``sink.start``."""

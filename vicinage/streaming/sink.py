@@ -6,10 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vicinage.session import checkpoint, empty_frame
+from vicinage.session import SHUFFLE_PARTITIONS, checkpoint, cores, empty_frame
 from vicinage.sources.namespace import Namespace
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -42,9 +41,9 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     each costs a file per batch, so the many partitions that suit batch jobs would slow it down.
     """
     with _STARTING:
-        for_batches = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(for_batches), spark.sparkContext.defaultParallelism))
+        for_batches = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(for_batches), cores(spark)))
         try:
             return writer.start()
         finally:
-            spark.conf.set(_PARTITIONS, for_batches)
+            spark.conf.set(SHUFFLE_PARTITIONS, for_batches)
