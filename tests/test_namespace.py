@@ -100,6 +100,14 @@ def test_collections_of_different_dimensions_are_not_merged(namespace):
         merge_collection(namespace, "a", "wide")
 
 
+def test_an_export_has_a_folder_per_collection_and_counts_what_it_leaves_out(spark, tmp_path):
+    rows = [("a", "x", [0.5], {}), ("a", "y", [1.0, 2.0], {}), ("A", "x", [2.0], {}), ("unlisted", "x", [1.0], {})]
+    transfer.export_vectors(Catalog(spark, [A, B]), frame(spark, SCHEMAS["vec_records"], rows), str(tmp_path))
+    assert {path.name for path in tmp_path.glob("vectors/folder=*")} == {f"folder={A.folder}", f"folder={B.folder}"}
+    summary = spark.read.json(str(tmp_path / "summary")).select("collection_name", "exported", "left_out")
+    assert sorted(summary.collect()) == [("A", 1, 0), ("a", 1, 1), ("unlisted", 0, 1)]
+
+
 def test_a_backup_keeps_empty_collections_and_a_short_one_is_refused(spark, namespace, tmp_path):
     backup, name = tmp_path / "backup", "n" * 60_000
     records = frame(spark, SCHEMAS["vec_records"], [("a", "x", [1.0], {name: "\r\n"}), ("a", "", None, {})]).coalesce(1)

@@ -11,7 +11,7 @@ from vicinage import Catalog, CollectionSpec, Namespace
 from vicinage.jobs.collections import set_up
 from vicinage.sources.inputs import SCHEMAS
 from vicinage.streaming import ingest, monitors, search
-from vicinage.streaming.replay import watch_folder
+from vicinage.streaming.replay import replay, watch_folder
 
 STORED = [("c", "a", [1.0], {}), ("c", "b", [2.0], {}), ("c", "far", [9.0], {})]
 
@@ -90,6 +90,19 @@ def test_a_record_that_moves_away_gives_way_to_the_next_nearest(rig):
         assert [hit.record_key for hit in hits.collect()] == keys
 
 
+def test_a_standing_query_added_between_runs_gets_a_full_search(rig):
+    rig.deliver(partial(search.standing_search_stream, scans=rig.scans.limit(0), k=1), field_writes=[])
+    job = partial(search.standing_search_stream, scans=rig.scans, k=1)
+    hits = rig.deliver(job, field_writes=[write(1, "far", "VECTOR", "[8]")]).report("standing_hits")
+    assert hits.select("scan_id", "record_key").collect() == [(1, "a")]
+
+
+def test_a_replay_keeps_clear_of_a_live_job(rig):
+    namespace = rig.deliver(monitors.write_rate_stream, field_writes=[write(1, "a", "x", "1")])
+    with pytest.raises(ValueError, match="saved progress"):
+        replay(namespace, monitors.write_rate_stream)
+
+
 def test_live_searches_see_the_writes_so_far_and_no_later_ones(rig):
     rig.deliver(search.live_search_stream, field_writes=[write(1, "b", "VECTOR", "[0.5]")], knn_requests=[request(1)])
     later = {"field_writes": [write(2, "far", "VECTOR", "[0]")], "knn_requests": [request(1), request(2)]}
