@@ -73,7 +73,8 @@ def exact_duplicate_groups(docs: DataFrame, heavy_share: float = HEAVY_SHARE) ->
     group = Window.partitionBy("digest")
     totals = {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
     heavy, light = digests.join(winners, "digest"), digests.join(winners, "digest", "left_anti").withColumns(totals)
-    return heavy.unionByName(light).selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "digest")
+    grouped = heavy.unionByName(light)
+    return grouped.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:

@@ -8,6 +8,7 @@ The model needs only the number of documents with each combination of votes. The
 combinations, however large the corpus.
 """
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,10 @@ MAX_VOTERS = 20
 
 _SMOOTHING = 0.1
 _TOLERANCE = 1e-5
-_MAX_STEPS = 300
+_MAX_STEPS = 1_000
+
+# What all unlabelled documents together may weigh, against all labelled ones.
+_UNLABELLED_WEIGHTS = (1, 1 / 4, 1 / 16, 1 / 64)
 
 
 def _bits(votes: np.ndarray, voters: int) -> np.ndarray:
@@ -93,21 +97,35 @@ def _estimate(bits: np.ndarray, masses: np.ndarray) -> LabelModel:
     )
 
 
-def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray) -> LabelModel:
-    """Fit the model to combinations of ``votes``, with their numbers of documents.
-
-    ``labelled`` has two rows, the documents known to have label 0 and 1, and may be all zero. Where there are any, they
-    weigh as much as all the ``unlabelled``, so that they anchor the model at any size of corpus. ``trust`` is a first
-    guess at each voter's accuracy. Every step improves the fit; they end once the posteriors have settled.
-    """
-    bits = _bits(votes, len(trust))
-    anchors = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
-    posterior = np.zeros(len(votes))
+def _maximise(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray) -> LabelModel:
+    """Every step improves the fit. They end once the posteriors have settled."""
+    bits, posterior = _bits(votes, len(trust)), np.zeros(len(votes))
     for voter, accuracy in enumerate(trust):
         posterior = np.maximum(posterior, accuracy * bits[:, voter])
     for _ in range(_MAX_STEPS):
-        model = _estimate(bits, anchors + unlabelled * np.stack([1 - posterior, posterior]))
+        model = _estimate(bits, labelled + unlabelled * np.stack([1 - posterior, posterior]))
         previous, posterior = posterior, model.posterior(votes)
         if np.abs(posterior - previous) @ unlabelled <= _TOLERANCE * unlabelled.sum():
-            break
+            return model
+    warnings.warn(f"the label model was still moving after {_MAX_STEPS} steps", stacklevel=3)
     return model
+
+
+def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray) -> LabelModel:
+    """Fit the model to combinations of ``votes``, given their numbers of ``unlabelled`` and ``labelled`` documents.
+
+    ``labelled`` has a row for label 0 and one for label 1, and may be all zero. ``trust`` is a first guess at each
+    voter's accuracy.
+
+    Votes alone cannot tell a voter that is noise from the only one that knows some language. Labels can, but a large
+    corpus would drown them out. So the unlabelled documents get the greatest of several weights under which the model
+    still predicts the labels about as well as under any (Nigam et al., "Text Classification from Labeled and
+    Unlabeled Documents using EM", 2000).
+    """
+    if not labelled.any():
+        return _maximise(votes, unlabelled, labelled, trust)
+    scales = (min(1, weight * labelled.sum() / max(unlabelled.sum(), 1)) for weight in _UNLABELLED_WEIGHTS)
+    models = [_maximise(votes, scale * unlabelled, labelled, trust) for scale in scales]
+    posteriors = (model.posterior(votes) for model in models)
+    losses = [-(labelled * np.log(np.stack([1 - posterior, posterior]) + 1e-4)).sum() for posterior in posteriors]
+    return next(model for model, loss in zip(models, losses) if loss <= min(losses) + 2)

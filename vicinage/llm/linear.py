@@ -1,30 +1,41 @@
-"""A sparse logistic regression over the terms of a text, trained on labels that may be probabilities."""
+"""A sparse logistic regression over the terms of a text, trained on labels that may be probabilities.
+
+Spark draws a bounded sample of examples, counts their terms and reduces each to the few terms worth weighing. Only
+those lists, whose total length is bounded too, are brought together for the fit.
+"""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.terms import term_hits, term_totals
+from vicinage.llm.terms import is_covered, term_hits, term_totals
 from vicinage.llm.texts import small_batches, text_bytes, uniform
-from vicinage.session import checkpoint, observed_checkpoint
+from vicinage.session import observed_checkpoint
 
 # The L1 penalty in units of examples: a term gets a weight only if it explains more than this much label that
 # other terms leave unexplained. So the many rare words of a much-copied example are not all taken for signs.
-_PENALTY = 0.5
+_L1_PENALTY, _L2_PENALTY = 0.5, 0.01
+_TOLERANCE, _MAX_SWEEPS, _FULL_SWEEP_EVERY = 0.01, 200, 10
+
+# A term's mean target is judged as if it also occurred in this many average examples.
+_PRIOR_EXAMPLES = 4
+
+# The most pairs of an example and a term that the fit holds.
+_MAX_ENTRIES = 10_000_000
 
-_EXAMPLES_PER_TASK = 25_000
+
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
 
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """The ``weights`` of the terms that count. A term counts once, however often it occurs and however long the text."""
+    """The ``weights`` of the terms that count, the most precise first. A term counts once, however often it occurs."""
 
     intercept: float
     weights: dict[str, float]
@@ -36,8 +47,7 @@ class TermClassifier:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             rows, terms = term_hits(texts, vocabulary)
-            odds = intercept + np.bincount(rows, weights[terms], len(texts))
-            return pa.array(np.exp(-np.logaddexp(0, -odds)))
+            return pa.array(_sigmoid(intercept + np.bincount(rows, weights[terms], len(texts))))
 
         return probability(text_bytes())
 
@@ -49,24 +59,53 @@ def _examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> tuple[D
     draw = uniform(F.lit("examples"), "doc_id")
     # The filter keeps the limit from gathering its full number of rows from every task.
     chosen = targets.where(draw * totals["rows"] < 2 * max_examples).orderBy(draw).limit(max_examples)
-    sample, totals = observed_checkpoint(chosen, mean=(F.coalesce(F.sum("target"), F.lit(0)) + 0.1) / (F.count("*") + 1))
+    sample, totals = observed_checkpoint(chosen, mean=F.expr("(coalesce(sum(target), 0) + 0.1) / (count(*) + 1)"))
     return docs.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id").drop("doc_id"), totals["mean"]
 
 
 def _telling_terms(examples: DataFrame, mean: float, max_terms: int) -> list[str]:
-    """The terms whose examples have a far higher target than the mean, the most significant first."""
+    """Terms with which the odds of label 1 are four times the usual or more, the most precise first.
+
+    A term is left out if a stem that is at least as precise covers it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield from term_totals(batch["text"], batch["target"].to_numpy())
 
     counted = examples.mapInArrow(count, "term string, texts long, weight double").groupBy("term")
-    totals = counted.agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("weight"))
-    # Where a term occurs, the odds of label 1 must be at least four times the usual.
-    least_share = 4 * mean / (1 + 3 * mean)
-    telling = totals.where(f"weight > 1.5 and weight >= {least_share}D * texts")
-    significance = F.expr(f"(weight - {mean}D * texts) / sqrt(texts)")
-    return [row.term for row in telling.orderBy(significance.desc(), "term").select("term").take(max_terms)]
+    precision = f"round((sum(weight) + {_PRIOR_EXAMPLES * mean}D) / (sum(texts) + {_PRIOR_EXAMPLES}), 6) as precision"
+    totals = counted.agg(F.sum("texts").alias("texts"), F.expr(precision))
+    telling = totals.where(F.col("precision") >= 4 * mean / (1 + 3 * mean))
+    chosen, entries = {}, 0
+    for term, texts, _ in telling.orderBy(F.desc("precision"), F.length("term"), "term").take(4 * max_terms):
+        if not is_covered(term, chosen) and len(chosen) < max_terms and entries + texts <= _MAX_ENTRIES:
+            chosen[term], entries = None, entries + texts
+    return list(chosen)
+
+
+def _fit_weights(holders: list[np.ndarray], counts: np.ndarray, targets: np.ndarray, intercept: float) -> np.ndarray:
+    """Coordinate descent (Friedman, Hastie and Tibshirani, 2010). Returns the terms' weights, then the intercept.
+
+    ``holders`` has the rows of each term, and a row stands for ``counts`` examples whose targets sum to ``targets``.
+    """
+    columns, odds = [*holders, np.arange(len(counts))], np.full(len(counts), intercept)
+    weights = np.append(np.zeros(len(holders)), intercept)
+    for sweep in range(_MAX_SWEEPS):
+        is_full, largest_step = sweep % _FULL_SWEEP_EVERY == 0, 0.0
+        for column in range(len(columns)) if is_full else np.flatnonzero(weights):
+            rows, weight = columns[column], weights[column]
+            chances = _sigmoid(odds[rows])
+            slope = counts[rows] @ chances - targets[rows].sum() + _L2_PENALTY * weight
+            curvature = counts[rows] @ (chances * (1 - chances)) + _L2_PENALTY
+            free, penalty = weight - slope / curvature, _L1_PENALTY if column < len(holders) else 0
+            step = min(max(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weight, -1), 1)
+            weights[column] += step
+            odds[rows] += step
+            largest_step = max(largest_step, abs(step))
+        if is_full and largest_step < _TOLERANCE:
+            break
+    return weights
 
 
 def fit_classifier(docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int) -> TermClassifier:
@@ -75,26 +114,21 @@ def fit_classifier(docs: DataFrame, targets: DataFrame, max_examples: int, max_t
     If no term tells the targets apart, every text gets their mean; with no targets at all it gets 0.1.
     """
     examples, mean = _examples(docs, targets, max_examples)
-    vocabulary = _telling_terms(examples, mean, max_terms)
+    vocabulary, intercept = _telling_terms(examples, mean, max_terms), float(np.log(mean / (1 - mean)))
     if not vocabulary:
-        return TermClassifier(math.log(mean / (1 - mean)), {})
+        return TermClassifier(intercept, {})
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<int>")
     def held_terms(texts: pa.Array) -> pa.Array:
         rows, terms = term_hits(texts, vocabulary)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(vocabulary).take(terms))
-
-    # An example counts for either label by its probability, and examples with the same terms are one row.
-    both_labels = "stack(2, 0D, 1 - target, 1D, target) as (label, weight)"
-    weighted = examples.select(held_terms("text").alias("terms"), "target").selectExpr("terms", both_labels)
-    merged = weighted.groupBy("terms", "label").agg((F.sum("weight") + 1e-6).alias("weight"))
-    rows, totals = observed_checkpoint(merged, rows=F.count("*"), weight=F.sum("weight"))
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(rows)
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY / totals["weight"], elasticNetParam=0.99, standardization=False, tol=1e-4
-    )
-    model = regression.fit(vectors.coalesce(math.ceil(totals["rows"] / _EXAMPLES_PER_TASK)))
-    weights = zip(vocabulary, model.coefficients.toArray().tolist())
-    return TermClassifier(model.intercept, {term: weight for term, weight in weights if weight})
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.astype(np.int32))
+
+    alike = examples.select(held_terms("text").alias("terms"), "target").groupBy("terms")
+    merged = alike.agg(F.count("*").alias("count"), F.round(F.sum("target"), 6).alias("target"))
+    rows = merged.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order").combine_chunks()
+    terms, holders = pc.list_flatten(rows["terms"]).to_numpy(), pc.list_parent_indices(rows["terms"]).to_numpy()
+    order = np.argsort(terms, kind="stable")
+    by_term = np.split(holders[order], np.searchsorted(terms[order], np.arange(1, len(vocabulary))))
+    *weights, intercept = _fit_weights(by_term, rows["count"].to_numpy(), rows["target"].to_numpy(), intercept).tolist()
+    return TermClassifier(intercept, {term: weight for term, weight in zip(vocabulary, weights) if weight})

@@ -76,7 +76,7 @@ def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Colu
     return topic
 
 
-def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], start: float) -> np.ndarray:
+def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], start: float) -> np.ndarray:
     """Each cell's probability: ``start`` times one factor per margin, but at most 1.
 
     If the cells cannot meet all targets at once, the last sweep's probabilities are returned with a warning.

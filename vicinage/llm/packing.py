@@ -41,8 +41,8 @@ class SumOfSquaresPacker:
 
     def _level_to_fill(self, size: int) -> int:
         """Once padding is over its allowance, the emptiest open sequence is used instead of a new one."""
-        padding = self.sequences * self.capacity - self.tokens
-        if size == self.capacity or self.max_padding is None or padding <= self.max_padding * self.tokens + self.capacity:
+        padding = (self.sequences - 1) * self.capacity - self.tokens
+        if size == self.capacity or self.max_padding is None or padding <= self.max_padding * self.tokens:
             return 0
         return int((self.levels > 0).argmax())
 

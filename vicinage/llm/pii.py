@@ -161,8 +161,10 @@ def _known_values(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> t
     return known, size
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """One row per span: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value``, ``confidence``, ``learned``.
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """One row per span: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value`` and ``confidence``.
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of the four built-in kinds are the leftmost
     matches of each form that pass its check; different kinds may overlap. ``learned`` spans overlap none of these,

@@ -56,7 +56,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
+    docs = read_table(spark, sf_dir, "documents")
+    groups = near_duplicate_groups(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 

@@ -37,7 +37,8 @@ products AS (
 pairs AS (
     SELECT q.vec_id AS query_id, c.vec_id FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0),
 scores AS (
-    SELECT query_id, vec_id, coalesce(product, 0)::BIGINT AS score FROM pairs LEFT JOIN products USING (query_id, vec_id))
+    SELECT query_id, vec_id, coalesce(product, 0)::BIGINT AS score
+    FROM pairs LEFT JOIN products USING (query_id, vec_id))
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scores
 QUALIFY rank <= 5

@@ -85,7 +85,7 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     printed = checkpoint(docs.select("doc_id", text_hash(), fingerprint(shingle_words).alias("fingerprint")))
-    distinct = checkpoint(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    distinct = checkpoint(printed.groupBy("fingerprint").agg(F.expr("min(doc_id) first"), F.expr("count(*) rows")))
     labels = connected_components(ball_links(distinct, max_distance)).toDF("fingerprint", "component")
 
     # Most fingerprints belong to one document and have no link; they need no entry.

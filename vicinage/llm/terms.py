@@ -4,7 +4,7 @@ Stems are simply the first letters of a word, so that they catch its inflections
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from vicinage.llm.texts import text_slices
 
-STEM_LETTERS = range(4, 9)
+STEM_LETTERS = range(3, 9)
 
 _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -21,6 +21,12 @@ _FOLDED = bytes.maketrans(
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 
 
+def is_covered(term: str, others: Container[str]) -> bool:
+    """Whether every text that holds the term also holds one of the others."""
+    word = term.removesuffix("*")
+    return term in others or any(f"{word[:letters]}*" in others for letters in STEM_LETTERS if letters <= len(word))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words in some UTF-8 texts, and for each occurrence its row and its position among those words."""
     folded = [text.as_py().translate(_FOLDED).decode(errors="replace") for text in texts]

@@ -93,7 +93,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _measured(vectors: DataFrame, block_rows: int, block_postings: int) -> tuple[DataFrame, int]:
     """One vector per id, and the number of blocks that they need."""
-    typed = vectors.selectExpr("bigint(id) id", "cast(terms as array<long>) terms", "cast(weights as array<long>) weights")
+    typed = vectors.selectExpr("cast(id as long)", "cast(terms as array<long>)", "cast(weights as array<long>)")
     single = typed.dropna().groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("vector"))
     kept, totals = observed_checkpoint(
         single.select("id", "vector.*"), rows=F.count("*"), postings=F.coalesce(F.sum(F.size("terms")), F.lit(0))
@@ -138,4 +138,5 @@ def top_k(
     hits = asked.cogroup(offered).applyInArrow(search, _HITS)
     if exclude_self:
         hits = hits.where("id != query_id")
-    return top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank").select("query_id", "rank", "id", "score")
+    best = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    return best.select("query_id", "rank", "id", "score")

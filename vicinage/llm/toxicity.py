@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vicinage.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
 from vicinage.llm.linear import TermClassifier, fit_classifier
-from vicinage.llm.terms import term_hits
+from vicinage.llm.terms import is_covered, term_hits
 from vicinage.llm.texts import text_bytes
 from vicinage.session import checkpoint
 
@@ -39,14 +39,14 @@ class Voter:
     trust: float = 0.8
 
 
-# Common abusive words and turns of phrase. A final "*" marks a stem of four to eight letters.
+# Common abusive words and turns of phrase. A final "*" marks a stem of three to eight letters.
 VOTERS = (
     Voter("insults", "idiot* moron* imbecil* cretin* dumbass halfwit jerk loser losers scumbag*".split()),
     Voter("contempt", "stupid dumb pathetic worthless disgusting despicable brainless".split()),
     Voter("dehumanising", "scum vermin filth subhuman* parasites degenerates".split()),
     Voter("profanity", "fuck* shit* bitch* asshole* bastard* wanker* dickhead*".split()),
     Voter("foreign insults", "arschloc* dummkopf trottel connard* salaud abruti* crétin* imbécil* estúpid*".split()),
-    Voter("attacks", pattern=r"(?i)\b(you suck|shut up|screw you|nobody likes you|you(?:'re| are) (?:a joke|garbage))\b"),
+    Voter("attacks", pattern=r"(?i)\b(you suck|shut up|screw you|nobody likes you|you('re| are) (a joke|garbage))\b"),
     Voter("threats", pattern=r"(?i)\b((?:kill|hurt|stab|strangle) you(?:rself)?|go die|hope you die|drop dead)\b"),
     Voter("masked profanity", pattern=r"(?i)\b(f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),
 )
@@ -80,10 +80,11 @@ def _votes(voters: Sequence[Voter]) -> Column:
     return votes(text_bytes())
 
 
-def _mined_voters(classifier: TermClassifier, count: int) -> list[Voter]:
-    """Lexicons of the terms that explain the hand labels, from the strongest terms to the weakest."""
-    terms = sorted((term for term, weight in classifier.weights.items() if weight > 0), key=classifier.weights.get)
-    bands = np.array_split(terms[::-1], min(count, len(terms))) if terms else []
+def _mined_voters(classifier: TermClassifier, given: Sequence[Voter]) -> list[Voter]:
+    """Lexicons of the further terms that explain the hand labels, from the most precise terms to the least."""
+    listed = {term for voter in given for term in voter.terms}
+    terms = [term for term, weight in classifier.weights.items() if weight > 0 and not is_covered(term, listed)]
+    bands = np.array_split(terms, min(MAX_VOTERS - len(given), len(terms))) if terms else []
     return [Voter(f"mined {number}", band.tolist()) for number, band in enumerate(bands, 1)]
 
 
@@ -109,8 +110,8 @@ def fit_toxicity(
     else:
         given = labels.selectExpr("doc_id", "double(boolean(toxic)) as target").dropna()
         known = checkpoint(given.groupBy("doc_id").agg(F.avg("target").alias("target")))
-        if free := MAX_VOTERS - len(voters):
-            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms), free)]
+        if len(voters) < MAX_VOTERS:
+            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms), voters)]
 
     voted = checkpoint(docs.select("doc_id", _votes(voters).alias("votes")).join(known, "doc_id", "left"))
     tallies = [F.count_if(F.isnull("target")), F.sum(1 - F.col("target")), F.sum("target")]
@@ -118,8 +119,9 @@ def fit_toxicity(
     votes, unlabelled, *labelled = (column.to_numpy() for column in counted.toArrow().sort_by("votes").columns)
     label_model = fit_label_model(votes, unlabelled, np.stack(labelled), np.array([voter.trust for voter in voters]))
 
-    posteriors = docs.sparkSession.createDataFrame(pa.table({"votes": votes, "posterior": label_model.posterior(votes)}))
-    targets = voted.join(F.broadcast(posteriors), "votes").selectExpr("doc_id", "coalesce(target, posterior) as target")
+    posteriors = pa.table({"votes": votes, "posterior": label_model.posterior(votes)})
+    judged = voted.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "votes")
+    targets = judged.selectExpr("doc_id", "coalesce(target, posterior) as target")
     return ToxicityModel(tuple(voters), label_model, fit_classifier(docs, targets, max_examples, max_terms))
 
 

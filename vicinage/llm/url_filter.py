@@ -80,7 +80,8 @@ def _matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
-    ruled = balanced_join(urls.select("host", "path", F.explode(domains).alias("domain")), lengths, ["domain"], size=size)
+    within = urls.select("host", "path", F.explode(domains).alias("domain"))
+    ruled = balanced_join(within, lengths, ["domain"], size=size)
     prefixes = F.expr("explode(array_distinct(transform(lengths, n -> left(path, n)))) as prefix")
     fits = balanced_join(ruled.select("host", "path", "domain", prefixes), rules, ["domain", "prefix"], size=size)
     precedence = "struct(length(domain || prefix), action = 'allow', length(domain), domain || prefix as rule, action)"
@@ -126,4 +127,5 @@ def filter_urls(
     blocked, size = measured_checkpoint(ruled.where("action = 'block'").groupBy("component").agg(F.min("url")))
     judged = balanced_join(ruled.where("is_page"), blocked.toDF("component", "alias"), ["component"], "left", size)
     verdict = "coalesce(action, if(alias is null, 'allow', 'block')) as verdict"
-    return judged.selectExpr("page_id", "url", "host", "path", "rule", verdict, "nvl2(action, null, alias) blocked_alias")
+    blocked_alias = "if(action is null, alias, null) as blocked_alias"
+    return judged.selectExpr("page_id", "url", "host", "path", "rule", verdict, blocked_alias)
