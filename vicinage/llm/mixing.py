@@ -23,8 +23,8 @@ MAX_CELLS = 1_000_000
 _TOLERANCE = 1e-7
 _MAX_SWEEPS = 2_000
 
-# Where the targets exclude each other, factors would grow for ever.
-_MAX_FACTOR = 1e30
+# Where the targets exclude each other, weights would grow or shrink for ever.
+_MAX_WEIGHT = 1e30
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,23 +81,19 @@ def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.
 
     If the cells cannot meet all targets at once, the last sweep's probabilities are returned with a warning.
     """
-    factors = [np.ones(len(target)) for target in targets]
-
-    def probabilities() -> np.ndarray:
-        return np.minimum(1, start * math.prod(factor[category] for factor, category in zip(factors, categories)))
-
+    weights = np.full(len(tokens), float(start))
     for _ in range(_MAX_SWEEPS):
         miss = 0.0
-        for factor, category, target in zip(factors, categories, targets):
-            reached = np.bincount(category, tokens * probabilities(), len(target))
+        for category, target in zip(categories, targets):
+            reached = np.bincount(category, tokens * np.minimum(weights, 1), len(target))
             miss = max(miss, np.abs(reached - target).max() / max(target.sum(), 1))
-            factor *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            np.clip(factor, (factor > 0) / _MAX_FACTOR, _MAX_FACTOR, out=factor)
+            weights *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)[category]
+            weights = weights.clip((weights > 0) / _MAX_WEIGHT, _MAX_WEIGHT)
         if miss < _TOLERANCE:
             break
     else:
         warnings.warn(f"the target weights cannot all be met; one share is off by {miss:.4f}", stacklevel=2)
-    return probabilities()
+    return np.minimum(weights, 1)
 
 
 def _calibrated(

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from vicinage.llm.texts import arrow_schema, batch_of, rows_of
 from vicinage.operators.skew import balanced_join, measured_checkpoint, restrict
 from vicinage.session import checkpoint
+from vicinage.sources.files import Folder
 
 CHUNK_BYTES = 1 << 20
 
@@ -62,8 +63,9 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """A path with a scheme, as Spark names it, for PyArrow."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _record_id() -> Column:
@@ -142,7 +144,7 @@ def write_archives(chunks: DataFrame, folder: str, captured_at: datetime | None
     and a folder that already has one is refused. An empty table writes no archive.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    schema = arrow_schema(_ARCHIVES)
+    schema, folder = arrow_schema(_ARCHIVES), Folder(chunks.sparkSession, folder).path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Chunk(*row) for batch in batches for row in rows_of(batch))
@@ -211,7 +213,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     data_column = schema.get_field_index("data")
 
     def read_file(uri: str) -> Iterator[tuple]:
-        files, path = _locate(uri)
+        files, path = _locate(unquote(uri))
         with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as file:
             stream = gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else io.BufferedReader(file)
             try:
