@@ -51,6 +51,15 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert found == in_order((winner(ids), text, "digest") for text, ids in by_text(ROWS).items())
 
 
+def test_partitions_without_rows(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        groups = exact_duplicate_groups(documents(spark, [(1, "a"), (2, "a")]).repartition(9))
+        assert tuples(groups.drop("digest")) == [(1, 2, 2, False), (2, 2, 2, True)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_empty_table(spark):
     assert exact_duplicate_groups(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()

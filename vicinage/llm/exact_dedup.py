@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.llm.texts import whole_text
-from vicinage.session import checkpoint, empty_frame, observed_checkpoint
+from vicinage.session import checkpoint, observed_checkpoint
 
 HEAVY_SHARE = 1e-4
 
@@ -38,7 +38,9 @@ def _misra_gries(items: DataFrame, counters: int) -> DataFrame:
     """
     grouped = items.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
     summaries = grouped.agg(F.expr(f"approx_top_k_accumulate(item, {counters}) as summary"))
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters}) as summary"))
+    # A global aggregate would fail on a partition without a summary, so all groups get one key instead.
+    together = summaries.groupBy(F.expr(f"group div {_MERGE_GROUPS}"))
+    merged = together.agg(F.expr(f"approx_top_k_combine(summary, {counters}) as summary"))
     return merged.selectExpr(f"inline(approx_top_k_estimate(summary, {counters}))").select("item")
 
 
@@ -49,8 +51,6 @@ def heavy_winners(digests: DataFrame, rows: int, heavy_share: float = HEAVY_SHAR
     """
     if not 1e-5 <= heavy_share <= 1:
         raise ValueError("heavy_share must lie between 0.00001 and 1")
-    if not rows:
-        return empty_frame(digests.sparkSession, "digest binary, keep_id long, group_size long")
     items = digests.withColumn("item", F.xxhash64("digest"))
     candidates = _misra_gries(items, math.ceil(_COUNTERS_PER_HITTER / heavy_share))
     groups = items.join(F.broadcast(candidates), "item", "left_semi").groupBy("digest")
