@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.texts import arrow_schema, batch_of, rows_of, small_batches, text_bytes, word_runs
-from vicinage.llm.tokenizing import ID_BYTES, Encoder, id_bytes
+from vicinage.llm.texts import arrow_schema, batch_of, small_batches, whole_text
+from vicinage.llm.tokenizing import ID_BYTES, Encoder, WordEncoder, id_bytes
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -83,8 +83,8 @@ def pack_documents(
     ``sequence_id`` and ``offset``. Sequence ids are unique but not consecutive; offsets have no gaps.
 
     A document is cut where it is longer than a sequence, or where keeping it whole would raise a task's padding over
-    the share ``max_padding`` plus two sequences; ``None`` allows any padding. Say ``by_word`` if the tokenizer drops
-    white space and never merges across it. Each word is then tokenized only once, which is several times faster.
+    the share ``max_padding`` plus two sequences; ``None`` allows any padding. ``by_word`` gives the same ids several
+    times faster, but only suits uncased word tokenizers; see ``WordEncoder``.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives no rows.
@@ -97,20 +97,19 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A Python worker keeps a broadcast value from task to task, and with it the words that it has seen.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        encode = shared.value["encoder"].__getitem__
-        packer = SumOfSquaresPacker(capacity, max_padding)
-        for batch in small_batches(batches, 2 << 20):
-            pieces = []
-            for doc_id, text, part in rows_of(batch):
-                runs = word_runs(text) if by_word else [[text]]
-                ids = b"".join([*(b"".join(map(encode, words)) for words in runs), end])
+            shared.value["encoder"] = (WordEncoder if by_word else Encoder)(shared.value["definition"])
+        encoder, packer = shared.value["encoder"], SumOfSquaresPacker(capacity, max_padding)
+        for batch in small_batches(batches):
+            encoded, pieces = encoder.encode(batch["text"]), []
+            for doc_id, part, ids in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), encoded):
+                ids += end
                 tokens = len(ids) // ID_BYTES
                 for start, length, sequence, offset in packer.place(tokens):
                     piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     pieces.append((doc_id, start, length, tokens, (part << 32) + sequence, offset, piece))
             yield batch_of(pieces, schema)
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     # The rule does best on a random order, and a retried task must pack its rows as before: a hash gives both.
-    ordered = docs.select(F.col("doc_id").cast("long"), text_bytes()).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PIECES)

@@ -1,8 +1,14 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers in a byte string."""
 
 import os
+import string
 import struct
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -13,28 +19,73 @@ _CACHED_WORDS = 1_390_000
 # Longer words are rarely seen twice, and would let the cache's bytes grow without bound.
 _LONGEST_CACHED_WORD = 40
 
+_TRIAL_TEXT = f"The quick-witted Fox's 12 dens,\n\tÉté... {string.ascii_letters} {' a'.join(string.punctuation)} end."
+
 
 def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
-    """Maps UTF-8 text to its ids under a ``tokenizers`` definition, and remembers the answers for single words."""
+class Encoder:
+    """Applies a ``tokenizers`` definition to whole texts, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def __missing__(self, text: bytes) -> bytes:
-        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        ids = id_bytes(encoding.ids)
-        if len(self) >= _CACHED_WORDS:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return (id_bytes(self._ids(text.as_py())) for text in texts)
+
+
+class WordEncoder(Encoder):
+    """The same ids several times faster, by tokenizing each distinct word once.
+
+    It suits uncased word tokenizers: those that drop white space, lower-case A to Z, and part letters from the
+    punctuation after them. One that fails a trial of this is refused.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._subwords, self._known = self._tokenizer.model.tokenize, {}
+        trial = pa.array([_TRIAL_TEXT])
+        if list(self.encode(trial)) != list(super().encode(trial)):
+            raise ValueError("this tokenizer cannot be applied word by word")
+
+    def _learn(self, word: str) -> bytes:
+        # Normalising and splitting take most of the time, and leave a word of plain letters as it is.
+        is_plain = word.isascii() and word.isalpha()
+        ids = id_bytes([token.id for token in self._subwords(word)] if is_plain else self._ids(word))
+        if len(self._known) >= _CACHED_WORDS:
             # Frequent words come early, so the latest are forgotten.
             for _ in range(_CACHED_WORDS // 8):
-                self.popitem()
-        if len(text) <= _LONGEST_CACHED_WORD:
-            self[text] = ids
+                self._known.popitem()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self._known[word] = ids
         return ids
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded, known = words.dictionary_encode(), self._known.get
+        ids = [known(word) or self._learn(word) for word in encoded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.large_binary()).take(encoded.indices)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        encoded = split.flatten().dictionary_encode()
+        words = encoded.dictionary
+
+        # "Word," is looked up as "word" and ",", which spares a third of the vocabulary.
+        is_parted = pc.match_substring_regex(words, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]$")
+        heads = pc.if_else(is_parted, pc.utf8_slice_codeunits(words, 0, -1), words)
+        heads = pc.if_else(pc.utf8_is_alpha(heads), pc.ascii_lower(heads), heads)
+        tails = pc.if_else(is_parted, pc.utf8_slice_codeunits(words, -1), "")
+        ids = pc.binary_join_element_wise(self._look_up(heads), self._look_up(tails), pa.scalar(b"", pa.large_binary()))
+
+        _, offsets, data = ids.take(encoded.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1)[split.offsets.to_numpy()].tolist()
+        return (data[start:end].to_pybytes() for start, end in pairwise(bounds))
