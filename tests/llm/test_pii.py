@@ -38,7 +38,8 @@ def learned(spans) -> dict[str, str]:
 
 def test_seed_spans_match_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = [*"@._-+ ()1a𝒳é\n", "a@b.c", "10.0.0.255", "256", "00", "4111111111111111", "4111 1111", "+1 (555) 010-9999"]
+    parts = [*"@._-+ ()1a𝒳é\n", "a@b.c", "10.0.0.255", "256", "00"]
+    parts += ["4111111111111111", "4111 1111", "+1 (555) 010-9999"]
     rows = [(n, "".join(draw.choices(parts, k=12))) for n in range(800)] + odd_documents()
     rows += [(1000, "a@b.c_d@e.f"), (1001, "+30569309025904"), (1001, "+30569309025904"), (None, "x@y.z")]
     rows += [(1002, "1.2.3.4.5.6.7.8 999.1.1.1.1 0000000000001.2.3.4 99999999999.2.3.4")]

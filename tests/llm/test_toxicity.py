@@ -85,5 +85,6 @@ def test_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_d
 
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     flipped = F.when(recipe.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    recipe.read_table(spark, data_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    changed = recipe.read_table(spark, data_dir, "labels").withColumn("toxic", flipped)
+    changed.write.parquet(f"{tmp_path}/labels.parquet")
     assert tuples(queries.toxicity_scores(spark, str(tmp_path))) == tuples(scores)

@@ -77,10 +77,11 @@ def test_a_record_has_the_standard_form_and_is_not_overwritten(spark, tmp_path):
 
 
 def test_archives_of_other_tools_are_read_and_damaged_ones_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
-    record %= sha1(b"hello").encode()
-    # The last two are damaged on purpose.
-    for name, content in {"good": record * 2, "cut": record[:-7], "changed": record.replace(b"hello", b"jello")}.items():
+    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:{sha1(b'hello')}\r\nContent-Length: 5"
+    record = f"{header}\r\n\r\nhello\r\n\r\n".encode()
+    # The last two are damaged on purpose, for the test.
+    files = {"good": record * 2, "cut": record[:-7], "changed": record.replace(b"hello", b"jello")}
+    for name, content in files.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "crawl.warc").write_bytes(content)
     assert summaries(read_archives(spark, f"{tmp_path}/good")) == [(None, 5, sha1(b"hello"), "resource", None)] * 2
