@@ -38,4 +38,4 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str, tolerance: floa
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(found, wanted, tolerance), f"found {found}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0

@@ -13,7 +13,6 @@ TIGHT_LIMITS = {
     settings.TILE_ROWS: 64,
     settings.DIRECT_ROWS: 8,
     settings.JOIN_CELL_ROWS: 8,
-    settings.CENTRES_PER_TASK: 16,
     settings.HOT_KEY_ROWS: 5,
     settings.LINKS_PER_TASK: 40,
 }

@@ -1,12 +1,16 @@
 """Build and inspect small frames."""
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vicinage.sources.inputs import SCHEMAS
+
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """Goes through Arrow, which starts no Python workers. Values left off the end of a row are null."""
@@ -15,5 +19,20 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(table, schema)
 
 
+def write_tables(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    """A folder of input tables."""
+    folder.mkdir(exist_ok=True)
+    for table, rows in tables.items():
+        pq.write_table(frame(spark, SCHEMAS[table], rows).toArrow(), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def rows_read(rows: DataFrame) -> int:
+    """Run a frame that has no shuffle, and return how many rows its scans took from the files."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -3,20 +3,17 @@
 import math
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import check_cells, check_list, distances, grouped, load_points, recall_by, select
 from tests.comparing import assert_matches_sql
-from tests.frames import frame
-from vicinage import Namespace
+from tests.frames import frame, write_tables
+from vicinage import Catalog, CollectionSpec, Namespace
 from vicinage.jobs import tuning
 from vicinage.jobs.indexes import CELL_PERCENT_PARAM, search
-from vicinage.operators import graphs
 from vicinage.operators.cells import settled_partition
-from vicinage.operators.index_search import EF_SEARCH_PARAM
-from vicinage.operators.neighbours import Pruning
+from vicinage.operators.index_search import EF_SEARCH_PARAM, with_budgets
 from vicinage.plans import indexing, linking, streams
 from vicinage.plans.common_sql import (
     CURRENT_VECTORS,
@@ -28,9 +25,10 @@ from vicinage.plans.common_sql import (
     usable_rows,
 )
 from vicinage.plans.loading_sql import BULK_RELOAD
-from vicinage.sources.inputs import SCHEMAS, Inputs
+from vicinage.sources.inputs import Inputs
 
 IS_HNSW = "index_type = 'HNSW'"
+POINTS = "collection_name string, metric string, record_key string, vector array<float>"
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +50,26 @@ def test_cells_are_a_settled_clustering_that_does_not_depend_on_partitioning(spa
     assert sorted(again.select(*columns).collect()) == sorted(cells.select(*columns).collect())
 
 
-def test_cells_learned_region_by_region_from_a_thin_sample(spark, sample_dir, points, tight_limits, monkeypatch):
-    monkeypatch.setattr("vicinage.operators.cells._SAMPLE_PER_CENTRE", 4)
-    check_cells(indexing.index_build(spark, sample_dir), points)
+def test_cells_are_the_same_where_the_centres_are_too_many_to_broadcast(spark, sample_dir, request):
+    columns = ["collection_name", "cell", "centre", "record_count"]
+    broadcast = sorted(indexing.index_build(spark, sample_dir).select(*columns).collect())
+    request.getfixturevalue("tight_limits")
+    assert sorted(indexing.index_build(spark, sample_dir).select(*columns).collect()) == broadcast
+
+
+def test_every_vector_feeds_its_centre(spark):
+    random = np.random.default_rng(5)
+    clumps = [random.normal(offset, 1, (5_000, 2)).astype(np.float32) for offset in (0, 1_000)]
+    rows = [("c", "L2", str(key), vector) for key, vector in enumerate(np.concatenate(clumps).tolist())]
+    cells = settled_partition(frame(spark, POINTS, rows).repartition(5), lambda *_: 2).cells.orderBy("cell").collect()
+    assert [cell.centre for cell in cells] == np.mean(clumps, axis=1, dtype=np.float64).astype(np.float32).tolist()
+
+
+@pytest.mark.parametrize(("m", "cells"), [(4, 3), (12, 8), (128, 80)])
+def test_any_m_scales_the_cells_visited(spark, m, cells):
+    columns = "request_id long, collection_name string, metric string, vector array<float>, topk int, ef_search int"
+    queries, spec = frame(spark, columns, [(1, "c", "L2", [0.0], 1)]), CollectionSpec("c", 1, params={"M": m})
+    assert with_budgets(queries, Catalog(spark, [spec]), ["request_id"]).first().min_cells == cells
 
 
 def test_recall_under_each_metric(spark, sample_dir, points, requests, any_limits):
@@ -71,9 +86,7 @@ def test_recall_holds_for_vectors_without_any_clusters(spark, tmp_path):
         "vec_records": [(metric, str(key), next(vectors), {}) for metric in metrics for key in range(6_000)],
         "knn_requests": [(number, None, metrics[number % 3], 10, next(vectors)) for number in range(150)],
     }
-    for table, rows in tables.items():
-        pq.write_table(frame(spark, SCHEMAS[table], rows).toArrow(), tmp_path / f"{table}.parquet")
-    folder = str(tmp_path)
+    folder = write_tables(spark, tmp_path, **tables)
     hits, requests = indexing.knn_approx(spark, folder), select(folder, f"FROM {REQUESTS}")
     assert min(recall_by(lambda request: request["metric"], hits, requests, load_points(folder), 10).values()) >= 0.9
 
@@ -158,7 +171,8 @@ def test_tuned_parameters_are_saved_and_hold_on_unseen_requests(spark, sample_di
         params = namespace.catalog[name].params
         assert params[CELL_PERCENT_PARAM] == str(choice.cell_percent)
         assert params[EF_SEARCH_PARAM] == str(choice.ef_search)
-        assert choice.outcome != "too_few_requests" or (choice.cell_percent, choice.ef_search) == (100, 100)
+        assert choice.outcome != "no_requests" or (choice.cell_percent, choice.ef_search) == (100, 100)
+        assert (choice.outcome == "no_requests") == (choice.tuning_requests == 0) == (choice.recall_error is None)
 
     shop = choices["shop-photos"]
     assert shop.outcome == "tuned"
@@ -201,8 +215,7 @@ def test_only_stale_indexes_are_rebuilt_and_all_stay_exact(spark, sample_dir, tm
     assert_matches_sql(hits, sample_dir, request_hits(f"(FROM {loaded} WHERE {IS_HNSW})"))
 
 
-def test_approximate_neighbour_graph(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(graphs, "APPROXIMATE", Pruning(direct_rows=100, cell_rows=32, reach=graphs.APPROXIMATE.reach))
+def test_approximate_neighbour_graph(spark, sample_dir):
     lists = grouped(linking.knn_graph_approx(spark, sample_dir), "collection_name", "record_key")
     for name, own in load_points(sample_dir).items():
         near = []

@@ -33,14 +33,17 @@ def test_on_odd_rows(odd_row_checks, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["knn_exact", "knn_join", "knn_graph", "scan_combined", "upsert_fields", "bulk_load", "export_vector_text"]
+    "name",
+    "knn_exact knn_join knn_graph scan_combined upsert_fields bulk_load export_vector_text collection_retire".split(),
 )
 def test_on_the_data_set(spark, data_dir, name):
     check(spark, data_dir, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["knn_distinct_owners", "knn_as_of", "knn_graph", "scan_combined", "density_clusters", "get_fields_as_of"]
+    "name",
+    """knn_distinct_owners knn_as_of knn_graph knn_outliers knn_filtered scan_combined density_clusters
+    get_fields_as_of""".split(),
 )
 def test_on_the_routes_for_large_data(spark, sample_dir, tight_limits, name):
     check(spark, sample_dir, name)

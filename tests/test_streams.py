@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.frames import frame
-from vicinage import Catalog, CollectionSpec, Namespace
+from vicinage import Catalog, CollectionSpec, Namespace, settings
 from vicinage.jobs.collections import set_up
 from vicinage.sources.inputs import SCHEMAS
 from vicinage.streaming import ingest, monitors, search
 from vicinage.streaming.replay import replay, watch_folder
+from vicinage.streaming.sink import start
 
 STORED = [("c", "a", [1.0], {}), ("c", "b", [2.0], {}), ("c", "far", [9.0], {})]
 
@@ -122,3 +123,23 @@ def test_hourly_figures_count_each_write_once_however_late(rig):
     later = [write(1, "a", "VECTOR", "[1]"), write(2, "a", "VECTOR", "[x]", day=30)]
     rates = rig.deliver(monitors.write_rate_stream, field_writes=later).report("write_rates")
     assert rates.collect() == [("c", datetime(2025, 3, 9, 2), 2, 1, 1, 1)]
+
+
+def test_a_backlog_is_taken_in_steps_with_state_on_disk_in_the_stated_partitions(spark, rig):
+    inbox, before = str(rig.folder / "inbox"), spark.conf.getAll
+    for seq in (1, 2, 1):
+        frame(spark, SCHEMAS["field_writes"], [write(seq, "a", "x", "1")]).write.mode("append").parquet(inbox)
+    spark.conf.set(settings.BATCH_BYTES.key, 1)
+    spark.conf.set(settings.STATE_PARTITIONS.key, 3)
+    try:
+        writes = watch_folder(spark, SCHEMAS["field_writes"], inbox)
+        query = start(spark, monitors.write_rate_stream(Namespace(spark, rig.path), writes).trigger(availableNow=True))
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(settings.BATCH_BYTES.key)
+        spark.conf.unset(settings.STATE_PARTITIONS.key)
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    state = query.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert Namespace(spark, rig.path).report("write_rates").first().write_count == 2
+    assert spark.conf.getAll == before

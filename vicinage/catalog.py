@@ -142,10 +142,14 @@ def in_collections(names: Iterable[str]) -> Column:
     return is_among("collection_name", names)
 
 
-def is_among(column: str, values: Iterable[str | int]) -> Column:
+def among_sql(column: str, values: Iterable[str | int]) -> str:
     """``isin`` as one expression, instead of one call into the JVM per value. Texts need no quoting as hex."""
     literals = ", ".join(f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values)
-    return F.expr(f"{column} in ({literals})" if literals else "false")
+    return f"{column} in ({literals})" if literals else "false"
+
+
+def is_among(column: str, values: Iterable[str | int]) -> Column:
+    return F.expr(among_sql(column, values))
 
 
 def with_collection_value(rows: DataFrame, column: str, data_type: str, values: Mapping[str, object]) -> DataFrame:

@@ -36,8 +36,17 @@ def _create(namespace: Namespace, args: Arguments) -> DataFrame:
 
 
 def _drop(namespace: Namespace, args: Arguments) -> None:
-    """Drop collections; a missing name is no error."""
-    print(f"dropped {namespace.drop(*args.names)}")
+    """Drop collections, and print the folders that they leave in storage; a missing name is no error."""
+    leaving = namespace.catalog.where(lambda spec: spec.name in args.names)
+    dropped = namespace.drop(*leaving)
+    for _, folder, size in namespace.left_behind(leaving):
+        print(f"left behind: {folder} ({size} bytes)")
+    print(f"dropped {dropped}")
+
+
+def _retire(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Archive the collections that match a wildcard pattern to a new folder, check the archive, and drop them."""
+    return transfer.retire(namespace, args.pattern, args.path)
 
 
 def _list(namespace: Namespace, args: Arguments) -> DataFrame:
@@ -63,17 +72,18 @@ def _upsert(namespace: Namespace, args: Arguments) -> None:
 
 def _import(namespace: Namespace, args: Arguments) -> DataFrame:
     """Import vectors from JSON-lines files of vector text."""
-    checked = writes.import_lines(namespace, read_text(namespace.spark, SCHEMAS["vector_lines"], args.path))
+    lines = read_text(namespace.spark, SCHEMAS["vector_lines"], args.path)
+    checked = writes.import_lines(namespace, lines, args.lenient)
     return checked.fillna("accepted", ["reason"]).groupBy("reason").count()
 
 
 def _export(namespace: Namespace, args: Arguments) -> None:
-    """Export all vectors as text, a folder per collection."""
+    """Export all vectors as text to a new folder, with a subfolder per collection."""
     transfer.export_vectors(namespace.catalog, namespace.records(), args.path)
 
 
 def _backup(namespace: Namespace, args: Arguments) -> None:
-    """Back up all collections as text files."""
+    """Back up all collections as text files in a new folder."""
     transfer.back_up(namespace.catalog, namespace.records(), args.path)
 
 
@@ -165,8 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_list, "namespace")("pattern", nargs="?", default="*")
     for handler in (_describe, _index, _compact):
         command(handler, "namespace")("names", nargs="*")
-    for handler in (_load, _upsert, _import, _export, _backup, _restore):
+    for handler in (_load, _upsert, _export, _backup, _restore):
         command(handler, "namespace", "path")
+    command(_import, "namespace", "path")("--lenient", action="store_true", help="skip tokens that are no floats")
+    command(_retire, "namespace", "pattern", "path")
     command(_search, "namespace", "path")("--exact", action="store_true", help="be exact even with an index")
     argument = command(_scan, "namespace", "name")
     argument("--pattern")

@@ -17,6 +17,7 @@ from vicinage.operators import lookups
 from vicinage.operators.index_search import nearest_approx
 from vicinage.operators.neighbours import nearest
 from vicinage.operators.ordering import number_rows
+from vicinage.operators.routing import route_by_radius, routing_table
 from vicinage.operators.scoring import to_vectors
 from vicinage.operators.upserts import FIELD, RECORD, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_vectors, check_writes
@@ -124,12 +125,16 @@ class Collection:
     def _usable_queries(self, queries: DataFrame) -> DataFrame:
         return self._catalog.usable(self._named(queries))
 
+    def _records_with(self, keys: list[str]) -> DataFrame:
+        return self.records.where(is_among("record_key", keys))
+
     def _look_up(self, keys: Keys) -> tuple[DataFrame, DataFrame]:
         """The lookups, and the records to find them in. Keys given as a list also become a filter on the files."""
-        records = self.records
-        if not isinstance(keys, DataFrame):
+        if isinstance(keys, DataFrame):
+            records = self.records
+        else:
             texts = [keys] if isinstance(keys, str) else [str(key) for key in keys]
-            records = records.where(is_among("record_key", texts))
+            records = self._records_with(texts)
             keys = records.sparkSession.createDataFrame(pa.table({"record_key": pa.array(texts, pa.string())}))
         return self._named(keys), self._catalog.listed(self._named(records))
 
@@ -199,6 +204,18 @@ class SavedCollection(Collection):
             raise ValueError("a FLAT collection is always searched exactly")
         build_indexes(self.namespace, [self.spec.name])
 
+    def scan(
+        self, pattern: str | None = None, radius: tuple[Sequence[float], float] | None = None, where: Predicate = None
+    ) -> DataFrame:
+        """The keys that pass all given options. With an index, a radius reads only the cells that it touches."""
+        if radius is None or self.spec.name not in self.namespace.indexed:
+            return super().scan(pattern, radius, where)
+        members, cells = self.namespace.index([self.spec.name])
+        query = pa.table({"vector": [self.spec.checked_query(radius[0])], "max_dist": [float(radius[1])]})
+        queries = self._usable_queries(self.namespace.spark.createDataFrame(query))
+        touched = sorted(row.cell for row in route_by_radius(queries, routing_table(cells)).select("cell").collect())
+        return Collection(self.spec, members.where(is_among("cell", touched))).scan(pattern, radius, where)
+
     def knn(self, query: Sequence[float], k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
         """The ``k`` nearest records; through the index, at the effort ``ef_search``, if there is one."""
         if self.spec.name not in self.namespace.indexed:
@@ -215,6 +232,9 @@ class SavedCollection(Collection):
         index = self.namespace.index([self.spec.name])
         return nearest_approx(self._usable_queries(queries).withColumns(effort), index, indexed, ["query_id"], where)
 
+    def _records_with(self, keys: list[str]) -> DataFrame:
+        return self.namespace.records([self.spec.name], keys).select("record_key", "vector", "attrs")
+
     @staticmethod
     def _all_valid(checked: DataFrame, target: list[str], value: str) -> DataFrame:
         checked = checkpoint(checked if "seq" in checked.columns else checked.withColumn("seq", F.lit(0)))

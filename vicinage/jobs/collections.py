@@ -18,12 +18,17 @@ from vicinage.sources.namespace import Namespace
 
 
 def set_up(namespace: Namespace, catalog: Catalog, records: DataFrame | None = None) -> Namespace:
-    """Create the catalog's collections afresh, dropping any of the same names, and fill them with ``records``."""
+    """Create the catalog's collections afresh, dropping any of the same names, and fill them with ``records``.
+
+    If that leaves nothing of what the namespace held, its quarantines start afresh too.
+    """
     with namespace.atomic():
         namespace.drop(*catalog)
+        if not namespace.catalog:
+            namespace.clear_quarantines()
         namespace.create(*catalog.values())
         if records is not None:
-            namespace.replace_records(catalog.listed(records.select(*RECORD, "vector", "attrs")), catalog)
+            namespace.replace_records(catalog.listed(records.drop("cell", "centre_distance")), catalog)
     return namespace
 
 

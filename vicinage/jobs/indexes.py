@@ -41,7 +41,6 @@ def save_index(namespace: Namespace, catalog: Catalog, records: DataFrame, index
         "collection_name",
         "0 as cell",
         "array_repeat(0F, dim) as centre",
-        "1 as spread",
         "0L as record_count",
         "0D as squared_error",
         "0D as radius",
@@ -120,7 +119,7 @@ def search(namespace: Namespace, requests: DataFrame, exact: bool = False) -> Da
 def admitted(namespace: Namespace, catalog: Catalog, requests: DataFrame) -> Iterator[DataFrame]:
     """Give the block each request that can be answered, once, and quarantine the others."""
     checked = check_requests(requests, catalog)
-    with quarantining(namespace, REJECTED_REQUESTS, checked, requests, *REQUEST):
+    with quarantining(namespace, REJECTED_REQUESTS, checked, requests):
         yield accepted(checked).dropDuplicates(REQUEST)
 
 

@@ -29,7 +29,7 @@ def _check(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return check_vectors(rows, catalog, "pos").withColumn("record_key", F.col("pos").cast("string"))
 
 
-def _ledger(checked: DataFrame, merged: DataFrame, before: DataFrame, catalog: Catalog) -> DataFrame:
+def _ledger(checked: DataFrame, merged: DataFrame, before: DataFrame) -> DataFrame:
     """A new record counts as added by the first load that sets it, and as overwritten by every later one."""
     rows = checked.selectExpr(*LOAD, "record_key", "reason is null as valid").distinct()
     firsts = rows.where("valid").groupBy(*RECORD).agg(F.expr("min(load_id) as load_id"))
@@ -39,8 +39,7 @@ def _ledger(checked: DataFrame, merged: DataFrame, before: DataFrame, catalog: C
         F.expr("count_if(valid) - count(added) as overwritten"),
         F.expr("count_if(not valid) as rejected"),
     )
-    counts = catalog.frame.join(before.groupBy("collection_name").count(), "collection_name", "left")
-    at_start = F.broadcast(counts.selectExpr("collection_name", "coalesce(count, 0) as at_start"))
+    at_start = F.broadcast(before.selectExpr("collection_name", "data_count as at_start"))
     growth = F.sum("added").over(Window.partitionBy("collection_name").orderBy("load_id"))
     return tallies.join(at_start, "collection_name", "left").select(
         *tallies.columns, (F.col("at_start") + growth).alias("data_count")
@@ -52,10 +51,10 @@ def load_matrices(namespace: Namespace, rows: DataFrame) -> DataFrame:
 
     Invalid rows are quarantined, and each load gets a line in the ``ledger``.
     """
-    checked, before = _check(rows, namespace.catalog), namespace.records()
-    with quarantining(namespace, REJECTED_ROWS, checked, rows, *LOAD, "pos"):
+    checked, before = _check(rows, namespace.catalog), namespace.collections()
+    with quarantining(namespace, REJECTED_ROWS, checked, rows):
         merged = upsert(namespace, vector_patches(accepted(checked), "load_id"))
-        lines = _ledger(checked, merged, before, namespace.catalog)
+        lines = _ledger(checked, merged, before)
         lines = with_collection_value(lines, "collection_id", "string", namespace.collection_ids)
         namespace.save_report(LEDGER, lines, append=True)
     return merged
@@ -122,5 +121,5 @@ def load_numbered(target: Namespace, catalog: Catalog, records: DataFrame) -> No
 def load_records(namespace: Namespace, records: DataFrame) -> None:
     """Write records, unique per key, that each bring a vector. Those without a valid one are quarantined."""
     checked = check_vectors(records, namespace.catalog, "record_key")
-    with quarantining(namespace, REJECTED_RECORDS, checked, records, *RECORD):
+    with quarantining(namespace, REJECTED_RECORDS, checked, records):
         upsert(namespace, as_patches(accepted(checked).select(*RECORD, "vector", "attrs")))

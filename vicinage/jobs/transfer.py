@@ -1,22 +1,26 @@
-"""Take collections out to portable text files, and bring them back."""
+"""Take collections out to portable text files, and bring them back. Nothing is overwritten: a path must be new."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog
+from vicinage.catalog import Catalog, in_collections
 from vicinage.functions.vector_text import canonical_text, parse_strict
 from vicinage.functions.vectors import is_valid
 from vicinage.jobs.collections import set_up
 from vicinage.operators.upserts import RECORD
+from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace, by_collection
 from vicinage.sources.text_files import TEXT_OPTIONS, read_text, write_text
 
 _VECTORS = "collection_name string, record_key string, vector_text string"
 # Attributes are written as entries because JSON readers limit the length of a member's name.
-_RECORDS = f"{_VECTORS}, attrs array<struct<key: string, value: string>>"
+_RECORDS = f"""{_VECTORS}, attrs array<struct<key: string, value: string>>,
+    field_seqs array<struct<key: string, value: bigint>>"""
 _COLLECTIONS = """collection_name string, dim int, index_type string, metric string, params map<string, string>,
     data_count bigint, vector_count bigint"""
 
+LEFT_BEHIND, RETIREMENT = "left_behind", "retirement"
+
 
 def _counted(catalog: Catalog, records: DataFrame) -> DataFrame:
     counts = records.groupBy("collection_name").agg(
@@ -46,23 +50,55 @@ def read_exported_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def back_up(catalog: Catalog, records: DataFrame, path: str) -> None:
-    """Write all ``records``, and then the ``collections`` with their counts, which marks the backup as complete."""
+    """Write all ``records``, and then the ``collections`` with their counts, which marks the backup as complete.
+
+    The numbers of each record's latest writes go with it, so a late write loses after a restore as it did before.
+    """
     records = catalog.listed(records)
-    texts = records.withColumns({"vector_text": canonical_text("vector"), "attrs": F.map_entries("attrs")})
-    write_text(texts.select(*RECORD, "vector_text", "attrs"), f"{path}/records")
+    maps = [F.map_entries(name).alias(name) for name in ("attrs", "field_seqs") if name in records.columns]
+    write_text(records.select(*RECORD, canonical_text("vector").alias("vector_text"), *maps), f"{path}/records")
     write_text(_counted(catalog, records), f"{path}/collections")
 
 
+def _backed_up_records(spark: SparkSession, path: str) -> DataFrame:
+    maps = (F.map_from_entries(name).alias(name) for name in ("attrs", "field_seqs"))
+    vector = parse_strict(F.col("vector_text")).alias("vector")
+    return read_text(spark, _RECORDS, f"{path}/records").select(*RECORD, vector, *maps)
+
+
 def restore(namespace: Namespace, path: str) -> None:
     """Recreate a backup's collections. If records or vectors are missing from it, raises and changes nothing."""
     expected = read_text(namespace.spark, _COLLECTIONS, f"{path}/collections")
-    catalog = Catalog.from_frame(expected)
-    records = read_text(namespace.spark, _RECORDS, f"{path}/records").select(
-        *RECORD, parse_strict(F.col("vector_text")).alias("vector"), F.map_from_entries("attrs").alias("attrs")
-    )
+    catalog, records = Catalog.from_frame(expected), _backed_up_records(namespace.spark, path)
     with namespace.atomic():
         set_up(namespace, catalog, records)
         restored = _counted(catalog, namespace.records(catalog))
         wrong = expected.join(restored, ["collection_name", "data_count", "vector_count"], "left_anti").first()
         if wrong:
             raise ValueError(f"the backup's records of {wrong.collection_name!r} do not match its counts")
+
+
+def retire(namespace: Namespace, pattern: str, archive: str) -> DataFrame:
+    """Back up the collections whose names match a wildcard pattern to ``archive``, and drop them.
+
+    Nothing is dropped unless the archive, read back, holds every collection's ``data_count``. Returns that count for
+    all collections, and for the ``retired`` ones their ``archived_records``, ``archived_fields`` and the ``left_bytes``
+    that they still take in storage. The report ``left_behind`` lists those folders, for a retention job to expire.
+    """
+    spark, described = namespace.spark, namespace.collections().select("collection_name", "data_count")
+    leaving = namespace.catalog.only(row.collection_name for row in namespace.names(pattern).collect())
+    back_up(leaving, namespace.records(leaving), archive)
+    archived = leaving.listed(_backed_up_records(spark, archive)).groupBy("collection_name").agg(
+        F.expr("count(*) as archived_records"), F.expr("sum(size(attrs) + int(vector is not null)) as archived_fields")
+    )
+    checked = described.withColumn("retired", in_collections(leaving)).join(archived, "collection_name", "left")
+    checked = checkpoint(checked)
+    if short := checked.where("retired and coalesce(archived_records, 0) != data_count").first():
+        raise RuntimeError(f"the archive of {short.collection_name!r} does not hold its {short.data_count} records")
+
+    namespace.drop(*leaving)
+    left = spark.createDataFrame(namespace.left_behind(leaving), "collection_name string, folder string, bytes bigint")
+    sizes = namespace.save_report(LEFT_BEHIND, left).groupBy("collection_name").agg(F.expr("sum(bytes) as left_bytes"))
+    figures = [f"if(retired, coalesce({name}, 0), null) as {name}" for name in [*archived.columns[1:], "left_bytes"]]
+    outcome = checked.join(sizes, "collection_name", "left").selectExpr(*described.columns, "retired", *figures)
+    return namespace.save_report(RETIREMENT, outcome)

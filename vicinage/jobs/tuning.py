@@ -29,8 +29,9 @@ RECALLS, RECALL_SUMMARY, TRIALS, TUNING = "recalls", "recall_summary", "tuning_t
 _CELL_PERCENTS = (50, 100, 200)
 _EFFORTS = (20, 30, 40, 60, 100, 150, 250, 400)
 _HELD_OUT_EVERY = 4
-# With fewer requests than this to choose by, a collection keeps the defaults.
-_LEAST_REQUESTS = 10
+# Recall is taken to vary by this much between requests, as if one more of them had shown so. Otherwise a handful
+# that all happen to succeed would look certain.
+_USUAL_DEVIATION = 0.1
 
 
 def _at_efforts(requests: DataFrame, efforts: Sequence[int], k: int) -> DataFrame:
@@ -100,11 +101,12 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
         .join(F.broadcast(sizes), "collection_name")
         .withColumn("held_out", F.expr(f"pmod(xxhash64(request_id), {_HELD_OUT_EVERY}) = 0"))
     )
+    variance, tuning = "var_pop(found / wanted) filter (where not held_out)", "nullif(count_if(not held_out), 0)"
     return _out_of_layout(
         per_request.groupBy("collection_name", "cells", "ef_search").agg(
             F.expr("count_if(not held_out) as tuning_requests"),
             F.expr("avg(found / wanted) filter (where not held_out) as recall"),
-            F.expr("stddev(found / wanted) filter (where not held_out) / sqrt(count_if(not held_out)) as recall_error"),
+            F.expr(f"sqrt(({variance} + {_USUAL_DEVIATION**2}D / {tuning}) / {tuning}) as recall_error"),
             F.expr("count_if(held_out) as held_out_requests"),
             F.expr("avg(found / wanted) filter (where held_out) as held_out_recall"),
             F.expr("avg(scored + cells) as distances_per_request"),
@@ -113,21 +115,24 @@ def _run_trials(requests: DataFrame, truth: DataFrame, layouts: Partition, catal
 
 
 def _choose(trials: DataFrame, catalog: Catalog, target_recall: float) -> DataFrame:
-    outcome = f"""case when tuning_requests < {_LEAST_REQUESTS} then 'too_few_requests'
-        when recall - recall_error >= {target_recall} then 'tuned' else 'target_missed' end"""
-    shortfall = f"""case outcome when 'tuned' then 0 when 'target_missed' then 2 - recall
-        else int(cell_percent != 100 or ef_search != {DEFAULT_EF_SEARCH}) end"""
+    outcome = f"""case when tuning_requests = 0 then 'no_requests'
+        when recall - recall_error >= {target_recall} then 'tuned'
+        when recall >= {target_recall} then 'uncertain' else 'target_missed' end"""
+    shortfall = f"""case outcome when 'tuned' then 0
+        when 'no_requests' then int(cell_percent != 100 or ef_search != {DEFAULT_EF_SEARCH})
+        else 2 - recall + int(ef_search < {DEFAULT_EF_SEARCH}) end"""
     order = [F.expr(shortfall), "distances_per_request", "ef_search", "cell_percent"]
     best = top_per_group(trials.withColumn("outcome", F.expr(outcome)), ["collection_name"], order, 1)
     without_requests = {
-        "outcome": "too_few_requests",
+        "outcome": "no_requests",
         "cell_percent": 100,
         "ef_search": DEFAULT_EF_SEARCH,
         "tuning_requests": 0,
         "held_out_requests": 0,
     }
     choices = catalog.frame.join(best, "collection_name", "left").fillna(without_requests)
-    return choices.select("collection_name", *without_requests, "recall", "held_out_recall", "distances_per_request")
+    figures = "recall", "recall_error", "held_out_recall", "distances_per_request"
+    return choices.select("collection_name", *without_requests, *figures)
 
 
 def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float, k: int) -> DataFrame:
@@ -136,7 +141,8 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
     Work is the number of distances per request, to centres and records. A setting qualifies if its recall, less
     one standard error, reaches the target on three quarters of the requests; the other quarter is held out to
     check it. The chosen indexes and parameters are saved. Returns one row per collection, whose ``outcome`` is
-    tuned, target_missed (the best recall is used) or too_few_requests (the defaults are used).
+    tuned; uncertain, if the target is met but by less than ``recall_error``; target_missed; or no_requests, which
+    keeps the defaults. The middle two take the best recall at the default effort or more.
     """
     catalog = approximate_collections(namespace.catalog)
     records = unindexed_records(namespace, catalog)
@@ -146,6 +152,7 @@ def tune_indexes(namespace: Namespace, requests: DataFrame, target_recall: float
         return root_of_vectors(layout, vectors, distinct) * int(layout.partition("/")[0]) // 100
 
     layouts = settled_partition(_in_each_layout(points.select(*RECORD, "metric", "vector")), cell_count)
+    layouts = layouts._replace(members=checkpoint(layouts.members.drop("metric", "vector")))
     truth = checkpoint(nearest(requests, points, [*REQUEST, "collection_name"], k).select(*REQUEST, *RECORD))
     with namespace.atomic():
         trials = namespace.save_report(TRIALS, _run_trials(requests, truth, layouts, catalog, k))

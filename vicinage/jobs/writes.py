@@ -1,4 +1,4 @@
-"""Write to saved collections. Every kind of write ends in ``upsert``, which also keeps the indexes current."""
+"""Write to saved collections. Every kind of write ends in the same merge, which also keeps the indexes current."""
 
 from contextlib import AbstractContextManager
 
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from vicinage.operators.blocks import prepare
 from vicinage.operators.cells import CELL, assign_cells, tally_cells
 from vicinage.operators.scans import check_scans, run_scans
-from vicinage.operators.skew import restrict, total_bytes
 from vicinage.operators.upserts import RECORD, apply_patches, attribute_patches, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_lines, check_writes, rejected
-from vicinage.session import checkpoint, observed_checkpoint
+from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
 
 REJECTED_WRITES, REJECTED_LINES = "rejected_writes", "rejected_lines"
@@ -20,14 +19,9 @@ REJECTED_WRITES, REJECTED_LINES = "rejected_writes", "rejected_lines"
 LOG_SOURCE, LINES_SOURCE = "log", "lines"
 
 
-def quarantining(
-    namespace: Namespace, name: str, checked: DataFrame, given: DataFrame, *identity: str
-) -> AbstractContextManager:
-    """While the block runs, add the refused rows to a report, each once however often it is sent."""
-    refused = rejected(checked, given, *identity)
-    known = namespace.report(name, refused.schema).select(*identity)
-    news = refused.join(known, list(identity), "left_anti").select(*refused.columns)
-    return namespace.meanwhile(lambda: namespace.save_report(name, news, append=True))
+def quarantining(namespace: Namespace, name: str, checked: DataFrame, given: DataFrame) -> AbstractContextManager:
+    """While the block runs, add the refused rows to a report, which shows each once however often it is sent."""
+    return namespace.meanwhile(lambda: namespace.quarantine(name, rejected(checked, given)))
 
 
 def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
@@ -37,67 +31,70 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
     placed = assign_cells(indexed.usable(merged.select(*RECORD, "vector")), prepare(cells.select(*CELL, "centre")))
     placed = checkpoint(placed.select(*RECORD, "cell", "centre_distance"))
 
-    departed = merged.select("stored.*").where("cell is not null")
+    departed = merged.select("collection_name", "stored.*").where("cell is not null")
     changes = tally_cells(placed).unionByName(
         departed.selectExpr(*CELL, "-1L as record_count", "-centre_distance as squared_error", "0D as radius")
     )
     # A radius never shrinks here. One that is too large costs a search some time, but never a neighbour.
     corrected = cells.unionByName(changes, allowMissingColumns=True).groupBy(*CELL).agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in ("centre", "spread", "built_count", "built_error")),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("centre", "built_count", "built_error")),
         F.expr("sum(record_count) as record_count"),
         F.expr("greatest(sum(squared_error), 0D) as squared_error"),
         F.expr("max(radius) as radius"),
     )
     with namespace.meanwhile(lambda: namespace.replace_cells(corrected, indexed)):
-        namespace.put_records(merged.join(placed, RECORD, "left"))
+        namespace.put_records(merged.join(placed, RECORD, "left"), F.isnull("stored"))
 
 
-def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
-    """Merge patches into their collections, and return the patched records as ``apply_patches`` does.
-
-    Only the patched records are written. The others stay in their files, and are not even shuffled unless the
-    patches' keys are too many to broadcast.
-    """
-    if namespace.is_empty():
-        stored = namespace.records()
-    else:
-        size, touched = total_bytes(patches.select(*RECORD)), F.collect_set("collection_name")
-        patches, totals = observed_checkpoint(patches, size=size, touched=touched)
-        stored = restrict(namespace.records(totals["touched"]), patches.select(*RECORD), size=totals["size"])
+def _merge(namespace: Namespace, patches: DataFrame, stored: DataFrame) -> DataFrame:
     merged = checkpoint(apply_patches(stored, patches))
     if namespace.indexed:
         _put_indexed(namespace, merged)
     else:
-        namespace.put_records(merged)
+        namespace.put_records(merged, F.isnull("stored"))
     return merged
 
 
+def upsert(namespace: Namespace, patches: DataFrame) -> DataFrame:
+    """Merge patches into their collections, and return the patched records as ``apply_patches`` does.
+
+    Only the patched records are written. The others stay in their files: a few patches leave most of them unread,
+    and they are not shuffled unless the patches' keys are too many to broadcast.
+    """
+    if namespace.is_empty():
+        return _merge(namespace, patches, namespace.records())
+    return _merge(namespace, *namespace.look_up(patches))
+
+
+def _without_parsed(checked: DataFrame, text: str) -> DataFrame:
+    """Only the quarantine still needs the text of a vector."""
+    return checked.withColumn(text, F.expr(f"if(reason is null and vector is not null, null, {text})"))
+
+
 def apply_writes(namespace: Namespace, writes: DataFrame) -> DataFrame:
     """Apply a log of field writes and quarantine the invalid ones. Returns the written records.
 
     Per field the highest ``seq`` wins, also across calls, so a log may come in any order, in parts, or twice.
     """
-    checked = check_writes(writes, namespace.catalog)
-    patches = field_patches(accepted(checked), LOG_SOURCE)
-    with quarantining(namespace, REJECTED_WRITES, checked, writes, "seq"):
-        return upsert(namespace, patches)
+    checked, stored = namespace.look_up(_without_parsed(check_writes(writes, namespace.catalog), "field_value"))
+    with quarantining(namespace, REJECTED_WRITES, checked, writes):
+        return _merge(namespace, field_patches(accepted(checked), LOG_SOURCE), stored)
 
 
-def import_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
-    """Set vectors from lines of strict text and quarantine the others. Returns the checked lines.
+def import_lines(namespace: Namespace, lines: DataFrame, lenient: bool = False) -> DataFrame:
+    """Set vectors from lines of text and quarantine the bad ones. Returns the checked lines, without their text.
 
-    Per record the highest ``line_id`` wins, also across calls.
+    Per record the highest ``line_id`` wins, also across calls. A ``lenient`` import skips tokens that are no floats.
     """
-    checked = check_lines(lines, namespace.catalog)
-    with quarantining(namespace, REJECTED_LINES, checked, lines, "line_id"):
-        upsert(namespace, vector_patches(accepted(checked), "line_id", LINES_SOURCE))
-    return checked
+    checked, stored = namespace.look_up(_without_parsed(check_lines(lines, namespace.catalog, lenient), "vector_text"))
+    with quarantining(namespace, REJECTED_LINES, checked, lines):
+        _merge(namespace, vector_patches(accepted(checked), "line_id", LINES_SOURCE), stored)
+    return checked.drop("vector_text")
 
 
-def imported_vectors(namespace: Namespace) -> DataFrame:
+def with_line_id(records: DataFrame) -> DataFrame:
     """The records that an import has set, with the ``line_id`` that did so last."""
-    line_id = f"field_seqs['{LINES_SOURCE}:VECTOR'] as line_id"
-    return namespace.records().selectExpr(*RECORD, line_id, "vector").where("line_id is not null")
+    return records.withColumn("line_id", F.expr(f"field_seqs['{LINES_SOURCE}:VECTOR']")).where("line_id is not null")
 
 
 def tag_matches(namespace: Namespace, scans: DataFrame, attribute: str) -> DataFrame:

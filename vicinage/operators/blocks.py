@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vicinage import settings
-from vicinage.catalog import is_among
+from vicinage.catalog import among_sql
 from vicinage.operators.skew import row_bytes, row_hash, salted_join, total_bytes
 from vicinage.session import SHUFFLE_PARTITIONS, checkpoint, cores, empty_frame, observed_checkpoint
 
@@ -33,7 +33,7 @@ Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[tuple]]
 _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_BROADCAST_GROUPS = 500_000
-_MAX_FILTER_VALUES = 10_000
+_MAX_FILTER_VALUES, _MAX_FILTER_BRANCHES = 10_000, 256
 _OUTPUT_BYTES = 1 << 20
 _FINEST_CUT = 8
 _TASKS_PER_CORE = 6
@@ -53,10 +53,20 @@ class Prepared:
     def schema(self) -> StructType:
         return self.frame.schema
 
+    def between(self, column: str, low: int, high: int) -> "Prepared":
+        """The rows with a value from ``low`` to ``high``, which becomes that column's total. Others stay as bounds."""
+        is_kept = (pc.field(column) >= low) & (pc.field(column) <= high)
+        small = None if self.small is None else self.small.filter(is_kept)
+        return Prepared(self.frame.where(F.col(column).between(low, high)), self.totals | {column: high}, small)
+
 
 Side = DataFrame | Prepared
 
 
+def frame_of(side: Side) -> DataFrame:
+    return side.frame if isinstance(side, Prepared) else side
+
+
 def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column) -> Prepared:
     """Prepare a side that is likely to be small. It is broadcast if its size allows, up to ``max_rows``."""
     kept, totals = observed_checkpoint(frame, rows=F.count("*"), size=total_bytes(frame), **aggregates)
@@ -91,16 +101,32 @@ def join_blocks(
             if len(from_left):
                 yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
 
-    (left, small_left), (right, small_right) = (
-        (side.frame, side.small) if isinstance(side, Prepared) else (side, None) for side in (left, right)
-    )
-    if small_right is not None:
-        return _against_broadcast(left, small_right, on, match, schema)
-    if small_left is not None:
-        return _against_broadcast(right, small_left, on, lambda block, small: match(small, block), schema)
+    if isinstance(right, Prepared) and right.small is not None:
+        return _against_broadcast(_in_groups_of(frame_of(left), right, on), right.small, on, match, schema)
+    right = frame_of(right)
+    if isinstance(left, Prepared):
+        right = _in_groups_of(right, left, on)
+        if left.small is not None:
+            return _against_broadcast(right, left.small, on, lambda block, small: match(small, block), schema)
+    left = frame_of(left)
     return _in_tiles(left, right, _block_counts(left, right, on, right_rows), on, match, schema)
 
 
+def _in_groups_of(rows: DataFrame, side: Prepared, on: list[str]) -> DataFrame:
+    """A filter that reaches the scan, which then skips the collections, and the cells of each, that a side lacks."""
+    if side.small is not None:
+        groups = side.small.group_by(on).aggregate([])
+    else:
+        groups = side.frame.select(on).distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
+    if groups.num_rows > _MAX_FILTER_VALUES:
+        return _in_groups_of(rows, side, on[:-1]) if len(on) > 1 else rows
+    if len(on) == 2 and 0 < len(groups[on[0]].unique()) <= _MAX_FILTER_BRANCHES:
+        lists = groups.sort_by(on[1]).group_by(on[0], use_threads=False).aggregate([(on[1], "list")]).to_pydict()
+        branches = (f"{among_sql(on[0], [name])} and {among_sql(on[1], cells)}" for name, cells in zip(*lists.values()))
+        return rows.where(" or ".join(branches))
+    return rows.where(" and ".join(among_sql(name, groups[name].unique().to_pylist()) for name in on))
+
+
 def _groups(batch: pa.RecordBatch, on: list[str]) -> dict[tuple, np.ndarray]:
     """The row numbers of each group."""
     codes = np.stack([batch[name].dictionary_encode().indices.to_numpy() for name in on])
@@ -144,11 +170,6 @@ def _against_broadcast(
     spark = large.sparkSession
     if not small.num_rows:
         return empty_frame(spark, schema)
-    for name in on:
-        # These filters reach the scan, which then skips the collections and cells that nobody asked for.
-        values = small[name].unique()
-        if len(values) <= _MAX_FILTER_VALUES:
-            large = large.where(is_among(name, values.to_pylist()))
     shared = spark.sparkContext.broadcast(pa.concat_batches(small.to_batches()))
     buffer_bytes = settings.TILE_BYTES.get(spark)
 

@@ -4,38 +4,40 @@ Cells are what an approximate index consists of, and what lets an exact join of
 They are always measured by Euclidean distance; under COSINE the vectors are scaled to unit length first.
 ``points`` are frames of ``collection_name``, ``record_key``, ``metric`` and a usable ``vector``.
 All collections are learned together, which is why this does not use one MLlib model for each.
+
+Learning starts from seeds drawn evenly among the distinct vectors. Every pass then assigns all vectors, sends on only
+each cell's sums, and moves the centres to their means. The first pass also draws the remaining seeds, in proportion
+to their error, as k-means|| does (Bahmani et al., "Scalable K-Means++", 2012).
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage import settings
 from vicinage.catalog import in_collections, with_collection_value
-from vicinage.functions.distance import L2, l2_distance
+from vicinage.functions.distance import COSINE
+from vicinage.functions.vectors import unit_length
 from vicinage.operators.blocks import Prepared, join_blocks, prepare
-from vicinage.operators.sample_fit import FITTED_SCHEMA, fit_sample, in_cell_space
-from vicinage.operators.scoring import Scorer, first_of_each, to_matrix
+from vicinage.operators.k_means import BLOCK_SUMS, CELL_SUMS, match_centre, match_sums, merge_sums
 from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group
-from vicinage.operators.vector_sums import mean_vectors
 from vicinage.session import checkpoint
 
 _log = logging.getLogger(__name__)
 
 CELL = ["collection_name", "cell"]
-CELL_COLUMNS = [*CELL, "centre", "spread", "record_count", "squared_error", "radius"]
+CELL_COLUMNS = [*CELL, "centre", "record_count", "squared_error", "radius"]
 
-_SAMPLE_PER_CENTRE = 48
-# Vectors are drawn independently, so the expected sample must be large enough never to come out empty.
-_LEAST_SAMPLE = 64
-_MAX_FULL_PASSES = 25
+# The share of the seeds that is drawn evenly. Should the cells ever fall below it, more seeds are drawn by error.
+_EVEN_SEEDS = 0.75
+_CELLS_PER_MERGE = 256
+# Seeds from the first pass have become means after this many.
+_LEAST_PASSES = 2
 # Centres are settled once moving them to their cells' means would lower the total error by less than this share.
 _SETTLED_GAIN = 0.08
 # A cell is swollen at this many times the average size.
@@ -49,7 +51,7 @@ class Partition(NamedTuple):
     members: DataFrame
     """The points, with their ``cell`` and their squared ``centre_distance``."""
     cells: DataFrame
-    """One row per cell: its ``centre``, ``spread``, ``record_count``, ``squared_error`` and ``radius``."""
+    """One row per cell: its ``centre``, ``record_count``, ``squared_error`` and ``radius``."""
 
 
 def root_of_vectors(_name: str, vectors: int, _distinct: int) -> int:
@@ -61,63 +63,34 @@ def root_of_distinct_vectors(name: str, vectors: int, distinct: int) -> int:
     return root_of_vectors(name, min(vectors, distinct), distinct)
 
 
-def _numbered(centres: DataFrame, *order: str) -> Prepared:
-    cell = F.row_number().over(Window.partitionBy("collection_name").orderBy(*order)) - 1
-    return prepare(centres.select("collection_name", cell.alias("cell"), "centre", "spread"))
-
+def _numbered(centres: DataFrame) -> Prepared:
+    """Cells numbered by their centres, and the collections that are still ``moving``."""
+    cell = F.row_number().over(Window.partitionBy("collection_name").orderBy("centre")) - 1
+    moving = F.expr("collect_set(if(is_settled, null, collection_name))")
+    return prepare(centres.withColumn("cell", cell), moving=moving)
 
-def _sample_centres(points: DataFrame, wanted: dict[str, int], distinct: dict[str, int], level: int = 0) -> Prepared:
-    """Up to ``wanted`` centres per collection, learned from a sample of its ``distinct`` vectors.
 
-    Where they are too many for one task, coarse centres first cut the sample into regions, and each region
-    learns its share. Cells are numbered by region, so that near cells end up in the same files.
-    """
-    per_task = settings.CENTRES_PER_TASK.get(points.sparkSession)
-    sampled = {name: min(distinct[name], max(wanted[name] * _SAMPLE_PER_CENTRE, _LEAST_SAMPLE)) for name in wanted}
-    sample = (
-        with_collection_value(points, "_rate", "double", {name: sampled[name] / distinct[name] for name in wanted})
-        .withColumn("_draw", F.expr(f"xxhash64({level}, vector)"))
-        .where("pmod(_draw, 1L << 40) < _rate * (1L << 40)")
-        .groupBy("_draw", "collection_name", "metric", "_rate")
-        .agg(F.expr("first(vector) as vector"), F.expr("count(*) as _copies"), F.expr("0 as _region"))
-    )
-    sample = with_collection_value(sample, "_centres", "bigint", wanted)
-    if any(count > per_task for count in wanted.values()):
-        sample = checkpoint(sample.withColumn("record_key", F.col("_draw")))
-        regions = {name: math.ceil(2 * count / per_task) if count > per_task else 1 for name, count in wanted.items()}
-        sample = checkpoint(assign_cells(sample, _sample_centres(sample, regions, sampled, level + 1)))
-        # Every region gets one centre, and the rest are shared out by size, rounding down.
-        whole = Window.partitionBy("collection_name")
-        share = F.col("count") / F.sum("count").over(whole)
-        quota = 1 + F.floor(share * (F.col("_centres") - F.count("*").over(whole)))
-        quotas = sample.groupBy(*CELL, "_centres").count().select(*CELL, quota.alias("_centres"))
-        sample = sample.drop("_centres").join(quotas, CELL).withColumn("_region", F.col("cell"))
-        sample = top_per_group(sample, CELL, ["_draw"], 4 * per_task * _SAMPLE_PER_CENTRE)
-    centres = sample.groupBy("collection_name", "_region").applyInArrow(fit_sample, FITTED_SCHEMA)
-    return _numbered(centres, "_region", "centre")
-
-
-def learn_centres(points: DataFrame, cell_count: CellCount) -> Prepared:
-    """``collection_name``, ``cell`` and ``centre``, the same on every run over the same vectors."""
-    hashes = points.select("collection_name", F.xxhash64("vector").alias("hash"))
-    sizes = hashes.groupBy("collection_name").agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).collect()
+def _seeds(points: DataFrame, cell_count: CellCount) -> tuple[Prepared, dict[str, int]]:
+    """The first centres, which are the distinct vectors of lowest hash, and the number of cells wanted."""
+    hashed = points.select("collection_name", "metric", "vector", F.expr("pmod(xxhash64(vector), 1L << 62) as hash"))
+    sizes = hashed.groupBy("collection_name").agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).collect()
     wanted = {name: max(1, cell_count(name, vectors, distinct)) for name, vectors, distinct in sizes}
-    return _sample_centres(points, wanted, {name: distinct for name, _, distinct in sizes})
-
 
-def _match_centre(points: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[tuple]:
-    matrix, lengths = in_cell_space(points)
-    scorer = Scorer(L2, matrix, to_matrix(centres["centre"]))
-    for row, column, distance in scorer.shortlists(np.ones(len(matrix), np.int64), np.full(len(matrix), np.inf)):
-        pairs, places = first_of_each(row, distance, centres["cell"].take(column))
-        best = pairs[places == 0]
-        yield row[best], column[best], distance[best], 1 / lengths[row[best]]
+    # Far more than the lowest hashes needed pass this bound, so it only spares ranking the others.
+    bounds = {name: (2 * wanted[name] + 64) / distinct for name, _, distinct in sizes}
+    low = with_collection_value(hashed, "bound", "double", bounds).where("hash < bound * (1L << 62)")
+    distinct = low.groupBy("collection_name", "metric", "hash").agg(F.expr("first(vector) as vector"))
+    place = F.row_number().over(Window.partitionBy("collection_name").orderBy("hash"))
+    placed = with_collection_value(distinct, "wanted", "bigint", wanted).withColumn("place", place)
+    centre = F.when(F.col("metric") == COSINE, unit_length(F.col("vector"))).otherwise(F.col("vector"))
+    seeds = placed.where(f"place <= ceil({_EVEN_SEEDS} * wanted)").withColumn("centre", centre.cast("array<float>"))
+    return _numbered(seeds.selectExpr("collection_name", "centre", "false as is_settled")), wanted
 
 
 def assign_cells(points: DataFrame, centres: Prepared) -> DataFrame:
-    """Add each point's nearest ``cell`` (the lowest on a tie), its ``centre_distance`` and its ``cell_scale``."""
-    computed = "centre_distance double, cell_scale double"
-    nearest = join_blocks(points, centres, ["collection_name"], _match_centre, points.columns, ["cell"], computed)
+    """Add each point's nearest ``cell`` (the lowest on a tie) and its ``centre_distance``."""
+    on, computed = ["collection_name"], "centre_distance double"
+    nearest = join_blocks(points, centres, on, match_centre, points.columns, ["cell"], computed)
     if centres.small is not None:
         return nearest
     # Each block of centres has made an offer. The key alone would not tell a record's versions apart.
@@ -125,11 +98,40 @@ def assign_cells(points: DataFrame, centres: Prepared) -> DataFrame:
     return top_per_group(nearest, identity, ["centre_distance", "cell"], 1).drop("_rank")
 
 
+def _cell_sums(points: DataFrame, centres: Prepared, number: int) -> DataFrame:
+    """The ``CELL_SUMS`` of every cell that is nearest to any of the points."""
+    on, columns = ["collection_name"], ["collection_name", "metric", "vector"]
+    if centres.small is None:
+        points, on, columns = checkpoint(assign_cells(points, centres)), CELL, [*columns, "cell"]
+    uniform = f"(pmod(xxhash64({number}, vector), 1L << 52) + 0.5D) / (1L << 52)"
+    drawn = points.selectExpr(*columns, f"-ln({uniform}) as draw")
+    sums = join_blocks(drawn, centres, on, match_sums, ["collection_name"], ["cell", "centre"], BLOCK_SUMS)
+    return sums.groupBy("collection_name", F.expr(f"cell div {_CELLS_PER_MERGE}")).applyInArrow(merge_sums, CELL_SUMS)
+
+
+def _improve(points: DataFrame, centres: Prepared, wanted: dict[str, int], number: int) -> Prepared:
+    """One pass over all points. A collection that ``is_settled`` keeps its centres and gets their tallies."""
+    cells = with_collection_value(_cell_sums(points, centres, number), "wanted", "bigint", wanted)
+    whole = Window.partitionBy("collection_name")
+    present = F.count("*").over(whole)
+    worst_first = F.row_number().over(whole.orderBy(F.desc("can_split"), F.expr("-float(squared_error)"), "centre"))
+    is_short = F.lit(number == 1) | (present < _EVEN_SEEDS * F.col("wanted"))
+    cells = cells.withColumn("splits", F.col("can_split") & is_short & (worst_first <= F.col("wanted") - present))
+
+    is_near = F.sum("gain").over(whole) <= _SETTLED_GAIN * F.sum("squared_error").over(whole)
+    is_settled = F.lit(number > _LEAST_PASSES) & is_near & ~F.max("splits").over(whole)
+    moved = "case when is_settled then array(centre) when splits then array(rest, stray) else array(mean) end"
+    kept = ["collection_name", "record_count", "squared_error", "radius", "is_settled"]
+    return _numbered(cells.withColumn("is_settled", is_settled).selectExpr(*kept, f"explode({moved}) as centre"))
+
+
 def rough_partition(points: DataFrame, cell_count: CellCount) -> Partition:
-    """Cells from a sample and one pass over the points, for use within one job."""
-    centres = learn_centres(points, cell_count)
-    members = checkpoint(assign_cells(points, centres).drop("cell_scale"))
-    return Partition(members, centres.frame.join(tally_cells(members), CELL))
+    """Cells from the fewest passes, for use within one job."""
+    centres, wanted = _seeds(points, cell_count)
+    for number in range(1, _LEAST_PASSES + 1):
+        centres = _improve(points, centres, wanted, number)
+    members = checkpoint(assign_cells(points, centres))
+    return Partition(members, centres.frame.select(*CELL, "centre").join(tally_cells(members), CELL))
 
 
 def with_overflow_cells(partition: Partition) -> Partition:
@@ -157,25 +159,18 @@ def tally_cells(members: DataFrame) -> DataFrame:
 def settled_partition(points: DataFrame, cell_count: CellCount = root_of_vectors) -> Partition:
     """Cells worth saving: none empty, numbered without gaps, and with centres close to their cells' means.
 
-    Collections whose sample was not good enough get further k-means passes over all their points.
+    Passes go on over each collection until it is settled. That comes soon, since every other outcome of a pass lowers
+    its error by a fixed share. The cells are the same on every run; the members are assigned when they are read.
     """
-    centres, parts = learn_centres(points, cell_count), []
-    while True:
-        members = checkpoint(assign_cells(points, centres))
-        means = mean_vectors(
-            members, CELL, "cell_scale", squared_error="sum(centre_distance)", radius="sqrt(max(centre_distance))"
-        )
-        means = means.withColumn("mean", F.col("mean").cast("array<float>"))
-        cells = checkpoint(centres.frame.join(means, CELL, "left"))
-        better = F.col("mean" if len(parts) < _MAX_FULL_PASSES else "centre")
-        gain = F.sum(F.col("record_count") * l2_distance(better, F.col("centre")))
-        unsettled = (F.count("record_count") < F.count("*")) | (gain > _SETTLED_GAIN * F.sum("squared_error"))
-        states = cells.groupBy("collection_name").agg(unsettled.alias("unsettled"))
-        names = [row.collection_name for row in states.where("unsettled").collect()]
-        again = in_collections(names)
-        parts.append(Partition(members.where(~again).drop("cell_scale"), cells.where(~again).select(*CELL_COLUMNS)))
-        if not names:
-            return Partition(*(reduce(DataFrame.unionByName, frames) for frames in zip(*parts)))
-        _log.info("centres not settled after %d passes: %s", len(parts), names)
-        points = members.where(again).select(*points.columns)
-        centres = _numbered(cells.where(again).where("record_count > 0").withColumn("centre", better), "cell")
+    (centres, wanted), moving, settled = _seeds(points, cell_count), points, []
+    for number in count(1):
+        centres = _improve(moving, centres, wanted, number)
+        if not (names := centres.totals["moving"]):
+            break
+        if number > _LEAST_PASSES:
+            _log.info("centres not settled after %d passes: %s", number, names)
+            settled.append(centres.frame.where("is_settled"))
+            moving = points.where(in_collections(names))
+    if settled:
+        centres = prepare(reduce(DataFrame.unionByName, settled, centres.frame))
+    return Partition(assign_cells(points, centres), centres.frame.select(*CELL_COLUMNS))

@@ -5,6 +5,7 @@ distance is true and only the choice of neighbours is approximate.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from vicinage.operators.neighbours import (
     HIT_VALUES,
     POINT,
     Pruning,
+    by_topk,
     probe_for_nearest,
     rank_hits,
+    topk_totals,
     unique,
     without_masses_of_copies,
 )
@@ -29,9 +32,9 @@ DEFAULT_EF_SEARCH = 100
 # The collection parameter that replaces the default; index tuning sets it.
 EF_SEARCH_PARAM = "index.ef_search"
 
-# At the default M a query visits one cell per ten units of ef_search. M scales that, within these limits.
-# Where neighbours were found to spread over more cells, the default effort visits all of those.
-_DEFAULT_M, _LEAST_M, _GREATEST_M = 16, 12, 64
+# At the default M a query visits one cell per ten units of ef_search, and M scales that. It visits more where the
+# others are expected to hold over this share of its neighbours; twice the default effort halves the share.
+_DEFAULT_M, _MISSED_SHARE = 16, 0.025
 _EFFORT_PER_CELL = 10
 _RECORDS_PER_HIT = 6
 
@@ -41,7 +44,7 @@ _MEMBER = [*CELL, "record_key", "vector"]
 
 
 def _prepared(probes: DataFrame) -> Prepared:
-    return prepare(probes, topk=F.max("topk"), largest_cell=F.max("record_count"))
+    return prepare(probes, largest_cell=F.max("record_count"), **topk_totals())
 
 
 def with_budgets(queries: DataFrame, catalog: Catalog, ids: Sequence[str]) -> DataFrame:
@@ -49,11 +52,11 @@ def with_budgets(queries: DataFrame, catalog: Catalog, ids: Sequence[str]) -> Da
     defaults = {name: spec.whole_param(EF_SEARCH_PARAM, DEFAULT_EF_SEARCH) for name, spec in catalog.items()}
     factors = {name: spec.whole_param("M", _DEFAULT_M) for name, spec in catalog.items()}
     queries = with_collection_value(catalog.attach(queries.where("topk > 0")), "_default", "int", defaults)
-    effort, factor = "bigint(if(ef_search > 0, ef_search, _default))", f"least(greatest(_m, {_LEAST_M}), {_GREATEST_M})"
+    effort = "bigint(if(ef_search > 0, ef_search, _default))"
     return with_collection_value(queries, "_m", "int", factors).selectExpr(
         *unique(*ids, *POINT, "topk"),
-        f"greatest(2, ceil({effort} * {factor} / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
-        f"sqrt({effort} / {DEFAULT_EF_SEARCH}) as spreads",
+        f"greatest(2, ceil({effort} * _m / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
+        f"{_MISSED_SHARE * DEFAULT_EF_SEARCH}D / {effort} as missed_share",
         f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )
 
@@ -68,8 +71,12 @@ def search_cells(probes: Prepared, members: DataFrame, ids: Sequence[str]) -> Da
     members, many = members.select(_MEMBER), settings.DIRECT_ROWS.get(members.sparkSession)
     if probes.small is None and probes.totals["largest_cell"] > many:
         members = without_masses_of_copies(members, [], probes.totals["topk"], many)
-    candidates = visit_cells(probes, members, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
-    return rank_hits(candidates, ids, probes.totals["topk"]).select(*ids, "hit_rank", "record_key", "distance")
+
+    def search(part: Prepared) -> DataFrame:
+        candidates = visit_cells(part, members, match_nearest, [*ids, "topk"], ["record_key"], HIT_VALUES)
+        return rank_hits(candidates, ids, part.totals["topk"]).select(*ids, "hit_rank", "record_key", "distance")
+
+    return reduce(DataFrame.union, map(search, by_topk(probes)))
 
 
 def nearest_approx(
@@ -83,7 +90,7 @@ def nearest_approx(
     members, cells = index
     if where is not None:
         members = members.where(where)
-        cells = cells.select(*CELL, "centre", "spread").join(tally_cells(members), CELL)
+        cells = cells.select(*CELL, "centre").join(tally_cells(members), CELL)
     return search_cells(choose_cells(queries, cells, catalog, ids), members, ids)
 
 
@@ -95,8 +102,13 @@ def nearest_exact(queries: DataFrame, index: Partition, ids: Sequence[str]) -> D
     return search_cells(_prepared(probes), members, ids)
 
 
-def within_approx(queries: DataFrame, index: Partition, ids: Sequence[str]) -> DataFrame:
-    """Records within each query's ``max_dist``, leaving out cells that only the rim of the radius touches."""
-    queries = queries.select(unique(*ids, *POINT, "max_dist"))
-    probes = prepare(route_by_radius(queries, routing_table(index.cells), _RADIUS_REACH))
-    return visit_cells(probes, index.members.select(_MEMBER), match_within, ids, ["record_key"], "distance double")
+def within_indexed(
+    queries: DataFrame, index: Partition, ids: Sequence[str], carry: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
+    """Records within each query's ``max_dist``, reading only the cells that can hold one.
+
+    Unless it is to be ``exact``, cells that only the rim of the radius touches are left out too.
+    """
+    queries, members = queries.select(unique(*ids, *POINT, "max_dist")), index.members.select(*_MEMBER, *carry)
+    probes = prepare(route_by_radius(queries, routing_table(index.cells), 1.0 if exact else _RADIUS_REACH))
+    return visit_cells(probes, members, match_within, ids, ["record_key", *carry], "distance double")

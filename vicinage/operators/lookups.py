@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 from vicinage.catalog import Catalog
 from vicinage.functions.vector_text import VECTOR_FIELD, canonical_text
-from vicinage.operators.skew import restrict, salted_join
+from vicinage.operators.skew import measured_checkpoint, restrict, salted_join
 from vicinage.operators.upserts import RECORD
 
+_FEW_KEYS = 1_000
+
+
+def few_keys(rows: DataFrame, count: int) -> list[str] | None:
+    """The keys of ``count`` rows, if they are few enough to be a filter by which Parquet skips data."""
+    return rows.select("record_key").toArrow()[0].drop_null().unique().to_pylist() if count <= _FEW_KEYS else None
+
+
+def _asked(lookups: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lookups, computed once, and the records that they name."""
+    lookups, size = measured_checkpoint(lookups)
+    return lookups, restrict(records, lookups.select(*RECORD), size=size)
+
 
 def _with_field_map(records: DataFrame) -> DataFrame:
     """Each record's attributes and its vector, as canonical text, in one map."""
@@ -20,7 +33,8 @@ def _with_field_map(records: DataFrame) -> DataFrame:
 
 
 def _fetch_fields(lookups: DataFrame, records: DataFrame, how: str) -> DataFrame:
-    return salted_join(lookups, _with_field_map(restrict(records, lookups.select(*RECORD))), RECORD, how)
+    lookups, records = _asked(lookups, records)
+    return salted_join(lookups, _with_field_map(records), RECORD, how)
 
 
 def all_fields(records: DataFrame) -> DataFrame:
@@ -45,7 +59,8 @@ def get_fields(lookups: DataFrame, records: DataFrame) -> DataFrame:
 
 def get_vectors(lookups: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per lookup: its ``vector``, and a ``status`` of found, no_vector, no_record or no_collection."""
-    stored = restrict(records, lookups.select(*RECORD)).selectExpr(*RECORD, "vector", "true as _stored")
+    lookups, records = _asked(lookups, records)
+    stored = records.selectExpr(*RECORD, "vector", "true as _stored")
     answers = catalog.attach(salted_join(lookups, stored, RECORD, "left"), "dim", keep_unlisted=True)
     status = """case when dim is null then 'no_collection' when _stored is null then 'no_record'
         when vector is null then 'no_vector' else 'found' end as status"""

@@ -4,23 +4,21 @@ Both sides have ``collection_name``, ``metric`` and a usable ``vector`` (see ``C
 ``record_key`` that settles ties. The sizes decide how a collection is searched:
 
 * Few queries are broadcast, and the records are read once, without a shuffle.
-* If either side of a collection is short, the two meet in tiles, so the work is linear in the long side.
+* If a collection has few pairs, or one side is short, the two meet in tiles.
 * Otherwise the records are divided into cells, and a query visits only cells that can hold an answer. A
   nearest-neighbour query first searches one cell to learn how far it needs to look (after Lu, Shen, Chen and
   Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
 
-All three give the same, exact result unless ``Pruning.reach`` is lowered.
+All three give the same, exact result.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,8 @@ from vicinage.functions.vectors import fingerprint, is_zero
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
 from vicinage.operators.cells import rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
-from vicinage.operators.scoring import match_nearest, match_within
-from vicinage.operators.skew import salted_join, top_per_group
+from vicinage.operators.scoring import match_last_hit, match_nearest, match_within
+from vicinage.operators.skew import MAP_SIDE_LIMIT, salted_join, top_per_group
 from vicinage.session import checkpoint, cores
 
 _log = logging.getLogger(__name__)
@@ -45,14 +43,17 @@ NEAREST_FIRST = ["distance", "record_key"]
 _CORES_PER_MERGE = 32
 _MANY_INDIFFERENT = 256
 
+# Laying out cells costs each record as much as thousands of pairs do. A side this much shorter than ``direct_rows``
+# never repays that, however long the other is.
+_SHORT_SIDE = 4
+
 
 @dataclass(frozen=True)
 class Pruning:
-    """When a collection is searched through cells, how large they are, and how far beyond them a query looks."""
+    """When a collection is searched through cells, and how large they are."""
 
     direct_rows: int
     cell_rows: int
-    reach: float = 1.0
 
     @classmethod
     def exact(cls, spark: SparkSession) -> "Pruning":
@@ -77,33 +78,53 @@ class Workload(NamedTuple):
     max_topk: int | None
 
 
-def _larger_than(rows: DataFrame, limit: int) -> list[str]:
-    counts = rows.groupBy("collection_name").count()
-    return [row.collection_name for row in counts.where(f"count > {limit}").collect()]
+def _sizes_above(rows: DataFrame, limit: int) -> dict[str, int]:
+    return dict(rows.groupBy("collection_name").count().where(f"count > {limit}").collect())
+
+
+def _is_indifferent(queries: DataFrame) -> Column:
+    return F.lit("topk" in queries.columns) & (F.col("metric") == IP) & is_zero()
+
 
+def topk_totals() -> dict[str, Column]:
+    """The aggregates that ``by_topk`` needs."""
+    return {"topk": F.max("topk"), "usual_topk": F.expr(f"max(if(topk <= {MAP_SIDE_LIMIT}, topk, null))")}
 
-def _prepare_queries(queries: DataFrame, direct_rows: int, **aggregates: Column) -> Prepared:
-    return prepare(queries, min(direct_rows, settings.BROADCAST_QUERIES.get(queries.sparkSession)), **aggregates)
 
+def by_topk(queries: Prepared) -> list[Prepared]:
+    """The queries in one or two parts. Spark cuts lists before the shuffle only if none of a part is very long."""
+    usual, greatest = queries.totals["usual_topk"], queries.totals["topk"]
+    if usual in (None, greatest):
+        return [queries]
+    return [queries.between("topk", 0, usual), queries.between("topk", usual + 1, greatest)]
 
-def divide_work(queries: DataFrame, records: DataFrame, direct_rows: int) -> Workload:
-    topk = F.col("topk") if "topk" in queries.columns else F.lit(0)
-    is_indifferent = (topk > 0) & (F.col("metric") == IP) & is_zero()
-    side = _prepare_queries(queries, direct_rows, topk=F.max(topk), indifferent=F.count_if(is_indifferent))
+
+def _prepare_queries(queries: DataFrame, direct_rows: int) -> Prepared:
+    totals = topk_totals() if "topk" in queries.columns else {}
+    most = min(direct_rows, settings.BROADCAST_QUERIES.get(queries.sparkSession))
+    return prepare(queries, most, indifferent=F.count_if(_is_indifferent(queries)), **totals)
+
+
+def divide_work(queries: Side, records: DataFrame, direct_rows: int) -> Workload:
+    """A collection is crowded if it has more than ``direct_rows`` squared pairs, and neither side is short."""
+    side = queries if isinstance(queries, Prepared) else _prepare_queries(queries, direct_rows)
     queries, totals, indifferent, names = side.frame, side.totals, None, []
 
     if totals["indifferent"] > min(direct_rows, _MANY_INDIFFERENT):
+        is_indifferent = _is_indifferent(queries)
         queries, indifferent = queries.where(~is_indifferent), queries.where(is_indifferent)
         side = queries if side.small is None else prepare(queries)
-    if totals["rows"] > direct_rows and (busy := _larger_than(queries, direct_rows)):
-        names = _larger_than(records.where(in_collections(busy)), direct_rows)
+    short = direct_rows // _SHORT_SIDE
+    if totals["rows"] > short and (busy := _sizes_above(queries, short)):
+        sizes = _sizes_above(records.where(in_collections(busy)), short)
+        names = [name for name, size in sizes.items() if size * busy[name] > direct_rows**2]
     if not names:
-        return Workload((side, records.drop("metric")), None, indifferent, totals["topk"])
+        return Workload((side, records.drop("metric")), None, indifferent, totals.get("topk"))
 
     _log.info("searching through cells: %s", names)
     is_crowded = in_collections(names)
     direct = queries.where(~is_crowded), records.where(~is_crowded).drop("metric")
-    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), indifferent, totals["topk"])
+    return Workload(direct, (queries.where(is_crowded), records.where(is_crowded)), indifferent, totals.get("topk"))
 
 
 def unique(*columns: str) -> list[str]:
@@ -140,23 +161,16 @@ def probe_for_nearest(
 
     A query that comes with a ``max_dist`` is content with any ``topk`` records within it.
     """
-
-    def match_last_hit(seeds: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
-        topk, radii = seeds["topk"].to_numpy(), np.full(seeds.num_rows, np.inf)
-        for row, _, distance, rank in matcher(seeds, records):
-            is_last = rank == topk[row]
-            radii[row[is_last]] = distance[is_last]
-        yield np.arange(len(radii)), np.zeros(len(radii), np.int64), radii
-
     seeds = _prepare_queries(route_to_seed(queries, cells), pruning.direct_rows)
-    radii = visit_cells(seeds, members, match_last_hit, queries.columns, ["cell"], "last_hit double")
+    last_hit = partial(match_last_hit, matcher=matcher)
+    radii = visit_cells(seeds, members, last_hit, queries.columns, ["cell"], "last_hit double")
     radius = "if(last_hit <= max_dist, double('-inf'), max_dist)" if "max_dist" in queries.columns else "last_hit"
     seeded = top_per_group(radii, ids, ["last_hit", "cell"], 1).selectExpr(
         *queries.columns, "cell as seed_cell", f"{radius} as radius"
     )
     if "max_dist" not in queries.columns:
         seeded = seeded.withColumn("max_dist", F.col("radius"))
-    return route_by_radius(seeded, cells, pruning.reach, "radius").drop("radius")
+    return route_by_radius(seeded, cells, radius="radius").drop("radius")
 
 
 def nearest(
@@ -170,7 +184,6 @@ def nearest(
     one_per: str | None = None,
     as_of: bool = False,
     skip_key: str | None = None,
-    pruning: Pruning | None = None,
 ) -> DataFrame:
     """Each query's nearest records: its ``ids``, ``hit_rank`` from 1, ``record_key``, ``distance`` and ``carry``.
 
@@ -182,7 +195,7 @@ def nearest(
     :param as_of: a query sees only records with ``valid_from <= as_of < valid_until`` (non-null BIGINT columns).
     :param skip_key: one of ``ids``, which holds the key of a record that the query must not find.
     """
-    pruning = pruning or Pruning.exact(queries.sparkSession)
+    pruning = Pruning.exact(queries.sparkSession)
     asking, matcher = unique(*ids, "topk"), partial(match_nearest, one_per=one_per)
     moment, period = (["as_of"], ["valid_from", "valid_until"]) if as_of else ([], [])
     deciding = [one_per, *period] if one_per else period
@@ -197,29 +210,32 @@ def nearest(
         queries = queries.withColumn("max_dist", F.lit(float(any_within)))
 
     records = records.select(unique(*POINT, *returned))
-    work = divide_work(queries, records, pruning.direct_rows)
-
-    def best(candidates: DataFrame, query_ids: Sequence[str]) -> DataFrame:
-        if one_per:
-            candidates = top_per_group(candidates, [*query_ids, one_per], NEAREST_FIRST, 1, "hit_rank")
-        return rank_hits(candidates, query_ids, work.max_topk)
 
-    found = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
-    if work.crowded:
-        many_queries, many_records = work.crowded
-        many_records = without_masses_of_copies(many_records, deciding, work.max_topk, pruning.cell_rows)
-        members, cells = pruning.cells(many_records)
-        probes = checkpoint(probe_for_nearest(many_queries, members, cells, ids, pruning, matcher))
-        found = found.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
-    if work.indifferent is not None:
-        alike = ["collection_name", "topk", *moment]
-        once = prepare(work.indifferent.dropDuplicates(alike))
-        shared = best(join_blocks(once, records, COLLECTION, matcher, alike, returned, HIT_VALUES), alike)
-        found = found.unionByName(salted_join(work.indifferent, shared, alike).select(found.columns))
-
-    if skip_key:
-        found = found.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
-    return best(found, ids).select(*ids, "hit_rank", "record_key", "distance", *carry)
+    def search(work: Workload) -> DataFrame:
+        def best(candidates: DataFrame, query_ids: Sequence[str]) -> DataFrame:
+            if one_per:
+                candidates = top_per_group(candidates, [*query_ids, one_per], NEAREST_FIRST, 1, "hit_rank")
+            return rank_hits(candidates, query_ids, work.max_topk)
+
+        found = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
+        if work.crowded:
+            many_queries, many_records = work.crowded
+            many_records = without_masses_of_copies(many_records, deciding, work.max_topk, pruning.cell_rows)
+            members, cells = pruning.cells(many_records)
+            probes = checkpoint(probe_for_nearest(many_queries, members, cells, ids, pruning, matcher))
+            found = found.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
+        if work.indifferent is not None:
+            alike = ["collection_name", "topk", *moment]
+            once = prepare(work.indifferent.dropDuplicates(alike))
+            shared = best(join_blocks(once, records, COLLECTION, matcher, alike, returned, HIT_VALUES), alike)
+            found = found.unionByName(salted_join(work.indifferent, shared, alike).select(found.columns))
+
+        if skip_key:
+            found = found.where(f"record_key != {skip_key}").withColumn("topk", F.expr("topk - 1"))
+        return best(found, ids).select(*ids, "hit_rank", "record_key", "distance", *carry)
+
+    parts = by_topk(_prepare_queries(queries, pruning.direct_rows))
+    return reduce(DataFrame.union, (search(divide_work(part, records, pruning.direct_rows)) for part in parts))
 
 
 def within(queries: DataFrame, records: DataFrame, ids: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

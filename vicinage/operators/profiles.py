@@ -22,19 +22,11 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def with_record_counts(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """The catalog's frame with each collection's ``data_count``."""
-    counts = records.groupBy("collection_name").agg(F.expr("count(*) as data_count"))
-    return catalog.frame.join(counts, "collection_name", "left").fillna(0, ["data_count"])
-
-
-def describe(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """``property`` and ``property_value`` rows per collection: settings, record count and parameters."""
+def describe(collections: DataFrame) -> DataFrame:
+    """``property`` and ``property_value`` rows per collection: settings, ``data_count`` and parameters."""
     built_in = "map('dim', string(dim), 'index_type', index_type, 'metric', metric, 'data_count', string(data_count))"
     properties = f"map_zip_with({built_in}, params, (name, setting, param) -> coalesce(setting, param))"
-    return with_record_counts(catalog, records).selectExpr(
-        "collection_name", f"explode({properties}) as (property, property_value)"
-    )
+    return collections.selectExpr("collection_name", f"explode({properties}) as (property, property_value)")
 
 
 def count_searchable(records: DataFrame, catalog: Catalog) -> DataFrame:

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame
 from vicinage.functions.distance import COSINE, IP
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
 from vicinage.operators.cells import CELL
-from vicinage.operators.sample_fit import cell_scores, in_cell_space
+from vicinage.operators.k_means import in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 17
+_BUDGET = ["min_cells", "min_records", "missed_share"]
+
+# How fast a cell's chance of holding a neighbour falls with each deviation by which it trails the best cell. No plane
+# between the centres confines large inner products, so under IP it falls more slowly.
+_FALL_OFF, _IP_FALL_OFF = 4.0, 1.8
 
 
 def routing_table(cells: DataFrame) -> Prepared:
@@ -41,20 +46,41 @@ def visit_cells(
     return join_blocks(probes, members, CELL, matcher, asking, returned, computed, right_rows="record_count")
 
 
-def _in_steps(score: Callable, queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
-    """``score(metric, points, centres, radii)`` for one run of queries after another."""
-    metric, points = queries["metric"][0].as_py(), in_cell_space(queries)[0]
-    centres, radii = to_matrix(cells["centre"]), cells["radius"].to_numpy()
+def _in_steps(score: Callable, queries: pa.RecordBatch, cells: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """``score(metric, points, centres, *columns)`` for one run of queries after another."""
+    metric, points = queries["metric"][0].as_py(), in_cell_space(queries)
+    centres, values = to_matrix(cells["centre"]), [cells[name].to_numpy() for name in columns]
     for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
-        yield part, score(metric, points[part], centres, radii)
+        yield part, score(metric, points[part], centres, *values)
+
+
+def _prospects(
+    metric: str, points: np.ndarray, centres: np.ndarray, counts: np.ndarray, errors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query and cell, a score that is lower where neighbours are likelier, and their relative chance there.
+
+    Seen from a query, a cell's records scatter around their centre by a deviation that follows from the cell's mean
+    error. Clustered vectors leave all but a few cells many deviations behind; evenly spread ones leave hardly any.
+    """
+    variances = errors / (counts * points.shape[1])
+    if metric == IP:
+        deviations = np.sqrt(np.outer(squared_lengths(points), variances))
+        scores = -points @ centres.T - np.sqrt(2 * np.log(counts)) * deviations
+    else:
+        scores = squared_lengths(points)[:, None] + squared_lengths(centres) - 2 * points @ centres.T
+        deviations = 2 * np.sqrt(np.maximum(scores, 0) * variances)
+    behind = (scores - scores.min(axis=1, keepdims=True)) / (deviations + 1e-100)
+    return scores, np.exp(-(_IP_FALL_OFF if metric == IP else _FALL_OFF) * np.minimum(behind, 100))
 
 
 def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
     counts = cells["record_count"].to_numpy()
-    by_spread = np.ceil(queries["spreads"].to_numpy() * cells["spread"].to_numpy().mean()).astype(np.int64)
-    min_cells, min_records = np.maximum(queries["min_cells"].to_numpy(), by_spread), queries["min_records"].to_numpy()
+    min_cells, min_records, missed_share = (np.array(queries[name]) for name in _BUDGET)
     fewest_records = np.cumsum(np.sort(counts))
-    for part, scores in _in_steps(cell_scores, queries, cells):
+    for part, (scores, chances) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
+        given_up = np.sort(chances, axis=1).cumsum(axis=1)
+        needed = (given_up > missed_share[part, None] * given_up[:, -1:]).sum(axis=1)
+        min_cells[part] = np.maximum(min_cells[part], needed)
         enough = np.searchsorted(fewest_records, min_records[part].max()) + 1
         most = min(len(counts), max(min_cells[part].max(), enough))
         best = np.argpartition(scores, most - 1, axis=1)[:, :most]
@@ -65,13 +91,17 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
 
 
 def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] = ()) -> DataFrame:
-    """The most promising cells: ``min_cells``, ``spreads`` times their ``spread``, and enough for ``min_records``."""
-    return _route(queries, cells, _match_budget, ["min_cells", "spreads", "min_records", *leave_out])
+    """The most promising cells for each query.
+
+    They number at least ``min_cells``, hold at least ``min_records``, and are expected to lack no more than the
+    ``missed_share`` of its neighbours.
+    """
+    return _route(queries, cells, _match_budget, [*_BUDGET, *leave_out])
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
     counts, topk = cells["record_count"].to_numpy() * (cells["cell"].to_numpy() >= 0), queries["topk"].to_numpy()
-    for part, scores in _in_steps(cell_scores, queries, cells):
+    for part, (scores, _) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
         scores[counts < np.minimum(topk[part, None], counts.max())] = np.inf
         yield np.arange(part.start, part.stop), scores.argmin(axis=1)
 
@@ -104,7 +134,7 @@ def least_distances(
 
 
 def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float, radius: str) -> Iterator[tuple]:
-    for part, least in _in_steps(partial(least_distances, reach=reach), queries, cells):
+    for part, least in _in_steps(partial(least_distances, reach=reach), queries, cells, "radius"):
         needed = least <= queries[radius].to_numpy()[part, None]
         if "seed_cell" in queries.schema.names:
             needed |= queries["seed_cell"].to_numpy()[part, None] == cells["cell"].to_numpy()

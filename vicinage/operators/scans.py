@@ -5,6 +5,7 @@ a ``key_pattern``; a radius, ``vector`` with ``max_dist``; and ``conditions`` on
 if it is null or its columns are left out, and record columns that no option needs are not read.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -15,8 +16,10 @@ from vicinage.catalog import Catalog
 from vicinage.functions.attributes import attr, numeric_attr, passes_conditions, with_numeric_operands
 from vicinage.functions.patterns import matches_translated, translate_column
 from vicinage.functions.vectors import is_usable
-from vicinage.operators.neighbours import COLLECTION, nearest, within
-from vicinage.operators.skew import balanced_join, measure
+from vicinage.operators.blocks import join_blocks, prepare
+from vicinage.operators.neighbours import COLLECTION, HIT_VALUES, POINT, rank_hits, within
+from vicinage.operators.scoring import match_admitted
+from vicinage.operators.skew import balanced_join, measure, measured_checkpoint
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import accepted
 from vicinage.session import checkpoint
@@ -24,6 +27,9 @@ from vicinage.session import checkpoint
 SCAN = ["scan_id", "collection_name"]
 _HAS_LIMIT = "max_dist is not null and not isnan(max_dist)"
 
+# A record is tested against about this many scans at once, and sent on once with the ids of those that it passes.
+_SCANS_PER_GROUP = 1_024
+
 
 def radius_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     """The scans whose radius can be used, as queries for ``within``."""
@@ -45,14 +51,24 @@ def check_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     return checkpoint(checked.withColumn("reason", reason).drop("dim"))
 
 
+def _passes_pattern(pattern: Column) -> Column:
+    return pattern["regex"].isNull() | matches_translated(F.col("record_key"), pattern)
+
+
+def _tests(scans: DataFrame) -> dict[str, Callable[[Column], Column]]:
+    """For each prepared option that the scans have, whether a record passes it."""
+    tests = {"_pattern": _passes_pattern, "_conditions": passes_conditions}
+    return {option: test for option, test in tests.items() if option in scans.columns}
+
+
+def single_key() -> Column:
+    """The one key that a checked scan can select, if its pattern has no wildcard."""
+    return F.when(F.col("key_pattern").rlike(r"(?s)\A(?:\\.|[^*?\[\\])*+\z"), F.col("_pattern.prefix"))
+
+
 def _filter_of(scans: DataFrame) -> Callable[..., DataFrame]:
     """A function that gives records once per scan whose pattern and conditions they pass."""
-    tests: dict[str, Column] = {}
-    if "_pattern" in scans.columns:
-        pattern = F.col("_pattern")
-        tests["_pattern"] = pattern["regex"].isNull() | matches_translated(F.col("record_key"), pattern)
-    if "_conditions" in scans.columns:
-        tests["_conditions"] = passes_conditions(F.col("_conditions"))
+    tests = {option: test(F.col(option)) for option, test in _tests(scans).items()}
     size = measure(scans.select(*SCAN, *tests))
 
     def passing(records: DataFrame, on: list[str], which_scans: str = "true") -> DataFrame:
@@ -62,17 +78,24 @@ def _filter_of(scans: DataFrame) -> Callable[..., DataFrame]:
     return passing
 
 
-def run_scans(checked: DataFrame, records: DataFrame, catalog: Catalog, with_attrs: bool = False) -> DataFrame:
-    """``scan_id``, ``collection_name`` and ``record_key`` (and ``attrs``) of what each checked scan selects."""
+def run_scans(
+    checked: DataFrame, records: DataFrame, catalog: Catalog, in_detail: bool = False, near: Callable | None = None
+) -> DataFrame:
+    """``scan_id``, ``collection_name`` and ``record_key`` of what each checked scan selects.
+
+    :param in_detail: also return the ``attrs``, and the ``distance`` where there is a radius.
+    :param near: a faster way than searching ``records`` to get what ``within`` gives for (scans, carried columns).
+    """
     scans = accepted(checked)
-    passing, attrs = _filter_of(scans), ["attrs"] if with_attrs or "_conditions" in scans.columns else []
+    passing, attrs = _filter_of(scans), ["attrs"] if in_detail or "_conditions" in scans.columns else []
     if "max_dist" not in scans.columns:
         selected = passing(records.select(*RECORD, *attrs), COLLECTION)
     else:
         anywhere = passing(records.select(*RECORD, *attrs), COLLECTION, "max_dist is null")
-        near = within(scans.where("max_dist is not null"), catalog.usable(records), SCAN, attrs)
-        selected = anywhere.unionByName(passing(near.drop("distance"), SCAN))
-    return selected.select(*SCAN, "record_key", *(attrs if with_attrs else []))
+        radii = scans.where("max_dist is not null")
+        found = near(radii, attrs) if near else within(radii, catalog.usable(records), SCAN, attrs)
+        selected = anywhere.unionByName(passing(found, SCAN), allowMissingColumns=True)
+    return selected if in_detail else selected.select(*SCAN, "record_key")
 
 
 def facets(selected: DataFrame, by: str, measure: str) -> DataFrame:
@@ -88,7 +111,17 @@ def facets(selected: DataFrame, by: str, measure: str) -> DataFrame:
 def nearest_passing(scans: DataFrame, records: DataFrame, catalog: Catalog, k: int) -> DataFrame:
     """The ``k`` records nearest to each scan's vector among those that pass its pattern and conditions."""
     scans = catalog.usable(accepted(check_scans(scans.drop("max_dist"), catalog)))
-    candidates = _filter_of(scans)(catalog.usable(records), COLLECTION)
-    # Each scan searches a collection of its own: the records that it lets through.
-    own = {"collection_name": F.col("scan_id").cast("string")}
-    return nearest(scans.withColumns(own), candidates.withColumns(own), ["scan_id"], k)
+    groups, tests, on = max(math.ceil(scans.count() / _SCANS_PER_GROUP), 1), _tests(scans), [*COLLECTION, "scan_group"]
+    scans = scans.withColumn("scan_group", F.expr(f"pmod(hash(scan_id), {groups})"))
+    lists, size = measured_checkpoint(scans.groupBy(on).agg(F.collect_list(F.struct("scan_id", *tests)).alias("scans")))
+
+    def passes(scan: Column) -> Column:
+        return reduce(lambda so_far, option: so_far & tests[option](scan[option]), tests, F.lit(True))
+
+    tested = balanced_join(catalog.usable(records), lists, COLLECTION, size=size)
+    # Behind a generator, the tests are not run a second time for the filter.
+    passed = F.explode(F.array(F.filter("scans", passes)["scan_id"])).alias("scan_ids")
+    admitted = tested.select(*on, "record_key", "vector", passed).where("size(scan_ids) > 0")
+    queries = prepare(scans.select("scan_id", "scan_group", *POINT, F.lit(k).alias("topk")))
+    found = join_blocks(queries, admitted, on, match_admitted, ["scan_id", "topk"], ["record_key"], HIT_VALUES)
+    return rank_hits(found, ["scan_id"], k).select("scan_id", "hit_rank", "record_key", "distance")

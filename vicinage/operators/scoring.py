@@ -274,6 +274,30 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
         yield row[pairs], kept[column[pairs]], distance[pairs], places[wanted].astype(np.int32) + 1
 
 
+def match_last_hit(
+    queries: pa.RecordBatch, records: pa.RecordBatch, matcher: Callable = match_nearest
+) -> Iterator[tuple]:
+    """One row per query; computes the distance of its ``topk``-th hit in the block, or infinity if it has fewer."""
+    topk, radii = queries["topk"].to_numpy(), np.full(queries.num_rows, np.inf)
+    for row, _, distance, rank in matcher(queries, records):
+        is_last = rank == topk[row]
+        radii[row[is_last]] = distance[is_last]
+    yield np.arange(len(radii)), np.zeros(len(radii), np.int64), radii
+
+
+def match_admitted(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
+    """``match_nearest`` where each query sees only the records whose ``scan_ids`` hold its ``scan_id``."""
+    scan_ids, holders = records["scan_ids"].flatten().to_numpy(), pc.list_parent_indices(records["scan_ids"]).to_numpy()
+    order = np.argsort(scan_ids, kind="stable")
+    distinct, starts = np.unique(scan_ids[order], return_index=True)
+    admitted = dict(zip(distinct.tolist(), np.split(holders[order], starts[1:])))
+    records = records.drop_columns("scan_ids")
+    for place, scan_id in enumerate(queries["scan_id"].to_pylist()):
+        if (rows := admitted.get(scan_id)) is not None:
+            for row, column, *values in match_nearest(queries.slice(place, 1), records.take(rows)):
+                yield row + place, rows[column], *values
+
+
 def match_within(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
     """All pairs within their query's ``max_dist``; computes their distance."""
     scorer = Scorer.of(queries, records)

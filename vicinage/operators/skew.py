@@ -14,7 +14,7 @@ from vicinage.session import cores, observed_checkpoint
 _MAX_HOT_KEYS = 10_000
 
 # Up to this limit Spark cuts each group before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
-_MAP_SIDE_LIMIT = 1_000
+MAP_SIDE_LIMIT = 1_000
 
 
 def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
@@ -130,6 +130,6 @@ def top_per_group(
         return frame.withColumn(rank, position).where(f"{rank} <= {limit}")
 
     rows = rows.drop(rank).withColumn("_lead", F.xxhash64(*group))
-    if limit > _MAP_SIDE_LIMIT and salts > 1:
+    if limit > MAP_SIDE_LIMIT and salts > 1:
         rows = ranked(rows, *group, F.expr(f"pmod({row_hash(rows)}, {salts})"))
     return ranked(rows, *group).drop("_lead")

@@ -65,16 +65,19 @@ def attribute_patches(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def apply_patches(records: DataFrame, patches: DataFrame) -> DataFrame:
     """The patched records only, as they are afterwards.
 
-    ``stored`` holds the whole record as it was before, null if it is new, and ``added`` counts its new fields.
+    ``added`` counts a record's new fields, and ``moved`` tells whether its vector changed. ``stored`` is null for a new
+    record; else it tells whether it ``had_vector``, and its old ``cell`` and ``centre_distance``.
     """
     stored = records.select(*RECORD, F.struct(*records.columns).alias("stored"))
 
     def wins(field: str) -> str:
         return f"coalesce(field_seqs[{field}] > stored.field_seqs[concat(source, ':', {field})], true)"
 
+    vector = f"if(vector is not null and {wins(repr(VECTOR_FIELD))}, vector, stored.vector)"
     return patches.join(stored, RECORD, "left").selectExpr(
         *RECORD,
-        f"if(vector is not null and {wins(repr(VECTOR_FIELD))}, vector, stored.vector) as vector",
+        f"{vector} as vector",
+        f"{vector} is distinct from stored.vector as moved",
         f"""map_zip_with(coalesce(stored.attrs, map()), attrs,
             (name, old, new) -> if({wins("name")}, coalesce(new, old), coalesce(old, new))) as attrs""",
         """map_zip_with(coalesce(stored.field_seqs, map()),
@@ -82,7 +85,8 @@ def apply_patches(records: DataFrame, patches: DataFrame) -> DataFrame:
             (name, old, new) -> greatest(old, new)) as field_seqs""",
         """int(vector is not null and stored.vector is null)
             + size(array_except(map_keys(attrs), coalesce(map_keys(stored.attrs), array()))) as added""",
-        "stored",
+        """if(stored is null, null,
+            struct(stored.vector is not null as had_vector, stored.cell, stored.centre_distance)) as stored""",
     )
 
 

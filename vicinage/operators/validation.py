@@ -18,9 +18,17 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reason is null").drop("reason")
 
 
-def rejected(checked: DataFrame, given: DataFrame, *identity: str) -> DataFrame:
-    """The refused rows as they were ``given``, with their reason, once per ``identity``."""
-    return checked.where("reason is not null").select(*given.columns, "reason").dropDuplicates(list(identity))
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` that also takes map columns."""
+    if not any(kind.startswith("map") for _, kind in rows.dtypes):
+        return rows.distinct()
+    content = F.sha2(F.to_json(F.struct("*")), 256)
+    return rows.withColumn("_content", content).dropDuplicates(["_content"]).drop("_content")
+
+
+def rejected(checked: DataFrame, given: DataFrame) -> DataFrame:
+    """The refused rows as they were ``given``, with their reason. Only rows that are equal throughout count as one."""
+    return distinct_rows(checked.where("reason is not null").select(*given.columns, "reason"))
 
 
 def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -46,9 +54,19 @@ def check_writes(writes: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.withColumn("reason", F.coalesce(missing, F.when(is_vector, _text_problem()))).drop("dim")
 
 
-def check_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Check lines of key and strict ``vector_text``, and add the parsed ``vector``."""
-    rows = _with_parsed(catalog.attach(lines, "dim", keep_unlisted=True), "vector", parse_strict(F.col("vector_text")))
+def _with_loose_vector(rows: DataFrame) -> DataFrame:
+    rows = _with_parsed(rows, "_tokens", loose_tokens(F.col("vector_text")))
+    rows = _with_parsed(rows, "vector", floats_among(F.col("_tokens")))
+    return rows.withColumn("skipped", F.expr("array_size(_tokens) - array_size(vector)")).drop("_tokens")
+
+
+def check_lines(lines: DataFrame, catalog: Catalog, lenient: bool = False) -> DataFrame:
+    """Check lines of key and strict ``vector_text``, and add the parsed ``vector``.
+
+    A ``lenient`` check passes over tokens that are no floats, and adds how many it ``skipped``.
+    """
+    rows = catalog.attach(lines, "dim", keep_unlisted=True)
+    rows = _with_loose_vector(rows) if lenient else _with_parsed(rows, "vector", parse_strict(F.col("vector_text")))
     missing = _first_missing(record_key="no_key", vector_text="no_text")
     return rows.withColumn("reason", F.coalesce(missing, _text_problem())).drop("dim")
 
@@ -72,10 +90,5 @@ def decode_leniently(lines: DataFrame, catalog: Catalog) -> DataFrame:
     Adds the ``vector`` of the tokens that are floats, the number of ``skipped`` tokens, and whether the vector
     ``fits`` its collection.
     """
-    rows = _with_parsed(catalog.attach(lines, "dim", keep_unlisted=True), "_tokens", loose_tokens(F.col("vector_text")))
-    return _with_parsed(rows, "vector", floats_among(F.col("_tokens"))).select(
-        *lines.columns,
-        "vector",
-        F.expr("array_size(_tokens) - array_size(vector) as skipped"),
-        is_valid().eqNullSafe(True).alias("fits"),
-    )
+    rows = _with_loose_vector(catalog.attach(lines, "dim", keep_unlisted=True))
+    return rows.select(*lines.columns, "vector", "skipped", is_valid().eqNullSafe(True).alias("fits"))

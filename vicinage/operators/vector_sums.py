@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 _STRIP = 16
 
 
-def mean_vectors(rows: DataFrame, group: Sequence[str], scale: str = "1D", **aggregates: str) -> DataFrame:
-    """Per group: ``record_count``, the ``mean`` of ``vector * scale`` in doubles, and further SQL aggregates."""
-    aggregates = {"record_count": "count(*)", **aggregates}
-    means = ", ".join(f"sum(double(get(vector, _at + {i})) * {scale}) / count(*)" for i in range(_STRIP))
+def mean_vectors(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: ``record_count``, and the ``mean`` of ``vector`` in doubles."""
+    means = ", ".join(f"sum(double(get(vector, _at + {i}))) / count(*)" for i in range(_STRIP))
     strips = (
         rows.withColumn("_at", F.expr(f"explode(sequence(0, size(vector) - 1, {_STRIP}))"))
         .groupBy(*group, "_at")
-        .agg(F.expr(f"array({means}) as _means"), *(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
+        .agg(F.expr(f"array({means}) as _means"), F.expr("count(*) as record_count"))
     )
     mean = "array_compact(flatten(sort_array(collect_list(struct(_at, _means)))._means)) as mean"
-    return strips.groupBy(*group).agg(*(F.expr(f"max({name}) as {name}") for name in aggregates), F.expr(mean))
+    return strips.groupBy(*group).agg(F.expr("max(record_count) as record_count"), F.expr(mean))

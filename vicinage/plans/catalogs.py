@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vicinage.functions.attributes import sorted_pairs
 from vicinage.jobs.collections import run_script, set_up
 from vicinage.operators import commands
-from vicinage.operators.profiles import with_record_counts
 from vicinage.plans.common import open_namespace
 from vicinage.sources.inputs import Inputs
 
@@ -37,6 +36,6 @@ def collection_drop_recreate(spark: SparkSession, data_dir: str, target: str | N
     inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
     run_script(namespace, inputs["catalog_commands"])
-    return with_record_counts(namespace.catalog, namespace.records()).select(
+    return namespace.collections().select(
         "collection_name", "dim", "index_type", "metric", sorted_pairs("params").alias("param_pairs"), "data_count"
     )

@@ -1,11 +1,14 @@
 """What several plans share."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.catalog import CollectionSpec
 from vicinage.functions.attributes import sorted_pairs
 from vicinage.operators.upserts import RECORD
 from vicinage.session import new_folder
+from vicinage.sources.files import Folder
 from vicinage.sources.namespace import Namespace
 
 # The length of a result list where the request does not set one.
@@ -16,11 +19,18 @@ OUTLET, SHOP = "outlet-photos", "shop-photos"
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    return target or new_folder(spark, "output")
+    """A new folder for one run's files: under a ``target``, the first of ``run-1``, ``run-2``, ... that is unused."""
+    if not target:
+        return new_folder(spark, "output")
+    folder = Folder(spark, target)
+    return folder / next(name for number in count(1) if not folder.exists(name := f"run-{number}"))
 
 
 def open_namespace(spark: SparkSession, target: str | None) -> Namespace:
-    return Namespace(spark, output_folder(spark, target))
+    """The namespace for one run, whose quarantines will hold only what that run refuses."""
+    namespace = Namespace(spark, target or new_folder(spark, "output"))
+    namespace.clear_quarantines()
+    return namespace
 
 
 def with_attr_pairs(records: DataFrame) -> DataFrame:

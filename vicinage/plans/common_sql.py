@@ -138,12 +138,24 @@ CHECKED_LINES = f"""(SELECT l.*, CASE WHEN dim IS NULL THEN 'no_collection' WHEN
     FROM (SELECT *, {parsed("vector_text")} AS vector FROM vector_lines) l
     LEFT JOIN vec_collections USING (collection_name))"""
 
-SCAN_SELECTIONS = f"""(SELECT scan_id, collection_name, record_key, attrs
-    FROM {SCANS} s JOIN vec_records r USING (collection_name)
+CURRENT_RECORDS = f"""(SELECT collection_name, record_key, coalesce(w.vector, r.vector) AS vector,
+        map_concat(r.attrs, w.attrs) AS attrs
+    FROM {RECORDS} r FULL JOIN (
+        SELECT collection_name, record_key, any_value(vector) AS vector,
+            map_from_entries(list((field_name, field_value)) FILTER (field_name <> 'VECTOR')) AS attrs
+        FROM {LATEST_WRITES} GROUP BY ALL) w USING (collection_name, record_key))"""
+
+
+def scan_selections(records: str) -> str:
+    return f"""(SELECT scan_id, collection_name, record_key, attrs,
+        CASE WHEN {usable("s.vector")} AND {usable("r.vector")} AND NOT isnan(max_dist)
+            THEN {distance("metric", "r.vector", "s.vector")} END AS distance
+    FROM {SCANS} s JOIN {records} r USING (collection_name)
     WHERE (key_pattern IS NULL OR regexp_full_match(record_key, regex)) AND {conditions_hold("conditions", "attrs")}
-        AND CASE WHEN s.vector IS NULL AND max_dist IS NULL THEN true
-            WHEN {usable("s.vector")} AND {usable("r.vector")} AND NOT isnan(max_dist)
-            THEN {distance("metric", "r.vector", "s.vector")} <= max_dist END)"""
+        AND (s.vector IS NULL AND max_dist IS NULL OR distance <= max_dist))"""
+
+
+SCAN_SELECTIONS = scan_selections("vec_records")
 
 
 def request_hits(records: str, topk: str = "topk") -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinage.catalog import FLAT
 from vicinage.functions.attributes import attr, numeric_attr
 from vicinage.jobs.collections import set_up
 from vicinage.jobs.indexes import (
@@ -17,7 +18,7 @@ from vicinage.jobs.loads import load_matrices
 from vicinage.jobs.tuning import measure_recall, tune_indexes
 from vicinage.jobs.writes import apply_writes
 from vicinage.operators.cells import CellCount
-from vicinage.operators.index_search import DEFAULT_EF_SEARCH, nearest_approx, within_approx
+from vicinage.operators.index_search import DEFAULT_EF_SEARCH, nearest_approx, within_indexed
 from vicinage.operators.scans import radius_scans
 from vicinage.operators.searches import REQUEST
 from vicinage.operators.validation import IS_VECTOR_WRITE
@@ -36,6 +37,12 @@ def indexed_namespace(inputs: Inputs, target: str | None, cell_count: CellCount
     return namespace
 
 
+def whole_namespace(inputs: Inputs, target: str | None) -> Namespace:
+    """Save all collections, the HNSW ones with their indexes."""
+    namespace = indexed_namespace(inputs, target)
+    return set_up(namespace, inputs.catalog.where(lambda spec: spec.index_type == FLAT), inputs["vec_records"])
+
+
 def _standard_requests(inputs: Inputs) -> DataFrame:
     return inputs.requests.withColumns({"topk": F.lit(NEIGHBOURS), "ef_search": F.lit(DEFAULT_EF_SEARCH)})
 
@@ -56,10 +63,7 @@ def knn_approx(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def knn_params(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer each request as its collection asks: exactly for FLAT, from the index at its ``ef_search`` for HNSW."""
     inputs = Inputs(spark, data_dir)
-    namespace = indexed_namespace(inputs, target)
-    indexed = namespace.indexed
-    set_up(namespace, inputs.catalog.where(lambda spec: spec.name not in indexed), inputs["vec_records"])
-    return answer_requests(namespace, inputs["knn_requests"])
+    return answer_requests(whole_namespace(inputs, target), inputs["knn_requests"])
 
 
 def knn_filtered_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -74,7 +78,8 @@ def scan_radius_approx(spark: SparkSession, data_dir: str, target: str | None =
     """The records within each saved scan's radius, from the index; a few on the rim may be missed."""
     inputs = Inputs(spark, data_dir)
     namespace = indexed_namespace(inputs, target)
-    return within_approx(radius_scans(inputs["saved_scans"], namespace.indexed), namespace.index(), ["scan_id"])
+    scans = radius_scans(inputs["saved_scans"], namespace.indexed)
+    return within_indexed(scans, namespace.index(), ["scan_id"], exact=False)
 
 
 def index_refresh_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

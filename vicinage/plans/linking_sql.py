@@ -95,3 +95,18 @@ KNN_GRAPH_CLUSTERS = f"""WITH RECURSIVE lists AS MATERIALIZED ({KNN_GRAPH}), lin
 SELECT collection_name, record_key, root AS cluster_key,
     count(*) OVER (PARTITION BY collection_name, root) AS cluster_size
 FROM lowest"""
+
+_LABELLED = f"(FROM {_POINTS} WHERE label IS NOT NULL)"
+
+SEARCH_QUALITY = f"""WITH judged AS (
+    SELECT h.collection_name, h.record_key, hit_rank, h.label = n.label AS relevant
+    FROM {_others(_LABELLED)} h JOIN {_LABELLED} n ON n.collection_name = h.collection_name AND n.record_key = hit_key
+    WHERE hit_rank <= 10
+), queries AS (
+    SELECT collection_name, record_key, label, count(hit_rank) AS hits, count(*) FILTER (relevant) AS relevant_hits,
+        min(hit_rank) FILTER (relevant) AS first_rank
+    FROM {_LABELLED} LEFT JOIN judged USING (collection_name, record_key) GROUP BY ALL)
+SELECT collection_name, label, count(*) AS query_count, sum(hits)::BIGINT AS hit_count,
+    sum(relevant_hits)::BIGINT AS relevant_count, relevant_count / nullif(hit_count, 0) AS hit_precision,
+    avg(coalesce(1 / first_rank, 0)) AS mean_reciprocal_rank
+FROM queries GROUP BY collection_name, label"""

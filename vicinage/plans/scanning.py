@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vicinage.functions.attributes import sorted_pairs
+from vicinage.jobs.scanning import MATCHES, report_broken, scan_saved
 from vicinage.jobs.transfer import export_keys
+from vicinage.jobs.writes import apply_writes
 from vicinage.operators.neighbours import within
 from vicinage.operators.scans import SCAN, check_scans, facets, radius_scans, run_scans
 from vicinage.plans.common import open_namespace, output_folder
+from vicinage.plans.indexing import whole_namespace
 from vicinage.sources.inputs import Inputs
 
 
@@ -39,8 +43,7 @@ def scan_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_combined(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The keys that pass all options of each saved scan. Scans that cannot select anything are reported."""
     inputs = Inputs(spark, data_dir)
-    scans = check_scans(inputs["saved_scans"], inputs.catalog)
-    open_namespace(spark, target).save_report("broken_scans", scans.select(*SCAN, "reason").where("reason is not null"))
+    scans = report_broken(open_namespace(spark, target), inputs["saved_scans"], inputs.catalog)
     return run_scans(scans, inputs["vec_records"], inputs.catalog).drop("collection_name")
 
 
@@ -48,4 +51,13 @@ def scan_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved scan selects, counted by label, with the range of prices."""
     inputs = Inputs(spark, data_dir)
     scans = check_scans(inputs["saved_scans"], inputs.catalog)
-    return facets(run_scans(scans, inputs["vec_records"], inputs.catalog, with_attrs=True), "label", "price")
+    return facets(run_scans(scans, inputs["vec_records"], inputs.catalog, in_detail=True), "label", "price")
+
+
+def write_then_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the log to indexed collections, then save and return all that the saved scans select from them."""
+    inputs = Inputs(spark, data_dir)
+    namespace = whole_namespace(inputs, target)
+    apply_writes(namespace, inputs["field_writes"])
+    matches = scan_saved(namespace, inputs["saved_scans"]).withColumn("attr_pairs", sorted_pairs("attrs"))
+    return namespace.save_report(MATCHES, matches.select("scan_id", "record_key", "distance", "attr_pairs"))

@@ -1,6 +1,7 @@
 """The results of the scan plans, in DuckDB SQL."""
 
 from vicinage.plans.common_sql import (
+    CURRENT_RECORDS,
     RADIUS_SCANS,
     RECORDS,
     SCAN_SELECTIONS,
@@ -8,7 +9,9 @@ from vicinage.plans.common_sql import (
     SEARCHABLE,
     conditions_hold,
     number,
+    pairs,
     ranked,
+    scan_selections,
 )
 
 SCAN_KEYS = f"SELECT collection_name, record_key FROM {RECORDS}"
@@ -31,3 +34,6 @@ SCAN_FACETS = f"""
 SELECT scan_id, attrs['label'] AS label, count(*) AS record_count,
     min({number("attrs['price']")}) AS min_price, max({number("attrs['price']")}) AS max_price
 FROM {SCAN_SELECTIONS} GROUP BY ALL"""
+
+WRITE_THEN_SCAN = f"""
+SELECT scan_id, record_key, distance, {pairs("attrs")} AS attr_pairs FROM {scan_selections(CURRENT_RECORDS)}"""

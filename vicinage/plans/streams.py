@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vicinage.jobs.collections import set_up
 from vicinage.jobs.indexes import HITS
-from vicinage.jobs.writes import imported_vectors
+from vicinage.jobs.writes import with_line_id
 from vicinage.operators.cells import CELL, root_of_distinct_vectors
 from vicinage.operators.history import microseconds
 from vicinage.operators.skew import balanced_join
@@ -37,7 +37,7 @@ def stream_import_text(spark: SparkSession, data_dir: str, target: str | None =
     inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), inputs.catalog)
     lines = Feed(inputs["vector_lines"], out_of_order("line_id"), "json")
-    return imported_vectors(replay(namespace, import_stream, lines))
+    return with_line_id(replay(namespace, import_stream, lines).records()).select(*RECORD, "line_id", "vector")
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -89,7 +89,8 @@ def stream_live_search(spark: SparkSession, data_dir: str, target: str | None =
         return Feed(rows, sum(F.coalesce(microseconds(moment) > bound, F.lit(True)).cast("int") for bound in bounds))
 
     namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
-    feeds = by_period(writes, "logged_at"), by_period(inputs["knn_requests"], "requested_at")
+    # A period's writes come at once, so that all its requests see them however many batches those take.
+    feeds = by_period(writes, "logged_at")._replace(in_steps=False), by_period(inputs["knn_requests"], "requested_at")
     hits = replay(namespace, search.live_search_stream, *feeds).report(search.LIVE_HITS, search.LIVE_HITS_SCHEMA)
     return hits.drop("batch_id")
 

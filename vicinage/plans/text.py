@@ -1,26 +1,34 @@
-"""Import, export and back up vectors as text."""
+"""Import, export, back up and archive vectors as text."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vicinage.functions.attributes import sorted_pairs
 from vicinage.jobs import transfer
 from vicinage.jobs.collections import set_up
-from vicinage.jobs.writes import import_lines, imported_vectors
+from vicinage.jobs.writes import apply_writes, import_lines, with_line_id
 from vicinage.operators.upserts import RECORD
-from vicinage.operators.validation import decode_leniently
+from vicinage.operators.validation import accepted, decode_leniently
 from vicinage.plans.common import open_namespace, output_folder, with_attr_pairs
+from vicinage.plans.indexing import whole_namespace
 from vicinage.session import new_folder
 from vicinage.sources.inputs import SCHEMAS, Inputs
 from vicinage.sources.namespace import Namespace
 from vicinage.sources.text_files import read_text, write_text
 
 
+def _lines_from_files(inputs: Inputs, files: str | None = None) -> DataFrame:
+    """The lines of some text files. By default the table of lines is first laid out as such."""
+    if files is None:
+        write_text(inputs["vector_lines"], files := new_folder(inputs.spark, "lines"))
+    return read_text(inputs.spark, SCHEMAS["vector_lines"], files)
+
+
 def import_vector_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the lines from text files into empty collections; return each line as loaded, superseded or why not."""
-    inputs, files = Inputs(spark, data_dir), new_folder(spark, "lines")
-    write_text(inputs["vector_lines"], files)
+    inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), inputs.catalog)
-    checked = import_lines(namespace, read_text(spark, SCHEMAS["vector_lines"], files))
-    loaded = imported_vectors(namespace).selectExpr("line_id", "'loaded' as status")
+    checked = import_lines(namespace, _lines_from_files(inputs))
+    loaded = with_line_id(namespace.records()).selectExpr("line_id", "'loaded' as status")
     return checked.join(loaded, "line_id", "left").selectExpr(
         "line_id", "coalesce(reason, status, 'superseded') as status", "if(reason is null, vector, null) as vector"
     )
@@ -32,6 +40,18 @@ def import_vector_text_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_leniently(inputs["vector_lines"], inputs.catalog).select("line_id", "vector", "skipped", "fits")
 
 
+def import_lenient_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Import untidy text ``files`` into filled, indexed collections, and fetch the records that they set by key."""
+    inputs = Inputs(spark, data_dir)
+    namespace = whole_namespace(inputs, target)
+    good = accepted(import_lines(namespace, _lines_from_files(inputs, files), lenient=True))
+    lines, records = namespace.look_up(good.select(*RECORD, "line_id", "skipped"))
+    fetched = with_line_id(records).join(lines, [*RECORD, "line_id"])
+    return fetched.select(*RECORD, "line_id", "skipped", "vector", sorted_pairs("attrs").alias("attr_pairs"))
+
+
 def export_vector_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every valid vector as canonical text, a folder per collection, and return the files' contents."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, target)
@@ -48,3 +68,13 @@ def backup_restore(spark: SparkSession, data_dir: str, target: str | None = None
     settings = ["dim", "index_type", "metric"]
     restored = namespace.catalog.attach(with_attr_pairs(namespace.records()), *settings)
     return restored.select(*RECORD, *settings, "vector", "attr_pairs")
+
+
+def collection_retire(
+    spark: SparkSession, data_dir: str, target: str | None = None, pattern: str = "trial*", archive: str | None = None
+) -> DataFrame:
+    """Apply the log, then archive and drop the collections that match; return counts and bytes left for each."""
+    inputs = Inputs(spark, data_dir)
+    namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
+    apply_writes(namespace, inputs["field_writes"])
+    return transfer.retire(namespace, pattern, archive or output_folder(spark, namespace.folder / "archives"))

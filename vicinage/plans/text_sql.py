@@ -1,6 +1,15 @@
 """The results of the text plans, in DuckDB SQL."""
 
-from vicinage.plans.common_sql import CHECKED_LINES, NUMBER, RECORDS, canonical_text, pairs, to_float, valid
+from vicinage.plans.common_sql import (
+    CHECKED_LINES,
+    CURRENT_RECORDS,
+    NUMBER,
+    RECORDS,
+    canonical_text,
+    pairs,
+    to_float,
+    valid,
+)
 
 IMPORT_VECTOR_TEXT = f"""
 SELECT line_id, CASE WHEN reason IS NOT NULL THEN reason
@@ -27,3 +36,17 @@ SELECT collection_name, record_key, {canonical_text("vector")} AS vector_text FR
 BACKUP_RESTORE = f"""
 SELECT collection_name, record_key, dim, index_type, metric, vector, {pairs("attrs")} AS attr_pairs
 FROM {RECORDS} JOIN vec_collections USING (collection_name)"""
+
+IMPORT_LENIENT_LOAD = f"""
+SELECT collection_name, record_key, line_id, skipped, d.vector, {pairs("attrs")} AS attr_pairs
+FROM ({IMPORT_VECTOR_TEXT_LENIENT}) d JOIN vector_lines USING (line_id)
+    LEFT JOIN vec_records USING (collection_name, record_key)
+WHERE fits AND record_key IS NOT NULL
+QUALIFY line_id = max(line_id) OVER (PARTITION BY collection_name, record_key)"""
+
+COLLECTION_RETIRE = f"""
+SELECT collection_name, count(record_key) AS data_count, starts_with(collection_name, 'trial') AS retired,
+    if(retired, count(record_key), NULL) AS archived_records,
+    if(retired, count(vector) + coalesce(sum(cardinality(attrs)), 0), NULL)::BIGINT AS archived_fields,
+    if(retired, 0, NULL)::BIGINT AS left_bytes
+FROM vec_collections LEFT JOIN {CURRENT_RECORDS} USING (collection_name) GROUP BY collection_name"""

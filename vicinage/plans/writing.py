@@ -25,7 +25,7 @@ def upsert_vectors(spark: SparkSession, data_dir: str, target: str | None = None
     inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
     written = apply_writes(namespace, inputs["field_writes"].where(IS_VECTOR_WRITE))
-    outcome = "case when stored is null then 'inserted' when stored.vector is null then 'filled' else 'replaced' end"
+    outcome = "case when stored is null then 'inserted' when stored.had_vector then 'replaced' else 'filled' end"
     return with_attr_pairs(namespace.records()).join(written.selectExpr(*RECORD, f"{outcome} as outcome"), RECORD)
 
 
@@ -66,7 +66,7 @@ def write_rejects(spark: SparkSession, data_dir: str, target: str | None = None)
     """Check the log without applying it; quarantine each bad write whole, and return it with its reason."""
     inputs = Inputs(spark, data_dir)
     writes = inputs["field_writes"]
-    bad = rejected(check_writes(writes, inputs.catalog), writes, "seq")
+    bad = rejected(check_writes(writes, inputs.catalog), writes)
     return open_namespace(spark, target).save_report(REJECTED_WRITES, bad).select("seq", *FIELD, "reason")
 
 

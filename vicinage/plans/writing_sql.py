@@ -2,6 +2,7 @@
 
 from vicinage.plans.common_sql import (
     CHECKED_WRITES,
+    CURRENT_RECORDS,
     LATEST_WRITES,
     RECORDS,
     SCAN_SELECTIONS,
@@ -13,13 +14,7 @@ from vicinage.plans.common_sql import (
     usable_rows,
 )
 
-UPSERT_FIELDS = f"""WITH written AS (
-    SELECT collection_name, record_key, any_value(vector) AS vector,
-        map_from_entries(list((field_name, field_value)) FILTER (field_name <> 'VECTOR')) AS attrs
-    FROM {LATEST_WRITES} GROUP BY ALL)
-SELECT collection_name, record_key, coalesce(w.vector, r.vector) AS vector,
-    {pairs("map_concat(r.attrs, w.attrs)")} AS attr_pairs
-FROM {RECORDS} r FULL JOIN written w USING (collection_name, record_key)"""
+UPSERT_FIELDS = f"SELECT collection_name, record_key, vector, {pairs('attrs')} AS attr_pairs FROM {CURRENT_RECORDS}"
 
 UPSERT_VECTORS = f"""
 SELECT collection_name, record_key, w.vector, {pairs("attrs")} AS attr_pairs,

@@ -27,16 +27,20 @@ BROADCAST_QUERIES = Setting("spark.vicinage.broadcastQueries", 32_768)
 TILE_ROWS = Setting("spark.vicinage.tileRows", 16_384)
 TILE_BYTES = Setting("spark.vicinage.tileBytes", 32 << 20)
 
-# A collection is searched directly while its queries or its records number at most this many, which keeps
-# the work linear in the other side. Beyond it the search goes through cells of about JOIN_CELL_ROWS records.
+# A collection is searched directly while its pairs number at most the square of this, or one side at most a quarter
+# of it. Beyond that the search goes through cells of about JOIN_CELL_ROWS records.
 DIRECT_ROWS = Setting("spark.vicinage.directRows", 65_536)
 JOIN_CELL_ROWS = Setting("spark.vicinage.joinCellRows", 2_048)
 
-# The most centres that are learned in one step. More are learned region by region.
-CENTRES_PER_TASK = Setting("spark.vicinage.centresPerTask", 512)
-
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.vicinage.hotKeyRows", 100_000)
 
 # A graph is shrunk on the cluster until no collection has more links left than this.
 LINKS_PER_TASK = Setting("spark.vicinage.linksPerTask", 500_000)
+
+# The input files that a stream takes in one batch, so that a backlog is worked off in steps.
+BATCH_BYTES = Setting("spark.vicinage.batchBytes", 4 << 30)
+
+# A stream's state partitions, which are fixed for good when it first starts. With 0, a cluster uses its shuffle
+# partitions, and a local session at most one per core.
+STATE_PARTITIONS = Setting("spark.vicinage.statePartitions", 0)

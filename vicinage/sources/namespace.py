@@ -2,7 +2,7 @@
 
 ::
 
-    _manifest/0000000007.json                  settings, and which of the folders below are current
+    _manifest/0000000007.json                  settings, record counts, and which of the folders below are current
     records/<write>/folder=<collection>/       whole records; a later write overrides the same keys
     cells/<write>/folder=<collection>/         the cells of the collection's approximate index
     reports/<name>/<write>/                    quarantines, ledgers, hits and other job results
@@ -18,17 +18,19 @@ from contextlib import contextmanager
 from dataclasses import asdict, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinage.catalog import Catalog, CollectionSpec
+from vicinage.catalog import Catalog, CollectionSpec, in_collections, is_among, with_collection_value
 from vicinage.functions.patterns import matches
 from vicinage.operators.cells import Partition
+from vicinage.operators.lookups import few_keys
 from vicinage.operators.profiles import describe
-from vicinage.operators.skew import restrict, top_per_group
+from vicinage.operators.skew import restrict, top_per_group, total_bytes
 from vicinage.operators.upserts import RECORD
-from vicinage.session import empty_frame
+from vicinage.operators.validation import distinct_rows
+from vicinage.session import empty_frame, observed_checkpoint
 from vicinage.sources.files import Folder
 from vicinage.sources.manifest import Manifest
 
@@ -47,7 +49,6 @@ _COLUMNS = {
         "collection_name": "string",
         "cell": "int",
         "centre": "array<float>",
-        "spread": "int",
         "record_count": "bigint",
         "squared_error": "double",
         "radius": "double",
@@ -59,6 +60,9 @@ _COLUMNS = {
 _SORT_ORDER = {"records": ["cell", "record_key"], "cells": ["cell"]}
 _CELLS_PER_RUN = 16
 
+# Files in cell order hold keys of every range, so each row group gets a Bloom filter by which lookups skip it.
+_KEY_FILTERS = {"parquet.bloom.filter.enabled#record_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 # Beyond this many writes, a collection's later ones are merged with each other. The first, which may be huge, is
 # only rewritten along with them once they amount to this share of it.
 _MAX_WRITES, _REWRITE_SHARE = 16, 0.1
@@ -127,8 +131,8 @@ class Namespace:
             for spec in specs:
                 if spec.name in self._collections:
                     raise ValueError(f"collection {spec.name!r} exists")
-                tables = {table: [] for table in _COLUMNS}
-                self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), **tables}
+                empty = {"data_count": 0} | {table: [] for table in _COLUMNS}
+                self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), **empty}
 
     def drop(self, *names: str) -> int:
         """Drop collections with their records and indexes, and return how many there were.
@@ -150,39 +154,79 @@ class Namespace:
         """The names of the collections that match a wildcard pattern."""
         return self.catalog.frame.select("collection_name").where(matches(F.col("collection_name"), pattern))
 
+    def collections(self, names: Iterable[str] | None = None) -> DataFrame:
+        """One row per collection: its settings and ``data_count``. Writes keep the count, so no record is read."""
+        chosen = self._chosen(names)
+        counts = {name: self._collections[name]["data_count"] for name in chosen}
+        return with_collection_value(chosen.frame, "data_count", "bigint", counts)
+
     def describe(self, names: Iterable[str] | None = None) -> DataFrame:
         """The collections' settings, parameters and ``data_count``, as text pairs."""
-        chosen = self._chosen(names)
-        return describe(chosen, self.records(chosen))
+        return describe(self.collections(names))
 
     # Records and indexes
 
-    def records(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The records of the named collections, or of all. Each stored vector is valid or null."""
+    def records(self, names: Iterable[str] | None = None, keys: list[str] | None = None) -> DataFrame:
+        """The records of the named collections, or of all. Each stored vector is valid or null.
+
+        Given ``keys``, only the parts of the files that hold one of them are read.
+        """
+
+        def read(folders: list[str]) -> DataFrame:
+            rows = self._read("records", folders)
+            return rows if keys is None else rows.where(is_among("record_key", keys))
+
         folders = [self._collections[name]["records"] for name in self._chosen(names)]
-        first = self._read("records", [folder for writes in folders for folder in writes[:1]])
+        first = read([folder for writes in folders for folder in writes[:1]])
         later = [folder for writes in folders for folder in writes[1:]]
         if not later:
             return first
-        updates = self._read("records", later)
+        updates = read(later)
         untouched = restrict(first, updates.select(*RECORD), "left_anti")
         if any(len(writes) > 2 for writes in folders):
             updates = _newest(updates)
         return untouched.unionByName(updates)
 
-    def is_empty(self) -> bool:
-        return not any(entry["records"] for entry in self._collections.values())
+    def look_up(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows that name records, now computed once, and those of the records that exist."""
+        touched = F.collect_set(F.when(in_collections(self.catalog), F.col("collection_name")))
+        size = total_bytes(rows.select(*RECORD))
+        rows, totals = observed_checkpoint(rows, rows=F.count("*"), size=size, touched=touched)
+        stored = self.records(totals["touched"], few_keys(rows, totals["rows"]))
+        return rows, restrict(stored, rows.select(*RECORD), size=totals["size"])
+
+    def is_empty(self, names: Iterable[str] | None = None) -> bool:
+        return not any(self._collections[name]["records"] for name in self._chosen(names))
+
+    def put_records(self, records: DataFrame, is_new: Column | None = None) -> None:
+        """Save whole records over those with the same keys. Only these rows are written.
+
+        If the caller knows which of them ``is_new``, the keys need not be looked up to keep the counts.
+        """
+        if is_new is None:
+            records, stored = self.look_up(records)
+        new = records.join(stored, RECORD, "left_anti") if is_new is None else records.where(is_new)
+
+        def count() -> None:
+            for name, added in self.catalog.attach(new).groupBy("collection_name").count().collect():
+                self._collections[name]["data_count"] += added
 
-    def put_records(self, records: DataFrame) -> None:
-        """Save whole records over those with the same keys. Only these rows are written."""
         with self.atomic():
-            for name, folder in self._write("records", records, self.catalog).items():
-                self._collections[name]["records"].append(folder)
+            with self.meanwhile(count):
+                for name, folder in self._write("records", records, self.catalog).items():
+                    self._collections[name]["records"].append(folder)
             self._merge_scattered()
 
     def replace_records(self, records: DataFrame, names: Iterable[str] | None = None) -> None:
         """Make these the only records of the named collections, or of all."""
-        self._replace("records", records, self._chosen(names))
+        chosen = self._chosen(names)
+        with self.atomic():
+            self._replace("records", records, chosen)
+            # Counting by file reads only the footers.
+            folder = F.regexp_extract("_metadata.file_path", "folder=([^/]+)/[^/]+$", 1)
+            counts = {} if self.is_empty(chosen) else dict(self.records(chosen).groupBy(folder).count().collect())
+            for name, spec in chosen.items():
+                self._collections[name]["data_count"] = counts.get(spec.folder, 0)
 
     def compact(self, names: Iterable[str] | None = None) -> None:
         """Rewrite collections as one folder each, so that reading them needs no merge."""
@@ -214,17 +258,35 @@ class Namespace:
         if name not in reports and schema:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(StructType.fromJson(reports[name]["schema"]))
-        return reader.parquet(*(self.folder / folder for folder in reports[name]["folders"]))
+        rows = reader.parquet(*(self.folder / folder for folder in reports[name]["folders"]))
+        return distinct_rows(rows) if reports[name].get("is_quarantine") else rows
 
     def save_report(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
         """Save a result, in place of or in addition to what is saved under its name, and read it back."""
         with self.atomic():
             folder = f"reports/{name}/{self._manifest.next_write()[1]}"
             rows.write.parquet(self.folder / folder)
+            saved = self.spark.read.schema(rows.schema).parquet(self.folder / folder)
             reports = self._manifest.state["reports"]
             kept = reports[name]["folders"] if append and name in reports else []
+            if kept and saved.isEmpty():
+                self.folder.remove(folder)
+                return empty_frame(self.spark, saved.schema)
             reports[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        return self.spark.read.schema(rows.schema).parquet(self.folder / folder)
+        return saved
+
+    def quarantine(self, name: str, rows: DataFrame) -> None:
+        """Add refused rows to a report. Repeats are dropped when it is read, so adding never reads what is there."""
+        with self.atomic():
+            self.save_report(name, rows, append=True)
+            self._manifest.state["reports"][name]["is_quarantine"] = True
+
+    def clear_quarantines(self) -> None:
+        """Let go of all refused rows so far; see ``unused_folders``."""
+        with self.atomic():
+            reports = self._manifest.state["reports"]
+            for name in [name for name, report in reports.items() if report.get("is_quarantine")]:
+                del reports[name]
 
     def progress(self, job: str) -> int:
         """The last batch that a job has finished, or -1."""
@@ -238,11 +300,19 @@ class Namespace:
 
     def unused_folders(self) -> list[str]:
         """Data folders that are no longer part of the namespace, for your retention job to expire."""
+        return [self.folder / folder for folder in self._unused()]
+
+    def left_behind(self, dropped: Catalog) -> list[tuple[str, str, int]]:
+        """The collection, path and bytes of each folder that dropped collections still have in storage."""
+        owners = {f"folder={spec.folder}": name for name, spec in dropped.items()}
+        owned = ((owners.get(folder.rpartition("/")[2]), folder) for folder in self._unused())
+        return [(name, self.folder / folder, self.folder.size_of(folder)) for name, folder in owned if name is not None]
+
+    def _unused(self) -> list[str]:
         found = [*_COLUMNS, "reports"]
         for _ in range(2):
             found = [f"{parent}/{name}" for parent in found for name in self.folder.names_in(parent)]
-        unused = set(found) - self._current_folders()
-        return [self.folder / folder for folder in sorted(unused) if not folder.endswith("_SUCCESS")]
+        return sorted(folder for folder in set(found) - self._current_folders() if not folder.endswith("_SUCCESS"))
 
     def _merge_scattered(self) -> None:
         outgrown, bases, updates = [], {}, []
@@ -285,7 +355,8 @@ class Namespace:
         number, write = self._manifest.next_write()
         values = {name: name for name in rows.columns} | {"write_number": number}
         columns = [f"cast({values.get(name, 'null')} as {kind}) as {name}" for name, kind in _COLUMNS[table].items()]
-        by_collection(rows.selectExpr(*columns), catalog, *_SORT_ORDER[table]).parquet(self.folder / f"{table}/{write}")
+        writer = by_collection(rows.selectExpr(*columns), catalog, *_SORT_ORDER[table])
+        writer.options(**(_KEY_FILTERS if "cell" in rows.columns else {})).parquet(self.folder / f"{table}/{write}")
 
         owners = {f"folder={spec.folder}": name for name, spec in catalog.items()}
         written = owners.keys() & self.folder.names_in(f"{table}/{write}")

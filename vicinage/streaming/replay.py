@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from vicinage import settings
 from vicinage.session import new_folder
 from vicinage.sources.files import Folder
 from vicinage.sources.namespace import Namespace
@@ -26,6 +27,8 @@ class Feed(NamedTuple):
     delivery: Column
     """Which delivery brings each row, from 0."""
     file_format: str = "parquet"
+    in_steps: bool = True
+    """Whether a large delivery may be spread over several batches."""
 
 
 def out_of_order(*columns: str) -> Column:
@@ -33,9 +36,13 @@ def out_of_order(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(DELIVERIES))
 
 
-def watch_folder(spark: SparkSession, schema: StructType | str, path: str, file_format: str = "parquet") -> DataFrame:
-    """The Parquet or JSON-lines files that appear under a folder, as a stream."""
-    options = TEXT_OPTIONS if file_format == "json" else {}
+def watch_folder(
+    spark: SparkSession, schema: StructType | str, path: str, file_format: str = "parquet", in_steps: bool = True
+) -> DataFrame:
+    """The Parquet or JSON-lines files that appear under a folder, as a stream; ``in_steps`` of bounded size."""
+    options = dict(TEXT_OPTIONS if file_format == "json" else {})
+    if in_steps:
+        options["maxBytesPerTrigger"] = settings.BATCH_BYTES.get(spark)
     return spark.readStream.schema(schema).options(**options, recursiveFileLookup=True).load(path, file_format)
 
 
@@ -45,10 +52,10 @@ def replay(namespace: Namespace, job: Callable[..., DataStreamWriter], *feeds: F
         raise ValueError("a stream has run in this namespace before, and a replay would mix with its saved progress")
     spark, path = namespace.spark, namespace.folder.path
     folder, streams = Folder(spark, new_folder(spark, "replay")), []
-    for number, (rows, delivery, file_format) in enumerate(feeds):
+    for number, (rows, delivery, file_format, in_steps) in enumerate(feeds):
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(folder / f"held/{number}", file_format)
         folder.make(f"inbox/{number}")
-        streams.append(watch_folder(spark, rows.schema, folder / f"inbox/{number}", file_format))
+        streams.append(watch_folder(spark, rows.schema, folder / f"inbox/{number}", file_format, in_steps))
 
     for delivery in range(DELIVERIES):
         for number in range(len(feeds)):

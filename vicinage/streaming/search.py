@@ -1,7 +1,7 @@
 """Searches on streams: of requests, of writes, or of both.
 
 A repeated row is recognised however much later it returns, so one id per request or vector write is kept in the
-state store for good. On a cluster, use the RocksDB state store for that.
+state store for good, which ``sink.start`` keeps off the heap.
 """
 
 from pyspark.sql import DataFrame
@@ -57,7 +57,7 @@ def standing_search_stream(namespace: Namespace, writes: DataFrame, scans: DataF
         namespace.save_report(STANDING_HITS, nearest(queries, catalog.usable(namespace.records()), SCAN))
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changed = apply_writes(namespace, batch).where("vector is distinct from stored.vector")
+        changed = apply_writes(namespace, batch).where("moved")
         moved, records = catalog.usable(changed), catalog.usable(namespace.records())
         hits = refresh_hits(queries, namespace.report(STANDING_HITS), changed, moved, records, "scan_id")
         namespace.save_report(STANDING_HITS, hits)

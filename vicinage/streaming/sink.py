@@ -6,11 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vicinage import settings
 from vicinage.session import SHUFFLE_PARTITIONS, checkpoint, cores, empty_frame
 from vicinage.sources.namespace import Namespace
 
 _STARTING = threading.Lock()
 
+# Streams remember every id for good, so their state belongs on disk, and a batch should save only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def into_namespace(
     stream: DataFrame, namespace: Namespace, job: str, handle: Callable[[DataFrame, int], None]
@@ -34,16 +43,27 @@ def into_namespace(
     return writer.option("checkpointLocation", namespace.folder / f"_streams/{job}")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return settings.STATE_PARTITIONS.get(spark) or (min(usual, cores(spark)) if is_local else usual)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job with at most one state partition per core.
+    """Start a job with ``settings.STATE_PARTITIONS``, and with its state in RocksDB unless the session says otherwise.
 
-    A stream copies the session's settings as it starts. Adaptive execution never merges its state partitions, and
-    each costs a file per batch, so the many partitions that suit batch jobs would slow it down.
+    A stream copies the session's settings as it starts, so they are changed only for that moment.
     """
     with _STARTING:
-        for_batches = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(for_batches), cores(spark)))
+        before = {key: spark.conf.get(key, None) for key in [*_STATE_STORE, SHUFFLE_PARTITIONS]}
+        spark.conf.set(SHUFFLE_PARTITIONS, _state_partitions(spark))
+        for key, value in _STATE_STORE.items():
+            spark.conf.set(key, before[key] or value)
         try:
             return writer.start()
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, for_batches)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
