@@ -7,7 +7,7 @@ import re
 from tests.frames import frame, physical_plan
 from tests.llm.corpora import documents, in_order, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries
-from vicinage.llm.pii import Bootstrap, find_personal_data
+from vicinage.llm.pii import find_personal_data
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -43,7 +43,7 @@ def test_seed_spans_match_plain_regular_expressions(spark):
     rows = [(n, "".join(draw.choices(parts, k=12))) for n in range(800)] + odd_documents()
     rows += [(1000, "a@b.c_d@e.f"), (1001, "+30569309025904"), (1001, "+30569309025904"), (None, "x@y.z")]
     rows += [(1002, "1.2.3.4.5.6.7.8 999.1.1.1.1 0000000000001.2.3.4 99999999999.2.3.4")]
-    spans = find_personal_data(with_clashing_columns(documents(spark, rows)), bootstrap=Bootstrap(steps=0))
+    spans = find_personal_data(with_clashing_columns(documents(spark, rows)))
     expected = {(row[0], *span, row[1][span[1] : span[2]]) for row in rows for span in plain_spans(row[1])}
     assert tuples(spans.where("not learned").select("doc_id", "kind", "start", "end", "value")) == in_order(expected)
     assert {kind for _, kind, *_ in expected} == set(FORMS)

@@ -3,7 +3,7 @@ import gzip
 import hashlib
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from tests.frames import frame
 from tests.llm.corpora import in_order, prose, sql_result, tuples, with_clashing_columns
@@ -72,7 +72,7 @@ def test_a_record_has_the_standard_form_and_is_not_overwritten(spark, tmp_path):
     assert (version, http[:15], payload, end) == ("WARC/1.1", "HTTP/1.1 200 OK", "hi", "")
     assert fields["WARC-Target-URI"] == "http://a.test/x%20y" and fields["WARC-Payload-Digest"] == f"sha1:{sha1(b'hi')}"
     assert int(fields["Content-Length"]) == len(http) + 4 + 2
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_archives(chunks, str(tmp_path))
 
 

@@ -4,8 +4,8 @@ A Misra-Gries summary names the digests that may be frequent, and an exact count
 winners. Those few winners are broadcast, so the masses of copies are settled where they lie. Only the other digests,
 none of which is frequent, are shuffled.
 
-Texts are equal when their SHA-256 digests are, and a null text is empty. Of equal texts the largest ``doc_id`` wins;
-a null id loses to any other.
+Texts of any length are equal when their SHA-256 digests are, and a null text is empty. Of equal texts the largest
+``doc_id`` wins; a null id loses to any other.
 """
 
 import math

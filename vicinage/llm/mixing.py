@@ -128,7 +128,7 @@ def sampling_plan(
     """One row per input row: ``doc_id``, each margin's value, ``tokens``, ``probability`` and ``sampled``.
 
     The sample is expected to hold ``keep_share`` of the tokens, divided as the margins ask. No document is repeated.
-    ``tokens`` defaults to the words of the text; null counts as 0, and such a document is drawn like the rest of its
+    ``tokens`` defaults to all words of the text; null counts as 0, and such a document is drawn like the rest of its
     cell. The draw depends on ``seed`` and ``doc_id`` alone, so repeated and null ids share one draw. Other columns
     are ignored, and an empty table gives no rows.
     """

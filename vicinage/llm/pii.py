@@ -39,7 +39,7 @@ _CONTEXT_CHARS = 80
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted. ``steps`` is how far discoveries may stray from the seeds."""
+    """When a pattern is trusted. Confidence falls with every step away from the seeds, which ends the search."""
 
     # The distinct known identifiers of one kind that the pattern must enclose.
     min_support: int = 3
@@ -48,7 +48,6 @@ class Bootstrap:
     # How often its words stand beside an identifier, of all the times that they occur. This rules out "of the _".
     min_cue_rate: float = 0.05
     min_identifier_chars: int = 6
-    steps: int = 4
 
 
 def _words(text: Column) -> Column:
@@ -143,9 +142,9 @@ def _surest_kind(claims: DataFrame, key: str) -> DataFrame:
 
 def _known_values(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, int]:
     """The ``kind`` and ``confidence`` of the seeds and of each ``value`` that they lead to, and that table's size."""
-    graph, has_edges = measured_checkpoint(graph)
+    graph, is_growing = measured_checkpoint(graph)
     known, size = measured_checkpoint(_surest_kind(seeds.withColumn("confidence", F.lit(1.0)), "value"))
-    for _ in range(bootstrap.steps if has_edges else 0):
+    while is_growing:
         evidence = balanced_join(graph, known, ["value"], size=size).groupBy("pattern", "kind", "instances")
         # Decimals add up alike in any order, so a pattern at the threshold is judged the same on every run.
         confidence = "double(sum(cast(confidence as decimal(10, 9)))) / (instances + 1) as confidence"
@@ -156,8 +155,7 @@ def _known_values(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> t
         extracted = _surest_kind(balanced_join(graph, trusted, ["pattern"], size=trusted_size), "value")
         size_before = size
         known, size = measured_checkpoint(known.unionByName(extracted.join(known, "value", "left_anti")))
-        if size == size_before:
-            break
+        is_growing = size > size_before
     return known, size
 
 
@@ -171,8 +169,8 @@ def find_personal_data(
     and mark every mention of a discovered identifier. ``seeds`` may add known entities (``kind``, ``value``) of any
     kind, such as a few customer numbers. Of two equally sure kinds the later in the alphabet is taken.
 
-    Null and empty texts have no spans. A repeated row counts once, a null id is an id like any other, and seeds with a
-    null are ignored. Other columns are ignored, and an empty table gives no rows.
+    A text of any length is searched whole; a null or empty one has no spans. A repeated row counts once, and a null id
+    is an id like any other. Seeds with a null and all other columns are ignored. An empty table gives no rows.
     """
     mentions = checkpoint(_mentions(docs, bootstrap.min_identifier_chars))
     validated = mentions.where("kind is not null").drop("patterns")

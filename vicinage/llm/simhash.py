@@ -46,7 +46,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 def fingerprint(shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of ``text``: a bit is set if it is in the XXH64 of more than half of the word shingles.
 
-    A to Z are lower-cased first. A text shorter than a shingle is one shingle; a null text or one without words is 0.
+    A to Z are lower-cased first. Every shingle counts, however long the text, and a tied bit is 0. A text shorter than
+    a shingle is one shingle; a null text or one without words gives 0.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

@@ -207,8 +207,8 @@ def remove_duplicate_spans(docs: DataFrame, min_words: int = 50, block_windows:
     """One row per input row: ``doc_id``, ``n_words``, ``n_removed``, and as ``text`` the other words, space-joined.
 
     All spans are found in the input, so a passage stays only in the first document that holds it, however often it
-    repeats there. A null or empty text has no words. Repeated rows get the same answer, and a row with a null id keeps
-    every word. Other columns are ignored, and an empty table gives no rows.
+    repeats there. A long text is parsed whole, and a null or empty one has no words. Repeated rows get the same answer,
+    and a row with a null id keeps every word. Other columns are ignored, and an empty table gives no rows.
     """
     schema = arrow_schema(_CLEANED)
 

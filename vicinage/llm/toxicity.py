@@ -128,11 +128,12 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, and a ``score`` from 0 to 1 that depends on the whole ``text`` alone.
 
-    A null text scores like an empty one. Other columns are ignored, and an empty table gives no rows.
+    A null text scores like an empty one, length does not dilute a score, and repeated rows score alike. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", model.classifier.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns, whatever their names."""
+    """The rows that score below ``threshold``, with all their columns, whatever their names. A tie with it goes."""
     return docs.where(model.classifier.score() < threshold)

@@ -100,9 +100,9 @@ def filter_urls(
     canonical link and refresh tag in a page's ``html``, a crawl's ``redirects`` (``url``, ``target``), and the
     ``mirrors`` of a host.
 
-    A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Null html has no links.
-    Rules with another action or no host are ignored; a null path fits every path. Repeated rows get the same answer.
-    Other columns are ignored, and an empty table gives no rows.
+    A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Html of any length is
+    searched whole; null has no links. Rules with another action or no host are ignored; a null path fits every path.
+    Repeated rows get the same answer. Other columns are ignored, and an empty table gives no rows.
     """
     url, target = F.col("url"), F.col("target")
     targets = F.array_remove(F.array(_tag_target(_CANONICAL_TAG, "href"), _tag_target(_REFRESH_TAG, "url")), "")

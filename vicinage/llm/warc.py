@@ -78,8 +78,8 @@ def page_chunks(pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int =
     """The chunks of one record per page (``page_id``, ``url``, ``html``), ready for ``write_archives``.
 
     Of equal payloads with at least ``min_revisit_bytes``, the one with the smallest id is a response, and the others
-    are revisits that refer to it. Null html is an empty payload, and a null id comes last. A repeated row is written
-    again under the same record id. Other columns are ignored.
+    are revisits that refer to it. A long payload takes several chunks, null html is an empty one, and a null id comes
+    last. A repeated row is written again under the same record id. Other columns are ignored.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be at least 1")
@@ -140,11 +140,14 @@ def write_archives(chunks: DataFrame, folder: str, captured_at: datetime | None
     """Write each partition of chunks as one ``.warc.gz`` file, and return the ``archive`` names with their ``records``.
 
     A record's chunks must be together and in order, as ``page_chunks`` leaves them. A file gets its name only once it
-    is complete, and a retried task replaces it, so no record is ever there twice. The list is saved in ``_archives``,
-    and a folder that already has one is refused. An empty table writes no archive.
+    is complete, and a retried task replaces it, so no record is ever there twice. The list is saved in ``_archives``.
+    The folder must be new or empty. An empty table writes no archive.
     """
+    target = Folder(chunks.sparkSession, folder)
+    if target.names_in(""):
+        raise FileExistsError(f"{target.path} is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    schema, folder = arrow_schema(_ARCHIVES), Folder(chunks.sparkSession, folder).path
+    schema, folder = arrow_schema(_ARCHIVES), target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Chunk(*row) for batch in batches for row in rows_of(batch))
