@@ -29,7 +29,7 @@ from vicinage.operators.skew import balanced_join, measured_checkpoint, restrict
 from vicinage.session import checkpoint
 from vicinage.sources.files import Folder
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 64 << 10
 
 CHUNKS = (
     "record_id string, record_type string, page_id long, url string, refers_to string, chunk_no long, data binary,"
