@@ -5,6 +5,8 @@ columns, whatever their names. Everywhere a null text counts as empty, a long te
 gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.llm import recipe
@@ -12,7 +14,7 @@ from vicinage.llm.exact_dedup import drop_exact_duplicates
 from vicinage.llm.mixing import mix
 from vicinage.llm.simhash import drop_near_duplicates
 from vicinage.llm.toxicity import drop_toxic
-from vicinage.session import new_folder
+from vicinage.session import get_session, new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder, which gets one Parquet table per stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables, arguments.target)
