@@ -5,12 +5,13 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinage.catalog import Catalog
 from vicinage.operators.blocks import prepare
 from vicinage.operators.cells import CELL, assign_cells, tally_cells
 from vicinage.operators.scans import check_scans, run_scans
 from vicinage.operators.upserts import RECORD, apply_patches, attribute_patches, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_lines, check_writes, rejected
-from vicinage.session import checkpoint
+from vicinage.session import checkpoint, observed_checkpoint
 from vicinage.sources.namespace import Namespace
 
 REJECTED_WRITES, REJECTED_LINES = "rejected_writes", "rejected_lines"
@@ -24,14 +25,14 @@ def quarantining(namespace: Namespace, name: str, checked: DataFrame, given: Dat
     return namespace.meanwhile(lambda: namespace.quarantine(name, rejected(checked, given)))
 
 
-def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
-    """Save records in the cells of their new vectors, and correct the cells' tallies. The centres stay."""
-    indexed = namespace.indexed
-    cells = namespace.cells(indexed)
-    placed = assign_cells(indexed.usable(merged.select(*RECORD, "vector")), prepare(cells.select(*CELL, "centre")))
+def _put_indexed(namespace: Namespace, merged: DataFrame, indexed: Catalog) -> None:
+    """Save records in the cells of their new vectors, and correct the ``indexed`` cells' tallies. The centres stay."""
+    cells, moved = namespace.cells(indexed), merged.where("moved")
+    placed = assign_cells(indexed.usable(moved.select(*RECORD, "vector")), prepare(cells.select(*CELL, "centre")))
     placed = checkpoint(placed.select(*RECORD, "cell", "centre_distance"))
+    in_place = merged.where("not moved").select("*", "stored.cell", "stored.centre_distance")
 
-    departed = merged.select("collection_name", "stored.*").where("cell is not null")
+    departed = moved.select("collection_name", "stored.*").where("cell is not null")
     changes = tally_cells(placed).unionByName(
         departed.selectExpr(*CELL, "-1L as record_count", "-centre_distance as squared_error", "0D as radius")
     )
@@ -43,13 +44,13 @@ def _put_indexed(namespace: Namespace, merged: DataFrame) -> None:
         F.expr("max(radius) as radius"),
     )
     with namespace.meanwhile(lambda: namespace.replace_cells(corrected, indexed)):
-        namespace.put_records(merged.join(placed, RECORD, "left"), F.isnull("stored"))
+        namespace.put_records(moved.join(placed, RECORD, "left").unionByName(in_place), F.isnull("stored"))
 
 
 def _merge(namespace: Namespace, patches: DataFrame, stored: DataFrame) -> DataFrame:
-    merged = checkpoint(apply_patches(stored, patches))
-    if namespace.indexed:
-        _put_indexed(namespace, merged)
+    merged, totals = observed_checkpoint(apply_patches(stored, patches), touched=F.collect_set("collection_name"))
+    if indexed := namespace.indexed.where(lambda spec: spec.name in totals["touched"]):
+        _put_indexed(namespace, merged, indexed)
     else:
         namespace.put_records(merged, F.isnull("stored"))
     return merged
