@@ -66,6 +66,7 @@ def test_labels_teach_slang_that_only_one_voter_can_know(spark):
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert {doc_id for doc_id, score in scores if score >= 0.5} == toxic
     assert dict(scores)[901] == dict(scores)[902]
+    assert drop_toxic(documents(spark, [(1, "a student of sculpture and idioms")]), model).count() == 1
 
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and kept.count() == len(scores) - len(toxic)

@@ -4,6 +4,7 @@ Spark draws a bounded sample of examples, counts their terms and reduces each to
 those lists, whose total length is bounded too, are brought together for the fit.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.terms import is_covered, term_hits, term_totals
+from vicinage.llm.terms import is_covered, stems_of, term_hits, term_totals
 from vicinage.llm.texts import small_batches, text_bytes, uniform
 from vicinage.session import observed_checkpoint
 
@@ -25,6 +26,9 @@ _TOLERANCE, _MAX_SWEEPS, _FULL_SWEEP_EVERY = 0.01, 200, 10
 # A term's mean target is judged as if it also occurred in this many average examples.
 _PRIOR_EXAMPLES = 4
 
+# A stem is too broad if one longer term accounts for this share of its targets, as "moron*" does for "mor*".
+_ACCOUNTED_FOR = 0.9
+
 # The most pairs of an example and a term that the fit holds.
 _MAX_ENTRIES = 10_000_000
 
@@ -66,7 +70,7 @@ def _examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> tuple[D
 def _telling_terms(examples: DataFrame, mean: float, max_terms: int) -> list[str]:
     """Terms with which the odds of label 1 are four times the usual or more, the most precise first.
 
-    A term is left out if a stem that is at least as precise covers it.
+    A term is left out if it is a needlessly broad stem, or if a stem that is at least as precise covers it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +79,17 @@ def _telling_terms(examples: DataFrame, mean: float, max_terms: int) -> list[str
 
     counted = examples.mapInArrow(count, "term string, texts long, weight double").groupBy("term")
     precision = f"round((sum(weight) + {_PRIOR_EXAMPLES * mean}D) / (sum(texts) + {_PRIOR_EXAMPLES}), 6) as precision"
-    totals = counted.agg(F.sum("texts").alias("texts"), F.expr(precision))
+    totals = counted.agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("weight"), F.expr(precision))
     telling = totals.where(F.col("precision") >= 4 * mean / (1 + 3 * mean))
-    chosen, entries = {}, 0
-    for term, texts, _ in telling.orderBy(F.desc("precision"), F.length("term"), "term").take(4 * max_terms):
-        if not is_covered(term, chosen) and len(chosen) < max_terms and entries + texts <= _MAX_ENTRIES:
+    candidates = telling.orderBy(F.desc("precision"), F.desc("term")).take(4 * max_terms)
+
+    longer, chosen, entries = Counter(), {}, 0
+    for term, _, weight, _ in candidates:
+        for stem in stems_of(term.removesuffix("*")[:-1]):
+            longer[stem] = max(longer[stem], weight)
+    for term, texts, weight, _ in candidates:
+        is_needed = longer[term] < _ACCOUNTED_FOR * weight and not is_covered(term, chosen)
+        if is_needed and len(chosen) < max_terms and entries + texts <= _MAX_ENTRIES:
             chosen[term], entries = None, entries + texts
     return list(chosen)
 

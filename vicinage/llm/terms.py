@@ -21,10 +21,13 @@ _FOLDED = bytes.maketrans(
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 
 
+def stems_of(word: str) -> list[str]:
+    return [f"{word[:letters]}*" for letters in STEM_LETTERS if letters <= len(word)]
+
+
 def is_covered(term: str, others: Container[str]) -> bool:
     """Whether every text that holds the term also holds one of the others."""
-    word = term.removesuffix("*")
-    return term in others or any(f"{word[:letters]}*" in others for letters in STEM_LETTERS if letters <= len(word))
+    return term in others or any(stem in others for stem in stems_of(term.removesuffix("*")))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
