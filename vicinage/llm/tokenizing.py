@@ -19,7 +19,8 @@ _CACHED_WORDS = 1_390_000
 # Longer words are rarely seen twice, and would let the cache's bytes grow without bound.
 _LONGEST_CACHED_WORD = 40
 
-_TRIAL_TEXT = f"The quick-witted Fox's 12 dens,\n\tÉté... {string.ascii_letters} {' a'.join(string.punctuation)} end."
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_TRIAL_TEXT = f"The quick-witted Fox's 12 dens,\n\tÉté... {_LETTERS} {' a'.join(string.punctuation)} end."
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -53,14 +54,23 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._subwords, self._known = self._tokenizer.model.tokenize, {}
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
         trial = pa.array([_TRIAL_TEXT])
         if list(self.encode(trial)) != list(super().encode(trial)):
             raise ValueError("this tokenizer cannot be applied word by word")
 
+    def _spelling(self, letter: str) -> str:
+        """The letter as it reaches the subword model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
     def _learn(self, word: str) -> bytes:
-        # Normalising and splitting take most of the time, and leave a word of plain letters as it is.
-        is_plain = word.isascii() and word.isalpha()
-        ids = id_bytes([token.id for token in self._subwords(word)] if is_plain else self._ids(word))
+        # Normalising and splitting take most of the time, and only respell a word that has nothing but letters.
+        if word.strip(_LETTERS):
+            ids = id_bytes(self._ids(word))
+        else:
+            ids = id_bytes([token.id for token in self._subwords(word.translate(self._spellings))])
         if len(self._known) >= _CACHED_WORDS:
             # Frequent words come early, so the latest are forgotten.
             for _ in range(_CACHED_WORDS // 8):
@@ -80,10 +90,9 @@ class WordEncoder(Encoder):
         words = encoded.dictionary
 
         # "Word," is looked up as "word" and ",", which spares a third of the vocabulary.
-        is_parted = pc.match_substring_regex(words, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]$")
-        heads = pc.if_else(is_parted, pc.utf8_slice_codeunits(words, 0, -1), words)
-        heads = pc.if_else(pc.utf8_is_alpha(heads), pc.ascii_lower(heads), heads)
-        tails = pc.if_else(is_parted, pc.utf8_slice_codeunits(words, -1), "")
+        is_parted = pc.match_substring_regex(words, f"^[{_LETTERS}]+[[:punct:]]*$")
+        heads = pc.if_else(is_parted, pc.ascii_lower(pc.ascii_rtrim(words, string.punctuation)), words)
+        tails = pc.if_else(is_parted, pc.utf8_ltrim(words, _LETTERS), "")
         ids = pc.binary_join_element_wise(self._look_up(heads), self._look_up(tails), pa.scalar(b"", pa.large_binary()))
 
         _, offsets, data = ids.take(encoded.indices).buffers()
