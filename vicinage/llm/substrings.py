@@ -25,7 +25,7 @@ from vicinage.llm.texts import DOCUMENT, arrow_schema, batch_of, rows_of, small_
 from vicinage.operators.skew import balanced_join, measured_checkpoint, salted_join
 from vicinage.session import checkpoint
 
-_ANCHORS = "doc_id long, anchors array<long>, bounds array<int>"
+_ANCHORS = "doc_id long, text_hash long, anchors array<long>, bounds array<int>"
 _BLOCKS = (
     "doc_id long, text_hash long, start int, words binary, windows array<long>,"
     " sources array<struct<source_id long, source_start int>>"
@@ -107,21 +107,24 @@ def _suspect_windows(texts: DataFrame, min_words: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in rows_of(batch):
+            for doc_id, digest, text in rows_of(batch):
                 if len(words := text.split()) >= min_words:
                     runs = _run_hashes(words, multipliers)
                     least = sliding_window_view(runs, len(words) - min_words + 1).min(axis=0)
                     bounds = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
-                    rows.append((doc_id, least[bounds[:-1]], bounds.astype(np.int32)))
+                    rows.append((doc_id, digest, least[bounds[:-1]], bounds.astype(np.int32)))
             yield batch_of(rows, schema)
 
-    listed = checkpoint(texts.select("doc_id", "text").mapInArrow(anchor, _ANCHORS))
+    listed = checkpoint(texts.mapInArrow(anchor, _ANCHORS))
     zipped = "arrays_zip(anchors, slice(bounds, 1, size(anchors)), slice(bounds, 2, size(anchors)))"
-    anchors = listed.selectExpr("doc_id", f"inline({zipped}) as (anchor, start, end)")
+    anchors = listed.selectExpr(*DOCUMENT, f"inline({zipped}) as (anchor, start, end)")
     holders = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) as is_shared"))
     shared, size = measured_checkpoint(holders.where("is_shared").select("anchor"))
     suspects = balanced_join(anchors, shared, ["anchor"], size=size)
-    return suspects.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(start, end))) as ranges"))
+    # Where one range ends and the next starts, both bounds go. A whole copy is then a single range.
+    starts, ends = F.collect_set("start"), F.collect_set("end")
+    ranges = F.arrays_zip(F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)))
+    return suspects.groupBy(*DOCUMENT).agg(ranges.alias("ranges"))
 
 
 def _index_blocks(blocks: list[tuple]) -> list[tuple]:
@@ -159,7 +162,7 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
                 yield batch_of(_index_blocks(blocks), schema)
 
     suspects, size = measured_checkpoint(_suspect_windows(texts, min_words))
-    marked = balanced_join(texts, suspects, ["doc_id"], size=size).select(*DOCUMENT, "text", "ranges")
+    marked = balanced_join(texts, suspects, DOCUMENT, size=size).select(*DOCUMENT, "text", "ranges")
     return marked.mapInArrow(cut, _BLOCKS)
 
 
