@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.frames import physical_plan
+from tests.frames import frame, physical_plan
 from tests.llm.corpora import documents, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries, recipe
-from vicinage.llm.packing import SumOfSquaresPacker, pack_documents
+from vicinage.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from vicinage.llm.tokenizing import WordEncoder, id_bytes
 
 
@@ -64,7 +64,7 @@ def test_documents_are_cut_only_to_keep_padding_within_its_allowance():
     assert tight.sequences <= 1.02 * 510 + 2
 
 
-ODD_PARTS = [*" \n\t\x0b\x1c\x85\u00a0\u0301'sSΣİÉ.,!1", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+ODD_PARTS = [*" \n\t\x0b\x1c\x85\u00a0\u0301'sSΣİÉßÿñ.,!<%1", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -101,6 +101,13 @@ def test_a_task_packs_alike_in_any_order_and_shuffles_nothing(spark):
     assert "Exchange" not in physical_plan(forwards)
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    pieces = [(0, 1, [6, 7]), (0, 0, [5]), (1, 0, [8, 9])]
+    rows = [(sequence, offset, len(ids), id_bytes(ids)) for sequence, offset, ids in pieces]
+    sequences = assemble_sequences(frame(spark, "sequence_id long, offset long, length long, ids binary", rows), 300, 5)
+    assert tuples(sequences) == [(0, 3, [0, 1], id_bytes([5, 6, 7, 300, 300])), (1, 2, [0], id_bytes([8, 9]))]
+
+
 def test_empty_table(spark):
     assert recipe.pack(documents(spark, [])).isEmpty()
 

@@ -113,3 +113,16 @@ def pack_documents(
     # The rule does best on a random order, and a retried task must pack its rows as before: a hash gives both.
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PIECES)
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """One row per ``sequence_id``: its number of ``tokens``, the ``offsets`` where pieces start, and all ``ids``.
+
+    The ids are padded to ``capacity``, unless their number is a power of two and so a batch shape of its own.
+    """
+    ordered = F.expr("sort_array(collect_list(struct(offset, ids))) as pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), ordered)
+    joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
+    size = f"{ID_BYTES} * int(if(bit_count(tokens) = 1, tokens, {capacity}))"
+    padded = f"rpad({joined}, {size}, X'{id_bytes([pad_id]).hex()}') as ids"
+    return sequences.selectExpr("sequence_id", "tokens", "pieces.offset as offsets", padded)
