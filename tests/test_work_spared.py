@@ -1,6 +1,7 @@
 """How much of the data searches, lookups and writes leave untouched."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import distances
 from tests.frames import frame, physical_plan, rows_read
 from tests.test_physical_plans import record_scans
-from vicinage import Catalog, CollectionSpec, Namespace, SavedCollection
+from vicinage import Catalog, CollectionSpec, Namespace, SavedCollection, settings
 from vicinage.jobs.collections import set_up
 from vicinage.jobs.indexes import build_indexes, rebuild_stale_indexes, search
 from vicinage.jobs.scanning import scan_saved
@@ -114,7 +115,9 @@ def test_bounds_rule_out_most_records_as_outliers(spark):
     assert np.mean(bounds.to_numpy() >= np.sort(tenth)[-20]) < 0.03
 
 
-def test_one_long_list_does_not_stop_the_others_being_cut_before_the_shuffle(spark):
+@pytest.mark.parametrize("broadcast_queries", [100, 2])
+def test_one_long_list_does_not_stop_the_others_being_cut_before_the_shuffle(spark, monkeypatch, broadcast_queries):
+    monkeypatch.setattr(settings, "BROADCAST_QUERIES", replace(settings.BROADCAST_QUERIES, default=broadcast_queries))
     requests = [(n, "c", "L2", VECTORS[n].tolist(), topk) for n, topk in enumerate([10, 3, 1_500])]
     hits = nearest(frame(spark, REQUESTS, requests), points(spark, VECTORS), ["request_id"])
     assert "row_number(), 10, Partial" in physical_plan(hits)

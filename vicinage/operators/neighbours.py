@@ -15,7 +15,7 @@ All three give the same, exact result.
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -96,7 +96,11 @@ def by_topk(queries: Prepared) -> list[Prepared]:
     usual, greatest = queries.totals["usual_topk"], queries.totals["topk"]
     if usual in (None, greatest):
         return [queries]
-    return [queries.between("topk", 0, usual), queries.between("topk", usual + 1, greatest)]
+    long = queries.between("topk", usual + 1, greatest)
+    if long.small is None:
+        # By themselves these few may fit in a broadcast, which spares shuffling the records a second time.
+        long = replace(long, small=prepare(long.frame, settings.BROADCAST_QUERIES.get(long.frame.sparkSession)).small)
+    return [queries.between("topk", 0, usual), long]
 
 
 def _prepare_queries(queries: DataFrame, direct_rows: int) -> Prepared:

@@ -70,7 +70,8 @@ def _prospects(
         scores = squared_lengths(points)[:, None] + squared_lengths(centres) - 2 * points @ centres.T
         deviations = 2 * np.sqrt(np.maximum(scores, 0) * variances)
     behind = (scores - scores.min(axis=1, keepdims=True)) / (deviations + 1e-100)
-    return scores, np.exp(-(_IP_FALL_OFF if metric == IP else _FALL_OFF) * np.minimum(behind, 100))
+    # A cell without deviation holds no surprise. Else a zero query under IP, for which all tie, would visit them all.
+    return scores, (deviations > 0) * np.exp(-(_IP_FALL_OFF if metric == IP else _FALL_OFF) * np.minimum(behind, 100))
 
 
 def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:

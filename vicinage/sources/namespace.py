@@ -61,7 +61,13 @@ _SORT_ORDER = {"records": ["cell", "record_key"], "cells": ["cell"]}
 _CELLS_PER_RUN = 16
 
 # Files in cell order hold keys of every range, so each row group gets a Bloom filter by which lookups skip it.
-_KEY_FILTERS = {"parquet.bloom.filter.enabled#record_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+_KEY_FILTERS = {
+    "parquet.bloom.filter.enabled#record_key": "true",
+    "parquet.bloom.filter.fpp#record_key": "0.0001",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#record_key": "9",
+}
 
 # Beyond this many writes, a collection's later ones are merged with each other. The first, which may be huge, is
 # only rewritten along with them once they amount to this share of it.

@@ -21,6 +21,9 @@ WRITE_RATES_SCHEMA = """collection_name string, hour_start timestamp_ntz, write_
 RECORD_COUNTS_SCHEMA = "collection_name string, log_day date, new_records bigint, data_count bigint"
 _FIRST_DAYS_SCHEMA = "collection_name string, record_key string, log_day date, earlier_guess date"
 
+# The keys that batches add are gathered this often, so that no batch has more folders than this to look into.
+_BATCHES_PER_MERGE = 16
+
 
 def write_rate_stream(namespace: Namespace, writes: DataFrame) -> DataStreamWriter:
     """Keep the report ``write_rates``: writes, vectors, rejects and late arrivals per collection and hour.
@@ -64,7 +67,7 @@ def record_count_stream(namespace: Namespace, writes: DataFrame, stored: DataFra
         keys = namespace.save_report(_STORED_KEYS, catalog.attach(stored).select(*RECORD).orderBy("record_key"))
         namespace.save_report(_STORED_COUNTS, keys.groupBy("collection_name").count())
 
-    def count(batch: DataFrame, _: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy(*RECORD).agg(F.expr("min(log_day) as log_day"))
         seen, totals = observed_checkpoint(earliest, rows=F.count("*"))
         # Stored keys count as born before any day.
@@ -75,6 +78,8 @@ def record_count_stream(namespace: Namespace, writes: DataFrame, stored: DataFra
         known = restrict(born, seen.select(*RECORD)).groupBy(*RECORD).agg(F.expr("min(log_day) as earlier_guess"))
         moved = seen.join(known, RECORD, "left").where("earlier_guess is null or log_day < earlier_guess")
         moved = namespace.save_report(_FIRST_DAYS, moved.sortWithinPartitions("record_key"), append=True)
+        if (batch_id + 1) % _BATCHES_PER_MERGE == 0:
+            namespace.save_report(_FIRST_DAYS, namespace.report(_FIRST_DAYS).orderBy("record_key"))
 
         corrections = "stack(2, log_day, 1L, earlier_guess, -1L) as (log_day, new_records)"
         changes = moved.selectExpr("collection_name", corrections)
