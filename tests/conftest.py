@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -49,13 +50,21 @@ def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, str(tmp_path / "namespace"))
 
 
-@pytest.fixture
-def tight_limits(spark) -> Iterator[None]:
+@contextmanager
+def tightly_limited(spark: SparkSession) -> Iterator[None]:
     for setting, value in TIGHT_LIMITS.items():
         spark.conf.set(setting.key, value)
-    yield
-    for setting in TIGHT_LIMITS:
-        spark.conf.unset(setting.key)
+    try:
+        yield
+    finally:
+        for setting in TIGHT_LIMITS:
+            spark.conf.unset(setting.key)
+
+
+@pytest.fixture
+def tight_limits(spark) -> Iterator[None]:
+    with tightly_limited(spark):
+        yield
 
 
 @pytest.fixture(params=["default limits", "tight limits"])

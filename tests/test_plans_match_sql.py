@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.conftest import tightly_limited
 from vicinage.plans import all_plans
 
 
@@ -19,12 +20,27 @@ def check(spark, folder: str, name: str) -> None:
     assert_matches_sql(all_plans()[name](spark, folder), folder, sql_of(name))
 
 
+def side_by_side(request, test: str, spark, folder: str) -> dict[str, Future]:
+    """Runs a test's selected checks at once, since on so few rows each keeps only one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, folder, name) for name in names}
+
+
 @pytest.fixture(scope="module")
 def odd_row_checks(request, spark, sample_dir) -> dict[str, Future]:
-    """Runs the selected checks side by side, since on so few rows each keeps only one core busy."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_on_odd_rows"]
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(check, spark, sample_dir, name) for name in names}
+    return side_by_side(request, "test_on_odd_rows", spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def data_set_checks(request, spark, data_dir) -> dict[str, Future]:
+    return side_by_side(request, "test_on_the_data_set", spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def large_route_checks(request, spark, sample_dir) -> dict[str, Future]:
+    with tightly_limited(spark):
+        return side_by_side(request, "test_on_the_routes_for_large_data", spark, sample_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in all_plans() if sql_of(name)])
@@ -36,8 +52,8 @@ def test_on_odd_rows(odd_row_checks, name):
     "name",
     "knn_exact knn_join knn_graph scan_combined upsert_fields bulk_load export_vector_text collection_retire".split(),
 )
-def test_on_the_data_set(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_on_the_data_set(data_set_checks, name):
+    data_set_checks[name].result()
 
 
 @pytest.mark.parametrize(
@@ -45,5 +61,5 @@ def test_on_the_data_set(spark, data_dir, name):
     """knn_distinct_owners knn_as_of knn_graph knn_outliers knn_filtered scan_combined density_clusters
     get_fields_as_of""".split(),
 )
-def test_on_the_routes_for_large_data(spark, sample_dir, tight_limits, name):
-    check(spark, sample_dir, name)
+def test_on_the_routes_for_large_data(large_route_checks, name):
+    large_route_checks[name].result()
