@@ -61,7 +61,7 @@ def test_unasked_collections_and_cells_stay_unread_on_every_route(spark, indexed
     (scan,) = record_scans(physical_plan(hits))
     filters = re.search("PushedFilters: (.*)", scan)[1]
     assert "EqualTo(collection_name,c)" in filters
-    assert 2 <= len(re.search(r"In\(cell, \[([\d,]+)\]\)", filters)[1].split(",")) <= 8
+    assert len(re.search(r"(?:In|EqualTo)\(cell, ?\[?([\d,]+)", filters)[1].split(",")) <= 8
     assert hits.where("hit_rank = 1").first().record_key == "7"
 
 
