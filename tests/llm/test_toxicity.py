@@ -40,6 +40,18 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert echoed == pytest.approx(alone, abs=0.02)
 
 
+@pytest.mark.filterwarnings("error:the label model was still moving")
+def test_the_label_model_settles_where_two_trees_fit_about_equally():
+    draw = np.random.default_rng(303)
+    truth = draw.random(300) < 0.15
+    bits = draw.random((20, 300)) < np.where(truth, draw.random((20, 1)) / 2, draw.random((20, 1)) / 50)
+    every = (1 << np.arange(20)) @ bits
+    votes, counts = np.unique(every, return_counts=True)
+
+    model = fit_label_model(votes, counts, np.zeros((2, len(votes))), np.full(20, 0.8))
+    assert np.mean((model.posterior(every) >= 0.5) == truth) >= 0.95
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     draw, abuse = random.Random(0), ["idiots", "pathetic", "scum", "shut up", "sh*t", "grobnik", "grobnik"]
     rows = [(n, f"{prose(n, 30)} {' '.join(draw.sample(abuse, 4 * (n % 6 == 0)))}") for n in range(900)]

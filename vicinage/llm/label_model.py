@@ -19,6 +19,9 @@ _SMOOTHING = 0.1
 _TOLERANCE = 1e-5
 _MAX_STEPS = 1_000
 
+# Smoothing can make nearly equal trees take turns for ever, so one that has been taken up this often is kept.
+_MAX_TURNS = 3
+
 # What all unlabelled documents together may weigh, against all labelled ones.
 _UNLABELLED_WEIGHTS = (1, 1 / 4, 1 / 16, 1 / 64)
 
@@ -76,13 +79,14 @@ class LabelModel:
         return np.exp(-np.logaddexp(0, -odds))
 
 
-def _estimate(bits: np.ndarray, masses: np.ndarray) -> LabelModel:
-    """The likeliest model, given how much of each combination has either label."""
+def _estimate(bits: np.ndarray, masses: np.ndarray, parents: np.ndarray | None) -> LabelModel:
+    """The likeliest model, given how much of each combination has either label. Without ``parents``, its tree too."""
     counts, voters = _pair_counts(bits, masses), np.arange(bits.shape[1])
     totals, fired = masses.sum(axis=1, keepdims=True), counts[:, voters, voters, 1, 1]
     overall = (fired + _SMOOTHING) / (totals + 2 * _SMOOTHING)
 
-    parents = _dependency_tree(counts)
+    if parents is None:
+        parents = _dependency_tree(counts)
     with_parent = np.where(parents[:, None, None] >= 0, counts[:, voters, parents], 0)
     rates = (with_parent[:, :, 1] + overall[:, :, None]) / (with_parent.sum(axis=2) + 1)
 
@@ -98,12 +102,17 @@ def _estimate(bits: np.ndarray, masses: np.ndarray) -> LabelModel:
 
 
 def _maximise(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray) -> LabelModel:
-    """Every step improves the fit. They end once the posteriors have settled."""
+    """Estimate the model and the posteriors in turns, until those have settled."""
     bits, posterior = _bits(votes, len(trust)), np.zeros(len(votes))
     for voter, accuracy in enumerate(trust):
         posterior = np.maximum(posterior, accuracy * bits[:, voter])
+    trees, kept_tree = [], None
     for _ in range(_MAX_STEPS):
-        model = _estimate(bits, labelled + unlabelled * np.stack([1 - posterior, posterior]))
+        model = _estimate(bits, labelled + unlabelled * np.stack([1 - posterior, posterior]), kept_tree)
+        if (tree := model.parents.tolist()) not in trees[-1:]:
+            trees.append(tree)
+        if trees.count(tree) >= _MAX_TURNS:
+            kept_tree = model.parents
         previous, posterior = posterior, model.posterior(votes)
         if np.abs(posterior - previous) @ unlabelled <= _TOLERANCE * unlabelled.sum():
             return model
