@@ -11,6 +11,7 @@ from tests.frames import frame
 from tests.llm.corpora import documents, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries, recipe
 from vicinage.llm.label_model import fit_label_model
+from vicinage.llm.linear import fit_classifier
 from vicinage.llm.terms import is_covered, term_hits
 from vicinage.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -84,6 +85,33 @@ def test_labels_teach_slang_that_only_one_voter_can_know(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(scores) - len(toxic)
 
 
+def test_a_long_abusive_text_in_a_third_of_the_rows_hides_no_other_abuse(spark):
+    draw, abuse = random.Random(0), ["idiot", "pathetic", "vermin", "bastard", "stupid"]
+    rant = " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(5_000))
+    rows = [(n, f"{prose(n, 30)} {abuse[n // 10 % 5] * (n % 10 == 0)}") for n in range(600)]
+    rows += [(n, f"{rant} stupid {n % 2 * n}") for n in range(600, 900)]
+    toxic = {n for n, _ in rows if n % 10 == 0 or n >= 600}
+    docs, labels = documents(spark, rows), [(n, int(n in toxic)) for n, _ in rows if n % 7]
+    model = fit_toxicity(docs, frame(spark, "doc_id long, toxic int", labels))
+    assert {doc_id for doc_id, score in tuples(score_toxicity(docs, model)) if score >= 0.5} == toxic
+
+
+def test_every_needed_term_gets_its_weight_however_few_enter_per_step(spark):
+    slang = ["zwerk", "grobnik", "xulp", "wompf", "yarx"]
+    docs = documents(spark, [(n, f"{prose(n, 10)} {slang[n % 5] * (n < 40)}") for n in range(400)])
+    targets = frame(spark, "doc_id long, target double", [(n, float(n < 40)) for n in range(400)])
+    stepwise, at_once = (fit_classifier(docs, targets, 400, max_terms) for max_terms in (2, 2_000))
+    assert len(stepwise.weights) == len(slang)
+    assert stepwise.weights == pytest.approx(at_once.weights, abs=0.1)
+
+
+def test_copies_and_repeated_rows_are_one_example(spark):
+    rows = [(n, f"{prose(0, 3_000)} {n % 2 * n}") for n in range(60)] + [(60, prose(60, 20))] * 30
+    targets = frame(spark, "doc_id long, target double", [(n, 0.0) for n in range(61)])
+    mean = 0.1 / (2 + 1)
+    assert fit_classifier(documents(spark, rows), targets, 10, 10).intercept == pytest.approx(np.log(mean / (1 - mean)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(n, prose(n, 20)) for n in range(50)]])
 def test_a_corpus_without_toxicity_loses_nothing(spark, rows):
     docs = documents(spark, rows)

@@ -1,10 +1,10 @@
 """A sparse logistic regression over the terms of a text, trained on labels that may be probabilities.
 
-Spark draws a bounded sample of examples, counts their terms and reduces each to the few terms worth weighing. Only
-those lists, whose total length is bounded too, are brought together for the fit.
+Spark draws a bounded sample of examples, one per group of copies, and finds all terms worth weighing. These enter the
+fit in steps: after each, Spark checks every term still left out against the residuals, until none would get a weight.
+Only the examples' lists of entered terms are brought together.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,9 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.terms import is_covered, stems_of, term_hits, term_totals
+from vicinage.llm.simhash import near_duplicate_groups
+from vicinage.llm.terms import STEM_LETTERS, distinct_words, term_hits, term_totals
 from vicinage.llm.texts import small_batches, text_bytes, uniform
-from vicinage.session import observed_checkpoint
+from vicinage.operators.skew import balanced_join, measured_checkpoint, restrict
+from vicinage.session import checkpoint, observed_checkpoint
 
 # The L1 penalty in units of examples: a term gets a weight only if it explains more than this much label that
 # other terms leave unexplained. So the many rare words of a much-copied example are not all taken for signs.
@@ -29,9 +31,6 @@ _PRIOR_EXAMPLES = 4
 # A stem is too broad if one longer term accounts for this share of its targets, as "moron*" does for "mor*".
 _ACCOUNTED_FOR = 0.9
 
-# The most pairs of an example and a term that the fit holds.
-_MAX_ENTRIES = 10_000_000
-
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
@@ -44,54 +43,85 @@ class TermClassifier:
     intercept: float
     weights: dict[str, float]
 
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        rows, terms = term_hits(texts, list(self.weights))
+        weights = np.array(list(self.weights.values()))
+        return _sigmoid(self.intercept + np.bincount(rows, weights[terms], len(texts)))
+
     def score(self) -> Column:
         """The probability of label 1 for the whole ``text``. A null text scores like an empty one."""
-        intercept, vocabulary, weights = self.intercept, list(self.weights), np.array(list(self.weights.values()))
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            rows, terms = term_hits(texts, vocabulary)
-            return pa.array(_sigmoid(intercept + np.bincount(rows, weights[terms], len(texts))))
+            return pa.array(self.probabilities(texts))
 
         return probability(text_bytes())
 
 
-def _examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
-    """The ``text`` and ``target`` of at most ``max_examples`` ids, chosen by hash, and their smoothed mean target."""
-    present = targets.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
-    targets, totals = observed_checkpoint(present.agg(F.avg("target").alias("target")), rows=F.count("*"))
-    draw = uniform(F.lit("examples"), "doc_id")
-    # The filter keeps the limit from gathering its full number of rows from every task.
-    chosen = targets.where(draw * totals["rows"] < 2 * max_examples).orderBy(draw).limit(max_examples)
-    sample, totals = observed_checkpoint(chosen, mean=F.expr("(coalesce(sum(target), 0) + 0.1) / (count(*) + 1)"))
-    return docs.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id").drop("doc_id"), totals["mean"]
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``component_id`` that it shares with its exact and near copies."""
+    return checkpoint(near_duplicate_groups(docs).select("doc_id", "component_id").dropna().distinct())
 
 
-def _telling_terms(examples: DataFrame, mean: float, max_terms: int) -> list[str]:
-    """Terms with which the odds of label 1 are four times the usual or more, the most precise first.
+def _examples(docs: DataFrame, targets: DataFrame, groups: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
+    """The ``text`` and ``target`` of one id each from at most ``max_examples`` groups, and their smoothed mean target.
 
-    A term is left out if it is a needlessly broad stem, or if a stem that is at least as precise covers it.
+    Groups and ids are chosen by hash. An id keeps its own target, since near copies may differ in the word that counts.
     """
+    present = targets.groupBy("doc_id").agg(F.avg("target").alias("target")).join(groups, "doc_id")
+    member = F.min(F.struct(uniform(F.lit("members"), "doc_id"), "doc_id", "target")).alias("member")
+    members, totals = observed_checkpoint(present.groupBy("component_id").agg(member), rows=F.count("*"))
+    draw = uniform(F.lit("examples"), "component_id")
+    # The filter keeps the limit from gathering its full number of rows from every task.
+    chosen = members.where(draw * totals["rows"] < 2 * max_examples).orderBy(draw).limit(max_examples)
+    sample = F.broadcast(chosen.select("member.doc_id", "member.target"))
+
+    words = F.arrow_udf(distinct_words, "binary")(text_bytes()).alias("text")
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select(words, "target")
+    unrepeated = texts.groupBy("text").agg(F.avg("target").alias("target"))
+    mean = F.expr("(round(coalesce(sum(target), 0), 6) + 0.1) / (count(*) + 1)")
+    examples, totals = observed_checkpoint(unrepeated, mean=mean)
+    return examples, totals["mean"]
+
+
+def _term_sums(examples: DataFrame, fitted: TermClassifier | None = None) -> DataFrame:
+    """Per batch and ``term``: the ``texts`` that hold it, and the ``weight`` of their targets less what is fitted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield from term_totals(batch["text"], batch["target"].to_numpy())
+            explained = fitted.probabilities(batch["text"]) if fitted else 0
+            yield from term_totals(batch["text"], batch["target"].to_numpy() - explained)
+
+    return examples.mapInArrow(count, "term string, texts long, weight double")
+
+
+def _with_stems(terms: DataFrame, shorter_by: int) -> DataFrame:
+    """A row for each ``stem`` of a term that has at least ``shorter_by`` letters fewer."""
+    word = F.rtrim("term", F.lit("*"))
+    lengths = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters <= F.length(word) - shorter_by)
+    stems = F.transform(lengths, lambda letters: F.concat(F.left(word, letters), F.lit("*")))
+    return terms.withColumn("stem", F.explode(stems))
+
 
-    counted = examples.mapInArrow(count, "term string, texts long, weight double").groupBy("term")
+def _telling_terms(examples: DataFrame, mean: float) -> DataFrame:
+    """Every ``term`` with which the odds of label 1 are four times the usual or more.
+
+    It comes with its ``precision``, and the ``residual`` that the mean leaves of its targets. A term is left out if
+    it is a needlessly broad stem, or if a stem that is at least as precise covers it.
+    """
+    counted = _term_sums(examples).groupBy("term")
     precision = f"round((sum(weight) + {_PRIOR_EXAMPLES * mean}D) / (sum(texts) + {_PRIOR_EXAMPLES}), 6) as precision"
     totals = counted.agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("weight"), F.expr(precision))
-    telling = totals.where(F.col("precision") >= 4 * mean / (1 + 3 * mean))
-    candidates = telling.orderBy(F.desc("precision"), F.desc("term")).take(4 * max_terms)
+    telling = checkpoint(totals.where(F.col("precision") >= 4 * mean / (1 + 3 * mean)))
 
-    longer, chosen, entries = Counter(), {}, 0
-    for term, _, weight, _ in candidates:
-        for stem in stems_of(term.removesuffix("*")[:-1]):
-            longer[stem] = max(longer[stem], weight)
-    for term, texts, weight, _ in candidates:
-        is_needed = longer[term] < _ACCOUNTED_FOR * weight and not is_covered(term, chosen)
-        if is_needed and len(chosen) < max_terms and entries + texts <= _MAX_ENTRIES:
-            chosen[term], entries = None, entries + texts
-    return list(chosen)
+    longer = _with_stems(telling, 1).groupBy("stem").agg(F.max("weight")).toDF("term", "longer")
+    is_narrow = f"coalesce(longer, 0) < {_ACCOUNTED_FOR}D * weight"
+    narrow, size = measured_checkpoint(telling.join(longer, "term", "left").where(is_narrow))
+    stems = narrow.selectExpr("term as stem", "precision as stem_precision")
+    paired = balanced_join(_with_stems(narrow, 0), stems, ["stem"], size=size)
+    covered = paired.where("stem_precision > precision or stem_precision = precision and stem > term").select("term")
+    residual = f"round(weight - {mean}D * texts, 6) as residual"
+    return narrow.join(covered, "term", "left_anti").selectExpr("term", "precision", residual)
 
 
 def _fit_weights(holders: list[np.ndarray], counts: np.ndarray, targets: np.ndarray, intercept: float) -> np.ndarray:
@@ -118,16 +148,7 @@ def _fit_weights(holders: list[np.ndarray], counts: np.ndarray, targets: np.ndar
     return weights
 
 
-def fit_classifier(docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int) -> TermClassifier:
-    """Fit to the ``target``, from 0 to 1, of at most ``max_examples`` documents, using at most ``max_terms`` terms.
-
-    If no term tells the targets apart, every text gets their mean; with no targets at all it gets 0.1.
-    """
-    examples, mean = _examples(docs, targets, max_examples)
-    vocabulary, intercept = _telling_terms(examples, mean, max_terms), float(np.log(mean / (1 - mean)))
-    if not vocabulary:
-        return TermClassifier(intercept, {})
-
+def _fit_terms(examples: DataFrame, vocabulary: list[str], intercept: float) -> TermClassifier:
     @F.arrow_udf("array<int>")
     def held_terms(texts: pa.Array) -> pa.Array:
         rows, terms = term_hits(texts, vocabulary)
@@ -142,3 +163,33 @@ def fit_classifier(docs: DataFrame, targets: DataFrame, max_examples: int, max_t
     by_term = np.split(holders[order], np.searchsorted(terms[order], np.arange(1, len(vocabulary))))
     *weights, intercept = _fit_weights(by_term, rows["count"].to_numpy(), rows["target"].to_numpy(), intercept).tolist()
     return TermClassifier(intercept, {term: weight for term, weight in zip(vocabulary, weights) if weight})
+
+
+def fit_classifier(
+    docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int, groups: DataFrame | None = None
+) -> TermClassifier:
+    """Fit to the ``target``, from 0 to 1, of at most ``max_examples`` documents, one from each of the ``copy_groups``.
+
+    At most ``max_terms`` terms enter the fit per step, and there are as many steps as it takes. If no term tells the
+    targets apart, every text gets their mean; with no targets at all it gets 0.1.
+    """
+    if max_terms < 1:
+        raise ValueError("max_terms must be at least 1")
+    examples, mean = _examples(docs, targets, copy_groups(docs) if groups is None else groups, max_examples)
+    intercept, precisions = float(np.log(mean / (1 - mean))), {}
+    fitted, (left_out, size) = TermClassifier(intercept, {}), measured_checkpoint(_telling_terms(examples, mean))
+    checked = left_out
+    while size:
+        # Terms just short of the penalty come along, as the next fit may tip them over it.
+        strongest = checked.orderBy(F.abs("residual").desc(), F.desc("term")).limit(max_terms).toArrow()
+        if np.abs(strongest["residual"].to_numpy()).max() <= _L1_PENALTY:
+            break
+        precisions.update(zip(strongest["term"].to_pylist(), strongest["precision"].to_pylist()))
+        vocabulary = sorted(precisions, key=lambda term: (precisions[term], term), reverse=True)
+        fitted = _fit_terms(examples, vocabulary, intercept)
+
+        entered = F.broadcast(docs.sparkSession.createDataFrame(strongest.select(["term"])))
+        left_out, size = measured_checkpoint(left_out.select("term", "precision").join(entered, "term", "left_anti"))
+        sums = restrict(_term_sums(examples, fitted), left_out.select("term"), size=size).groupBy("term")
+        checked = sums.agg(F.round(F.sum("weight"), 6).alias("residual")).join(left_out, "term")
+    return fitted

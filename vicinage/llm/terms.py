@@ -30,6 +30,11 @@ def is_covered(term: str, others: Container[str]) -> bool:
     return term in others or any(stem in others for stem in stems_of(term.removesuffix("*")))
 
 
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """Each text with every word only once, which leaves it the same terms."""
+    return pa.array([b" ".join(dict.fromkeys(text.as_py().translate(_FOLDED).split())) for text in texts], texts.type)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words in some UTF-8 texts, and for each occurrence its row and its position among those words."""
     folded = [text.as_py().translate(_FOLDED).decode(errors="replace") for text in texts]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
-from vicinage.llm.linear import TermClassifier, fit_classifier
+from vicinage.llm.linear import TermClassifier, copy_groups, fit_classifier
 from vicinage.llm.terms import is_covered, term_hits
 from vicinage.llm.texts import text_bytes
 from vicinage.session import checkpoint
@@ -98,20 +98,23 @@ def fit_toxicity(
     """Learn a model from ``docs`` and, if given, ``labels`` (``doc_id``, ``toxic``) for some of them.
 
     Votes are cast and counted on all documents. Only classifiers are fitted on a sample, of at most ``max_examples``
-    documents chosen by hash. Mined lexicons take the places up to ``MAX_VOTERS`` that ``voters`` leaves free.
+    documents chosen by hash, in which a group of exact or near copies counts once. They take in ``max_terms`` terms
+    at a time until no further one would get a weight. Mined lexicons take the places up to ``MAX_VOTERS`` that
+    ``voters`` leaves free.
 
     Labels with a null are ignored, and those of a repeated id are averaged. A document with a null id votes but is no
     example. With no documents, or no sign of toxicity in them, the model gives every text the same low score.
     """
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"give between 1 and {MAX_VOTERS} voters")
+    groups = copy_groups(docs)
     if labels is None:
         known = docs.selectExpr("doc_id", "0D as target").limit(0)
     else:
         given = labels.selectExpr("doc_id", "double(boolean(toxic)) as target").dropna()
         known = checkpoint(given.groupBy("doc_id").agg(F.avg("target").alias("target")))
         if len(voters) < MAX_VOTERS:
-            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms), voters)]
+            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms, groups), voters)]
 
     voted = checkpoint(docs.select("doc_id", _votes(voters).alias("votes")).join(known, "doc_id", "left"))
     tallies = [F.count_if(F.isnull("target")), F.sum(1 - F.col("target")), F.sum("target")]
@@ -122,7 +125,7 @@ def fit_toxicity(
     posteriors = pa.table({"votes": votes, "posterior": label_model.posterior(votes)})
     judged = voted.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "votes")
     targets = judged.selectExpr("doc_id", "coalesce(target, posterior) as target")
-    return ToxicityModel(tuple(voters), label_model, fit_classifier(docs, targets, max_examples, max_terms))
+    return ToxicityModel(tuple(voters), label_model, fit_classifier(docs, targets, max_examples, max_terms, groups))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
