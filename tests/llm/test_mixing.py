@@ -57,6 +57,31 @@ def test_a_skewed_corpus_is_sampled_to_all_three_margins(spark):
             assert dict(tokens / tokens.sum()) == pytest.approx(wanted, abs=tolerance)
 
 
+def test_every_source_has_its_own_target_however_many_there_are(spark):
+    rows = [(n, "word " * 100, "en", f"large{n // 2}") for n in range(2_000)]
+    rows += [(n, "word " * 2, "en", f"small{n}") for n in range(2_000, 6_000)]
+    docs = documents(spark, [*rows, (6_000, "word " * 10, "en", None)])
+    chances = dict(sampling_plan(docs, recipe.margins(docs), 0.5).select("doc_id", "probability").collect())
+    assert {chances[n] for n in range(2_000, 6_000)} == {1}
+    assert [chances[n] for n in range(2_000)] == pytest.approx([0.48] * 2_000)
+    assert chances[6_000] == pytest.approx(0.5)
+
+
+def test_many_cells_are_raked_on_the_cluster_to_the_same_probabilities(spark, monkeypatch, any_limits):
+    words = {"web": (60, 50), "news": (30, 30), "": (25, 20), "tiny": (1, 2), None: (10, 9)}
+    cells = [(source, *cell) for source, counts in words.items() for cell in zip(["en", "de"], counts)]
+    docs = documents(spark, [(n, "word " * count, lang, source) for n, (source, lang, count) in enumerate(cells)])
+    margins = [Margin("lang", F.col("lang"), {"en": 2, "de": 3}), Margin("source", F.col("source"))]
+    expected = dict(sampling_plan(docs, margins, 0.3).select("doc_id", "probability").collect())
+
+    monkeypatch.setattr("vicinage.llm.mixing.MAX_CELLS", 4)
+    monkeypatch.delattr("vicinage.llm.mixing.rake")
+    plan = sampling_plan(docs, margins, 0.3).collect()
+    assert {row.doc_id: row.probability for row in plan} == pytest.approx(expected)
+    assert shares(plan, "lang") == pytest.approx({"en": 0.4, "de": 0.6})
+    assert {row.probability for row in plan if row.source == "tiny"} == {1}
+
+
 @pytest.mark.filterwarnings("ignore:the target weights")
 def test_mix_keeps_the_planned_rows_however_they_are_partitioned(spark):
     docs = with_clashing_columns(documents(spark, [(n, "a b c", "en", "web") for n in range(50)] + odd_documents()))

@@ -2,7 +2,7 @@
 
 Spark sums the tokens of every cell, that is, every combination of source, language, topic or whatever the margins
 are. Raking then scales the cells margin by margin until all margins meet their targets at once, which gives each cell
-a probability. A second pass samples the documents by it, with no shuffle.
+a probability. A second pass samples the documents by it, with no shuffle while the cells can be broadcast.
 """
 
 import math
@@ -12,12 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.texts import uniform, whole_text, word_count
+from vicinage.operators.skew import balanced_join, fits_broadcast, total_bytes
+from vicinage.session import checkpoint, observed_checkpoint, without_estimates
 
-# The cells are raked in one place and broadcast. Their number follows from the targets, never from the data.
+# Up to this many cells are raked in one place, where a sweep costs no job. More are raked alike on the cluster.
 MAX_CELLS = 1_000_000
 
 _TOLERANCE = 1e-7
@@ -33,24 +36,37 @@ class Margin:
 
     Null and all values without a weight form one pool that keeps its share of the tokens. A weight for a value that
     does not occur is ignored. A value with too few tokens is kept whole, and the others share what it lacks.
+
+    Without ``weights``, every value but null has the same weight, however many there are.
     """
 
     name: str
     value: Column
-    weights: Mapping[str, float]
+    weights: Mapping[str, float] | None = None
 
     def __post_init__(self):
-        if not all(0 <= weight < math.inf for weight in self.weights.values()):
+        if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError(f"the weights of {self.name} must be finite and not negative")
 
     def category(self) -> Column:
-        """0 for the pool, else the value's position among the weights."""
+        """0 for the pool, else the value's position among the weights. Without weights: "", else "=" and the value."""
+        if self.weights is None:
+            return F.coalesce(F.concat(F.lit("="), self.value.cast("string")), F.lit(""))
         values = F.lit(list(self.weights)).cast("array<string>")
         return F.coalesce(F.array_position(values, self.value.cast("string")), F.lit(0))
 
+    def numbered(self, categories: pa.ChunkedArray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The categories as numbers, 0 for the pool, and the tokens available under each number."""
+        if self.weights is None:
+            ranks = pc.rank(categories, tiebreaker="dense").cast(pa.int64())
+            categories = pc.if_else(pc.equal(categories, ""), 0, ranks)
+        numbers = categories.to_numpy()
+        return numbers, np.bincount(numbers, tokens, len(self.weights or {}) + 1)
+
     def targets(self, available: np.ndarray, keep_share: float) -> np.ndarray:
         """The tokens wanted of each category."""
-        weights = np.where(available[1:] > 0, np.array(list(self.weights.values()), float), 0)
+        given = 1.0 if self.weights is None else np.array(list(self.weights.values()), float)
+        weights = np.where(available[1:] > 0, given, 0)
         wanted, left, short = np.zeros(len(weights)), keep_share * available[1:].sum(), weights == 0
         while not short.all():
             wanted[~short] = left * weights[~short] / weights[~short].sum()
@@ -61,10 +77,10 @@ class Margin:
         return np.concatenate([[keep_share * available[0]], wanted])
 
 
-def even_weights(docs: DataFrame, column: str, largest: int = 1_000) -> dict[str, float]:
-    """Equal weights for the ``largest`` values of a column. Any further ones are left to the margin's pool."""
-    values = docs.select(F.col(column).cast("string").alias("value")).dropna().groupBy("value").count()
-    return {row.value: 1.0 for row in sorted(values.orderBy(F.desc("count"), "value").take(largest))}
+def even_weights(docs: DataFrame, column: str) -> dict[str, float]:
+    """Equal weights for all values of a column, to adjust by hand. A margin without weights needs no such list."""
+    values = docs.select(F.col(column).cast("string").alias("value")).dropna().distinct()
+    return {row.value: 1.0 for row in sorted(values.collect())}
 
 
 def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
@@ -76,11 +92,18 @@ def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Colu
     return topic
 
 
+def _warn_unmet(miss: float) -> None:
+    warnings.warn(f"the target weights cannot all be met; one share is off by {miss:.4f}", stacklevel=3)
+
+
 def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], start: float) -> np.ndarray:
     """Each cell's probability: ``start`` times one factor per margin, but at most 1.
 
-    If the cells cannot meet all targets at once, the last sweep's probabilities are returned with a warning.
+    What the last margin wants whole gets exactly 1, which scaling alone would only approach. If the cells cannot meet
+    all targets at once, the last sweep's probabilities are returned with a warning.
     """
+    available = np.bincount(categories[-1], tokens, len(targets[-1]))
+    is_whole = ((available > 0) & (targets[-1] >= available))[categories[-1]]
     weights = np.full(len(tokens), float(start))
     for _ in range(_MAX_SWEEPS):
         miss = 0.0
@@ -89,37 +112,90 @@ def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.
             miss = max(miss, np.abs(reached - target).max() / max(target.sum(), 1))
             weights *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)[category]
             weights = weights.clip((weights > 0) / _MAX_WEIGHT, _MAX_WEIGHT)
+        weights[is_whole & (weights > 0)] = _MAX_WEIGHT
         if miss < _TOLERANCE:
             break
     else:
-        warnings.warn(f"the target weights cannot all be met; one share is off by {miss:.4f}", stacklevel=2)
+        _warn_unmet(miss)
     return np.minimum(weights, 1)
 
 
+def _raked_in_one_place(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float) -> DataFrame:
+    """The cells with a ``probability`` in place of their ``tokens``. ``margins`` has the margin of each key column."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in margins])
+    tokens = table["tokens"].to_numpy()
+    categories, available = zip(*(margin.numbered(table[key], tokens) for key, margin in margins.items()))
+    targets = [margin.targets(mass, keep_share) for margin, mass in zip(margins.values(), available)]
+    raked = {key: table[key] for key in margins} | {"probability": rake(categories, tokens, targets, keep_share)}
+    return cells.sparkSession.createDataFrame(pa.table(raked))
+
+
+def _target_table(cells: DataFrame, key: str, margin: Margin, keep_share: float) -> DataFrame:
+    """``Margin.targets`` as the ``target`` of each ``key``. Only categories that have a listed weight are collected."""
+    sums = checkpoint(cells.groupBy(key).agg(F.sum("tokens").alias("tokens")))
+    if margin.weights is not None:
+        table = sums.toArrow()
+        numbers, available = margin.numbered(table[key], table["tokens"].to_numpy())
+        targets = pa.table({key: numbers, "target": margin.targets(available, keep_share)[numbers]})
+        return cells.sparkSession.createDataFrame(targets)
+
+    # The common target rises until the values above it make up for what those below it lack.
+    is_pool, tokens, level = F.col(key) == "", F.col("tokens"), 0.0
+    while True:
+        left = keep_share * F.sum(tokens) - F.sum(F.when(tokens <= level, tokens).otherwise(0))
+        raised = sums.where(~is_pool).agg(F.try_divide(left, F.count_if(tokens > level))).first()[0]
+        if raised is None or raised <= level:
+            break
+        level = raised
+    target = F.when(is_pool, keep_share * tokens).otherwise(F.least(tokens, F.lit(level)))
+    return sums.select(key, target.alias("target"))
+
+
+def _raked_on_cluster(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float) -> DataFrame:
+    """The sweeps of ``rake`` as aggregations and joins, for any number of cells."""
+    targets = {key: _target_table(cells, key, margin, keep_share) for key, margin in margins.items()}
+    cells, last = cells.withColumn("weight", F.lit(float(keep_share))), list(margins)[-1]
+    tallies = F.expr("sum(tokens) as available"), F.expr("sum(tokens * least(weight, 1)) as reached")
+    gap = F.expr("max(abs(reached - target)) / greatest(sum(target), 1)")
+    scaled = f"least(greatest(weight * factor, {1 / _MAX_WEIGHT}D), {_MAX_WEIGHT}D)"
+    weight = f"case when weight * factor = 0 then 0D when is_whole then {_MAX_WEIGHT}D else {scaled} end as weight"
+    for _ in range(_MAX_SWEEPS):
+        miss = 0.0
+        for key, target in targets.items():
+            sums = cells.groupBy(key).agg(*tallies).join(target, key)
+            sums, totals = observed_checkpoint(sums, gap=gap, size=total_bytes(sums))
+            miss = max(miss, totals["gap"])
+            is_whole = f"{key == last} and available > 0 and target >= available as is_whole"
+            factors = sums.selectExpr(key, "if(reached > 0, target / reached, 1) as factor", is_whole)
+            joined = balanced_join(cells, factors, [key], size=totals["size"])
+            cells = without_estimates(checkpoint(joined.selectExpr(*margins, "tokens", weight)))
+        if miss < _TOLERANCE:
+            break
+    else:
+        _warn_unmet(miss)
+    return cells.selectExpr(*margins, "least(weight, 1) as probability")
+
+
 def _calibrated(
     docs: DataFrame, columns: Sequence[Column], margins: Sequence[Margin], keep_share: float, tokens: Column, seed: int
 ) -> DataFrame:
     """The given ``columns`` as a struct named ``row``, its ``probability``, and whether it was ``sampled``."""
-    shape = [len(margin.weights) + 1 for margin in margins]
-    if not margins or math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"give at least one margin, and weights for at most {MAX_CELLS} combinations of values")
+    if not margins:
+        raise ValueError("give at least one margin")
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
-    cell = F.lit(0)
-    for margin, size in zip(margins, shape):
-        cell = cell * size + margin.category()
+    by_key = {f"category_{number}": margin for number, margin in enumerate(margins)}
+    cell = [margin.category().alias(key) for key, margin in by_key.items()]
 
-    summed = docs.groupBy(cell.alias("cell")).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double"))
-    cells, masses = (column.to_numpy() for column in summed.toArrow().sort_by("cell").columns)
-    categories = np.unravel_index(cells, shape)
-    available = (np.bincount(category, masses, size) for category, size in zip(categories, shape))
-    targets = [margin.targets(mass, keep_share) for margin, mass in zip(margins, available)]
-    raked = pa.table({"cell": cells, "probability": rake(categories, masses, targets, keep_share)})
+    summed = docs.groupBy(*cell).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens"))
+    cells, totals = observed_checkpoint(summed, rows=F.count("*"), size=total_bytes(summed))
+    raked = (_raked_in_one_place if totals["rows"] <= MAX_CELLS else _raked_on_cluster)(cells, by_key, keep_share)
 
     draw = uniform(F.lit(seed), "doc_id").alias("draw")
-    rows = docs.select(F.struct(*columns).alias("row"), cell.alias("cell"), draw)
-    calibrated = rows.join(F.broadcast(docs.sparkSession.createDataFrame(raked)), "cell")
-    return calibrated.selectExpr("row", "probability", "draw < probability as sampled")
+    rows = docs.select(F.struct(*columns).alias("row"), *cell, draw)
+    # Adaptive execution splits the large cells of a merge join.
+    raked = raked.hint("broadcast" if fits_broadcast(raked, totals["size"]) else "merge")
+    return rows.join(raked, list(by_key)).selectExpr("row", "probability", "draw < probability as sampled")
 
 
 def sampling_plan(

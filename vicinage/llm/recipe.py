@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.llm.mixing import Margin, even_weights, keyword_topic
+from vicinage.llm.mixing import Margin, keyword_topic
 from vicinage.llm.packing import pack_documents
 from vicinage.llm.texts import arrow_schema, batch_of
 from vicinage.llm.toxicity import ToxicityModel, fit_toxicity
@@ -62,7 +62,7 @@ def margins(docs: DataFrame) -> list[Margin]:
     return [
         Margin("topic", keyword_topic(TOPIC_KEYWORDS, "general"), TOPIC_WEIGHTS),
         Margin("lang", F.col("lang"), LANGUAGE_WEIGHTS),
-        Margin("source", F.col("source"), even_weights(docs, "source")),
+        Margin("source", F.col("source"), weights=None),
     ]
 
 

@@ -77,6 +77,13 @@ def observed_checkpoint(frame: DataFrame, **aggregates: Column) -> tuple[DataFra
     return kept, json.loads(totals.get().json()) if totals.isDefined() else kept.agg(*columns).first().asDict()
 
 
+def without_estimates(kept: DataFrame) -> DataFrame:
+    """A checkpoint rid of its plan's size estimate, whose digits would multiply with every join of a long loop."""
+    spark, plan = kept.sparkSession, kept._jdf
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().logical().rdd(), plan.schema(), False)
+    return DataFrame(bare, spark)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that it removes joins and unions with it."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
