@@ -69,9 +69,8 @@ _KEY_FILTERS = {
     "parquet.bloom.filter.candidates.number#record_key": "9",
 }
 
-# Beyond this many writes, a collection's later ones are merged with each other. The first, which may be huge, is
-# only rewritten along with them once they amount to this share of it.
-_MAX_WRITES, _REWRITE_SHARE = 16, 0.1
+# Beyond this many writes a collection is compacted, so that a read opens a bounded number of folders.
+_MAX_WRITES = 16
 
 
 def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWriter:
@@ -221,7 +220,8 @@ class Namespace:
             with self.meanwhile(count):
                 for name, folder in self._write("records", records, self.catalog).items():
                     self._collections[name]["records"].append(folder)
-            self._merge_scattered()
+            if scattered := [name for name, entry in self._collections.items() if len(entry["records"]) > _MAX_WRITES]:
+                self.compact(scattered)
 
     def replace_records(self, records: DataFrame, names: Iterable[str] | None = None) -> None:
         """Make these the only records of the named collections, or of all."""
@@ -320,22 +320,6 @@ class Namespace:
             found = [f"{parent}/{name}" for parent in found for name in self.folder.names_in(parent)]
         return sorted(folder for folder in set(found) - self._current_folders() if not folder.endswith("_SUCCESS"))
 
-    def _merge_scattered(self) -> None:
-        outgrown, bases, updates = [], {}, []
-        for name, entry in self._collections.items():
-            if len(entry["records"]) > _MAX_WRITES:
-                first, *later = entry["records"]
-                if sum(map(self.folder.size_of, later)) >= _REWRITE_SHARE * self.folder.size_of(first):
-                    outgrown.append(name)
-                else:
-                    bases[name] = first
-                    updates += later
-        if outgrown:
-            self.compact(outgrown)
-        if bases:
-            for name, folder in self._write("records", _newest(self._read("records", updates)), self.catalog).items():
-                self._collections[name]["records"] = [bases[name], folder]
-
     def _current_folders(self) -> set[str]:
         lists = [entry[table] for entry in self._collections.values() for table in _COLUMNS]
         lists += [report["folders"] for report in self._manifest.state["reports"].values()]
