@@ -15,7 +15,6 @@ TIGHT_LIMITS = {
     settings.DIRECT_ROWS: 8,
     settings.JOIN_CELL_ROWS: 8,
     settings.HOT_KEY_ROWS: 5,
-    settings.LINKS_PER_TASK: 40,
 }
 
 

@@ -125,3 +125,10 @@ def test_components_of_a_long_chain_and_a_star(spark, any_limits):
     labels = connected_components(frame(spark, "collection_name string, key_a string, key_b string", links))
     sizes = labels.groupBy("collection_name", "component").agg(F.count("*"), F.countDistinct("record_key"))
     assert sorted(sizes.collect()) == [("one", "c000", 300, 300), ("one", "s10", 90, 90), ("two", "c007", 2, 2)]
+
+
+@pytest.mark.parametrize("pairs", [[], ["ab", "cb", "dc"]])
+def test_no_task_is_handed_a_whole_graph(spark, monkeypatch, pairs):
+    monkeypatch.delattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.applyInArrow")
+    links = frame(spark, "collection_name string, key_a string, key_b string", [("one", *pair) for pair in pairs])
+    assert sorted(connected_components(links).collect()) == [("one", key, "a") for key in sorted(set("".join(pairs)))]

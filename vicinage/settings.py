@@ -35,9 +35,6 @@ JOIN_CELL_ROWS = Setting("spark.vicinage.joinCellRows", 2_048)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.vicinage.hotKeyRows", 100_000)
 
-# A graph is shrunk on the cluster until no collection has more links left than this.
-LINKS_PER_TASK = Setting("spark.vicinage.linksPerTask", 500_000)
-
 # The input files that a stream takes in one batch, so that a backlog is worked off in steps.
 BATCH_BYTES = Setting("spark.vicinage.batchBytes", 4 << 30)
 
