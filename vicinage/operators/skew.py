@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, FloatType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from vicinage import settings
-from vicinage.session import cores, observed_checkpoint
+from vicinage.operators.bloom import BloomFilter
+from vicinage.session import cores, observed_checkpoint, without_estimates
 
 # Only this many keys are split. Each of the others holds under 1/10,000 of the rows, and is joined as usual.
 _MAX_HOT_KEYS = 10_000
@@ -18,7 +19,7 @@ MAP_SIDE_LIMIT = 1_000
 
 
 def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"coalesce(octet_length({value}), 0) + 8L"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType, depth) for field in data_type)
@@ -52,6 +53,12 @@ def measured_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
     return kept, totals["size"]
 
 
+def loop_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``measured_checkpoint`` for a frame that a loop joins again and again, so that planning stays as cheap."""
+    kept, size = measured_checkpoint(frame)
+    return without_estimates(kept), size
+
+
 def fits_broadcast(frame: DataFrame, size: int | None = None) -> bool:
     """Whether a frame may be broadcast. It is measured unless ``size``, a measured upper bound, settles that."""
     limit = settings.BROADCAST_BYTES.get(frame.sparkSession)
@@ -59,8 +66,17 @@ def fits_broadcast(frame: DataFrame, size: int | None = None) -> bool:
 
 
 def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi", size: int | None = None) -> DataFrame:
-    """The rows whose key is among ``keys`` (with ``left_anti``: is not). Few keys leave the rows unshuffled."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys, size) else keys.distinct(), keys.columns, how)
+    """The rows whose key is among ``keys`` (with ``left_anti``: is not).
+
+    Few keys leave the rows unshuffled. Of more, a Bloom filter is broadcast, and only the rows that pass it are
+    shuffled. That join has nothing between it and its shuffles, so adaptive execution splits a hot key's rows.
+    """
+    if fits_broadcast(keys, size):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    keys, totals = observed_checkpoint(keys.distinct(), rows=F.count("*"))
+    bloom = BloomFilter(keys, totals["rows"])
+    joined = bloom.possible(rows).join(keys, keys.columns, how)
+    return joined if how == "left_semi" else joined.unionByName(bloom.impossible(rows))
 
 
 def row_hash(frame: DataFrame) -> str:
@@ -69,6 +85,11 @@ def row_hash(frame: DataFrame) -> str:
     return f"hash({hashable})"
 
 
+def uniform_sql(*keys: str) -> str:
+    """SQL for a draw between 0 and 1 that depends only on the keys, so that a retried task draws the same."""
+    return f"((pmod(xxhash64({', '.join(keys)}), 1L << 52) + 0.5D) / (1L << 52))"
+
+
 def salted_join(
     many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", multiplies: bool = False
 ) -> DataFrame:
@@ -111,6 +132,17 @@ def balanced_join(
     return salted_join(many, other, on, how)
 
 
+def sparse_join(
+    many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """An inner or left join in which few of the ``many`` have a partner. Only about those few are ever shuffled."""
+    if fits_broadcast(other, size):
+        return many.join(F.broadcast(other), list(on), how)
+    bloom = BloomFilter(other.select(*on), other.count())
+    joined = bloom.possible(many).join(other, list(on), how)
+    return joined if how == "inner" else joined.unionByName(bloom.impossible(many), allowMissingColumns=True)
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

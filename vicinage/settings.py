@@ -20,6 +20,9 @@ class Setting:
 # The largest table that is sent to every executor. Anything larger is shuffled.
 BROADCAST_BYTES = Setting("spark.vicinage.broadcastBytes", 32 << 20)
 
+# The largest Bloom filter. One is broadcast in place of keys that are too many, and holds a key in two bytes.
+FILTER_BYTES = Setting("spark.vicinage.filterBytes", 64 << 20)
+
 # The most queries that are broadcast. Each task then scores all of them against all of its records.
 BROADCAST_QUERIES = Setting("spark.vicinage.broadcastQueries", 32_768)
 
@@ -35,6 +38,9 @@ JOIN_CELL_ROWS = Setting("spark.vicinage.joinCellRows", 2_048)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.vicinage.hotKeyRows", 100_000)
 
+# The size of a bucket of saved records, which is the least that a lookup of many keys reads for each of them.
+BUCKET_BYTES = Setting("spark.vicinage.bucketBytes", 64 << 20)
+
 # The input files that a stream takes in one batch, so that a backlog is worked off in steps.
 BATCH_BYTES = Setting("spark.vicinage.batchBytes", 4 << 30)
 
