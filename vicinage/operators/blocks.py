@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vicinage import settings
-from vicinage.catalog import among_sql
+from vicinage.operators.pruning import in_groups
 from vicinage.operators.skew import row_bytes, row_hash, salted_join, total_bytes
 from vicinage.session import SHUFFLE_PARTITIONS, checkpoint, cores, empty_frame, observed_checkpoint
 
@@ -33,7 +33,6 @@ Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[tuple]]
 _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_BROADCAST_GROUPS = 500_000
-_MAX_FILTER_VALUES, _MAX_FILTER_BRANCHES = 10_000, 256
 _OUTPUT_BYTES = 1 << 20
 _FINEST_CUT = 8
 _TASKS_PER_CORE = 6
@@ -75,6 +74,29 @@ def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column)
     return Prepared(kept, totals, kept.toArrow() if is_small else None)
 
 
+def _pairing(
+    left: StructType,
+    right: StructType,
+    matcher: Matcher,
+    left_columns: Sequence[str],
+    right_columns: Sequence[str],
+    computed: str,
+) -> tuple[_BlockFunction, StructType]:
+    """A function that turns what the matcher picks into rows, and their schema."""
+    fields = [left[name] for name in left_columns] + [right[name] for name in right_columns]
+    schema = StructType(fields + (StructType.fromDDL(computed).fields if computed else [])).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def match(left_block: pa.RecordBatch, right_block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for from_left, from_right, *values in matcher(left_block, right_block):
+            columns = [left_block[name].take(from_left) for name in left_columns]
+            columns += [right_block[name].take(from_right) for name in right_columns]
+            if len(from_left):
+                yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
+
+    return match, schema
+
+
 def join_blocks(
     left: Side,
     right: Side,
@@ -90,17 +112,7 @@ def join_blocks(
     The result has the named columns of both sides, then the ``computed`` ones, given as a DDL string.
     ``right_rows`` may name a left column that tells the size of its group on the right, which saves counting it.
     """
-    fields = [left.schema[name] for name in left_columns] + [right.schema[name] for name in right_columns]
-    schema = StructType(fields + (StructType.fromDDL(computed).fields if computed else [])).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def match(left_block: pa.RecordBatch, right_block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for from_left, from_right, *values in matcher(left_block, right_block):
-            columns = [left_block[name].take(from_left) for name in left_columns]
-            columns += [right_block[name].take(from_right) for name in right_columns]
-            if len(from_left):
-                yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
-
+    match, schema = _pairing(left.schema, right.schema, matcher, left_columns, right_columns, computed)
     if isinstance(right, Prepared) and right.small is not None:
         return _against_broadcast(_in_groups_of(frame_of(left), right, on), right.small, on, match, schema)
     right = frame_of(right)
@@ -112,19 +124,29 @@ def join_blocks(
     return _in_tiles(left, right, _block_counts(left, right, on, right_rows), on, match, schema)
 
 
+def join_tiles(
+    left: DataFrame,
+    right: DataFrame | None,
+    on: list[str],
+    matcher: Matcher,
+    left_columns: Sequence[str],
+    right_columns: Sequence[str],
+    computed: str = "",
+) -> DataFrame:
+    """``join_blocks`` for sides that the caller has dealt into many bounded tiles, each numbered by its ``tile``.
+
+    Without a ``right`` side, the rows of a tile are both of the matcher's blocks.
+    """
+    other, on = left if right is None else right, [*on, "tile"]
+    match, schema = _pairing(left.schema, other.schema, matcher, left_columns, right_columns, computed)
+    rows = left.withColumn("_is_left", F.lit(None).cast("boolean")) if right is None else _stacked(left, right)
+    tiles = rows.withColumn("_tile", F.xxhash64(*on))
+    return _match_tiles(tiles, left.columns, other.columns, on, match, schema)
+
+
 def _in_groups_of(rows: DataFrame, side: Prepared, on: list[str]) -> DataFrame:
-    """A filter that reaches the scan, which then skips the collections, and the cells of each, that a side lacks."""
-    if side.small is not None:
-        groups = side.small.group_by(on).aggregate([])
-    else:
-        groups = side.frame.select(on).distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
-    if groups.num_rows > _MAX_FILTER_VALUES:
-        return _in_groups_of(rows, side, on[:-1]) if len(on) > 1 else rows
-    if len(on) == 2 and 0 < len(groups[on[0]].unique()) <= _MAX_FILTER_BRANCHES:
-        lists = groups.sort_by(on[1]).group_by(on[0], use_threads=False).aggregate([(on[1], "list")]).to_pydict()
-        branches = (f"{among_sql(on[0], [name])} and {among_sql(on[1], cells)}" for name, cells in zip(*lists.values()))
-        return rows.where(" or ".join(branches))
-    return rows.where(" and ".join(among_sql(name, groups[name].unique().to_pylist()) for name in on))
+    """The scan then skips the collections, and the cells of each, that a side lacks."""
+    return in_groups(rows, side.frame.select(on), side.small)
 
 
 def _groups(batch: pa.RecordBatch, on: list[str]) -> dict[tuple, np.ndarray]:
@@ -180,14 +202,24 @@ def _against_broadcast(
     return large.mapInArrow(match_partition, schema)
 
 
+def tile_share(side: DataFrame) -> Column:
+    """The bytes of a block that each row takes up. A short row counts for more, which bounds a block's rows too."""
+    spark = side.sparkSession
+    return F.greatest(row_bytes(side), F.lit(settings.TILE_BYTES.get(spark) // settings.TILE_ROWS.get(spark)))
+
+
+def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
+    left, right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
+    return left.unionByName(right, allowMissingColumns=True)
+
+
 def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows: str | None) -> DataFrame:
     """Into how many blocks each side of each group is cut. Groups that one side lacks are left out."""
     spark = left.sparkSession
-    tile_rows, tile_bytes = settings.TILE_ROWS.get(spark), settings.TILE_BYTES.get(spark)
+    tile_bytes = settings.TILE_BYTES.get(spark)
 
     def shares(side: DataFrame, name: str) -> DataFrame:
-        share = F.greatest(row_bytes(side), F.lit(tile_bytes // tile_rows))
-        return side.withColumns({"_group": F.xxhash64(*on), name: share})
+        return side.withColumns({"_group": F.xxhash64(*on), name: tile_share(side)})
 
     def blocks(size: str, name: str) -> Column:
         return F.expr(f"int(ceil({size} / {tile_bytes})) as {name}")
@@ -209,13 +241,11 @@ def _in_tiles(
     left: DataFrame, right: DataFrame, counts: DataFrame, on: list[str], match: _BlockFunction, schema: StructType
 ) -> DataFrame:
     spark = left.sparkSession
-    left_columns, right_columns = left.columns, right.columns
 
-    def tagged(side: DataFrame, is_left: bool) -> DataFrame:
-        hashes = {"_group": F.xxhash64(*on), "_hash": F.expr(row_hash(side))}
-        return side.withColumns({"_is_left": F.lit(is_left), **hashes})
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumns({"_group": F.xxhash64(*on), "_hash": F.expr(row_hash(side))})
 
-    rows = tagged(left, True).unionByName(tagged(right, False), allowMissingColumns=True)
+    rows = _stacked(hashed(left), hashed(right))
     first_counts = counts.limit(_MAX_BROADCAST_GROUPS + 1).toArrow()
     if first_counts.num_rows <= _MAX_BROADCAST_GROUPS:
         rows = rows.join(F.broadcast(spark.createDataFrame(first_counts)), "_group")
@@ -229,17 +259,30 @@ def _in_tiles(
     ))"""
     # One number per tile lets Spark sort by radix. Should tiles of two groups get the same one, the task parts them.
     tiles = rows.withColumn("_tile", F.expr(tile)).withColumn("_tile", F.expr("_group ^ _tile"))
+    per_group = first_counts["_left_blocks"].to_numpy().astype(np.int64) * first_counts["_right_blocks"].to_numpy()
+    return _match_tiles(tiles, left.columns, right.columns, on, match, schema, int(per_group[per_group > 1].sum()))
+
+
+def _match_tiles(
+    tiles: DataFrame,
+    left_columns: list[str],
+    right_columns: list[str],
+    on: list[str],
+    match: _BlockFunction,
+    schema: StructType,
+    full_tiles: float = math.inf,
+) -> DataFrame:
+    spark = tiles.sparkSession
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = pa.concat_batches(list(batches))
-        left_rows = both.select(left_columns).filter(both["_is_left"])
-        right_rows = both.select(right_columns).filter(pc.invert(both["_is_left"]))
+        left_rows = both.select(left_columns).filter(both["_is_left"].fill_null(True))
+        right_rows = both.select(right_columns).filter(pc.invert(both["_is_left"]).fill_null(True))
         return _match_groups(left_rows, right_rows, on, match)
 
     tiles = tiles.select(*dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns]))
     # A full tile is far more work than its size suggests, so give the cores enough tasks to even out among them.
-    per_group = first_counts["_left_blocks"].to_numpy().astype(np.int64) * first_counts["_right_blocks"].to_numpy()
-    tasks = min(_TASKS_PER_CORE * cores(spark), 2 * int(per_group[per_group > 1].sum()))
+    tasks = min(_TASKS_PER_CORE * cores(spark), 2 * full_tiles)
     if tasks > int(spark.conf.get(SHUFFLE_PARTITIONS)):
         tiles = tiles.repartition(tasks, "_tile")
     return tiles.groupBy("_tile").applyInArrow(match_tile, schema)

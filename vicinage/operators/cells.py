@@ -5,9 +5,10 @@ They are always measured by Euclidean distance; under COSINE the vectors are sca
 ``points`` are frames of ``collection_name``, ``record_key``, ``metric`` and a usable ``vector``.
 All collections are learned together, which is why this does not use one MLlib model for each.
 
-Learning starts from seeds drawn evenly among the distinct vectors. Every pass then assigns all vectors, sends on only
-each cell's sums, and moves the centres to their means. The first pass also draws the remaining seeds, in proportion
-to their error, as k-means|| does (Bahmani et al., "Scalable K-Means++", 2012).
+The centres are fitted on a sample of 64 vectors per cell, and of at least 12,288. The fit has two levels: a few hubs
+divide the sample into regions of about that many vectors, and one task fits each region's share of the centres. Every
+vector is then assigned exactly, through a tree of the centres (see ``centre_tree``). Before an index is saved, the sums
+of one such pass show whether the centres hold for all vectors, and further passes correct them only if they do not.
 """
 
 import logging
@@ -21,23 +22,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.catalog import in_collections, with_collection_value
-from vicinage.functions.distance import COSINE
-from vicinage.functions.vectors import unit_length
 from vicinage.operators.blocks import Prepared, join_blocks, prepare
-from vicinage.operators.k_means import BLOCK_SUMS, CELL_SUMS, match_centre, match_sums, merge_sums
-from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group
-from vicinage.session import checkpoint
+from vicinage.operators.k_means import (
+    BLOCK_SUMS,
+    CELL_SUMS,
+    EVEN_SEEDS,
+    FITTED,
+    fit_centres,
+    match_centre,
+    match_sums,
+    merge_sums,
+)
+from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group, uniform_sql
+from vicinage.session import checkpoint, cores
 
 _log = logging.getLogger(__name__)
 
 CELL = ["collection_name", "cell"]
 CELL_COLUMNS = [*CELL, "centre", "record_count", "squared_error", "radius"]
 
-# The share of the seeds that is drawn evenly. Should the cells ever fall below it, more seeds are drawn by error.
-_EVEN_SEEDS = 0.75
+_SAMPLE_PER_CELL, _SAMPLE_PER_HUB, _REGION_ROWS = 64, 32, 12_288
+_FITTED_PER_TASK = 4_096
 _CELLS_PER_MERGE = 256
-# Seeds from the first pass have become means after this many.
-_LEAST_PASSES = 2
 # Centres are settled once moving them to their cells' means would lower the total error by less than this share.
 _SETTLED_GAIN = 0.08
 # A cell is swollen at this many times the average size.
@@ -64,27 +70,58 @@ def root_of_distinct_vectors(name: str, vectors: int, distinct: int) -> int:
 
 
 def _numbered(centres: DataFrame) -> Prepared:
-    """Cells numbered by their centres, and the collections that are still ``moving``."""
-    cell = F.row_number().over(Window.partitionBy("collection_name").orderBy("centre")) - 1
+    """Cells numbered by their ``place``, and the collections that are still ``moving``."""
+    cell = F.row_number().over(Window.partitionBy("collection_name").orderBy("place", "centre")) - 1
     moving = F.expr("collect_set(if(is_settled, null, collection_name))")
-    return prepare(centres.withColumn("cell", cell), moving=moving)
+    return prepare(centres.withColumn("cell", cell).drop("place"), moving=moving)
 
 
-def _seeds(points: DataFrame, cell_count: CellCount) -> tuple[Prepared, dict[str, int]]:
-    """The first centres, which are the distinct vectors of lowest hash, and the number of cells wanted."""
-    hashed = points.select("collection_name", "metric", "vector", F.expr("pmod(xxhash64(vector), 1L << 62) as hash"))
-    sizes = hashed.groupBy("collection_name").agg(F.count("*"), F.approx_count_distinct("hash", 0.1)).collect()
+def share_of(rows: DataFrame, shares: dict[str, float], *keys: str) -> DataFrame:
+    """The given share of each collection's rows, drawn by a hash of the keys."""
+    marked = with_collection_value(rows, "_share", "double", shares)
+    return marked.where(f"{uniform_sql(*keys)} < _share").drop("_share")
+
+
+def _fitted(sample: DataFrame, tasks: int) -> Prepared:
+    # Spark would size the tasks by their bytes, which say little about this work.
+    spread = sample.repartition(min(max(tasks, 1), 4 * cores(sample.sparkSession)), "collection_name", "region")
+    centres = spread.groupBy("collection_name", "region").applyInArrow(fit_centres, FITTED)
+    return _numbered(centres.withColumn("is_settled", F.lit(False)))
+
+
+def _in_regions(sample: DataFrame, regions: dict[str, int]) -> DataFrame:
+    """Give each vector the ``region`` of its nearest hub, and divide the ``quota`` by the regions' sizes."""
+    sample = checkpoint(sample)
+    sizes = sample.groupBy("collection_name").count().collect()
+    few = share_of(sample, {name: _SAMPLE_PER_HUB * regions[name] / size for name, size in sizes}, "'hubs'", "hash")
+    hubs = _fitted(with_collection_value(few, "quota", "bigint", regions).withColumn("weight", F.lit(1)), len(regions))
+    placed = checkpoint(assign_cells(sample.drop("region"), hubs))
+
+    whole = Window.partitionBy("collection_name")
+    totals = {"total": F.sum("count").over(whole), "hubs": F.count("*").over(whole)}
+    counts, size = measured_checkpoint(placed.groupBy(*CELL).count().withColumns(totals))
+    counted = balanced_join(placed, counts, CELL, size=size)
+    # A region far larger than the others is sampled more thinly, so that it still fits its task.
+    thinned = counted.where(f"{uniform_sql('cell', 'hash')} * count < {_SWOLLEN * _REGION_ROWS}")
+    quota = "1 + (quota - hubs) * count div total as quota"
+    return thinned.selectExpr("collection_name", "metric", "vector", "hash", "weight", "cell as region", quota)
+
+
+def _sampled_centres(points: DataFrame, cell_count: CellCount) -> tuple[Prepared, dict[str, int]]:
+    """Centres fitted on a sample that is the same on every run, and the number of cells wanted."""
+    distinct = F.approx_count_distinct(F.xxhash64("vector"), 0.1)
+    sizes = points.groupBy("collection_name").agg(F.count("*"), distinct).collect()
     wanted = {name: max(1, cell_count(name, vectors, distinct)) for name, vectors, distinct in sizes}
+    drawn = {name: min(vectors, max(_REGION_ROWS, _SAMPLE_PER_CELL * wanted[name])) for name, vectors, _ in sizes}
+    regions = {name: min(math.ceil(drawn[name] / _REGION_ROWS), wanted[name]) for name in drawn}
 
-    # Far more than the lowest hashes needed pass this bound, so it only spares ranking the others.
-    bounds = {name: (2 * wanted[name] + 64) / distinct for name, _, distinct in sizes}
-    low = with_collection_value(hashed, "bound", "double", bounds).where("hash < bound * (1L << 62)")
-    distinct = low.groupBy("collection_name", "metric", "hash").agg(F.expr("first(vector) as vector"))
-    place = F.row_number().over(Window.partitionBy("collection_name").orderBy("hash"))
-    placed = with_collection_value(distinct, "wanted", "bigint", wanted).withColumn("place", place)
-    centre = F.when(F.col("metric") == COSINE, unit_length(F.col("vector"))).otherwise(F.col("vector"))
-    seeds = placed.where(f"place <= ceil({_EVEN_SEEDS} * wanted)").withColumn("centre", centre.cast("array<float>"))
-    return _numbered(seeds.selectExpr("collection_name", "centre", "false as is_settled")), wanted
+    sample = share_of(points, {name: drawn[name] / vectors for name, vectors, _ in sizes}, "record_key", "vector")
+    copies = sample.groupBy("collection_name", "metric", F.xxhash64("vector").alias("hash"))
+    weighed = copies.agg(F.expr("first(vector) as vector"), F.expr("count(*) as weight"), F.lit(0).alias("region"))
+    sample = with_collection_value(weighed, "quota", "bigint", wanted)
+    if sum(regions.values()) > len(regions):
+        sample = _in_regions(sample, regions)
+    return _fitted(sample, math.ceil(sum(drawn.values()) / _FITTED_PER_TASK)), wanted
 
 
 def assign_cells(points: DataFrame, centres: Prepared) -> DataFrame:
@@ -102,9 +139,9 @@ def _cell_sums(points: DataFrame, centres: Prepared, number: int) -> DataFrame:
     """The ``CELL_SUMS`` of every cell that is nearest to any of the points."""
     on, columns = ["collection_name"], ["collection_name", "metric", "vector"]
     if centres.small is None:
-        points, on, columns = checkpoint(assign_cells(points, centres)), CELL, [*columns, "cell"]
-    uniform = f"(pmod(xxhash64({number}, vector), 1L << 52) + 0.5D) / (1L << 52)"
-    drawn = points.selectExpr(*columns, f"-ln({uniform}) as draw")
+        assigned, on, columns = assign_cells(points.select(*columns, "record_key"), centres), CELL, [*columns, "cell"]
+        points = checkpoint(assigned.select(*columns))
+    drawn = points.selectExpr(*columns, f"-ln({uniform_sql(str(number), 'vector')}) as draw")
     sums = join_blocks(drawn, centres, on, match_sums, ["collection_name"], ["cell", "centre"], BLOCK_SUMS)
     return sums.groupBy("collection_name", F.expr(f"cell div {_CELLS_PER_MERGE}")).applyInArrow(merge_sums, CELL_SUMS)
 
@@ -115,21 +152,19 @@ def _improve(points: DataFrame, centres: Prepared, wanted: dict[str, int], numbe
     whole = Window.partitionBy("collection_name")
     present = F.count("*").over(whole)
     worst_first = F.row_number().over(whole.orderBy(F.desc("can_split"), F.expr("-float(squared_error)"), "centre"))
-    is_short = F.lit(number == 1) | (present < _EVEN_SEEDS * F.col("wanted"))
+    is_short = present < EVEN_SEEDS * F.col("wanted")
     cells = cells.withColumn("splits", F.col("can_split") & is_short & (worst_first <= F.col("wanted") - present))
 
     is_near = F.sum("gain").over(whole) <= _SETTLED_GAIN * F.sum("squared_error").over(whole)
-    is_settled = F.lit(number > _LEAST_PASSES) & is_near & ~F.max("splits").over(whole)
+    is_settled = is_near & ~F.max("splits").over(whole)
     moved = "case when is_settled then array(centre) when splits then array(rest, stray) else array(mean) end"
-    kept = ["collection_name", "record_count", "squared_error", "radius", "is_settled"]
+    kept = ["collection_name", "cell as place", "record_count", "squared_error", "radius", "is_settled"]
     return _numbered(cells.withColumn("is_settled", is_settled).selectExpr(*kept, f"explode({moved}) as centre"))
 
 
 def rough_partition(points: DataFrame, cell_count: CellCount) -> Partition:
-    """Cells from the fewest passes, for use within one job."""
-    centres, wanted = _seeds(points, cell_count)
-    for number in range(1, _LEAST_PASSES + 1):
-        centres = _improve(points, centres, wanted, number)
+    """Cells straight from the sample's centres, for use within one job."""
+    centres, _ = _sampled_centres(points, cell_count)
     members = checkpoint(assign_cells(points, centres))
     return Partition(members, centres.frame.select(*CELL, "centre").join(tally_cells(members), CELL))
 
@@ -159,18 +194,17 @@ def tally_cells(members: DataFrame) -> DataFrame:
 def settled_partition(points: DataFrame, cell_count: CellCount = root_of_vectors) -> Partition:
     """Cells worth saving: none empty, numbered without gaps, and with centres close to their cells' means.
 
-    Passes go on over each collection until it is settled. That comes soon, since every other outcome of a pass lowers
+    Passes go on over each collection until it is settled. The first mostly finds it so, and every other outcome lowers
     its error by a fixed share. The cells are the same on every run; the members are assigned when they are read.
     """
-    (centres, wanted), moving, settled = _seeds(points, cell_count), points, []
+    (centres, wanted), moving, settled = _sampled_centres(points, cell_count), points, []
     for number in count(1):
         centres = _improve(moving, centres, wanted, number)
         if not (names := centres.totals["moving"]):
             break
-        if number > _LEAST_PASSES:
-            _log.info("centres not settled after %d passes: %s", number, names)
-            settled.append(centres.frame.where("is_settled"))
-            moving = points.where(in_collections(names))
+        _log.info("centres not settled after %d passes: %s", number, names)
+        settled.append(centres.frame.where("is_settled"))
+        moving = points.where(in_collections(names))
     if settled:
         centres = prepare(reduce(DataFrame.unionByName, settled, centres.frame))
     return Partition(assign_cells(points, centres), centres.frame.select(*CELL_COLUMNS))

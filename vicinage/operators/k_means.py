@@ -1,20 +1,28 @@
-"""The parts of a k-means pass that run inside tasks: assign a block of vectors, and add up what each cell gets."""
+"""The parts of k-means that run inside tasks: fit a bounded sample, assign a block, and add up what each cell gets."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from vicinage.functions.distance import COSINE, L2
-from vicinage.operators.scoring import Scorer, first_of_each, run_starts, squared_lengths, to_matrix, to_vectors
+from vicinage.functions.distance import COSINE
+from vicinage.operators.centre_tree import moved_to_means, nearest_centres
+from vicinage.operators.scoring import run_starts, squared_lengths, to_matrix, to_vectors
 
 # What a block contributes to a cell. The ``stray`` is one of its vectors, drawn in proportion to its squared error.
 BLOCK_SUMS = """record_count bigint, squared_error double, radius double, total array<double>, stray array<double>,
     stray_odds double"""
 
 # ``gain`` is the error saved by moving the ``centre`` to the ``mean``. ``rest`` is the mean without the stray.
-CELL_SUMS = """collection_name string, centre array<float>, record_count bigint, squared_error double, radius double,
-    gain double, can_split boolean, mean array<float>, rest array<float>, stray array<float>"""
+CELL_SUMS = """collection_name string, cell int, centre array<float>, record_count bigint, squared_error double,
+    radius double, gain double, can_split boolean, mean array<float>, rest array<float>, stray array<float>"""
+
+FITTED = "collection_name string, place bigint, centre array<float>"
+
+# The share of the seeds that is drawn evenly. The others are drawn by error, which gives outliers their own cells.
+EVEN_SEEDS = 0.75
+_SAMPLE_PASSES = 4
 
 # A cell whose radius is below this share of its centre's length differs from a point only by float rounding.
 _ROUNDING = 1e-6
@@ -26,14 +34,45 @@ def in_cell_space(points: pa.RecordBatch) -> np.ndarray:
     return matrix / np.sqrt(squared_lengths(matrix))[:, None] if points["metric"][0].as_py() == COSINE else matrix
 
 
+def _seeds(matrix: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The first rows, and then rows drawn by their error (Arthur and Vassilvitskii, "k-means++", 2007)."""
+    chosen, random = list(range(min(math.ceil(EVEN_SEEDS * count), len(matrix)))), np.random.default_rng(0)
+    _, errors = nearest_centres(matrix, matrix[chosen])
+    while len(chosen) < count and errors.any():
+        odds = np.cumsum(weights * errors)
+        chosen.append(np.searchsorted(odds, (1 - random.random()) * odds[-1]))
+        errors = np.minimum(errors, squared_lengths(matrix - matrix[chosen[-1]]))
+    return matrix[chosen]
+
+
+def _tour(centres: np.ndarray) -> list[int]:
+    """The centres in an order that always goes on to the nearest one left, so that near cells get near numbers."""
+    apart, tour = squared_lengths(centres) - 2 * centres @ centres.T, [int(centres[:, 0].argmin())]
+    while len(tour) < len(centres):
+        apart[:, tour[-1]] = np.inf
+        tour.append(int(apart[tour[-1]].argmin()))
+    return tour
+
+
+def fit_centres(sample: pa.Table) -> pa.Table:
+    """At most ``quota`` centres for the distinct vectors of one ``region``, each with its ``weight`` and ``hash``."""
+    points = pa.concat_batches(sample.sort_by("hash").to_batches())
+    matrix, weights = in_cell_space(points), points["weight"].to_numpy()
+    centres = _seeds(matrix, weights, points["quota"][0].as_py())
+    for _ in range(_SAMPLE_PASSES):
+        centres = moved_to_means(matrix, weights, centres)
+    columns = {
+        "collection_name": pa.repeat(points["collection_name"][0], len(centres)),
+        "place": (points["region"][0].as_py() << 32) + np.arange(len(centres)),
+        "centre": to_vectors(centres[_tour(centres)].astype(np.float32)),
+    }
+    return pa.table(columns)
+
+
 def _nearest_centres(matrix: np.ndarray, centres: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    homes, errors = np.empty(len(matrix), np.int64), np.empty(len(matrix))
-    scorer = Scorer(L2, matrix, to_matrix(centres["centre"]))
-    for row, column, distance in scorer.shortlists(np.ones(len(matrix), np.int64), np.full(len(matrix), np.inf)):
-        pairs, places = first_of_each(row, distance, centres["cell"].take(column))
-        best = pairs[places == 0]
-        homes[row[best]], errors[row[best]] = column[best], distance[best]
-    return homes, errors
+    by_cell = np.argsort(centres["cell"].to_numpy())
+    homes, errors = nearest_centres(matrix, to_matrix(centres["centre"].take(by_cell)))
+    return by_cell[homes], errors
 
 
 def match_centre(points: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[tuple]:
@@ -73,7 +112,8 @@ def merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     centres, totals, strays = (to_matrix(sums[name]) for name in ("centre", "total", "stray"))
     means, rests = totals / counts[:, None], (totals - strays) / np.maximum(counts - 1, 1)[:, None]
 
-    columns = {name: sums[name] for name in ("collection_name", "centre", "record_count", "squared_error", "radius")}
+    kept = "collection_name", "cell", "centre", "record_count", "squared_error", "radius"
+    columns = {name: sums[name] for name in kept}
     columns["gain"] = counts * (squared_lengths(means - centres) - squared_lengths(means - means.astype(np.float32)))
     columns["can_split"] = (counts > 1) & (sums["radius"].to_numpy() > _ROUNDING * np.sqrt(squared_lengths(centres)))
     for name, matrix in {"mean": means, "rest": rests, "stray": strays}.items():

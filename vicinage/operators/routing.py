@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vicinage.functions.distance import COSINE, IP
+from vicinage.functions.distance import IP
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
+from vicinage.operators.bounds import least_distances
 from vicinage.operators.cells import CELL
 from vicinage.operators.k_means import in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
@@ -81,6 +82,8 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
     for part, (scores, chances) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
         given_up = np.sort(chances, axis=1).cumsum(axis=1)
         needed = (given_up > missed_share[part, None] * given_up[:, -1:]).sum(axis=1)
+        if "max_cells" in queries.schema.names:
+            needed = np.minimum(needed, queries["max_cells"].to_numpy()[part])
         min_cells[part] = np.maximum(min_cells[part], needed)
         enough = np.searchsorted(fewest_records, min_records[part].max()) + 1
         most = min(len(counts), max(min_cells[part].max(), enough))
@@ -95,9 +98,9 @@ def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] =
     """The most promising cells for each query.
 
     They number at least ``min_cells``, hold at least ``min_records``, and are expected to lack no more than the
-    ``missed_share`` of its neighbours.
+    ``missed_share`` of its neighbours. That last aim is given up beyond ``max_cells``, if the query has any.
     """
-    return _route(queries, cells, _match_budget, [*_BUDGET, *leave_out])
+    return _route(queries, cells, _match_budget, [*_BUDGET, "max_cells", "effort", *leave_out])
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
@@ -112,28 +115,6 @@ def route_to_seed(queries: DataFrame, cells: Side) -> DataFrame:
     return _route(queries, cells, _match_seed)
 
 
-def least_distances(
-    metric: str, points: np.ndarray, centres: np.ndarray, radii: np.ndarray, reach: float = 1.0
-) -> np.ndarray:
-    """For each query and cell, a distance that no record of the cell is below, allowing for rounding."""
-    rounding = 8 * (points.shape[1] + 8) * np.finfo(np.float64).eps
-    point_squares, centre_squares = squared_lengths(points)[:, None], squared_lengths(centres)
-    dots, margin = points @ centres.T, rounding * (point_squares + centre_squares + radii**2)
-    if metric == IP:
-        # The best inner products come from the rim of a cell, so less of its radius is given up here.
-        return -dots - np.sqrt(reach * point_squares) * radii - margin
-
-    # A cell's records lie within its radius, and on its own side of the plane halfway to any other centre.
-    squares = point_squares + centre_squares - 2 * dots
-    low, high = np.maximum(squares - margin, 0), squares + margin
-    homes, home_of = np.unique(high.argmin(axis=1), return_inverse=True)
-    apart = (1 + rounding) * (centre_squares[homes, None] + centre_squares) - 2 * centres[homes] @ centres.T
-    to_plane = (low - high.min(axis=1, keepdims=True)) / (2 * np.sqrt(apart) + 1e-100)[home_of]
-    to_centre = np.sqrt(low)
-    gap = np.minimum(np.maximum(np.maximum(to_plane, to_centre - radii), 0) / reach, to_centre)
-    return gap**2 / 2 - rounding if metric == COSINE else gap**2 * (1 - rounding)
-
-
 def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float, radius: str) -> Iterator[tuple]:
     for part, least in _in_steps(partial(least_distances, reach=reach), queries, cells, "radius"):
         needed = least <= queries[radius].to_numpy()[part, None]

@@ -3,6 +3,9 @@
 A matrix product screens the pairs. It is fast but inexact, so it is set up to give a lower bound with a known
 margin, and only rules pairs out. The few that pass are scored again term by term in doubles. The result is
 therefore the same as scoring every pair exactly, whichever rows share a block.
+
+Under IP the records are taken in buckets by length, longest first. No inner product exceeds the product of the lengths,
+so a query stops at the first bucket that is too short to matter.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,8 +39,17 @@ def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(squared_lengths(matrix))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.sqrt(squared_lengths(matrix))[:, None]
+    return matrix / lengths(matrix)[:, None]
+
+
+def least_by_length(query_lengths: np.ndarray, record_lengths: np.ndarray) -> np.ndarray:
+    """The IP distance that vectors of these lengths cannot be below, by Cauchy-Schwarz and allowing for rounding."""
+    return -(1 + 1e-9) * query_lengths * record_lengths
 
 
 def run_starts(ascending: np.ndarray) -> np.ndarray:
@@ -45,7 +57,7 @@ def run_starts(ascending: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ascending, prepend=-1))
 
 
-def _true_places(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def true_places(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``np.nonzero``, which is several times slower on a sparse matrix."""
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
@@ -94,16 +106,25 @@ class _Screen:
         # Copying out the live rows pays only if that spares the later steps a good share of the others.
         return (live, lower[live]) if len(live) < 0.7 * len(rows) else (np.arange(len(rows)), lower)
 
+    def product(self, rows: slice, columns: slice) -> np.ndarray:
+        """The lower bounds of all these queries with all these records."""
+        return self._left[rows] @ self._right[columns].T
+
+    def paired(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The lower bound of each (query, record) pair."""
+        return np.einsum("ij,ij->i", self._left.take(rows, axis=0), self._right.take(columns, axis=0))
+
     def at_most(self, lower: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Which finite bounds are within their query's limit."""
         return lower <= np.clip(limits, -self._largest, self._largest).astype(lower.dtype)[:, None]
 
 
 class Scorer:
-    """Finds near pairs between two matrices under one metric."""
+    """Finds near pairs between two matrices under one metric, and counts the pairs that it has ``scored``."""
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
-        self.metric, self.queries, self.records = metric, queries, records
+        self.metric, self.queries, self.records, self.scored = metric, queries, records, 0
+        self._lengths = (lengths(queries), lengths(records)) if metric == IP else None
         # Floats are twice as fast as doubles, unless their squares overflow or they let too many pairs pass.
         largest = max(queries.max(), -queries.min(), records.max(), -records.min())
         self._dtype = np.float32 if largest < 1e15 else np.float64
@@ -118,6 +139,35 @@ class Scorer:
             self._dtype = np.float64
             self._screen = _Screen(self.metric, self.queries, self.records, self._dtype)
 
+    def _buckets(self) -> Iterator[slice]:
+        """The records in steps. Under IP these start small, since the few longest often settle a query."""
+        start, size = 0, _RECORD_STEP // 16 if self.metric == IP else _RECORD_STEP
+        while start < len(self.records):
+            yield slice(start, min(start + size, len(self.records)))
+            start, size = start + size, min(2 * size, _RECORD_STEP)
+
+    def _within_reach(self, rows: np.ndarray, columns: slice, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hopeful = np.arange(len(rows))
+        if self.metric == IP:
+            query_lengths, record_lengths = self._lengths
+            hopeful = hopeful[least_by_length(query_lengths[rows], record_lengths[columns].max()) <= limits]
+            if not len(hopeful):
+                return hopeful, np.empty((0, 0))
+        self.scored += len(hopeful) * (columns.stop - columns.start)
+        live, lower = self._screen.within_reach(rows[hopeful], columns, limits[hopeful])
+        return hopeful[live], lower
+
+    def near_pairs(self, rows: np.ndarray, columns: np.ndarray, max_dist: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of the given (query, record) pairs, those within their query's ``max_dist``, and their distances."""
+        hopeful = np.empty(len(rows), bool)
+        for part in steps(len(rows), 1 + _ELEMENTS_PER_STEP // self.queries.shape[1]):
+            hopeful[part] = self._screen.paired(rows[part], columns[part]) <= max_dist[rows[part]]
+        self.scored += len(rows)
+        rows, columns = rows[hopeful], columns[hopeful]
+        distances = self.exact(rows, columns)
+        near = distances <= max_dist[rows]
+        return rows[near], columns[near], distances[near]
+
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The distance of each (query, record) pair."""
         distances = np.empty(len(rows))
@@ -142,15 +192,15 @@ class Scorer:
         """
         for rows in self._runs(np.argsort(topk, kind="stable")):
             limits, found = max_dist[rows], []
-            for columns in steps(len(self.records), _RECORD_STEP):
-                live, lower = self._screen.within_reach(rows, columns, limits)
+            for columns in self._buckets():
+                live, lower = self._within_reach(rows, columns, limits)
                 if not len(live):
                     continue
                 if hide:
                     hide(lower, rows[live], columns)
                 wanted = topk[rows[live]]
                 limits[live] = np.minimum(limits[live], self._far_enough(lower, rows[live], columns, wanted, groups))
-                row, column = _true_places(self._screen.at_most(lower, limits[live]))
+                row, column = true_places(self._screen.at_most(lower, limits[live]))
                 found.append((live[row], column + columns.start, lower[row, column]))
                 if len(row) > 8 * wanted.sum() + _RECORD_STEP:
                     self._sharpen()
@@ -186,15 +236,15 @@ class Scorer:
     def masks(self, max_dist: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Exactly which pairs are within ``max_dist``, as (query rows, first record, boolean matrix)."""
         for run in self._runs(np.arange(len(self.queries))):
-            for columns in steps(len(self.records), _RECORD_STEP):
+            for columns in self._buckets():
                 screen = self._screen
-                live, lower = screen.within_reach(run, columns, max_dist[run])
+                live, lower = self._within_reach(run, columns, max_dist[run])
                 if not len(live):
                     continue
                 rows, limits = run[live], max_dist[run[live]]
                 near = screen.at_most(lower, limits)
                 margins = screen.query_margin[rows] + screen.record_margin[columns].max()
-                row, column = _true_places(near & ~screen.at_most(lower, limits - 2 * margins))
+                row, column = true_places(near & ~screen.at_most(lower, limits - 2 * margins))
                 near[row, column] = self.exact(rows[row], column + columns.start) <= limits[row]
                 if len(row) > _RECORD_STEP:
                     self._sharpen()
@@ -225,7 +275,7 @@ def _codes(*columns: pa.Array) -> np.ndarray:
     return codes
 
 
-def _places_among_copies(records: pa.RecordBatch, alike: list[str]) -> np.ndarray:
+def places_among_copies(records: pa.RecordBatch, alike: list[str]) -> np.ndarray:
     """For each record, how many copies of it have a lower key, and so win every tie against it."""
     copies = _codes(*(records[name] for name in alike))
     repeated = np.flatnonzero(np.bincount(copies)[copies] > 1)
@@ -239,26 +289,35 @@ def _contenders(records: pa.RecordBatch, alike: list[str], one_per: str | None,
     """The rows that can be among anyone's ``topk`` despite their copies, by ``one_per``, and their places."""
     rows = np.arange(records.num_rows)
     if one_per:
-        rows = rows[_places_among_copies(records, [*alike, one_per]) == 0]
+        rows = rows[places_among_copies(records, [*alike, one_per]) == 0]
         rows = rows[np.argsort(_codes(records[one_per])[rows], kind="stable")]
         records = records.take(rows)
-    places = _places_among_copies(records, alike)
+    places = places_among_copies(records, alike)
     return rows[places < topk], places[places < topk]
 
 
+def visiting_order(metric: str, vectors: pa.Array) -> np.ndarray:
+    """The order in which records are best scored: under IP the longest first, else as they come."""
+    return np.argsort(-squared_lengths(to_matrix(vectors))) if metric == IP else np.arange(len(vectors))
+
+
 def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str | None = None) -> Iterator[tuple]:
     """Each query's ``topk`` nearest records of the block; computes their distance and their rank in the block."""
     topk = queries["topk"].to_numpy().astype(np.int64)
     has_radius, has_time = "max_dist" in queries.schema.names, "as_of" in queries.schema.names
     max_dist = queries["max_dist"].to_numpy() if has_radius else np.full(len(topk), np.inf)
     alike = ["vector", "valid_from", "valid_until"] if has_time else ["vector"]
-    kept, places_among_copies = _contenders(records, alike, one_per, topk.max())
-    if one_per or len(kept) < records.num_rows:
+    kept, copy_places = _contenders(records, alike, one_per, topk.max())
+    by_length = queries["metric"][0].as_py() == IP and not one_per
+    if by_length:
+        order = visiting_order(IP, records["vector"].take(kept))
+        kept, copy_places = kept[order], copy_places[order]
+    if one_per or by_length or len(kept) < records.num_rows:
         records = records.take(kept)
     keys, groups = records["record_key"], _codes(records[one_per]) if one_per else None
 
     def hide(scores: np.ndarray, rows: np.ndarray, columns: slice) -> None:
-        scores[:, places_among_copies[columns] >= topk[rows].max()] = np.inf
+        scores[:, copy_places[columns] >= topk[rows].max()] = np.inf
         if has_time:
             moment = queries["as_of"].to_numpy()[rows, None]
             since, until = (records[name].to_numpy()[columns] for name in ("valid_from", "valid_until"))
@@ -300,11 +359,12 @@ def match_admitted(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator
 
 def match_within(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
     """All pairs within their query's ``max_dist``; computes their distance."""
-    scorer = Scorer.of(queries, records)
+    order = visiting_order(queries["metric"][0].as_py(), records["vector"])
+    scorer = Scorer.of(queries, records.select(["vector"]).take(order))
     for rows, first_column, near in scorer.masks(queries["max_dist"].to_numpy()):
-        row, column = _true_places(near)
+        row, column = true_places(near)
         row, column = rows[row], column + first_column
-        yield row, column, scorer.exact(row, column)
+        yield row, order[column], scorer.exact(row, column)
 
 
 def match_links(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tuple]:
@@ -323,7 +383,7 @@ def match_links(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[tu
 
         starts = run_starts(anchors[linked])
         reached = np.bitwise_or.reduceat(np.packbits(near[linked], axis=1), starts, axis=0)
-        group, column = _true_places(np.unpackbits(reached, axis=1).view(bool))
+        group, column = true_places(np.unpackbits(reached, axis=1).view(bool))
         speaker, column = linked[starts[group]], column + first_column
         needed = np.unique(group * records.num_rows + connected_with[column], return_index=True)[1]
         yield rows[speaker[needed]], column[needed]
