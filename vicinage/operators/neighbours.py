@@ -5,16 +5,17 @@ Both sides have ``collection_name``, ``metric`` and a usable ``vector`` (see ``C
 
 * Few queries are broadcast, and the records are read once, without a shuffle.
 * If a collection has few pairs, or one side is short, the two meet in tiles.
-* Otherwise the records are divided into cells, and a query visits only cells that can hold an answer. A
-  nearest-neighbour query first searches one cell to learn how far it needs to look (after Lu, Shen, Chen and
-  Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
+* Otherwise both sides are divided into cells, and only pairs of cells that can hold an answer meet (see
+  ``cell_pairs``). A nearest-neighbour query first searches one cell to learn how far it needs to look (after Lu, Shen,
+  Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). A self-join scores each pair
+  once, for both of its ends.
 
 All three give the same, exact result.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -26,11 +27,13 @@ from vicinage import settings
 from vicinage.catalog import in_collections
 from vicinage.functions.distance import IP
 from vicinage.functions.vectors import fingerprint, is_zero
-from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
-from vicinage.operators.cells import rough_partition, with_overflow_cells
+from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, join_tiles, prepare
+from vicinage.operators.both_ways import match_both_ways
+from vicinage.operators.cell_pairs import deal, deal_once
+from vicinage.operators.cells import assign_cells, rough_partition, with_overflow_cells
 from vicinage.operators.routing import route_by_radius, route_to_seed, routing_table, visit_cells
 from vicinage.operators.scoring import match_last_hit, match_nearest, match_within
-from vicinage.operators.skew import MAP_SIDE_LIMIT, salted_join, top_per_group
+from vicinage.operators.skew import MAP_SIDE_LIMIT, restrict, salted_join, top_per_group
 from vicinage.session import checkpoint, cores
 
 _log = logging.getLogger(__name__)
@@ -62,10 +65,10 @@ class Pruning:
     def cell_count(self, _name: str, vectors: int, _distinct: int) -> int:
         return min(vectors // self.cell_rows, math.isqrt(vectors))
 
-    def cells(self, records: DataFrame) -> tuple[DataFrame, Side]:
+    def cells(self, records: DataFrame) -> tuple[DataFrame, Prepared]:
         """The records with their ``cell``, and the cells, ready for routing."""
         members, cells = with_overflow_cells(rough_partition(records, self.cell_count))
-        return members.drop("metric", "centre_distance"), routing_table(cells)
+        return members, routing_table(cells)
 
 
 class Workload(NamedTuple):
@@ -153,7 +156,7 @@ def rank_hits(candidates: DataFrame, ids: Sequence[str], max_topk: int | None) -
     return top_per_group(candidates, ids, NEAREST_FIRST, max_topk or 0, "hit_rank", salts).where("hit_rank <= topk")
 
 
-def probe_for_nearest(
+def with_reach(
     queries: DataFrame,
     members: DataFrame,
     cells: Side,
@@ -161,25 +164,55 @@ def probe_for_nearest(
     pruning: Pruning,
     matcher: Matcher = match_nearest,
 ) -> DataFrame:
-    """Search one seed cell per query, then route it to every cell that can beat its ``topk``-th hit there.
+    """Search one ``seed_cell`` per query, and add the ``radius`` within which others can beat its last hit there.
 
-    A query that comes with a ``max_dist`` is content with any ``topk`` records within it.
+    A query that comes with a ``max_dist`` is content with any ``topk`` records within it. Others get the radius as one.
     """
     seeds = _prepare_queries(route_to_seed(queries, cells), pruning.direct_rows)
-    last_hit = partial(match_last_hit, matcher=matcher)
+    last_hit, members = partial(match_last_hit, matcher=matcher), members.drop("metric", "centre_distance")
     radii = visit_cells(seeds, members, last_hit, queries.columns, ["cell"], "last_hit double")
     radius = "if(last_hit <= max_dist, double('-inf'), max_dist)" if "max_dist" in queries.columns else "last_hit"
     seeded = top_per_group(radii, ids, ["last_hit", "cell"], 1).selectExpr(
         *queries.columns, "cell as seed_cell", f"{radius} as radius"
     )
-    if "max_dist" not in queries.columns:
-        seeded = seeded.withColumn("max_dist", F.col("radius"))
-    return route_by_radius(seeded, cells, radius="radius").drop("radius")
+    return seeded if "max_dist" in queries.columns else seeded.withColumn("max_dist", F.col("radius"))
+
+
+def probe_for_nearest(
+    queries: DataFrame, members: DataFrame, cells: Side, ids: Sequence[str], pruning: Pruning
+) -> DataFrame:
+    """Route each query by itself to every cell in its reach. This reads the least where the queries are few."""
+    return route_by_radius(with_reach(queries, members, cells, ids, pruning), cells, radius="radius").drop("radius")
+
+
+def tiles_for_nearest(
+    queries: DataFrame,
+    members: DataFrame,
+    cells: Prepared,
+    ids: Sequence[str],
+    pruning: Pruning,
+    matcher: Matcher = match_nearest,
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the members, dealt into the tiles in which they need to meet."""
+    reaching = checkpoint(with_reach(queries, members, cells, ids, pruning, matcher))
+    return deal(reaching.withColumn("cell", F.col("seed_cell")), members, cells)
+
+
+def tiles_for_self_join(
+    members: DataFrame, cells: Prepared, ids: Sequence[str], topk: int, pruning: Pruning, skip_indifferent: bool = False
+) -> DataFrame:
+    """The members, dealt into the tiles in which they find each other's ``topk`` nearest."""
+    queries = members.withColumnRenamed("cell", "home").withColumn("topk", F.lit(topk).cast("long"))
+    reaching = with_reach(queries, members, cells, ids, pruning).withColumnRenamed("home", "cell")
+    if skip_indifferent:
+        nowhere = F.when(_is_indifferent(reaching), -math.inf).otherwise(F.col("radius"))
+        reaching = reaching.withColumns({"radius": nowhere, "max_dist": nowhere})
+    return deal_once(checkpoint(reaching), cells)
 
 
 def nearest(
     queries: DataFrame,
-    records: DataFrame,
+    records: DataFrame | None,
     ids: Sequence[str],
     k: int | None = None,
     *,
@@ -191,6 +224,7 @@ def nearest(
 ) -> DataFrame:
     """Each query's nearest records: its ``ids``, ``hit_rank`` from 1, ``record_key``, ``distance`` and ``carry``.
 
+    :param records: ``None`` if the queries are themselves the records, and so have their columns too.
     :param ids: the columns that identify a query.
     :param k: the neighbours wanted; by default each query's own ``topk``.
     :param carry: record columns to return with the hits.
@@ -205,6 +239,10 @@ def nearest(
     deciding = [one_per, *period] if one_per else period
     returned = unique("record_key", *carry, *deciding)
 
+    both_ways = records is None and bool(k and skip_key) and not deciding and any_within is None
+    records = (queries if records is None else records).select(unique(*POINT, *returned, *(ids if both_ways else ())))
+    asked_only = set(records.columns) - {*POINT, *returned}
+
     if k is not None:
         queries = queries.withColumn("topk", F.lit(k))
     queries = queries.where("topk > 0").select(unique(*asking, *POINT, *moment))
@@ -213,7 +251,19 @@ def nearest(
     if any_within is not None:
         queries = queries.withColumn("max_dist", F.lit(float(any_within)))
 
-    records = records.select(unique(*POINT, *returned))
+    def through_cells(work: Workload) -> Iterator[DataFrame]:
+        many_queries, many_records = work.crowded
+        contenders = without_masses_of_copies(many_records, deciding, work.max_topk, pruning.cell_rows)
+        members, cells = pruning.cells(contenders)
+        if both_ways:
+            tiles = tiles_for_self_join(members, cells, ids, work.max_topk, pruning, work.indifferent is not None)
+            yield join_tiles(tiles, None, COLLECTION, match_both_ways, asking, returned, HIT_VALUES)
+            if contenders is many_records:
+                return
+            # The copies that nobody can find still have to ask.
+            many_queries = restrict(many_queries, contenders.select(*ids), "left_anti")
+        sides = tiles_for_nearest(many_queries, members.drop(*asked_only), cells, ids, pruning, matcher)
+        yield join_tiles(*sides, COLLECTION, matcher, asking, returned, HIT_VALUES)
 
     def search(work: Workload) -> DataFrame:
         def best(candidates: DataFrame, query_ids: Sequence[str]) -> DataFrame:
@@ -221,13 +271,10 @@ def nearest(
                 candidates = top_per_group(candidates, [*query_ids, one_per], NEAREST_FIRST, 1, "hit_rank")
             return rank_hits(candidates, query_ids, work.max_topk)
 
-        found = join_blocks(*work.direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
+        direct = work.direct[0], work.direct[1].drop(*asked_only)
+        found = join_blocks(*direct, COLLECTION, matcher, asking, returned, HIT_VALUES)
         if work.crowded:
-            many_queries, many_records = work.crowded
-            many_records = without_masses_of_copies(many_records, deciding, work.max_topk, pruning.cell_rows)
-            members, cells = pruning.cells(many_records)
-            probes = checkpoint(probe_for_nearest(many_queries, members, cells, ids, pruning, matcher))
-            found = found.unionByName(visit_cells(probes, members, matcher, asking, returned, HIT_VALUES))
+            found = reduce(DataFrame.unionByName, through_cells(work), found)
         if work.indifferent is not None:
             alike = ["collection_name", "topk", *moment]
             once = prepare(work.indifferent.dropDuplicates(alike))
@@ -253,5 +300,7 @@ def within(queries: DataFrame, records: DataFrame, ids: Sequence[str], carry: Se
     if work.crowded:
         queries, records = work.crowded
         members, cells = pruning.cells(records)
-        matches = matches.unionByName(visit_cells(checkpoint(route_by_radius(queries, cells)), members, *matching))
+        reach = {"radius": F.col("max_dist"), "seed_cell": F.lit(None).cast("int")}
+        placed = checkpoint(assign_cells(queries, cells)).withColumns(reach)
+        matches = matches.unionByName(join_tiles(*deal(placed, members, cells), COLLECTION, *matching))
     return matches
