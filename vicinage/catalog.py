@@ -55,9 +55,9 @@ class CollectionSpec:
         return f"{readable}_{hashlib.sha256(self.name.encode()).hexdigest()[:12]}"
 
     def whole_param(self, name: str, default: int) -> int:
-        """A parameter as a positive whole number, or the default if it is missing or anything else."""
-        text = self.params.get(name, "")
-        return int(text) if re.fullmatch(r"[1-9][0-9]{0,8}", text) else default
+        """A parameter as a positive whole number, held below a billion; the default if it is anything else."""
+        number = re.fullmatch(r"0*([1-9][0-9]*)", self.params.get(name, ""))
+        return min(int(number[1][:10]), 999_999_999) if number else default
 
     def checked_query(self, vector: Sequence[float]) -> list[float]:
         """The query's elements as floats. Raises if this collection cannot be searched with it."""

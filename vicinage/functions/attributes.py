@@ -35,6 +35,19 @@ def with_numeric_operands(conditions: Column) -> Column:
     return F.transform(conditions, lambda c: c.withField("number", as_number(c["operand"])))
 
 
+def holds(op: Column, text: Column, number: Column, operand: Column, bound: Column) -> Column:
+    """Whether a value, as ``text`` and ``number``, passes a test against an ``operand``, whose number is ``bound``."""
+    outcome = (
+        F.when(op == "=", text == operand)
+        .when(op == "!=", text != operand)
+        .when(op == "<", number < bound)
+        .when(op == "<=", number <= bound)
+        .when(op == ">", number > bound)
+        .when(op == ">=", number >= bound)
+    )
+    return outcome.eqNullSafe(True)
+
+
 def passes_conditions(conditions: Column) -> Column:
     """Whether the record passes all conditions, as prepared by ``with_numeric_operands``.
 
@@ -42,18 +55,8 @@ def passes_conditions(conditions: Column) -> Column:
     another operator or a text that should be a number fails. A null or empty list passes.
     """
 
-    def holds(condition: Column) -> Column:
-        op, operand, bound = condition["op"], condition["operand"], condition["number"]
+    def passes(condition: Column) -> Column:
         text = attr(condition["attr"])
-        number = as_number(text)
-        outcome = (
-            F.when(op == "=", text == operand)
-            .when(op == "!=", text != operand)
-            .when(op == "<", number < bound)
-            .when(op == "<=", number <= bound)
-            .when(op == ">", number > bound)
-            .when(op == ">=", number >= bound)
-        )
-        return outcome.eqNullSafe(True)
-
-    return conditions.isNull() | F.forall(conditions, holds)
+        return holds(condition["op"], text, as_number(text), condition["operand"], condition["number"])
+
+    return conditions.isNull() | F.forall(conditions, passes)

@@ -41,3 +41,9 @@ _BY_METRIC = {L2: l2_distance, IP: ip_distance, COSINE: cosine_distance}
 
 def distance(metric: str, a: Column, b: Column) -> Column:
     return _BY_METRIC[metric](a, b)
+
+
+def distance_by_metric(metric: Column, a: Column, b: Column) -> Column:
+    """The distance under each row's own metric."""
+    others = F.when(metric == IP, ip_distance(a, b)).otherwise(cosine_distance(a, b))
+    return F.when(metric == L2, l2_distance(a, b)).otherwise(others)

@@ -16,6 +16,9 @@ _TOKEN = re.compile(
 )
 _MEMBER = re.compile(r"\\?+(.)(?:-\\?+(.))?", re.DOTALL)
 
+# Keys and patterns are padded with these, so that even one literal character at either end makes a trigram.
+_START, _END = "\x02\x02", "\x03\x03"
+
 
 class KeyPattern(NamedTuple):
     prefix: str
@@ -73,3 +76,27 @@ def translate_column(patterns: Column | str) -> Column:
 def matches_translated(text: Column, translated: Column) -> Column:
     """Whether the text matches its row's pattern, as given by ``translate_column``."""
     return text.startswith(translated["prefix"]) & F.regexp_like(text, translated["regex"])
+
+
+def key_trigrams(key: Column) -> Column:
+    """Every three consecutive characters of the padded key."""
+    padded = F.concat(F.lit(_START), key, F.lit(_END))
+    return F.transform(F.sequence(F.lit(1), F.length(key) + 2), lambda first: F.substr(padded, first, F.lit(3)))
+
+
+def pattern_trigrams(pattern: str | None) -> list[str]:
+    """The trigrams that every key that matches a well-formed pattern has among its ``key_trigrams``."""
+    if pattern is None:
+        return []
+    literals = [_START]
+    for token in _TOKEN.finditer(pattern):
+        if character := token["escaped"] or token["plain"]:
+            literals[-1] += character
+        else:
+            literals.append("")
+    literals[-1] += _END
+    return sorted({literal[first : first + 3] for literal in literals for first in range(len(literal) - 2)})
+
+
+def pattern_trigrams_column(patterns: Column | str) -> Column:
+    return F.udf(pattern_trigrams, "array<string>", useArrow=True)(patterns)

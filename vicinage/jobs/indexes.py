@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vicinage.catalog import HNSW, Catalog
 from vicinage.functions.vectors import is_usable
+from vicinage.jobs.compression import search_codes
 from vicinage.jobs.writes import quarantining
 from vicinage.operators.cells import CellCount, Partition, root_of_vectors, settled_partition
 from vicinage.operators.index_search import nearest_approx, nearest_exact
@@ -17,6 +18,7 @@ from vicinage.operators.searches import REQUEST
 from vicinage.operators.validation import accepted, check_requests
 from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
+from vicinage.sources.tables import CODES
 
 HITS, REJECTED_REQUESTS, INDEX_HEALTH = "hits", "rejected_requests", "index_health"
 
@@ -48,11 +50,11 @@ def save_index(namespace: Namespace, catalog: Catalog, records: DataFrame, index
     as_built = {"built_count": F.col("record_count"), "built_error": F.col("squared_error")}
     cells = index.cells.unionByName(spare_cells).withColumns(as_built)
     with namespace.meanwhile(lambda: namespace.replace_cells(cells, catalog)):
-        namespace.replace_records(index.members.unionByName(others, allowMissingColumns=True), catalog)
+        namespace.replace_records(index.members.unionByName(others, allowMissingColumns=True), catalog, in_cells=True)
 
 
 def unindexed_records(namespace: Namespace, names: Iterable[str]) -> DataFrame:
-    return namespace.records(names).drop("cell", "centre_distance", "write_number")
+    return namespace.records(names).drop("cell", "centre_distance")
 
 
 def build_indexes(
@@ -102,15 +104,16 @@ def rebuild_stale_indexes(namespace: Namespace) -> DataFrame:
 
 
 def search(namespace: Namespace, requests: DataFrame, exact: bool = False) -> DataFrame:
-    """Hits for accepted requests. They are exact unless the collection has an index and ``exact`` is false."""
-    indexed = namespace.indexed
-    plain = namespace.catalog.where(lambda spec: spec.name not in indexed)
-    hits = []
+    """Hits for accepted requests. They are exact unless the collection has an index or codes and ``exact`` is false."""
+    coded = [] if exact else namespace.having(CODES)
+    indexed = namespace.indexed.where(lambda spec: spec.name not in coded)
+    plain = namespace.catalog.where(lambda spec: spec.name not in indexed and spec.name not in coded)
+    hits = [search_codes(namespace, requests, REQUEST).drop("scored")] if coded else []
     if indexed and exact:
         hits.append(nearest_exact(requests, namespace.index(), REQUEST))
     elif indexed:
-        hits.append(nearest_approx(requests, namespace.index(), indexed, REQUEST))
-    if plain or not indexed:
+        hits.append(nearest_approx(requests, namespace.index(indexed), indexed, REQUEST))
+    if plain or not hits:
         hits.append(nearest(plain.attach(requests), plain.usable(namespace.records(plain)), REQUEST))
     return reduce(DataFrame.unionByName, hits)
 

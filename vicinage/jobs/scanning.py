@@ -1,14 +1,27 @@
-"""Run a table of scans over saved collections, reading only what each kind of scan needs."""
+"""Run a table of scans over saved collections, reading only what each kind of scan needs, and keep its matches current."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog
+from vicinage.catalog import Catalog, in_collections
 from vicinage.operators.index_search import within_indexed
 from vicinage.operators.neighbours import within
+from vicinage.operators.postings import select_by_conditions, select_by_pattern, with_rarest_trigram
 from vicinage.operators.scans import SCAN, check_scans, run_scans, single_key
+from vicinage.operators.skew import balanced_join, restrict
+from vicinage.operators.upserts import RECORD
+from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
+from vicinage.sources.tables import ATTRIBUTE_POSTINGS, KEY_POSTINGS, STANDING_MATCHES, TRIGRAM_COUNTS
 
 BROKEN_SCANS, MATCHES = "broken_scans", "matches"
+STANDING_SCANS, MATCH_COUNTS, MATCH_CHANGES = "standing_scans", "match_counts", "match_changes"
+
+# Up to this share of a collection, fetching the records that postings point to beats reading them all.
+_NARROW_SHARE = 0.05
 
 
 def report_broken(namespace: Namespace, scans: DataFrame, catalog: Catalog) -> DataFrame:
@@ -18,16 +31,58 @@ def report_broken(namespace: Namespace, scans: DataFrame, catalog: Catalog) -> D
     return checked
 
 
-def scan_saved(namespace: Namespace, scans: DataFrame) -> DataFrame:
-    """All that each scan selects, with ``distance`` and ``attrs``. Nothing is missed, with or without an index.
+def build_postings(namespace: Namespace, names: Iterable[str] | None = None) -> None:
+    """Index the keys and attributes of the named collections, or of all. Every later write keeps that index current."""
+    catalog = namespace.catalog if names is None else namespace.catalog.only(names)
+    with namespace.meanwhile(lambda: namespace.derive(ATTRIBUTE_POSTINGS, catalog)):
+        namespace.derive(KEY_POSTINGS, catalog)
+        counts = namespace.table(KEY_POSTINGS, catalog).groupBy("collection_name", "trigram").count()
+        namespace.replace_table(TRIGRAM_COUNTS, counts, catalog)
+
+
+def _consult_postings(namespace: Namespace, scans: DataFrame, in_detail: bool) -> tuple[DataFrame, DataFrame]:
+    """The scans with their ``route``, and the keys that the postings leave for each.
+
+    With the route "postings" these keys are the answer, and with "lookup" they are few enough to fetch and test.
+    """
+    posted, sizes = namespace.having(KEY_POSTINGS), namespace.collections().select("collection_name", "data_count")
+    scans = with_rarest_trigram(scans, namespace.table(TRIGRAM_COUNTS, posted)).join(F.broadcast(sizes), "collection_name")
+    has_conditions, few = F.expr("array_size(conditions) > 0").eqNullSafe(True), _NARROW_SHARE * F.col("data_count")
+    by_pattern = F.col("trigram").isNotNull() & (~has_conditions | (F.col("holders") <= few))
+    source = F.when(~in_collections(posted), None).when(by_pattern, "keys").when(has_conditions, "attributes")
+    scans = checkpoint(scans.withColumn("source", source))
+
+    from_keys = select_by_pattern(scans.where("source = 'keys'"), namespace.table(KEY_POSTINGS, posted))
+    conditioned, attributes = scans.where("source = 'attributes'"), namespace.table(ATTRIBUTE_POSTINGS, posted)
+    found = checkpoint(from_keys.union(select_by_conditions(conditioned, attributes)))
+
+    is_answered = F.lit(not in_detail) & F.isnull("max_dist") & (~has_conditions | F.expr("source = 'attributes'"))
+    route = F.when(F.isnull("source"), None).when(is_answered, "postings").when(F.zeroifnull("count") <= few, "lookup")
+    counted = scans.join(found.groupBy("scan_id").count(), "scan_id", "left")
+    return checkpoint(counted.withColumn("route", route)), found
+
+
+def scan_saved(namespace: Namespace, scans: DataFrame, in_detail: bool = True) -> DataFrame:
+    """All that each scan selects, ``in_detail`` with ``distance`` and ``attrs``. Nothing is missed on any route.
 
-    A scan for a single key is a lookup, a radius reads only the cells that it touches where there is an index, and
-    collections that no scan names are not read.
+    A scan for a single key is a lookup, and a radius reads only the cells that it touches where there is an index.
+    Patterns and conditions are answered from the postings where there are any. Collections that no other scan names are
+    not read.
     """
-    catalog, indexed = namespace.catalog, namespace.indexed
+    catalog, indexed, selected = namespace.catalog, namespace.indexed, []
     checked = report_broken(namespace, scans, catalog).where("reason is null")
-    by_key, others = checked.where(single_key().isNotNull()), checked.where(single_key().isNull())
-    _, named = namespace.look_up(by_key.select("collection_name", single_key().alias("record_key")))
+    narrow, others = checked.where(single_key().isNotNull()), checked.where(single_key().isNull())
+    named = narrow.select("collection_name", single_key().alias("record_key"))
+
+    if namespace.having(KEY_POSTINGS):
+        through_cells = in_collections(indexed) & F.col("max_dist").isNotNull()
+        routed, found = _consult_postings(namespace, others.where(~through_cells), in_detail)
+        answered, fetched = (routed.where(F.col("route") == route) for route in ("postings", "lookup"))
+        if not in_detail:
+            selected.append(restrict(found, answered.select("scan_id")))
+        named = named.union(restrict(found, fetched.select("scan_id")).select(*RECORD))
+        narrow = narrow.union(fetched.select(checked.columns))
+        others = others.where(through_cells).union(routed.where("route is null").select(checked.columns))
 
     def near(radii: DataFrame, carry: list[str]) -> DataFrame:
         plain = catalog.where(lambda spec: spec.name not in indexed)
@@ -35,5 +90,39 @@ def scan_saved(namespace: Namespace, scans: DataFrame) -> DataFrame:
         return found.unionByName(within_indexed(indexed.attach(radii), namespace.index(), SCAN, carry))
 
     read_whole = [row[0] for row in others.where("max_dist is null").select("collection_name").distinct().collect()]
-    selected = run_scans(others, namespace.records(read_whole), catalog, in_detail=True, near=near)
-    return selected.unionByName(run_scans(by_key, named, catalog, in_detail=True))
+    selected.append(run_scans(others, namespace.records(read_whole), catalog, in_detail, near))
+    selected.append(run_scans(narrow, namespace.look_up(named)[1], catalog, in_detail))
+    return reduce(DataFrame.unionByName, selected)
+
+
+def save_standing_matches(namespace: Namespace, scans: DataFrame) -> None:
+    """Save the scans with their matches and each one's ``match_count``, for ``refresh_matches`` to keep current."""
+    with namespace.meanwhile(lambda: namespace.save_report(STANDING_SCANS, scans)):
+        namespace.replace_table(STANDING_MATCHES, scan_saved(namespace, scans, in_detail=False))
+        counts = standing_matches(namespace).groupBy("scan_id").agg(F.expr("count(*) as match_count"))
+        namespace.save_report(MATCH_COUNTS, counts)
+
+
+def standing_matches(namespace: Namespace) -> DataFrame:
+    return namespace.table(STANDING_MATCHES).where("scan_id is not null").select(*SCAN, "record_key")
+
+
+def refresh_matches(namespace: Namespace, written: DataFrame) -> DataFrame:
+    """Bring the standing matches up to date from the ``written`` records alone, as any write returns them.
+
+    Saves and returns one row per scan and record whose ``change`` is that it entered or left, with the scan's new
+    ``match_count``. Do this after every write, and within the same ``namespace.atomic()``.
+    """
+    match, scans = [*SCAN, "record_key"], check_scans(namespace.report(STANDING_SCANS), namespace.catalog)
+    keys, before = namespace.look_up(written.select(*RECORD), STANDING_MATCHES)
+    now = checkpoint(run_scans(scans, written, namespace.catalog))
+    steps = now.selectExpr(*match, "1 as step").union(before.dropna().selectExpr(*match, "-1"))
+    changes = checkpoint(steps.groupBy(*match).agg(F.expr("sum(step) as step")).where("step != 0"))
+
+    # A record that matches nothing gets a row without a scan, which overrides its earlier matches.
+    with namespace.meanwhile(lambda: namespace.put_rows(STANDING_MATCHES, keys.join(now, RECORD, "left"))):
+        corrected = namespace.report(MATCH_COUNTS).union(changes.select("scan_id", "step")).groupBy("scan_id")
+        counts = namespace.save_report(MATCH_COUNTS, corrected.agg(F.expr("sum(match_count) as match_count")))
+        change = "if(step > 0, 'entered', 'left') as change"
+        listed = balanced_join(changes, counts, ["scan_id"]).selectExpr("scan_id", "record_key", change, "match_count")
+        return namespace.save_report(MATCH_CHANGES, listed)

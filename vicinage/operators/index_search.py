@@ -34,7 +34,7 @@ EF_SEARCH_PARAM = "index.ef_search"
 
 # At the default M a query visits one cell per ten units of ef_search, and M scales that. It visits more where the
 # others are expected to hold over this share of its neighbours; twice the default effort halves the share.
-_DEFAULT_M, _MISSED_SHARE = 16, 0.025
+DEFAULT_M, _MISSED_SHARE = 16, 0.025
 _EFFORT_PER_CELL = 10
 _RECORDS_PER_HIT = 6
 
@@ -50,12 +50,13 @@ def _prepared(probes: DataFrame) -> Prepared:
 def with_budgets(queries: DataFrame, catalog: Catalog, ids: Sequence[str]) -> DataFrame:
     """Turn ``topk`` and ``ef_search`` into a routing budget. A null or non-positive effort means the default."""
     defaults = {name: spec.whole_param(EF_SEARCH_PARAM, DEFAULT_EF_SEARCH) for name, spec in catalog.items()}
-    factors = {name: spec.whole_param("M", _DEFAULT_M) for name, spec in catalog.items()}
+    factors = {name: spec.whole_param("M", DEFAULT_M) for name, spec in catalog.items()}
     queries = with_collection_value(catalog.attach(queries.where("topk > 0")), "_default", "int", defaults)
     effort = "bigint(if(ef_search > 0, ef_search, _default))"
     return with_collection_value(queries, "_m", "int", factors).selectExpr(
         *unique(*ids, *POINT, "topk"),
-        f"greatest(2, ceil({effort} * _m / {_DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
+        f"{effort} as effort",
+        f"greatest(2, ceil({effort} * _m / {DEFAULT_M * _EFFORT_PER_CELL})) as min_cells",
         f"{_MISSED_SHARE * DEFAULT_EF_SEARCH}D / {effort} as missed_share",
         f"greatest({_RECORDS_PER_HIT}L * topk, {effort}) as min_records",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.catalog import Catalog
+from vicinage.functions.attributes import sorted_pairs
 from vicinage.functions.vector_text import VECTOR_FIELD, canonical_text
 from vicinage.operators.skew import measured_checkpoint, restrict, salted_join
 from vicinage.operators.upserts import RECORD
@@ -16,7 +17,7 @@ _FEW_KEYS = 1_000
 
 
 def few_keys(rows: DataFrame, count: int) -> list[str] | None:
-    """The keys of ``count`` rows, if they are few enough to be a filter by which Parquet skips data."""
+    """The keys of ``count`` rows, if they are few enough to be a filter by which Parquet skips parts of a bucket."""
     return rows.select("record_key").toArrow()[0].drop_null().unique().to_pylist() if count <= _FEW_KEYS else None
 
 
@@ -65,3 +66,15 @@ def get_vectors(lookups: DataFrame, records: DataFrame, catalog: Catalog) -> Dat
     status = """case when dim is null then 'no_collection' when _stored is null then 'no_record'
         when vector is null then 'no_vector' else 'found' end as status"""
     return answers.select(*lookups.columns, F.expr(status), "vector")
+
+
+def get_states(lookups: DataFrame, asked: DataFrame, source: str) -> DataFrame:
+    """One row per lookup, given the ``asked`` records: whether it was ``found``, its ``vector`` and ``attr_pairs``.
+
+    ``last_seq`` is the highest number of any write from the ``source`` that the record has seen.
+    """
+    last_seq = F.expr(f"array_max(map_values(map_filter(field_seqs, (name, seq) -> startswith(name, '{source}:'))))")
+    states = asked.select(*RECORD, "vector", sorted_pairs("attrs").alias("_pairs"), last_seq.alias("last_seq"))
+    return salted_join(lookups, states, RECORD, "left").selectExpr(
+        *lookups.columns, "_pairs is not null as found", "vector", "coalesce(_pairs, array()) as attr_pairs", "last_seq"
+    )

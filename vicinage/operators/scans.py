@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog
+from vicinage.catalog import Catalog, among_sql
 from vicinage.functions.attributes import attr, numeric_attr, passes_conditions, with_numeric_operands
 from vicinage.functions.patterns import matches_translated, translate_column
 from vicinage.functions.vectors import is_usable
 from vicinage.operators.blocks import join_blocks, prepare
 from vicinage.operators.neighbours import COLLECTION, HIT_VALUES, POINT, rank_hits, within
+from vicinage.operators.pruning import MAX_FILTER_BRANCHES
 from vicinage.operators.scoring import match_admitted
 from vicinage.operators.skew import balanced_join, measure, measured_checkpoint
 from vicinage.operators.upserts import RECORD
@@ -30,6 +31,9 @@ _HAS_LIMIT = "max_dist is not null and not isnan(max_dist)"
 # A record is tested against about this many scans at once, and sent on once with the ids of those that it passes.
 _SCANS_PER_GROUP = 1_024
 
+# The patterns' literal beginnings are cut to the first of these lengths at which they are few enough for one filter.
+_PREFIX_LENGTHS = (64, 8, 4, 2, 0)
+
 
 def radius_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     """The scans whose radius can be used, as queries for ``within``."""
@@ -51,13 +55,13 @@ def check_scans(scans: DataFrame, catalog: Catalog) -> DataFrame:
     return checkpoint(checked.withColumn("reason", reason).drop("dim"))
 
 
-def _passes_pattern(pattern: Column) -> Column:
+def passes_pattern(pattern: Column) -> Column:
     return pattern["regex"].isNull() | matches_translated(F.col("record_key"), pattern)
 
 
 def _tests(scans: DataFrame) -> dict[str, Callable[[Column], Column]]:
     """For each prepared option that the scans have, whether a record passes it."""
-    tests = {"_pattern": _passes_pattern, "_conditions": passes_conditions}
+    tests = {"_pattern": passes_pattern, "_conditions": passes_conditions}
     return {option: test for option, test in tests.items() if option in scans.columns}
 
 
@@ -66,6 +70,22 @@ def single_key() -> Column:
     return F.when(F.col("key_pattern").rlike(r"(?s)\A(?:\\.|[^*?\[\\])*+\z"), F.col("_pattern.prefix"))
 
 
+def _worth_reading(scans: DataFrame) -> str:
+    """A filter that reaches the files: the scans' collections, and in each the beginnings that their patterns allow."""
+    prefix = "coalesce(_pattern.prefix, '')" if "_pattern" in scans.columns else "''"
+    for length in _PREFIX_LENGTHS:
+        starts = scans.selectExpr("collection_name", f"left({prefix}, {length})").distinct()
+        if len(wanted := starts.take(MAX_FILTER_BRANCHES + 1)) <= MAX_FILTER_BRANCHES:
+            whole = {name for name, start in wanted if not start}
+            parts = (
+                f"{among_sql('collection_name', [name])} and startswith(record_key, string(X'{start.encode().hex()}'))"
+                for name, start in wanted
+                if name not in whole
+            )
+            return " or ".join([among_sql("collection_name", sorted(whole)), *parts])
+    return "true"
+
+
 def _filter_of(scans: DataFrame) -> Callable[..., DataFrame]:
     """A function that gives records once per scan whose pattern and conditions they pass."""
     tests = {option: test(F.col(option)) for option, test in _tests(scans).items()}
@@ -89,9 +109,10 @@ def run_scans(
     scans = accepted(checked)
     passing, attrs = _filter_of(scans), ["attrs"] if in_detail or "_conditions" in scans.columns else []
     if "max_dist" not in scans.columns:
-        selected = passing(records.select(*RECORD, *attrs), COLLECTION)
+        selected = passing(records.select(*RECORD, *attrs).where(_worth_reading(scans)), COLLECTION)
     else:
-        anywhere = passing(records.select(*RECORD, *attrs), COLLECTION, "max_dist is null")
+        named = records.select(*RECORD, *attrs).where(_worth_reading(scans.where("max_dist is null")))
+        anywhere = passing(named, COLLECTION, "max_dist is null")
         radii = scans.where("max_dist is not null")
         found = near(radii, attrs) if near else within(radii, catalog.usable(records), SCAN, attrs)
         selected = anywhere.unionByName(passing(found, SCAN), allowMissingColumns=True)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.catalog import FLAT
+from vicinage.catalog import FLAT, Catalog
 from vicinage.functions.attributes import attr, numeric_attr
 from vicinage.jobs.collections import set_up
+from vicinage.jobs.compression import compress, compression_errors, search_codes
 from vicinage.jobs.indexes import (
     HITS,
+    admitted,
     answer_requests,
     approximate_collections,
     build_indexes,
@@ -115,3 +117,26 @@ def index_tune(spark: SparkSession, data_dir: str, target: str | None = None) ->
     inputs = Inputs(spark, data_dir)
     namespace = set_up(open_namespace(spark, target), approximate_collections(inputs.catalog), inputs["vec_records"])
     return tune_indexes(namespace, inputs.requests, TARGET_RECALL, NEIGHBOURS)
+
+
+def index_compress(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Code each HNSW collection's vectors at one byte per four elements; return each code with the error it costs."""
+    inputs = Inputs(spark, data_dir)
+    namespace = set_up(open_namespace(spark, target), approximate_collections(inputs.catalog), inputs["vec_records"])
+    compress(namespace)
+    return compression_errors(namespace)
+
+
+def search_compressed(catalog: Catalog, records: DataFrame, requests: DataFrame, target: str | None) -> DataFrame:
+    """Save and compress the records at a target, quarantine invalid requests, and save the hits of the others."""
+    namespace = set_up(open_namespace(catalog.spark, target), catalog, records)
+    compress(namespace, catalog)
+    with admitted(namespace, catalog, requests) as valid:
+        return namespace.save_report(HITS, search_codes(namespace, valid, REQUEST))
+
+
+def compress_then_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Search collections that form no clusters by their codes, comparing only a share of the full vectors."""
+    inputs = Inputs(spark, data_dir)
+    catalog = Catalog.from_frame(inputs["even_collections"])
+    return search_compressed(catalog, inputs["even_records"], inputs["even_requests"], target)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vicinage.jobs.collections import set_up
+from vicinage.jobs.daily import run_days
 from vicinage.operators import lookups
 from vicinage.operators.history import fields_as_of
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import accepted, check_writes
+from vicinage.plans.common import open_namespace
 from vicinage.sources.inputs import Inputs
 
 
@@ -32,3 +35,10 @@ def get_fields_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     timed = inputs.catalog.attach(inputs.lookups("field_names", "requested_at")).where("requested_at is not null")
     return fields_as_of(timed, accepted(check_writes(inputs["field_writes"], inputs.catalog)), inputs.records)
+
+
+def write_then_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Day by day, merge the log's writes into the saved collections and then answer that day's lookups."""
+    inputs = Inputs(spark, data_dir)
+    namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
+    return run_days(namespace, inputs["field_writes"], inputs["lookup_requests"]).drop("answered_on")

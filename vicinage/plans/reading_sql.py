@@ -1,6 +1,6 @@
 """The results of the lookup plans, in DuckDB SQL."""
 
-from vicinage.plans.common_sql import LOOKUPS, RECORDS, VALID_WRITES, canonical_text
+from vicinage.plans.common_sql import LOOKUPS, RECORDS, VALID_WRITES, canonical_text, pairs
 
 _LOOKED_UP = f"(FROM {RECORDS} SEMI JOIN lookup_requests USING (collection_name, record_key))"
 
@@ -38,3 +38,17 @@ FROM {_ASKED} a LEFT JOIN written w ON w.collection_name = a.collection_name AND
     AND w.field_name = a.field_name AND logged_at <= requested_at
 WHERE requested_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY lookup_id, field_pos ORDER BY seq DESC) = 1"""
+
+WRITE_THEN_LOOKUP = f"""WITH seen AS (
+    SELECT lookup_id, seq, field_name, field_value, vector
+    FROM {LOOKUPS} JOIN {VALID_WRITES} USING (collection_name, record_key)
+    WHERE requested_at IS NULL OR logged_at::DATE <= requested_at::DATE
+    QUALIFY seq = max(seq) OVER (PARTITION BY lookup_id, field_name)
+), written AS (
+    SELECT lookup_id, max(seq) AS last_seq, any_value(vector) AS vector,
+        map_from_entries(list((field_name, field_value)) FILTER (field_name <> 'VECTOR')) AS attrs
+    FROM seen GROUP BY ALL)
+SELECT lookup_id, r.attrs IS NOT NULL OR last_seq IS NOT NULL AS found, coalesce(w.vector, r.vector) AS vector,
+    {pairs("map_concat(r.attrs, w.attrs)")} AS attr_pairs, last_seq
+FROM {LOOKUPS} JOIN vec_collections USING (collection_name)
+LEFT JOIN {RECORDS} r USING (collection_name, record_key) LEFT JOIN written w USING (lookup_id)"""

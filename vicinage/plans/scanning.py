@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.functions.attributes import sorted_pairs
-from vicinage.jobs.scanning import MATCHES, report_broken, scan_saved
+from vicinage.jobs.collections import set_up
+from vicinage.jobs.scanning import (
+    MATCHES,
+    build_postings,
+    refresh_matches,
+    report_broken,
+    save_standing_matches,
+    scan_saved,
+)
 from vicinage.jobs.transfer import export_keys
 from vicinage.jobs.writes import apply_writes
 from vicinage.operators.neighbours import within
@@ -61,3 +69,13 @@ def write_then_scan(spark: SparkSession, data_dir: str, target: str | None = Non
     apply_writes(namespace, inputs["field_writes"])
     matches = scan_saved(namespace, inputs["saved_scans"]).withColumn("attr_pairs", sorted_pairs("attrs"))
     return namespace.save_report(MATCHES, matches.select("scan_id", "record_key", "distance", "attr_pairs"))
+
+
+def scan_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Save the scans' matches from indexed keys and attributes, apply the log, and list what entered or left."""
+    inputs = Inputs(spark, data_dir)
+    namespace = set_up(open_namespace(spark, target), inputs.catalog, inputs["vec_records"])
+    build_postings(namespace)
+    save_standing_matches(namespace, inputs["saved_scans"])
+    with namespace.atomic():
+        return refresh_matches(namespace, apply_writes(namespace, inputs["field_writes"]))

@@ -37,3 +37,11 @@ FROM {SCAN_SELECTIONS} GROUP BY ALL"""
 
 WRITE_THEN_SCAN = f"""
 SELECT scan_id, record_key, distance, {pairs("attrs")} AS attr_pairs FROM {scan_selections(CURRENT_RECORDS)}"""
+
+SCAN_REFRESH = f"""
+WITH earlier AS (SELECT scan_id, record_key FROM {SCAN_SELECTIONS}),
+later AS (SELECT scan_id, record_key FROM {scan_selections(CURRENT_RECORDS)}),
+changes AS (
+    SELECT *, 'entered' AS change FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL SELECT *, 'left' FROM (FROM earlier EXCEPT FROM later))
+SELECT *, (SELECT count(*) FROM later WHERE scan_id = changes.scan_id) AS match_count FROM changes"""

@@ -25,6 +25,13 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# A second namespace, whose vectors are spread evenly and form no clusters.
+SCHEMAS |= {
+    "even_collections": SCHEMAS["vec_collections"],
+    "even_records": SCHEMAS["vec_records"],
+    "even_requests": SCHEMAS["knn_requests"],
+}
+
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read Parquet files as one of the known tables."""

@@ -16,13 +16,17 @@ from vicinage.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
+_FORMAT = 2
+
 
 class Manifest:
     def __init__(self, folder: Folder):
         self._folder = folder
         versions = sorted(name for name in folder.names_in("_manifest") if name.endswith(".json"))
-        empty = {"version": 0, "writes": 0, "collections": {}, "reports": {}, "progress": {}}
+        empty = {"format": _FORMAT, "version": 0, "writes": 0, "collections": {}, "reports": {}, "progress": {}}
         self.state: dict = json.loads(folder.read_text(f"_manifest/{versions[-1]}")) if versions else empty
+        if self.state.get("format") != _FORMAT:
+            raise ValueError(f"{folder.path} was saved by another release; back it up with that one, then restore it")
         self.changing = False
         self._numbering = threading.Lock()
 

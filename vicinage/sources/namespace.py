@@ -2,87 +2,50 @@
 
 ::
 
-    _manifest/0000000007.json                  settings, record counts, and which of the folders below are current
-    records/<write>/folder=<collection>/       whole records; a later write overrides the same keys
-    cells/<write>/folder=<collection>/         the cells of the collection's approximate index
-    reports/<name>/<write>/                    quarantines, ledgers, hits and other job results
+    _manifest/0000000007.json                        settings, record counts, and which folders are current
+    records/<write>/folder=<collection>.<bucket>/    whole records, in buckets by key (see ``buckets``)
+    <table>/<write>/folder=<collection>.<bucket>/    cells, codes, postings and whatever else it keeps (see ``tables``)
+    reports/<name>/<write>/                          quarantines, ledgers, hits and other job results
 
 It expects one writer at a time. Readers are not disturbed by writes: a frame keeps showing what it was read from.
 """
 
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinage.catalog import Catalog, CollectionSpec, in_collections, is_among, with_collection_value
+from vicinage.catalog import Catalog, CollectionSpec, in_collections, with_collection_value
 from vicinage.functions.patterns import matches
-from vicinage.operators.cells import Partition
-from vicinage.operators.lookups import few_keys
+from vicinage.operators.cells import CELL, Partition
+from vicinage.operators.codes import encode
+from vicinage.operators.postings import attribute_postings, key_postings
 from vicinage.operators.profiles import describe
-from vicinage.operators.skew import restrict, top_per_group, total_bytes
+from vicinage.operators.pruning import in_groups
+from vicinage.operators.skew import restrict
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import distinct_rows
 from vicinage.session import empty_frame, observed_checkpoint
+from vicinage.sources import tables
+from vicinage.sources.buckets import BASE, BucketedTables, Keys
 from vicinage.sources.files import Folder
 from vicinage.sources.manifest import Manifest
+from vicinage.sources.tables import CELLS, KEY_CELLS, RECORDS, RECORDS_IN_CELLS, Table
 
-_COLUMNS = {
-    "records": {
-        "collection_name": "string",
-        "record_key": "string",
-        "vector": "array<float>",
-        "attrs": "map<string, string>",
-        "field_seqs": "map<string, bigint>",
-        "cell": "int",
-        "centre_distance": "double",
-        "write_number": "bigint",
-    },
-    "cells": {
-        "collection_name": "string",
-        "cell": "int",
-        "centre": "array<float>",
-        "record_count": "bigint",
-        "squared_error": "double",
-        "radius": "double",
-        "built_count": "bigint",
-        "built_error": "double",
-    },
-}
-# Sorted files let Parquet skip to a cell or, without an index, to a key prefix.
-_SORT_ORDER = {"records": ["cell", "record_key"], "cells": ["cell"]}
-_CELLS_PER_RUN = 16
-
-# Files in cell order hold keys of every range, so each row group gets a Bloom filter by which lookups skip it.
-_KEY_FILTERS = {
-    "parquet.bloom.filter.enabled#record_key": "true",
-    "parquet.bloom.filter.fpp#record_key": "0.0001",
-    "parquet.bloom.filter.max.bytes": str(4 << 20),
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number#record_key": "9",
-}
-
-# Beyond this many writes a collection is compacted, so that a read opens a bounded number of folders.
-_MAX_WRITES = 16
-
-
-def by_collection(rows: DataFrame, catalog: Catalog, *order: str) -> DataFrameWriter:
-    """A writer with one folder per collection. Rebalancing splits large collections and avoids tiny files."""
-    # Runs of cells are kept together, so that a cell is found in a few files rather than spread over all.
-    run = F.expr(f"cell div {_CELLS_PER_RUN}") if "cell" in rows.columns else F.lit(0)
-    balanced = catalog.attach(rows, "folder").withColumn("_run", run).hint("rebalance", "folder", "_run").drop("_run")
-    return balanced.sortWithinPartitions("folder", *order).write.partitionBy("folder")
+# The tables that follow from each record by itself, and that every write therefore keeps current.
+_DERIVED = (tables.ATTRIBUTE_POSTINGS, tables.KEY_POSTINGS, tables.CODES)
 
 
-def _newest(records: DataFrame) -> DataFrame:
-    return top_per_group(records, RECORD, [F.desc("write_number")], 1).drop("_rank")
+def by_collection(rows: DataFrame, catalog: Catalog) -> DataFrameWriter:
+    """A writer with one folder per collection. Rebalancing splits large collections and avoids tiny files."""
+    return catalog.attach(rows, "folder").hint("rebalance", "folder").write.partitionBy("folder")
 
 
 class Namespace:
@@ -93,7 +56,7 @@ class Namespace:
         self.folder = Folder(spark, path)
         self._manifest = Manifest(self.folder)
         self._catalog = Catalog(spark, [])
-        self._made: dict[str, list[str]] = defaultdict(list)
+        self._tables = BucketedTables(spark, self.folder, self._manifest)
         self._dropped: set[str] = set()
 
     @property
@@ -136,7 +99,7 @@ class Namespace:
             for spec in specs:
                 if spec.name in self._collections:
                     raise ValueError(f"collection {spec.name!r} exists")
-                empty = {"data_count": 0} | {table: [] for table in _COLUMNS}
+                empty = {"data_count": 0, "tables": {}}
                 self._collections[spec.name] = {"id": uuid.uuid4().hex, "spec": asdict(spec), **empty}
 
     def drop(self, *names: str) -> int:
@@ -162,87 +125,115 @@ class Namespace:
     def collections(self, names: Iterable[str] | None = None) -> DataFrame:
         """One row per collection: its settings and ``data_count``. Writes keep the count, so no record is read."""
         chosen = self._chosen(names)
-        counts = {name: self._collections[name]["data_count"] for name in chosen}
-        return with_collection_value(chosen.frame, "data_count", "bigint", counts)
+        return with_collection_value(chosen.frame, "data_count", "bigint", self._counts(chosen))
 
     def describe(self, names: Iterable[str] | None = None) -> DataFrame:
         """The collections' settings, parameters and ``data_count``, as text pairs."""
         return describe(self.collections(names))
 
-    # Records and indexes
+    # Records
 
     def records(self, names: Iterable[str] | None = None, keys: list[str] | None = None) -> DataFrame:
         """The records of the named collections, or of all. Each stored vector is valid or null.
 
         Given ``keys``, only the parts of the files that hold one of them are read.
         """
+        chosen = self._chosen(names)
+        return self._current(RECORDS, chosen, None if keys is None else self._tables.listed_keys(keys, chosen))
 
-        def read(folders: list[str]) -> DataFrame:
-            rows = self._read("records", folders)
-            return rows if keys is None else rows.where(is_among("record_key", keys))
-
-        folders = [self._collections[name]["records"] for name in self._chosen(names)]
-        first = read([folder for writes in folders for folder in writes[:1]])
-        later = [folder for writes in folders for folder in writes[1:]]
-        if not later:
-            return first
-        updates = read(later)
-        untouched = restrict(first, updates.select(*RECORD), "left_anti")
-        if any(len(writes) > 2 for writes in folders):
-            updates = _newest(updates)
-        return untouched.unionByName(updates)
-
-    def look_up(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Rows that name records, now computed once, and those of the records that exist."""
-        touched = F.collect_set(F.when(in_collections(self.catalog), F.col("collection_name")))
-        size = total_bytes(rows.select(*RECORD))
-        rows, totals = observed_checkpoint(rows, rows=F.count("*"), size=size, touched=touched)
-        stored = self.records(totals["touched"], few_keys(rows, totals["rows"]))
-        return rows, restrict(stored, rows.select(*RECORD), size=totals["size"])
+    def look_up(self, rows: DataFrame, table: Table = RECORDS) -> tuple[DataFrame, DataFrame]:
+        """Rows that name records, now computed once, and what a table holds for those. Other buckets are not read."""
+        rows, keys = self._tables.asked_keys(rows, self.catalog)
+        return rows, restrict(self._current(table, self._chosen(keys.buckets), keys), keys.frame, size=keys.size)
 
     def is_empty(self, names: Iterable[str] | None = None) -> bool:
-        return not any(self._collections[name]["records"] for name in self._chosen(names))
+        return not self._tables.folders(RECORDS, BASE, self._chosen(names))
 
     def put_records(self, records: DataFrame, is_new: Column | None = None) -> None:
-        """Save whole records over those with the same keys. Only these rows are written.
+        """Save whole records over those with the same keys, with their codes and postings where these are kept.
 
         If the caller knows which of them ``is_new``, the keys need not be looked up to keep the counts.
         """
         if is_new is None:
             records, stored = self.look_up(records)
-        new = records.join(stored, RECORD, "left_anti") if is_new is None else records.where(is_new)
-
-        def count() -> None:
-            for name, added in self.catalog.attach(new).groupBy("collection_name").count().collect():
+            records = records.join(stored.select(*RECORD, F.lit(True).alias("_stored")), RECORD, "left")
+            is_new = F.isnull("_stored")
+        batch = self._tables.batch_of(records, self.catalog, is_new)
+        touched = self._chosen(batch.counts)
+        with self.atomic(), ExitStack() as others:
+            for table, rows, keeping in self._derived(RECORDS.conform(records), touched):
+                others.enter_context(self.meanwhile(partial(self._tables.put, table, rows, keeping, batch)))
+            self._tables.put(RECORDS_IN_CELLS if "cell" in records.columns else RECORDS, records, touched, batch)
+            for name, added in batch.new.items():
                 self._collections[name]["data_count"] += added
 
-        with self.atomic():
-            with self.meanwhile(count):
-                for name, folder in self._write("records", records, self.catalog).items():
-                    self._collections[name]["records"].append(folder)
-            if scattered := [name for name, entry in self._collections.items() if len(entry["records"]) > _MAX_WRITES]:
-                self.compact(scattered)
-
-    def replace_records(self, records: DataFrame, names: Iterable[str] | None = None) -> None:
-        """Make these the only records of the named collections, or of all."""
+    def replace_records(self, records: DataFrame, names: Iterable[str] | None = None, in_cells: bool = False) -> None:
+        """Make these the only records of the named collections, or of all.
+
+        They are saved in buckets by key or, ``in_cells``, in the order of their ``cell``. Then a large collection also
+        gets buckets that tell each key's cell.
+        """
         chosen = self._chosen(names)
+
+        def count(rows: DataFrame) -> None:
+            counts = dict(chosen.attach(rows).groupBy("collection_name").count().collect())
+            for name in chosen:
+                self._collections[name]["data_count"] = counts.get(name, 0)
+
         with self.atomic():
-            self._replace("records", records, chosen)
-            # Counting by file reads only the footers.
-            folder = F.regexp_extract("_metadata.file_path", "folder=([^/]+)/[^/]+$", 1)
-            counts = {} if self.is_empty(chosen) else dict(self.records(chosen).groupBy(folder).count().collect())
-            for name, spec in chosen.items():
-                self._collections[name]["data_count"] = counts.get(spec.folder, 0)
+            self._tables.forget(KEY_CELLS, chosen)
+            if in_cells:
+                self._tables.replace(RECORDS_IN_CELLS, records, chosen)
+                count(self.records(chosen))
+                counts = self._counts(chosen)
+                if large := chosen.where(lambda spec: self._tables.bits_for(spec, counts[spec.name]) > 0):
+                    self.replace_table(KEY_CELLS, self.records(large), large)
+            else:
+                count(records)
+                self.replace_table(RECORDS, records, chosen)
+            for table in _DERIVED:
+                if keeping := self.having(table, chosen):
+                    self.derive(table, keeping)
 
     def compact(self, names: Iterable[str] | None = None) -> None:
-        """Rewrite collections as one folder each, so that reading them needs no merge."""
+        """Rewrite collections whole, so that no changes are left to merge. Nothing else ever rewrites a collection."""
+        chosen, indexed = self._chosen(names), self.indexed
+        with self.atomic():
+            for in_cells in (False, True):
+                if some := [name for name in chosen if (name in indexed) == in_cells]:
+                    self.replace_records(self.records(some), some, in_cells)
+
+    # Further tables of the collections
+
+    def having(self, table: Table, names: Iterable[str] | None = None) -> Catalog:
+        """Those of the named collections, or of all, that keep a table."""
+        return self._chosen(names).where(lambda spec: self._tables.has(table, spec.name))
+
+    def table(self, table: Table, names: Iterable[str] | None = None) -> DataFrame:
+        return self._current(table, self._chosen(names))
+
+    def replace_table(self, table: Table, rows: DataFrame, names: Iterable[str] | None = None) -> None:
+        """Make these a table's only rows for the named collections, or for all."""
+        chosen = self._chosen(names)
+        with self.atomic():
+            self._tables.replace(table, rows, chosen, self._counts(chosen) if "record_key" in table.columns else None)
+
+    def put_rows(self, table: Table, rows: DataFrame) -> None:
+        """Save rows in place of all that a table holds for their keys."""
+        batch = self._tables.batch_of(rows, self.catalog, F.lit(False))
+        with self.atomic():
+            self._tables.put(table, rows, self._chosen(batch.counts), batch)
+
+    def derive(self, table: Table, names: Iterable[str]) -> None:
+        """Build codes or postings from the records. From then on, every write keeps them current."""
         chosen = self._chosen(names)
-        self.replace_records(self.records(chosen), chosen)
+        with self.atomic():
+            self._tables.replace(table, self._derived_rows(table, self.records(chosen), chosen), chosen)
 
     @property
     def indexed(self) -> Catalog:
         """The collections that have an approximate index."""
-        return self.catalog.where(lambda spec: bool(self._collections[spec.name]["cells"]))
+        return self.having(CELLS)
 
     def index(self, names: Iterable[str] | None = None) -> Partition:
         """The saved cells and the records in them. A filter on ``cell`` reads just that part of the files."""
@@ -250,11 +241,10 @@ class Namespace:
         return Partition(self.records(chosen).where("cell is not null"), self.cells(chosen))
 
     def cells(self, names: Iterable[str] | None = None) -> DataFrame:
-        folders = [folder for name in self._chosen(names) for folder in self._collections[name]["cells"]]
-        return self._read("cells", folders)
+        return self.table(CELLS, names)
 
     def replace_cells(self, cells: DataFrame, names: Iterable[str]) -> None:
-        self._replace("cells", cells, self._chosen(names))
+        self.replace_table(CELLS, cells, names)
 
     # Results of jobs
 
@@ -281,6 +271,11 @@ class Namespace:
             reports[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
         return saved
 
+    def forget_report(self, name: str) -> None:
+        """Let go of a saved result, if there is one; see ``unused_folders``."""
+        with self.atomic():
+            self._manifest.state["reports"].pop(name, None)
+
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add refused rows to a report. Repeats are dropped when it is read, so adding never reads what is there."""
         with self.atomic():
@@ -294,9 +289,9 @@ class Namespace:
             for name in [name for name, report in reports.items() if report.get("is_quarantine")]:
                 del reports[name]
 
-    def progress(self, job: str) -> int:
-        """The last batch that a job has finished, or -1."""
-        return self._manifest.state["progress"].get(job, -1)
+    def progress(self, job: str, default: int = -1) -> int:
+        """The last batch that a job has finished."""
+        return self._manifest.state["progress"].get(job, default)
 
     def set_progress(self, job: str, batch: int) -> None:
         with self.atomic():
@@ -311,22 +306,22 @@ class Namespace:
     def left_behind(self, dropped: Catalog) -> list[tuple[str, str, int]]:
         """The collection, path and bytes of each folder that dropped collections still have in storage."""
         owners = {f"folder={spec.folder}": name for name, spec in dropped.items()}
-        owned = ((owners.get(folder.rpartition("/")[2]), folder) for folder in self._unused())
+        owned = ((owners.get(folder.rpartition("/")[2].partition(".")[0]), folder) for folder in self._unused())
         return [(name, self.folder / folder, self.folder.size_of(folder)) for name, folder in owned if name is not None]
 
     def _unused(self) -> list[str]:
-        found = [*_COLUMNS, "reports"]
+        found = [*(table.name for table in tables.TABLES), "reports"]
         for _ in range(2):
             found = [f"{parent}/{name}" for parent in found for name in self.folder.names_in(parent)]
         return sorted(folder for folder in set(found) - self._current_folders() if not folder.endswith("_SUCCESS"))
 
     def _current_folders(self) -> set[str]:
-        lists = [entry[table] for entry in self._collections.values() for table in _COLUMNS]
+        lists = [self._tables.all_folders(name) for name in self._collections]
         lists += [report["folders"] for report in self._manifest.state["reports"].values()]
         return {folder for folders in lists for folder in folders}
 
     def _remove_dropped(self) -> None:
-        made = {folder for name in self._dropped for folder in self._made[name]}
+        made = {folder for name in self._dropped for folder in self._tables.made[name]}
         for folder in made - self._current_folders():
             self.folder.remove(folder)
         self._dropped.clear()
@@ -334,29 +329,31 @@ class Namespace:
     def _chosen(self, names: Iterable[str] | None) -> Catalog:
         return self.catalog if names is None else self.catalog.only(names)
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS[table].items())
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self.folder / folder for folder in folders))
-
-    def _write(self, table: str, rows: DataFrame, catalog: Catalog) -> dict[str, str]:
-        """Write rows to new folders, and return the folder of each collection that had any."""
-        number, write = self._manifest.next_write()
-        values = {name: name for name in rows.columns} | {"write_number": number}
-        columns = [f"cast({values.get(name, 'null')} as {kind}) as {name}" for name, kind in _COLUMNS[table].items()]
-        writer = by_collection(rows.selectExpr(*columns), catalog, *_SORT_ORDER[table])
-        writer.options(**(_KEY_FILTERS if "cell" in rows.columns else {})).parquet(self.folder / f"{table}/{write}")
-
-        owners = {f"folder={spec.folder}": name for name, spec in catalog.items()}
-        written = owners.keys() & self.folder.names_in(f"{table}/{write}")
-        folders = {owners[folder]: f"{table}/{write}/{folder}" for folder in written}
-        for name, folder in folders.items():
-            self._made[name].append(folder)
-        return folders
-
-    def _replace(self, table: str, rows: DataFrame, catalog: Catalog) -> None:
-        with self.atomic():
-            folders = self._write(table, rows, catalog)
-            for name in catalog:
-                self._collections[name][table] = [folders[name]] if name in folders else []
+    def _counts(self, names: Iterable[str]) -> dict[str, int]:
+        return {name: self._collections[name]["data_count"] for name in names}
+
+    def _current(self, table: Table, chosen: Catalog, keys: Keys | None = None) -> DataFrame:
+        """A table's rows; given ``keys``, at least theirs."""
+        located = self.having(KEY_CELLS, chosen) if table is RECORDS and keys is not None else []
+        base = self._tables.read(table, BASE, [name for name in chosen if name not in located], keys)
+        if located:
+            base = base.unionByName(self._from_cells(located, keys))
+        return self._tables.with_changes(table, base, chosen, keys)
+
+    def _from_cells(self, located: Catalog, keys: Keys) -> DataFrame:
+        """Of records that are saved in cell order, those in the cells that hold any of the keys."""
+        homes = restrict(self._tables.read(KEY_CELLS, BASE, located, keys), keys.frame, size=keys.size)
+        cellless = F.expr("collect_set(if(cell is null, collection_name, null))")
+        homes, totals = observed_checkpoint(homes.select(*CELL).distinct(), cellless=cellless)
+        base = self._tables.read(RECORDS, BASE, located, keys)
+        return in_groups(base, homes.dropna()).union(base.where(F.isnull("cell") & in_collections(totals["cellless"])))
+
+    def _derived(self, records: DataFrame, chosen: Catalog) -> Iterator[tuple[Table, DataFrame, Catalog]]:
+        for table in _DERIVED:
+            if keeping := self.having(table, chosen):
+                yield table, self._derived_rows(table, records, keeping), keeping
+
+    def _derived_rows(self, table: Table, records: DataFrame, catalog: Catalog) -> DataFrame:
+        if table is tables.CODES:
+            return encode(records, self.table(tables.CODEBOOKS, catalog), catalog)
+        return key_postings(records) if table is tables.KEY_POSTINGS else attribute_postings(records)

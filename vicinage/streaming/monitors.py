@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vicinage.catalog import is_among
-from vicinage.operators.lookups import few_keys
-from vicinage.operators.skew import restrict
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import IS_VECTOR_WRITE, accepted, check_writes
-from vicinage.session import observed_checkpoint
+from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
+from vicinage.sources.tables import FIRST_DAYS
 from vicinage.streaming.sink import into_namespace
 
 WRITE_RATES, RECORD_COUNTS = "write_rates", "record_counts"
-_FIRST_DAYS, _STORED_KEYS, _STORED_COUNTS = "first_days", "stored_keys", "stored_counts"
+_STORED_COUNTS = "stored_counts"
 
 WRITE_RATES_SCHEMA = """collection_name string, hour_start timestamp_ntz, write_count bigint, vector_count bigint,
     rejected bigint, late_count bigint"""
 RECORD_COUNTS_SCHEMA = "collection_name string, log_day date, new_records bigint, data_count bigint"
-_FIRST_DAYS_SCHEMA = "collection_name string, record_key string, log_day date, earlier_guess date"
-
-# The keys that batches add are gathered this often, so that no batch has more folders than this to look into.
-_BATCHES_PER_MERGE = 16
 
 
 def write_rate_stream(namespace: Namespace, writes: DataFrame) -> DataStreamWriter:
@@ -63,23 +57,17 @@ def record_count_stream(namespace: Namespace, writes: DataFrame, stored: DataFra
     """
     catalog, day = namespace.catalog, ["collection_name", "log_day"]
     if namespace.progress("record_counts") < 0:
-        # In key order, so that a small batch reads only the pages that can hold its keys.
-        keys = namespace.save_report(_STORED_KEYS, catalog.attach(stored).select(*RECORD).orderBy("record_key"))
-        namespace.save_report(_STORED_COUNTS, keys.groupBy("collection_name").count())
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy(*RECORD).agg(F.expr("min(log_day) as log_day"))
-        seen, totals = observed_checkpoint(earliest, rows=F.count("*"))
-        # Stored keys count as born before any day.
-        born = namespace.report(_FIRST_DAYS, _FIRST_DAYS_SCHEMA).select(*RECORD, "log_day")
-        born = born.unionByName(namespace.report(_STORED_KEYS).selectExpr(*RECORD, "date '-9999-01-01' as log_day"))
-        if (keys := few_keys(seen, totals["rows"])) is not None:
-            born = born.where(is_among("record_key", keys))
-        known = restrict(born, seen.select(*RECORD)).groupBy(*RECORD).agg(F.expr("min(log_day) as earlier_guess"))
-        moved = seen.join(known, RECORD, "left").where("earlier_guess is null or log_day < earlier_guess")
-        moved = namespace.save_report(_FIRST_DAYS, moved.sortWithinPartitions("record_key"), append=True)
-        if (batch_id + 1) % _BATCHES_PER_MERGE == 0:
-            namespace.save_report(_FIRST_DAYS, namespace.report(_FIRST_DAYS).orderBy("record_key"))
+        keys = catalog.attach(stored).select(*RECORD)
+        with namespace.atomic():
+            namespace.put_rows(FIRST_DAYS, keys)
+            namespace.save_report(_STORED_COUNTS, keys.groupBy("collection_name").count())
+
+    def count(batch: DataFrame, _: int) -> None:
+        seen, born = namespace.look_up(batch.groupBy(*RECORD).agg(F.expr("min(log_day) as log_day")), FIRST_DAYS)
+        # Stored keys have no day, and count as born before any.
+        known = born.selectExpr(*RECORD, "coalesce(log_day, date '-9999-01-01') as earlier_guess")
+        moved = checkpoint(seen.join(known, RECORD, "left").where("earlier_guess is null or log_day < earlier_guess"))
+        namespace.put_rows(FIRST_DAYS, moved)
 
         corrections = "stack(2, log_day, 1L, earlier_guess, -1L) as (log_day, new_records)"
         changes = moved.selectExpr("collection_name", corrections)
