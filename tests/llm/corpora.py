@@ -58,7 +58,7 @@ def in_order(rows) -> list[tuple]:
 
 def sql_result(folder: str, sql: str) -> list[tuple]:
     connection = duckdb.connect()
-    for table in ("documents", "embeddings", "labels", "pages"):
+    for table in ("benchmark", "documents", "embeddings", "labels", "pages"):
         connection.sql(f"CREATE VIEW {table} AS FROM '{Path(folder, f'{table}.parquet')}'")
     rows = connection.sql(sql).fetchall()
     assert rows

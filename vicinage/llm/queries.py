@@ -1,10 +1,15 @@
 """Each corpus operator run over a folder of tables, with digests in place of its long outputs."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.llm import recipe
+from vicinage.llm.best_fit import cut_pieces, place_pieces
+from vicinage.llm.clustering import cluster_vectors, whole_vectors
 from vicinage.llm.exact_dedup import exact_duplicate_groups
+from vicinage.llm.lexical_search import ranked_search
 from vicinage.llm.mixing import sampling_plan
 from vicinage.llm.pii import KINDS, find_personal_data
 from vicinage.llm.recipe import read_table
@@ -93,3 +98,31 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = quantize(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", recipe.QUANTIZATION_SCALE)
     queries = vectors.where(F.col("id") % recipe.QUERY_EVERY == 0)
     return top_k(queries, vectors, recipe.NEIGHBOURS, exclude_self=True).withColumnRenamed("id", "vec_id")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its terms best."""
+    items = read_table(spark, sf_dir, "benchmark").selectExpr("item_id as query_id", "text")
+    hits = ranked_search(read_table(spark, sf_dir, "documents"), items, recipe.SEARCH_HITS)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def best_fit_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences as can hold them uncut, with a checksum of each piece's ids."""
+    docs, capacity = read_table(spark, sf_dir, "documents"), recipe.SEQUENCE_TOKENS
+    pieces = cut_pieces(docs, recipe.tokenizer_path(), recipe.BEST_FIT_END_ID, capacity, by_word=True)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's cluster and distance, with its cluster's and the total inertia and a digest of its centroid."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = whole_vectors(embeddings, "vec_id", "embedding", recipe.EMBEDDING_DIM, recipe.QUANTIZATION_SCALE)
+    found = cluster_vectors(vectors, recipe.CLUSTERS, recipe.CLUSTER_ROUNDS, recipe.CLUSTER_SEED)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    figures = {
+        "cluster_inertia": F.get(F.lit(found.inertias).cast("array<long>"), "cluster"),
+        "inertia": F.lit(found.inertia).cast("long"),
+        "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+    }
+    return found.members.withColumnRenamed("id", "vec_id").withColumns(figures)

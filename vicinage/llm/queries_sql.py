@@ -43,3 +43,23 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+_TERMS = r"""unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+RANKED_DOCUMENTS = f"""
+WITH counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+corpus AS (SELECT count(*) AS documents, sum(n) AS terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, documents),
+dampings AS (SELECT doc_id, 100 - 25 + 25 * n * documents // terms AS m FROM lengths, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN dampings USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""

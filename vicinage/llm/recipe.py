@@ -36,9 +36,14 @@ TOPIC_KEYWORDS = {
 
 # This tokenizer drops white space and ends a token at every word, so it can be applied word by word.
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
+BEST_FIT_END_ID = 0
 
 QUANTIZATION_SCALE, QUERY_EVERY, NEIGHBOURS = 256, 50, 5
 
+SEARCH_HITS = 20
+
+EMBEDDING_DIM, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 64, 40, 5, 2
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,6 +71,9 @@ def margins(docs: DataFrame) -> list[Margin]:
     ]
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, path, END_ID, SEQUENCE_TOKENS, by_word=True)
+    return pack_documents(docs, tokenizer_path(tokenizer_dir), END_ID, SEQUENCE_TOKENS, by_word=True)
