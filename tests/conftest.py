@@ -1,12 +1,13 @@
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.sample_tables import write_sample_tables
 from vicinage import Namespace, get_session, settings
+from vicinage.settings import Setting
 
 # Limits so low that a few hundred rows take the routes meant for billions.
 TIGHT_LIMITS = {
@@ -50,14 +51,20 @@ def namespace(spark, tmp_path) -> Namespace:
 
 
 @contextmanager
-def tightly_limited(spark: SparkSession) -> Iterator[None]:
-    for setting, value in TIGHT_LIMITS.items():
-        spark.conf.set(setting.key, value)
+def configured(spark: SparkSession, values: Mapping[Setting | str, object]) -> Iterator[None]:
+    """Change limits of the library, or options of Spark, for the length of the block."""
+    keyed = {getattr(setting, "key", setting): value for setting, value in values.items()}
+    for key, value in keyed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for setting in TIGHT_LIMITS:
-            spark.conf.unset(setting.key)
+        for key in keyed:
+            spark.conf.unset(key)
+
+
+def tightly_limited(spark: SparkSession) -> AbstractContextManager:
+    return configured(spark, TIGHT_LIMITS)
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 """Build and inspect small frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -27,11 +29,50 @@ def write_tables(spark: SparkSession, folder: Path, **tables: list[tuple]) -> st
     return str(folder)
 
 
+def _operators(plan) -> Iterator:
+    yield plan
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _operators(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _operators(plan.plan())
+    for number in range(plan.children().size()):
+        yield from _operators(plan.children().apply(number))
+
+
+def _measured(rows: DataFrame, operator: str, metric: str) -> int:
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    wanted = (plan for plan in _operators(execution.executedPlan()) if plan.getClass().getSimpleName() == operator)
+    return sum(plan.metrics().apply(metric).value() for plan in wanted)
+
+
 def rows_read(rows: DataFrame) -> int:
-    """Run a frame that has no shuffle, and return how many rows its scans took from the files."""
-    rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+    """Run a frame, and return how many rows its scans took from Parquet files."""
+    return _measured(rows, "FileSourceScanExec", "numOutputRows")
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a frame, and return how many rows entered its shuffles."""
+    return _measured(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+@contextmanager
+def file_traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the bytes that it has ``read`` and ``written`` in any files, checkpoints included."""
+
+    def so_far(counter: str) -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong(counter)
+
+    traffic = SimpleNamespace(read=-so_far("bytesRead"), written=-so_far("bytesWritten"))
+    # Hadoop does not count vectored reads.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        yield traffic
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    traffic.read += so_far("bytesRead")
+    traffic.written += so_far("bytesWritten")
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -24,7 +24,7 @@ def few_keys(rows: DataFrame, count: int) -> list[str] | None:
 def _asked(lookups: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lookups, computed once, and the records that they name."""
     lookups, size = measured_checkpoint(lookups)
-    return lookups, restrict(records, lookups.select(*RECORD), size=size)
+    return lookups, restrict(records, lookups.select(*RECORD), size=size, is_even=True)
 
 
 def _with_field_map(records: DataFrame) -> DataFrame:

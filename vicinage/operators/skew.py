@@ -65,24 +65,33 @@ def fits_broadcast(frame: DataFrame, size: int | None = None) -> bool:
     return (size is not None and size <= limit) or measure(frame) <= limit
 
 
-def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi", size: int | None = None) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows whose key is among ``keys``, without a shuffle. If those are many, a few other rows come along."""
+    if fits_broadcast(keys, size):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return BloomFilter(keys, keys.count()).possible(rows)
+
+
+def restrict(
+    rows: DataFrame, keys: DataFrame, how: str = "left_semi", size: int | None = None, is_even: bool = False
+) -> DataFrame:
     """The rows whose key is among ``keys`` (with ``left_anti``: is not).
 
     Few keys leave the rows unshuffled. Of more, a Bloom filter is broadcast, and only the rows that pass it are
-    shuffled. That join has nothing between it and its shuffles, so adaptive execution splits a hot key's rows.
+    shuffled, those of a hot key in parts. If their spread over the keys ``is_even``, hot keys need not be looked for.
     """
     if fits_broadcast(keys, size):
         return rows.join(F.broadcast(keys), keys.columns, how)
     keys, totals = observed_checkpoint(keys.distinct(), rows=F.count("*"))
     bloom = BloomFilter(keys, totals["rows"])
-    joined = bloom.possible(rows).join(keys, keys.columns, how)
+    possible = bloom.possible(rows)
+    joined = possible.join(keys, keys.columns, how) if is_even else salted_join(possible, keys, keys.columns, how)
     return joined if how == "left_semi" else joined.unionByName(bloom.impossible(rows))
 
 
 def row_hash(frame: DataFrame) -> str:
     """SQL for a salt that a retried task computes again the same, as a random one would not be."""
-    hashable = ", ".join(f"`{field.name}`" for field in frame.schema if not isinstance(field.dataType, MapType))
-    return f"hash({hashable})"
+    return f"hash({', '.join(f'`{name}`' for name, kind in frame.dtypes if 'map<' not in kind)})"
 
 
 def uniform_sql(*keys: str) -> str:
@@ -93,7 +102,7 @@ def uniform_sql(*keys: str) -> str:
 def salted_join(
     many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", multiplies: bool = False
 ) -> DataFrame:
-    """An inner or left join that splits the hot keys of ``many`` and repeats their rows of ``other``.
+    """An inner, left, semi or anti join that splits the hot keys of ``many`` and repeats their rows of ``other``.
 
     Say that it ``multiplies`` if a key can be hot on both sides. Spark sizes tasks by their input, which then tells
     nothing about the output; so keys are split far sooner, and the parts are kept from being merged again.
@@ -139,7 +148,7 @@ def sparse_join(
     if fits_broadcast(other, size):
         return many.join(F.broadcast(other), list(on), how)
     bloom = BloomFilter(other.select(*on), other.count())
-    joined = bloom.possible(many).join(other, list(on), how)
+    joined = salted_join(bloom.possible(many), other, on, how)
     return joined if how == "inner" else joined.unionByName(bloom.impossible(many), allowMissingColumns=True)
 
 

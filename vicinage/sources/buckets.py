@@ -48,6 +48,10 @@ class Keys(NamedTuple):
     few: list[str] | None = None
     """The keys themselves, if they are few enough to be a filter too."""
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Those rows of a saved table that have one of these keys."""
+        return restrict(rows, self.frame, size=self.size, is_even=True)
+
 
 class Batch(NamedTuple):
     """Keys to be written, and by collection their ``counts``, their ``sizes`` in bytes and how many are ``new``."""
@@ -171,7 +175,7 @@ class BucketedTables:
         changes = self.read(table, CHANGES, changed, keys)
         size = sum(self._tables(name)[table.name]["changed_bytes"] for name in changed)
         overridden = changes.select(*RECORD) if table.is_unique else changes.select(*RECORD).distinct()
-        return restrict(base, overridden, "left_anti", size).unionByName(changes)
+        return restrict(base, overridden, "left_anti", size, is_even=True).unionByName(changes)
 
     def replace(self, table: Table, rows: DataFrame, catalog: Catalog, counts: Mapping[str, int] | None = None) -> None:
         """Make the rows the whole table. Given each collection's ``counts`` of records, they are cut into buckets."""
@@ -184,8 +188,8 @@ class BucketedTables:
         """Make the rows those of the batch's keys, each of which must have one. The first rows become the base."""
         rows, keys, bits = table.conform(rows), batch.keys, {}
         if outdated := set(self.folders(table, CHANGES, catalog, keys)):
-            untouched = restrict(self.read(table, CHANGES, catalog, keys), keys.frame, "left_anti", keys.size)
-            rows = rows.unionByName(untouched)
+            earlier = self.read(table, CHANGES, catalog, keys)
+            rows = rows.unionByName(restrict(earlier, keys.frame, "left_anti", keys.size, is_even=True))
         for name, spec in catalog.items():
             saved = self._tables(name).setdefault(table.name, _unchanged([]))
             stored = self._manifest.state["collections"][name]["data_count"] or math.inf

@@ -29,7 +29,6 @@ from vicinage.operators.codes import encode
 from vicinage.operators.postings import attribute_postings, key_postings
 from vicinage.operators.profiles import describe
 from vicinage.operators.pruning import in_groups
-from vicinage.operators.skew import restrict
 from vicinage.operators.upserts import RECORD
 from vicinage.operators.validation import distinct_rows
 from vicinage.session import empty_frame, observed_checkpoint
@@ -144,7 +143,7 @@ class Namespace:
     def look_up(self, rows: DataFrame, table: Table = RECORDS) -> tuple[DataFrame, DataFrame]:
         """Rows that name records, now computed once, and what a table holds for those. Other buckets are not read."""
         rows, keys = self._tables.asked_keys(rows, self.catalog)
-        return rows, restrict(self._current(table, self._chosen(keys.buckets), keys), keys.frame, size=keys.size)
+        return rows, keys.select(self._current(table, self._chosen(keys.buckets), keys))
 
     def is_empty(self, names: Iterable[str] | None = None) -> bool:
         return not self._tables.folders(RECORDS, BASE, self._chosen(names))
@@ -342,7 +341,7 @@ class Namespace:
 
     def _from_cells(self, located: Catalog, keys: Keys) -> DataFrame:
         """Of records that are saved in cell order, those in the cells that hold any of the keys."""
-        homes = restrict(self._tables.read(KEY_CELLS, BASE, located, keys), keys.frame, size=keys.size)
+        homes = keys.select(self._tables.read(KEY_CELLS, BASE, located, keys))
         cellless = F.expr("collect_set(if(cell is null, collection_name, null))")
         homes, totals = observed_checkpoint(homes.select(*CELL).distinct(), cellless=cellless)
         base = self._tables.read(RECORDS, BASE, located, keys)
