@@ -23,5 +23,11 @@ def test_chains_stars_and_random_graphs(spark, any_limits):
     assert found == classes(links)
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark):
+    labels = connected_components(spark.range(200).selectExpr("id as a", "id + 1 as b"))
+    assert labels.select("component").distinct().count() == 1
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63
+
+
 def test_no_links(spark):
     assert connected_components(frame(spark, "a string, b string", [])).isEmpty()

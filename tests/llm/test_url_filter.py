@@ -1,7 +1,11 @@
+import random
 import re
 
+from tests.conftest import configured
 from tests.frames import frame, physical_plan
 from tests.llm.corpora import in_order, sql_result, tuples, with_clashing_columns
+from tests.llm.test_components import classes
+from vicinage import settings
 from vicinage.llm import queries, recipe
 from vicinage.llm.url_filter import RULES, filter_urls
 
@@ -62,6 +66,35 @@ def test_blocks_reach_all_aliases_but_those_allowed_outright(spark, any_limits):
     assert all("://bad.test/" in row.blocked_alias for row in verdicts if row.blocked_alias)
 
 
+def test_blocks_spread_over_a_random_graph_as_in_a_plain_search(spark):
+    draw = random.Random(0)
+    starts = draw.choices(["a.net/", "b.com/de/", "b.com/fr/", "example.org/es/"], [20, 1, 2, 1], k=400)
+    urls = [f"http://{start}{number}" for number, start in enumerate(starts)]
+    canonicals = {url: draw.choice(urls) for url in draw.sample(urls[:300], 120)}
+    redirects = [tuple(draw.sample(urls, 2)) for _ in range(70)]
+    html = {url: f'<link rel="canonical" href="{target}">' for url, target in canonicals.items()}
+
+    aliases, expected = {url: alike for alike in classes([*canonicals.items(), *redirects]) for url in alike}, []
+    for page_id, url in enumerate(urls[:300]):
+        *_, rule, action = plain_verdict(url, recipe.URL_RULES)
+        blocked = [other for other in aliases.get(url, ()) if plain_verdict(other, recipe.URL_RULES)[3] == "block"]
+        expected.append((page_id, "block", min(blocked)) if blocked and not rule else (page_id, action, None))
+    pages = frame(spark, PAGES, [(page_id, url, html.get(url)) for page_id, url in enumerate(urls[:300])])
+    verdicts = filter_urls(pages, recipe.url_rules(spark), frame(spark, "url string, target string", redirects))
+    assert tuples(verdicts.select("page_id", "verdict", "blocked_alias")) == in_order(expected)
+    assert 20 < sum(alias is not None for *_, alias in expected) < 200
+
+
+def test_a_block_reaches_the_far_end_of_a_chain_of_100_000_canonical_links(spark):
+    url, link = "'http://chain.test/' || id as url", "'<link rel=canonical href=/' || (id + 1) || '>' as html"
+    pages = spark.range(100_000).selectExpr("id as page_id", url, link)
+    # With this limit the first steps shuffle their joins, and the later ones broadcast.
+    with configured(spark, {settings.BROADCAST_BYTES: 1 << 20}):
+        verdicts = filter_urls(pages, frame(spark, RULES, [("block", "chain.test", "/0")]))
+        counted = tuples(verdicts.groupBy("verdict", "blocked_alias").count())
+    assert counted == [("block", "http://chain.test/0", 99_999), ("block", None, 1)]
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(frame(spark, PAGES, []), recipe.url_rules(spark)).isEmpty()
     (row,) = filter_urls(frame(spark, PAGES, [(1, "http://a.org/")]), frame(spark, RULES, [])).collect()

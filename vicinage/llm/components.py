@@ -8,7 +8,7 @@ choosing leaders aggregates before its shuffle, and renaming salts the nodes tha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.operators.skew import balanced_join, measured_checkpoint
+from vicinage.operators.skew import balanced_join, loop_checkpoint
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -25,21 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links are undirected. Repeated links count once; loops and links with a null end are ignored.
     """
-    links, size = measured_checkpoint(_distinct_links(links))
+    links, size = loop_checkpoint(_distinct_links(links))
     levels = []
     while size:
         seed = len(levels)
         leader = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) as leader"
         offers = links.selectExpr("explode(array(a, b)) as node", leader)
         best = F.expr(f"min_by(leader, xxhash64({seed}, leader)) as component")
-        levels.append(level := measured_checkpoint(offers.groupBy("node").agg(best)))
-        links, size = measured_checkpoint(_distinct_links(_rename(_rename(links, "a", *level), "b", *level)))
+        levels.append(level := loop_checkpoint(offers.groupBy("node").agg(best)))
+        links, size = loop_checkpoint(_distinct_links(_rename(_rename(links, "a", *level), "b", *level)))
     if not levels:
         return links.toDF("node", "component")
 
     labels, size = levels.pop()
     for leaders, _ in reversed(levels):
-        labels, size = measured_checkpoint(_rename(leaders, "component", labels, size))
+        labels, size = loop_checkpoint(_rename(leaders, "component", labels, size))
     return labels
 
 
