@@ -3,11 +3,15 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
+import pytest
 
 from tests.frames import frame, physical_plan
 from tests.llm.corpora import documents, in_order, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries
-from vicinage.llm.pii import find_personal_data
+from vicinage.llm.pii import Bootstrap, find_personal_data
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,6 +87,49 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_step_by_step(spark, any_
     assert confidence["0800-555-99"] < confidence["555-0170"] < confidence["+1 202 555 0100"] == 1
 
 
+def plain_bootstrap(notes: list[list[str]], rule: Bootstrap) -> dict[str, tuple[float, str]]:
+    """The confidence and kind of every identifier found, in notes of two words, an identifier, and further words."""
+    enclosed, phrases = defaultdict(list), Counter()
+    for first, second, value, *rest in notes:
+        phrases.update([first, second, *rest, *map(" ".join, pairwise([first, second, *rest]))])
+        for pattern in (f"{second} _", f"{first} {second} _", f"_ {rest[0]}", f"_ {rest[0]} {rest[1]}"):
+            enclosed[pattern].append(value)
+    graph = [set(held) for cue, held in enclosed.items() if len(held) >= rule.min_cue_rate * phrases[cue.strip("_ ")]]
+    known = {note[2]: (1.0, kind) for note in notes for kind, *_ in plain_spans(note[2])}
+    while True:
+        claims = defaultdict(list)
+        for values, kind in ((values, kind) for values in graph for kind in FORMS):
+            sure = [known[value][0] for value in values & known.keys() if known[value][1] == kind]
+            if len(sure) >= rule.min_support and (confidence := sum(sure) / (len(values) + 1)) >= rule.min_confidence:
+                for value in values - known.keys():
+                    claims[value].append((confidence, kind))
+        if not claims:
+            return known
+        known |= {value: max(offers) for value, offers in claims.items()}
+
+
+def test_bootstrapping_over_random_notes_equals_a_plain_loop(spark):
+    draw, rule, notes = random.Random(1), Bootstrap(min_confidence=0.593, min_cue_rate=0.3), []
+    cues = [(cue, draw.choice(["u{}@example.org", "192.0.2.{}"]), draw.random()) for cue in prose(0, 60).split()]
+    for number in range(900):
+        cue, form, share = draw.choice(cues)
+        value = form.format(draw.randrange(200)) if draw.random() < share else f"ID-70{draw.randrange(10, 80)}"
+        notes.append([draw.choice(["see", "ask", "use"]), cue, value, *prose(number, 4).split()])
+    spans = find_personal_data(documents(spark, [(n, " ".join(note)) for n, note in enumerate(notes)]), bootstrap=rule)
+    found, expected = {span.value: span for span in spans.collect()}, plain_bootstrap(notes, rule)
+    assert {value: span.kind for value, span in found.items()} == {value: kind for value, (_, kind) in expected.items()}
+    assert [found[value].confidence for value in expected] == pytest.approx([sure for sure, _ in expected.values()])
+    assert 10 < sum(span.learned for span in found.values()) < 70
+
+
+def test_cue_words_count_whole_however_long_or_far_away(spark):
+    long_word, rule = "rückruf" * 30, "." * 200
+    values = [*(f"+1 202 555 01{n:02d}" for n in range(8)), "555-0170"]
+    notes = [f"hotline {rule} {value}" for value in values] + [f"a{long_word} 192.0.2.{n}" for n in range(8)]
+    notes += [f"a{long_word} node-0017", f"b{long_word} node-0018"]
+    assert learned(find_personal_data(documents(spark, list(enumerate(notes))))) == {"555-0170": "phone", "node-0017": "ip"}
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.llm.texts import DOCUMENT, text_hash, whole_text
-from vicinage.operators.skew import balanced_join, fits_broadcast, measured_checkpoint
+from vicinage.operators.skew import balanced_join, measured_checkpoint, probably_among
 from vicinage.session import checkpoint
 
 # The forms of the seed kinds. Look-behinds and possessive repeats keep the search linear, and off the call stack,
@@ -33,8 +33,8 @@ _IDENTIFIER = (
 )
 _SIGN_OF_IDENTIFIER = r"[0-9@]|[\[(]at[\])]"
 
-# Enough characters beside an identifier to hold the two words that a pattern takes.
-_CONTEXT_CHARS = 80
+# A text up to the end of its second word, however long the words are and whatever lies between them.
+_TWO_WORDS = r"^(?:\P{L}*+\p{L}++){1,2}"
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,8 @@ def _matches(docs: DataFrame) -> DataFrame:
     found = texts.select(*DOCUMENT, F.inline(searches)).withColumn("next", F.slice("gaps", 2, F.size("values")))
     matches = found.selectExpr(*DOCUMENT, "kind", "posexplode(arrays_zip(values, gaps, next)) as (place, hit)")
 
-    before = F.reverse(_words(F.right("hit.gaps", F.lit(_CONTEXT_CHARS)))).alias("before")
-    after = _words(F.left("hit.next", F.lit(_CONTEXT_CHARS))).alias("after")
+    before = F.reverse(_words(F.reverse(F.regexp_extract(F.reverse("hit.gaps"), _TWO_WORDS, 0)))).alias("before")
+    after = _words(F.regexp_extract("hit.next", _TWO_WORDS, 0)).alias("after")
     patterns = """array_compact(array(
         get(before, 0) || ' _', get(before, 1) || ' ' || get(before, 0) || ' _',
         '_ ' || get(after, 0), '_ ' || get(after, 0) || ' ' || get(after, 1))) as patterns"""
@@ -113,13 +113,11 @@ def _mentions(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _phrase_counts(docs: DataFrame, phrases: DataFrame, size: int) -> DataFrame:
-    """How often the hashed phrases, of one or two words, occur in the whole corpus."""
+    """How often the hashed phrases, of one or two words, occur in the whole corpus. Hardly any others are counted."""
     words = docs.select(_words(whole_text()).alias("words")).withColumn("next", F.slice("words", 2, F.size("words")))
     pairs = words.selectExpr("inline(arrays_zip(words, next)) as (word, following)")
     found = pairs.selectExpr("stack(2, xxhash64(word), nvl2(following, xxhash64(word, following), null)) as phrase")
-    if fits_broadcast(phrases, size):
-        found = found.join(F.broadcast(phrases), "phrase", "left_semi")
-    return found.groupBy("phrase").agg(F.count("*").alias("occurrences"))
+    return probably_among(found, phrases, size).groupBy("phrase").agg(F.count("*").alias("occurrences"))
 
 
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
