@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.conftest import configured
+from tests.frames import rows_shuffled
 from tests.llm.corpora import documents, in_order, odd_documents, prose, sql_result, tuples, with_clashing_columns
-from vicinage.llm import queries, queries_sql
+from vicinage.llm import queries, queries_sql, substrings
 from vicinage.llm.substrings import ReferenceBlock, duplicate_spans, remove_duplicate_spans
 
 
@@ -65,6 +67,15 @@ def test_a_common_passage_costs_few_spans_per_copy(spark):
     assert all(span.source_id < span.doc_id for span in spans)
 
 
+def test_untouched_texts_are_not_shuffled_where_nothing_can_be_broadcast(spark, tight_limits):
+    rows = [(n, prose(n, 60)) for n in range(2_000)] + [(2_000 + n, prose(n, 55)) for n in range(10)]
+    docs = documents(spark, rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cleaned, blocks = remove_duplicate_spans(docs), substrings._blocks(substrings._texts(docs), 50, 512)
+        assert 20 <= rows_shuffled(cleaned) < 100 and 40 <= rows_shuffled(blocks) < 100
+    assert tuples(cleaned) == plain_removal(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_duplicate_spans(documents(spark, [])).isEmpty()
 

@@ -10,6 +10,8 @@ A document is factored greedily against reference blocks from documents with sma
 3. Each block is paired with one earlier block for each of its windows, never with all of them, so a passage that a
    third of the corpus repeats costs one pair per copy.
 4. The parse compares the words themselves; hashes only choose the pairs.
+
+A text that shares no anchor is never shuffled: a broadcast list or Bloom filter of the others keeps it in place.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.llm.texts import DOCUMENT, arrow_schema, batch_of, rows_of, small_batches, text_bytes, text_hash
-from vicinage.operators.skew import balanced_join, measured_checkpoint, salted_join
+from vicinage.operators.skew import measured_checkpoint, salted_join, sparse_join
 from vicinage.session import checkpoint
 
 _ANCHORS = "doc_id long, text_hash long, anchors array<long>, bounds array<int>"
@@ -120,7 +122,7 @@ def _suspect_windows(texts: DataFrame, min_words: int) -> DataFrame:
     anchors = listed.selectExpr(*DOCUMENT, f"inline({zipped}) as (anchor, start, end)")
     holders = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) as is_shared"))
     shared, size = measured_checkpoint(holders.where("is_shared").select("anchor"))
-    suspects = balanced_join(anchors, shared, ["anchor"], size=size)
+    suspects = sparse_join(anchors, shared, ["anchor"], size=size)
     # Where one range ends and the next starts, both bounds go. A whole copy is then a single range.
     starts, ends = F.collect_set("start"), F.collect_set("end")
     ranges = F.arrays_zip(F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)))
@@ -162,12 +164,15 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
                 yield batch_of(_index_blocks(blocks), schema)
 
     suspects, size = measured_checkpoint(_suspect_windows(texts, min_words))
-    marked = balanced_join(texts, suspects, DOCUMENT, size=size).select(*DOCUMENT, "text", "ranges")
+    marked = sparse_join(texts, suspects, DOCUMENT, size=size).select(*DOCUMENT, "text", "ranges")
     return marked.mapInArrow(cut, _BLOCKS)
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Each block with earlier blocks that, between them, hold all of its windows that any earlier document holds."""
+    """Each block with earlier blocks that, between them, hold all of its windows that any earlier document holds.
+
+    A window is left in one document per batch, so even one that a third of the corpus holds has few rows to sort.
+    """
     windows = blocks.selectExpr("doc_id", "start", "explode(array_distinct(windows)) as window")
     holders = Window.partitionBy("window").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
     earliest = [F.first(column).over(holders).alias(name) for column, name in zip(["doc_id", "start"], _SOURCE)]
@@ -229,5 +234,5 @@ def remove_duplicate_spans(docs: DataFrame, min_words: int = 50, block_windows:
 
     found = duplicate_spans(docs, min_words, block_windows).groupBy(*DOCUMENT)
     spans, size = measured_checkpoint(found.agg(F.expr("sort_array(collect_set(struct(start, end))) as spans")))
-    marked = balanced_join(_texts(docs), spans, DOCUMENT, "left", size).select("doc_id", "text", "spans")
+    marked = sparse_join(_texts(docs), spans, DOCUMENT, "left", size).select("doc_id", "text", "spans")
     return marked.mapInArrow(remove, _CLEANED).withColumn("text", F.col("text").cast("string"))
