@@ -11,9 +11,9 @@ from tests.frames import frame
 from tests.llm.corpora import documents, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries, recipe
 from vicinage.llm.label_model import fit_label_model
-from vicinage.llm.linear import fit_classifier
-from vicinage.llm.terms import is_covered, term_hits
-from vicinage.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from vicinage.llm.linear import draw_examples, fit_classifier
+from vicinage.llm.terms import is_covered, stems_of, term_hits
+from vicinage.llm.toxicity import VOTERS, Voter, drop_toxic, fit_toxicity, score_toxicity
 
 
 def test_terms_are_words_and_stems_in_any_case():
@@ -62,6 +62,84 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert with_word > 10 * without
 
 
+def plain_labels(fired: np.ndarray, parents: np.ndarray, trust: float) -> np.ndarray:
+    """Expectation maximisation over single documents. The last rows are no documents, but each voter alone."""
+    voters, is_lone = fired.shape[1], fired.sum(axis=1) == 1
+    is_document, posterior = np.arange(len(fired)) < len(fired) - voters, trust * fired.any(axis=1)
+    for _ in range(300):
+        prior = (posterior @ is_document + 0.1) / (is_document.sum() + 1)
+        joint = np.outer([1 - prior, prior], np.ones(len(fired)))
+        for label, mass in enumerate([(1 - posterior) * is_document, posterior * is_document]):
+            for vote, parent in zip(fired.T, parents):
+                rate = (mass @ vote + 0.1) / (mass.sum() + 0.2)
+                if parent >= 0:
+                    alike = fired[:, parent, None] == fired[:, parent]
+                    rate = (alike @ (mass * vote) + rate) / (alike @ mass + 1)
+                joint[label] *= np.where(vote, rate, 1 - rate)
+        posterior = joint[1] / joint.sum(axis=0)
+    seen = np.minimum(fired[is_lone & is_document].sum(axis=0), fired[~is_lone].sum(axis=0))
+    return np.where(is_lone, fired @ ((10 * trust + seen * posterior[-voters:]) / (10 + seen)), posterior)
+
+
+def plain_fit(features: np.ndarray, targets: np.ndarray, penalties: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Accelerated proximal gradient descent on a dense matrix. Returns the weights, and last the intercept."""
+    matrix, penalties = np.column_stack([features, np.ones(len(features))]), np.append(penalties, 0)
+    weights = ahead = np.zeros(matrix.shape[1])
+    rate = 4 / np.linalg.norm(matrix, 2) ** 2
+    for step in range(10_000):
+        free = ahead - rate * ((1 / (1 + np.exp(-matrix @ ahead - offsets)) - targets) @ matrix + 0.001 * ahead)
+        before, weights = weights, np.sign(free) * np.maximum(np.abs(free) - rate * penalties, 0)
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights
+
+
+def test_scores_equal_those_of_a_plain_label_model_and_a_dense_fit_over_all_terms(spark):
+    draw, abuse, filler = random.Random(0), ["zwerk", "xulp", "wompf", "yarx"], sorted(set(prose(0, 50).split()))
+    rates = dict(zip([*abuse, "grobnik", "thanks"], [(0.02, 0.7), (0.02, 0.6), (0.2, 0.5), (0, 0.5), (0, 0.7), (0.7, 0)]))
+    marks = ([word for word, rate in rates.items() if draw.random() < rate[n % 3 == 0]] for n in range(400))
+    texts = [[*draw.sample(filler, 8), *marked] for marked in marks]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    model = fit_toxicity(docs, voters=[Voter(word, [word]) for word in abuse], max_terms=3)
+
+    fired = np.vstack([[[word in words for word in abuse] for words in texts], np.eye(4, dtype=bool)])
+    labels = plain_labels(fired, model.label_model.parents, 0.8)
+    held = [{term for word in words if word not in abuse for term in (word, *stems_of(word))} for words in texts]
+    terms, targets = sorted(set().union(*held)), labels[:400]
+    matrix = np.array([[term in own for term in terms] for own in held])
+    variance = ((targets - (targets.sum() + 0.1) / 401) ** 2).sum() / 401
+    lacking = np.array([max(8 - len(term.rstrip("*")), 0) + 0.5 * ("*" not in term) for term in terms])
+    penalties = (1 + 5 * np.sqrt(variance * matrix.sum(axis=0))) * (1 + 0.02 * lacking)
+    chosen = matrix[:, plain_fit(matrix, targets, penalties, np.zeros(400))[:-1] != 0]
+    odds = chosen @ plain_fit(chosen, targets, np.full(chosen.shape[1], 0.5), np.zeros(400))[:-1]
+    votes = np.vstack([fired, np.zeros(4)])
+    *weights, intercept = plain_fit(votes, np.append(labels, 0.1), np.zeros(4), np.append(odds, np.zeros(5)))
+
+    scores = [row.score for row in sorted(score_toxicity(docs, model).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(-odds - votes[:400] @ weights - intercept)), abs=0.005)
+    assert model.classifier.weights["grobnik*"] > 0 > model.classifier.weights["thanks*"]
+
+
+def test_one_document_for_each_voter_is_found_although_no_sample_holds_it(spark, data_dir):
+    abuse = ["what a halfwit", "despicable", "they are vermin", "wanker", "du Trottel", "shut up", "drop dead", "sh*t"]
+    planted = documents(spark, [(-1 - n, f"{prose(n, 200)} {words}.") for n, words in enumerate(abuse)])
+    docs = recipe.read_table(spark, data_dir, "documents")
+    # Rows with a null id vote, but are never drawn as examples.
+    unseen = planted.withColumn("doc_id", F.lit(None).cast("long"))
+    for corpus, labels in [(docs.union(unseen), recipe.read_table(spark, data_dir, "labels")), (docs, None)]:
+        model = fit_toxicity(corpus, labels, max_examples=300)
+        assert len(abuse) == len(VOTERS) and drop_toxic(planted, model).isEmpty()
+
+
+def test_rare_strata_are_drawn_whole_and_weigh_less(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(3_000)])
+    targets = docs.selectExpr("doc_id", "0D as target", "case when doc_id < 3 then 2L when doc_id < 300 then 1 else 0 end")
+    drawn = draw_examples(docs, targets.toDF("doc_id", "target", "stratum"), 400)
+    weights = dict(drawn.select("doc_id", "weight").collect())
+    assert 350 < len(weights) <= 400 and {0, 1, 2} <= weights.keys() and max(weights.values()) == 1
+    share = sum(weight for doc_id, weight in weights.items() if doc_id < 300) / sum(weights.values())
+    assert share == pytest.approx(0.1, abs=0.02)
+
+
 def test_labels_teach_slang_that_only_one_voter_can_know(spark):
     draw, rows = random.Random(0), []
     for n in range(1200):

@@ -9,7 +9,7 @@ combinations, however large the corpus.
 """
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,7 +17,10 @@ MAX_VOTERS = 20
 
 _SMOOTHING = 0.1
 _TOLERANCE = 1e-5
-_MAX_STEPS = 1_000
+_MAX_STEPS = 10_000
+
+# A voter's trust weighs as much as this many labelled documents on which it alone fires.
+_TRUSTED_DOCUMENTS = 10
 
 # Smoothing can make nearly equal trees take turns for ever, so one that has been taken up this often is kept.
 _MAX_TURNS = 3
@@ -67,6 +70,10 @@ class LabelModel:
     accuracies: np.ndarray
     # Between each two voters, the correlation that the label does not explain.
     correlations: np.ndarray
+    # The probability of label 1 where a voter alone fires; see ``_lone_accuracies``.
+    lone_accuracies: np.ndarray | None = None
+    # False if the estimates were still moving when the fit gave up.
+    converged: bool = True
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each combination of votes, given as one bit per voter."""
@@ -78,6 +85,11 @@ class LabelModel:
             odds += evidence[bits[:, voter], bits[:, parent] if parent >= 0 else 0]
         return np.exp(-np.logaddexp(0, -odds))
 
+    def labels(self, votes: np.ndarray) -> np.ndarray:
+        """The labels to train on: the ``posterior``, and for a lone vote its voter's accuracy when alone."""
+        voter = _bits(votes, len(self.parents)).argmax(axis=1)
+        return np.where(np.bitwise_count(votes) == 1, self.lone_accuracies[voter], self.posterior(votes))
+
 
 def _estimate(bits: np.ndarray, masses: np.ndarray, parents: np.ndarray | None) -> LabelModel:
     """The likeliest model, given how much of each combination has either label. Without ``parents``, its tree too."""
@@ -117,7 +129,22 @@ def _maximise(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, t
         if np.abs(posterior - previous) @ unlabelled <= _TOLERANCE * unlabelled.sum():
             return model
     warnings.warn(f"the label model was still moving after {_MAX_STEPS} steps", stacklevel=3)
-    return model
+    return replace(model, converged=False)
+
+
+def _lone_accuracies(
+    model: LabelModel, votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray
+) -> np.ndarray:
+    """How often each voter is right where it alone fires, by its trust, the labels and the model together.
+
+    The model takes a lone vote for a mistake because the others are silent, though it may be the only voter to know
+    that kind of abuse. So the model has a say only as far as it has seen the voter both alone and among others.
+    """
+    bits, is_lone = _bits(votes, len(trust)), np.bitwise_count(votes) == 1
+    clean, toxic = (labelled * is_lone) @ bits
+    seen = np.minimum((unlabelled * is_lone) @ bits, ((unlabelled + labelled.sum(axis=0)) * ~is_lone) @ bits)
+    right = _TRUSTED_DOCUMENTS * trust + toxic + seen * model.posterior(1 << np.arange(len(trust)))
+    return right / (_TRUSTED_DOCUMENTS + clean + toxic + seen)
 
 
 def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, trust: np.ndarray) -> LabelModel:
@@ -131,10 +158,9 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
     still predicts the labels about as well as under any (Nigam et al., "Text Classification from Labeled and
     Unlabeled Documents using EM", 2000).
     """
-    if not labelled.any():
-        return _maximise(votes, unlabelled, labelled, trust)
-    scales = (min(1, weight * labelled.sum() / max(unlabelled.sum(), 1)) for weight in _UNLABELLED_WEIGHTS)
-    models = [_maximise(votes, scale * unlabelled, labelled, trust) for scale in scales]
+    scales = {min(1, weight * labelled.sum() / max(unlabelled.sum(), 1)) or 1 for weight in _UNLABELLED_WEIGHTS}
+    models = [_maximise(votes, scale * unlabelled, labelled, trust) for scale in sorted(scales, reverse=True)]
     posteriors = (model.posterior(votes) for model in models)
     losses = [-(labelled * np.log(np.stack([1 - posterior, posterior]) + 1e-4)).sum() for posterior in posteriors]
-    return next(model for model, loss in zip(models, losses) if loss <= min(losses) + 2)
+    model = next(model for model, loss in zip(models, losses) if loss <= min(losses) + 2)
+    return replace(model, lone_accuracies=_lone_accuracies(model, votes, unlabelled, labelled, trust))

@@ -1,195 +1,201 @@
 """A sparse logistic regression over the terms of a text, trained on labels that may be probabilities.
 
-Spark draws a bounded sample of examples, one per group of copies, and finds all terms worth weighing. These enter the
-fit in steps: after each, Spark checks every term still left out against the residuals, until none would get a weight.
-Only the examples' lists of entered terms are brought together.
+Spark draws a bounded, stratified sample of examples, one per group of copies. Every term in them may get a weight, of
+either sign. Its L1 penalty is what chance alone could explain with a term of that frequency (Belloni, Chen,
+Chernozhukov and Hansen, "Sparse Models and Methods for Optimal Instruments", 2012), so few terms do get one.
+
+The fit goes in steps. Spark checks all terms against the residuals, and those that beat their penalty join the fit,
+until none is left. The terms thus chosen are fitted once more, with a slight penalty that hardly shrinks them. Only the
+examples' lists of the terms in play are brought together: those that have a weight, and at most ``max_terms`` others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.simhash import near_duplicate_groups
-from vicinage.llm.terms import STEM_LETTERS, distinct_words, term_hits, term_totals
-from vicinage.llm.texts import small_batches, text_bytes, uniform
-from vicinage.operators.skew import balanced_join, measured_checkpoint, restrict
+from vicinage.llm.terms import STEM_LETTERS, term_hits, term_totals
+from vicinage.llm.texts import small_batches, text_bytes, uniform, whole_text
 from vicinage.session import checkpoint, observed_checkpoint
 
-# The L1 penalty in units of examples: a term gets a weight only if it explains more than this much label that
-# other terms leave unexplained. So the many rare words of a much-copied example are not all taken for signs.
-_L1_PENALTY, _L2_PENALTY = 0.5, 0.01
-_TOLERANCE, _MAX_SWEEPS, _FULL_SWEEP_EVERY = 0.01, 200, 10
+# These keep a weight finite where it tells the examples apart without fail.
+_L2_PENALTY, _FINAL_PENALTY = 0.001, 0.5
 
-# A term's mean target is judged as if it also occurred in this many average examples.
-_PRIOR_EXAMPLES = 4
+# A fit has converged once no weight can lower the loss by this much, and no term beats its penalty by this share.
+_LEAST_GAIN, _LEAST_EXCESS = 1e-6, 0.005
 
-# A stem is too broad if one longer term accounts for this share of its targets, as "moron*" does for "mor*".
-_ACCOUNTED_FOR = 0.9
+# The share that a penalty grows by for each letter short of the longest stem; a whole word pays half of it more than
+# its own stem. So of terms that say the same, "moron*" is taken rather than "mor*" or "moron".
+_SURCHARGE = 0.02
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
+def sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """The ``weights`` of the terms that count, the most precise first. A term counts once, however often it occurs."""
+    """The ``weights`` of the terms that count, the greatest first. A term counts once, however often it occurs."""
 
     intercept: float
     weights: dict[str, float]
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, terms = term_hits(texts, list(self.weights))
-        weights = np.array(list(self.weights.values()))
-        return _sigmoid(self.intercept + np.bincount(rows, weights[terms], len(texts)))
-
-    def score(self) -> Column:
-        """The probability of label 1 for the whole ``text``. A null text scores like an empty one."""
+    def odds(self, texts: pa.Array, hidden: Sequence[str] = ()) -> np.ndarray:
+        """The log odds of label 1."""
+        if not self.weights:
+            return np.full(len(texts), self.intercept)
+        rows, terms = term_hits(texts, list(self.weights), hidden)
+        return self.intercept + np.bincount(rows, np.array(list(self.weights.values()))[terms], len(texts))
 
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts))
 
-        return probability(text_bytes())
+def _chances(sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """How much of each stratum to draw, so that it gives examples by the root of its size, or else all that it has."""
+    ascending = np.sort(sizes)
+    levels = (wanted - ascending.cumsum() + ascending) / np.sqrt(ascending)[::-1].cumsum()[::-1]
+    return np.minimum(levels.max(initial=0) / np.sqrt(sizes), 1).round(12)
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``component_id`` that it shares with its exact and near copies."""
-    return checkpoint(near_duplicate_groups(docs).select("doc_id", "component_id").dropna().distinct())
+def _drawn(docs: DataFrame, targets: DataFrame, strata: pa.Table, wanted: int) -> DataFrame:
+    chances = _chances(strata["count"].to_numpy(), wanted)
+    plan = pa.table({"stratum": strata["stratum"], "chance": chances, "weight": chances.min(initial=1) / chances})
+    place = uniform(F.lit("examples"), "doc_id") / F.col("chance")
+    passing = targets.join(F.broadcast(docs.sparkSession.createDataFrame(plan)), "stratum").where(place < 1)
+    texts = docs.select("doc_id", "text").join(F.broadcast(passing.orderBy(place).limit(wanted)), "doc_id")
+    return checkpoint(texts.groupBy("doc_id", "target", "weight").agg(F.max(whole_text()).alias("text")))
 
 
-def _examples(docs: DataFrame, targets: DataFrame, groups: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
-    """The ``text`` and ``target`` of one id each from at most ``max_examples`` groups, and their smoothed mean target.
+def draw_examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> DataFrame:
+    """The ``doc_id``, ``text``, ``target`` and ``weight`` of at most ``max_examples`` documents, chosen by hash.
 
-    Groups and ids are chosen by hash. An id keeps its own target, since near copies may differ in the word that counts.
+    ``targets`` give each ``doc_id`` its ``target`` and ``stratum``. Rare strata are drawn more densely, and their
+    examples weigh that much less than 1. Exact and near copies give one example; only the drawn texts are compared,
+    and more are drawn if over half of them are copies. A repeated id counts once, with its mean target.
     """
-    present = targets.groupBy("doc_id").agg(F.avg("target").alias("target")).join(groups, "doc_id")
-    member = F.min(F.struct(uniform(F.lit("members"), "doc_id"), "doc_id", "target")).alias("member")
-    members, totals = observed_checkpoint(present.groupBy("component_id").agg(member), rows=F.count("*"))
-    draw = uniform(F.lit("examples"), "component_id")
-    # The filter keeps the limit from gathering its full number of rows from every task.
-    chosen = members.where(draw * totals["rows"] < 2 * max_examples).orderBy(draw).limit(max_examples)
-    sample = F.broadcast(chosen.select("member.doc_id", "member.target"))
-
-    words = F.arrow_udf(distinct_words, "binary")(text_bytes()).alias("text")
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").select(words, "target")
-    unrepeated = texts.groupBy("text").agg(F.avg("target").alias("target"))
-    mean = F.expr("(round(coalesce(sum(target), 0), 6) + 0.1) / (count(*) + 1)")
-    examples, totals = observed_checkpoint(unrepeated, mean=mean)
-    return examples, totals["mean"]
-
-
-def _term_sums(examples: DataFrame, fitted: TermClassifier | None = None) -> DataFrame:
-    """Per batch and ``term``: the ``texts`` that hold it, and the ``weight`` of their targets less what is fitted."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            explained = fitted.probabilities(batch["text"]) if fitted else 0
-            yield from term_totals(batch["text"], batch["target"].to_numpy() - explained)
-
-    return examples.mapInArrow(count, "term string, texts long, weight double")
-
-
-def _with_stems(terms: DataFrame, shorter_by: int) -> DataFrame:
-    """A row for each ``stem`` of a term that has at least ``shorter_by`` letters fewer."""
-    word = F.rtrim("term", F.lit("*"))
-    lengths = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters <= F.length(word) - shorter_by)
-    stems = F.transform(lengths, lambda letters: F.concat(F.left(word, letters), F.lit("*")))
-    return terms.withColumn("stem", F.explode(stems))
+    merged = F.expr("round(avg(target), 9) as target"), F.expr("max(stratum) as stratum")
+    targets = checkpoint(targets.select("doc_id", "target", "stratum").dropna().groupBy("doc_id").agg(*merged))
+    strata = targets.groupBy("stratum").count().toArrow()
+    for doublings in count():
+        drawn = _drawn(docs, targets, strata, wanted := max_examples << doublings)
+        firsts = near_duplicate_groups(drawn).where("doc_id = component_id").select("doc_id")
+        firsts, totals = observed_checkpoint(firsts.orderBy(F.xxhash64("doc_id")).limit(max_examples), rows=F.count("*"))
+        if 2 * totals["rows"] >= max_examples or wanted >= strata["count"].to_numpy().sum():
+            return drawn.join(F.broadcast(firsts), "doc_id").withColumn("text", text_bytes())
+
+
+def fit_weights(
+    holders: list[np.ndarray],
+    penalties: Sequence[float],
+    start: Sequence[float],
+    sizes: np.ndarray,
+    targets: np.ndarray,
+    offsets: np.ndarray | float = 0.0,
+) -> list[float]:
+    """Coordinate descent (Friedman, Hastie and Tibshirani, 2010). Returns the features' weights, then the intercept.
+
+    ``holders`` has the rows of each feature, and ``start`` is like the result. A row stands for examples whose weights
+    sum to its size, and whose weighted targets sum to its target. A Newton step of at most 1 always lowers the loss, so
+    the descent needs no limit to end.
+    """
+    columns, penalties = [*holders, np.arange(len(sizes))], [*penalties, 0]
+    weights, odds = np.array(start, float), np.zeros(len(sizes)) + offsets
+    for rows, weight in zip(columns, weights):
+        odds[rows] += weight
+
+    def settle(column: int) -> bool:
+        """Move one weight to its best value, and tell whether that gained anything."""
+        rows = columns[column]
+        own_sizes, wanted = sizes[rows], targets[rows].sum()
+        for moves in count():
+            chances, weight = sigmoid(odds[rows]), weights[column]
+            curvature = own_sizes @ (chances * (1 - chances)) + _L2_PENALTY
+            free = weight - (own_sizes @ chances - wanted + _L2_PENALTY * weight) / curvature
+            step = min(max(np.sign(free) * max(abs(free) - penalties[column] / curvature, 0) - weight, -1), 1)
+            weights[column] += step
+            odds[rows] += step
+            if not curvature * step**2 >= _LEAST_GAIN:
+                return moves > 0
 
+    while sum(map(settle, range(len(columns)))):
+        while sum(map(settle, np.flatnonzero(weights))):
+            pass
+    return weights.tolist()
 
-def _telling_terms(examples: DataFrame, mean: float) -> DataFrame:
-    """Every ``term`` with which the odds of label 1 are four times the usual or more.
 
-    It comes with its ``precision``, and the ``residual`` that the mean leaves of its targets. A term is left out if
-    it is a needlessly broad stem, or if a stem that is at least as precise covers it.
-    """
-    counted = _term_sums(examples).groupBy("term")
-    precision = f"round((sum(weight) + {_PRIOR_EXAMPLES * mean}D) / (sum(texts) + {_PRIOR_EXAMPLES}), 6) as precision"
-    totals = counted.agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("weight"), F.expr(precision))
-    telling = checkpoint(totals.where(F.col("precision") >= 4 * mean / (1 + 3 * mean)))
+def _term_sums(examples: DataFrame, fitted: TermClassifier, hidden: Sequence[str]) -> DataFrame:
+    """Per ``term``: the ``weight`` of the examples that hold it, and the ``residual`` that the fit leaves of them."""
 
-    longer = _with_stems(telling, 1).groupBy("stem").agg(F.max("weight")).toDF("term", "longer")
-    is_narrow = f"coalesce(longer, 0) < {_ACCOUNTED_FOR}D * weight"
-    narrow, size = measured_checkpoint(telling.join(longer, "term", "left").where(is_narrow))
-    stems = narrow.selectExpr("term as stem", "precision as stem_precision")
-    paired = balanced_join(_with_stems(narrow, 0), stems, ["stem"], size=size)
-    covered = paired.where("stem_precision > precision or stem_precision = precision and stem > term").select("term")
-    residual = f"round(weight - {mean}D * texts, 6) as residual"
-    return narrow.join(covered, "term", "left_anti").selectExpr("term", "precision", residual)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            weights, chances = batch["weight"].to_numpy(), sigmoid(fitted.odds(batch["text"], hidden))
+            residuals = weights * (batch["target"].to_numpy() - chances)
+            yield from term_totals(batch["text"], hidden, weight=weights, residual=residuals)
 
+    sums = examples.mapInArrow(add_up, "term string, weight double, residual double").groupBy("term")
+    return sums.agg(*(F.expr(f"rint(1e6 * sum({name})) / 1e6 as {name}") for name in ("weight", "residual")))
 
-def _fit_weights(holders: list[np.ndarray], counts: np.ndarray, targets: np.ndarray, intercept: float) -> np.ndarray:
-    """Coordinate descent (Friedman, Hastie and Tibshirani, 2010). Returns the terms' weights, then the intercept.
-
-    ``holders`` has the rows of each term, and a row stands for ``counts`` examples whose targets sum to ``targets``.
-    """
-    columns, odds = [*holders, np.arange(len(counts))], np.full(len(counts), intercept)
-    weights = np.append(np.zeros(len(holders)), intercept)
-    for sweep in range(_MAX_SWEEPS):
-        is_full, largest_step = sweep % _FULL_SWEEP_EVERY == 0, 0.0
-        for column in range(len(columns)) if is_full else np.flatnonzero(weights):
-            rows, weight = columns[column], weights[column]
-            chances = _sigmoid(odds[rows])
-            slope = counts[rows] @ chances - targets[rows].sum() + _L2_PENALTY * weight
-            curvature = counts[rows] @ (chances * (1 - chances)) + _L2_PENALTY
-            free, penalty = weight - slope / curvature, _L1_PENALTY if column < len(holders) else 0
-            step = min(max(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weight, -1), 1)
-            weights[column] += step
-            odds[rows] += step
-            largest_step = max(largest_step, abs(step))
-        if is_full and largest_step < _TOLERANCE:
-            break
-    return weights
 
+def _refit(
+    examples: DataFrame, penalties: dict[str, float], fitted: TermClassifier, hidden: Sequence[str]
+) -> TermClassifier:
+    if not (vocabulary := list(penalties)):
+        return fitted
 
-def _fit_terms(examples: DataFrame, vocabulary: list[str], intercept: float) -> TermClassifier:
     @F.arrow_udf("array<int>")
     def held_terms(texts: pa.Array) -> pa.Array:
-        rows, terms = term_hits(texts, vocabulary)
+        rows, terms = term_hits(texts, vocabulary, hidden)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.astype(np.int32))
 
-    alike = examples.select(held_terms("text").alias("terms"), "target").groupBy("terms")
-    merged = alike.agg(F.count("*").alias("count"), F.round(F.sum("target"), 6).alias("target"))
+    alike = examples.withColumn("terms", held_terms("text")).groupBy("terms")
+    merged = alike.agg(F.expr("round(sum(weight), 6) as size"), F.expr("round(sum(weight * target), 6) as target"))
     rows = merged.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order").combine_chunks()
     terms, holders = pc.list_flatten(rows["terms"]).to_numpy(), pc.list_parent_indices(rows["terms"]).to_numpy()
     order = np.argsort(terms, kind="stable")
     by_term = np.split(holders[order], np.searchsorted(terms[order], np.arange(1, len(vocabulary))))
-    *weights, intercept = _fit_weights(by_term, rows["count"].to_numpy(), rows["target"].to_numpy(), intercept).tolist()
-    return TermClassifier(intercept, {term: weight for term, weight in zip(vocabulary, weights) if weight})
 
+    start = [*(fitted.weights.get(term, 0) for term in vocabulary), fitted.intercept]
+    sizes, targets = rows["size"].to_numpy(), rows["target"].to_numpy()
+    *weights, intercept = fit_weights(by_term, list(penalties.values()), start, sizes, targets)
+    return TermClassifier(intercept, {term: weight for weight, term in sorted(zip(weights, vocabulary))[::-1] if weight})
 
-def fit_classifier(
-    docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int, groups: DataFrame | None = None
-) -> TermClassifier:
-    """Fit to the ``target``, from 0 to 1, of at most ``max_examples`` documents, one from each of the ``copy_groups``.
 
-    At most ``max_terms`` terms enter the fit per step, and there are as many steps as it takes. If no term tells the
-    targets apart, every text gets their mean; with no targets at all it gets 0.1.
+def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Sequence[str] = ()) -> TermClassifier:
+    """Fit to examples as ``draw_examples`` gives them. Words that have one of the ``hidden`` terms are not seen.
+
+    A term's penalty is one example, so that no text is learned by heart, plus so many standard ``deviations`` of the
+    targets in as many examples drawn at random. At most ``max_terms`` terms enter per step, and there are as many steps
+    as it takes. If no term tells the targets apart, every text gets their mean; with no examples it gets 0.1.
     """
     if max_terms < 1:
         raise ValueError("max_terms must be at least 1")
-    examples, mean = _examples(docs, targets, copy_groups(docs) if groups is None else groups, max_examples)
-    intercept, precisions = float(np.log(mean / (1 - mean))), {}
-    fitted, (left_out, size) = TermClassifier(intercept, {}), measured_checkpoint(_telling_terms(examples, mean))
-    checked = left_out
-    while size:
-        # Terms just short of the penalty come along, as the next fit may tip them over it.
-        strongest = checked.orderBy(F.abs("residual").desc(), F.desc("term")).limit(max_terms).toArrow()
-        if np.abs(strongest["residual"].to_numpy()).max() <= _L1_PENALTY:
-            break
-        precisions.update(zip(strongest["term"].to_pylist(), strongest["precision"].to_pylist()))
-        vocabulary = sorted(precisions, key=lambda term: (precisions[term], term), reverse=True)
-        fitted = _fit_terms(examples, vocabulary, intercept)
-
-        entered = F.broadcast(docs.sparkSession.createDataFrame(strongest.select(["term"])))
-        left_out, size = measured_checkpoint(left_out.select("term", "precision").join(entered, "term", "left_anti"))
-        sums = restrict(_term_sums(examples, fitted), left_out.select("term"), size=size).groupBy("term")
-        checked = sums.agg(F.round(F.sum("weight"), 6).alias("residual")).join(left_out, "term")
-    return fitted
+    listed = examples.select("doc_id", "weight", "target").toArrow().sort_by("doc_id")
+    weights, targets = listed["weight"].to_numpy(), listed["target"].to_numpy()
+    mean = (weights @ targets + 0.1) / (weights.sum() + 1)
+    variance = weights**2 @ (targets - mean) ** 2 / (weights.sum() + 1)
+    lacking = f"greatest({max(STEM_LETTERS)} - length(rtrim('*', term)), 0) + if(endswith(term, '*'), 0D, 0.5D)"
+    penalty = F.expr(f"(1 + {deviations}D * sqrt({variance}D * weight)) * (1 + {_SURCHARGE}D * ({lacking}))")
+    excess = F.abs("residual") / F.col("penalty") - 1
+
+    fitted, penalties = TermClassifier(float(np.log(mean / (1 - mean))), {}), {}
+    while True:
+        beating = _term_sums(examples, fitted, hidden).withColumn("penalty", penalty).where(excess > _LEAST_EXCESS)
+        entering = beating.orderBy(excess.desc(), "term").limit(max_terms).select("term", "penalty").collect()
+        if not entering:
+            return _refit(examples, dict.fromkeys(fitted.weights, _FINAL_PENALTY), fitted, hidden)
+        penalties = {term: penalties[term] for term in fitted.weights} | dict(entering)
+        fitted = _refit(examples, penalties, fitted, hidden)
+
+
+def fit_classifier(
+    docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int, deviations: float = 1.0
+) -> TermClassifier:
+    """``fit_terms`` to the ``target``, from 0 to 1, of at most ``max_examples`` documents. Either label is a stratum."""
+    present = targets.select("doc_id", "target").join(docs.select("doc_id").distinct(), "doc_id")
+    examples = draw_examples(docs, present.withColumn("stratum", F.round("target").cast("long")), max_examples)
+    return fit_terms(examples, max_terms, deviations)

@@ -4,7 +4,7 @@ Stems are simply the first letters of a word, so that they catch its inflections
 """
 
 import string
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +30,17 @@ def is_covered(term: str, others: Container[str]) -> bool:
     return term in others or any(stem in others for stem in stems_of(term.removesuffix("*")))
 
 
-def distinct_words(texts: pa.Array) -> pa.Array:
-    """Each text with every word only once, which leaves it the same terms."""
-    return pa.array([b" ".join(dict.fromkeys(text.as_py().translate(_FOLDED).split())) for text in texts], texts.type)
+def words_of(texts: pa.Array, hidden: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words in some UTF-8 texts, and for each occurrence its row and its position among those words.
 
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words in some UTF-8 texts, and for each occurrence its row and its position among those words."""
+    An empty word stands for none. That is what becomes of a word that has one of the ``hidden`` terms.
+    """
     folded = [text.as_py().translate(_FOLDED).decode(errors="replace") for text in texts]
     split = pc.ascii_split_whitespace(pa.array(folded, pa.large_string()))
     encoded = pc.list_flatten(split).dictionary_encode()
     words = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _OTHER_PUNCTUATION).cast(pa.string())
+    for form in _forms(words) if hidden else ():
+        words = pc.if_else(pc.is_in(form, pa.array(hidden)), "", words)
     return words, pc.list_parent_indices(split).to_numpy(), encoded.indices.to_numpy()
 
 
@@ -53,7 +53,7 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, letters), stems, None)
 
 
-def _distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a row and a term number once, given the term number, or null, of every word."""
     numbers = terms.fill_null(-1).to_numpy()[words]
     found = numbers >= 0
@@ -62,26 +62,26 @@ def _distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tupl
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def term_hits(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def term_hits(texts: pa.Array, vocabulary: list[str], hidden: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Which texts hold which terms of a vocabulary: rows in order, and positions in the vocabulary."""
     known, hits = pa.array(vocabulary, pa.string()), [np.empty((2, 0), np.int64)]
     for part in text_slices(texts):
-        words, rows, positions = _words(texts[part])
+        words, rows, positions = words_of(texts[part], hidden)
         for form in _forms(words):
             if (numbers := pc.index_in(form, known)).null_count < len(numbers):
-                holders, terms = _distinct_hits(rows, positions, numbers)
+                holders, terms = distinct_hits(rows, positions, numbers)
                 hits.append(np.stack([holders + part.start, terms]))
     holders, terms = np.concatenate(hits, axis=1)
     order = np.lexsort((terms, holders))
     return holders[order], terms[order]
 
 
-def term_totals(texts: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For every ``term``, the number of ``texts`` that hold it and their summed ``weight``."""
-    words, rows, positions = _words(texts)
+def term_totals(texts: pa.Array, hidden: Sequence[str] = (), **values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For every ``term``, each of the values summed over the texts that hold it."""
+    words, rows, positions = words_of(texts, hidden)
     for form in _forms(words):
         encoded = form.dictionary_encode()
-        holders, terms = _distinct_hits(rows, positions, encoded.indices)
+        holders, terms = distinct_hits(rows, positions, encoded.indices)
         if len(terms):
-            columns = [encoded.dictionary, np.bincount(terms), np.bincount(terms, weights[holders])]
-            yield pa.record_batch(columns, ["term", "texts", "weight"])
+            sums = [np.bincount(terms, value[holders]) for value in values.values()]
+            yield pa.record_batch([encoded.dictionary, *sums], ["term", *values])

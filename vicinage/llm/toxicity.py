@@ -2,14 +2,17 @@
 
 Many lexicons and patterns vote on every document. A generative label model estimates from all those votes how
 accurate each voter is and which voters echo each other, and gives each document a posterior label. A linear classifier
-trained on the posteriors does the scoring, and so picks up terms that no voter knew.
+over a text's terms and votes, trained on the posteriors, does the scoring.
+
+Its terms are fitted first, with the votes and the lexicons' words out of sight, so that they pick up abuse that no
+voter knows. The votes are fitted on top, so that nothing is lost of what a voter finds, however seldom it fires.
 
 No hand labels are needed. Where there are some, they anchor the label model and yield further lexicons, which is how
 the voters come to cover languages and slang that the built-in ones do not.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
-from vicinage.llm.linear import TermClassifier, copy_groups, fit_classifier
+from vicinage.llm.linear import TermClassifier, draw_examples, fit_classifier, fit_terms, fit_weights, sigmoid
 from vicinage.llm.terms import is_covered, term_hits
 from vicinage.llm.texts import text_bytes
 from vicinage.session import checkpoint
 
 THRESHOLD = 0.5
 
+# Without the lexicons' words most labels stay unexplained, and some among millions of terms would fit them by chance.
+_TERM_DEVIATIONS = 5.0
+
 
 @dataclass(frozen=True)
 class Voter:
     """Votes "toxic" on a text that holds one of its ``terms`` or matches its RE2 ``pattern``, and else abstains.
 
-    ``trust`` is only where the estimate of its accuracy starts.
+    ``trust`` is how often it is taken to be right where it alone fires, until votes and labels show otherwise.
     """
 
     name: str
@@ -52,42 +58,84 @@ VOTERS = (
 )
 
 
+def _lexicon(voters: Sequence[Voter]) -> dict[str, int]:
+    """Each listed term with the bits of the voters that list it."""
+    masks = {}
+    for number, voter in enumerate(voters):
+        masks |= {term: masks.get(term, 0) | 1 << number for term in voter.terms}
+    return masks
+
+
+def _read(texts: pa.Array, voters: Sequence[Voter], weights: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's votes, one bit per voter, and the summed ``weights`` of the terms that it holds."""
+    masks, votes = _lexicon(voters), np.zeros(len(texts), np.int64)
+    vocabulary = list(masks | weights)
+    rows, terms = term_hits(texts, vocabulary)
+    np.bitwise_or.at(votes, rows, np.array([masks.get(term, 0) for term in vocabulary], np.int64)[terms])
+    strings = texts.view(pa.large_string() if pa.types.is_large_binary(texts.type) else pa.string())
+    for number, voter in enumerate(voters):
+        if voter.pattern:
+            votes[pc.match_substring_regex(strings, voter.pattern).to_numpy(zero_copy_only=False)] |= 1 << number
+    return votes, np.bincount(rows, np.array([weights.get(term, 0.0) for term in vocabulary])[terms], len(texts))
+
+
+def _reading(voters: Sequence[Voter], weights: dict[str, float]) -> Column:
+    """``_read`` for the whole ``text``, as a struct of ``votes`` and ``terms``."""
+
+    @F.arrow_udf("struct<votes: long, terms: double>")
+    def read(texts: pa.Array) -> pa.Array:
+        votes, terms = _read(texts, voters, weights)
+        return pa.StructArray.from_arrays([votes, terms.astype(float)], ["votes", "terms"])
+
+    return read(text_bytes())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     voters: tuple[Voter, ...]
     label_model: LabelModel
+    # The linear classifier: its intercept and terms, and the weight of each voter's vote.
     classifier: TermClassifier
+    vote_weights: tuple[float, ...]
 
+    def score(self) -> Column:
+        """The probability that the whole ``text`` is toxic."""
 
-def _votes(voters: Sequence[Voter]) -> Column:
-    """One bit per voter."""
-    masks, patterns = {}, {}
-    for number, voter in enumerate(voters):
-        masks |= {term: masks.get(term, 0) | 1 << number for term in voter.terms}
-        if voter.pattern:
-            patterns[1 << number] = voter.pattern
-
-    @F.arrow_udf("long")
-    def votes(texts: pa.Array) -> pa.Array:
-        cast = np.zeros(len(texts), np.int64)
-        rows, terms = term_hits(texts, list(masks))
-        np.bitwise_or.at(cast, rows, np.array(list(masks.values()), np.int64)[terms])
-        strings = texts.view(pa.large_string() if pa.types.is_large_binary(texts.type) else pa.string())
-        for mask, pattern in patterns.items():
-            cast[pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)] |= mask
-        return pa.array(cast)
+        @F.arrow_udf("double")
+        def probability(texts: pa.Array) -> pa.Array:
+            votes, terms = _read(texts, self.voters, self.classifier.weights)
+            cast = sum(weight * (votes >> number & 1) for number, weight in enumerate(self.vote_weights))
+            return pa.array(sigmoid(self.classifier.intercept + terms + cast))
 
-    return votes(text_bytes())
+        return probability(text_bytes())
 
 
 def _mined_voters(classifier: TermClassifier, given: Sequence[Voter]) -> list[Voter]:
-    """Lexicons of the further terms that explain the hand labels, from the most precise terms to the least."""
-    listed = {term for voter in given for term in voter.terms}
+    """Lexicons of the further terms that explain the hand labels, from the strongest terms to the weakest."""
+    listed = _lexicon(given)
     terms = [term for term, weight in classifier.weights.items() if weight > 0 and not is_covered(term, listed)]
     bands = np.array_split(terms, min(MAX_VOTERS - len(given), len(terms))) if terms else []
     return [Voter(f"mined {number}", band.tolist()) for number, band in enumerate(bands, 1)]
 
 
+def _fit_votes(examples: DataFrame, voters: Sequence[Voter], model: LabelModel, terms: TermClassifier) -> ToxicityModel:
+    """Fit the votes' weights, and the intercept anew, to what the terms leave unexplained.
+
+    Each voter adds one example of its vote alone, as the label model judges that, so it gets its weight even if it
+    fires on no document drawn. One further example without any vote anchors the intercept.
+    """
+    read = examples.select("doc_id", "weight", "target", _reading(voters, terms.weights).alias("read"))
+    rows, alone = read.toArrow().flatten().sort_by("doc_id"), 1 << np.arange(len(voters))
+    votes = np.append(rows["read.votes"].to_numpy(), [*alone, 0])
+    targets = np.append(rows["target"].to_numpy(), [*model.labels(alone), 0.1])
+    sizes = np.append(rows["weight"].to_numpy(), np.ones(len(voters) + 1))
+    offsets = np.append(rows["read.terms"].to_numpy(), np.zeros(len(voters) + 1))
+
+    holders, zeros = [np.flatnonzero(votes & bit) for bit in alone], [0.0] * len(voters)
+    *weights, intercept = fit_weights(holders, zeros, [*zeros, terms.intercept], sizes, sizes * targets, offsets)
+    return ToxicityModel(tuple(voters), model, replace(terms, intercept=intercept), tuple(weights))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -98,34 +146,36 @@ def fit_toxicity(
     """Learn a model from ``docs`` and, if given, ``labels`` (``doc_id``, ``toxic``) for some of them.
 
     Votes are cast and counted on all documents. Only classifiers are fitted on a sample, of at most ``max_examples``
-    documents chosen by hash, in which a group of exact or near copies counts once. They take in ``max_terms`` terms
-    at a time until no further one would get a weight. Mined lexicons take the places up to ``MAX_VOTERS`` that
-    ``voters`` leaves free.
+    documents. It is drawn from every combination of votes and hand label, and a group of exact or near copies counts
+    once in it. The classifiers take in ``max_terms`` terms at a time until no further one would get a weight. Mined
+    lexicons take the places up to ``MAX_VOTERS`` that ``voters`` leaves free.
 
     Labels with a null are ignored, and those of a repeated id are averaged. A document with a null id votes but is no
-    example. With no documents, or no sign of toxicity in them, the model gives every text the same low score.
+    example. With no documents, or no sign of toxicity in them, every text without a vote gets the same low score.
     """
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"give between 1 and {MAX_VOTERS} voters")
-    groups = copy_groups(docs)
     if labels is None:
         known = docs.selectExpr("doc_id", "0D as target").limit(0)
     else:
         given = labels.selectExpr("doc_id", "double(boolean(toxic)) as target").dropna()
         known = checkpoint(given.groupBy("doc_id").agg(F.avg("target").alias("target")))
         if len(voters) < MAX_VOTERS:
-            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms, groups), voters)]
+            voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms), voters)]
 
-    voted = checkpoint(docs.select("doc_id", _votes(voters).alias("votes")).join(known, "doc_id", "left"))
+    voted = checkpoint(docs.select("doc_id", _reading(voters, {})["votes"].alias("votes")).join(known, "doc_id", "left"))
     tallies = [F.count_if(F.isnull("target")), F.sum(1 - F.col("target")), F.sum("target")]
     counted = voted.groupBy("votes").agg(*tallies).toDF("votes", "unlabelled", "clean", "toxic").fillna(0)
     votes, unlabelled, *labelled = (column.to_numpy() for column in counted.toArrow().sort_by("votes").columns)
     label_model = fit_label_model(votes, unlabelled, np.stack(labelled), np.array([voter.trust for voter in voters]))
 
-    posteriors = pa.table({"votes": votes, "posterior": label_model.posterior(votes)})
+    posteriors = pa.table({"votes": votes, "posterior": label_model.labels(votes)})
     judged = voted.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "votes")
-    targets = judged.selectExpr("doc_id", "coalesce(target, posterior) as target")
-    return ToxicityModel(tuple(voters), label_model, fit_classifier(docs, targets, max_examples, max_terms, groups))
+    stratum = "3 * votes + coalesce(1 + int(round(target)), 0) as stratum"
+    targets = judged.selectExpr("doc_id", "coalesce(target, posterior) as target", stratum)
+    examples = draw_examples(docs, targets, max_examples)
+    terms = fit_terms(examples, max_terms, _TERM_DEVIATIONS, hidden=list(_lexicon(voters)))
+    return _fit_votes(examples, voters, label_model, terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,9 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text scores like an empty one, length does not dilute a score, and repeated rows score alike. Other columns
     are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", model.classifier.score().alias("score"))
+    return docs.select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns, whatever their names. A tie with it goes."""
-    return docs.where(model.classifier.score() < threshold)
+    return docs.where(model.score() < threshold)
