@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,22 +44,30 @@ def filled_share(pieces, capacity: int) -> float:
     return sum(ends.values()) / capacity / len(ends)
 
 
-def test_each_placement_minimises_the_sum_of_squares():
-    draw, packer, fills = random.Random(0), SumOfSquaresPacker(12), Counter()
+@pytest.mark.parametrize(("capacity", "sizes"), [(12, range(1, 13)), (40, range(15, 30)), (2048, range(1, 1500))])
+@pytest.mark.parametrize("options", [{}, {"may_cut": False}])
+def test_each_placement_minimises_the_sum_of_squares(capacity, sizes, options):
+    draw, packer, fills = random.Random(0), SumOfSquaresPacker(capacity, **options), Counter()
 
-    def squares(levels) -> int:
-        return sum(count**2 for level, count in Counter(levels).items() if 0 < level < 12)
+    def squares(added: dict) -> int:
+        levels = Counter((fills + Counter(added)).values())
+        return sum(count**2 for level, count in levels.items() if 0 < level < capacity)
 
-    for size in draw.choices(range(1, 13), k=300):
-        options = [fills + Counter({sequence: size}) for sequence in [*fills, "new"] if fills[sequence] + size <= 12]
-        ((_, length, sequence, offset),) = packer.place(size)
-        assert (length, offset) == (size, fills[sequence])
-        fills[sequence] += size
-        assert squares(fills.values()) == min(squares(option.values()) for option in options)
+    for size in draw.choices(sizes, k=300):
+        gaps = {sequence: capacity - fill for sequence, fill in fills.items() if fill < capacity}
+        moves = [{sequence: size} for sequence, gap in gaps.items() if size <= gap]
+        if packer.may_cut and not moves:
+            moves = [{a: gaps[a], b: size - gaps[a]} for a, b in permutations(gaps, 2) if size <= gaps[a] + gaps[b]]
+        moves.append({len(fills): size})
+        pieces = list(packer.place(size))
+        chosen = {sequence: length for _, length, sequence, _ in pieces}
+        assert chosen in moves and squares(chosen) == min(map(squares, moves))
+        assert all(offset == fills[sequence] for *_, sequence, offset in pieces)
+        fills.update(chosen)
 
 
-def test_documents_are_cut_only_to_keep_padding_within_its_allowance():
-    whole, tight = SumOfSquaresPacker(100), SumOfSquaresPacker(100, max_padding=0.02)
+def test_cuts_fill_the_gaps_that_no_whole_document_fits():
+    whole, tight = SumOfSquaresPacker(100, may_cut=False), SumOfSquaresPacker(100)
     assert all(len(list(whole.place(51))) == 1 for _ in range(1000)) and whole.sequences == 1000
     assert sum(length for _ in range(1000) for _, length, _, _ in tight.place(51)) == 51_000
     assert tight.sequences <= 1.02 * 510 + 2
@@ -108,8 +117,16 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert tuples(sequences) == [(0, 3, [0, 1], id_bytes([5, 6, 7, 300, 300])), (1, 2, [0], id_bytes([8, 9]))]
 
 
+def test_repeated_tied_and_incomplete_pieces_are_assembled(spark):
+    rows = [(0, 0, id_bytes([5]))] * 2 + [(1, 0, id_bytes([9])), (1, 0, id_bytes([7, 8]))]
+    rows += [(None, 0, id_bytes([1])), (0, None, id_bytes([1])), (2, 0, None)]
+    pieces = with_clashing_columns(frame(spark, "sequence_id long, offset long, ids binary", rows))
+    assert tuples(assemble_sequences(pieces, 0, 2)) == [(0, 1, [0], id_bytes([5])), (1, 3, [0, 0], id_bytes([7, 8, 9]))]
+
+
 def test_empty_table(spark):
-    assert recipe.pack(documents(spark, [])).isEmpty()
+    pieces = recipe.pack(documents(spark, []))
+    assert pieces.isEmpty() and assemble_sequences(pieces, 0).isEmpty()
 
 
 def test_query_covers_every_id_once_with_little_padding(spark, data_dir, encode):

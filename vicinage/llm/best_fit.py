@@ -15,7 +15,6 @@ Spark then numbers the pieces of each length and joins them with the plan's plac
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.llm.texts import arrow_schema, batch_of, small_batches, whole_text
-from vicinage.llm.tokenizing import ID_BYTES, Encoder, WordEncoder, id_bytes
+from vicinage.llm.texts import arrow_schema, batch_of, small_batches
+from vicinage.llm.tokenizing import ID_BYTES, SharedEncoder, id_bytes, valid_text
 from vicinage.operators.skew import balanced_join, measured_checkpoint
 from vicinage.session import checkpoint
 
@@ -207,21 +206,17 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_path, by_word)
     schema, end, step = arrow_schema(PIECES), id_bytes([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A Python worker keeps a broadcast value from task to task, and with it the words that it has seen.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = (WordEncoder if by_word else Encoder)(shared.value["definition"])
         for batch in small_batches(batches):
             pieces = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value["encoder"].encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += end
                 for number, first in enumerate(range(0, len(ids), step)):
                     piece = ids[first : first + step]
                     pieces.append((doc_id, number, number * capacity, len(piece) // ID_BYTES, piece))
             yield batch_of(pieces, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECES)

@@ -2,33 +2,35 @@
 
 The rule keeps the number of open sequences at each fill level, and puts a document where the sum of the squares of
 those numbers ends up least (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). That keeps gaps
-of many sizes in stock, so that later documents fit exactly. It is online: each task packs its own documents as it
-tokenizes them, holds no tokens back, and nothing is shuffled.
+of many sizes in stock, so that later documents fit exactly. A document that fits in no open sequence may also be cut
+over two of them, and the same sum chooses among those cuts and a new sequence. The rule is online: each task packs its
+own documents as it tokenizes them, holds no tokens back, and nothing is shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.texts import arrow_schema, batch_of, small_batches, whole_text
-from vicinage.llm.tokenizing import ID_BYTES, Encoder, WordEncoder, id_bytes
+from vicinage.llm.texts import arrow_schema, batch_of, small_batches
+from vicinage.llm.tokenizing import ID_BYTES, SharedEncoder, id_bytes, valid_text
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+_IMPOSSIBLE = np.iinfo(np.int64).max
+
 
 class SumOfSquaresPacker:
     """Places documents in sequences of ``capacity`` tokens, which it numbers from 0."""
 
-    def __init__(self, capacity: int, max_padding: float | None = None):
-        self.capacity, self.max_padding = capacity, max_padding
+    def __init__(self, capacity: int, may_cut: bool = True):
+        self.capacity, self.may_cut = capacity, may_cut
         self.levels = np.zeros(capacity + 1, np.int64)
         self.open = defaultdict(list)
-        self.sequences = self.tokens = 0
+        self.sequences = 0
 
     def best_level(self, size: int) -> int:
         """The fill level to add ``size`` tokens to, 0 for a new sequence. Ties go to the fullest."""
@@ -36,15 +38,26 @@ class SumOfSquaresPacker:
         leaving, arriving = 1 - 2 * self.levels[: room + 1], 1 + 2 * self.levels[size:]
         # Empty and full sequences are not counted.
         leaving[0] = arriving[room] = 0
-        change = np.where(leaving <= 0, leaving + arriving, np.iinfo(np.int64).max)
+        change = np.where(leaving <= 0, leaving + arriving, _IMPOSSIBLE)
         return room - int(change[::-1].argmin())
 
-    def _level_to_fill(self, size: int) -> int:
-        """Once padding is over its allowance, the emptiest open sequence is used instead of a new one."""
-        padding = (self.sequences - 1) * self.capacity - self.tokens
-        if size == self.capacity or self.max_padding is None or padding <= self.max_padding * self.tokens:
-            return 0
-        return int((self.levels > 0).argmax())
+    def best_cut(self, size: int) -> list[int] | None:
+        """For tokens that fit in no open sequence: the level that their head completes, and that for their tail.
+
+        ``None`` if there is no such cut, or none that leaves a smaller sum than a new sequence does.
+        """
+        tails = np.flatnonzero(self.levels > 0)[::-1]
+        if not len(tails) or tails[-1] + size <= self.capacity:
+            return None
+        tails = tails[tails + tails[-1] + size <= 2 * self.capacity]
+        heads = tails[:, None]
+        ends, holding = heads + tails + size - self.capacity, self.levels[tails] - (heads == tails)
+        arriving = np.where(ends == self.capacity, 0, 1 + 2 * (self.levels.take(ends, mode="clip") - (ends == heads)))
+        change = 2 - 2 * (self.levels[heads] + holding) + arriving
+        change[(holding == 0) | (ends > self.capacity)] = _IMPOSSIBLE
+        if change.min(initial=_IMPOSSIBLE) >= 1 + 2 * self.levels[size]:
+            return None
+        return tails[list(divmod(change.argmin(), len(tails)))].tolist()
 
     def _put(self, level: int, size: int) -> int:
         if level:
@@ -55,50 +68,41 @@ class SumOfSquaresPacker:
         if level + size < self.capacity:
             self.open[level + size].append(sequence)
             self.levels[level + size] += 1
-        self.tokens += size
         return sequence
 
     def place(self, tokens: int) -> Iterator[tuple[int, int, int, int]]:
-        """The pieces of one document: start, length, sequence and offset there."""
-        start = 0
-        while start < tokens:
-            size = min(tokens - start, self.capacity)
-            level = self.best_level(size) or self._level_to_fill(size)
-            size = min(size, self.capacity - level)
+        """The pieces of one document: start, length, sequence and offset there. It first fills sequences of its own."""
+        full, rest = divmod(tokens, self.capacity)
+        levels, start = [0] * full, 0
+        if rest:
+            levels += (self.may_cut and self.best_cut(rest)) or [self.best_level(rest)]
+        for level in levels:
+            size = min(tokens - start, self.capacity - level)
             yield start, size, self._put(level, size), level
             start += size
 
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    capacity: int = 2048,
-    max_padding: float | None = 0.01,
-    by_word: bool = False,
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, may_cut: bool = True, by_word: bool = False
 ) -> DataFrame:
     """Tokenize each ``text``, add ``end_id``, and pack the ids into sequences of at most ``capacity``.
 
     Returns one row per piece: its ``start``, ``length`` and ``ids`` within the document of ``doc_tokens`` ids, and its
     ``sequence_id`` and ``offset``. Sequence ids are unique but not consecutive; offsets have no gaps.
 
-    A document is cut where it is longer than a sequence, or where keeping it whole would raise a task's padding over
-    the share ``max_padding`` plus two sequences; ``None`` allows any padding. ``by_word`` gives the same ids several
-    times faster, but only suits uncased word tokenizers; see ``WordEncoder``.
+    Without ``may_cut``, only documents that are longer than a sequence are cut, at the price of more padding.
+    ``by_word`` gives the same ids several times faster, but only suits uncased word tokenizers; see ``WordEncoder``.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_path, by_word)
     schema, end = arrow_schema(PIECES), id_bytes([end_id])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A Python worker keeps a broadcast value from task to task, and with it the words that it has seen.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = (WordEncoder if by_word else Encoder)(shared.value["definition"])
-        encoder, packer = shared.value["encoder"], SumOfSquaresPacker(capacity, max_padding)
+        packer = SumOfSquaresPacker(capacity, may_cut)
         for batch in small_batches(batches):
             encoded, pieces = encoder.encode(batch["text"]), []
             for doc_id, part, ids in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), encoded):
@@ -109,7 +113,7 @@ def pack_documents(
                     pieces.append((doc_id, start, length, tokens, (part << 32) + sequence, offset, piece))
             yield batch_of(pieces, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     # The rule does best on a random order, and a retried task must pack its rows as before: a hash gives both.
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PIECES)
@@ -118,11 +122,14 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per ``sequence_id``: its number of ``tokens``, the ``offsets`` where pieces start, and all ``ids``.
 
-    The ids are padded to ``capacity``, unless their number is a power of two and so a batch shape of its own.
+    The ids are padded to ``capacity``, unless their number is a power of two and so a batch shape of its own. None are
+    ever cut off. A repeated piece counts once, and one with a null sequence, offset or ids is left out. Pieces that tie
+    in their offset follow the order of their ids. Other columns are ignored, and an empty table gives no rows.
     """
-    ordered = F.expr("sort_array(collect_list(struct(offset, ids))) as pieces")
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), ordered)
-    joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
-    size = f"{ID_BYTES} * int(if(bit_count(tokens) = 1, tokens, {capacity}))"
-    padded = f"rpad({joined}, {size}, X'{id_bytes([pad_id]).hex()}') as ids"
-    return sequences.selectExpr("sequence_id", "tokens", "pieces.offset as offsets", padded)
+    ordered = F.expr("sort_array(collect_set(struct(offset, ids))) as pieces")
+    sequences = pieces.select("sequence_id", "offset", "ids").dropna().groupBy("sequence_id").agg(ordered)
+    joined = sequences.withColumn("ids", F.expr("aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"))
+    counted = joined.withColumn("tokens", F.expr(f"length(ids) div {ID_BYTES}"))
+    size = f"{ID_BYTES} * int(if(bit_count(tokens) = 1, tokens, greatest(tokens, {capacity})))"
+    padded = f"rpad(ids, {size}, X'{id_bytes([pad_id]).hex()}') as ids"
+    return counted.selectExpr("sequence_id", "tokens", "pieces.offset as offsets", padded)

@@ -5,12 +5,17 @@ import string
 import struct
 from collections.abc import Iterator
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vicinage.llm.texts import text_slices, whole_text
+
 ID_BYTES = 4
 
 # About 200 MB in each Python worker.
@@ -98,3 +103,33 @@ class WordEncoder(Encoder):
         _, offsets, data = ids.take(encoded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1)[split.offsets.to_numpy()].tolist()
         return (data[start:end].to_pybytes() for start, end in pairwise(bounds))
+
+
+def valid_text() -> Column:
+    """The whole ``text`` as a tokenizer needs it: null as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+class SharedEncoder:
+    """A tokenizer file, read on the driver and applied in tasks. ``by_word`` applies it through a ``WordEncoder``."""
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str, by_word: bool = False):
+        self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+        self._by_word = by_word
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        # A Python worker keeps a broadcast value from task to task, and with it the words that it has seen.
+        kept = self._shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (WordEncoder if self._by_word else Encoder)(kept["definition"])
+        for part in text_slices(texts):
+            yield from kept["encoder"].encode(texts[part])
+
+    def token_count(self) -> Column:
+        """The number of ids in the whole ``text``, which is 0 for null."""
+
+        @F.arrow_udf("long")
+        def count(texts: pa.Array) -> pa.Array:
+            return pa.array([len(ids) // ID_BYTES for ids in self.encode(texts)], pa.int64())
+
+        return count(valid_text())
