@@ -6,15 +6,16 @@ gives an empty table.
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.llm import recipe
 from vicinage.llm.exact_dedup import drop_exact_duplicates
-from vicinage.llm.mixing import mix
 from vicinage.llm.simhash import drop_near_duplicates
 from vicinage.llm.toxicity import drop_toxic
-from vicinage.session import get_session, new_folder
+from vicinage.session import checkpoint, get_session, new_folder
+from vicinage.sources.files import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +37,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the recipe's weights for topics, languages and sources.
+    """Sample to the recipe's weights for learned topics, languages and sources.
 
-    Documents with a null source or language keep their share of the words. Rows with the same id share one draw.
+    Documents with a null source or language keep their share of the tokens. Rows with the same id share one draw.
     """
-    return mix(docs, recipe.margins(docs), recipe.KEEP_SHARE)
+    described = recipe.described(docs)
+    return recipe.mixture(checkpoint(described.drop("row"))).sample(described.drop("tokens")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,19 +59,29 @@ STAGES = [
 ]
 
 
+def _attempt(folder: Folder, stage: str) -> str:
+    """The subfolder with a stage's finished result, or else an unused one. What a stopped run left is not touched."""
+    names = (stage if number == 1 else f"{stage}-{number}" for number in count(1))
+    return next(name for name in names if folder.exists(f"{name}/_SUCCESS") or not folder.exists(name))
+
+
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is saved as Parquet under ``target``, a new folder."""
-    folder = target or new_folder(spark, "corpus")
+    """Apply the stages to the folder's documents. Each result is saved as Parquet under ``target``.
+
+    Stages that an earlier run over the same tables has finished there are skipped.
+    """
+    folder = Folder(spark, target or new_folder(spark, "corpus"))
     docs = recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not folder.exists(result := _attempt(folder, name)):
+            stage(spark, docs, sf_dir).write.parquet(folder / result)
+        docs = spark.read.parquet(folder / result)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="a new folder, which gets one Parquet table per stage")
+    parser.add_argument("target", help="gets one Parquet table per stage; name it again to resume a stopped run")
     arguments = parser.parse_args()
     run(get_session(), arguments.tables, arguments.target)

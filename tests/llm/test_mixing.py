@@ -1,13 +1,16 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.corpora import documents, in_order, odd_documents, tuples, with_clashing_columns
-from vicinage.llm import queries, recipe
-from vicinage.llm.mixing import Margin, even_weights, keyword_topic, mix, rake, sampling_plan
+from tests.frames import frame
+from tests.llm.corpora import documents, in_order, odd_documents, sql_result, tuples, with_clashing_columns
+from vicinage.llm import mixing, queries, recipe
+from vicinage.llm.mixing import Margin, calibrate, mix, rake, sampling_plan, tempered_margin
 
 
 def shares(plan, column: str, weight: str = "probability") -> dict:
@@ -19,15 +22,41 @@ def shares(plan, column: str, weight: str = "probability") -> dict:
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
     rows, columns, tokens = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), np.array([400.0, 100, 100, 100])
-    kept = tokens * rake([rows, columns], tokens, [np.array([60.0, 60])] * 2, start=120 / 700)
+    kept = tokens * rake([rows, columns], tokens, [np.array([60.0, 60])] * 2, start=120 / 700)[0]
     assert kept == pytest.approx([40, 20, 20, 40], rel=1e-5)
 
 
-def test_targets_that_exclude_each_other_are_reported():
-    same = np.array([0, 1])
+def test_probabilities_equal_those_of_a_plain_loop_over_the_documents(spark):
+    draw = random.Random(0)
+    weights = [{"en": 0.5, "de": 0.3, "fr": 0.2}, {"web": 0.4, "news": 0.35, "books": 0.25}, {"1": 0.5, "2": 0.5}]
+    rows = [
+        (n, "word " * draw.randint(1, 30), *(draw.choices(list(own), [4, 2, 1][: len(own)])[0] for own in weights))
+        for n in range(300)
+    ]
+    tokens = [len(row[1].split()) for row in rows]
+    kept, factors = 0.4 * sum(tokens), [0.4] * len(rows)
+    for column, own in 400 * list(enumerate(weights, 2)):
+        reached = Counter()
+        for row, count, factor in zip(rows, tokens, factors):
+            reached[row[column]] += count * min(factor, 1)
+        factors = [factor * kept * own[row[column]] / reached[row[column]] for row, factor in zip(rows, factors)]
+
+    docs = frame(spark, "doc_id long, text string, a string, b string, c string", rows)
+    plan = sampling_plan(docs, [Margin(name, F.col(name), own) for name, own in zip("abc", weights)], 0.4)
+    assert [row.probability for row in sorted(plan.collect())] == pytest.approx(np.minimum(factors, 1), abs=1e-5)
+    assert max(factors) > 1
+
+
+@pytest.mark.parametrize("max_cells", [mixing.MAX_CELLS, 1])
+def test_targets_that_exclude_each_other_end_the_sweeps_early_and_are_reported(spark, monkeypatch, max_cells):
+    docs = documents(spark, [(1, "word " * 100, "en", "web"), (2, "word " * 100, "de", "news")])
+    margins = [Margin("lang", F.col("lang"), {"en": 8, "de": 2}), Margin("source", F.col("source"), {"web": 3, "news": 7})]
+    monkeypatch.setattr(mixing, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(mixing, "_is_over", after_sweep := Mock(wraps=mixing._is_over))
     with pytest.warns(UserWarning, match="cannot all be met"):
-        chances = rake([same, same], np.array([100.0, 100]), [np.array([80.0, 20]), np.array([30.0, 70])], 0.5)
-    assert chances == pytest.approx([0.3, 0.7])
+        mixture = calibrate(docs, margins, 0.5)
+    assert [row.probability for row in sorted(mixture.plan(docs).collect())] == pytest.approx([0.3, 0.7])
+    assert mixture.unmet == pytest.approx({"lang": 0.5, "source": 0}) and after_sweep.call_count == 2
 
 
 def test_short_missing_and_unlisted_values():
@@ -43,9 +72,9 @@ def test_a_skewed_corpus_is_sampled_to_all_three_margins(spark):
         rows.append((doc_id, draw.choices(["goal ", "word "], [1, 3])[0] * draw.randint(1, 9), lang, source))
     docs = documents(spark, rows)
     margins = [
-        Margin("source", F.col("source"), even_weights(docs, "source")),
+        Margin("source", F.col("source"), {"web": 1, "news": 1, "books": 1}),
         Margin("lang", F.col("lang"), {"en": 1, "de": 1}),
-        Margin("topic", keyword_topic({"sport": ["goal"]}, "general"), {"sport": 0.1, "general": 0.9}),
+        Margin("topic", F.expr("if(text like 'goal%', 'sport', 'general')"), {"sport": 0.1, "general": 0.9}),
     ]
     plan = sampling_plan(docs, margins, keep_share=0.22).toArrow().to_pandas()
     assert plan.probability.max() == 1
@@ -98,7 +127,28 @@ def test_no_rows_and_no_words(spark):
     assert {row.probability for row in sampling_plan(blank, recipe.margins(blank), 0.5).collect()} == {0.5}
 
 
+def test_a_margin_cannot_take_the_name_of_another_column_of_the_plan(spark):
+    docs = documents(spark, [(1, "word", "en")])
+    mixture = calibrate(docs, [Margin("Tokens", F.col("lang"))], 1)
+    assert tuples(mixture.sample(docs)) == tuples(docs)
+    with pytest.raises(ValueError, match="name of its own"):
+        mixture.plan(docs)
+
+
+def test_tempered_topics_agree_with_the_languages_that_they_are_nested_in(spark):
+    cells = [("en", "a", 900), ("en", "b", 100), ("en", None, 100), ("de", "c", 400), ("de", "d", 100)]
+    docs = documents(spark, [(n, "word " * words, lang, topic) for n, (lang, topic, words) in enumerate(cells)])
+    languages = Margin("lang", F.col("lang"), {"en": 1, "de": 1})
+    topics = tempered_margin(docs, Margin("topic", F.col("source"), dict.fromkeys("abcde", 1)), languages, 0.15)
+    assert topics.weights == pytest.approx({"a": 78.75, "b": 26.25, "c": 80, "d": 40, "e": 0})
+    assert max(calibrate(docs, [topics, languages], 0.15).unmet.values()) < 1e-7
+
+
+@pytest.mark.filterwarnings("error:the target weights")
 def test_query_meets_the_recipe(spark, data_dir):
-    plan = queries.source_mix(spark, data_dir).collect()
+    plan, tokenizer = queries.source_mix(spark, data_dir).collect(), Tokenizer.from_file(recipe.tokenizer_path())
+    texts = dict(sql_result(data_dir, "SELECT doc_id, coalesce(text, '') FROM documents"))
+    assert all(row.tokens == len(tokenizer.encode(texts[row.doc_id], add_special_tokens=False)) + 1 for row in plan)
+    assert max(shares(plan, "topic").values()) < 0.3 and plan[0].unmet_share < 1e-4
     assert shares(plan, "lang") == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=1e-4)
     assert list(shares(plan, "source").values()) == pytest.approx([0.05] * 20, abs=1e-4)

@@ -16,15 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.texts import uniform, whole_text, word_count
+from vicinage.llm.texts import uniform, word_count
 from vicinage.operators.skew import balanced_join, fits_broadcast, total_bytes
 from vicinage.session import checkpoint, observed_checkpoint, without_estimates
 
 # Up to this many cells are raked in one place, where a sweep costs no job. More are raked alike on the cluster.
 MAX_CELLS = 1_000_000
 
-_TOLERANCE = 1e-7
-_MAX_SWEEPS = 2_000
+# Raking ends once every share is this near its target. It gives up on targets that exclude each other: as soon as
+# the probabilities move so little that this many sweeps would not close the gap, and after that many at the latest.
+_TOLERANCE, _PATIENCE = 1e-7, 1_000
+
+_NOTABLE_MISS = 1e-4
+
+_PLAN_COLUMNS = ["doc_id", "tokens", "probability", "sampled"]
 
 # Where the targets exclude each other, weights would grow or shrink for ever.
 _MAX_WEIGHT = 1e30
@@ -77,57 +82,84 @@ class Margin:
         return np.concatenate([[keep_share * available[0]], wanted])
 
 
-def even_weights(docs: DataFrame, column: str) -> dict[str, float]:
-    """Equal weights for all values of a column, to adjust by hand. A margin without weights needs no such list."""
-    values = docs.select(F.col(column).cast("string").alias("value")).dropna().distinct()
-    return {row.value: 1.0 for row in sorted(values.collect())}
+def _summed(docs: DataFrame, cell: Sequence[Column], tokens: Column | None) -> DataFrame:
+    rows = docs.select(*cell, F.greatest(word_count() if tokens is None else tokens, F.lit(0)).alias("tokens"))
+    return rows.groupBy(rows.columns[:-1]).agg(F.expr("double(sum(tokens)) as tokens"))
+
+
+def tempered_margin(
+    docs: DataFrame, margin: Margin, within: Margin, keep_share: float, tokens: Column | None = None, power: float = 0.5
+) -> Margin:
+    """The ``margin`` with weights that favour its rarer values, as far as those of another margin leave room.
 
+    What each value of ``within`` is to keep is divided by the margin's weights times the ``power`` of the tokens
+    available there. So the two margins agree even where one is nested in the other, as topics are in languages.
+    Both must list their values.
+    """
+    if margin.weights is None or within.weights is None:
+        raise ValueError("both margins must list their values")
+    available = np.zeros((len(within.weights) + 1, len(margin.weights) + 1))
+    for row in _summed(docs, [within.category().alias("outer"), margin.category().alias("inner")], tokens).collect():
+        available[row.outer, row.inner] = row.tokens
+
+    def weighted(weights: np.ndarray) -> Margin:
+        return Margin(margin.name, margin.value, dict(zip(margin.weights, weights.tolist())))
 
-def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """For a corpus without topic labels: the first topic with a keyword that occurs in the ``text``, as written."""
-    topic = F.lit(otherwise)
-    for name, words in reversed(keywords.items()):
-        for word in words:
-            topic = F.when(whole_text().contains(word), name).otherwise(topic)
-    return topic
+    given, wanted = np.array(list(margin.weights.values())), np.zeros(len(margin.weights))
+    for mass, target in zip(available, within.targets(available.sum(axis=1), keep_share)):
+        share = np.clip((target - keep_share * mass[0]) / max(mass[1:].sum(), 1), 0, 1)
+        wanted += weighted(given * mass[1:] ** power).targets(mass, share)[1:]
+    return weighted(wanted)
 
 
-def _warn_unmet(miss: float) -> None:
-    warnings.warn(f"the target weights cannot all be met; one share is off by {miss:.4f}", stacklevel=3)
+def _is_over(misses: Sequence[float], moved: float) -> bool:
+    return max(misses) < _TOLERANCE or _PATIENCE * moved < max(misses)
 
 
-def rake(categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], start: float) -> np.ndarray:
-    """Each cell's probability: ``start`` times one factor per margin, but at most 1.
+def rake(
+    categories: Sequence[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], start: float
+) -> tuple[np.ndarray, list[float]]:
+    """Each cell's probability: ``start`` times one factor per margin, but at most 1. And each margin's unmet share.
 
     What the last margin wants whole gets exactly 1, which scaling alone would only approach. If the cells cannot meet
-    all targets at once, the last sweep's probabilities are returned with a warning.
+    all targets at once, the last margin is met best.
     """
     available = np.bincount(categories[-1], tokens, len(targets[-1]))
     is_whole = ((available > 0) & (targets[-1] >= available))[categories[-1]]
     weights = np.full(len(tokens), float(start))
-    for _ in range(_MAX_SWEEPS):
-        miss = 0.0
-        for category, target in zip(categories, targets):
-            reached = np.bincount(category, tokens * np.minimum(weights, 1), len(target))
-            miss = max(miss, np.abs(reached - target).max() / max(target.sum(), 1))
-            weights *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)[category]
+
+    def reached(margin: int) -> np.ndarray:
+        return np.bincount(categories[margin], tokens * np.minimum(weights, 1), len(targets[margin]))
+
+    def miss(margin: int) -> float:
+        return float(np.abs(reached(margin) - targets[margin]).max() / max(targets[margin].sum(), 1))
+
+    for _ in range(_PATIENCE):
+        before, misses = weights, []
+        for margin, (category, target) in enumerate(zip(categories, targets)):
+            misses.append(miss(margin))
+            sums = reached(margin)
+            weights = weights * np.divide(target, sums, out=np.ones(len(target)), where=sums > 0)[category]
             weights = weights.clip((weights > 0) / _MAX_WEIGHT, _MAX_WEIGHT)
         weights[is_whole & (weights > 0)] = _MAX_WEIGHT
-        if miss < _TOLERANCE:
+        # A weight that is falling towards 1 counts as moving, though its probability does not move yet.
+        falls, rises = (before - weights) / np.maximum(before, 1), np.minimum(weights, 1) - np.minimum(before, 1)
+        if _is_over(misses, tokens @ np.maximum(falls, rises) / max(start * tokens.sum(), 1)):
             break
-    else:
-        _warn_unmet(miss)
-    return np.minimum(weights, 1)
+    return np.minimum(weights, 1), [miss(margin) for margin in range(len(targets))]
 
 
-def _raked_in_one_place(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float) -> DataFrame:
+def _raked_in_one_place(
+    cells: DataFrame, margins: Mapping[str, Margin], keep_share: float
+) -> tuple[DataFrame, list[float]]:
     """The cells with a ``probability`` in place of their ``tokens``. ``margins`` has the margin of each key column."""
     table = cells.toArrow().sort_by([(key, "ascending") for key in margins])
     tokens = table["tokens"].to_numpy()
     categories, available = zip(*(margin.numbered(table[key], tokens) for key, margin in margins.items()))
     targets = [margin.targets(mass, keep_share) for margin, mass in zip(margins.values(), available)]
-    raked = {key: table[key] for key in margins} | {"probability": rake(categories, tokens, targets, keep_share)}
-    return cells.sparkSession.createDataFrame(pa.table(raked))
+    probabilities, misses = rake(categories, tokens, targets, keep_share)
+    raked = {key: table[key] for key in margins} | {"probability": probabilities}
+    return cells.sparkSession.createDataFrame(pa.table(raked)), misses
 
 
 def _target_table(cells: DataFrame, key: str, margin: Margin, keep_share: float) -> DataFrame:
@@ -151,71 +183,114 @@ def _target_table(cells: DataFrame, key: str, margin: Margin, keep_share: float)
     return sums.select(key, target.alias("target"))
 
 
-def _raked_on_cluster(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float) -> DataFrame:
+def _raked_on_cluster(
+    cells: DataFrame, margins: Mapping[str, Margin], keep_share: float
+) -> tuple[DataFrame, list[float]]:
     """The sweeps of ``rake`` as aggregations and joins, for any number of cells."""
     targets = {key: _target_table(cells, key, margin, keep_share) for key, margin in margins.items()}
     cells, last = cells.withColumn("weight", F.lit(float(keep_share))), list(margins)[-1]
     tallies = F.expr("sum(tokens) as available"), F.expr("sum(tokens * least(weight, 1)) as reached")
-    gap = F.expr("max(abs(reached - target)) / greatest(sum(target), 1)")
+    miss = F.expr("max(abs(reached - target)) / greatest(sum(target), 1)")
+    step = "greatest((before - weight) / greatest(before, 1), least(weight, 1) - least(before, 1))"
+    moved = F.expr(f"sum(tokens * {step}) / greatest({keep_share}D * sum(tokens), 1)")
     scaled = f"least(greatest(weight * factor, {1 / _MAX_WEIGHT}D), {_MAX_WEIGHT}D)"
     weight = f"case when weight * factor = 0 then 0D when is_whole then {_MAX_WEIGHT}D else {scaled} end as weight"
-    for _ in range(_MAX_SWEEPS):
-        miss = 0.0
-        for key, target in targets.items():
-            sums = cells.groupBy(key).agg(*tallies).join(target, key)
-            sums, totals = observed_checkpoint(sums, gap=gap, size=total_bytes(sums))
-            miss = max(miss, totals["gap"])
+
+    def sums_by(key: str) -> DataFrame:
+        return cells.groupBy(key).agg(*tallies).join(targets[key], key)
+
+    for _ in range(_PATIENCE):
+        cells, misses = cells.withColumn("before", F.col("weight")), []
+        for key in margins:
+            sums = sums_by(key)
+            sums, totals = observed_checkpoint(sums, miss=miss, size=total_bytes(sums))
+            misses.append(totals["miss"])
             is_whole = f"{key == last} and available > 0 and target >= available as is_whole"
             factors = sums.selectExpr(key, "if(reached > 0, target / reached, 1) as factor", is_whole)
             joined = balanced_join(cells, factors, [key], size=totals["size"])
-            cells = without_estimates(checkpoint(joined.selectExpr(*margins, "tokens", weight)))
-        if miss < _TOLERANCE:
+            cells, totals = observed_checkpoint(joined.selectExpr(*margins, "tokens", "before", weight), moved=moved)
+            cells = without_estimates(cells)
+        if _is_over(misses, totals["moved"]):
             break
-    else:
-        _warn_unmet(miss)
-    return cells.selectExpr(*margins, "least(weight, 1) as probability")
+    misses = [sums_by(key).agg(miss).first()[0] for key in margins]
+    return cells.selectExpr(*margins, "least(weight, 1) as probability"), misses
 
 
-def _calibrated(
-    docs: DataFrame, columns: Sequence[Column], margins: Sequence[Margin], keep_share: float, tokens: Column, seed: int
-) -> DataFrame:
-    """The given ``columns`` as a struct named ``row``, its ``probability``, and whether it was ``sampled``."""
+def _by_key(margins: Sequence[Margin]) -> dict[str, Margin]:
+    return {f"category_{number}": margin for number, margin in enumerate(margins)}
+
+
+def _cell(margins: Sequence[Margin]) -> list[Column]:
+    return [margin.category().alias(key) for key, margin in _by_key(margins).items()]
+
+
+@dataclass(frozen=True, eq=False)
+class Mixture:
+    """The calibrated probability of each cell, by which the documents that it was calibrated on are drawn.
+
+    A draw depends on ``seed`` and ``doc_id`` alone, so repeated and null ids share one, and documents that tie in every
+    margin have the same probability, however long they are. An empty table gives no rows.
+    """
+
+    margins: Sequence[Margin]
+    cells: DataFrame
+    unmet: dict[str, float]
+    """By margin, how far the share of any one value is off its target. About 0 unless the targets exclude each other."""
+
+    def _drawn(self, docs: DataFrame, columns: Sequence[Column], seed: int) -> DataFrame:
+        draw = uniform(F.lit(seed), "doc_id").alias("draw")
+        rows = docs.select(F.struct(*columns).alias("row"), *_cell(self.margins), draw)
+        joined = rows.join(self.cells, list(_by_key(self.margins)))
+        return joined.selectExpr("row", "probability", "draw < probability as sampled")
+
+    def plan(self, docs: DataFrame, tokens: Column | None = None, seed: int = 0) -> DataFrame:
+        """One row per input row: ``doc_id``, each margin's value, ``tokens``, ``probability`` and ``sampled``.
+
+        Other columns are ignored. Raises if a margin has the name of another, or of one of these four columns.
+        """
+        names = [*_PLAN_COLUMNS, *(margin.name.lower() for margin in self.margins)]
+        if len(set(names)) < len(names):
+            raise ValueError(f"each margin needs a name of its own, and none of {_PLAN_COLUMNS}")
+        values = (margin.value.alias(margin.name) for margin in self.margins)
+        columns = [F.col("doc_id"), *values, (word_count() if tokens is None else tokens).alias("tokens")]
+        return self._drawn(docs, columns, seed).select("row.*", "probability", "sampled")
+
+    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+        """The rows that ``plan`` marks as sampled, with all their columns, whatever their names."""
+        return self._drawn(docs, [F.col("*")], seed).where("sampled").select("row.*")
+
+
+def calibrate(docs: DataFrame, margins: Sequence[Margin], keep_share: float, tokens: Column | None = None) -> Mixture:
+    """Probabilities with which a sample is expected to hold ``keep_share`` of the tokens, divided as the margins ask.
+
+    No document is repeated. ``tokens`` defaults to all words of the text, however long; null counts as 0, and such a
+    document is drawn like the rest of its cell. Targets that exclude each other give a warning, and their ``unmet``
+    shares.
+    """
     if not margins:
         raise ValueError("give at least one margin")
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
-    by_key = {f"category_{number}": margin for number, margin in enumerate(margins)}
-    cell = [margin.category().alias(key) for key, margin in by_key.items()]
-
-    summed = docs.groupBy(*cell).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens"))
+    summed = _summed(docs, _cell(margins), tokens)
     cells, totals = observed_checkpoint(summed, rows=F.count("*"), size=total_bytes(summed))
-    raked = (_raked_in_one_place if totals["rows"] <= MAX_CELLS else _raked_on_cluster)(cells, by_key, keep_share)
-
-    draw = uniform(F.lit(seed), "doc_id").alias("draw")
-    rows = docs.select(F.struct(*columns).alias("row"), *cell, draw)
+    raking = _raked_in_one_place if totals["rows"] <= MAX_CELLS else _raked_on_cluster
+    raked, misses = raking(cells, _by_key(margins), keep_share)
+    if max(misses) > _NOTABLE_MISS:
+        warnings.warn(f"the target weights cannot all be met; one share is off by {max(misses):.4f}", stacklevel=2)
     # Adaptive execution splits the large cells of a merge join.
     raked = raked.hint("broadcast" if fits_broadcast(raked, totals["size"]) else "merge")
-    return rows.join(raked, list(by_key)).selectExpr("row", "probability", "draw < probability as sampled")
+    return Mixture(margins, raked, {margin.name: miss for margin, miss in zip(margins, misses)})
 
 
 def sampling_plan(
     docs: DataFrame, margins: Sequence[Margin], keep_share: float, tokens: Column | None = None, seed: int = 0
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, each margin's value, ``tokens``, ``probability`` and ``sampled``.
-
-    The sample is expected to hold ``keep_share`` of the tokens, divided as the margins ask. No document is repeated.
-    ``tokens`` defaults to all words of the text; null counts as 0, and such a document is drawn like the rest of its
-    cell. The draw depends on ``seed`` and ``doc_id`` alone, so repeated and null ids share one draw. Other columns
-    are ignored, and an empty table gives no rows.
-    """
-    tokens = word_count() if tokens is None else tokens
-    columns = [F.col("doc_id"), *(margin.value.alias(margin.name) for margin in margins), tokens.alias("tokens")]
-    return _calibrated(docs, columns, margins, keep_share, tokens, seed).select("row.*", "probability", "sampled")
+    """``calibrate`` and ``Mixture.plan`` in one call."""
+    return calibrate(docs, margins, keep_share, tokens).plan(docs, tokens, seed)
 
 
 def mix(
     docs: DataFrame, margins: Sequence[Margin], keep_share: float, tokens: Column | None = None, seed: int = 0
 ) -> DataFrame:
-    """The rows that ``sampling_plan`` samples, with all their columns, whatever their names."""
-    tokens = word_count() if tokens is None else tokens
-    return _calibrated(docs, [F.col("*")], margins, keep_share, tokens, seed).where("sampled").select("row.*")
+    """``calibrate`` and ``Mixture.sample`` in one call."""
+    return calibrate(docs, margins, keep_share, tokens).sample(docs, seed)

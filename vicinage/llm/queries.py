@@ -10,7 +10,6 @@ from vicinage.llm.best_fit import cut_pieces, place_pieces
 from vicinage.llm.clustering import cluster_vectors, whole_vectors
 from vicinage.llm.exact_dedup import exact_duplicate_groups
 from vicinage.llm.lexical_search import ranked_search
-from vicinage.llm.mixing import sampling_plan
 from vicinage.llm.pii import KINDS, find_personal_data
 from vicinage.llm.recipe import read_table
 from vicinage.llm.simhash import near_duplicate_groups
@@ -20,7 +19,7 @@ from vicinage.llm.top_k import quantize, top_k
 from vicinage.llm.toxicity import THRESHOLD, score_toxicity
 from vicinage.llm.url_filter import filter_urls
 from vicinage.llm.warc import page_chunks, read_archives, record_summaries, write_archives
-from vicinage.session import new_folder
+from vicinage.session import checkpoint, new_folder
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,9 +42,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity under a model that has not seen the held-out labels."""
     docs = read_table(spark, sf_dir, "documents")
-    scores = score_toxicity(docs, recipe.toxicity_model(docs, sf_dir))
+    model = recipe.toxicity_model(docs, sf_dir)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)
+    scores = score_toxicity(docs, model).select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)
+    return scores.withColumn("converged", F.lit(model.label_model.converged))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,8 +81,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's calibrated probability in the mix of topics, languages and sources, and whether it is drawn."""
-    docs = read_table(spark, sf_dir, "documents")
-    return sampling_plan(docs, recipe.margins(docs), recipe.KEEP_SHARE)
+    figures = checkpoint(recipe.described(read_table(spark, sf_dir, "documents")).drop("row"))
+    mixture = recipe.mixture(figures)
+    return mixture.plan(figures, F.col("tokens")).withColumn("unmet_share", F.lit(max(mixture.unmet.values())))
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:

@@ -6,9 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.llm.mixing import Margin, keyword_topic
+from vicinage.llm.mixing import Margin, Mixture, calibrate, tempered_margin
 from vicinage.llm.packing import pack_documents
 from vicinage.llm.texts import arrow_schema, batch_of
+from vicinage.llm.tokenizing import SharedEncoder
+from vicinage.llm.topics import learn_topics, word_buckets
 from vicinage.llm.toxicity import ToxicityModel, fit_toxicity
 from vicinage.llm.url_filter import RULES
 
@@ -24,15 +26,10 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 
 PASSAGE_WORDS = 50
 
-# Half the words are kept: equally many from each source, with more of the smaller languages and fewer bare tables.
+# Half the tokens are kept: equally many from each source, with more of the smaller languages and the rarer topics.
 KEEP_SHARE = 0.5
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.165, "fr": 0.165, "es": 0.12}
-TOPIC_WEIGHTS = {"general": 0.93, "legal": 0.04, "technical": 0.015, "tables": 0.015}
-TOPIC_KEYWORDS = {
-    "tables": [" | "],
-    "technical": ["password", "token =", "api_key"],
-    "legal": ["License", "license", "Copyright", "rights reserved"],
-}
+TOPICS = 12
 
 # This tokenizer drops white space and ends a token at every word, so it can be applied word by word.
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
@@ -54,26 +51,38 @@ def url_rules(spark: SparkSession) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """The fifth of the documents whose labels are never learned from, so that they can measure the model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """The fifth of the documents whose labels are never learned from, to measure the model. Never a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
 
 
-def margins(docs: DataFrame) -> list[Margin]:
-    """Sources come last: where the targets exclude each other, raking meets the last margin best."""
-    return [
-        Margin("topic", keyword_topic(TOPIC_KEYWORDS, "general"), TOPIC_WEIGHTS),
-        Margin("lang", F.col("lang"), LANGUAGE_WEIGHTS),
-        Margin("source", F.col("source"), weights=None),
-    ]
-
-
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def described(docs: DataFrame) -> DataFrame:
+    """Each whole ``row``, and what mixing needs of it. Its ``tokens`` are the ids that packing will give it."""
+    tokens = SharedEncoder(docs.sparkSession, tokenizer_path(), by_word=True).token_count() + 1
+    figures = tokens.alias("tokens"), word_buckets().alias("buckets")
+    return docs.select(F.struct("*").alias("row"), "doc_id", "lang", "source", *figures)
+
+
+def margins(docs: DataFrame, tokens: Column | None = None, buckets: Column | None = None) -> list[Margin]:
+    """Topics learned from these documents, languages, and last sources, which are thus met best."""
+    buckets = word_buckets() if buckets is None else buckets
+    topic = learn_topics(docs, buckets, TOPICS).topic(buckets)
+    topics = Margin("topic", topic, {str(number): 1 for number in range(TOPICS)})
+    languages = Margin("lang", F.col("lang"), LANGUAGE_WEIGHTS)
+    return [tempered_margin(docs, topics, languages, KEEP_SHARE, tokens), languages, Margin("source", F.col("source"))]
+
+
+def mixture(figures: DataFrame) -> Mixture:
+    """The mix of documents that were ``described`` and saved, so that no text is read again."""
+    return calibrate(figures, margins(figures, F.col("tokens"), F.col("buckets")), KEEP_SHARE, F.col("tokens"))
+
+
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_documents(docs, tokenizer_path(tokenizer_dir), END_ID, SEQUENCE_TOKENS, by_word=True)
