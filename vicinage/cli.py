@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vicinage.catalog import FLAT, INDEX_TYPES, CollectionSpec
 from vicinage.collection import Collection, SavedCollection
 from vicinage.functions.distance import L2, METRICS
-from vicinage.jobs import indexes, loads, transfer, writes
+from vicinage.jobs import compression, daily, indexes, links, loads, scanning, transfer, writes
 from vicinage.plans import all_plans
 from vicinage.session import get_session
 from vicinage.sources.inputs import SCHEMAS, read_table
@@ -97,13 +97,28 @@ def _index(namespace: Namespace, args: Arguments) -> None:
     indexes.build_indexes(namespace, args.names or None)
 
 
+def _compress(namespace: Namespace, args: Arguments) -> None:
+    """Learn short codes for the HNSW collections, which later searches go by."""
+    compression.compress(namespace, args.names or None)
+
+
+def _postings(namespace: Namespace, args: Arguments) -> None:
+    """Index keys and attributes, so that scans by pattern or condition need not read the records."""
+    scanning.build_postings(namespace, args.names or None)
+
+
+def _link(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Link each record of the HNSW collections to near neighbours, or mend the links after writes."""
+    return links.current_neighbours(namespace, args.names or None)
+
+
 def _maintain(namespace: Namespace, _: Arguments) -> DataFrame:
     """Check the indexes, and rebuild those that writes have made stale."""
     return indexes.rebuild_stale_indexes(namespace)
 
 
 def _compact(namespace: Namespace, args: Arguments) -> None:
-    """Rewrite collections as one folder each, and print the folders that are no longer used."""
+    """Rewrite collections with their changes merged in, and print the folders that are no longer used."""
     namespace.compact(args.names or None)
     print(*namespace.unused_folders(), sep="\n")
 
@@ -116,7 +131,18 @@ def _search(namespace: Namespace, args: Arguments) -> DataFrame:
 def _scan(namespace: Namespace, args: Arguments) -> DataFrame:
     """List the keys that pass a pattern, a radius and a filter."""
     radius = (_vector(args.radius[0]), float(args.radius[1])) if args.radius else None
-    return SavedCollection(namespace, args.name).scan(args.pattern, radius, args.where)
+    return SavedCollection(namespace, args.name).scan(args.pattern, radius, args.where, args.condition)
+
+
+def _scans(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Run a table of scans."""
+    return scanning.scan_saved(namespace, read_table(namespace.spark, "saved_scans", args.path), in_detail=False)
+
+
+def _days(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Day by day, merge a log of writes and answer a log of lookups."""
+    logs = {"field_writes": args.writes, "lookup_requests": args.lookups}
+    return daily.run_days(namespace, *(read_table(namespace.spark, *log) for log in logs.items()), args.resume)
 
 
 def _get(namespace: Namespace, args: Arguments) -> DataFrame:
@@ -173,9 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command(_drop, "namespace")("names", nargs="+")
     command(_list, "namespace")("pattern", nargs="?", default="*")
-    for handler in (_describe, _index, _compact):
+    for handler in (_describe, _index, _compress, _postings, _link, _compact):
         command(handler, "namespace")("names", nargs="*")
-    for handler in (_load, _upsert, _export, _backup, _restore):
+    for handler in (_load, _upsert, _scans, _export, _backup, _restore):
         command(handler, "namespace", "path")
     command(_import, "namespace", "path")("--lenient", action="store_true", help="skip tokens that are no floats")
     command(_retire, "namespace", "pattern", "path")
@@ -184,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("--pattern")
     argument("--radius", nargs=2, metavar=("VECTOR", "MAX_DIST"))
     argument("--where", help="a Spark SQL predicate, such as \"attrs.state = 'live'\"")
+    argument("--condition", nargs=3, action="append", default=[], metavar=("ATTR", "OP", "OPERAND"))
+    command(_days, "namespace", "writes", "lookups")("--resume", action="store_true", help="go on with a stopped run")
     argument = command(_get, "namespace", "name")
     argument("keys", nargs="+")
     argument("--field", action="append")

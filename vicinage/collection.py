@@ -8,24 +8,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.catalog import FLAT, Catalog, CollectionSpec, is_among
+from vicinage.functions.attributes import passes_conditions, with_numeric_operands
 from vicinage.functions.distance import L2, distance
 from vicinage.functions.patterns import matches
 from vicinage.functions.vectors import is_usable
+from vicinage.jobs.compression import compress, search_codes
 from vicinage.jobs.indexes import build_indexes
+from vicinage.jobs.links import current_neighbours
+from vicinage.jobs.scanning import build_postings, select_saved
 from vicinage.jobs.writes import upsert
 from vicinage.operators import lookups
 from vicinage.operators.index_search import nearest_approx
 from vicinage.operators.neighbours import nearest
 from vicinage.operators.ordering import number_rows
 from vicinage.operators.routing import route_by_radius, routing_table
+from vicinage.operators.scans import check_scans
 from vicinage.operators.scoring import to_vectors
 from vicinage.operators.upserts import FIELD, RECORD, field_patches, vector_patches
 from vicinage.operators.validation import accepted, check_vectors, check_writes
 from vicinage.session import checkpoint
 from vicinage.sources.namespace import Namespace
+from vicinage.sources.tables import CODES, KEY_POSTINGS
 
 Keys = DataFrame | Sequence[str]
 Predicate = Column | str | None
+Radius = tuple[Sequence[float], float] | None
+Conditions = Sequence[tuple[str, str, object]]
 
 
 def _checked_k(k: int) -> int:
@@ -34,6 +42,11 @@ def _checked_k(k: int) -> int:
     return k
 
 
+def _listed(conditions: Conditions) -> Column:
+    tests = (F.struct(*(F.lit(part).cast("string") for part in condition)) for condition in conditions)
+    return F.array(*tests).cast("array<struct<attr: string, op: string, operand: string>>")
+
+
 class Collection:
     """Scans, searches and lookups over any frame of ``record_key``, ``vector`` and, optionally, ``attrs``.
 
@@ -69,13 +82,14 @@ class Collection:
         return usable.withColumn("distance", distance(self.spec.metric, F.col("vector"), probe))
 
     def scan(
-        self, pattern: str | None = None, radius: tuple[Sequence[float], float] | None = None, where: Predicate = None
+        self, pattern: str | None = None, radius: Radius = None, where: Predicate = None, conditions: Conditions = ()
     ) -> DataFrame:
         """The keys that pass all given options, in one filter without a shuffle.
 
         :param pattern: a wildcard pattern for the key.
         :param radius: a query vector and the greatest distance from it, boundary included.
         :param where: a Spark predicate on the record, such as ``numeric_attr("price") < 30``.
+        :param conditions: tests such as ``("price", "<", 30)``. Unlike a predicate, postings can answer them.
         """
         if radius is not None:
             query, max_dist = radius
@@ -86,6 +100,8 @@ class Collection:
             records = self.records if where is None else self.records.where(where)
         if pattern is not None:
             records = records.where(matches(F.col("record_key"), pattern))
+        if conditions:
+            records = records.where(passes_conditions(with_numeric_operands(_listed(conditions))))
         return records.select("record_key")
 
     def knn(self, query: Sequence[float], k: int, where: Predicate = None) -> DataFrame:
@@ -204,37 +220,79 @@ class SavedCollection(Collection):
             raise ValueError("a FLAT collection is always searched exactly")
         build_indexes(self.namespace, [self.spec.name])
 
+    def compress(self) -> None:
+        """Learn short codes for an HNSW collection. Searches go by them from then on, which needs no clusters."""
+        if self.spec.index_type == FLAT:
+            raise ValueError("a FLAT collection is always searched exactly")
+        compress(self.namespace, [self.spec.name])
+
+    def build_postings(self) -> None:
+        """Index the keys and attributes, so that scans by pattern or conditions need not read the records."""
+        build_postings(self.namespace, [self.spec.name])
+
+    def neighbours(self) -> DataFrame:
+        """``M`` near records for every record: ``record_key``, ``hit_rank``, ``neighbour_key`` and ``distance``.
+
+        The first call finds and saves them with the effort of ``ef_construct``. Later ones mend what writes changed.
+        """
+        return current_neighbours(self.namespace, [self.spec.name]).drop("collection_name")
+
     def scan(
-        self, pattern: str | None = None, radius: tuple[Sequence[float], float] | None = None, where: Predicate = None
+        self, pattern: str | None = None, radius: Radius = None, where: Predicate = None, conditions: Conditions = ()
     ) -> DataFrame:
-        """The keys that pass all given options. With an index, a radius reads only the cells that it touches."""
-        if radius is None or self.spec.name not in self.namespace.indexed:
-            return super().scan(pattern, radius, where)
-        members, cells = self.namespace.index([self.spec.name])
-        query = pa.table({"vector": [self.spec.checked_query(radius[0])], "max_dist": [float(radius[1])]})
-        queries = self._usable_queries(self.namespace.spark.createDataFrame(query))
-        touched = sorted(row.cell for row in route_by_radius(queries, routing_table(cells)).select("cell").collect())
-        return Collection(self.spec, members.where(is_among("cell", touched))).scan(pattern, radius, where)
+        """The keys that pass all given options.
+
+        With an index, a radius reads only the cells that it touches. Else postings answer a pattern and conditions.
+        """
+        whole_scan = super().scan(pattern, radius, where, conditions)
+        by_cells = radius is not None and self.spec.name in self.namespace.indexed
+        by_postings = (pattern is not None or conditions) and self.spec.name in self.namespace.having(KEY_POSTINGS)
+        if not (by_cells or by_postings):
+            return whole_scan
+        options = pa.table(
+            {
+                "scan_id": [0],
+                "key_pattern": pa.array([pattern], pa.string()),
+                "vector": pa.array([radius and self.spec.checked_query(radius[0])], pa.list_(pa.float32())),
+                "max_dist": pa.array([radius and float(radius[1])], pa.float64()),
+            }
+        )
+        scans = self._named(self.namespace.spark.createDataFrame(options)).withColumn("conditions", _listed(conditions))
+        if by_cells:
+            members, cells = self.namespace.index([self.spec.name])
+            probes = route_by_radius(self._catalog.usable(scans), routing_table(cells))
+            touched = is_among("cell", sorted(row.cell for row in probes.select("cell").collect()))
+            return Collection(self.spec, members.where(touched)).scan(pattern, radius, where, conditions)
+        keys = select_saved(self.namespace, check_scans(scans, self._catalog), in_detail=False).select("record_key")
+        return keys if where is None else self._look_up(keys)[1].where(where).select("record_key")
 
     def knn(self, query: Sequence[float], k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
-        """The ``k`` nearest records; through the index, at the effort ``ef_search``, if there is one."""
-        if self.spec.name not in self.namespace.indexed:
+        """The ``k`` nearest records; approximately, at the effort ``ef_search``, if there is an index or codes."""
+        if self.spec.name not in self.namespace.indexed and not self._goes_by_codes(where):
             return super().knn(query, k, where)
         queries = pa.table({"query_id": [0], "vector": [self.spec.checked_query(query)]})
         hits = self.knn_join(self.namespace.spark.createDataFrame(queries), k, where, ef_search)
         return hits.drop("query_id").orderBy("hit_rank").limit(k)
 
     def knn_join(self, queries: DataFrame, k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
-        indexed = self.namespace.indexed
+        effort = {"topk": F.lit(_checked_k(k)), "ef_search": F.lit(ef_search).cast("int")}
+        requests, indexed = self._usable_queries(queries).withColumns(effort), self.namespace.indexed
+        if self._goes_by_codes(where):
+            return search_codes(self.namespace, requests, ["query_id"]).drop("scored")
         if self.spec.name not in indexed:
             return super().knn_join(queries, k, where)
-        effort = {"topk": F.lit(_checked_k(k)), "ef_search": F.lit(ef_search).cast("int")}
-        index = self.namespace.index([self.spec.name])
-        return nearest_approx(self._usable_queries(queries).withColumns(effort), index, indexed, ["query_id"], where)
+        return nearest_approx(requests, self.namespace.index([self.spec.name]), indexed, ["query_id"], where)
+
+    def _goes_by_codes(self, where: Predicate) -> bool:
+        """Codes know no attributes, so a filtered search cannot use them."""
+        return where is None and self.spec.name in self.namespace.having(CODES)
 
     def _records_with(self, keys: list[str]) -> DataFrame:
         return self.namespace.records([self.spec.name], keys).select("record_key", "vector", "attrs")
 
+    def _look_up(self, keys: Keys) -> tuple[DataFrame, DataFrame]:
+        return self.namespace.look_up(self._named(keys)) if isinstance(keys, DataFrame) else super()._look_up(keys)
+
     @staticmethod
     def _all_valid(checked: DataFrame, target: list[str], value: str) -> DataFrame:
         checked = checkpoint(checked if "seq" in checked.columns else checked.withColumn("seq", F.lit(0)))

@@ -62,15 +62,15 @@ def _consult_postings(namespace: Namespace, scans: DataFrame, in_detail: bool) -
     return checkpoint(counted.withColumn("route", route)), found
 
 
-def scan_saved(namespace: Namespace, scans: DataFrame, in_detail: bool = True) -> DataFrame:
-    """All that each scan selects, ``in_detail`` with ``distance`` and ``attrs``. Nothing is missed on any route.
+def select_saved(namespace: Namespace, checked: DataFrame, in_detail: bool = True) -> DataFrame:
+    """All that each checked scan selects, ``in_detail`` with ``distance`` and ``attrs``. Nothing is missed on any route.
 
     A scan for a single key is a lookup, and a radius reads only the cells that it touches where there is an index.
     Patterns and conditions are answered from the postings where there are any. Collections that no other scan names are
     not read.
     """
     catalog, indexed, selected = namespace.catalog, namespace.indexed, []
-    checked = report_broken(namespace, scans, catalog).where("reason is null")
+    checked = checked.where("reason is null")
     narrow, others = checked.where(single_key().isNotNull()), checked.where(single_key().isNull())
     named = narrow.select("collection_name", single_key().alias("record_key"))
 
@@ -95,6 +95,11 @@ def scan_saved(namespace: Namespace, scans: DataFrame, in_detail: bool = True) -
     return reduce(DataFrame.unionByName, selected)
 
 
+def scan_saved(namespace: Namespace, scans: DataFrame, in_detail: bool = True) -> DataFrame:
+    """``select_saved`` for any table of scans, of which the broken ones are reported."""
+    return select_saved(namespace, report_broken(namespace, scans, namespace.catalog), in_detail)
+
+
 def save_standing_matches(namespace: Namespace, scans: DataFrame) -> None:
     """Save the scans with their matches and each one's ``match_count``, for ``refresh_matches`` to keep current."""
     with namespace.meanwhile(lambda: namespace.save_report(STANDING_SCANS, scans)):
