@@ -2,15 +2,17 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.comparing import duckdb_over
+from tests.frames import frame
 from vicinage.plans.common_sql import SEARCHABLE
+from vicinage.session import checkpoint
 
 
 def distances(metric: str, query: np.ndarray, records: np.ndarray) -> np.ndarray:
@@ -53,6 +55,21 @@ class Points(NamedTuple):
         return self.matrix / (np.linalg.norm(self.matrix, axis=1, keepdims=True) if self.metric == "COSINE" else 1)
 
 
+def numbered(matrix: np.ndarray, metric: str = "L2") -> Points:
+    return Points([f"{row:06d}" for row in range(len(matrix))], matrix.astype(np.float32).astype(np.float64), metric)
+
+
+def points_frame(spark: SparkSession, points: dict[str, Points]) -> DataFrame:
+    rows = [(name, own.metric, *row) for name, own in points.items() for row in zip(own.keys, own.matrix.tolist())]
+    return checkpoint(frame(spark, "collection_name string, metric string, record_key string, vector array<float>", rows))
+
+
+def clustered(count: int, dim: int = 8, clusters: int = 30) -> np.ndarray:
+    random = np.random.default_rng(0)
+    centres = random.normal(0, 5, (clusters, dim))
+    return (centres[random.integers(clusters, size=count)] + random.normal(0, 0.5, (count, dim))).astype(np.float32)
+
+
 def load_points(folder: str, records: str = SEARCHABLE, where: str = "true") -> dict[str, Points]:
     rows = select(folder, f"SELECT collection_name, record_key, vector, metric FROM {records} WHERE {where} ORDER BY 2")
     return {
@@ -82,6 +99,20 @@ def recall_by(group, result: DataFrame, requests: list[dict], points: dict[str,
     return {name: np.mean(near) for name, near in outcomes.items()}
 
 
+def check_graph(links: DataFrame, points: dict[str, Points], k: Mapping[str, int], every: int = 1) -> dict[str, float]:
+    """Assert that all records have full lists. Returns each collection's recall over ``every`` so many, checked whole."""
+    lists, outcomes = grouped(links, "collection_name", "record_key"), defaultdict(list)
+    for name, own in points.items():
+        for place, (key, vector) in enumerate(zip(own.keys, own.matrix)):
+            hits = lists.pop((name, key), [])
+            assert len(hits) == min(k[name], len(own.keys) - 1)
+            if hits and place % every == 0:
+                others = [entry for entry in own.ranking(vector) if entry[1] != key]
+                outcomes[name] += check_list(hits, others, k[name], "neighbour_key")
+    assert not lists
+    return {name: np.mean(near) for name, near in outcomes.items()}
+
+
 def check_cells(result: DataFrame, points: dict[str, Points]) -> None:
     """Assert that cells are a settled k-means clustering with about the root of each collection's size."""
     cells = grouped(result, "collection_name")

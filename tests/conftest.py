@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -38,6 +39,16 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def even_dir(tmp_path_factory) -> str:
+    """The larger data set's tables of vectors without clusters, under their own names and under the usual ones."""
+    folder, usual = tmp_path_factory.mktemp("even"), ["vec_collections", "vec_records", "knn_requests"]
+    for table in Path(os.environ["TEST_DATA_DIR"], "sf0.1").glob("*.parquet"):
+        source = table.with_stem(f"even_{table.stem.partition('_')[2]}") if table.stem in usual else table
+        (folder / table.name).symlink_to(source)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("sample")

@@ -38,24 +38,26 @@ def files_of(namespace: Namespace, spec: CollectionSpec) -> list[Path]:
     return list(Path(urlparse(namespace.folder.path).path).glob(f"*/*/folder={spec.folder}/*.parquet"))
 
 
-def test_later_writes_override_and_are_merged(namespace, monkeypatch):
-    monkeypatch.setattr("vicinage.sources.namespace._MAX_WRITES", 3)
+def test_later_writes_override_and_are_merged(namespace):
     namespace.create(A, B)
     put(namespace, ("a", "x", 0), ("a", "y", 0), ("A", "x", 0), ("unlisted", "x", 0))
     at_first = namespace.records()
     for value in (1, 2, 3, 4):
         put(namespace, ("a", "x", value))
         assert stored(reopened(namespace)) == [("A", "x", 0), ("a", "x", value), ("a", "y", 0)]
-        assert len(namespace.unused_folders()) == (4 if value >= 3 else 0)
+        assert len(namespace.unused_folders()) == value - 1
     assert at_first.where("vector[0] = 0").count() == 3
 
 
-def test_small_writes_over_a_large_one_are_compacted_into_one_folder(namespace, monkeypatch):
-    monkeypatch.setattr("vicinage.sources.namespace._MAX_WRITES", 2)
+def test_small_writes_leave_a_large_one_in_place_until_it_is_compacted(namespace):
     namespace.create(A)
     put(namespace, *(("a", str(key), key) for key in range(50_000)))
+    large = set(namespace.records().inputFiles())
     for value in (-1, -2):
         put(namespace, ("a", "0", value))
+    assert large < set(namespace.records().inputFiles())
+
+    namespace.compact()
     records = reopened(namespace).records()
     assert len({Path(file).parent for file in records.inputFiles()}) == 1
     assert records.count() == namespace.collections().first().data_count == 50_000

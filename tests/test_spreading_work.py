@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.frames import frame, physical_plan
+from tests.conftest import configured
+from tests.frames import frame, physical_plan, rows_shuffled
 from vicinage import settings
 from vicinage.operators import ordering
 from vicinage.operators.blocks import join_blocks, prepare
@@ -15,7 +16,7 @@ from vicinage.operators.components import connected_components
 from vicinage.operators.graphs import neighbour_lists
 from vicinage.operators.neighbours import Pruning, divide_work
 from vicinage.operators.routing import route_by_radius
-from vicinage.operators.skew import balanced_join, measure, restrict, salted_join, top_per_group
+from vicinage.operators.skew import balanced_join, measure, restrict, salted_join, sparse_join, top_per_group
 
 
 @pytest.fixture
@@ -54,6 +55,27 @@ def test_only_measured_small_sides_are_broadcast(spark, skewed, shuffle_joins_on
     assert all("SortMergeJoin" in plan for plan in plans(settings.BROADCAST_BYTES.default // 39))
 
 
+@pytest.mark.usefixtures("shuffle_joins_only", "tight_limits")
+@pytest.mark.parametrize("filter_bytes", [1, settings.FILTER_BYTES.default])
+def test_joins_behind_a_bloom_filter_equal_plain_ones_however_full_it_is(spark, skewed, filter_bytes):
+    keys = spark.range(3_000).selectExpr("nullif(id * 3 % 3000, 6) as key")
+    with configured(spark, {settings.FILTER_BYTES: filter_bytes}):
+        semi, anti = (restrict(skewed, keys, how) for how in ("left_semi", "left_anti"))
+        left = sparse_join(skewed, keys.selectExpr("key", "-key as value"), ["key"], "left")
+    assert Counter(anti.collect()) == Counter(skewed.join(keys, "key", "left_anti").collect())
+    assert Counter(left.collect()) == Counter(skewed.join(keys.selectExpr("key", "-key"), "key", "left").collect())
+    placed = semi.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(map(tuple, skewed.join(keys, "key", "left_semi").collect()))
+    assert len({row.task for row in placed if row.key == 0}) > 2
+
+
+def test_few_unasked_rows_enter_the_shuffle_where_the_keys_are_too_many_to_broadcast(spark, shuffle_joins_only):
+    rows, keys = (spark.range(0, 500_000, step).selectExpr("'key' || id as key") for step in (1, 100))
+    with configured(spark, {settings.BROADCAST_BYTES: 1_000}):
+        asked = restrict(rows, keys, is_even=True)
+    assert asked.count() == 5_000 and rows_shuffled(asked) < 2 * 5_000 + 0.003 * 500_000
+
+
 def test_nested_values_are_measured(spark):
     values = ["map('a', array(struct(repeat('x', 1000)))) as a", "array_repeat(0F, 500) as b", "string(null) as c"]
     assert 30_000 < measure(spark.range(10).selectExpr(*values)) < 31_000

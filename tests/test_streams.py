@@ -1,5 +1,6 @@
 """Streaming jobs under repeats, late rows and crashes. Each ``deliver`` restarts the job on one more file."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -111,9 +112,9 @@ def test_live_searches_see_the_writes_so_far_and_no_later_ones(rig):
     assert sorted(hits.select("request_id", "record_key", "batch_id").collect()) == [(1, "b", 0), (2, "far", 1)]
 
 
-@pytest.mark.parametrize("batches_per_merge", [1, 16])
-def test_a_late_write_moves_a_record_to_an_earlier_day(rig, monkeypatch, batches_per_merge):
-    monkeypatch.setattr(monitors, "_BATCHES_PER_MERGE", batches_per_merge)
+@pytest.mark.parametrize("bucket_bytes", [100, settings.BUCKET_BYTES.default])
+def test_a_late_write_moves_a_record_to_an_earlier_day(rig, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(settings, "BUCKET_BYTES", replace(settings.BUCKET_BYTES, default=bucket_bytes))
     job = partial(monitors.record_count_stream, stored=rig.stored)
     rig.deliver(job, field_writes=[write(3, "new", "x", "1", day=12), write(4, "a", "x", "1", day=11)])
     counts = rig.deliver(job, field_writes=[write(1, "new", "x", "1", day=10)]).report("record_counts")

@@ -1,4 +1,4 @@
-"""How much of the data searches, lookups and writes leave untouched."""
+"""How much of the data searches and lookups leave untouched."""
 
 import re
 from dataclasses import replace
@@ -7,16 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import distances
+from tests.brute_force import clustered, distances
 from tests.frames import frame, physical_plan, rows_read
 from tests.test_physical_plans import record_scans
 from vicinage import Catalog, CollectionSpec, Namespace, SavedCollection, settings
 from vicinage.jobs.collections import set_up
 from vicinage.jobs.indexes import build_indexes, rebuild_stale_indexes, search
 from vicinage.jobs.scanning import scan_saved
-from vicinage.jobs.writes import apply_writes
 from vicinage.operators import graphs
 from vicinage.operators.neighbours import Pruning, nearest, probe_for_nearest
+from vicinage.operators.pruning import MAX_FILTER_VALUES, in_groups
 from vicinage.operators.routing import routing_table
 from vicinage.sources.inputs import SCHEMAS
 
@@ -24,12 +24,6 @@ POINTS = "collection_name string, metric string, record_key string, vector array
 REQUESTS = "request_id long, collection_name string, metric string, vector array<float>, topk int, ef_search int"
 
 
-def clustered(count: int, dim: int = 8) -> np.ndarray:
-    random = np.random.default_rng(0)
-    centres = random.normal(0, 5, (30, dim))
-    return (centres[random.integers(30, size=count)] + random.normal(0, 0.5, (count, dim))).astype(np.float32)
-
-
 def points(spark, matrix: np.ndarray, metric: str = "L2"):
     return frame(spark, POINTS, [("c", metric, str(key), vector) for key, vector in enumerate(matrix.tolist())])
 
@@ -97,14 +91,13 @@ def test_an_exact_self_join_scores_a_falling_share_as_the_data_grow(spark):
     assert share(16_000) < min(share(2_000) / 4, 0.05)
 
 
-@pytest.mark.parametrize(("metric", "share"), [("L2", 0.3), ("COSINE", 0.3), ("IP", 0.4)])
-def test_the_approximate_graph_finds_most_neighbours_in_a_share_of_the_pairs(spark, metric, share):
-    records = points(spark, VECTORS, metric)
-    assert share_scored(graphs.graph_probes(records, 10)[0], len(VECTORS) ** 2) < share
-    lists = graphs.approximate_neighbour_lists(records, 10).where("int(record_key) < 300").collect()
-    tenth = [np.sort(np.delete(distances(metric, VECTORS[key], VECTORS), key))[9] for key in range(300)]
-    assert len(lists) == 3_000
-    assert np.mean([row.distance <= tenth[int(row.record_key)] for row in lists]) >= 0.95
+def test_more_cells_than_a_filter_can_list_still_leave_the_others_unread(spark, tmp_path):
+    cells = spark.range(200_000).selectExpr("if(id < 100000, 'c', 'unasked') collection_name", "int(id % 100000) cell")
+    cells.write.option("maxRecordsPerFile", 5_000).parquet(path := str(tmp_path / "cells"))
+    wanted = cells.where("collection_name = 'c' and cell % 50000 between 10000 and 24999 and cell % 2 = 0")
+    kept = in_groups(spark.read.parquet(path), wanted)
+    assert wanted.count() > MAX_FILTER_VALUES and wanted.subtract(kept).isEmpty()
+    assert rows_read(kept) == 30_000
 
 
 def test_bounds_rule_out_most_records_as_outliers(spark):
@@ -134,17 +127,3 @@ def test_drift_alone_makes_an_index_stale(spark, namespace):
     assert drifted.stale and drifted.record_count == drifted.built_count
     assert drifted.mean_error_after < drifted.mean_error / 10
     assert not unchanged.stale and unchanged.mean_error_after == pytest.approx(unchanged.mean_error)
-
-
-def test_many_small_batches_read_a_bounded_number_of_files_and_lose_no_late_write(spark, namespace, monkeypatch):
-    monkeypatch.setattr("vicinage.sources.namespace._MAX_WRITES", 5)
-    records = frame(spark, SCHEMAS["vec_records"], [("c", str(key), None, {}) for key in range(2_000)])
-    set_up(namespace, Catalog(spark, [CollectionSpec("c", 1)]), records)
-    files = []
-    for batch in range(20):
-        rows = [(100 - batch, 0, "c", "0", "x", str(batch)), (200 + batch, 0, "c", str(batch), "y", "set")]
-        apply_writes(namespace, frame(spark, SCHEMAS["field_writes"], rows))
-        files.append(len(namespace.records().inputFiles()) + len(namespace.report("rejected_writes").inputFiles()))
-    assert max(files[10:]) <= max(files[:10]) <= 6
-    assert namespace.records(keys=["0"]).first().attrs == {"x": "0", "y": "set"}
-    assert namespace.records().where("attrs.y = 'set'").count() == 20
