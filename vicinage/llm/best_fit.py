@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vicinage.llm.texts import arrow_schema, batch_of, small_batches
 from vicinage.llm.tokenizing import ID_BYTES, SharedEncoder, id_bytes, valid_text
 from vicinage.operators.skew import balanced_join, measured_checkpoint
-from vicinage.session import checkpoint
+from vicinage.session import SHUFFLE_PARTITIONS, checkpoint
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -34,8 +34,9 @@ _PLACES = "length long, first long, stop long, each long, first_sequence long, f
 
 _MOST_COMBINED = 3
 
-# The pieces of one length are numbered in parts of about this many, since one length may be a third of the corpus.
-_PIECES_PER_PART = 100_000
+# One length may be a third of the corpus, so its pieces are numbered in parts. A part has about this many at most, and
+# is so small that a task's fair share comes to several.
+_PIECES_PER_PART, _PARTS_PER_TASK = 100_000, 4
 
 
 class Pattern(NamedTuple):
@@ -159,7 +160,9 @@ def _places(patterns: list[Pattern]) -> Iterator[tuple]:
 
 def _numbered(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add each row's ``number`` among those of its ``length``, from 0, in an order that its ``hash`` fixes."""
-    parts = [-(-counts.get(length, 0) // _PIECES_PER_PART) for length in range(max(counts, default=0) + 1)]
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    per_part = min(1 + sum(counts.values()) // (_PARTS_PER_TASK * tasks), _PIECES_PER_PART)
+    parts = [-(-counts.get(length, 0) // per_part) for length in range(max(counts, default=0) + 1)]
     parted = rows.withColumn("part", F.expr(f"pmod(hash, from_json('{parts}', 'array<bigint>')[int(length)])"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     shifts = parted.groupBy("length", "part").count().select("length", "part", earlier.alias("shift"))
