@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, odd_documents, prose, sql_result, tuple
 from vicinage.llm import queries, recipe
 from vicinage.llm.label_model import fit_label_model
 from vicinage.llm.linear import draw_examples, fit_classifier
-from vicinage.llm.terms import is_covered, stems_of, term_hits
+from vicinage.llm.terms import indexed_terms, is_covered, stems_of, term_hits, word_index
 from vicinage.llm.toxicity import VOTERS, Voter, drop_toxic, fit_toxicity, score_toxicity
 
 
@@ -23,6 +23,16 @@ def test_terms_are_words_and_stems_in_any_case():
     assert is_covered("idiots", {"idio*"}) and is_covered("idiot*", {"idio*"}) and not is_covered("idio*", {"idio"})
 
 
+def test_the_index_lists_each_term_once_with_all_its_holders(spark):
+    texts = [f"{prose(n, n)} é{prose(n, 1)} idiots" for n in range(60)] + ["", " "]
+    rows = frame(spark, "number long, text binary", [(n, text.upper().encode()) for n, text in enumerate(texts)])
+    listed = [found for batch in word_index(rows, ["idio*"]).toArrow().to_batches() for found in indexed_terms(batch)]
+    pairs = [(terms[term].as_py(), holder) for terms, holders, held in listed for holder, term in zip(holders, held)]
+    words = [(word, n) for n, text in enumerate(texts) for word in text.split() if word != "idiots"]
+    assert sorted(pairs) == sorted({(term, n) for word, n in words for term in (word, *stems_of(word))})
+    assert sum(len(terms) for terms, _, _ in listed) == len(dict(pairs))
+
+
 def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2

@@ -4,12 +4,13 @@ Spark draws a bounded, stratified sample of examples, one per group of copies. E
 either sign. Its L1 penalty is what chance alone could explain with a term of that frequency (Belloni, Chen,
 Chernozhukov and Hansen, "Sparse Models and Methods for Optimal Instruments", 2012), so few terms do get one.
 
-The fit goes in steps. Spark checks all terms against the residuals, and those that beat their penalty join the fit,
-until none is left. The terms thus chosen are fitted once more, with a slight penalty that hardly shrinks them. Only the
-examples' lists of the terms in play are brought together: those that have a weight, and at most ``max_terms`` others.
+The examples' words are indexed once, and the fit goes in steps. Spark checks all terms against the residuals, and those
+that beat their penalty join the fit, until none is left. The terms thus chosen are fitted once more, with a slight
+penalty that hardly shrinks them. Only the holders of the terms in play are brought together: of those that have a
+weight, and of at most ``max_terms`` others.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.simhash import near_duplicate_groups
-from vicinage.llm.terms import STEM_LETTERS, term_hits, term_totals
-from vicinage.llm.texts import small_batches, text_bytes, uniform, whole_text
-from vicinage.session import checkpoint, observed_checkpoint
+from vicinage.llm.terms import STEM_LETTERS, indexed_terms, word_index
+from vicinage.llm.texts import arrow_schema, text_bytes, text_hash, uniform
+from vicinage.session import checkpoint, cores
+
+_CONTENDERS = "term string, excess double, penalty double, holders array<int>"
 
 # These keep a weight finite where it tells the examples apart without fail.
 _L2_PENALTY, _FINAL_PENALTY = 0.001, 0.5
@@ -46,13 +49,6 @@ class TermClassifier:
     intercept: float
     weights: dict[str, float]
 
-    def odds(self, texts: pa.Array, hidden: Sequence[str] = ()) -> np.ndarray:
-        """The log odds of label 1."""
-        if not self.weights:
-            return np.full(len(texts), self.intercept)
-        rows, terms = term_hits(texts, list(self.weights), hidden)
-        return self.intercept + np.bincount(rows, np.array(list(self.weights.values()))[terms], len(texts))
-
 
 def _chances(sizes: np.ndarray, wanted: int) -> np.ndarray:
     """How much of each stratum to draw, so that it gives examples by the root of its size, or else all that it has."""
@@ -67,11 +63,12 @@ def _drawn(docs: DataFrame, targets: DataFrame, strata: pa.Table, wanted: int) -
     place = uniform(F.lit("examples"), "doc_id") / F.col("chance")
     passing = targets.join(F.broadcast(docs.sparkSession.createDataFrame(plan)), "stratum").where(place < 1)
     texts = docs.select("doc_id", "text").join(F.broadcast(passing.orderBy(place).limit(wanted)), "doc_id")
-    return checkpoint(texts.groupBy("doc_id", "target", "weight").agg(F.max(whole_text()).alias("text")))
+    numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": text_hash()})
+    return checkpoint(numbered).coalesce(2 * cores(docs.sparkSession))
 
 
 def draw_examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> DataFrame:
-    """The ``doc_id``, ``text``, ``target`` and ``weight`` of at most ``max_examples`` documents, chosen by hash.
+    """At most ``max_examples`` documents, chosen by hash, with their ``number`` from 0, ``target`` and ``weight``.
 
     ``targets`` give each ``doc_id`` its ``target`` and ``stratum``. Rare strata are drawn more densely, and their
     examples weigh that much less than 1. Exact and near copies give one example; only the drawn texts are compared,
@@ -82,15 +79,18 @@ def draw_examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> Dat
     strata = targets.groupBy("stratum").count().toArrow()
     for doublings in count():
         drawn = _drawn(docs, targets, strata, wanted := max_examples << doublings)
-        firsts = near_duplicate_groups(drawn).where("doc_id = component_id").select("doc_id")
-        firsts, totals = observed_checkpoint(firsts.orderBy(F.xxhash64("doc_id")).limit(max_examples), rows=F.count("*"))
-        if 2 * totals["rows"] >= max_examples or wanted >= strata["count"].to_numpy().sum():
-            return drawn.join(F.broadcast(firsts), "doc_id").withColumn("text", text_bytes())
+        firsts = near_duplicate_groups(drawn).where("doc_id = component_id").select("doc_id").distinct()
+        once = drawn.groupBy("doc_id").agg(F.min_by("row", "text_hash").alias("row")).join(firsts, "doc_id")
+        rows = once.orderBy(F.xxhash64("doc_id")).limit(max_examples).toArrow()["row"]
+        if 2 * len(rows) >= max_examples or wanted >= strata["count"].to_numpy().sum():
+            break
+    numbers = docs.sparkSession.createDataFrame(pa.table({"row": rows, "number": np.arange(len(rows))}))
+    return drawn.join(F.broadcast(numbers), "row").select("number", "doc_id", text_bytes(), "target", "weight")
 
 
 def fit_weights(
     holders: list[np.ndarray],
-    penalties: Sequence[float],
+    penalties: Iterable[float],
     start: Sequence[float],
     sizes: np.ndarray,
     targets: np.ndarray,
@@ -98,9 +98,8 @@ def fit_weights(
 ) -> list[float]:
     """Coordinate descent (Friedman, Hastie and Tibshirani, 2010). Returns the features' weights, then the intercept.
 
-    ``holders`` has the rows of each feature, and ``start`` is like the result. A row stands for examples whose weights
-    sum to its size, and whose weighted targets sum to its target. A Newton step of at most 1 always lowers the loss, so
-    the descent needs no limit to end.
+    ``holders`` has the rows of each feature, ``start`` is like the result, and each row weighs as much as its size.
+    A Newton step of at most 1 always lowers the loss, so the descent needs no limit to end.
     """
     columns, penalties = [*holders, np.arange(len(sizes))], [*penalties, 0]
     weights, odds = np.array(start, float), np.zeros(len(sizes)) + offsets
@@ -110,7 +109,7 @@ def fit_weights(
     def settle(column: int) -> bool:
         """Move one weight to its best value, and tell whether that gained anything."""
         rows = columns[column]
-        own_sizes, wanted = sizes[rows], targets[rows].sum()
+        own_sizes, wanted = sizes[rows], sizes[rows] @ targets[rows]
         for moves in count():
             chances, weight = sigmoid(odds[rows]), weights[column]
             curvature = own_sizes @ (chances * (1 - chances)) + _L2_PENALTY
@@ -127,42 +126,23 @@ def fit_weights(
     return weights.tolist()
 
 
-def _term_sums(examples: DataFrame, fitted: TermClassifier, hidden: Sequence[str]) -> DataFrame:
-    """Per ``term``: the ``weight`` of the examples that hold it, and the ``residual`` that the fit leaves of them."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            weights, chances = batch["weight"].to_numpy(), sigmoid(fitted.odds(batch["text"], hidden))
-            residuals = weights * (batch["target"].to_numpy() - chances)
-            yield from term_totals(batch["text"], hidden, weight=weights, residual=residuals)
+def _contenders(index: DataFrame, weights: np.ndarray, residuals: np.ndarray, spread: float) -> DataFrame:
+    """Each ``term`` whose summed residuals are in ``excess`` of its ``penalty``, with its ``holders``."""
+    schema = arrow_schema(_CONTENDERS)
 
-    sums = examples.mapInArrow(add_up, "term string, weight double, residual double").groupBy("term")
-    return sums.agg(*(F.expr(f"rint(1e6 * sum({name})) / 1e6 as {name}") for name in ("weight", "residual")))
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, holders, held in (found for batch in batches for found in indexed_terms(batch)):
+            is_stem = pc.ends_with(terms, "*").to_numpy(False)
+            lacking = np.maximum(max(STEM_LETTERS) - pc.utf8_length(terms).to_numpy() + is_stem, 0) + ~is_stem / 2
+            penalties = (1 + spread * np.sqrt(np.bincount(held, weights[holders]))) * (1 + _SURCHARGE * lacking)
+            excesses = np.abs(np.bincount(held, residuals[holders])) / penalties - 1
+            if (beats := excesses > _LEAST_EXCESS).any():
+                offsets = np.cumulative_sum(np.bincount(held)[beats], dtype=np.int32, include_initial=True)
+                by_term = holders[beats[held]][np.argsort(held[beats[held]], kind="stable")]
+                lists = pa.ListArray.from_arrays(offsets, by_term.astype(np.int32))
+                yield pa.record_batch([terms.filter(beats), excesses[beats], penalties[beats], lists], schema=schema)
 
-
-def _refit(
-    examples: DataFrame, penalties: dict[str, float], fitted: TermClassifier, hidden: Sequence[str]
-) -> TermClassifier:
-    if not (vocabulary := list(penalties)):
-        return fitted
-
-    @F.arrow_udf("array<int>")
-    def held_terms(texts: pa.Array) -> pa.Array:
-        rows, terms = term_hits(texts, vocabulary, hidden)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.astype(np.int32))
-
-    alike = examples.withColumn("terms", held_terms("text")).groupBy("terms")
-    merged = alike.agg(F.expr("round(sum(weight), 6) as size"), F.expr("round(sum(weight * target), 6) as target"))
-    rows = merged.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order").combine_chunks()
-    terms, holders = pc.list_flatten(rows["terms"]).to_numpy(), pc.list_parent_indices(rows["terms"]).to_numpy()
-    order = np.argsort(terms, kind="stable")
-    by_term = np.split(holders[order], np.searchsorted(terms[order], np.arange(1, len(vocabulary))))
-
-    start = [*(fitted.weights.get(term, 0) for term in vocabulary), fitted.intercept]
-    sizes, targets = rows["size"].to_numpy(), rows["target"].to_numpy()
-    *weights, intercept = fit_weights(by_term, list(penalties.values()), start, sizes, targets)
-    return TermClassifier(intercept, {term: weight for weight, term in sorted(zip(weights, vocabulary))[::-1] if weight})
+    return index.mapInArrow(check, _CONTENDERS)
 
 
 def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Sequence[str] = ()) -> TermClassifier:
@@ -174,22 +154,30 @@ def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Se
     """
     if max_terms < 1:
         raise ValueError("max_terms must be at least 1")
-    listed = examples.select("doc_id", "weight", "target").toArrow().sort_by("doc_id")
-    weights, targets = listed["weight"].to_numpy(), listed["target"].to_numpy()
-    mean = (weights @ targets + 0.1) / (weights.sum() + 1)
-    variance = weights**2 @ (targets - mean) ** 2 / (weights.sum() + 1)
-    lacking = f"greatest({max(STEM_LETTERS)} - length(rtrim('*', term)), 0) + if(endswith(term, '*'), 0D, 0.5D)"
-    penalty = F.expr(f"(1 + {deviations}D * sqrt({variance}D * weight)) * (1 + {_SURCHARGE}D * ({lacking}))")
-    excess = F.abs("residual") / F.col("penalty") - 1
-
-    fitted, penalties = TermClassifier(float(np.log(mean / (1 - mean))), {}), {}
+    listed = examples.select("number", "weight", "target").toArrow().sort_by("number")
+    sizes, targets = listed["weight"].to_numpy(), listed["target"].to_numpy()
+    mean = (sizes @ targets + 0.1) / (sizes.sum() + 1)
+    spread = deviations * np.sqrt(sizes**2 @ (targets - mean) ** 2 / (sizes.sum() + 1))
+    index, fitted = checkpoint(word_index(examples, hidden)), TermClassifier(float(np.log(mean / (1 - mean))), {})
+    holders, penalties = {}, {}
+
+    def refit(charged: dict[str, float]) -> TermClassifier:
+        start = [*(fitted.weights.get(term, 0) for term in charged), fitted.intercept]
+        *weights, intercept = fit_weights([holders[term] for term in charged], charged.values(), start, sizes, targets)
+        return TermClassifier(intercept, {term: weight for weight, term in sorted(zip(weights, charged))[::-1] if weight})
+
     while True:
-        beating = _term_sums(examples, fitted, hidden).withColumn("penalty", penalty).where(excess > _LEAST_EXCESS)
-        entering = beating.orderBy(excess.desc(), "term").limit(max_terms).select("term", "penalty").collect()
-        if not entering:
-            return _refit(examples, dict.fromkeys(fitted.weights, _FINAL_PENALTY), fitted, hidden)
-        penalties = {term: penalties[term] for term in fitted.weights} | dict(entering)
-        fitted = _refit(examples, penalties, fitted, hidden)
+        odds = np.full(len(sizes), fitted.intercept)
+        for term, weight in fitted.weights.items():
+            odds[holders[term]] += weight
+        contenders = _contenders(index, sizes, sizes * (targets - sigmoid(odds)), spread)
+        entering = contenders.orderBy(F.desc("excess"), "term").limit(max_terms).toArrow()
+        if not (terms := entering["term"].to_pylist()):
+            return refit(dict.fromkeys(fitted.weights, _FINAL_PENALTY)) if fitted.weights else fitted
+        holders = {term: holders[term] for term in fitted.weights}
+        holders |= {term: np.array(rows.values) for term, rows in zip(terms, entering["holders"])}
+        penalties |= zip(terms, entering["penalty"].to_pylist())
+        fitted = refit({term: penalties[term] for term in holders})
 
 
 def fit_classifier(

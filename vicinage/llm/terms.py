@@ -4,16 +4,21 @@ Stems are simply the first letters of a word, so that they catch its inflections
 """
 
 import string
+import zlib
 from collections.abc import Container, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vicinage.llm.texts import text_slices
+from vicinage.llm.texts import arrow_schema, batch_of, small_batches, text_slices
 
 STEM_LETTERS = range(3, 9)
 
+_INDEX, _INDEX_PARTS = "part int, words string, sizes array<int>, holders array<int>", 256
+
 _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
@@ -62,11 +67,11 @@ def distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tuple
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def term_hits(texts: pa.Array, vocabulary: list[str], hidden: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
+def term_hits(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Which texts hold which terms of a vocabulary: rows in order, and positions in the vocabulary."""
     known, hits = pa.array(vocabulary, pa.string()), [np.empty((2, 0), np.int64)]
     for part in text_slices(texts):
-        words, rows, positions = words_of(texts[part], hidden)
+        words, rows, positions = words_of(texts[part])
         for form in _forms(words):
             if (numbers := pc.index_in(form, known)).null_count < len(numbers):
                 holders, terms = distinct_hits(rows, positions, numbers)
@@ -76,12 +81,39 @@ def term_hits(texts: pa.Array, vocabulary: list[str], hidden: Sequence[str] = ()
     return holders[order], terms[order]
 
 
-def term_totals(texts: pa.Array, hidden: Sequence[str] = (), **values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For every ``term``, each of the values summed over the texts that hold it."""
-    words, rows, positions = words_of(texts, hidden)
-    for form in _forms(words):
-        encoded = form.dictionary_encode()
-        holders, terms = distinct_hits(rows, positions, encoded.indices)
-        if len(terms):
-            sums = [np.bincount(terms, value[holders]) for value in values.values()]
-            yield pa.record_batch([encoded.dictionary, *sums], ["term", *values])
+def word_index(texts: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+    """For a bounded sample of rows with a ``number`` and a ``text``, which of them hold each word.
+
+    Words that begin alike share a row, so a row by itself knows all holders of its terms; see ``indexed_terms``.
+    """
+    schema = arrow_schema(_INDEX)
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, rows, positions = words_of(batch["text"], hidden)
+            starts = pc.utf8_slice_codeunits(words, 0, min(STEM_LETTERS)).cast(pa.binary()).dictionary_encode()
+            hashes = np.fromiter(map(zlib.crc32, starts.dictionary.to_pylist()), np.int64)
+            parts = hashes[starts.indices.to_numpy()] % _INDEX_PARTS
+            order = np.argsort(parts)
+            ranks, holders = distinct_hits(np.argsort(order)[positions], rows, batch["number"])
+            offsets, chunks = np.searchsorted(ranks, np.arange(len(words) + 1)), []
+            for part, first, count in zip(*np.unique(parts[order], return_index=True, return_counts=True)):
+                own, bounds = words.take(order[first : first + count]), offsets[first : first + count + 1]
+                lists = np.diff(bounds), holders[bounds[0] : bounds[-1]]
+                chunks.append((part, " ".join(own.to_numpy(False)), *(numbers.astype(np.int32) for numbers in lists)))
+            yield batch_of(chunks, schema)
+
+    parts = texts.select("number", "text").mapInArrow(invert, _INDEX).groupBy("part")
+    return parts.agg(F.expr("collect_list(struct(words, sizes, holders)) as chunks")).selectExpr(
+        "array_join(chunks.words, ' ') as words", "flatten(chunks.sizes) as sizes", "flatten(chunks.holders) as holders"
+    )
+
+
+def indexed_terms(index: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Some terms of a ``word_index`` at a time, and for each pair of a holder and one of them, their two numbers."""
+    for words, sizes, holders in zip(index["words"], index["sizes"], index["holders"]):
+        positions = np.repeat(np.arange(len(sizes)), sizes.values.to_numpy())
+        for form in _forms(pa.array(words.as_py().split(" "))):
+            encoded = form.dictionary_encode()
+            if len(encoded.dictionary):
+                yield encoded.dictionary, *distinct_hits(np.array(holders.values, np.int64), positions, encoded.indices)

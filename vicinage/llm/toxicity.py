@@ -124,15 +124,15 @@ def _fit_votes(examples: DataFrame, voters: Sequence[Voter], model: LabelModel,
     Each voter adds one example of its vote alone, as the label model judges that, so it gets its weight even if it
     fires on no document drawn. One further example without any vote anchors the intercept.
     """
-    read = examples.select("doc_id", "weight", "target", _reading(voters, terms.weights).alias("read"))
-    rows, alone = read.toArrow().flatten().sort_by("doc_id"), 1 << np.arange(len(voters))
+    read = examples.select("number", "weight", "target", _reading(voters, terms.weights).alias("read"))
+    rows, alone = read.toArrow().flatten().sort_by("number"), 1 << np.arange(len(voters))
     votes = np.append(rows["read.votes"].to_numpy(), [*alone, 0])
     targets = np.append(rows["target"].to_numpy(), [*model.labels(alone), 0.1])
     sizes = np.append(rows["weight"].to_numpy(), np.ones(len(voters) + 1))
     offsets = np.append(rows["read.terms"].to_numpy(), np.zeros(len(voters) + 1))
 
     holders, zeros = [np.flatnonzero(votes & bit) for bit in alone], [0.0] * len(voters)
-    *weights, intercept = fit_weights(holders, zeros, [*zeros, terms.intercept], sizes, sizes * targets, offsets)
+    *weights, intercept = fit_weights(holders, zeros, [*zeros, terms.intercept], sizes, targets, offsets)
     return ToxicityModel(tuple(voters), model, replace(terms, intercept=intercept), tuple(weights))
 
 
