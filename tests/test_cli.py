@@ -40,6 +40,19 @@ def test_create_write_back_up_restore_and_search(result_of, sample_dir, tmp_path
     assert result_of("list", second).isEmpty()
 
 
+def test_daily_cycle_postings_codes_and_links(result_of, sample_dir, tmp_path):
+    place, logs = str(tmp_path / "place"), [f"{sample_dir}/{log}.parquet" for log in ("field_writes", "lookup_requests")]
+    main(["create", place, "grid", "--dim", "2", "--index-type", "HNSW", "--param", "M", "1"])
+    assert not result_of("days", place, *logs).where("found").isEmpty()
+
+    reads = [("scans", place, f"{sample_dir}/saved_scans.parquet"), ("search", place, f"{sample_dir}/knn_requests.parquet")]
+    before = [sorted(result_of(*read).collect()) for read in reads]
+    main(["postings", place])
+    main(["compress", place])
+    assert all(before) and [sorted(result_of(*read).collect()) for read in reads] == before
+    assert {row.hit_rank for row in result_of("link", place).collect()} == {1}
+
+
 def test_nearest_in_a_file(result_of, sample_dir):
     path = f"{sample_dir}/embeddings.parquet"
     hits = result_of("nearest", path, str([0.5] * 64), "--dim", "64", "-k", "2")
