@@ -23,6 +23,12 @@ def test_planted_subjects_are_told_apart_however_the_rows_are_partitioned(spark)
     assert np.array_equal(topics.affinities, learn_topics(docs.repartition(7), word_buckets(), 8).affinities)
 
 
+def test_case_punctuation_order_repeats_and_endings_leave_the_buckets_alone(spark):
+    texts = ["a bc évaluation", "\n\tévaluations (BC), a a!", "a b c évaluation", None, "?"]
+    found = dict(documents(spark, list(enumerate(texts))).coalesce(1).select("doc_id", word_buckets()).collect())
+    assert found[0] == found[1] and [len(found[n]) for n in range(5)] == [6, 6, 8, 0, 0]
+
+
 def test_a_corpus_without_words_has_one_topic(spark):
     topics = learn_topics(documents(spark, [(1, None), (2, "?!")]), word_buckets(), 5)
     assert tuples(documents(spark, [(1, "any word")]).select(topics.topic(word_buckets()))) == [(0,)]

@@ -17,9 +17,10 @@ from vicinage.llm.texts import arrow_schema, batch_of, small_batches, text_slice
 
 STEM_LETTERS = range(3, 9)
 
-_INDEX, _INDEX_PARTS = "part int, words string, sizes array<int>, holders array<int>", 256
+_INDEX = "part int, words string, sizes array<int>, holders array<int>"
+_INDEX_PARTS, _INDEX_STEP_BYTES = 2_048, 1 << 17
 
-_FOLDED = bytes.maketrans(
+FOLDED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
@@ -35,12 +36,12 @@ def is_covered(term: str, others: Container[str]) -> bool:
     return term in others or any(stem in others for stem in stems_of(term.removesuffix("*")))
 
 
-def words_of(texts: pa.Array, hidden: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _words(texts: pa.Array, hidden: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words in some UTF-8 texts, and for each occurrence its row and its position among those words.
 
     An empty word stands for none. That is what becomes of a word that has one of the ``hidden`` terms.
     """
-    folded = [text.as_py().translate(_FOLDED).decode(errors="replace") for text in texts]
+    folded = [text.as_py().translate(FOLDED).decode(errors="replace") for text in texts]
     split = pc.ascii_split_whitespace(pa.array(folded, pa.large_string()))
     encoded = pc.list_flatten(split).dictionary_encode()
     words = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _OTHER_PUNCTUATION).cast(pa.string())
@@ -58,7 +59,7 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, letters), stems, None)
 
 
-def distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a row and a term number once, given the term number, or null, of every word."""
     numbers = terms.fill_null(-1).to_numpy()[words]
     found = numbers >= 0
@@ -71,10 +72,10 @@ def term_hits(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.nd
     """Which texts hold which terms of a vocabulary: rows in order, and positions in the vocabulary."""
     known, hits = pa.array(vocabulary, pa.string()), [np.empty((2, 0), np.int64)]
     for part in text_slices(texts):
-        words, rows, positions = words_of(texts[part])
+        words, rows, positions = _words(texts[part])
         for form in _forms(words):
             if (numbers := pc.index_in(form, known)).null_count < len(numbers):
-                holders, terms = distinct_hits(rows, positions, numbers)
+                holders, terms = _distinct_hits(rows, positions, numbers)
                 hits.append(np.stack([holders + part.start, terms]))
     holders, terms = np.concatenate(hits, axis=1)
     order = np.lexsort((terms, holders))
@@ -90,12 +91,12 @@ def word_index(texts: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, rows, positions = words_of(batch["text"], hidden)
+            words, rows, positions = _words(batch["text"], hidden)
             starts = pc.utf8_slice_codeunits(words, 0, min(STEM_LETTERS)).cast(pa.binary()).dictionary_encode()
             hashes = np.fromiter(map(zlib.crc32, starts.dictionary.to_pylist()), np.int64)
             parts = hashes[starts.indices.to_numpy()] % _INDEX_PARTS
             order = np.argsort(parts)
-            ranks, holders = distinct_hits(np.argsort(order)[positions], rows, batch["number"])
+            ranks, holders = _distinct_hits(np.argsort(order)[positions], rows, batch["number"])
             offsets, chunks = np.searchsorted(ranks, np.arange(len(words) + 1)), []
             for part, first, count in zip(*np.unique(parts[order], return_index=True, return_counts=True)):
                 own, bounds = words.take(order[first : first + count]), offsets[first : first + count + 1]
@@ -111,9 +112,10 @@ def word_index(texts: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
 
 def indexed_terms(index: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Some terms of a ``word_index`` at a time, and for each pair of a holder and one of them, their two numbers."""
-    for words, sizes, holders in zip(index["words"], index["sizes"], index["holders"]):
-        positions = np.repeat(np.arange(len(sizes)), sizes.values.to_numpy())
-        for form in _forms(pa.array(words.as_py().split(" "))):
+    for rows in text_slices(index["words"], _INDEX_STEP_BYTES):
+        sizes, holders = (index[name][rows].flatten().to_numpy().astype(np.int64) for name in ("sizes", "holders"))
+        positions = np.repeat(np.arange(len(sizes)), sizes)
+        for form in _forms(pc.split_pattern(index["words"][rows], " ").flatten().cast(pa.string())):
             encoded = form.dictionary_encode()
             if len(encoded.dictionary):
-                yield encoded.dictionary, *distinct_hits(np.array(holders.values, np.int64), positions, encoded.indices)
+                yield encoded.dictionary, *_distinct_hits(holders, positions, encoded.indices)

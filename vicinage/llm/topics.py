@@ -12,16 +12,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.terms import distinct_hits, words_of
+from vicinage.llm.terms import FOLDED
 from vicinage.llm.texts import text_bytes, text_slices
-from vicinage.session import checkpoint
+from vicinage.session import checkpoint, cores
 
-BUCKETS = 1 << 14
-_BUCKET = np.dtype("<u2")
+_BUCKET, _BUCKET_BITS = np.dtype("<u2"), 14
+BUCKETS = 1 << _BUCKET_BITS
+
+# A word's stem is its first bytes, which are hashed by multiplication.
+_STEM_BYTES, _GOLDEN_RATIO = 8, np.uint64(0x9E3779B97F4A7C15)
 
 # What a document of unit length adds to its topic's sums.
 _UNIT = 1 << 20
@@ -32,20 +34,25 @@ _LEAST_GAIN = 0.01
 _STEP_BYTES = 1 << 20
 
 
+def _buckets(texts: list[bytes]) -> list[bytes]:
+    joined = b" ".join([b"", *texts, b" " * _STEM_BYTES]).translate(FOLDED)
+    in_word = np.frombuffer(joined, np.uint8) > ord(" ")
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    # The bytes from each word's start are read as one number, less those that lie beyond its end.
+    following = np.ndarray(len(joined) - _STEM_BYTES, ">u8", joined, strides=1)[starts]
+    stems = following >> (8 * np.maximum(starts + _STEM_BYTES - ends, 0)).astype(np.uint64)
+    held = (stems * _GOLDEN_RATIO >> 64 - _BUCKET_BITS).astype(_BUCKET)
+    cuts = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts[:-1]]))
+    return [np.append(own[:1], own[1:][own[1:] != own[:-1]]).tobytes() for own in map(np.sort, np.split(held, cuts))]
+
+
 def word_buckets() -> Column:
-    """The distinct buckets of the words in the whole ``text``, at two bytes each."""
+    """The distinct buckets of the words in the whole ``text``, at two bytes each. Words that begin alike share one."""
 
     @F.arrow_udf("binary")
     def buckets(texts: pa.Array) -> pa.Array:
-        listed = []
-        for part in text_slices(texts):
-            words, rows, positions = words_of(texts[part])
-            hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_numpy(False)), np.int64)
-            is_empty = pc.binary_length(words).to_numpy() == 0
-            rows, held = distinct_hits(rows, positions, pa.array(hashes % BUCKETS, mask=is_empty))
-            cuts = np.searchsorted(rows, np.arange(1, part.stop - part.start))
-            listed += [own.tobytes() for own in np.split(held.astype(_BUCKET), cuts)]
-        return pa.array(listed, pa.binary())
+        parts = (texts[part].to_pylist() for part in text_slices(texts, _STEP_BYTES))
+        return pa.array([own for part in parts for own in _buckets(part)], pa.binary())
 
     return buckets(text_bytes())
 
@@ -102,6 +109,8 @@ def learn_topics(docs: DataFrame, buckets: Column, count: int) -> Topics:
     if count < 1:
         raise ValueError("count must be at least 1")
     vectors = checkpoint(docs.select(buckets.alias("buckets")).where("length(buckets) > 0").distinct())
+    # Every task sends all of its sums, so there are no more tasks than can run at once.
+    vectors = vectors.coalesce(cores(docs.sparkSession))
     seeds = vectors.orderBy(F.xxhash64("buckets"), "buckets").take(count)
     if len(seeds) < 2:
         return Topics(np.zeros((1, BUCKETS), np.float32))
