@@ -61,7 +61,8 @@ def numbered(matrix: np.ndarray, metric: str = "L2") -> Points:
 
 def points_frame(spark: SparkSession, points: dict[str, Points]) -> DataFrame:
     rows = [(name, own.metric, *row) for name, own in points.items() for row in zip(own.keys, own.matrix.tolist())]
-    return checkpoint(frame(spark, "collection_name string, metric string, record_key string, vector array<float>", rows))
+    columns = "collection_name string, metric string, record_key string, vector array<float>"
+    return checkpoint(frame(spark, columns, rows))
 
 
 def clustered(count: int, dim: int = 8, clusters: int = 30) -> np.ndarray:
@@ -100,7 +101,7 @@ def recall_by(group, result: DataFrame, requests: list[dict], points: dict[str,
 
 
 def check_graph(links: DataFrame, points: dict[str, Points], k: Mapping[str, int], every: int = 1) -> dict[str, float]:
-    """Assert that all records have full lists. Returns each collection's recall over ``every`` so many, checked whole."""
+    """Assert that all records have full lists. Returns each collection's recall over one in ``every`` lists."""
     lists, outcomes = grouped(links, "collection_name", "record_key"), defaultdict(list)
     for name, own in points.items():
         for place, (key, vector) in enumerate(zip(own.keys, own.matrix)):

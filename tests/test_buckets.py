@@ -60,7 +60,7 @@ def test_changes_split_as_they_grow_and_untouched_parts_of_them_stay(spark, name
     namespace.create(CollectionSpec("c", 1))
     with configured(spark, {settings.BUCKET_BYTES: 5_000}):
         for value, size in enumerate([40, 3, 30, 1, 90, 2]):
-            batch, before = dict.fromkeys(map(str, draw.sample(range(150), size)), [value]), folders(namespace.records())
+            batch, before = {str(key): [value] for key in draw.sample(range(150), size)}, folders(namespace.records())
             namespace.put_records(frame(spark, SCHEMAS["vec_records"], [("c", *row, {}) for row in batch.items()]))
             expected |= batch
     after = Namespace(spark, namespace.folder.path).records()

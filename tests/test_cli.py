@@ -41,11 +41,12 @@ def test_create_write_back_up_restore_and_search(result_of, sample_dir, tmp_path
 
 
 def test_daily_cycle_postings_codes_and_links(result_of, sample_dir, tmp_path):
-    place, logs = str(tmp_path / "place"), [f"{sample_dir}/{log}.parquet" for log in ("field_writes", "lookup_requests")]
+    place, tables = str(tmp_path / "place"), ["saved_scans", "knn_requests", "field_writes", "lookup_requests"]
+    scans, requests, *logs = (f"{sample_dir}/{table}.parquet" for table in tables)
     main(["create", place, "grid", "--dim", "2", "--index-type", "HNSW", "--param", "M", "1"])
     assert not result_of("days", place, *logs).where("found").isEmpty()
 
-    reads = [("scans", place, f"{sample_dir}/saved_scans.parquet"), ("search", place, f"{sample_dir}/knn_requests.parquet")]
+    reads = [("scans", place, scans), ("search", place, requests)]
     before = [sorted(result_of(*read).collect()) for read in reads]
     main(["postings", place])
     main(["compress", place])

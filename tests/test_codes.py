@@ -23,7 +23,7 @@ def test_each_piece_gets_its_nearest_codeword_of_a_settled_codebook(spark, reque
         rows.sort(key=lambda row: row["record_key"].encode())
         assert [row["record_key"] for row in rows] == points[name].keys
         vectors, at_means = points[name].in_cell_space().astype(np.float32).astype(np.float64), 0.0
-        codes, decoded, errors = (np.array([row[part] for row in rows]) for part in ("code", "decoded", "squared_error"))
+        codes, decoded, errors = (np.array([row[key] for row in rows]) for key in ("code", "decoded", "squared_error"))
         assert errors == pytest.approx(((vectors - decoded) ** 2).sum(axis=1), rel=1e-6)
         for position, numbers in enumerate(codes.T):
             pieces, chosen = (matrix[:, 4 * position : 4 * position + 4] for matrix in (vectors, decoded))

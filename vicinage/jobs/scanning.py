@@ -1,4 +1,4 @@
-"""Run a table of scans over saved collections, reading only what each kind of scan needs, and keep its matches current."""
+"""Run a table of scans over saved collections, reading only what each scan needs, and keep its matches current."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -46,7 +46,8 @@ def _consult_postings(namespace: Namespace, scans: DataFrame, in_detail: bool) -
     With the route "postings" these keys are the answer, and with "lookup" they are few enough to fetch and test.
     """
     posted, sizes = namespace.having(KEY_POSTINGS), namespace.collections().select("collection_name", "data_count")
-    scans = with_rarest_trigram(scans, namespace.table(TRIGRAM_COUNTS, posted)).join(F.broadcast(sizes), "collection_name")
+    sized = scans.join(F.broadcast(sizes), "collection_name")
+    scans = with_rarest_trigram(sized, namespace.table(TRIGRAM_COUNTS, posted))
     has_conditions, few = F.expr("array_size(conditions) > 0").eqNullSafe(True), _NARROW_SHARE * F.col("data_count")
     by_pattern = F.col("trigram").isNotNull() & (~has_conditions | (F.col("holders") <= few))
     source = F.when(~in_collections(posted), None).when(by_pattern, "keys").when(has_conditions, "attributes")
@@ -63,7 +64,7 @@ def _consult_postings(namespace: Namespace, scans: DataFrame, in_detail: bool) -
 
 
 def select_saved(namespace: Namespace, checked: DataFrame, in_detail: bool = True) -> DataFrame:
-    """All that each checked scan selects, ``in_detail`` with ``distance`` and ``attrs``. Nothing is missed on any route.
+    """All that each checked scan selects, ``in_detail`` with ``distance`` and ``attrs``. No route misses any.
 
     A scan for a single key is a lookup, and a radius reads only the cells that it touches where there is an index.
     Patterns and conditions are answered from the postings where there are any. Collections that no other scan names are

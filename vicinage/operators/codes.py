@@ -105,8 +105,9 @@ def _match_decoded(rows: pa.RecordBatch, codebook: pa.RecordBatch) -> Iterator[t
 def encode(records: DataFrame, codebooks: DataFrame, catalog: Catalog) -> DataFrame:
     """Each record's key and ``cell`` with its ``code``, which is null unless its vector is usable."""
     records, kept = catalog.attach(records.select(*RECORD, "cell", "vector"), "dim", "metric"), [*RECORD, "cell"]
-    coded = join_blocks(records.where(is_usable()), prepare(codebooks), COLLECTION, _match_code, kept, [], "code binary")
-    return coded.unionByName(records.where(~is_usable()).select(*kept), allowMissingColumns=True)
+    usable, others = records.where(is_usable()), records.where(~is_usable()).select(*kept)
+    coded = join_blocks(usable, prepare(codebooks), COLLECTION, _match_code, kept, [], "code binary")
+    return coded.unionByName(others, allowMissingColumns=True)
 
 
 def decode(codes: DataFrame, codebooks: DataFrame) -> DataFrame:
@@ -180,8 +181,8 @@ def shortlists(
 
     def search(part: Prepared, some: Catalog, words: Broadcast) -> DataFrame:
         matching = partial(_match_estimated, codebooks=words), asking, ["record_key"], "distance double"
-        coded = some.attach(codes).where("code is not null")
-        found = join_blocks(part, coded, COLLECTION, *matching) if cells is None else visit_cells(part, coded, *matching)
+        sides = part, some.attach(codes).where("code is not null")
+        found = join_blocks(*sides, COLLECTION, *matching) if cells is None else visit_cells(*sides, *matching)
         return rank_hits(found, ids, part.totals["topk"]).select(unique(*ids, *RECORD))
 
     lists = []
@@ -197,7 +198,8 @@ def shortlists(
 def rerank(candidates: DataFrame, queries: DataFrame, records: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Each query's ``topk`` nearest candidates by their full vectors, and how many it has thus ``scored``."""
     stored = salted_join(candidates, records.selectExpr(*RECORD, "vector as stored"), RECORD)
-    pairs = stored.select(*ids, "record_key", "stored").join(queries.select(*ids, "metric", "vector", "topk"), list(ids))
+    asked = queries.select(*ids, "metric", "vector", "topk")
+    pairs = stored.select(*ids, "record_key", "stored").join(asked, list(ids))
     distance = distance_by_metric(F.col("metric"), F.col("stored"), F.col("vector"))
     own = Window.partitionBy(*ids)
     figures = {"hit_rank": F.row_number().over(own.orderBy(*NEAREST_FIRST)), "scored": F.count("*").over(own)}
