@@ -41,7 +41,8 @@ def test_unusable_vectors_are_left_out_and_the_others_rounded_down(spark):
 @pytest.mark.parametrize("extremes", [[], [(500, [2**31, 0, 0]), (501, [LONGEST] * 3), (502, [-LONGEST, 5, LONGEST])]])
 def test_ties_copies_and_empty_clusters_equal_a_plain_loop(spark, extremes):
     draw = random.Random(0)
-    rows = [(n, [draw.randint(-4, 3) for _ in range(3)]) for n in range(200)] + [(n, [1, 1, 1]) for n in range(200, 320)]
+    rows = [(n, [draw.randint(-4, 3) for _ in range(3)]) for n in range(200)]
+    rows += [(n, [1, 1, 1]) for n in range(200, 320)]
     rows += [rows[0], (1, [9, 9, 9]), (None, [0, -7, 0]), *extremes]
     vectors = with_clashing_columns(frame(spark, VECTORS, [*rows, (900, None), (901, [1, None, 1])]))
     found = cluster_vectors(vectors.withColumns({"cluster": F.lit("x"), "distance": F.lit("y")}), 9, 3, seed=4)

@@ -30,7 +30,7 @@ def plain_search(docs: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
 
     def score(terms: list[str], counts: Counter) -> int:
         m = 75 + 25 * counts.total() * len(counted) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1))) for term in terms}
+        weights = {t: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[t] + 1))) for t in terms}
         return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + 12 * m)) for term in terms)
 
     for query_id, terms in wanted.items():

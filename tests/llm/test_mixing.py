@@ -50,7 +50,8 @@ def test_probabilities_equal_those_of_a_plain_loop_over_the_documents(spark):
 @pytest.mark.parametrize("max_cells", [mixing.MAX_CELLS, 1])
 def test_targets_that_exclude_each_other_end_the_sweeps_early_and_are_reported(spark, monkeypatch, max_cells):
     docs = documents(spark, [(1, "word " * 100, "en", "web"), (2, "word " * 100, "de", "news")])
-    margins = [Margin("lang", F.col("lang"), {"en": 8, "de": 2}), Margin("source", F.col("source"), {"web": 3, "news": 7})]
+    weights = {"lang": {"en": 8, "de": 2}, "source": {"web": 3, "news": 7}}
+    margins = [Margin(name, F.col(name), own) for name, own in weights.items()]
     monkeypatch.setattr(mixing, "MAX_CELLS", max_cells)
     monkeypatch.setattr(mixing, "_is_over", after_sweep := Mock(wraps=mixing._is_over))
     with pytest.warns(UserWarning, match="cannot all be met"):

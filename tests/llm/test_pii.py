@@ -127,7 +127,8 @@ def test_cue_words_count_whole_however_long_or_far_away(spark):
     values = [*(f"+1 202 555 01{n:02d}" for n in range(8)), "555-0170"]
     notes = [f"hotline {rule} {value}" for value in values] + [f"a{long_word} 192.0.2.{n}" for n in range(8)]
     notes += [f"a{long_word} node-0017", f"b{long_word} node-0018"]
-    assert learned(find_personal_data(documents(spark, list(enumerate(notes))))) == {"555-0170": "phone", "node-0017": "ip"}
+    spans = find_personal_data(documents(spark, list(enumerate(notes))))
+    assert learned(spans) == {"555-0170": "phone", "node-0017": "ip"}
 
 
 def test_empty_table(spark):

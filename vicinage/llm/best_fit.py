@@ -180,7 +180,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     raises.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    hashable = (pieces[number] for number, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind)
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in pieces.dtypes if "map<" not in kind)
     columns = F.struct("*").alias("row"), F.col("length").cast("long"), F.xxhash64(*hashable).alias("hash")
     rows = checkpoint(pieces.select(*columns))
     counts = dict(rows.groupBy(F.expr(f"if(length between 1 and {capacity}, length, 0)")).count().collect())

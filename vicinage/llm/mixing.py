@@ -235,7 +235,7 @@ class Mixture:
     margins: Sequence[Margin]
     cells: DataFrame
     unmet: dict[str, float]
-    """By margin, how far the share of any one value is off its target. About 0 unless the targets exclude each other."""
+    """By margin, how far any one value's share is off its target. About 0 unless the targets exclude each other."""
 
     def _drawn(self, docs: DataFrame, columns: Sequence[Column], seed: int) -> DataFrame:
         draw = uniform(F.lit(seed), "doc_id").alias("draw")
