@@ -105,7 +105,7 @@ def plain_fit(features: np.ndarray, targets: np.ndarray, penalties: np.ndarray,
 
 def test_scores_equal_those_of_a_plain_label_model_and_a_dense_fit_over_all_terms(spark):
     draw, abuse, filler = random.Random(0), ["zwerk", "xulp", "wompf", "yarx"], sorted(set(prose(0, 50).split()))
-    rates = dict(zip([*abuse, "grobnik", "thanks"], [(0.02, 0.7), (0.02, 0.6), (0.2, 0.5), (0, 0.5), (0, 0.7), (0.7, 0)]))
+    rates = dict(zip(abuse, [(0.02, 0.7), (0.02, 0.6), (0.2, 0.5), (0, 0.5)]), grobnik=(0, 0.45), thanks=(0.9, 0))
     marks = ([word for word, rate in rates.items() if draw.random() < rate[n % 3 == 0]] for n in range(400))
     texts = [[*draw.sample(filler, 8), *marked] for marked in marks]
     docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
@@ -119,8 +119,8 @@ def test_scores_equal_those_of_a_plain_label_model_and_a_dense_fit_over_all_term
     variance = ((targets - (targets.sum() + 0.1) / 401) ** 2).sum() / 401
     lacking = np.array([max(8 - len(term.rstrip("*")), 0) + 0.5 * ("*" not in term) for term in terms])
     penalties = (1 + 5 * np.sqrt(variance * matrix.sum(axis=0))) * (1 + 0.02 * lacking)
-    chosen = matrix[:, plain_fit(matrix, targets, penalties, np.zeros(400))[:-1] != 0]
-    odds = chosen @ plain_fit(chosen, targets, np.full(chosen.shape[1], 0.5), np.zeros(400))[:-1]
+    shrunk = plain_fit(matrix, targets, penalties, np.zeros(400))[:-1]
+    odds = matrix @ plain_fit(matrix * (shrunk != 0), targets, np.where(shrunk > 0, 0.5, penalties), np.zeros(400))[:-1]
     votes = np.vstack([fired, np.zeros(4)])
     *weights, intercept = plain_fit(votes, np.append(labels, 0.1), np.zeros(4), np.append(odds, np.zeros(5)))
 
@@ -142,8 +142,8 @@ def test_one_document_for_each_voter_is_found_although_no_sample_holds_it(spark,
 
 def test_rare_strata_are_drawn_whole_and_weigh_less(spark):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(3_000)])
-    targets = docs.selectExpr("doc_id", "0D as target", "case when doc_id < 3 then 2L when doc_id < 300 then 1 else 0 end")
-    drawn = draw_examples(docs, targets.toDF("doc_id", "target", "stratum"), 400)
+    targets = docs.selectExpr("doc_id", "0D as target", "int(doc_id < 3) + int(doc_id < 300) as stratum")
+    drawn = draw_examples(docs, targets, 400)
     weights = dict(drawn.select("doc_id", "weight").collect())
     assert 350 < len(weights) <= 400 and {0, 1, 2} <= weights.keys() and max(weights.values()) == 1
     share = sum(weight for doc_id, weight in weights.items() if doc_id < 300) / sum(weights.values())

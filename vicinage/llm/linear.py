@@ -5,9 +5,9 @@ either sign. Its L1 penalty is what chance alone could explain with a term of th
 Chernozhukov and Hansen, "Sparse Models and Methods for Optimal Instruments", 2012), so few terms do get one.
 
 The examples' words are indexed once, and the fit goes in steps. Spark checks all terms against the residuals, and those
-that beat their penalty join the fit, until none is left. The terms thus chosen are fitted once more, with a slight
-penalty that hardly shrinks them. Only the holders of the terms in play are brought together: of those that have a
-weight, and of at most ``max_terms`` others.
+that beat their penalty join the fit, until none is left. The chosen signs of label 1 are fitted once more, with a
+slight penalty that hardly shrinks them. Only the holders of the terms in play are brought together: of those that have
+a weight, and of at most ``max_terms`` others.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -39,7 +39,7 @@ _SURCHARGE = 0.02
 
 
 def sigmoid(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+    return 1 / (1 + np.exp(np.minimum(-odds, 700)))
 
 
 @dataclass(frozen=True)
@@ -90,10 +90,10 @@ def draw_examples(docs: DataFrame, targets: DataFrame, max_examples: int) -> Dat
 
 def fit_weights(
     holders: list[np.ndarray],
-    penalties: Iterable[float],
-    start: Sequence[float],
     sizes: np.ndarray,
     targets: np.ndarray,
+    penalties: Iterable[float],
+    start: Sequence[float],
     offsets: np.ndarray | float = 0.0,
 ) -> list[float]:
     """Coordinate descent (Friedman, Hastie and Tibshirani, 2010). Returns the features' weights, then the intercept.
@@ -120,12 +120,31 @@ def fit_weights(
             if not curvature * step**2 >= _LEAST_GAIN:
                 return moves > 0
 
-    while sum(map(settle, range(len(columns)))):
+    def sweep() -> bool:
+        """Settle every weight but those that their penalty holds at 0, and tell whether that gained anything."""
+        gained, residuals = False, sizes * (targets - sigmoid(odds))
+        for column, rows in enumerate(columns):
+            if weights[column] or abs(residuals.take(rows).sum()) > penalties[column]:
+                gained |= settle(column)
+                residuals[rows] = sizes[rows] * (targets[rows] - sigmoid(odds[rows]))
+        return gained
+
+    while sweep():
         while sum(map(settle, np.flatnonzero(weights))):
             pass
     return weights.tolist()
 
 
+def _merged(holders: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray) -> tuple:
+    """The same three with one row for all the rows that hold the same features, as most hold none."""
+    marks, signatures = np.random.default_rng(0).integers(1 << 62, size=len(holders)), np.zeros(len(sizes), np.int64)
+    for rows, mark in zip(holders, marks):
+        signatures[rows] ^= mark
+    _, firsts, merged = np.unique(signatures, return_index=True, return_inverse=True)
+    totals, is_first = np.bincount(merged, sizes), firsts[merged] == np.arange(len(sizes))
+    return [merged[rows[is_first[rows]]] for rows in holders], totals, np.bincount(merged, sizes * targets) / totals
+
+
 def _contenders(index: DataFrame, weights: np.ndarray, residuals: np.ndarray, spread: float) -> DataFrame:
     """Each ``term`` whose summed residuals are in ``excess`` of its ``penalty``, with its ``holders``."""
     schema = arrow_schema(_CONTENDERS)
@@ -163,8 +182,10 @@ def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Se
 
     def refit(charged: dict[str, float]) -> TermClassifier:
         start = [*(fitted.weights.get(term, 0) for term in charged), fitted.intercept]
-        *weights, intercept = fit_weights([holders[term] for term in charged], charged.values(), start, sizes, targets)
-        return TermClassifier(intercept, {term: weight for weight, term in sorted(zip(weights, charged))[::-1] if weight})
+        rows = _merged([holders[term] for term in charged], sizes, targets)
+        *weights, intercept = fit_weights(*rows, charged.values(), start)
+        ranked = sorted(zip(weights, charged), reverse=True)
+        return TermClassifier(intercept, {term: weight for weight, term in ranked if weight})
 
     while True:
         odds = np.full(len(sizes), fitted.intercept)
@@ -173,17 +194,20 @@ def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Se
         contenders = _contenders(index, sizes, sizes * (targets - sigmoid(odds)), spread)
         entering = contenders.orderBy(F.desc("excess"), "term").limit(max_terms).toArrow()
         if not (terms := entering["term"].to_pylist()):
-            return refit(dict.fromkeys(fitted.weights, _FINAL_PENALTY)) if fitted.weights else fitted
+            break
         holders = {term: holders[term] for term in fitted.weights}
         holders |= {term: np.array(rows.values) for term, rows in zip(terms, entering["holders"])}
         penalties |= zip(terms, entering["penalty"].to_pylist())
         fitted = refit({term: penalties[term] for term in holders})
+    # Signs of label 0 stay shrunk. Else boilerplate that happens to be always harmless would excuse anything beside it.
+    relaxed = {term: _FINAL_PENALTY if weight > 0 else penalties[term] for term, weight in fitted.weights.items()}
+    return refit(relaxed) if relaxed else fitted
 
 
 def fit_classifier(
-    docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int, deviations: float = 1.0
+    docs: DataFrame, targets: DataFrame, max_examples: int, max_terms: int, deviations: float = 2.0
 ) -> TermClassifier:
-    """``fit_terms`` to the ``target``, from 0 to 1, of at most ``max_examples`` documents. Either label is a stratum."""
+    """``fit_terms`` to the ``target``, from 0 to 1, of at most ``max_examples`` documents, drawn by label."""
     present = targets.select("doc_id", "target").join(docs.select("doc_id").distinct(), "doc_id")
     examples = draw_examples(docs, present.withColumn("stratum", F.round("target").cast("long")), max_examples)
     return fit_terms(examples, max_terms, deviations)

@@ -132,7 +132,7 @@ def _fit_votes(examples: DataFrame, voters: Sequence[Voter], model: LabelModel,
     offsets = np.append(rows["read.terms"].to_numpy(), np.zeros(len(voters) + 1))
 
     holders, zeros = [np.flatnonzero(votes & bit) for bit in alone], [0.0] * len(voters)
-    *weights, intercept = fit_weights(holders, zeros, [*zeros, terms.intercept], sizes, targets, offsets)
+    *weights, intercept = fit_weights(holders, sizes, targets, zeros, [*zeros, terms.intercept], offsets)
     return ToxicityModel(tuple(voters), model, replace(terms, intercept=intercept), tuple(weights))
 
 
@@ -163,7 +163,8 @@ def fit_toxicity(
         if len(voters) < MAX_VOTERS:
             voters = [*voters, *_mined_voters(fit_classifier(docs, known, max_examples, max_terms), voters)]
 
-    voted = checkpoint(docs.select("doc_id", _reading(voters, {})["votes"].alias("votes")).join(known, "doc_id", "left"))
+    cast = docs.select("doc_id", _reading(voters, {})["votes"].alias("votes"))
+    voted = checkpoint(cast.join(known, "doc_id", "left"))
     tallies = [F.count_if(F.isnull("target")), F.sum(1 - F.col("target")), F.sum("target")]
     counted = voted.groupBy("votes").agg(*tallies).toDF("votes", "unlabelled", "clean", "toxic").fillna(0)
     votes, unlabelled, *labelled = (column.to_numpy() for column in counted.toArrow().sort_by("votes").columns)
