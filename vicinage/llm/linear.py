@@ -142,6 +142,7 @@ def _merged(holders: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray) -
         signatures[rows] ^= mark
     _, firsts, merged = np.unique(signatures, return_index=True, return_inverse=True)
     totals, is_first = np.bincount(merged, sizes), firsts[merged] == np.arange(len(sizes))
+    merged = merged.astype(np.int32)
     return [merged[rows[is_first[rows]]] for rows in holders], totals, np.bincount(merged, sizes * targets) / totals
 
 
@@ -195,8 +196,8 @@ def fit_terms(examples: DataFrame, max_terms: int, deviations: float, hidden: Se
         entering = contenders.orderBy(F.desc("excess"), "term").limit(max_terms).toArrow()
         if not (terms := entering["term"].to_pylist()):
             break
-        holders = {term: holders[term] for term in fitted.weights}
-        holders |= {term: np.array(rows.values) for term, rows in zip(terms, entering["holders"])}
+        holders = {term: holders[term].copy() for term in fitted.weights}
+        holders |= {term: rows.values.to_numpy() for term, rows in zip(terms, entering["holders"])}
         penalties |= zip(terms, entering["penalty"].to_pylist())
         fitted = refit({term: penalties[term] for term in holders})
     # Signs of label 0 stay shrunk. Else boilerplate that happens to be always harmless would excuse anything beside it.

@@ -17,6 +17,8 @@ from vicinage.llm.texts import arrow_schema, batch_of, small_batches, text_slice
 
 STEM_LETTERS = range(3, 9)
 
+_TEXT_STEP_BYTES = 4 << 20
+
 _INDEX = "part int, words string, sizes array<int>, holders array<int>"
 _INDEX_PARTS, _INDEX_STEP_BYTES = 2_048, 1 << 17
 
@@ -71,7 +73,7 @@ def _distinct_hits(rows: np.ndarray, words: np.ndarray, terms: pa.Array) -> tupl
 def term_hits(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Which texts hold which terms of a vocabulary: rows in order, and positions in the vocabulary."""
     known, hits = pa.array(vocabulary, pa.string()), [np.empty((2, 0), np.int64)]
-    for part in text_slices(texts):
+    for part in text_slices(texts, _TEXT_STEP_BYTES):
         words, rows, positions = _words(texts[part])
         for form in _forms(words):
             if (numbers := pc.index_in(form, known)).null_count < len(numbers):
