@@ -9,6 +9,7 @@ from tests.frames import rows_shuffled
 from tests.llm.corpora import documents, in_order, odd_documents, prose, sql_result, tuples, with_clashing_columns
 from vicinage.llm import queries, queries_sql, substrings
 from vicinage.llm.substrings import ReferenceBlock, duplicate_spans, remove_duplicate_spans
+from vicinage.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 
 def plain_removal(rows, size: int) -> list[tuple]:
@@ -67,6 +68,22 @@ def test_a_common_passage_costs_few_spans_per_copy(spark):
     assert all(span.source_id < span.doc_id for span in spans)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_window_that_every_batch_holds_is_not_sorted_in_one_task(spark, monkeypatch, broadcast_bytes):
+    rows = [(n, f"{prose(1 + n // 2, 55)} middle{n} {prose(0, 52)}") for n in range(200)]
+    sort, largest_groups = substrings._sorted_sources, []
+
+    def measured_sort(windows):
+        largest_groups.append(windows.groupBy("window").count().agg({"count": "max"}).first()[0])
+        return sort(windows)
+
+    monkeypatch.setattr(substrings, "_sorted_sources", measured_sort)
+    limits = {HOT_KEY_ROWS: 64, BROADCAST_BYTES: broadcast_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}
+    with configured(spark, limits):
+        assert tuples(remove_duplicate_spans(documents(spark, rows))) == plain_removal(rows, 50)
+    assert largest_groups == [2]
+
+
 def test_untouched_texts_are_not_shuffled_where_nothing_can_be_broadcast(spark, tight_limits):
     rows = [(n, prose(n, 60)) for n in range(2_000)] + [(2_000 + n, prose(n, 55)) for n in range(10)]
     docs = documents(spark, rows)

@@ -23,8 +23,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.llm.texts import DOCUMENT, arrow_schema, batch_of, rows_of, small_batches, text_bytes, text_hash
-from vicinage.operators.skew import measured_checkpoint, salted_join, sparse_join
+from vicinage import settings
+from vicinage.llm.texts import DOCUMENT, arrow_schema, batch_of, rows_of, small_batches, text_bytes, text_hash, uniform
+from vicinage.operators.skew import balanced_join, measured_checkpoint, restrict, salted_join, sparse_join
 from vicinage.session import checkpoint
 
 _ANCHORS = "doc_id long, text_hash long, anchors array<long>, bounds array<int>"
@@ -37,6 +38,9 @@ _CLEANED = "doc_id long, n_words long, n_removed long, text binary"
 
 _SOURCE = ["source_id", "source_start"]
 
+# Blocks are sampled so that a window with just enough holders to be hot is drawn about this often.
+_DRAWS_PER_HOT_WINDOW = 32
+
 
 class ReferenceBlock:
     """A suffix automaton over a block's words, which recognises every run of them in one step per word."""
@@ -168,16 +172,45 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
     return marked.mapInArrow(cut, _BLOCKS)
 
 
+def _windows(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("doc_id", "start", "explode(array_distinct(windows)) as window")
+
+
+def _hot_windows(blocks: DataFrame) -> DataFrame:
+    """The windows with too many holders for one task. A sample finds them, as they only choose a route."""
+    limit = settings.HOT_KEY_ROWS.get(blocks.sparkSession)
+    draws = min(_DRAWS_PER_HOT_WINDOW, limit)
+    drawn = blocks.where(uniform("doc_id", "start") < draws / limit)
+    return _windows(drawn).groupBy("window").count().where(F.col("count") > draws).select("window")
+
+
+def _sorted_sources(windows: DataFrame) -> DataFrame:
+    """Each row with the earliest holder of its window, in one shuffle that brings the holders together."""
+    holders = Window.partitionBy("window").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    earliest = [F.first(column).over(holders).alias(name) for column, name in zip(["doc_id", "start"], _SOURCE)]
+    return windows.select("doc_id", "start", *earliest)
+
+
+def _joined_sources(windows: DataFrame) -> DataFrame:
+    """``_sorted_sources`` for hot windows: each task offers its earliest holder, and the winner is joined back."""
+    offers = windows.groupBy("window").agg(F.expr("min(struct(doc_id, start)) as holder"))
+    earliest, size = measured_checkpoint(offers.select("window", "holder.*").toDF("window", *_SOURCE))
+    return balanced_join(windows, earliest, ["window"], size=size).drop("window")
+
+
 def _block_pairs(blocks: DataFrame) -> DataFrame:
     """Each block with earlier blocks that, between them, hold all of its windows that any earlier document holds.
 
-    A window is left in one document per batch, so even one that a third of the corpus holds has few rows to sort.
+    A window is left in one document per batch. Where very many batches hold it, its holders never meet in one task.
     """
-    windows = blocks.selectExpr("doc_id", "start", "explode(array_distinct(windows)) as window")
-    holders = Window.partitionBy("window").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    earliest = [F.first(column).over(holders).alias(name) for column, name in zip(["doc_id", "start"], _SOURCE)]
-    across_batches = windows.select("doc_id", "start", *earliest).where("source_id < doc_id")
-    return across_batches.unionByName(blocks.select("doc_id", "start", F.inline("sources"))).distinct()
+    windows, (hot, size) = _windows(blocks), measured_checkpoint(_hot_windows(blocks))
+    if size:
+        usual, frequent = (restrict(windows, hot, how, size) for how in ("left_anti", "left_semi"))
+        across_batches = _sorted_sources(usual).unionByName(_joined_sources(frequent))
+    else:
+        across_batches = _sorted_sources(windows)
+    within_batches = blocks.select("doc_id", "start", F.inline("sources"))
+    return across_batches.where("source_id < doc_id").unionByName(within_batches).distinct()
 
 
 def _texts(docs: DataFrame) -> DataFrame:
