@@ -23,16 +23,8 @@ from pyspark.sql import functions as F
 
 from vicinage.catalog import in_collections, with_collection_value
 from vicinage.operators.blocks import Prepared, join_blocks, prepare
-from vicinage.operators.k_means import (
-    BLOCK_SUMS,
-    CELL_SUMS,
-    EVEN_SEEDS,
-    FITTED,
-    fit_centres,
-    match_centre,
-    match_sums,
-    merge_sums,
-)
+from vicinage.operators.centre_blocks import nearest_by_block
+from vicinage.operators.k_means import BLOCK_SUMS, CELL_SUMS, EVEN_SEEDS, FITTED, fit_centres, match_sums, merge_sums
 from vicinage.operators.skew import balanced_join, measured_checkpoint, top_per_group, uniform_sql
 from vicinage.session import checkpoint, cores
 
@@ -126,11 +118,10 @@ def _sampled_centres(points: DataFrame, cell_count: CellCount) -> tuple[Prepared
 
 def assign_cells(points: DataFrame, centres: Prepared) -> DataFrame:
     """Add each point's nearest ``cell`` (the lowest on a tie) and its ``centre_distance``."""
-    on, computed = ["collection_name"], "centre_distance double"
-    nearest = join_blocks(points, centres, on, match_centre, points.columns, ["cell"], computed)
+    nearest = nearest_by_block(points, centres)
     if centres.small is not None:
         return nearest
-    # Each block of centres has made an offer. The key alone would not tell a record's versions apart.
+    # Each visited block of centres has made an offer. The key alone would not tell a record's versions apart.
     identity = [name for name, kind in points.dtypes if not kind.startswith(("array", "map"))]
     return top_per_group(nearest, identity, ["centre_distance", "cell"], 1).drop("_rank")
 

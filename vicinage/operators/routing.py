@@ -1,7 +1,8 @@
 """Decide which cells each query has to visit.
 
 Routing returns *probes*: the query's row once per chosen ``cell``, with that cell's ``record_count``.
-If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes.
+If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes. A budget is
+then applied to the offers of all blocks together, so that the cost of a search does not grow with their number.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -9,7 +10,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from vicinage.functions.distance import IP
 from vicinage.operators.blocks import Matcher, Prepared, Side, join_blocks, prepare
@@ -24,15 +26,18 @@ _BUDGET = ["min_cells", "min_records", "missed_share"]
 # How fast a cell's chance of holding a neighbour falls with each deviation by which it trails the best cell. No plane
 # between the centres confines large inner products, so under IP it falls more slowly.
 _FALL_OFF, _IP_FALL_OFF = 4.0, 1.8
+_LEAST_DEVIATION, _MOST_DEVIATIONS = 1e-100, 100
 
 
 def routing_table(cells: DataFrame) -> Prepared:
     return prepare(cells.where("record_count > 0"))
 
 
-def _route(queries: DataFrame, cells: Side, matcher: Matcher, leave_out: Sequence[str] = ()) -> DataFrame:
+def _route(
+    queries: DataFrame, cells: Side, matcher: Matcher, leave_out: Sequence[str] = (), computed: str = ""
+) -> DataFrame:
     kept = [name for name in queries.columns if name not in leave_out]
-    return join_blocks(queries, cells, ["collection_name"], matcher, kept, ["cell", "record_count"])
+    return join_blocks(queries, cells, ["collection_name"], matcher, kept, ["cell", "record_count"], computed)
 
 
 def visit_cells(
@@ -58,7 +63,7 @@ def _in_steps(score: Callable, queries: pa.RecordBatch, cells: pa.RecordBatch, *
 def _prospects(
     metric: str, points: np.ndarray, centres: np.ndarray, counts: np.ndarray, errors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and cell, a score that is lower where neighbours are likelier, and their relative chance there.
+    """For each query and cell, a score that is lower where neighbours are likelier, and its deviation.
 
     Seen from a query, a cell's records scatter around their centre by a deviation that follows from the cell's mean
     error. Clustered vectors leave all but a few cells many deviations behind; evenly spread ones leave hardly any.
@@ -70,17 +75,25 @@ def _prospects(
     else:
         scores = squared_lengths(points)[:, None] + squared_lengths(centres) - 2 * points @ centres.T
         deviations = 2 * np.sqrt(np.maximum(scores, 0) * variances)
-    behind = (scores - scores.min(axis=1, keepdims=True)) / (deviations + 1e-100)
+    return scores, deviations
+
+
+def _chances(metric: str, scores: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    """Each cell's chance of holding a neighbour, relative to that of the query's best cell."""
+    behind = (scores - scores.min(axis=1, keepdims=True)) / (deviations + _LEAST_DEVIATION)
+    fall_off = _IP_FALL_OFF if metric == IP else _FALL_OFF
     # A cell without deviation holds no surprise. Else a zero query under IP, for which all tie, would visit them all.
-    return scores, (deviations > 0) * np.exp(-(_IP_FALL_OFF if metric == IP else _FALL_OFF) * np.minimum(behind, 100))
+    return (deviations > 0) * np.exp(-fall_off * np.minimum(behind, _MOST_DEVIATIONS))
 
 
-def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
+def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch, with_likely: bool = False) -> Iterator[tuple]:
+    """The likely cells tell how many a query needs, and it gets those of best score; ``with_likely``, both kinds."""
     counts = cells["record_count"].to_numpy()
     min_cells, min_records, missed_share = (np.array(queries[name]) for name in _BUDGET)
     fewest_records = np.cumsum(np.sort(counts))
-    for part, (scores, chances) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
-        given_up = np.sort(chances, axis=1).cumsum(axis=1)
+    for part, (scores, deviations) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
+        chances = _chances(queries["metric"][0].as_py(), scores, deviations)
+        given_up = (ascending := np.sort(chances, axis=1)).cumsum(axis=1)
         needed = (given_up > missed_share[part, None] * given_up[:, -1:]).sum(axis=1)
         if "max_cells" in queries.schema.names:
             needed = np.minimum(needed, queries["max_cells"].to_numpy()[part])
@@ -91,7 +104,32 @@ def _match_budget(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tu
         best = np.take_along_axis(best, np.take_along_axis(scores, best, axis=1).argsort(axis=1), axis=1)
         records_before = np.cumsum(counts[best], axis=1) - counts[best]
         row, place = np.nonzero((np.arange(most) < min_cells[part, None]) | (records_before < min_records[part, None]))
-        yield row + part.start, best[row, place]
+        chosen = best[row, place]
+        if with_likely:
+            is_offered = (needed[:, None] > 0) & (chances >= np.take_along_axis(ascending, -needed[:, None], axis=1))
+            is_offered[row, chosen] = True
+            row, chosen = np.nonzero(is_offered)
+        yield row + part.start, chosen, scores[row, chosen], deviations[row, chosen]
+
+
+def _within_budget(offers: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rule of ``_match_budget``, over the cells that all blocks have offered to each query."""
+    query = Window.partitionBy(*identity)
+    best_first, unlikeliest_first = (
+        query.orderBy(column, "cell").rowsBetween(Window.unboundedPreceding, 0) for column in ("_score", "_chance")
+    )
+    behind = f"least((_score - _best) / (_deviation + {_LEAST_DEVIATION}), {_MOST_DEVIATIONS})"
+    chance = F.expr(f"if(_deviation > 0, exp(-if(metric = '{IP}', {_IP_FALL_OFF}D, {_FALL_OFF}D) * {behind}), 0)")
+    given_up, total = (F.sum("_chance").over(window) for window in (unlikeliest_first, query))
+    offers = offers.withColumn("_best", F.min("_score").over(query)).withColumn("_chance", chance)
+    offers = offers.withColumn("_is_needed", given_up > F.col("missed_share") * total)
+
+    needed = F.count_if("_is_needed").over(query)
+    if "max_cells" in offers.columns:
+        needed = F.least(needed, "max_cells")
+    lacks_cells = F.row_number().over(best_first) <= F.greatest("min_cells", needed)
+    lacks_records = F.sum("record_count").over(best_first) - F.col("record_count") < F.col("min_records")
+    return offers.withColumn("_is_kept", lacks_cells | lacks_records).where("_is_kept")
 
 
 def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +138,16 @@ def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] =
     They number at least ``min_cells``, hold at least ``min_records``, and are expected to lack no more than the
     ``missed_share`` of its neighbours. That last aim is given up beyond ``max_cells``, if the query has any.
     """
-    return _route(queries, cells, _match_budget, [*_BUDGET, "max_cells", "effort", *leave_out])
+    spent, prospects = [*_BUDGET, "max_cells", "effort", *leave_out], "_score double, _deviation double"
+    columns = [*(name for name in queries.columns if name not in spent), "cell", "record_count"]
+    if isinstance(cells, Prepared) and cells.small is not None:
+        return _route(queries, cells, _match_budget, spent, prospects).select(columns)
+    # The blocks may give up half of the share, and the choice among their offers the other half.
+    queries = queries.withColumns({"missed_share": F.col("missed_share") / 2, "_vector_hash": F.xxhash64("vector")})
+    identity = [name for name, kind in queries.dtypes if not kind.startswith(("array", "map"))]
+    unused = [name for name in leave_out if name not in identity]
+    offers = _route(queries, cells, partial(_match_budget, with_likely=True), unused, prospects)
+    return _within_budget(offers, identity).select(columns)
 
 
 def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tuple]:
