@@ -114,6 +114,11 @@ class BucketedTables:
         saved = ((name, folder) for name in names for folder in self._tables(name).get(table.name, {}).get(part, []))
         return [folder for name, folder in saved if keys is None or _bucket_of(folder) in keys.buckets.get(name, ())]
 
+    def last_write(self, table: Table, name: str) -> int:
+        """The number of the latest write that a collection's table holds, or 0 if it has no rows."""
+        folders = self.folders(table, BASE, [name]) + self.folders(table, CHANGES, [name])
+        return max((int(folder.split("/")[1].partition("-")[0]) for folder in folders), default=0)
+
     def bits_for(self, spec: CollectionSpec, records: int) -> int:
         buckets = math.ceil(records * (4 * spec.dim + _OTHER_BYTES) / settings.BUCKET_BYTES.get(self._spark))
         return min(max(buckets - 1, 0).bit_length(), _MAX_BITS)

@@ -208,6 +208,13 @@ class Namespace:
         """Those of the named collections, or of all, that keep a table."""
         return self._chosen(names).where(lambda spec: self._tables.has(table, spec.name))
 
+    def lagging(self, table: Table, names: Iterable[str] | None = None) -> Catalog:
+        """Those collections ``having`` a table whose records may have changed since it was written. Reads no rows."""
+        written = self._tables.last_write
+        return self.having(table, names).where(
+            lambda spec: not 0 < written(RECORDS, spec.name) < written(table, spec.name)
+        )
+
     def table(self, table: Table, names: Iterable[str] | None = None) -> DataFrame:
         return self._current(table, self._chosen(names))
 
