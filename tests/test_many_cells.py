@@ -10,7 +10,7 @@ from vicinage.operators.blocks import prepare
 from vicinage.operators.cells import assign_cells, settled_partition
 from vicinage.operators.centre_blocks import nearest_by_block
 from vicinage.operators.k_means import _tour
-from vicinage.operators.routing import route_by_budget
+from vicinage.operators.routing import route_by_budget, route_to_seed
 from vicinage.settings import BROADCAST_BYTES, TILE_ROWS
 
 CENTRES, BLOCKS = 2_048, 16
@@ -93,3 +93,17 @@ def test_a_budget_of_cells_and_records_is_spent_once_over_all_blocks(spark, name
 def test_blocks_keep_the_cells_that_are_likely_to_hold_neighbours(spark, name):
     broadcast, in_blocks = probes_both_ways(spark, name, "2 as min_cells", "1 as min_records", "0.02D as missed_share")
     assert len(broadcast - in_blocks) <= 0.01 * len(broadcast) and len(in_blocks) <= 1.5 * len(broadcast)
+
+
+def test_a_query_has_one_seed_however_many_blocks_offer_one(spark):
+    queries, cells = frames(spark, *collections(100)["clustered"])
+    # Some queries want more hits than any cell holds, and every fifth cell is an overflow cell.
+    queries = queries.selectExpr("*", "1L + row % 12 as topk")
+    cells = cells.selectExpr("* except (cell)", "if(cell % 5 = 0, ~cell, cell) as cell")
+
+    def seeds() -> list:
+        return sorted(route_to_seed(queries, prepare(cells), ["row"]).select("row", "cell").collect())
+
+    with configured(spark, LIMITS):
+        in_blocks = seeds()
+    assert in_blocks == seeds() and [row for row, cell in in_blocks if cell >= 0] == list(range(100))

@@ -168,7 +168,7 @@ def with_reach(
 
     A query that comes with a ``max_dist`` is content with any ``topk`` records within it. Others get the radius as one.
     """
-    seeds = _prepare_queries(route_to_seed(queries, cells), pruning.direct_rows)
+    seeds = _prepare_queries(route_to_seed(queries, cells, ids), pruning.direct_rows)
     last_hit, members = partial(match_last_hit, matcher=matcher), members.drop("metric", "centre_distance")
     radii = visit_cells(seeds, members, last_hit, queries.columns, ["cell"], "last_hit double")
     radius = "if(last_hit <= max_dist, double('-inf'), max_dist)" if "max_dist" in queries.columns else "last_hit"

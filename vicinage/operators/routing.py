@@ -1,8 +1,8 @@
 """Decide which cells each query has to visit.
 
 Routing returns *probes*: the query's row once per chosen ``cell``, with that cell's ``record_count``.
-If the cells are too many to broadcast, each block of them is ranked on its own, which can only add probes. A budget is
-then applied to the offers of all blocks together, so that the cost of a search does not grow with their number.
+If the cells are too many to broadcast, each block of them is ranked on its own. Seeds and budgets are then settled
+among the offers of all blocks, so that the records scored for a query do not multiply with their number.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +19,7 @@ from vicinage.operators.bounds import least_distances
 from vicinage.operators.cells import CELL
 from vicinage.operators.k_means import in_cell_space
 from vicinage.operators.scoring import squared_lengths, steps, to_matrix
+from vicinage.operators.skew import top_per_group
 
 _SCORES_PER_STEP = 1 << 17
 _BUDGET = ["min_cells", "min_records", "missed_share"]
@@ -33,6 +34,10 @@ def routing_table(cells: DataFrame) -> Prepared:
     return prepare(cells.where("record_count > 0"))
 
 
+def _is_one_block(cells: Side) -> bool:
+    return isinstance(cells, Prepared) and cells.small is not None
+
+
 def _route(
     queries: DataFrame, cells: Side, matcher: Matcher, leave_out: Sequence[str] = (), computed: str = ""
 ) -> DataFrame:
@@ -140,7 +145,7 @@ def route_by_budget(queries: DataFrame, cells: Side, leave_out: Sequence[str] =
     """
     spent, prospects = [*_BUDGET, "max_cells", "effort", *leave_out], "_score double, _deviation double"
     columns = [*(name for name in queries.columns if name not in spent), "cell", "record_count"]
-    if isinstance(cells, Prepared) and cells.small is not None:
+    if _is_one_block(cells):
         return _route(queries, cells, _match_budget, spent, prospects).select(columns)
     # The blocks may give up half of the share, and the choice among their offers the other half.
     queries = queries.withColumns({"missed_share": F.col("missed_share") / 2, "_vector_hash": F.xxhash64("vector")})
@@ -154,12 +159,16 @@ def _match_seed(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[tupl
     counts, topk = cells["record_count"].to_numpy() * (cells["cell"].to_numpy() >= 0), queries["topk"].to_numpy()
     for part, (scores, _) in _in_steps(_prospects, queries, cells, "record_count", "squared_error"):
         scores[counts < np.minimum(topk[part, None], counts.max())] = np.inf
-        yield np.arange(part.start, part.stop), scores.argmin(axis=1)
+        yield np.arange(part.start, part.stop), scores.argmin(axis=1), scores.min(axis=1)
 
 
-def route_to_seed(queries: DataFrame, cells: Side) -> DataFrame:
+def route_to_seed(queries: DataFrame, cells: Side, ids: Sequence[str]) -> DataFrame:
     """The most promising cell that holds ``topk`` records, or else the largest. Never an overflow cell."""
-    return _route(queries, cells, _match_seed)
+    offers = _route(queries, cells, _match_seed, computed="_score double")
+    if not _is_one_block(cells):
+        hits_held = F.expr("least(if(cell < 0, 0, record_count), topk)")
+        offers = top_per_group(offers, ids, [hits_held.desc(), "_score", "cell"], 1)
+    return offers.drop("_score", "_rank")
 
 
 def _match_radius(queries: pa.RecordBatch, cells: pa.RecordBatch, reach: float, radius: str) -> Iterator[tuple]:
