@@ -51,6 +51,15 @@ def test_a_selective_condition_is_pushed_to_the_files(spark, saved, condition):
     assert rows_read(selected) < RECORDS / 10
 
 
+def test_conditions_on_more_attributes_than_a_filter_can_name_are_still_pushed(spark, saved):
+    conditions = [(f"extra{number}", "=", "x") for number in range(postings.MAX_FILTER_BRANCHES + 40)]
+    conditions += [("owner", "=", "o7"), ("price", "<=", "2")]
+    scans, namespace = scans_of(spark, *((None, [condition]) for condition in conditions)), saved.namespace
+    selected = postings.select_by_conditions(check_scans(scans, namespace.catalog), namespace.table(ATTRIBUTE_POSTINGS))
+    assert sorted(selected.collect()) == whole_scan(saved, scans) != []
+    assert rows_read(selected) < RECORDS / 5
+
+
 @pytest.mark.parametrize("pattern", ["*abc*", "*ff"])
 def test_a_selective_pattern_reads_a_small_share_of_the_keys(spark, saved, pattern):
     scans, namespace = scans_of(spark, (pattern, None)), saved.namespace

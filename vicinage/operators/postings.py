@@ -9,7 +9,7 @@ them, and every record has at least one row in either table, so that a newer one
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vicinage.catalog import among_sql
@@ -66,8 +66,8 @@ def _any_holds(tests: Sequence[Row]) -> str:
 def _worth_reading(tests: DataFrame) -> str:
     """A filter for the postings that can pass any of the tests.
 
-    Where the scans test more attributes than one filter can name, those of all collections are taken together, and
-    where they name more texts, the range from the least to the greatest is read.
+    Where the scans test more attributes than one filter can name, those of all collections are taken together, and if
+    need be those with neighbouring names too. Of the texts that they name, the range from least to greatest is read.
     """
     tests = tests.select(*_ATTRIBUTE, "op", "operand", "bound").distinct()
     by_attribute = defaultdict(list)
@@ -80,18 +80,21 @@ def _worth_reading(tests: DataFrame) -> str:
         ]
         return " or ".join(branches) or "false"
 
-    ranges = tests.groupBy("attr").agg(
+    part = F.ntile(MAX_FILTER_BRANCHES).over(Window.partitionBy(F.isnull("attr")).orderBy("attr"))
+    ranges = tests.join(tests.select("attr").distinct().withColumn("part", part), "attr").groupBy("part").agg(
+        *(F.expr(f"hex({end}(attr))") for end in ("min", "max")),
         F.expr("bool_or(op = '!=')"),
         *(F.expr(f"hex(coalesce({end}(operand) filter (where op = '='), ''))") for end in ("min", "max")),
         F.expr("coalesce(max(bound) filter (where op like '<%'), double('-inf'))"),
         F.expr("coalesce(min(bound) filter (where op like '>%'), double('inf'))"),
     )
     branches = [
-        f"""{among_sql("attr", [attr])} and ({is_open} or text >= string(X'{first}') and text <= string(X'{last}')
+        f"""attr >= string(X'{first_attr}') and attr <= string(X'{last_attr}')
+            and ({is_open} or text >= string(X'{first}') and text <= string(X'{last}')
             or number <= double('{below}') or number >= double('{above}'))"""
-        for attr, is_open, first, last, below, above in ranges.take(MAX_FILTER_BRANCHES + 1)
+        for _, first_attr, last_attr, is_open, first, last, below, above in ranges.collect()
     ]
-    return " or ".join(branches) if len(branches) <= MAX_FILTER_BRANCHES else "true"
+    return " or ".join(branches)
 
 
 def select_by_conditions(scans: DataFrame, postings: DataFrame) -> DataFrame:
