@@ -46,8 +46,9 @@ def test_daily_cycle_postings_codes_and_links(result_of, sample_dir, tmp_path):
     main(["create", place, "grid", "--dim", "2", "--index-type", "HNSW", "--param", "M", "1"])
     assert not result_of("days", place, *logs).where("found").isEmpty()
 
-    reads = [("scans", place, scans), ("search", place, requests)]
+    reads = [("scans", place, scans), ("search", place, requests), ("find", place, requests, "--pattern", "?0")]
     before = [sorted(result_of(*read).collect()) for read in reads]
+    assert {hit.record_key for hit in before[-1]} == {"k0"}
     main(["postings", place])
     main(["compress", place])
     assert all(before) and [sorted(result_of(*read).collect()) for read in reads] == before

@@ -128,6 +128,12 @@ def _search(namespace: Namespace, args: Arguments) -> DataFrame:
     return indexes.answer_requests(namespace, read_table(namespace.spark, "knn_requests", args.path), args.exact)
 
 
+def _find(namespace: Namespace, args: Arguments) -> DataFrame:
+    """Answer a table of nearest-neighbour requests among the records that pass a key pattern and conditions."""
+    keys = scanning.matching_keys(namespace, args.pattern, args.condition)
+    return indexes.answer_among(namespace, read_table(namespace.spark, "knn_requests", args.path), keys)
+
+
 def _scan(namespace: Namespace, args: Arguments) -> DataFrame:
     """List the keys that pass a pattern, a radius and a filter."""
     radius = (_vector(args.radius[0]), float(args.radius[1])) if args.radius else None
@@ -206,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, "namespace", "path")("--lenient", action="store_true", help="skip tokens that are no floats")
     command(_retire, "namespace", "pattern", "path")
     command(_search, "namespace", "path")("--exact", action="store_true", help="be exact even with an index")
+    argument = command(_find, "namespace", "path")
+    argument("--pattern")
+    argument("--condition", nargs=3, action="append", default=[], metavar=("ATTR", "OP", "OPERAND"))
     argument = command(_scan, "namespace", "name")
     argument("--pattern")
     argument("--radius", nargs=2, metavar=("VECTOR", "MAX_DIST"))

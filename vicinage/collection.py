@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.catalog import FLAT, Catalog, CollectionSpec, is_among
-from vicinage.functions.attributes import passes_conditions, with_numeric_operands
+from vicinage.functions.attributes import Conditions, conditions_column, passes_conditions, with_numeric_operands
 from vicinage.functions.distance import L2, distance
 from vicinage.functions.patterns import matches
 from vicinage.functions.vectors import is_usable
 from vicinage.jobs.compression import compress, search_codes
+from vicinage.jobs.filtered_search import search_among
 from vicinage.jobs.indexes import build_indexes
 from vicinage.jobs.links import current_neighbours
 from vicinage.jobs.scanning import build_postings, select_saved
@@ -33,7 +34,6 @@ from vicinage.sources.tables import CODES, KEY_POSTINGS
 Keys = DataFrame | Sequence[str]
 Predicate = Column | str | None
 Radius = tuple[Sequence[float], float] | None
-Conditions = Sequence[tuple[str, str, object]]
 
 
 def _checked_k(k: int) -> int:
@@ -42,11 +42,6 @@ def _checked_k(k: int) -> int:
     return k
 
 
-def _listed(conditions: Conditions) -> Column:
-    tests = (F.struct(*(F.lit(part).cast("string") for part in condition)) for condition in conditions)
-    return F.array(*tests).cast("array<struct<attr: string, op: string, operand: string>>")
-
-
 class Collection:
     """Scans, searches and lookups over any frame of ``record_key``, ``vector`` and, optionally, ``attrs``.
 
@@ -101,7 +96,7 @@ class Collection:
         if pattern is not None:
             records = records.where(matches(F.col("record_key"), pattern))
         if conditions:
-            records = records.where(passes_conditions(with_numeric_operands(_listed(conditions))))
+            records = records.where(passes_conditions(with_numeric_operands(conditions_column(conditions))))
         return records.select("record_key")
 
     def knn(self, query: Sequence[float], k: int, where: Predicate = None) -> DataFrame:
@@ -257,7 +252,8 @@ class SavedCollection(Collection):
                 "max_dist": pa.array([radius and float(radius[1])], pa.float64()),
             }
         )
-        scans = self._named(self.namespace.spark.createDataFrame(options)).withColumn("conditions", _listed(conditions))
+        scans = self._named(self.namespace.spark.createDataFrame(options))
+        scans = scans.withColumn("conditions", conditions_column(conditions))
         if by_cells:
             members, cells = self.namespace.index([self.spec.name])
             probes = route_by_radius(self._catalog.usable(scans), routing_table(cells))
@@ -266,26 +262,52 @@ class SavedCollection(Collection):
         keys = select_saved(self.namespace, check_scans(scans, self._catalog), in_detail=False).select("record_key")
         return keys if where is None else self._look_up(keys)[1].where(where).select("record_key")
 
-    def knn(self, query: Sequence[float], k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
-        """The ``k`` nearest records; approximately, at the effort ``ef_search``, if there is an index or codes."""
-        if self.spec.name not in self.namespace.indexed and not self._goes_by_codes(where):
+    def knn(
+        self,
+        query: Sequence[float],
+        k: int,
+        where: Predicate = None,
+        ef_search: int | None = None,
+        among: Keys | None = None,
+    ) -> DataFrame:
+        """The ``k`` nearest records; approximately, at the effort ``ef_search``, if there is an index or codes.
+
+        ``among`` limits the search to some keys, such as those of a ``scan``. If they are few, only their records are
+        read, and the search is exact.
+        """
+        if among is None and self.spec.name not in self.namespace.indexed and not self._is_compressed:
             return super().knn(query, k, where)
         queries = pa.table({"query_id": [0], "vector": [self.spec.checked_query(query)]})
-        hits = self.knn_join(self.namespace.spark.createDataFrame(queries), k, where, ef_search)
+        hits = self.knn_join(self.namespace.spark.createDataFrame(queries), k, where, ef_search, among)
         return hits.drop("query_id").orderBy("hit_rank").limit(k)
 
-    def knn_join(self, queries: DataFrame, k: int, where: Predicate = None, ef_search: int | None = None) -> DataFrame:
+    def knn_join(
+        self,
+        queries: DataFrame,
+        k: int,
+        where: Predicate = None,
+        ef_search: int | None = None,
+        among: Keys | None = None,
+    ) -> DataFrame:
         effort = {"topk": F.lit(_checked_k(k)), "ef_search": F.lit(ef_search).cast("int")}
         requests, indexed = self._usable_queries(queries).withColumns(effort), self.namespace.indexed
-        if self._goes_by_codes(where):
+        # Codes know no attributes, so a predicate reaches them as the keys that pass it.
+        if among is not None or (where is not None and self._is_compressed):
+            return search_among(self.namespace, requests, self._passing_keys(among, where), ["query_id"])
+        if self._is_compressed:
             return search_codes(self.namespace, requests, ["query_id"]).drop("scored")
         if self.spec.name not in indexed:
             return super().knn_join(queries, k, where)
         return nearest_approx(requests, self.namespace.index([self.spec.name]), indexed, ["query_id"], where)
 
-    def _goes_by_codes(self, where: Predicate) -> bool:
-        """Codes know no attributes, so a filtered search cannot use them."""
-        return where is None and self.spec.name in self.namespace.having(CODES)
+    @property
+    def _is_compressed(self) -> bool:
+        return self.spec.name in self.namespace.having(CODES)
+
+    def _passing_keys(self, among: Keys | None, where: Predicate) -> DataFrame:
+        if where is None:
+            return self._named(among) if isinstance(among, DataFrame) else self._look_up(among)[0]
+        return self._named((self.records if among is None else self._look_up(among)[1]).where(where))
 
     def _records_with(self, keys: list[str]) -> DataFrame:
         return self.namespace.records([self.spec.name], keys).select("record_key", "vector", "attrs")

@@ -1,11 +1,15 @@
 """Attributes are undeclared texts in a map column; these expressions read and test them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal with optional sign and exponent. Possessive, so that long texts match in linear time.
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+Conditions = Sequence[tuple[str, str, object]]
+
 
 def as_number(text: Column) -> Column:
     """The text as a double, or null if it is no plain decimal.
@@ -30,6 +34,12 @@ def sorted_pairs(entries: Column | str) -> Column:
     return F.sort_array(F.transform(F.map_entries(entries), lambda e: F.concat(e["key"], F.lit("="), e["value"])))
 
 
+def conditions_column(conditions: Conditions) -> Column:
+    """Tests such as ``("price", "<", 30)``, in the form that a table of scans holds."""
+    tests = (F.struct(*(F.lit(part).cast("string") for part in condition)) for condition in conditions)
+    return F.array(*tests).cast("array<struct<attr: string, op: string, operand: string>>")
+
+
 def with_numeric_operands(conditions: Column) -> Column:
     """Add to each ``(attr, op, operand)`` its operand as a ``number``, read once rather than per record."""
     return F.transform(conditions, lambda c: c.withField("number", as_number(c["operand"])))

@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.catalog import HNSW
+from vicinage.catalog import HNSW, Catalog
 from vicinage.functions.distance import l2_distance
+from vicinage.operators.cells import CELL
 from vicinage.operators.codes import as_coded, code_numbers, decode, learn_codebooks, rerank, shortlists
+from vicinage.operators.skew import restrict
 from vicinage.operators.upserts import RECORD
-from vicinage.session import observed_checkpoint
+from vicinage.session import checkpoint, observed_checkpoint
 from vicinage.sources.namespace import Namespace
-from vicinage.sources.tables import CODEBOOKS, CODES
+from vicinage.sources.tables import CELLS, CODEBOOKS, CODES
 
 
 def compress(namespace: Namespace, names: Iterable[str] | None = None) -> None:
@@ -40,20 +42,42 @@ def compression_errors(namespace: Namespace) -> DataFrame:
     return decoded.select(*RECORD, code_numbers().alias("code"), "decoded", error)
 
 
-def search_codes(namespace: Namespace, queries: DataFrame, ids: Sequence[str]) -> DataFrame:
+def _cells_of(codes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells as if they held only these codes, which are taken to lie as far from their centres as the others."""
+    held = codes.groupBy(*CELL).agg(F.expr("count(code) as held")).where("held > 0")
+    tallies = {"squared_error": F.expr("squared_error * held / record_count"), "record_count": F.col("held")}
+    return checkpoint(cells.join(held, CELL).withColumns(tallies).drop("held"))
+
+
+def _candidates(
+    namespace: Namespace, catalog: Catalog, queries: DataFrame, ids: Sequence[str], among: DataFrame | None
+) -> DataFrame:
+    """The shortlists in collections of which all have an index, or none."""
+    codes, cells = namespace.table(CODES, catalog), None
+    if among is not None:
+        codes = restrict(codes, among.select(*RECORD), is_even=True)
+    if namespace.having(CELLS, catalog):
+        # The cells have counted their vectors, so the codes outside the probed ones need not be read.
+        cells = namespace.cells(catalog) if among is None else _cells_of(codes, namespace.cells(catalog))
+        sizes = cells.groupBy("collection_name").sum("record_count")
+    else:
+        sizes = codes.groupBy("collection_name").agg(F.count("code"))
+    return shortlists(queries, codes, namespace.table(CODEBOOKS, catalog), catalog, dict(sizes.collect()), ids, cells)
+
+
+def search_codes(
+    namespace: Namespace, queries: DataFrame, ids: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
     """Hits for the queries on compressed collections, with the number of full vectors that each has ``scored``.
 
-    Candidates come from the saved codes, within the most promising cells if there is an index too. Their vectors are
-    then looked up by key.
+    Candidates come from the saved codes, within the most promising cells if there is an index too, and only from
+    ``among`` the keys if any are given. Their vectors are then looked up by key.
     """
     coded, indexed, lists = namespace.having(CODES), namespace.indexed, []
     queries, totals = observed_checkpoint(coded.attach(queries), names=F.collect_set("collection_name"))
-    counted = namespace.table(CODES, totals["names"]).groupBy("collection_name").agg(F.count("code"))
-    sizes = dict(counted.collect())
     for has_cells in (False, True):
-        if some := coded.where(lambda spec: (spec.name in indexed) == has_cells):
-            tables = namespace.table(CODES, some), namespace.table(CODEBOOKS, some)
-            lists.append(shortlists(queries, *tables, some, sizes, ids, namespace.cells(some) if has_cells else None))
+        if some := coded.only(sorted(totals["names"])).where(lambda spec: (spec.name in indexed) == has_cells):
+            lists.append(_candidates(namespace, some, queries, ids, among))
     nothing = queries.select(*ids, "collection_name", F.lit("").alias("record_key")).limit(0)
     candidates, stored = namespace.look_up(reduce(DataFrame.unionByName, lists, nothing))
     return rerank(candidates, queries, stored, ids)

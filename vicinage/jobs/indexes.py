@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vicinage.catalog import HNSW, Catalog
 from vicinage.functions.vectors import is_usable
 from vicinage.jobs.compression import search_codes
+from vicinage.jobs.filtered_search import search_among
 from vicinage.jobs.writes import quarantining
 from vicinage.operators.cells import CellCount, Partition, root_of_vectors, settled_partition
 from vicinage.operators.index_search import nearest_approx, nearest_exact
@@ -130,3 +131,9 @@ def answer_requests(namespace: Namespace, requests: DataFrame, exact: bool = Fal
     """Answer a table of requests from the saved collections, and save the ``hits``."""
     with admitted(namespace, namespace.catalog, requests) as valid:
         return namespace.save_report(HITS, search(namespace, valid, exact))
+
+
+def answer_among(namespace: Namespace, requests: DataFrame, keys: DataFrame) -> DataFrame:
+    """Answer a table of requests from only the saved records that have these keys, and save the ``hits``."""
+    with admitted(namespace, namespace.catalog, requests) as valid:
+        return namespace.save_report(HITS, search_among(namespace, valid, keys, REQUEST))

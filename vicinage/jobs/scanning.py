@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.catalog import Catalog, in_collections
+from vicinage.catalog import Catalog, in_collections, with_collection_value
+from vicinage.functions.attributes import Conditions, conditions_column
 from vicinage.operators.index_search import within_indexed
 from vicinage.operators.neighbours import within
 from vicinage.operators.postings import select_by_conditions, select_by_pattern, with_rarest_trigram
@@ -21,7 +22,7 @@ BROKEN_SCANS, MATCHES = "broken_scans", "matches"
 STANDING_SCANS, MATCH_COUNTS, MATCH_CHANGES = "standing_scans", "match_counts", "match_changes"
 
 # Up to this share of a collection, fetching the records that postings point to beats reading them all.
-_NARROW_SHARE = 0.05
+NARROW_SHARE = 0.05
 
 
 def report_broken(namespace: Namespace, scans: DataFrame, catalog: Catalog) -> DataFrame:
@@ -48,7 +49,7 @@ def _consult_postings(namespace: Namespace, scans: DataFrame, in_detail: bool) -
     posted, sizes = namespace.having(KEY_POSTINGS), namespace.collections().select("collection_name", "data_count")
     sized = scans.join(F.broadcast(sizes), "collection_name")
     scans = with_rarest_trigram(sized, namespace.table(TRIGRAM_COUNTS, posted))
-    has_conditions, few = F.expr("array_size(conditions) > 0").eqNullSafe(True), _NARROW_SHARE * F.col("data_count")
+    has_conditions, few = F.expr("array_size(conditions) > 0").eqNullSafe(True), NARROW_SHARE * F.col("data_count")
     by_pattern = F.col("trigram").isNotNull() & (~has_conditions | (F.col("holders") <= few))
     source = F.when(~in_collections(posted), None).when(by_pattern, "keys").when(has_conditions, "attributes")
     scans = checkpoint(scans.withColumn("source", source))
@@ -101,6 +102,20 @@ def scan_saved(namespace: Namespace, scans: DataFrame, in_detail: bool = True) -
     return select_saved(namespace, report_broken(namespace, scans, namespace.catalog), in_detail)
 
 
+def matching_keys(namespace: Namespace, pattern: str | None = None, conditions: Conditions = ()) -> DataFrame:
+    """The keys of all collections that pass one pattern and list of conditions, from postings where there are any."""
+    catalog = namespace.catalog
+    numbers = {name: number for number, name in enumerate(catalog)}
+    options = {
+        "key_pattern": F.lit(pattern).cast("string"),
+        "vector": F.lit(None).cast("array<float>"),
+        "max_dist": F.lit(None).cast("double"),
+        "conditions": conditions_column(conditions),
+    }
+    scans = with_collection_value(catalog.frame.select("collection_name"), "scan_id", "bigint", numbers)
+    return select_saved(namespace, check_scans(scans.withColumns(options), catalog), in_detail=False).select(*RECORD)
+
+
 def save_standing_matches(namespace: Namespace, scans: DataFrame) -> None:
     """Save the scans with their matches and each one's ``match_count``, for ``refresh_matches`` to keep current."""
     with namespace.meanwhile(lambda: namespace.save_report(STANDING_SCANS, scans)):

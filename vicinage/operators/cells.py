@@ -51,6 +51,10 @@ class Partition(NamedTuple):
     cells: DataFrame
     """One row per cell: its ``centre``, ``record_count``, ``squared_error`` and ``radius``."""
 
+    def narrowed_to(self, members: DataFrame) -> "Partition":
+        """The same centres with only some of the members, and with the tallies of those."""
+        return Partition(members, self.cells.select(*CELL, "centre").join(tally_cells(members), CELL))
+
 
 def root_of_vectors(_name: str, vectors: int, _distinct: int) -> int:
     return math.isqrt(vectors - 1) + 1

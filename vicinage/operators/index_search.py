@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vicinage import settings
 from vicinage.catalog import Catalog, with_collection_value
 from vicinage.operators.blocks import Prepared, prepare
-from vicinage.operators.cells import CELL, Partition, tally_cells
+from vicinage.operators.cells import CELL, Partition
 from vicinage.operators.neighbours import (
     HIT_VALUES,
     POINT,
@@ -88,10 +88,7 @@ def nearest_approx(
     With ``where``, only passing records are returned. Cells are then chosen by how many such records they hold,
     so a strict filter widens the search instead of shortening the list.
     """
-    members, cells = index
-    if where is not None:
-        members = members.where(where)
-        cells = cells.select(*CELL, "centre").join(tally_cells(members), CELL)
+    members, cells = index if where is None else index.narrowed_to(index.members.where(where))
     return search_cells(choose_cells(queries, cells, catalog, ids), members, ids)
 
 

@@ -10,6 +10,7 @@ from vicinage.jobs.compression import compress, compression_errors, search_codes
 from vicinage.jobs.indexes import (
     HITS,
     admitted,
+    answer_among,
     answer_requests,
     approximate_collections,
     build_indexes,
@@ -17,6 +18,7 @@ from vicinage.jobs.indexes import (
     search,
 )
 from vicinage.jobs.loads import load_matrices
+from vicinage.jobs.scanning import build_postings, matching_keys
 from vicinage.jobs.tuning import measure_recall, tune_indexes
 from vicinage.jobs.writes import apply_writes
 from vicinage.operators.cells import CellCount
@@ -140,3 +142,17 @@ def compress_then_search(spark: SparkSession, data_dir: str, target: str | None
     inputs = Inputs(spark, data_dir)
     catalog = Catalog.from_frame(inputs["even_collections"])
     return search_compressed(catalog, inputs["even_records"], inputs["even_requests"], target)
+
+
+def knn_filtered_compressed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Search collections that form no clusters among the records that are live and cost under 30, and save the hits.
+
+    Postings choose those records and codes shortlist them, so full vectors are compared only for the shortlists.
+    """
+    inputs = Inputs(spark, data_dir)
+    catalog = Catalog.from_frame(inputs["even_collections"])
+    namespace = set_up(open_namespace(spark, target), catalog, inputs["even_records"])
+    compress(namespace)
+    build_postings(namespace)
+    on_offer = matching_keys(namespace, conditions=[("state", "=", "live"), ("price", "<", 30)])
+    return answer_among(namespace, inputs["even_requests"], on_offer)

@@ -121,10 +121,13 @@ class Namespace:
         """The names of the collections that match a wildcard pattern."""
         return self.catalog.frame.select("collection_name").where(matches(F.col("collection_name"), pattern))
 
+    def record_counts(self, names: Iterable[str]) -> dict[str, int]:
+        return {name: self._collections[name]["data_count"] for name in names}
+
     def collections(self, names: Iterable[str] | None = None) -> DataFrame:
         """One row per collection: its settings and ``data_count``. Writes keep the count, so no record is read."""
         chosen = self._chosen(names)
-        return with_collection_value(chosen.frame, "data_count", "bigint", self._counts(chosen))
+        return with_collection_value(chosen.frame, "data_count", "bigint", self.record_counts(chosen))
 
     def describe(self, names: Iterable[str] | None = None) -> DataFrame:
         """The collections' settings, parameters and ``data_count``, as text pairs."""
@@ -184,7 +187,7 @@ class Namespace:
             if in_cells:
                 self._tables.replace(RECORDS_IN_CELLS, records, chosen)
                 count(self.records(chosen))
-                counts = self._counts(chosen)
+                counts = self.record_counts(chosen)
                 if large := chosen.where(lambda spec: self._tables.bits_for(spec, counts[spec.name]) > 0):
                     self.replace_table(KEY_CELLS, self.records(large), large)
             else:
@@ -221,8 +224,9 @@ class Namespace:
     def replace_table(self, table: Table, rows: DataFrame, names: Iterable[str] | None = None) -> None:
         """Make these a table's only rows for the named collections, or for all."""
         chosen = self._chosen(names)
+        counts = self.record_counts(chosen) if "record_key" in table.columns else None
         with self.atomic():
-            self._tables.replace(table, rows, chosen, self._counts(chosen) if "record_key" in table.columns else None)
+            self._tables.replace(table, rows, chosen, counts)
 
     def put_rows(self, table: Table, rows: DataFrame) -> None:
         """Save rows in place of all that a table holds for their keys."""
@@ -335,9 +339,6 @@ class Namespace:
     def _chosen(self, names: Iterable[str] | None) -> Catalog:
         return self.catalog if names is None else self.catalog.only(names)
 
-    def _counts(self, names: Iterable[str]) -> dict[str, int]:
-        return {name: self._collections[name]["data_count"] for name in names}
-
     def _current(self, table: Table, chosen: Catalog, keys: Keys | None = None) -> DataFrame:
         """A table's rows; given ``keys``, at least theirs."""
         located = self.having(KEY_CELLS, chosen) if table is RECORDS and keys is not None else []
