@@ -25,6 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tests read the shuffle totals right after a job, so these must not be updated lazily.
+        "spark.ui.liveUpdate.period": "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the time zone; this one is half an hour off and changes its clocks in March.
         "spark.sql.session.timeZone": "America/St_Johns",

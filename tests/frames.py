@@ -75,5 +75,19 @@ def file_traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
     traffic.written += so_far("bytesWritten")
 
 
+@contextmanager
+def shuffle_traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the bytes that all its jobs have ``written`` to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    traffic = SimpleNamespace(written=-so_far())
+    yield traffic
+    traffic.written += so_far()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

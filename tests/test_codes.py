@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from tests.brute_force import distances, grouped, load_points, recall_by, select
-from tests.frames import frame
-from vicinage import SavedCollection
+from tests.conftest import configured
+from tests.frames import frame, shuffle_traffic
+from vicinage import Catalog, CollectionSpec, SavedCollection, settings
 from vicinage.functions.distance import METRICS
+from vicinage.operators.codes import shortlists
 from vicinage.plans import indexing
 from vicinage.plans.common_sql import REQUESTS
 from vicinage.sources.namespace import Namespace
@@ -72,3 +74,25 @@ def test_flat_and_empty_collections_get_no_codes(namespace):
     empty = SavedCollection.create(namespace, "empty", 2, "HNSW")
     empty.compress()
     assert not namespace.having(CODES) and empty.knn([0, 0], 3).isEmpty()
+
+
+def test_shortlists_from_many_blocks_shuffle_little_and_are_whole_even_if_bounds_are_too_tight(spark, monkeypatch):
+    random, count = np.random.default_rng(0), 40_000
+    coded = [("c", str(key), random.bytes(4)) for key in range(count)]
+    codes = frame(spark, "collection_name string, record_key string, code binary", coded)
+    codebooks = frame(spark, CODEBOOKS.schema, [("c", random.random((4, 256, 4)).tolist())])
+    columns = "request_id long, collection_name string, metric string, vector array<float>, topk int, ef_search int"
+    queries = frame(spark, columns, [(n, "c", "L2", random.random(16).tolist(), 10) for n in range(100)])
+    catalog = Catalog(spark, [CollectionSpec("c", 16, "HNSW")])
+
+    def listed(tile_rows: int) -> tuple[list, int]:
+        limits = {settings.TILE_ROWS: tile_rows, settings.BROADCAST_QUERIES: 0}
+        with configured(spark, limits), shuffle_traffic(spark) as traffic:
+            rows = shortlists(queries, codes, codebooks, catalog, {"c": count}, ["request_id"]).collect()
+        return sorted(rows), traffic.written
+
+    monkeypatch.setattr("vicinage.operators.blocks._FINEST_CUT", 1)
+    (whole, in_one_block), (pieced, in_many) = listed(2 * count), listed(256)
+    assert pieced == whole and in_many < 3 * in_one_block
+    monkeypatch.setattr("vicinage.operators.codes._DEVIATIONS", 0)
+    assert listed(256)[0] == whole

@@ -106,11 +106,13 @@ def join_blocks(
     right_columns: Sequence[str],
     computed: str = "",
     right_rows: str | None = None,
+    right_stretch: int = 1,
 ) -> DataFrame:
     """Run ``matcher`` so that each left row meets each right row with equal ``on`` exactly once.
 
     The result has the named columns of both sides, then the ``computed`` ones, given as a DDL string.
     ``right_rows`` may name a left column that tells the size of its group on the right, which saves counting it.
+    Counted blocks of short right rows may hold ``right_stretch`` times the usual rows, within the same bytes.
     """
     match, schema = _pairing(left.schema, right.schema, matcher, left_columns, right_columns, computed)
     if isinstance(right, Prepared) and right.small is not None:
@@ -121,7 +123,7 @@ def join_blocks(
         if left.small is not None:
             return _against_broadcast(right, left.small, on, lambda block, small: match(small, block), schema)
     left = frame_of(left)
-    return _in_tiles(left, right, _block_counts(left, right, on, right_rows), on, match, schema)
+    return _in_tiles(left, right, _block_counts(left, right, on, right_rows, right_stretch), on, match, schema)
 
 
 def join_tiles(
@@ -202,10 +204,11 @@ def _against_broadcast(
     return large.mapInArrow(match_partition, schema)
 
 
-def tile_share(side: DataFrame) -> Column:
+def tile_share(side: DataFrame, stretch: int = 1) -> Column:
     """The bytes of a block that each row takes up. A short row counts for more, which bounds a block's rows too."""
     spark = side.sparkSession
-    return F.greatest(row_bytes(side), F.lit(settings.TILE_BYTES.get(spark) // settings.TILE_ROWS.get(spark)))
+    least = settings.TILE_BYTES.get(spark) // (stretch * settings.TILE_ROWS.get(spark))
+    return F.greatest(row_bytes(side), F.lit(least))
 
 
 def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -213,13 +216,13 @@ def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
-def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows: str | None) -> DataFrame:
+def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows: str | None, stretch: int) -> DataFrame:
     """Into how many blocks each side of each group is cut. Groups that one side lacks are left out."""
     spark = left.sparkSession
     tile_bytes = settings.TILE_BYTES.get(spark)
 
-    def shares(side: DataFrame, name: str) -> DataFrame:
-        return side.withColumns({"_group": F.xxhash64(*on), name: tile_share(side)})
+    def shares(side: DataFrame, name: str, times: int = 1) -> DataFrame:
+        return side.withColumns({"_group": F.xxhash64(*on), name: tile_share(side, times)})
 
     def blocks(size: str, name: str) -> Column:
         return F.expr(f"int(ceil({size} / {tile_bytes})) as {name}")
@@ -229,7 +232,7 @@ def _block_counts(left: DataFrame, right: DataFrame, on: list[str], right_rows:
         right_blocks = blocks(f"max(_left * {right_rows})", "_right_blocks")
         return shares(left, "_left").groupBy("_group").agg(left_blocks, right_blocks)
 
-    both = shares(left, "_left").unionByName(shares(right, "_right"), allowMissingColumns=True)
+    both = shares(left, "_left").unionByName(shares(right, "_right", stretch), allowMissingColumns=True)
     finest = blocks(f"sum(_left) * {_FINEST_CUT}", "_finest")
     counts = both.groupBy("_group").agg(left_blocks, blocks("sum(_right)", "_right_blocks"), finest).dropna()
     # One group may be most of the work and still have fewer tiles than there are cores. Then it is cut finer.

@@ -4,9 +4,13 @@ A vector is cut into *pieces*, each of which is replaced by the number of the ne
 position. Unlike cells, this needs no clusters. A search estimates distances from the codes alone, a sixteenth of the
 vectors' bytes, and compares the full vectors only for each query's shortlist. Under COSINE it is the vectors of unit
 length that are coded.
+
+If every block of a large collection offered each query a whole shortlist, the offers would grow with queries times
+records. So a sample of the codes first gives each query a *bound*, and blocks offer only what is estimated below it.
+All codes are still searched, and the rare query whose bound proves too tight is searched again without one.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -20,15 +24,16 @@ from vicinage.catalog import Catalog, with_collection_value
 from vicinage.functions.distance import COSINE, L2, distance_by_metric
 from vicinage.functions.vectors import is_usable, unit_length
 from vicinage.operators.blocks import Prepared, join_blocks, prepare
-from vicinage.operators.cells import settled_partition
+from vicinage.operators.cells import settled_partition, share_of
 from vicinage.operators.centre_tree import nearest_of_all
 from vicinage.operators.index_search import with_budgets
 from vicinage.operators.k_means import in_cell_space
 from vicinage.operators.neighbours import COLLECTION, NEAREST_FIRST, POINT, by_topk, rank_hits, topk_totals, unique
 from vicinage.operators.routing import route_by_budget, routing_table, visit_cells
-from vicinage.operators.scoring import squared_lengths, steps, to_matrix, to_vectors
-from vicinage.operators.skew import salted_join
+from vicinage.operators.scoring import squared_lengths, steps, to_matrix, to_vectors, true_places
+from vicinage.operators.skew import fits_broadcast, salted_join
 from vicinage.operators.upserts import RECORD
+from vicinage.session import checkpoint
 
 PIECE, CODEWORDS = 4, 256
 
@@ -39,6 +44,13 @@ _CANDIDATES_PER_HIT, _GREATEST_SHARE = 10, 0.25
 _FEW_QUERIES = 8
 _QUERY_STEP, _CODE_STEP = 64, 32_768
 
+# Codes are this much shorter than vectors, so a tile holds this many times the rows.
+_CODES_PER_VECTOR = 16
+
+# Collections of more than this many tiles' rows get bounds, from this share of their codes. A bound lies this many
+# standard deviations beyond the place in the sample where the shortlist is expected to end.
+_UNBOUNDED_TILES, _SAMPLE_SHARE, _DEVIATIONS = 4, 1 / 8, 3
+
 
 def as_coded() -> Column:
     """The ``vector`` that a code stands for."""
@@ -122,12 +134,14 @@ def _estimates(metric: str, queries: np.ndarray, vectors: np.ndarray) -> np.ndar
 
 
 def _match_estimated(queries: pa.RecordBatch, records: pa.RecordBatch, codebooks: Broadcast) -> Iterator[tuple]:
-    """Each query's ``topk`` records of lowest estimate in the block; computes that estimate."""
+    """Each query's ``topk`` records of lowest estimate in the block, up to any ``bound``; computes that estimate."""
     codewords = codebooks.value[queries["collection_name"][0].as_py()]
     metric, points, topk = queries["metric"][0].as_py(), in_cell_space(queries), queries["topk"].to_numpy()
     codes, by_length = _code_matrix(records["code"], len(codewords)), np.argsort(topk)
     runs = [by_length[run] for run in steps(len(topk), _QUERY_STEP)]
     limits = np.full(len(topk), np.inf)
+    if "bound" in queries.schema.names:
+        limits = np.nextafter(queries["bound"].fill_null(np.inf).to_numpy(), np.inf)
     for part in steps(len(codes), _CODE_STEP):
         decoded = None if len(points) <= _FEW_QUERIES else _decoded(codes[part], codewords)
         for rows in runs:
@@ -136,6 +150,11 @@ def _match_estimated(queries: pa.RecordBatch, records: pa.RecordBatch, codebooks
                 estimates = sum(table[:, numbers] for table, numbers in zip(tables, codes[part].T))
             else:
                 estimates = _estimates(metric, points[rows], decoded)
+            passes = estimates < limits[rows, None]
+            if np.count_nonzero(passes) < topk[rows].sum():
+                row, column = true_places(passes)
+                yield rows[row], column + part.start, estimates[row, column]
+                continue
             most = min(topk[rows].max(), estimates.shape[1])
             best = np.argpartition(estimates, most - 1, axis=1)[:, :most]
             best = np.take_along_axis(best, np.take_along_axis(estimates, best, axis=1).argsort(axis=1), axis=1)
@@ -160,6 +179,32 @@ def _broadcast_in_turns(codebooks: DataFrame, catalog: Catalog) -> Iterator[tupl
         yield some, catalog.spark.sparkContext.broadcast(words)
 
 
+def _within_bounds(
+    lowest: Callable[[Prepared, DataFrame], DataFrame],
+    queries: DataFrame,
+    codes: DataFrame,
+    large: Sequence[str],
+    ids: Sequence[str],
+) -> DataFrame:
+    """The keys that ``lowest(queries, codes)`` ranks, from few more offers than that in the ``large`` collections."""
+    most, listed = settings.BROADCAST_QUERIES.get(queries.sparkSession), unique(*ids, *RECORD)
+    expected = f"topk * {_SAMPLE_SHARE}D"
+    place = F.expr(f"least(topk, greatest(1, ceil({expected} + {_DEVIATIONS} * sqrt({expected}))))")
+    sample = share_of(codes, dict.fromkeys(large, _SAMPLE_SHARE), "'bound'", "record_key")
+    ends = lowest(prepare(queries.withColumn("topk", place), most), sample).where("hit_rank = topk")
+    bounded = queries.join(ends.select(*ids, F.col("distance").alias("bound")), list(ids), "left")
+
+    found = lowest(prepare(bounded, most), codes)
+    found = checkpoint(found.select(*listed, F.expr("hit_rank = topk as is_last")))
+    short = queries.join(found.where("is_last"), list(ids), "left_anti")
+    again = prepare(short, most)
+    if not again.totals["rows"]:
+        return found.select(listed)
+    redone = again.frame.select(*ids)
+    full = found.join(redone if again.small is None else F.broadcast(redone), list(ids), "left_anti")
+    return full.select(listed).union(lowest(again, codes).select(listed))
+
+
 def shortlists(
     queries: DataFrame,
     codes: DataFrame,
@@ -181,9 +226,18 @@ def shortlists(
 
     def search(part: Prepared, some: Catalog, words: Broadcast) -> DataFrame:
         matching = partial(_match_estimated, codebooks=words), asking, ["record_key"], "distance double"
-        sides = part, some.attach(codes).where("code is not null")
-        found = join_blocks(*sides, COLLECTION, *matching) if cells is None else visit_cells(*sides, *matching)
-        return rank_hits(found, ids, part.totals["topk"]).select(unique(*ids, *RECORD))
+
+        def lowest(askers: Prepared, offered: DataFrame) -> DataFrame:
+            if cells is None:
+                found = join_blocks(askers, offered, COLLECTION, *matching, right_stretch=_CODES_PER_VECTOR)
+            else:
+                found = visit_cells(askers, offered, *matching)
+            return rank_hits(found, ids, part.totals["topk"])
+
+        coded, tile_rows = some.attach(codes).where("code is not null"), settings.TILE_ROWS.get(catalog.spark)
+        if cells is None and (large := [name for name in some if sizes.get(name, 0) > _UNBOUNDED_TILES * tile_rows]):
+            return _within_bounds(lowest, part.frame, coded, large, ids)
+        return lowest(part, coded).select(unique(*ids, *RECORD))
 
     lists = []
     for some, words in _broadcast_in_turns(codebooks, catalog):
@@ -199,6 +253,8 @@ def rerank(candidates: DataFrame, queries: DataFrame, records: DataFrame, ids: S
     """Each query's ``topk`` nearest candidates by their full vectors, and how many it has thus ``scored``."""
     stored = salted_join(candidates, records.selectExpr(*RECORD, "vector as stored"), RECORD)
     asked = queries.select(*ids, "metric", "vector", "topk")
+    # Each candidate now carries a vector. It stays in place if the queries can come to it, and is never sorted.
+    asked = asked.hint("broadcast" if fits_broadcast(asked) else "shuffle_hash")
     pairs = stored.select(*ids, "record_key", "stored").join(asked, list(ids))
     distance = distance_by_metric(F.col("metric"), F.col("stored"), F.col("vector"))
     own = Window.partitionBy(*ids)
