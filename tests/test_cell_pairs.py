@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.brute_force import clustered, distances, numbered, points_frame, reca
 from tests.conftest import configured
 from vicinage import settings
 from vicinage.functions.distance import METRICS
-from vicinage.operators.both_ways import MutualScorer
+from vicinage.operators.both_ways import MutualScorer, match_both_ways
 from vicinage.operators.graphs import neighbour_lists
 from vicinage.operators.neighbours import Pruning, nearest, tiles_for_nearest, tiles_for_self_join
 from vicinage.operators.scoring import Scorer, to_vectors, visiting_order
@@ -89,3 +90,22 @@ def test_under_ip_a_query_stops_before_the_short_vectors():
     for row, query in enumerate(queries):
         assert np.sort(found[rows == row])[:10].tolist() == np.sort(distances("IP", query, records))[:10].tolist()
     assert scorer.scored < 0.1 * len(queries) * len(records)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("two_blocks", [False, True])
+def test_a_large_tile_of_a_self_join_skips_most_of_its_pairs(monkeypatch, metric, two_blocks):
+    count, scorers, start = 12_000, [], Scorer.__init__
+    points = numbered(UNEVEN_LENGTHS[:count, :8] if metric == "IP" else clustered(count), metric)
+    is_second = np.arange(count) % 2 == 1
+    columns = {"record_key": points.keys, "vector": to_vectors(points.matrix), "max_dist": np.full(count, 1e9)}
+    columns["is_second"] = is_second if two_blocks else pa.nulls(count, pa.bool_())
+    tile = pa.record_batch(columns | {"metric": [metric] * count, "topk": [6] * count})
+    monkeypatch.setattr(Scorer, "__init__", lambda self, *sides: scorers.append(self) or start(self, *sides))
+    rows, _, found, _ = map(np.concatenate, zip(*match_both_ways(tile, tile)))
+
+    for row in range(0, count, 301):
+        others = is_second != is_second[row] if two_blocks else np.arange(count) != row
+        expected = np.sort(distances(metric, points.matrix[row], points.matrix[others]))
+        assert np.sort(found[rows == row])[:5].tolist() == expected[:5].tolist()
+    assert sum(scorer.scored for scorer in scorers) < 0.6 * count**2 / (4 if two_blocks else 2)

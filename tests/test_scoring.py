@@ -106,3 +106,17 @@ def test_no_record_is_nearer_than_its_cells_bound(cloud):
     radii = np.sqrt([errors[cell, homes == cell].max(initial=0) for cell in range(len(centres))])
     bounds = least_distances(metric, points, centres, radii)
     assert all((distances(metric, query, records) >= bound[homes]).all() for query, bound in zip(queries, bounds))
+
+
+@settings(deadline=None, derandomize=True, max_examples=200)
+@given(clouds(), st.sampled_from([None, "owner"]))
+def test_skipping_patches_loses_no_hit_even_on_the_boundary(cloud, one_per):
+    metric, queries, records, random = cloud
+    radii = np.array([random.choice(np.sort(distances(metric, query, records))[:12]) for query in queries])
+    stored = {"record_key": random.permutation(len(records)).astype(str), "owner": random.zipf(1.5, len(records))}
+    sides = blocks(metric, queries, records, {"topk": random.choice([1, 10], len(queries)), "max_dist": radii}, stored)
+    expected = pairs_of(scoring.match_nearest(*sides, one_per))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "LEAST_FOR_PATCHES", 1)
+        patch.setattr(scoring, "_PATCH_ROWS", 5)
+        assert pairs_of(scoring.match_nearest(*sides, one_per)) == expected

@@ -1,11 +1,25 @@
-"""The matcher of a self-join. Distances are symmetric, so one matrix product serves the lists of both its sides."""
+"""The matcher of a self-join. Distances are symmetric, so one matrix product serves the lists of both its sides.
+
+In a large tile most pairs are out of reach of both ends. Each side then searches the other by itself, which skips them.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from vicinage.operators.scoring import Scorer, first_of_each, places_among_copies, steps, to_matrix, true_places
+from vicinage.functions.distance import IP
+from vicinage.operators.scoring import (
+    LEAST_FOR_PATCHES,
+    PatchScorer,
+    Scorer,
+    first_of_each,
+    match_nearest,
+    places_among_copies,
+    steps,
+    to_matrix,
+    true_places,
+)
 
 _ROW_STEP, _COLUMN_STEP = 128, 8_192
 
@@ -53,6 +67,15 @@ class MutualScorer(Scorer):
                 yield asking[near], found[near], distance[near]
 
 
+def _match_each_way(points: pa.RecordBatch, split: int) -> Iterator[tuple]:
+    """``match_nearest`` of the first ``split`` rows with the others and back, or of all with all if there are none."""
+    first, second = slice(0, split), slice(split, points.num_rows)
+    for asking, offered in [(first, second), (second, first)] if split < points.num_rows else [(first, first)]:
+        for row, column, distance, rank in match_nearest(points[asking], points[offered]):
+            row, column = row + asking.start, column + offered.start
+            yield tuple(values[row != column] for values in (row, column, distance, rank))
+
+
 def match_both_ways(points: pa.RecordBatch, _: pa.RecordBatch) -> Iterator[tuple]:
     """``match_nearest`` among the rows of a tile, which have one ``topk``. A row counts itself but is not returned.
 
@@ -62,8 +85,11 @@ def match_both_ways(points: pa.RecordBatch, _: pa.RecordBatch) -> Iterator[tuple
     if not (points["is_second"].null_count or is_second.any()):
         return
     order, topk = np.argsort(is_second, kind="stable"), points["topk"][0].as_py()
-    points = points.take(order)
-    scorer = MutualScorer(points["metric"][0].as_py(), to_matrix(points["vector"]), int((~is_second).sum()))
+    points, metric, split = points.take(order), points["metric"][0].as_py(), int((~is_second).sum())
+    if split >= LEAST_FOR_PATCHES and (metric == IP or PatchScorer.pays(points, points)):
+        yield from ((order[row], order[column], *values) for row, column, *values in _match_each_way(points, split))
+        return
+    scorer = MutualScorer(metric, to_matrix(points["vector"]), split)
     can_be_hit = places_among_copies(points, ["vector"]) < topk
     for asking, found, distance in scorer.mutual_shortlists(topk, points["max_dist"].to_numpy(), can_be_hit):
         pairs, places = first_of_each(asking, distance, points["record_key"].take(found))

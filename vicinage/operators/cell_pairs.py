@@ -1,6 +1,6 @@
 """Lay out the join of two large tables by routing whole cells of queries to the cells of records that they need.
 
-Each side is cut into exactly the blocks of a plain tiling, but in the order of its cells, and a cell is sent only to
+Each side is cut into at most the blocks of a plain tiling, but in the order of its cells, and a cell is sent only to
 the tiles in which it has a partner. So a row is never copied more often than plain tiles would copy it, and far less
 often where the bounds rule out most pairs of cells. What is routed are cell numbers, never vectors.
 
@@ -22,7 +22,7 @@ from vicinage.operators.blocks import Prepared, join_blocks, prepare, tile_share
 from vicinage.operators.bounds import cells_in_reach, least_distances
 from vicinage.operators.cells import CELL
 from vicinage.operators.k_means import in_cell_space
-from vicinage.operators.scoring import least_by_length, lengths, run_starts, steps, to_matrix
+from vicinage.operators.scoring import LEAST_FOR_PATCHES, least_by_length, lengths, run_starts, steps, to_matrix
 from vicinage.operators.skew import balanced_join, measured_checkpoint, row_hash
 from vicinage.session import checkpoint
 
@@ -33,6 +33,10 @@ _ROUTING_ONLY = ["cell", "seed_cell", "radius", "centre_distance", "squared_leng
 _BANDS = 2_048
 _BOUNDS_PER_STEP = 1 << 17
 
+# A search for the nearest skips most pairs of a large tile, which leaves the copying of rows as its main cost. So its
+# blocks are longer: they aim at half the usual bytes, and at half this many times the usual rows.
+_STRETCH = 8
+
 
 def _band(value: str, per_octave: int) -> str:
     return f"floor(least(greatest({per_octave} * log2(abs({value})) + {_BANDS // 2}, 0), {_BANDS - 1}))"
@@ -81,9 +85,13 @@ def _needed_pairs(queries: DataFrame, members: DataFrame, cells: Prepared) -> Da
     return checkpoint(pairs.distinct())
 
 
-def _spans(rows: DataFrame) -> DataFrame:
+def _spans(rows: DataFrame, for_nearest: bool) -> DataFrame:
     """Where each part lies when its collection is laid out in order and cut into equal blocks of one ``step``."""
-    sizes = rows.groupBy(*_PART).agg(F.sum(tile_share(rows.drop("part", *_ROUTING_ONLY))).alias("size"))
+    sent = rows.drop("part", *_ROUTING_ONLY)
+    share = tile_share(sent)
+    if for_nearest and settings.TILE_ROWS.get(rows.sparkSession) >= LEAST_FOR_PATCHES:
+        share = F.least(share, 2 * tile_share(sent, _STRETCH))
+    sizes = rows.groupBy(*_PART).agg(F.sum(share).alias("size"))
     whole = Window.partitionBy("collection_name")
     total, start = F.sum("size").over(whole), F.sum("size").over(whole.orderBy("part")) - F.col("size")
     step = F.ceil(total / F.ceil(total / settings.TILE_BYTES.get(rows.sparkSession)))
@@ -95,6 +103,8 @@ def _sent(rows: DataFrame, spans: DataFrame, pairs: DataFrame, other_spans: Data
     covered = "explode(sequence(_span.start div _span.step, (_span.start + _span.size - 1) div _span.step)) as block"
     blocks = other_spans.selectExpr("collection_name", "part as partner", covered)
     partners = pairs.toDF(*_PART, "partner").join(blocks, ["collection_name", "partner"])
+    # Spark would sort all these pairs to collect them into sets, but drops their repeats by hashing.
+    partners = partners.select(*_PART, "block").distinct()
     routes = partners.groupBy(*_PART).agg(F.collect_set("block").alias("_others")).join(spans, _PART)
     routes, size = measured_checkpoint(routes)
     rows = rows.drop(*_ROUTING_ONLY)
@@ -114,7 +124,8 @@ def deal(queries: DataFrame, members: DataFrame, cells: Prepared) -> tuple[DataF
     """
     queries, members = _with_query_part(queries, "pmod(cell, 1L << 32)"), _with_record_part(members)
     pairs, members = _needed_pairs(queries, members, cells), members.drop("metric")
-    query_spans, record_spans, own, other = _spans(queries), _spans(members), F.col("_block"), F.col("_other")
+    query_spans, record_spans = (_spans(side, "topk" in queries.columns) for side in (queries, members))
+    own, other = F.col("_block"), F.col("_other")
     asking = _sent(queries, query_spans, pairs, record_spans)
     offered = _sent(members, record_spans, pairs.select("collection_name", "record_part", "part"), query_spans)
     return _in_tile(asking, own, other), _in_tile(offered, other, own)
@@ -127,7 +138,7 @@ def deal_once(points: DataFrame, cells: Prepared) -> DataFrame:
     """
     members = _with_record_part(points)
     queries = _with_query_part(members, "part")
-    spans, own, other = _spans(queries), F.col("_block"), F.col("_other")
+    spans, own, other = _spans(queries, "topk" in queries.columns), F.col("_block"), F.col("_other")
     within_parts = spans.selectExpr("collection_name", f"part div {_BANDS} as record_part", "part as partner")
     needs = _needed_pairs(queries, members, cells).join(within_parts, ["collection_name", "record_part"])
     sent = _sent(queries, spans, needs.selectExpr("collection_name", "stack(2, part, partner, partner, part)"), spans)

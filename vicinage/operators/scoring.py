@@ -5,9 +5,11 @@ margin, and only rules pairs out. The few that pass are scored again term by ter
 therefore the same as scoring every pair exactly, whichever rows share a block.
 
 Under IP the records are taken in buckets by length, longest first. No inner product exceeds the product of the lengths,
-so a query stops at the first bucket that is too short to matter.
+so a query stops at the first bucket that is too short to matter. Under the other metrics large blocks are cut into
+patches of near records, and a query that knows how far it has to look skips the patches beyond that.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +22,9 @@ from vicinage.functions.distance import COSINE, IP, L2
 _QUERY_STEP, _RECORD_STEP = 128, 8_192
 _ELEMENTS_PER_STEP = 1 << 16
 
+# Patches pay from this many rows on both sides, unless the lists are nearly as long as a patch.
+LEAST_FOR_PATCHES, _PATCH_ROWS, _LONGEST_FOR_PATCHES = 4_096, 512, 128
+
 
 def steps(total: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, total)) for start in range(0, total, step))
@@ -190,11 +195,13 @@ class Scorer:
         With ``groups``, sorted ascending, only the nearest record of a group counts towards ``topk``.
         ``hide(scores, rows, columns)`` sets the scores of records that a query must not see to infinity.
         """
-        for rows in self._runs(np.argsort(topk, kind="stable")):
+        for rows, buckets in self._visits(topk, max_dist):
             limits, found = max_dist[rows], []
-            for columns in self._buckets():
-                live, lower = self._within_reach(rows, columns, limits)
-                if not len(live):
+            for columns, floors in buckets:
+                if not len(hopeful := np.flatnonzero(floors <= limits)):
+                    continue
+                live, lower = self._within_reach(rows[hopeful], columns, limits[hopeful])
+                if not len(live := hopeful[live]):
                     continue
                 if hide:
                     hide(lower, rows[live], columns)
@@ -212,6 +219,11 @@ class Scorer:
                 near = distance <= max_dist[row]
                 yield row[near], column[near], distance[near]
 
+    def _visits(self, topk: np.ndarray, max_dist: np.ndarray) -> Iterator[tuple]:
+        """Runs of queries, each with its buckets of records and the distances that these cannot be below."""
+        for rows in self._runs(np.argsort(topk, kind="stable")):
+            yield rows, [(columns, -np.inf) for columns in self._buckets()]
+
     def _far_enough(
         self, lower: np.ndarray, rows: np.ndarray, columns: slice, wanted: np.ndarray, groups: np.ndarray | None
     ) -> np.ndarray:
@@ -254,6 +266,82 @@ class Scorer:
         return (rows[part] for part in steps(len(rows), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))))
 
 
+def _patches(points: np.ndarray) -> np.ndarray:
+    """A number for each row, which about ``_PATCH_ROWS`` near rows share. Only speed depends on how near they are."""
+
+    def homes(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        halves = squared_lengths(centres) / 2
+        return np.concatenate([(rows[part] @ centres.T - halves).argmax(axis=1) for part in steps(len(rows), 512)])
+
+    sample = points[:: max(1, _PATCH_ROWS // 32)]
+    centres = points[::_PATCH_ROWS]
+    for _ in range(3):
+        order = np.argsort(numbers := homes(sample, centres))
+        starts = run_starts(numbers[order])
+        centres = np.add.reduceat(sample[order], starts) / np.diff(starts, append=len(order))[:, None]
+    return homes(points, centres)
+
+
+class PatchScorer(Scorer):
+    """``shortlists`` under L2 and COSINE that skip the patches of records beyond a query's limit.
+
+    Near queries form a run. Along the line from its middle to that of a patch, the patch begins at some point, and no
+    record of it is nearer to a query than that point is on this line. In many dimensions vectors scatter little along
+    any one line, so this rules out far more than a ball around the patch would.
+    """
+
+    def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
+        self._scaled = unit_rows if metric == COSINE else np.asarray
+        self._order = np.argsort(numbers := _patches(self._scaled(records)), kind="stable")
+        super().__init__(metric, queries, records[self._order])
+        self._slices = list(self._cut(numbers[self._order]))
+        self._centres = np.empty((len(self._slices), records.shape[1]))
+        self._along, self._longest = np.empty(len(records)), np.empty(len(self._slices))
+        for number, patch in enumerate(self._slices):
+            points = self._scaled(self.records[patch])
+            self._centres[number], self._longest[number] = points.mean(axis=0), lengths(points).max()
+            self._along[patch] = points @ self._centres[number]
+
+    @staticmethod
+    def pays(queries: pa.RecordBatch, records: pa.RecordBatch) -> bool:
+        if min(queries.num_rows, records.num_rows) < LEAST_FOR_PATCHES or "max_dist" not in queries.schema.names:
+            return False
+        return queries["metric"][0].as_py() != IP and pc.max(queries["topk"]).as_py() <= _LONGEST_FOR_PATCHES
+
+    @staticmethod
+    def _cut(ascending: np.ndarray) -> Iterator[slice]:
+        """The runs of equal numbers, in pieces of which any two fit in one matrix product."""
+        starts, most = run_starts(ascending).tolist(), math.isqrt(_QUERY_STEP * _RECORD_STEP)
+        for start, stop in zip(starts, [*starts[1:], len(ascending)]):
+            yield from (slice(start + part.start, start + part.stop) for part in steps(stop - start, most))
+
+    def _visits(self, topk: np.ndarray, max_dist: np.ndarray) -> Iterator[tuple]:
+        order = np.argsort(numbers := _patches(self._scaled(self.queries)), kind="stable")
+        starts, rounding = [patch.start for patch in self._slices], 8 * (self.queries.shape[1] + 8) * 2.0**-52
+        scales = lengths(self.records) if self.metric == COSINE else 1.0
+        for rows in (order[run] for run in self._cut(numbers[order])):
+            points = self._scaled(self.queries[rows])
+            middle = points.mean(axis=0)
+            lines = self._centres - middle
+            begins = np.minimum.reduceat(self._along - self.records @ middle / scales, starts)
+            begins -= rounding * (self._longest + lengths(points).max()) ** 2
+            gaps = np.maximum(begins[:, None] - lines @ points.T, 0) / (lengths(lines)[:, None] + 1e-100)
+            floors = gaps**2 / 2 - rounding if self.metric == COSINE else gaps**2 * (1 - rounding)
+            near = np.flatnonzero((floors <= max_dist[rows]).any(axis=1))
+            near = near[np.argsort(squared_lengths(lines[near]))]
+            yield rows, [(self._slices[patch], floors[patch]) for patch in near]
+
+    def shortlists(
+        self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hide: Callable | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        def hide_given(scores: np.ndarray, rows: np.ndarray, columns: slice) -> None:
+            hide(scores, rows, self._order[columns])
+
+        groups = None if groups is None else groups[self._order]
+        for row, column, distance in super().shortlists(topk, max_dist, groups, hide and hide_given):
+            yield row, self._order[column], distance
+
+
 def first_of_each(groups: np.ndarray, *order: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers sorted by group and ``order``, and each one's place in its group, from 0."""
     columns = pa.table({str(place): column for place, column in enumerate([groups, *order])})
@@ -323,7 +411,8 @@ def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str
             since, until = (records[name].to_numpy()[columns] for name in ("valid_from", "valid_until"))
             scores[(moment < since) | (moment >= until)] = np.inf
 
-    for row, column, distance in Scorer.of(queries, records).shortlists(topk, max_dist, groups, hide):
+    scorer = (PatchScorer if PatchScorer.pays(queries, records) else Scorer).of(queries, records)
+    for row, column, distance in scorer.shortlists(topk, max_dist, groups, hide):
         if one_per:
             pairs, places = first_of_each(row * len(kept) + groups[column], distance, keys.take(column))
             row, column, distance = (values[pairs[places == 0]] for values in (row, column, distance))
