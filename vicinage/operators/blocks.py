@@ -7,8 +7,10 @@ and the matcher, a NumPy function, returns just the pairs worth keeping. Blocks
 * both sides are hashed into tiles, with as many tiles per group as its size calls for.
 """
 
+import ctypes
 import logging
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -35,6 +37,10 @@ _BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBa
 _MAX_BROADCAST_GROUPS = 500_000
 _OUTPUT_BYTES = 1 << 20
 _FINEST_CUT = 8
+
+# Rows that meet a broadcast are taken in steps of this share of a tile's bytes. Broadcast left rows get an answer from
+# every step, so for them a step has at least this many times their own bytes, up to a whole tile's.
+_STEP_SHARE, _STEP_PER_LEFT = 1 / 4, 2
 _TASKS_PER_CORE = 6
 
 
@@ -115,13 +121,16 @@ def join_blocks(
     Counted blocks of short right rows may hold ``right_stretch`` times the usual rows, within the same bytes.
     """
     match, schema = _pairing(left.schema, right.schema, matcher, left_columns, right_columns, computed)
+    tile_bytes = settings.TILE_BYTES.get(frame_of(left).sparkSession)
+    step = int(_STEP_SHARE * tile_bytes)
     if isinstance(right, Prepared) and right.small is not None:
-        return _against_broadcast(_in_groups_of(frame_of(left), right, on), right.small, on, match, schema)
+        return _against_broadcast(_in_groups_of(frame_of(left), right, on), right.small, on, match, schema, step)
     right = frame_of(right)
     if isinstance(left, Prepared):
         right = _in_groups_of(right, left, on)
         if left.small is not None:
-            return _against_broadcast(right, left.small, on, lambda block, small: match(small, block), schema)
+            step = min(max(step, _STEP_PER_LEFT * left.small.nbytes), tile_bytes)
+            return _against_broadcast(right, left.small, on, lambda block, small: match(small, block), schema, step)
     left = frame_of(left)
     return _in_tiles(left, right, _block_counts(left, right, on, right_rows, right_stretch), on, match, schema)
 
@@ -166,6 +175,20 @@ def _rows(batch: pa.RecordBatch, ascending: np.ndarray) -> pa.RecordBatch:
     return batch.slice(first, count) if ascending[-1] - first == count - 1 else batch.take(ascending)
 
 
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that the rows are not held twice."""
+    whole = pa.concat_batches(batches)
+    batches.clear()
+    return whole
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle Python workers, which would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _merged(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in fewer, larger batches."""
     pending, size = [], 0
@@ -174,10 +197,23 @@ def _merged(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
             pending.append(batch)
             size += batch.get_total_buffer_size()
         if pending and size >= max_bytes:
-            yield pa.concat_batches(pending)
-            pending, size = [], 0
+            yield _drained(pending)
+            size = 0
     if pending:
-        yield pa.concat_batches(pending)
+        yield _drained(pending)
+
+
+def _sides(batches: Iterable[pa.RecordBatch], left: list[str], right: list[str]) -> tuple[pa.RecordBatch, ...]:
+    """The left and the right rows of a tile. Where ``_is_left`` is null, one copy of the rows serves as both."""
+    lefts, rights = [], []
+    for batch in batches:
+        if (is_left := batch["_is_left"]).null_count:
+            lefts.append(batch.select(left))
+        else:
+            lefts.append(batch.select(left).filter(is_left))
+            rights.append(batch.select(right).filter(pc.invert(is_left)))
+    left_rows = _drained(lefts)
+    return left_rows, _drained(rights) if rights else left_rows
 
 
 def _match_groups(
@@ -189,17 +225,18 @@ def _match_groups(
 
 
 def _against_broadcast(
-    large: DataFrame, small: pa.Table, on: list[str], match: _BlockFunction, schema: StructType
+    large: DataFrame, small: pa.Table, on: list[str], match: _BlockFunction, schema: StructType, step_bytes: int
 ) -> DataFrame:
     spark = large.sparkSession
     if not small.num_rows:
         return empty_frame(spark, schema)
     shared = spark.sparkContext.broadcast(pa.concat_batches(small.to_batches()))
-    buffer_bytes = settings.TILE_BYTES.get(spark)
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _merged(batches, buffer_bytes):
+        for batch in _merged(batches, step_bytes):
             yield from _match_groups(batch, shared.value, on, match)
+            del batch
+        _release_memory()
 
     return large.mapInArrow(match_partition, schema)
 
@@ -278,10 +315,12 @@ def _match_tiles(
     spark = tiles.sparkSession
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = pa.concat_batches(list(batches))
-        left_rows = both.select(left_columns).filter(both["_is_left"].fill_null(True))
-        right_rows = both.select(right_columns).filter(pc.invert(both["_is_left"]).fill_null(True))
-        return _match_groups(left_rows, right_rows, on, match)
+        sides = _sides(batches, left_columns, right_columns)
+        is_large = sum(side.nbytes for side in sides) > _OUTPUT_BYTES
+        yield from _match_groups(*sides, on, match)
+        del sides
+        if is_large:
+            _release_memory()
 
     tiles = tiles.select(*dict.fromkeys(["_tile", "_is_left", *left_columns, *right_columns]))
     # A full tile is far more work than its size suggests, so give the cores enough tasks to even out among them.
