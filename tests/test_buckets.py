@@ -95,3 +95,16 @@ def test_a_stopped_daily_cycle_goes_on_with_the_next_day(spark, namespace, monke
     assert later_run.records().first().attrs == {"x": "5"}
     answers = daily.run_days(later_run, *logs, resume=True)
     assert sorted(answers.select("lookup_id", "last_seq").collect()) == [(0, 5), (1, 9), (2, 9), (3, 9)]
+
+
+def test_a_lookup_reads_the_base_once_when_the_changed_keys_outgrow_a_broadcast(spark, namespace):
+    def numbered(count: int, value: int):
+        columns = "'c' collection_name", "string(id) record_key", f"array({value}F) vector", "map() attrs"
+        return spark.range(count).selectExpr(*columns)
+
+    set_up(namespace, Catalog(spark, [CollectionSpec("c", 1)]), numbered(40_000, 0))
+    namespace.put_records(numbered(4_000, 1))
+    with configured(spark, {settings.BROADCAST_BYTES: 60_000}):
+        _, stored = namespace.look_up(numbered(5_000, 0).where("int(record_key) >= 3500"))
+    assert sorted(stored.groupBy("vector").count().collect()) == [([0], 1_000), ([1], 500)]
+    assert rows_read(stored) < 1.5 * 40_000

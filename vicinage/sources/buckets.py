@@ -173,13 +173,19 @@ class BucketedTables:
         return rows if keys is None or keys.few is None else rows.where(is_among("record_key", keys.few))
 
     def with_changes(self, table: Table, base: DataFrame, names: Catalog, keys: Keys | None = None) -> DataFrame:
-        """The changes, and those of the given rows of the base that they do not override."""
+        """The changes, and those of the given rows of the base that they do not override.
+
+        Given ``keys``, that holds only for their rows, which the caller has to select.
+        """
         changed = [name for name in names if self.folders(table, CHANGES, [name], keys)]
         if not changed:
             return base
         changes = self.read(table, CHANGES, changed, keys)
         size = sum(self._tables(name)[table.name]["changed_bytes"] for name in changed)
         overridden = changes.select(*RECORD) if table.is_unique else changes.select(*RECORD).distinct()
+        if keys is not None and keys.size < size:
+            # All changed keys soon outgrow a broadcast, and the base would then be read twice and partly shuffled.
+            overridden, size = keys.select(overridden), keys.size
         return restrict(base, overridden, "left_anti", size, is_even=True).unionByName(changes)
 
     def replace(self, table: Table, rows: DataFrame, catalog: Catalog, counts: Mapping[str, int] | None = None) -> None:
