@@ -11,6 +11,7 @@ from tests.brute_force import clustered, distances, numbered, points_frame, reca
 from tests.conftest import configured
 from vicinage import settings
 from vicinage.functions.distance import METRICS
+from vicinage.operators import cell_pairs
 from vicinage.operators.both_ways import MutualScorer, match_both_ways
 from vicinage.operators.graphs import neighbour_lists
 from vicinage.operators.neighbours import Pruning, nearest, tiles_for_nearest, tiles_for_self_join
@@ -109,3 +110,17 @@ def test_a_large_tile_of_a_self_join_skips_most_of_its_pairs(monkeypatch, metric
         expected = np.sort(distances(metric, points.matrix[row], points.matrix[others]))
         assert np.sort(found[rows == row])[:5].tolist() == expected[:5].tolist()
     assert sum(scorer.scored for scorer in scorers) < 0.6 * count**2 / (4 if two_blocks else 2)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_routes_number_parts_times_blocks_rather_than_pairs_of_parts(metric):
+    count, random = 400, np.random.default_rng(0)
+    part, vectors = np.arange(count), to_vectors(random.random((count, 4)))
+    block, ones = part // 100, np.ones(count)
+    asking = {"metric": [metric] * count, "vector": vectors, "radius": 9 * ones, "seed_cell": part, "part": part}
+    offered = {"centre": vectors, "radius": ones, "longest": ones, "cell": part}
+    queries = pa.record_batch(asking | {"first": block, "last": block})
+    parts = pa.record_batch(offered | {"record_first": block, "record_last": block})
+    rows, columns = map(np.concatenate, zip(*cell_pairs._match_parts(queries, parts)))
+    assert len(set(zip(rows, block[columns]))) == len(set(zip(block[rows], columns))) == 4 * count
+    assert len(rows) <= 8 * count
