@@ -11,7 +11,7 @@ from tests.brute_force import clustered, distances, numbered, points_frame, reca
 from tests.conftest import configured
 from vicinage import settings
 from vicinage.functions.distance import METRICS
-from vicinage.operators import cell_pairs
+from vicinage.operators import cell_pairs, scoring
 from vicinage.operators.both_ways import MutualScorer, match_both_ways
 from vicinage.operators.graphs import neighbour_lists
 from vicinage.operators.neighbours import Pruning, nearest, tiles_for_nearest, tiles_for_self_join
@@ -124,3 +124,16 @@ def test_routes_number_parts_times_blocks_rather_than_pairs_of_parts(metric):
     rows, columns = map(np.concatenate, zip(*cell_pairs._match_parts(queries, parts)))
     assert len(set(zip(rows, block[columns]))) == len(set(zip(block[rows], columns))) == 4 * count
     assert len(rows) <= 8 * count
+
+
+def test_overlapping_patches_are_searched_in_far_fewer_products_than_they_have_pairs(monkeypatch):
+    count, products, within_reach = 32 * 512, [], scoring._Screen.within_reach
+    points = numbered(np.random.default_rng(0).normal(size=(count, 8)))
+    columns = {"record_key": points.keys, "vector": to_vectors(points.matrix), "max_dist": np.full(count, np.inf)}
+    tile = pa.record_batch(columns | {"metric": ["L2"] * count, "topk": [5] * count})
+    monkeypatch.setattr(scoring._Screen, "within_reach", lambda *given: products.append(1) or within_reach(*given))
+    rows, _, found, _ = map(np.concatenate, zip(*scoring.match_nearest(tile, tile)))
+
+    for row in range(0, count, 301):
+        assert found[rows == row].tolist() == np.sort(distances("L2", points.matrix[row], points.matrix))[:5].tolist()
+    assert len(products) < 32**2 / 4

@@ -10,7 +10,7 @@ patches of near records, and a query that knows how far it has to look skips the
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ _LARGE_GROUP = 32
 # Patches pay from this many rows on both sides, unless the lists are nearly as long as a patch.
 LEAST_FOR_PATCHES, _PATCH_ROWS, _LONGEST_FOR_PATCHES = 4_096, 512, 128
 
+# Queries that want about this many hits between them go through the patches together.
+_HITS_PER_SWEEP = 1 << 15
+
 
 def steps(total: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, total)) for start in range(0, total, step))
@@ -74,6 +77,14 @@ def _sum_in_order(terms: np.ndarray) -> np.ndarray:
     return np.add.accumulate(terms, axis=1, out=terms)[:, -1]
 
 
+def _products(buckets: Iterable[tuple], limits: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """For each bucket the queries that reach it by their ``limits`` as they are then, one matrix product at a time."""
+    for columns, floors in buckets:
+        hopeful = np.flatnonzero(floors <= limits)
+        for part in steps(len(hopeful), _QUERY_STEP * _RECORD_STEP // (columns.stop - columns.start)):
+            yield hopeful[part], columns
+
+
 class _Screen:
     """Bounds on distances: ``lower <= distance <= lower + query_margin + record_margin``.
 
@@ -200,9 +211,7 @@ class Scorer:
         """
         for rows, buckets in self._visits(topk, max_dist):
             limits, found = max_dist[rows], []
-            for columns, floors in buckets:
-                if not len(hopeful := np.flatnonzero(floors <= limits)):
-                    continue
+            for hopeful, columns in _products(buckets, limits):
                 live, lower = self._within_reach(rows[hopeful], columns, limits[hopeful])
                 if not len(live := hopeful[live]):
                     continue
@@ -294,7 +303,8 @@ class PatchScorer(Scorer):
 
     Near queries form a run. Along the line from its middle to that of a patch, the patch begins at some point, and no
     record of it is nearer to a query than that point is on this line. In many dimensions vectors scatter little along
-    any one line, so this rules out far more than a ball around the patch would.
+    any one line, so this rules out far more than a ball around the patch would. Few queries of a run need any
+    one patch, so several runs visit it in one product.
     """
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
@@ -303,11 +313,10 @@ class PatchScorer(Scorer):
         super().__init__(metric, queries, records[self._order])
         self._slices = list(self._cut(numbers[self._order]))
         self._centres = np.empty((len(self._slices), records.shape[1]))
-        self._along, self._longest = np.empty(len(records)), np.empty(len(self._slices))
+        self._longest = np.empty(len(self._slices))
         for number, patch in enumerate(self._slices):
             points = self._scaled(self.records[patch])
             self._centres[number], self._longest[number] = points.mean(axis=0), lengths(points).max()
-            self._along[patch] = points @ self._centres[number]
 
     @staticmethod
     def pays(queries: pa.RecordBatch, records: pa.RecordBatch) -> bool:
@@ -324,19 +333,30 @@ class PatchScorer(Scorer):
 
     def _visits(self, topk: np.ndarray, max_dist: np.ndarray) -> Iterator[tuple]:
         order = np.argsort(numbers := _patches(self._scaled(self.queries)), kind="stable")
-        starts, rounding = [patch.start for patch in self._slices], 8 * (self.queries.shape[1] + 8) * 2.0**-52
-        scales = lengths(self.records) if self.metric == COSINE else 1.0
-        for rows in (order[run] for run in self._cut(numbers[order])):
-            points = self._scaled(self.queries[rows])
-            middle = points.mean(axis=0)
-            lines = self._centres - middle
-            begins = np.minimum.reduceat(self._along - self.records @ middle / scales, starts)
-            begins -= rounding * (self._longest + lengths(points).max()) ** 2
-            gaps = np.maximum(begins[:, None] - lines @ points.T, 0) / (lengths(lines)[:, None] + 1e-100)
-            floors = gaps**2 / 2 - rounding if self.metric == COSINE else gaps**2 * (1 - rounding)
-            near = np.flatnonzero((floors <= max_dist[rows]).any(axis=1))
-            near = near[np.argsort(squared_lengths(lines[near]))]
-            yield rows, [(self._slices[patch], floors[patch]) for patch in near]
+        runs = [order[run] for run in self._cut(numbers[order])]
+        middles = np.array([self._scaled(self.queries[rows]).mean(axis=0) for rows in runs])
+        begins = np.empty((len(runs), len(self._slices)))
+        for number, patch in enumerate(self._slices):
+            begins[:, number] = (self._scaled(self.records[patch]) @ (self._centres[number] - middles).T).min(axis=0)
+        for some in steps(len(runs), 1 + min(_HITS_PER_SWEEP // int(topk.max()), _RECORD_STEP) // _PATCH_ROWS):
+            floors, nearest = map(np.hstack, zip(*map(self._floors, runs[some], middles[some], begins[some])))
+            yield np.concatenate(runs[some]), self._sweep(floors, nearest)
+
+    def _floors(self, rows: np.ndarray, middle: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distance that each patch cannot be below for each query of a run, and the patch to visit first."""
+        points, lines = self._scaled(self.queries[rows]), self._centres - middle
+        apart, rounding = lengths(lines), 8 * (points.shape[1] + 8) * 2.0**-52
+        begins = begins - rounding * (self._longest + lengths(points).max()) ** 2
+        gaps = np.maximum(begins[:, None] - lines @ points.T, 0) / (apart[:, None] + 1e-100)
+        floors = gaps**2 / 2 - rounding if self.metric == COSINE else gaps**2 * (1 - rounding)
+        return floors, np.full(len(rows), apart.argmin())
+
+    def _sweep(self, floors: np.ndarray, nearest: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each query's nearest patch, which tightens its limit, and then the others. No limit reaches a NaN floor."""
+        for patch in np.unique(nearest):
+            yield self._slices[patch], np.where(nearest == patch, floors[patch], np.nan)
+        floors[nearest, np.arange(len(nearest))] = np.nan
+        yield from zip(self._slices, floors)
 
     def shortlists(
         self, topk: np.ndarray, max_dist: np.ndarray, groups: np.ndarray | None = None, hide: Callable | None = None
