@@ -1,11 +1,34 @@
 """What the Python workers of a block join hold in memory."""
 
+import tracemalloc
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from tests.brute_force import clustered
 from tests.conftest import configured
 from vicinage import settings
-from vicinage.operators import blocks
+from vicinage.functions.distance import METRICS
+from vicinage.operators import blocks, scoring
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most that NumPy and Python hold at once during the work, beyond what they held before."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def wide_block(metric: str, count: int = 16_384, **constants: float) -> pa.RecordBatch:
+    columns = {"record_key": np.arange(count).astype(str), "vector": scoring.to_vectors(clustered(count, 384))}
+    constants = constants | {"metric": metric, "collection_name": "c"}
+    return pa.record_batch(columns | {name: pa.repeat(value, count) for name, value in constants.items()})
 
 
 def test_merged_batches_are_not_held_twice():
@@ -32,3 +55,9 @@ def test_rows_meet_a_broadcast_in_steps_well_below_a_tile(spark):
         steps = blocks.join_blocks(rows, blocks.prepare(small), ["name"], sizes, [], [], "size long, rows long")
     steps = steps.collect()
     assert sum(step.rows for step in steps) == 400_000 and max(step.size for step in steps) < 1 << 20
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_search_holds_no_copy_of_its_block_in_doubles(metric):
+    block = wide_block(metric, topk=10)
+    assert peak_bytes(lambda: deque(scoring.match_nearest(block[:50], block), 0)) < 1.5 * block["vector"].nbytes

@@ -13,11 +13,11 @@ from vicinage.operators.scoring import (
     LEAST_FOR_PATCHES,
     PatchScorer,
     Scorer,
+    as_stored,
     first_of_each,
     match_nearest,
     places_among_copies,
     steps,
-    to_matrix,
     true_places,
 )
 
@@ -89,7 +89,7 @@ def match_both_ways(points: pa.RecordBatch, _: pa.RecordBatch) -> Iterator[tuple
     if split >= LEAST_FOR_PATCHES and (metric == IP or PatchScorer.pays(points, points)):
         yield from ((order[row], order[column], *values) for row, column, *values in _match_each_way(points, split))
         return
-    scorer = MutualScorer(metric, to_matrix(points["vector"]), split)
+    scorer = MutualScorer(metric, as_stored(points["vector"]), split)
     can_be_hit = places_among_copies(points, ["vector"]) < topk
     for asking, found, distance in scorer.mutual_shortlists(topk, points["max_dist"].to_numpy(), can_be_hit):
         pairs, places = first_of_each(asking, distance, points["record_key"].take(found))

@@ -36,9 +36,18 @@ def steps(total: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, total)) for start in range(0, total, step))
 
 
+def as_stored(vectors: pa.Array) -> np.ndarray:
+    """A column of vectors of one length as a matrix, without a copy."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of vectors of one length as a matrix of doubles."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    return as_stored(vectors).astype(np.float64)
+
+
+def _doubles(matrix: np.ndarray) -> np.ndarray:
+    return matrix.astype(np.float64, copy=False)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -47,7 +56,7 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix)
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
 def lengths(matrix: np.ndarray) -> np.ndarray:
@@ -98,14 +107,14 @@ class _Screen:
         absolute = (dim + 8) * (4 * float(np.finfo(np.float64).eps) if metric == COSINE else float(precision.tiny))
 
         def scaled(matrix: np.ndarray) -> np.ndarray:
-            return unit_rows(matrix) * np.sqrt(0.5) if metric == COSINE else matrix
+            return unit_rows(matrix) * np.sqrt(0.5) if metric == COSINE else _doubles(matrix)
 
         # The error grows with the vectors' lengths, so where possible they are measured from the middle of the data.
         origin = 0.0 if metric == IP else np.sort(scaled(records[:31]), axis=0)[min(len(records), 31) // 2]
 
         def extended(matrix: np.ndarray, factor: float, length_column: int) -> tuple[np.ndarray, np.ndarray]:
             columns, errors = np.ones((len(matrix), dim + 2), dtype), np.empty(len(matrix))
-            for part in steps(len(matrix), _RECORD_STEP):
+            for part in steps(len(matrix), 1 + _ELEMENTS_PER_STEP // dim):
                 vectors = scaled(matrix[part]) - origin
                 squares = squared_lengths(vectors)
                 errors[part] = relative * squares + absolute
@@ -139,19 +148,22 @@ class _Screen:
 
 
 class Scorer:
-    """Finds near pairs between two matrices under one metric, and counts the pairs that it has ``scored``."""
+    """Finds near pairs between two matrices under one metric, and counts the pairs that it has ``scored``.
+
+    The matrices may hold floats. They are not copied whole: only the rows in use are turned into doubles.
+    """
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
         self.metric, self.queries, self.records, self.scored = metric, queries, records, 0
         self._lengths = (lengths(queries), lengths(records)) if metric == IP else None
         # Floats are twice as fast as doubles, unless their squares overflow or they let too many pairs pass.
         largest = max(queries.max(), -queries.min(), records.max(), -records.min())
-        self._dtype = np.float32 if largest < 1e15 else np.float64
+        self._dtype = np.float32 if float(largest) < 1e15 else np.float64
         self._screen = _Screen(metric, queries, records, self._dtype)
 
     @classmethod
     def of(cls, queries: pa.RecordBatch, records: pa.RecordBatch) -> "Scorer":
-        return cls(queries["metric"][0].as_py(), to_matrix(queries["vector"]), to_matrix(records["vector"]))
+        return cls(queries["metric"][0].as_py(), as_stored(queries["vector"]), as_stored(records["vector"]))
 
     def _sharpen(self) -> None:
         if self._dtype is np.float32:
@@ -191,7 +203,7 @@ class Scorer:
         """The distance of each (query, record) pair."""
         distances = np.empty(len(rows))
         for part in steps(len(rows), 1 + _ELEMENTS_PER_STEP // self.queries.shape[1]):
-            q, v = self.queries.take(rows[part], axis=0), self.records.take(columns[part], axis=0)
+            q, v = _doubles(self.queries.take(rows[part], axis=0)), _doubles(self.records.take(columns[part], axis=0))
             if self.metric == L2:
                 distances[part] = _sum_in_order(np.square(v - q))
             elif self.metric == IP:
@@ -308,7 +320,7 @@ class PatchScorer(Scorer):
     """
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
-        self._scaled = unit_rows if metric == COSINE else np.asarray
+        self._scaled = unit_rows if metric == COSINE else _doubles
         self._order = np.argsort(numbers := _patches(self._scaled(records)), kind="stable")
         super().__init__(metric, queries, records[self._order])
         self._slices = list(self._cut(numbers[self._order]))
@@ -413,7 +425,7 @@ def _contenders(records: pa.RecordBatch, alike: list[str], one_per: str | None,
 
 def visiting_order(metric: str, vectors: pa.Array) -> np.ndarray:
     """The order in which records are best scored: under IP the longest first, else as they come."""
-    return np.argsort(-squared_lengths(to_matrix(vectors))) if metric == IP else np.arange(len(vectors))
+    return np.argsort(-squared_lengths(as_stored(vectors))) if metric == IP else np.arange(len(vectors))
 
 
 def match_nearest(queries: pa.RecordBatch, records: pa.RecordBatch, one_per: str | None = None) -> Iterator[tuple]:
