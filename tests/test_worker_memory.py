@@ -61,3 +61,10 @@ def test_rows_meet_a_broadcast_in_steps_well_below_a_tile(spark):
 def test_a_search_holds_no_copy_of_its_block_in_doubles(metric):
     block = wide_block(metric, topk=10)
     assert peak_bytes(lambda: deque(scoring.match_nearest(block[:50], block), 0)) < 1.5 * block["vector"].nbytes
+
+
+@pytest.mark.parametrize("metric", ["L2", "COSINE"])
+def test_a_block_is_cut_into_patches_without_a_copy_in_doubles(metric):
+    block = wide_block(metric, topk=4, max_dist=0.005)
+    records = block[: scoring.LEAST_FOR_PATCHES]
+    assert peak_bytes(lambda: deque(scoring.match_nearest(block, records), 0)) < 2.5 * block["vector"].nbytes

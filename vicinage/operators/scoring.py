@@ -294,15 +294,15 @@ class Scorer:
         return (rows[part] for part in steps(len(rows), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))))
 
 
-def _patches(points: np.ndarray) -> np.ndarray:
+def _patches(points: np.ndarray, scaled: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """A number for each row, which about ``_PATCH_ROWS`` near rows share. Only speed depends on how near they are."""
 
     def homes(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        halves = squared_lengths(centres) / 2
-        return np.concatenate([(rows[part] @ centres.T - halves).argmax(axis=1) for part in steps(len(rows), 512)])
+        halves, parts = squared_lengths(centres) / 2, steps(len(rows), 512)
+        return np.concatenate([(scaled(rows[part]) @ centres.T - halves).argmax(axis=1) for part in parts])
 
-    sample = points[:: max(1, _PATCH_ROWS // 32)]
-    centres = points[::_PATCH_ROWS]
+    sample = scaled(points[:: max(1, _PATCH_ROWS // 32)])
+    centres = scaled(points[::_PATCH_ROWS])
     for _ in range(3):
         order = np.argsort(numbers := homes(sample, centres))
         starts = run_starts(numbers[order])
@@ -321,7 +321,7 @@ class PatchScorer(Scorer):
 
     def __init__(self, metric: str, queries: np.ndarray, records: np.ndarray):
         self._scaled = unit_rows if metric == COSINE else _doubles
-        self._order = np.argsort(numbers := _patches(self._scaled(records)), kind="stable")
+        self._order = np.argsort(numbers := _patches(records, self._scaled), kind="stable")
         super().__init__(metric, queries, records[self._order])
         self._slices = list(self._cut(numbers[self._order]))
         self._centres = np.empty((len(self._slices), records.shape[1]))
@@ -344,7 +344,7 @@ class PatchScorer(Scorer):
             yield from (slice(start + part.start, start + part.stop) for part in steps(stop - start, most))
 
     def _visits(self, topk: np.ndarray, max_dist: np.ndarray) -> Iterator[tuple]:
-        order = np.argsort(numbers := _patches(self._scaled(self.queries)), kind="stable")
+        order = np.argsort(numbers := _patches(self.queries, self._scaled), kind="stable")
         runs = [order[run] for run in self._cut(numbers[order])]
         middles = np.array([self._scaled(self.queries[rows]).mean(axis=0) for rows in runs])
         begins = np.empty((len(runs), len(self._slices)))
