@@ -7,6 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.brute_force import clustered
 from tests.conftest import configured
@@ -68,3 +69,16 @@ def test_a_block_is_cut_into_patches_without_a_copy_in_doubles(metric):
     block = wide_block(metric, topk=4, max_dist=0.005)
     records = block[: scoring.LEAST_FOR_PATCHES]
     assert peak_bytes(lambda: deque(scoring.match_nearest(block, records), 0)) < 2.5 * block["vector"].nbytes
+
+
+def test_rows_that_go_to_many_cells_are_copied_a_piece_at_a_time():
+    def to_every_cell(left, right):
+        yield tuple(np.indices((left.num_rows, right.num_rows)).reshape(2, -1))
+
+    queries, cells = wide_block("L2", 100), pa.record_batch({"cell": np.arange(200)})
+    schemas = (from_arrow_schema(side.schema) for side in (queries, cells))
+    match, _ = blocks._pairing(*schemas, to_every_cell, ["record_key", "vector"], ["cell"], "")
+    batches = list(match(queries, cells))
+    probes = pa.Table.from_batches(batches)
+    assert probes.num_rows == probes.group_by(["record_key", "cell"]).aggregate([]).num_rows == 100 * 200
+    assert max(batch.nbytes for batch in batches) < 2 << 20

@@ -80,6 +80,11 @@ def prepare(frame: DataFrame, max_rows: float = math.inf, **aggregates: Column)
     return Prepared(kept, totals, kept.toArrow() if is_small else None)
 
 
+def _width(block: pa.RecordBatch, columns: Sequence[str]) -> float:
+    """The mean bytes of a row in these columns."""
+    return sum(block[name].nbytes for name in columns) / block.num_rows
+
+
 def _pairing(
     left: StructType,
     right: StructType,
@@ -94,10 +99,13 @@ def _pairing(
     arrow_schema = to_arrow_schema(schema)
 
     def match(left_block: pa.RecordBatch, right_block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for from_left, from_right, *values in matcher(left_block, right_block):
-            columns = [left_block[name].take(from_left) for name in left_columns]
-            columns += [right_block[name].take(from_right) for name in right_columns]
-            if len(from_left):
+        # A matcher may pick a wide row any number of times, so its pairs become rows a bounded piece at a time.
+        step = 1 + int(_OUTPUT_BYTES / (1 + _width(left_block, left_columns) + _width(right_block, right_columns)))
+        for picked in matcher(left_block, right_block):
+            for start in range(0, len(picked[0]), step):
+                from_left, from_right, *values = (column[start : start + step] for column in picked)
+                columns = [left_block[name].take(from_left) for name in left_columns]
+                columns += [right_block[name].take(from_right) for name in right_columns]
                 yield pa.RecordBatch.from_arrays(columns + values, schema=arrow_schema)
 
     return match, schema
