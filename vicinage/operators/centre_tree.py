@@ -13,7 +13,8 @@ from vicinage.functions.distance import L2
 from vicinage.operators.bounds import least_distances
 from vicinage.operators.scoring import Scorer, first_of_each, run_starts, steps
 
-_BOUNDS_PER_STEP = 1 << 21
+# Working out bounds takes ten times their own memory, so those of a step are worked out in pieces.
+_BOUNDS_PER_STEP, _BOUNDS_PER_PIECE = 1 << 21, 1 << 16
 
 # A bound costs as much as a dozen entries of a matrix product, so a tree pays only from this many centres and vectors.
 _LEAST_FOR_TREE = 1_024
@@ -69,7 +70,9 @@ class CentreTree:
                 homes[rows[wins]], errors[rows[wins]] = branch[found[wins]], distances[wins]
                 self.distances += len(rows) * len(branch)
 
-        floors = least_distances(L2, points, self._hubs, self._radii)
+        floors = np.empty((len(points), len(self._hubs)))
+        for piece in steps(len(points), 1 + _BOUNDS_PER_PIECE // len(self._hubs)):
+            floors[piece] = least_distances(L2, points[piece], self._hubs, self._radii)
         self.distances += floors.size
         is_first = floors.argmin(axis=1)[:, None] == np.arange(len(self._hubs))
         for wanted, branch in zip(is_first.T, self._branches):
