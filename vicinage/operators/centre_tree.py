@@ -15,6 +15,7 @@ from vicinage.operators.scoring import Scorer, first_of_each, run_starts, steps
 
 # Working out bounds takes ten times their own memory, so those of a step are worked out in pieces.
 _BOUNDS_PER_STEP, _BOUNDS_PER_PIECE = 1 << 21, 1 << 16
+_AXES_PER_STEP = 32
 
 # A bound costs as much as a dozen entries of a matrix product, so a tree pays only from this many centres and vectors.
 _LEAST_FOR_TREE = 1_024
@@ -39,7 +40,8 @@ def moved_to_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
     homes, _ = nearest_of_all(points, centres)
     order = np.argsort(homes, kind="stable")
     starts, weights = run_starts(homes[order]), weights[order, None]
-    return np.add.reduceat(points[order] * weights, starts) / np.add.reduceat(weights, starts)
+    totals = [np.add.reduceat(points[order, axes] * weights, starts) for axes in steps(points.shape[1], _AXES_PER_STEP)]
+    return np.hstack(totals) / np.add.reduceat(weights, starts)
 
 
 class CentreTree:

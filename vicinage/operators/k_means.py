@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from vicinage.functions.distance import COSINE
 from vicinage.operators.centre_tree import moved_to_means, nearest_centres
-from vicinage.operators.scoring import run_starts, squared_lengths, to_matrix, to_vectors
+from vicinage.operators.scoring import run_starts, squared_lengths, steps, to_matrix, to_vectors
 
 # What a block contributes to a cell. The ``stray`` is one of its vectors, drawn in proportion to its squared error.
 BLOCK_SUMS = """record_count bigint, squared_error double, radius double, total array<double>, stray array<double>,
@@ -23,6 +23,7 @@ FITTED = "collection_name string, place bigint, centre array<float>"
 # The share of the seeds that is drawn evenly. The others are drawn by error, which gives outliers their own cells.
 EVEN_SEEDS = 0.75
 _SAMPLE_PASSES = 4
+_ROWS_PER_STEP = 1_024
 
 # A cell whose radius is below this share of its centre's length differs from a point only by float rounding.
 _ROUNDING = 1e-6
@@ -31,7 +32,9 @@ _ROUNDING = 1e-6
 def in_cell_space(points: pa.RecordBatch) -> np.ndarray:
     """A block's vectors as the cells see them."""
     matrix = to_matrix(points["vector"])
-    return matrix / np.sqrt(squared_lengths(matrix))[:, None] if points["metric"][0].as_py() == COSINE else matrix
+    if points["metric"][0].as_py() == COSINE:
+        matrix /= np.sqrt(squared_lengths(matrix))[:, None]
+    return matrix
 
 
 def _seeds(matrix: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -41,7 +44,8 @@ def _seeds(matrix: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     while len(chosen) < count and errors.any():
         odds = np.cumsum(weights * errors)
         chosen.append(np.searchsorted(odds, (1 - random.random()) * odds[-1]))
-        errors = np.minimum(errors, squared_lengths(matrix - matrix[chosen[-1]]))
+        for part in steps(len(matrix), _ROWS_PER_STEP):
+            errors[part] = np.minimum(errors[part], squared_lengths(matrix[part] - matrix[chosen[-1]]))
     return matrix[chosen]
 
 

@@ -291,7 +291,9 @@ class Scorer:
                 yield rows, columns.start, near
 
     def _runs(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        return (rows[part] for part in steps(len(rows), _QUERY_STEP * max(1, _RECORD_STEP // len(self.records))))
+        """Runs are longer where the records are few, as long as a copy of their vectors stays as small as a product."""
+        step = _QUERY_STEP * max(1, _RECORD_STEP // max(self.records.shape))
+        return (rows[part] for part in steps(len(rows), step))
 
 
 def _patches(points: np.ndarray, scaled: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
