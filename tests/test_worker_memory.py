@@ -13,7 +13,7 @@ from tests.brute_force import clustered
 from tests.conftest import configured
 from vicinage import settings
 from vicinage.functions.distance import METRICS
-from vicinage.operators import blocks, centre_tree, k_means, scoring
+from vicinage.operators import blocks, centre_tree, k_means, routing, scoring
 
 
 def peak_bytes(work: Callable[[], object]) -> int:
@@ -93,3 +93,10 @@ def test_fitting_centres_holds_the_sample_in_doubles_once():
     block = wide_block("COSINE", weight=1, quota=16, region=0)
     sample = pa.table(block).append_column("hash", pa.array(np.arange(block.num_rows)))
     assert peak_bytes(lambda: k_means.fit_centres(sample)) < 3.75 * block["vector"].nbytes
+
+
+def test_choosing_cells_holds_only_a_run_of_the_queries_in_doubles():
+    queries = wide_block("COSINE", min_cells=20, min_records=200, missed_share=0.01)
+    tallies = {"record_count": [9] * 512, "squared_error": [1.0] * 512}
+    cells = pa.record_batch({"centre": queries["vector"][:512], **tallies})
+    assert peak_bytes(lambda: deque(routing._match_budget(queries, cells), 0)) < queries["vector"].nbytes

@@ -59,10 +59,10 @@ def visit_cells(
 
 def _in_steps(score: Callable, queries: pa.RecordBatch, cells: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """``score(metric, points, centres, *columns)`` for one run of queries after another."""
-    metric, points = queries["metric"][0].as_py(), in_cell_space(queries)
+    metric = queries["metric"][0].as_py()
     centres, values = to_matrix(cells["centre"]), [cells[name].to_numpy() for name in columns]
-    for part in steps(len(points), 8 + _SCORES_PER_STEP // len(centres)):
-        yield part, score(metric, points[part], centres, *values)
+    for part in steps(queries.num_rows, 8 + _SCORES_PER_STEP // len(centres)):
+        yield part, score(metric, in_cell_space(queries[part]), centres, *values)
 
 
 def _prospects(
